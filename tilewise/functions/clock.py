@@ -37,6 +37,11 @@ def month(value: str) -> str:
     return f"substring_index(CAST(CAST({value} AS DATE) AS STRING), '-', 2)"
 
 
+def month_number(value: str) -> str:
+    """The month as the number ``yyyyMM``, which is cheaper to compute than its text."""
+    return f"(year({value}) * 100 + month({value}))"
+
+
 @dataclass(frozen=True)
 class Period:
     """A run of calendar days, both ends included, numbered from 1."""

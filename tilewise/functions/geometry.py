@@ -11,7 +11,6 @@ from typing import NamedTuple
 # Mean radius of the Earth.
 EARTH_RADIUS_KM = 6371.0088
 
-LARGEST_DOUBLE = sys.float_info.max
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
 
@@ -59,7 +58,7 @@ class Box(NamedTuple):
     def around(cls, center: Point, radius: str) -> Box:
         """A box that holds every point whose computed distance from ``center`` is at most ``radius``."""
         pad = padded(radius)
-        return cls(*(f"({axis} {sign} {pad})" for sign in "-+" for axis in center))
+        return cls(*(finite(f"{axis} {sign} {pad}") for sign in "-+" for axis in center))
 
 
 # The columns in which operators expect a point and a rectangle.
@@ -67,6 +66,11 @@ POINT = Point.columns()
 BOUNDS = Box.columns()
 
 
+def finite(value: str) -> str:
+    """The value, or the largest double of its sign where it has overflowed."""
+    return f"greatest(least({value}, {double(sys.float_info.max)}), {double(-sys.float_info.max)})"
+
+
 def padded(radius: str) -> str:
     """A little more than ``radius``: enough for the rounding and underflow in :func:`distance`."""
     return f"({radius} * 1.000000001D + 1e-150D)"

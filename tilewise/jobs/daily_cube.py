@@ -10,8 +10,8 @@ from tilewise.operators.prepare import prepare_pickups, split_trip_lines
 from tilewise.runtime import aggregate
 from tilewise.sources.store import Store, Table, Write
 
-_CUBE = Table("cube", "pickup_date date, x int, y int, n bigint", clock.month("pickup_date"))
-_COUNTED = Table("counted", "line_id bigint, pickup_date date", clock.month("pickup_date"))
+_CUBE = Table("cube", "pickup_date date, x int, y int, n bigint", clock.month_number("pickup_date"))
+_COUNTED = Table("counted", "line_id bigint, pickup_date date", clock.month_number("pickup_date"))
 
 
 class DailyCube:

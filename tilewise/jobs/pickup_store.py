@@ -7,10 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tilewise.functions import clock
-from tilewise.functions.geometry import POINT, z_order
+from tilewise.functions.geometry import POINT, Box, z_order
 from tilewise.operators.filters import Corners, range_query
 
-_PICKUPS = "trip_id bigint, ts timestamp_ntz, x double, y double, month string"
+_PICKUPS = "trip_id bigint, ts timestamp_ntz, x double, y double, month string, band int"
 _PYRAMID = "x int, y int, n bigint, level int"
 
 # 22 bits in steps of 2 ** -13 degrees, about ten metres, span the globe.
@@ -21,23 +21,35 @@ _ROW_GROUP_BYTES = 16 << 20
 
 
 def write_pickup_store(pickups: DataFrame, path: str) -> None:
-    """Overwrite a table of timed pickups, with a folder per month and Z-ordered by place within it.
+    """Overwrite a table of timed pickups, with folders by month and band of longitude, Z-ordered within.
 
-    Each file and row group then covers a small box, which Parquet's statistics record. Time and id come
-    last in the order, so that even one very busy place is split evenly over tasks and files.
+    Each file and row group then covers a small box, which Parquet's statistics record; the bands keep
+    stray coordinates from stretching those boxes. Time and id come last in the order, so that even one
+    very busy place is split evenly over tasks and files.
     """
     (curve,) = z_order(dict.fromkeys(POINT, _CURVE_UNIT), _CURVE_BITS)
-    keyed = pickups.selectExpr("trip_id", "ts", *POINT, f"{clock.month('ts')} AS month", f"{curve} AS curve")
-    order = ("month", "curve", "ts", "trip_id")
+    keyed = pickups.selectExpr(
+        "trip_id", "ts", *POINT, f"{clock.month('ts')} AS month", f"{_band('x')} AS band", f"{curve} AS curve"
+    )
+    order = ("month", "band", "curve", "ts", "trip_id")
     arranged = keyed.repartitionByRange(*order).sortWithinPartitions(*order).drop("curve")
-    arranged.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy("month").parquet(path, mode="overwrite")
+    writer = arranged.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy("month", "band")
+    writer.parquet(path, mode="overwrite")
 
 
 def query_pickup_store(spark: SparkSession, path: str, rectangle: Corners, start: datetime, end: datetime) -> DataFrame:
     """The stored pickups in a rectangle from the wall-clock time ``start`` until just before ``end``."""
     first, stop = (f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'" for moment in (start, end))
     during = f"month >= {clock.month(first)} AND month <= {clock.month(stop)} AND ts >= {first} AND ts < {stop}"
-    return range_query(spark.read.schema(_PICKUPS).parquet(path).where(during), rectangle).drop("month")
+    box = Box.between(*rectangle)
+    stored = spark.read.schema(_PICKUPS).parquet(path)
+    nearby = stored.where(f"{during} AND band >= {_band(box.min_x)} AND band <= {_band(box.max_x)}")
+    return range_query(nearby, rectangle).drop("month", "band")
+
+
+def _band(x: str) -> str:
+    """Ten degrees of longitude, with one more band on either side for all that is off the globe."""
+    return f"int(greatest(least(floor({x} / 10), 19), -19))"
 
 
 def write_pyramid(tiles: DataFrame, path: str) -> None:

@@ -8,7 +8,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilewise.runtime import aggregate, checkpoint_measured, fits_broadcast, spread
+from tilewise.runtime import aggregate, checkpoint_measured, fits_broadcast
 
 JoinType = Literal["inner", "left", "left_anti"]
 
@@ -23,9 +23,6 @@ _MAX_CROWDED_KEYS = 10_000
 # where rows meet, never which rows meet.
 _SAMPLED_PER_BLOCK = 32
 
-# Against a broadcast side of this size, a row may have enough partners to be worth a task of its own.
-_HEAVY_BROADCAST_BYTES = 2 << 20
-
 
 def balanced_join(
     left: DataFrame,
@@ -41,8 +38,6 @@ def balanced_join(
     the result; no other column may be on both sides.
     """
     if fits_broadcast(left.sparkSession, right_bytes):
-        if how == "inner" and right_bytes >= _HEAVY_BROADCAST_BYTES:
-            left = spread(left)
         return _join(left, right, keys, condition, how, "broadcast")
     crowded, found = checkpoint_measured(_crowded_keys(left, right, keys, cut_right=how == "inner"))
     if not found.rows:
@@ -88,8 +83,8 @@ def _crowded_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], cut_ri
         sample = sample.unionByName(right.selectExpr(*keys, "false AS _is_left"))
     blocks = aggregate(
         sample.sample(rate, seed=0).groupBy(*keys),
-        f"greatest(ceil(count_if(_is_left) / {rate * BLOCK_ROWS}), 1) AS _left_blocks",
-        f"greatest(ceil(count_if(NOT _is_left) / {rate * BLOCK_ROWS}), 1) AS _right_blocks",
+        f"greatest(ceil(count_if(_is_left) / {rate * BLOCK_ROWS}D), 1) AS _left_blocks",
+        f"greatest(ceil(count_if(NOT _is_left) / {rate * BLOCK_ROWS}D), 1) AS _right_blocks",
     )
     load = F.expr("_left_blocks * _right_blocks")
     return blocks.where(load > 1).orderBy(load.desc()).limit(_MAX_CROWDED_KEYS)

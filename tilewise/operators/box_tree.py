@@ -66,10 +66,14 @@ class BoxTree:
         """From the top of the tree down to the items."""
         return range(self.top, -1, -1)
 
+    def at_root(self, probes: DataFrame) -> DataFrame:
+        """Start a search. A generator adds the ``_node``, as Catalyst would fold a constant key out of the join."""
+        return probes.selectExpr("*", "explode(array(0L)) AS _node")
+
     def descend(self, probes: DataFrame, height: int, condition: str) -> DataFrame:
         """Pair each probe with the children of its ``_node`` that meet the ``condition``.
 
-        The children are at ``height``, and the result's ``_node`` is the child. Start with node 0.
+        The children are at ``height``, and the result's ``_node`` is the child.
         """
         if height:
             nodes = self._nodes.where(f"_height = {height}").drop("_height")
@@ -89,7 +93,7 @@ class BoxTree:
         a single item they must agree. Each summary must be named as the item column it aggregates.
         """
         settled = []
-        pending = probes.selectExpr("*", "0L AS _node")
+        pending = self.at_root(probes)
         for height in self.heights():
             met = self.descend(pending, height, may_match)
             settled.append((met.where(all_match) if height else met).select(*probes.columns, *self._described))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tilewise.functions import text
-from tilewise.functions.geometry import BOUNDS, LARGEST_DOUBLE, Box, double
+from tilewise.functions.geometry import BOUNDS, Box
 from tilewise.operators.balanced_join import attach
 from tilewise.operators.counting import CENTER, count_in_clipped_circles
 from tilewise.operators.prepare import with_bounds, with_point
@@ -35,14 +35,10 @@ def answer_calls(calls: DataFrame, points: DataFrame) -> DataFrame:
     parsed = with_point(with_bounds(named, "get(params, 0)"), "get(params, 0)", "center_")
     checked = parsed.selectExpr("*", f"{_STATUS} AS status")
 
-    largest = double(LARGEST_DOUBLE)
     valid = checked.where("status = 'ok'").selectExpr(
         "call_id",
         "status",
-        *(
-            f"IF(arity = 1, {name}, greatest(least({bound}, {largest}), -{largest})) AS {name}"
-            for name, bound in zip(BOUNDS, Box.around(CENTER, "radius"))
-        ),
+        *(f"IF(arity = 1, {name}, {bound}) AS {name}" for name, bound in zip(BOUNDS, Box.around(CENTER, "radius"))),
         *CENTER,
         "IF(arity = 1, double('inf'), radius) AS radius",
     )

@@ -9,18 +9,24 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tilewise.functions import geometry
-from tilewise.functions.geometry import EARTH_RADIUS_KM, POINT, Point, double, on_globe, padded, unit_vector
+from tilewise.functions.geometry import EARTH_RADIUS_KM, POINT, Point, double, finite, on_globe, padded, unit_vector
 from tilewise.functions.text import is_finite
-from tilewise.operators.balanced_join import JoinType, balanced_join, prefix_clashes
-from tilewise.operators.tiles import MIN_TILE_EXPONENT, explode_tiles, tile_key
+from tilewise.operators.balanced_join import JoinType, prefix_clashes
+from tilewise.operators.tiles import (
+    MIN_TILE_EXPONENT,
+    Extent,
+    cheap_copies_bytes,
+    explode_tiles,
+    join_on_tiles,
+    tile_key,
+)
 from tilewise.runtime import measure_bytes
 
 LEFT = Point.columns("left_")
 RIGHT = Point.columns("right_")
 
-# Up to this size, copying the right side to three tiles per axis pays off in fewer false candidates.
-# A larger one is copied to two tiles per axis, each twice as wide.
-_CHEAP_COPY_BYTES = 8 << 20
+# A right side too large for tiles as small as the reach gets tiles on which the mean row has this many copies.
+_MEAN_COPIES = 4
 
 
 class Axis(NamedTuple):
@@ -47,16 +53,19 @@ def proximity_join(
     right = right.where(is_finite(*(axis.right for axis in axes)))
     if right_bytes is None:
         right_bytes = measure_bytes(right)
-    tiles_per_axis = 3 if right_bytes * 3 ** len(axes) <= _CHEAP_COPY_BYTES else 2
-    keys = {}
-    for number, axis in enumerate(axes):
+    dimensions = len(axes)
+    if right_bytes * 3**dimensions <= cheap_copies_bytes(right.sparkSession):
+        reaches_per_tile, most_copies = 1, 3**dimensions
+    else:
+        reaches_per_tile, most_copies = 2 / (_MEAN_COPIES ** (1 / dimensions) - 1), 2**dimensions
+    extents = []
+    for axis in axes:
         reach = padded(double(max(axis.reach, 0.0)))
-        side = f"greatest({reach} * 2 / {tiles_per_axis - 1}, pow(2, {MIN_TILE_EXPONENT}))"
-        key = f"_tile_{number}"
-        keys[key] = tile_key(axis.left, side)
-        right = explode_tiles(right, key, f"({axis.right} - {reach})", f"({axis.right} + {reach})", side)
-    left = left.selectExpr("*", *(f"{value} AS {key}" for key, value in keys.items()))
-    return balanced_join(left, right, list(keys), right_bytes * tiles_per_axis ** len(axes), condition, how).drop(*keys)
+        side = f"greatest({reach} * {double(reaches_per_tile)}, pow(2, {MIN_TILE_EXPONENT}))"
+        extents.append(Extent(finite(f"{axis.right} - {reach}"), finite(f"{axis.right} + {reach}"), side))
+    key = tile_key([axis.left for axis in axes], [extent.side for extent in extents])
+    left = left.selectExpr("*", f"{key} AS _tile")
+    return join_on_tiles(left, explode_tiles(right, extents), right_bytes * most_copies, condition, how)
 
 
 def planar_axes(left: Point, right: Point, distance: float) -> list[Axis]:

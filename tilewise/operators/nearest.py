@@ -2,22 +2,32 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilewise.functions import geometry
-from tilewise.functions.geometry import POINT, Box, Point, double, greatest_distance, least_distance
+from tilewise.functions.geometry import (
+    POINT,
+    Box,
+    Point,
+    double,
+    greatest_distance,
+    least_distance,
+    squared_distance,
+    tile_index,
+)
 from tilewise.functions.text import is_finite
 from tilewise.operators.box_tree import COORDINATE_UNIT, NODE, BoxTree
 from tilewise.operators.grid import Area
 from tilewise.operators.ordering import top_rows
-from tilewise.runtime import checkpoint, checkpoint_measured, fits_broadcast
+from tilewise.runtime import across_cores, checkpoint, checkpoint_measured, fits_broadcast
 
-# With more distinct sites than this, a square's shortlist could cost more than descending a tree.
+# With more distinct sites than this, a shortlist could cost more than descending a tree.
 MAX_SHORTLISTED_SITES = 2000
 
+# Shortlists are made for 4 x 4 patches in each square, by splitting larger ones 4 x 4 three times.
+_PATCHES_PER_SQUARE, _SPLIT, _SPLITS = 4, 4, 3
+
+_SITE = Point.columns("site.")
 _FIRST_SITES = Box.columns("_first_")
 
 
@@ -35,10 +45,8 @@ def nearest_join(points: DataFrame, sites: DataFrame, k: int, point_key: str, si
         {"_sites": "count(*)"}
         | {f"_first_{end}_{axis}": f"{end}(IF(_rank < {k}, {axis}, NULL))" for end in ("min", "max") for axis in POINT},
     )
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    partitions = max(cores, int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    pending = points.where(is_finite(*POINT)).repartition(partitions, point_key)
-    pending = pending.selectExpr("*", "0L AS _node", "double('inf') AS _reach")
+    pending = across_cores(points.where(is_finite(*POINT)), point_key)
+    pending = tree.at_root(pending).selectExpr("*", "double('inf') AS _reach")
     gap = least_distance(POINT, NODE)
     for height in tree.heights()[:-1]:
         enough = f"IF(_sites >= {k}, least(_reach, {greatest_distance(POINT, _FIRST_SITES)}), _reach)"
@@ -56,36 +64,42 @@ def nearest_join(points: DataFrame, sites: DataFrame, k: int, point_key: str, si
 def with_nearest_distance(points: DataFrame, sites: DataFrame, area: Area) -> DataFrame:
     """The points in the area, each with the ``distance`` to its nearest site; no rows without sites.
 
-    With few sites nothing is shuffled: each square of the area gets the short list of the sites that
-    can be nearest to any place in it, and points only compare those.
+    With few sites nothing is shuffled: each small patch of the area gets the short list of the sites that
+    can be nearest to a place in it, and points compare only those.
     """
     points = points.where(area.holds(POINT))
     places, found = checkpoint_measured(sites.where(is_finite(*POINT)).select(*POINT).distinct())
     if found.rows <= MAX_SHORTLISTED_SITES:
         shortlists, size = checkpoint_measured(_shortlists(places, area))
         if fits_broadcast(points.sparkSession, size.bytes):
-            square_x, square_y = area.square_of(POINT)
-            located = points.selectExpr("*", f"{square_x} AS _square_x", f"{square_y} AS _square_y")
-            nearest = f"array_min(transform(_sites, site -> {geometry.distance(POINT, Point.columns('site.'))}))"
-            return located.join(F.broadcast(shortlists), ["_square_x", "_square_y"]).selectExpr(
-                *points.columns, f"{nearest} AS distance"
-            )
+            side = area.step / _PATCHES_PER_SQUARE
+            located = points.selectExpr("*", *(f"{tile_index(axis, side)} AS _patch_{axis}" for axis in POINT))
+            nearest = f"sqrt(array_min(transform(_sites, site -> {squared_distance(POINT, _SITE)})))"
+            listed = located.join(F.broadcast(shortlists), ["_patch_x", "_patch_y"])
+            return listed.selectExpr(*points.columns, f"{nearest} AS distance")
     numbered = checkpoint(points.selectExpr("*", "monotonically_increasing_id() AS _point"))
     nearest = nearest_join(numbered, places.selectExpr("*", "struct(x, y) AS _site"), 1, "_point", "_site")
     return nearest.select(*points.columns, "distance")
 
 
 def _shortlists(places: DataFrame, area: Area) -> DataFrame:
-    """For each square, the sites at most one diagonal further from its centre than the nearest one."""
-    center = Point(*(f"(({axis} + 0.5D) * {double(area.step)})" for axis in POINT))
-    away = geometry.distance(center, Point.columns("site."))
-    diagonal = double(area.step * math.sqrt(2) * 1.001)
-    squares = area.squares(places.sparkSession).withColumn(
-        "_all", places.selectExpr("collect_list(struct(x, y))").scalar()
-    )
-    reach = f"array_min(transform(_all, site -> {away})) * 1.000001D + {diagonal}"
-    return (
-        squares.where("size(_all) > 0")
-        .selectExpr("*", f"explode(array({reach})) AS _reach")
-        .selectExpr("x AS _square_x", "y AS _square_y", f"filter(_all, site -> {away} <= _reach) AS _sites")
-    )
+    """Start with all sites on a few large patches, then split the patches and thin their lists in turn."""
+    squares_per_patch = _SPLIT**_SPLITS // _PATCHES_PER_SQUARE
+    spans = ((low // squares_per_patch, high // squares_per_patch) for low, high in (area.x, area.y))
+    largest = Area(area.step * squares_per_patch, *spans)
+    everything = places.selectExpr("collect_list(struct(x, y))").scalar()
+    patches = largest.squares(places.sparkSession).withColumn("_sites", everything).where("size(_sites) > 0")
+    for split in range(1, _SPLITS + 1):
+        side = largest.step / _SPLIT**split
+        center = Point(*(f"(({axis} + 0.5D) * {double(side)})" for axis in POINT))
+        away = squared_distance(center, _SITE)
+        smaller = patches.selectExpr("*", f"explode(sequence(0, {_SPLIT**2 - 1})) AS _part").selectExpr(
+            f"x * {_SPLIT} + int(_part / {_SPLIT}) AS x", f"y * {_SPLIT} + pmod(_part, {_SPLIT}) AS y", "_sites"
+        )
+        # A site stays if, at some corner of the patch, it is as near as the site nearest the centre.
+        best = f"array_min(transform(_sites, site -> struct({away} AS away, site.x, site.y)))"
+        lead = f"{double(side)} * (abs(site.x - _best.x) + abs(site.y - _best.y))"
+        patches = smaller.selectExpr("*", f"explode(array({best})) AS _best").selectExpr(
+            *POINT, f"filter(_sites, site -> {away} <= (_best.away + {lead}) * 1.000001D) AS _sites"
+        )
+    return patches.withColumnsRenamed({"x": "_patch_x", "y": "_patch_y"})

@@ -1,23 +1,29 @@
 """Join points to the rectangles that contain them, and rectangles to one another.
 
-Rectangles are laid on tiles about half as wide and high as a typical one. Much larger rectangles go
-on coarser layers of tiles, chosen for each axis apart, so even one that is millions of degrees wide
-and a street high touches few tiles and meets only the points near it. A point is looked up once in
-each layer that holds anything.
+Rectangles are laid on tiles about as wide and high as a typical one. Much larger rectangles go on coarser
+layers of tiles, chosen for each axis apart, so even one that is millions of degrees wide and a street high
+touches few tiles and meets only the points near it. A point is looked up once in each layer in use.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, combinations_with_replacement
 
 from pyspark.sql import DataFrame, Row
 
 from tilewise.functions.geometry import BOUNDS, POINT, Box, Point, contains, intersection, intersects
 from tilewise.functions.text import is_finite
-from tilewise.operators.balanced_join import balanced_join, prefix_clashes
-from tilewise.operators.tiles import MIN_TILE_EXPONENT, explode_tiles, tile_key
+from tilewise.operators.balanced_join import prefix_clashes
+from tilewise.operators.tiles import (
+    MIN_TILE_EXPONENT,
+    Extent,
+    cheap_copies_bytes,
+    explode_tiles,
+    join_on_tiles,
+    tile_key,
+)
 from tilewise.runtime import aggregate, total_bytes
 
 # Tiles are 2 ** 6 times larger on each further layer, and no side spans more than 2 ** 6 of them.
@@ -27,10 +33,14 @@ _LAYER_BITS = 6
 _MAX_EXPONENT = 40
 _INFINITE_EXPONENT = 1100
 
-# Tiles are enlarged until the mean rectangle touches no more than this many.
-_MEAN_TILES = 24
+# Unless the copies are cheap, tiles are enlarged until the mean rectangle touches at most this many.
+_MEAN_TILES = 8
 
-_AXES = ("x", "y")
+_SIDES = ("_side_x", "_side_y")
+_EXTENTS = (Extent("min_x", "max_x", "_side_x"), Extent("min_y", "max_y", "_side_y"))
+
+# A layer is a step on each axis, from 0 for the finest tiles.
+Layer = tuple[int, int]
 
 
 def range_join(points: DataFrame, rectangles: DataFrame, tile: float | None = None) -> DataFrame:
@@ -39,8 +49,9 @@ def range_join(points: DataFrame, rectangles: DataFrame, tile: float | None = No
     Repeated rows multiply. Columns on both sides get the prefixes ``point_`` and ``rectangle_``.
     ``tile`` overrides the measured tile side; it affects speed only.
     """
+    place = Point(*(f"point_{axis}" if axis in rectangles.columns else axis for axis in POINT))
     points, rectangles = prefix_clashes(points, rectangles, "point_", "rectangle_")
-    return TiledRectangles(rectangles, tile).join(points)
+    return TiledRectangles(rectangles, tile).join(points, place)
 
 
 class TiledRectangles:
@@ -48,115 +59,113 @@ class TiledRectangles:
 
     def __init__(self, rectangles: DataFrame, tile: float | None = None) -> None:
         self.rectangles = rectangles.where(f"{is_finite(*BOUNDS)} AND min_x <= max_x AND min_y <= max_y")
-        self._sized = self.rectangles.selectExpr("*", *(f"{_size_class(axis)} AS _size_{axis}" for axis in _AXES))
+        sized = self.rectangles.selectExpr("*", *(f"{_size_class(axis)} AS _size_{axis}" for axis in POINT))
         classes = aggregate(
-            self._sized.groupBy("_size_x", "_size_y"), "count(*) AS rows", f"{total_bytes(self._sized)} AS bytes"
+            sized.groupBy("_size_x", "_size_y"), "count(*) AS rows", f"{total_bytes(rectangles)} AS bytes"
         ).collect()
         self.rows = sum(group.rows for group in classes)
-        self._base = [math.ceil(math.log2(tile))] * 2 if tile else _base_exponents(classes)
-        self._layers = sorted({tuple(map(_layer, group[:2], self._base)) for group in classes}) or [(0, 0)]
-        self._bytes = sum(group.bytes * _tiles_touched(group, self._base) for group in classes)
-        self._keys = ["_tile_x", "_tile_y"] + (["_layer_x", "_layer_y"] if len(self._layers) > 1 else [])
+        if tile:
+            self._base = [max(math.ceil(math.log2(tile)), MIN_TILE_EXPONENT)] * 2
+        else:
+            self._base = _base_exponents(classes, cheap_copies_bytes(rectangles.sparkSession))
+        self._layers = sorted({tuple(map(_layer_step, group[:2], self._base)) for group in classes}) or [(0, 0)]
+        self._bytes = _tiled_bytes(classes, self._base)
 
     def join(self, points: DataFrame, point: Point = POINT, condition: str = "true") -> DataFrame:
         """The pairs in which the rectangle contains ``point`` and the further ``condition`` holds."""
-        inside = f"{contains(BOUNDS, point)} AND ({condition})"
         probes = self._look_up(points, point, self._layers)
-        return balanced_join(probes, self._tiles(), self._keys, self._bytes, inside).drop(*self._keys)
+        return join_on_tiles(probes, self._tiles(), self._bytes, f"{contains(BOUNDS, point)} AND ({condition})")
 
     def uncovered(self, points: DataFrame) -> DataFrame:
         """The points that lie in no rectangle."""
-        tiles, inside = self._tiles(), contains(BOUNDS, POINT)
+        tiles = self._tiles()
         for layer in self._layers:
             probes = self._look_up(points, POINT, [layer])
-            points = balanced_join(probes, tiles, self._keys, self._bytes, inside, "left_anti").drop(*self._keys)
+            points = join_on_tiles(probes, tiles, self._bytes, contains(BOUNDS, POINT), "left_anti")
         return points
 
     def fullest_tile(self) -> int:
         """The most rectangles on any tile, which bounds the work of looking a point up in a layer."""
-        return self._tiles().groupBy(*self._keys).count().selectExpr("coalesce(max(count), 0)").collect()[0][0]
+        return self._tiles().groupBy("_tile").count().selectExpr("coalesce(max(count), 0)").collect()[0][0]
 
     def intersecting_pairs(self, key: str) -> DataFrame:
         """Each unordered pair of rows that intersect, once, with prefixes ``left_`` and ``right_``.
 
-        Every two layers have a meeting of their own, on tiles as large as the larger of theirs. A
-        pair is kept only on the tile with the lowest corner of its intersection. ``key`` is unique.
+        Every two layers have a meeting of their own, on tiles as large as the larger of theirs. A pair is
+        kept only on the tile with the lowest corner of its intersection. ``key`` is a unique column.
         """
-        meetings = [(low, high) for low in self._layers for high in self._layers if low <= high]
+        meetings = list(combinations_with_replacement(self._layers, 2))
 
-        def attend(side: int) -> DataFrame:
+        def attend(side: int, prefix: str, *kept: str) -> DataFrame:
             rows = ", ".join(
-                f"struct({number}, {layers[side][0]}, {layers[side][1]}, {layers[0] == layers[1]},"
-                f" {', '.join(map(self._side, _AXES, map(max, *layers)))})"
+                f"struct({number}, {_layer_number(layers[side])}, {layers[0] == layers[1]},"
+                f" {', '.join(self._sides(tuple(map(max, *layers))))})"
                 for number, layers in enumerate(meetings)
             )
-            invited = self._layered().selectExpr(
-                "*", f"inline(array({rows})) AS (_meeting, _for_x, _for_y, _same_layer, _side_x, _side_y)"
+            invitations = self.rectangles.selectExpr(
+                "*", f"inline(array({rows})) AS (_meeting, _invited, _same_layer, _side_x, _side_y)"
+            )
+            present = invitations.where(f"_invited = {_layer_number(self._own_layer())}")
+            return explode_tiles(present, _EXTENTS, "_meeting").selectExpr(
+                "_tile", *kept, *(f"{name} AS {prefix}{name}" for name in self.rectangles.columns)
             )
-            return _explode_bounds(invited.where("_layer_x = _for_x AND _layer_y = _for_y"))
 
-        keys, columns = ["_meeting", "_tile_x", "_tile_y"], self.rectangles.columns
-        shared = ["_same_layer", "_side_x", "_side_y"]
-        left = attend(0).selectExpr(*keys, *shared, *(f"{name} AS left_{name}" for name in columns))
-        right = attend(1).selectExpr(*keys, *(f"{name} AS right_{name}" for name in columns))
         a, b = Box.columns("left_"), Box.columns("right_")
-        common = intersection(a, b)
         once = (
             f"{intersects(a, b)} AND (left_{key} < right_{key} OR NOT _same_layer)"
-            f" AND {tile_key(common.min_x, '_side_x')} = _tile_x AND {tile_key(common.min_y, '_side_y')} = _tile_y"
+            f" AND {tile_key(intersection(a, b)[:2], _SIDES, '_meeting')} = _tile"
         )
-        return balanced_join(left, right, keys, self._bytes * len(self._layers), once).drop(*keys, *shared)
+        details = ("_meeting", "_same_layer", *_SIDES)
+        size = self._bytes * len(self._layers)
+        return join_on_tiles(attend(0, "left_", *details), attend(1, "right_"), size, once).drop(*details)
 
-    def _side(self, axis: str, layer: int | str) -> str:
-        return f"pow(2, {self._base[_AXES.index(axis)]} + {_LAYER_BITS} * {layer})"
+    def _own_layer(self) -> list[str]:
+        """:func:`_layer_step` of each row, on each axis."""
+        return [
+            f"(greatest({_size_class(axis)} - {base} - 1, 0) DIV {_LAYER_BITS})" for axis, base in zip(POINT, self._base)
+        ]
 
-    def _layered(self) -> DataFrame:
-        layers = (
-            f"CAST(greatest(_size_{axis} - {base} - 1, 0) DIV {_LAYER_BITS} AS INT) AS _layer_{axis}"
-            for axis, base in zip(_AXES, self._base)
-        )
-        return self._sized.selectExpr("* EXCEPT (_size_x, _size_y)", *layers)
+    def _sides(self, layer: Sequence[int | str]) -> list[str]:
+        return [f"pow(2, {base} + {_LAYER_BITS} * {step})" for base, step in zip(self._base, layer)]
 
     def _tiles(self) -> DataFrame:
-        sides = (f"{self._side(axis, f'_layer_{axis}')} AS _side_{axis}" for axis in _AXES)
-        return _explode_bounds(self._layered().selectExpr("*", *sides)).select(*self.rectangles.columns, *self._keys)
-
-    def _look_up(self, points: DataFrame, point: Point, layers: Sequence[tuple[int, int]]) -> DataFrame:
-        """Copy each point for every layer, with its keys there."""
-        rows = ", ".join(f"struct({x}, {y}, {self._side('x', x)}, {self._side('y', y)})" for x, y in layers)
-        copies = points.selectExpr("*", f"inline(array({rows})) AS (_layer_x, _layer_y, _side_x, _side_y)")
-        unused = ", ".join(name for name in ("_side_x", "_side_y", "_layer_x", "_layer_y") if name not in self._keys)
-        return copies.selectExpr(
-            f"* EXCEPT ({unused})",
-            f"{tile_key(point.x, '_side_x')} AS _tile_x",
-            f"{tile_key(point.y, '_side_y')} AS _tile_y",
-        )
-
+        layer = self._own_layer()
+        sides = (f"{side} AS {name}" for name, side in zip(_SIDES, self._sides(layer)))
+        placed = self.rectangles.selectExpr("*", f"{_layer_number(layer)} AS _layer", *sides)
+        return explode_tiles(placed, _EXTENTS, "_layer").drop("_layer", *_SIDES)
 
-def _explode_bounds(rectangles: DataFrame) -> DataFrame:
-    for axis in _AXES:
-        rectangles = explode_tiles(rectangles, f"_tile_{axis}", f"min_{axis}", f"max_{axis}", f"_side_{axis}")
-    return rectangles
+    def _look_up(self, points: DataFrame, point: Point, layers: Sequence[Layer]) -> DataFrame:
+        """Copy each point for every layer, with its key there."""
+        keys = [tile_key(point, self._sides(layer), _layer_number(layer)) for layer in layers]
+        each_key = keys[0] if len(keys) == 1 else f"explode(array({', '.join(keys)}))"
+        return points.selectExpr("*", f"{each_key} AS _tile")
 
 
 def _size_class(axis: str) -> str:
     """The exponent of the smallest power of two that is at least the rectangle's side."""
-    exponent = f"ceil(log2(greatest(max_{axis} - min_{axis}, pow(2, {MIN_TILE_EXPONENT}))))"
-    return f"CAST(IF({exponent} > {_MAX_EXPONENT}, {_INFINITE_EXPONENT}, {exponent}) AS INT)"
+    side = f"greatest(max_{axis} - min_{axis}, pow(2, {MIN_TILE_EXPONENT}))"
+    return f"IF({side} > pow(2, {_MAX_EXPONENT}), {_INFINITE_EXPONENT}, ceil(log2({side})))"
 
 
-def _layer(size: int, base: int) -> int:
+def _layer_step(size: int, base: int) -> int:
     return max(size - base - 1, 0) // _LAYER_BITS
 
 
-def _tiles_touched(group: Row, base: Sequence[int]) -> int:
-    """The most tiles that a rectangle of this size class can touch."""
-    spans = (size - low - _LAYER_BITS * _layer(size, low) for size, low in zip(group[:2], base))
-    return math.prod(2 ** max(span, 0) + 1 for span in spans)
+def _layer_number(layer: Sequence[int | str]) -> str:
+    return f"(256 * {layer[0]} + {layer[1]})"
+
+
+def _tiled_bytes(classes: Sequence[Row], base: Sequence[int]) -> int:
+    """A bound on the size of all copies of the rectangles."""
+
+    def most_tiles(size: int, finest: int) -> int:
+        return 2 ** max(size - finest - _LAYER_BITS * _layer_step(size, finest), 0) + 1
+
+    return sum(group.bytes * math.prod(map(most_tiles, group[:2], base)) for group in classes)
 
 
-def _base_exponents(classes: Sequence[Row]) -> list[int]:
-    """The exponents of the finest tiles: half the median side, unless that copies rows too often."""
+def _base_exponents(classes: Sequence[Row], cheap_bytes: float) -> list[int]:
+    """The exponents of the finest tiles: from a quarter of the median side up, as the copies allow."""
     if not classes:
         return [0, 0]
     rows = sum(group.rows for group in classes)
@@ -164,7 +173,8 @@ def _base_exponents(classes: Sequence[Row]) -> list[int]:
     for axis in range(2):
         ordered = sorted(classes, key=lambda group: group[axis])
         so_far = accumulate(group.rows for group in ordered)
-        base.append(next(group[axis] for group, seen in zip(ordered, so_far) if 2 * seen >= rows) - 1)
-    while sum(group.rows * _tiles_touched(group, base) for group in classes) > _MEAN_TILES * rows:
+        base.append(next(group[axis] for group, seen in zip(ordered, so_far) if 2 * seen >= rows) - 2)
+    budget = max(_MEAN_TILES * sum(group.bytes for group in classes), cheap_bytes)
+    while _tiled_bytes(classes, base) > budget:
         base = [exponent + 1 for exponent in base]
     return base

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tilewise.functions.geometry import BOUNDS, POINT, Box, area, contains, double, intersection, intersects
+from tilewise.functions.geometry import BOUNDS, POINT, Box, area, contains, double, finite, intersection, intersects
 from tilewise.functions.text import is_finite
-from tilewise.operators.balanced_join import attach, balanced_join
+from tilewise.operators.balanced_join import attach
 from tilewise.operators.box_tree import COORDINATE_UNIT, BoxTree
 from tilewise.operators.chains import LinkRule, chain_groups
 from tilewise.operators.counting import is_crowded
 from tilewise.operators.range_join import TiledRectangles
-from tilewise.operators.tiles import explode_tiles, tile_key
+from tilewise.operators.tiles import Extent, explode_tiles, join_on_tiles, tile_key
 from tilewise.runtime import aggregate, checkpoint, measure_bytes, spread
 
 # A rectangle is a point on four axes. Every rectangle below a tree node then lies within the node's
@@ -104,19 +104,18 @@ def _similar_pairs(left: DataFrame, right: DataFrame, similarity: float) -> Data
     lower bound. Joining on both keeps a large rectangle away from the many small ones that it covers.
     """
     ratio = similarity * (1 - 1e-6)
-    left, right = (side.where(f"{area(BOUNDS)} > 0").select("node", *BOUNDS) for side in (left, right))
-    for axis in POINT:
-        size, side = f"_size_{axis}", f"pow(2, _size_{axis})"
-        right = right.selectExpr(
-            "*", f"{_size_class(axis)} AS {size}", f"{tile_key(f'min_{axis}', side)} AS _tile_{axis}"
-        )
-        left = left.selectExpr(
-            "*", f"explode(sequence({_size_class(axis, ratio)}, {_size_class(axis, 1 / ratio)})) AS {size}"
-        )
+    sides, layer = [f"pow(2, _size_{axis})" for axis in POINT], "(256 * (_size_x & 255) + (_size_y & 255))"
+    left, right = (rows.where(f"{area(BOUNDS)} > 0").select("node", *BOUNDS) for rows in (left, right))
+    extents = []
+    for axis, side in zip(POINT, sides):
+        classes = f"sequence({_size_class(axis, ratio)}, {_size_class(axis, 1 / ratio)})"
+        left = left.selectExpr("*", f"explode({classes}) AS _size_{axis}")
         shift = f"least((max_{axis} - min_{axis}) * {double(1 / ratio - 1)}, 1e300D)"
-        left = explode_tiles(left, f"_tile_{axis}", f"(min_{axis} - {shift})", f"(min_{axis} + {shift})", side)
+        extents.append(Extent(finite(f"min_{axis} - {shift}"), finite(f"min_{axis} + {shift}"), side))
     other = Box.columns("other_")
-    right = right.withColumnsRenamed(dict(zip(("node", *BOUNDS), ("b", *other))))
-    keys = [f"_{kind}_{axis}" for kind in ("size", "tile") for axis in POINT]
-    pairs = balanced_join(left, right, keys, measure_bytes(right), _may_be_similar(BOUNDS, other, other, similarity))
+    homes = right.selectExpr("*", *(f"{_size_class(axis)} AS _size_{axis}" for axis in POINT)).selectExpr(
+        "node AS b", *(f"{name} AS other_{name}" for name in BOUNDS), f"{tile_key(BOUNDS[:2], sides, layer)} AS _tile"
+    )
+    similar = _may_be_similar(BOUNDS, other, other, similarity)
+    pairs = join_on_tiles(explode_tiles(left, extents, layer), homes, measure_bytes(homes), similar)
     return pairs.selectExpr("node AS a", "b")

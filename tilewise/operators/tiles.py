@@ -1,28 +1,70 @@
 """Tile keys, which turn a spatial join into an equi-join.
 
-A point has one key and an extent has the key of every tile it touches. The key never falls as the
+A point has one key and an extent has the key of every tile it touches. A tile's index never falls as the
 coordinate rises, so no pair is lost, and the point's single key means that no pair comes twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tilewise.operators.balanced_join import JoinType, balanced_join
+from tilewise.runtime import broadcast_limit, fits_broadcast, spread
 
 # The smallest tile side is 2 ** -20, about ten centimetres in degrees.
 MIN_TILE_EXPONENT = -20
 
+# Against a broadcast side of this size a row may have many partners, so all cores should get rows.
+_MANY_PARTNERS_BYTES = 2 << 20
+
+_BITS_BELOW_LAYER = 48
+
+
+class Extent(NamedTuple):
+    """The SQL for a row's bounds along one axis, and for the side of the tiles there."""
+
+    low: str
+    high: str
+    side: str
+
+
+def cheap_copies_bytes(spark: SparkSession) -> float:
+    """Up to this total size, more copies of a table are worth the finer tiles and fewer false candidates."""
+    return broadcast_limit(spark) / 8
+
+
+def tile_key(coordinates: Sequence[str], sides: Sequence[str], layer: str | None = None) -> str:
+    """The key of the tile that holds a point. Tiles on different layers, 0 to 65535, have different keys."""
+    return _packed([f"floor({value} / {side})" for value, side in zip(coordinates, sides)], layer)
+
+
+def explode_tiles(frame: DataFrame, extents: Sequence[Extent], layer: str | None = None) -> DataFrame:
+    """Copy each row for every tile that it touches, adding the key ``_tile``."""
+    indices = [f"_index_{axis}" for axis in range(len(extents))]
+    for index, (low, high, side) in zip(indices, extents):
+        frame = frame.selectExpr("*", f"explode(sequence(floor({low} / {side}), floor({high} / {side}))) AS {index}")
+    return frame.selectExpr(f"* EXCEPT ({', '.join(indices)})", f"{_packed(indices, layer)} AS _tile")
 
-def tile_key(coordinate: str, side: str) -> str:
-    """The key, along one axis, of the tile that holds the coordinate."""
-    return _wrapped(f"floor({coordinate} / {side})")
 
+def join_on_tiles(
+    left: DataFrame, right: DataFrame, right_bytes: float, condition: str, how: JoinType = "inner"
+) -> DataFrame:
+    """:func:`balanced_join` on ``_tile``, which is then dropped."""
+    if how == "inner" and right_bytes >= _MANY_PARTNERS_BYTES and fits_broadcast(left.sparkSession, right_bytes):
+        left = spread(left)
+    return balanced_join(left, right, ["_tile"], right_bytes, condition, how).drop("_tile")
 
-def explode_tiles(frame: DataFrame, key: str, low: str, high: str, side: str) -> DataFrame:
-    """Copy each row for every tile from ``low`` to ``high`` along one axis, adding the column ``key``."""
-    indices = f"explode(sequence(floor({low} / {side}), floor({high} / {side}))) AS _index"
-    return frame.selectExpr("*", indices).selectExpr("* EXCEPT (_index)", f"{_wrapped('_index')} AS {key}")
 
+def _packed(indices: Sequence[str], layer: str | None) -> str:
+    """One long from the low bits of each index, as Spark hashes and sorts a single long fastest.
 
-def _wrapped(index: str) -> str:
-    """Keep 31 bits, as Spark joins fastest on two ints. The exact test tells remote tiles apart."""
-    return f"CAST({index} & {2**31 - 1} AS INT)"
+    Tiles that are very far apart can share a key; the join's exact condition tells them apart.
+    """
+    bits = (_BITS_BELOW_LAYER if layer else 63) // len(indices)
+    fields = [f"shiftleft({index} & {2**bits - 1}L, {bits * axis})" for axis, index in enumerate(indices)]
+    if layer:
+        fields.append(f"shiftleft(CAST({layer} AS BIGINT), {_BITS_BELOW_LAYER})")
+    return f"({' | '.join(fields)})"

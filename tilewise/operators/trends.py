@@ -15,7 +15,7 @@ from tilewise.operators.components import connected_components
 from tilewise.operators.grid import CELL, OVERLAPPING_BLOCKS, SQUARE, Area, Grid, block_sums, cell_counts
 from tilewise.operators.hotspots import getis_ord_of_all_cells, hot_cells
 from tilewise.operators.ordering import top_rows
-from tilewise.runtime import aggregate, checkpoint
+from tilewise.runtime import across_cores, aggregate, checkpoint
 
 
 def hot_spot_trends(counts: DataFrame, grid: Grid, critical: float = CRITICAL_SCORE) -> DataFrame:
@@ -138,7 +138,7 @@ def _scored_windows(counts: DataFrame, period: Period, city: Area, longest: int)
     city_days = aggregate(counts.groupBy("z"), "sum(n) AS n").selectExpr(by_day, "sum(n) AS total")
     block_days = block_sums(counts, SQUARE, city.has_square(), ["z"]).selectExpr(*CELL, "block_sum AS n")
     blocks = (
-        aggregate(block_days.groupBy(*SQUARE), by_day, "sum(n) AS total")
+        aggregate(across_cores(block_days, *SQUARE).groupBy(*SQUARE), by_day, "sum(n) AS total")
         .selectExpr(*SQUARE, "total", f"{series} AS days")
         .withColumn("city", city_days.selectExpr(f"struct(total, {series} AS days)").scalar())
     )

@@ -66,14 +66,22 @@ def checkpoint_measured(frame: DataFrame, **aggregates: str) -> tuple[DataFrame,
 
 
 def total_bytes(frame: DataFrame) -> str:
-    """An aggregate for the in-memory size of the frame's rows, long texts included."""
-    sizes = [f"{16 + 8 * len(frame.columns)}L"]
-    for field in frame.schema:
-        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
-        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType, T.VariantType)):
-            sizes.append(f"coalesce(4L * octet_length(to_json(`{field.name}`)), 0)")
-    return f"coalesce(sum({' + '.join(sizes)}), 0)"
+    """An aggregate for the in-memory size of the frame's rows, long texts and arrays included."""
+    sizes = [_value_bytes(f"`{field.name}`", field.dataType) for field in frame.schema]
+    return f"coalesce(sum({' + '.join(['16L', *sizes])}), 0)"
+
+
+def _value_bytes(value: str, kind: T.DataType) -> str:
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return f"8 + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, T.StructType):
+        return " + ".join(["16", *(_value_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind)])
+    if isinstance(kind, T.ArrayType):
+        each = _value_bytes("element", kind.elementType)
+        return f"coalesce(aggregate({value}, 24L, (so_far, element) -> so_far + {each}), 8)"
+    if isinstance(kind, (T.MapType, T.VariantType, T.UserDefinedType)):
+        return f"8 + coalesce(8L * octet_length(CAST({value} AS STRING)), 0)"
+    return "8"
 
 
 def measure_bytes(frame: DataFrame) -> int:
@@ -81,9 +89,13 @@ def measure_bytes(frame: DataFrame) -> int:
     return frame.selectExpr(total_bytes(frame)).collect()[0][0]
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def fits_broadcast(spark: SparkSession, size: float) -> bool:
     """Whether a table of a measured or proven size in bytes may be sent to every executor."""
-    return size <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return size <= broadcast_limit(spark)
 
 
 def spread(frame: DataFrame) -> DataFrame:
@@ -101,6 +113,13 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame
 
 
+def across_cores(frame: DataFrame, *keys: str) -> DataFrame:
+    """Partition by the keys for much work per row, which adaptive execution would size by bytes alone."""
+    spark = frame.sparkSession
+    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return frame.repartition(partitions, *keys)
+
+
 def send_with_tasks(module: str) -> None:
     """Ship a module's functions inside the tasks that call them, so executors need not install this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module])

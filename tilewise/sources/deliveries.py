@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 
 from tilewise.sources import files
 
+# A replayed batch has a file for each core, unless that would make files smaller than this.
+_FEWEST_ROWS_PER_FILE = 20_000
+
 
 def in_batches(log: DataFrame, position: str, batches: int) -> list[DataFrame]:
     """Cut the whole log into consecutive batches by its ``position`` column, which is never null."""
@@ -28,5 +31,7 @@ def read_arrivals(
 def as_stream(log: DataFrame, inbox: str, batches: int) -> DataFrame:
     """Write the whole log as files into a new folder, and stream them in about this many batches."""
     spark = log.sparkSession
-    log.write.option("maxRecordsPerFile", math.ceil(log.count() / (2 * batches))).parquet(inbox)
+    rows = log.count() / batches
+    files_per_batch = min(math.ceil(rows / _FEWEST_ROWS_PER_FILE), spark.sparkContext.defaultParallelism) or 1
+    log.write.option("maxRecordsPerFile", math.ceil(rows / files_per_batch)).parquet(inbox)
     return read_arrivals(spark, inbox, log.schema, math.ceil(len(files.names_in(spark, inbox)) / batches))

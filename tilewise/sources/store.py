@@ -4,7 +4,7 @@ Plain Parquet has no upsert, and overwriting a folder loses it if the job stops.
 new files beside the old ones, only for the partitions it touches, and then publishes a small list of
 the files that are current::
 
-    <store>/<table>/part=2012-01/write=<random>/*.parquet
+    <store>/<table>/part=201201/write=<random>/*.parquet
     <store>/commits/0000000007.json
 
 All tables of a store change in the same commit. There is one writer at a time. Superseded files are
@@ -32,16 +32,16 @@ def hash_buckets(key: str, buckets: int = 8) -> str:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. ``partition`` is SQL with few values, each safe as a folder name."""
+    """A stored table. ``partition`` is SQL for a whole number with few distinct values."""
 
     name: str
     schema: str
-    partition: str = "'all'"
+    partition: str = "0"
 
     @property
     def parts_sql(self) -> str:
         """An aggregate that lists the partitions some rows belong to."""
-        return f"collect_set(CAST({self.partition} AS STRING))"
+        return f"collect_set({self.partition})"
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,7 @@ class Write:
 
     table: Table
     rows: DataFrame
-    replacing: Collection[str] = ()
+    replacing: Collection[int] = ()
 
 
 class Store:
@@ -73,18 +73,17 @@ class Store:
         """Whether this micro-batch of the store's stream is already committed."""
         return batch_id <= self._state["batch_id"]
 
-    def parts(self, table: Table) -> list[str]:
-        return sorted(self._state["tables"].get(table.name, {}))
+    def parts(self, table: Table) -> list[int]:
+        return sorted({part for part, _ in self._current(table)})
 
-    def current_folders(self, table: Table, parts: Collection[str] | None = None) -> list[str]:
+    def current_folders(self, table: Table, parts: Collection[int] | None = None) -> list[str]:
         return [
             f"{self.path}/{table.name}/part={part}/write={write}"
-            for part, writes in self._state["tables"].get(table.name, {}).items()
+            for part, write in self._current(table)
             if parts is None or part in parts
-            for write in writes
         ]
 
-    def read(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
+    def read(self, table: Table, parts: Collection[int] | None = None) -> DataFrame:
         """The table, or only some of its partitions. Later commits do not affect the result."""
         return self.spark.read.schema(table.schema).parquet(*self.current_folders(table, parts))
 
@@ -116,10 +115,8 @@ class Store:
         tables = dict(self._state["tables"])
         for write in writes:
             write_id = uuid.uuid4().hex
-            earlier = tables.get(write.table.name, {})
-            kept = {part: ids for part, ids in earlier.items() if part not in write.replacing}
-            added = {part: [*kept.get(part, []), write_id] for part in self._save(write, write_id)}
-            tables[write.table.name] = kept | added
+            kept = [(part, earlier) for part, earlier in self._current(write.table) if part not in write.replacing]
+            tables[write.table.name] = kept + [(part, write_id) for part in self._save(write, write_id)]
         state = {
             "version": self.version + 1,
             "batch_id": self._state["batch_id"] if batch_id is None else batch_id,
@@ -128,10 +125,14 @@ class Store:
         files.publish_text(self.spark, f"{self.path}/commits", f"{state['version']:010d}.json", json.dumps(state))
         self._state = state
 
-    def _save(self, write: Write, write_id: str) -> list[str]:
+    def _current(self, table: Table) -> list[tuple[int, str]]:
+        """The partition and the write id of each of the table's current folders."""
+        return self._state["tables"].get(table.name, [])
+
+    def _save(self, write: Write, write_id: str) -> list[int]:
         """Write the rows where no reader looks yet, and return the partitions that got any."""
         written = Observation()
-        rows = write.rows.selectExpr("*", f"CAST({write.table.partition} AS STRING) AS part", f"'{write_id}' AS write")
+        rows = write.rows.selectExpr("*", f"{write.table.partition} AS part", f"'{write_id}' AS write")
         # Rebalancing splits a large partition over many files and keeps a small one in a single file.
         rows = rows.hint("rebalance", "part").observe(written, F.expr("collect_set(part) AS parts"))
         rows.write.partitionBy("part", "write").parquet(f"{self.path}/{write.table.name}", mode="append")

@@ -64,9 +64,11 @@ def write_delimited(
     folders: Sequence[str] = (),
 ) -> str:
     """Write the columns as the fields of new text files, in a folder per value of ``folders``."""
-    fields = ", ".join(_encoded(f"CAST({name} AS STRING)", separator) for name in columns)
-    lines = frame.selectExpr(*folders, f"concat_ws('{separator}', {fields}) AS line")
-    lines.write.partitionBy(list(folders)).text(path)
+    fields = [f"coalesce(CAST({name} AS STRING), '')" for name in columns]
+    plain = f"concat_ws('{separator}', {', '.join(fields)})"
+    careful = f"concat_ws('{separator}', {', '.join(_encoded(field, separator) for field in fields)})"
+    needs_care = _needs_encoding(f"concat({', '.join(fields)})", separator)
+    frame.selectExpr(*folders, f"IF({needs_care}, {careful}, {plain}) AS line").write.partitionBy(list(folders)).text(path)
     return path
 
 
@@ -83,4 +85,4 @@ def _needs_encoding(value: str, separator: str = "") -> str:
 
 
 def _encoded(value: str, separator: str) -> str:
-    return f"IF({_needs_encoding(value, separator)}, url_encode({value}), coalesce({value}, ''))"
+    return f"IF({_needs_encoding(value, separator)}, url_encode({value}), {value})"

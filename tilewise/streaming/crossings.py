@@ -14,12 +14,12 @@ from tilewise.sources.store import Table, Write
 from tilewise.streaming.job import StreamJob
 
 _MOVES = Table(
-    "moves", "change_id bigint, point_id bigint, changed_at timestamp_ntz, x double, y double", clock.month("changed_at")
+    "moves", "change_id bigint, point_id bigint, changed_at timestamp_ntz, x double, y double", clock.month_number("changed_at")
 )
 _CROSSINGS = Table(
     "crossings",
     "change_id bigint, rectangle_id bigint, point_id bigint, crossing string, changed_at timestamp_ntz",
-    clock.month("changed_at"),
+    clock.month_number("changed_at"),
 )
 
 

@@ -13,7 +13,7 @@ from tilewise.operators.grid import CELL, SQUARE, Area, Grid, assign_squares, ce
 from tilewise.operators.hotspots import getis_ord, top_cells
 from tilewise.operators.prepare import prepare_pickups
 from tilewise.operators.zones import tile_zones
-from tilewise.runtime import aggregate, checkpoint, checkpoint_measured
+from tilewise.runtime import aggregate, checkpoint_measured
 from tilewise.sources.store import Table, Write
 from tilewise.streaming.job import StreamJob
 
@@ -25,7 +25,7 @@ def _timed_pickups(trips: DataFrame) -> DataFrame:
 class ZoneHourlyCounts(StreamJob):
     """Pickups per zone and wall-clock hour. A late row adds to the hour that it names."""
 
-    _COUNTS = Table("counts", "rectangle string, hour_start timestamp_ntz, pickups bigint", clock.month("hour_start"))
+    _COUNTS = Table("counts", "rectangle string, hour_start timestamp_ntz, pickups bigint", clock.month_number("hour_start"))
 
     def __init__(self, spark: SparkSession, path: str, zones: DataFrame) -> None:
         super().__init__(spark, path)
@@ -74,9 +74,12 @@ class StandAlerts(StreamJob):
     starting on every quarter.
     """
 
-    _SCHEMA = "stand_id bigint, window_start timestamp_ntz, pickups bigint"
-    _WINDOWS = Table("windows", _SCHEMA, clock.month("window_start"))
-    _ALERTS = Table("alerts", _SCHEMA, clock.month("window_start"))
+    # A slot is stored under each month in which one of its windows starts, so that a month's alerts
+    # follow from that month's partition alone.
+    _SLOTS = Table("slots", "month int, stand_x double, stand_y double, slot bigint, pickups bigint", "month")
+    _ALERTS = Table(
+        "alerts", "stand_id bigint, window_start timestamp_ntz, pickups bigint", clock.month_number("window_start")
+    )
     _STAND = Point.columns("stand_")
 
     def __init__(
@@ -105,25 +108,29 @@ class StandAlerts(StreamJob):
             within(POINT, self._STAND, self._distance),
             right_bytes=self._size.bytes,
         )
-        # Pickups are counted per place and slot before they are copied to stands and windows.
-        slots = aggregate(near.groupBy(*self._STAND, "slot"), "count(*) AS n").join(self._stands, list(self._STAND))
-        windows = slots.selectExpr("*", f"explode(sequence(slot - {self._slides_per_window - 1}, slot)) AS start")
-        added = self.store.add_counts(
-            self._WINDOWS,
-            windows.selectExpr(
-                "stand_id", f"{clock.from_seconds(f'start * {self._slide}')} AS window_start", "n AS pickups"
-            ),
+        first_window = f"(slot - {self._slides_per_window - 1})"
+        months = f"array_distinct(array({self._month_of(first_window)}, {self._month_of('slot')}))"
+        counts = aggregate(near.groupBy(*self._STAND, "slot"), "count(*) AS pickups")
+        slots = self.store.add_counts(self._SLOTS, counts.selectExpr(f"explode({months}) AS month", "*"))
+
+        shares = slots.rows.selectExpr("*", f"explode(sequence({first_window}, slot)) AS start")
+        windows = aggregate(shares.groupBy("month", *self._STAND, "start"), "sum(pickups) AS pickups")
+        busy = windows.where(f"pickups >= {self._threshold} AND month = {self._month_of('start')}")
+        alerts = busy.join(self._stands, list(self._STAND)).selectExpr(
+            "stand_id", f"{self._time_of('start')} AS window_start", "pickups"
         )
-        totals = checkpoint(added.rows)
-        return [
-            Write(self._WINDOWS, totals, added.replacing),
-            Write(self._ALERTS, totals.where(f"pickups >= {self._threshold}"), added.replacing),
-        ]
+        return [slots, Write(self._ALERTS, alerts, slots.replacing)]
 
     def result(self) -> DataFrame:
         """``(stand_id, window_start, pickups)`` of every alert."""
         return self.store.read(self._ALERTS)
 
+    def _time_of(self, slot: str) -> str:
+        return clock.from_seconds(f"{slot} * {self._slide}")
+
+    def _month_of(self, slot: str) -> str:
+        return clock.month_number(f"date_from_unix_date(int(floor({slot} * {self._slide} / 86400)))")
+
 
 class BusySpells(StreamJob):
     """Runs of pickups in a square with no gap of more than ``gap`` seconds. A late row can join two runs.
@@ -134,7 +141,7 @@ class BusySpells(StreamJob):
     _PIECES = Table(
         "spells",
         "x int, y int, first_ts timestamp_ntz, last_ts timestamp_ntz, pickups bigint",
-        clock.month("first_ts"),
+        clock.month_number("first_ts"),
     )
 
     def __init__(self, spark: SparkSession, path: str, gap: int, city: Area = Area()) -> None:

@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tilewise.functions import clock
 from tilewise.functions.geometry import POINT, Point
 from tilewise.operators.distance_join import Axis, planar_axes, proximity_join, within
 from tilewise.operators.prepare import prepare_pickups, split_trip_lines
-from tilewise.runtime import total_bytes
 from tilewise.sources.store import Table, Write
 from tilewise.streaming.job import StreamJob
 
 _EVENTS = Table(
-    "events", "line_id bigint, is_pickup boolean, x double, y double, second bigint, day date", clock.month("day")
+    "events",
+    "line_id bigint, is_pickup boolean, x double, y double, second bigint, day int",
+    clock.month_number("date_from_unix_date(day)"),
 )
 _PAIRS = Table("pairs", "dropoff_line_id bigint, pickup_line_id bigint, wait_seconds int")
 
@@ -41,16 +41,13 @@ class DropoffPickupPairs(StreamJob):
             " AS (is_pickup, pickup_time, pickup_point)",
         )
         return prepare_pickups(ends, require_time=True).selectExpr(
-            "line_id", "is_pickup", *POINT, f"{clock.seconds('ts')} AS second", "CAST(ts AS DATE) AS day"
+            "line_id", "is_pickup", *POINT, f"{clock.seconds('ts')} AS second", f"{_day_of('second')} AS day"
         )
 
     def update(self, batch: DataFrame) -> list[Write]:
         new = self.store.unseen(_EVENTS, batch, "line_id")
-        reach = f"CAST({clock.from_seconds(f'second + IF(is_pickup, -1, 1) * {self._wait}')} AS DATE)"
-        days, size = new.selectExpr(f"array_union(collect_set(day), collect_set({reach}))", total_bytes(new)).first()
-        earlier = self.store.read(_EVENTS, {day.isoformat()[:7] for day in days}).where(F.col("day").isin(days))
         # Two new events meet once: the drop-off looks for the pickup.
-        others = earlier.unionByName(new.where("is_pickup"))
+        others = self._earlier_events_around(new).unionByName(new.where("is_pickup"))
         wait = "IF(is_pickup, second - new_second, new_second - second)"
         pairs = proximity_join(
             others,
@@ -61,7 +58,6 @@ class DropoffPickupPairs(StreamJob):
             ],
             f"is_pickup != new_is_pickup AND line_id != new_line_id AND {wait} BETWEEN 0 AND {self._wait}"
             f" AND {within(POINT, _NEW, self._distance)}",
-            right_bytes=size,
         )
         named = pairs.selectExpr(
             "IF(is_pickup, new_line_id, line_id) AS dropoff_line_id",
@@ -73,3 +69,14 @@ class DropoffPickupPairs(StreamJob):
     def result(self) -> DataFrame:
         """``(dropoff_line_id, pickup_line_id, wait_seconds)`` of every pair."""
         return self.store.read(_PAIRS)
+
+    def _earlier_events_around(self, new: DataFrame) -> DataFrame:
+        """The stored events of just those days on which a new event can have a partner."""
+        furthest = _day_of(f"second + IF(is_pickup, -1, 1) * {self._wait}")
+        wanted = new.selectExpr(f"explode(array(day, {furthest})) AS day")
+        days, parts = wanted.selectExpr("collect_set(day)", _EVENTS.parts_sql).collect()[0]
+        return self.store.read(_EVENTS, parts).where(f"day IN ({', '.join(map(str, days)) or 'NULL'})")
+
+
+def _day_of(second: str) -> str:
+    return f"int(floor(({second}) / {_SECONDS_PER_DAY}))"
