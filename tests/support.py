@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import inspect
 from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from pathlib import Path
-from types import ModuleType
 
 import duckdb
 import numpy as np
@@ -62,19 +60,16 @@ def typed(tables: str, select: str) -> pd.DataFrame:
     return duck(tables, f"WITH {inputs} {select}").to_pandas()
 
 
-def queries_in(module: ModuleType) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    return {
-        name: function
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and bag of rows, with doubles equal to nine digits."""
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert list(zip(actual.schema.names, actual.schema.types)) == list(
+        zip(expected.schema.names, expected.schema.types)
+    )
     order = [(field.name, "ascending") for field in sorted(actual.schema, key=lambda field: field.type == pa.float64())]
-    frames = (table.sort_by(order).to_pandas(timestamp_as_object=True, integer_object_nulls=True) for table in (actual, expected))
+    frames = (
+        table.sort_by(order).to_pandas(timestamp_as_object=True, integer_object_nulls=True)
+        for table in (actual, expected)
+    )
     pd.testing.assert_frame_equal(*frames, rtol=1e-9, atol=1e-12)
 
 
@@ -84,7 +79,9 @@ def bag(frame: DataFrame, *columns: str) -> Counter:
 
 def points_frame(spark: SparkSession, places: Iterable[Sequence[float]], key: str = "point_id") -> DataFrame:
     """Points whose key is their index."""
-    return small_frame(spark, [(index, *place) for index, place in enumerate(places)], f"{key} bigint, x double, y double")
+    return small_frame(
+        spark, [(index, *place) for index, place in enumerate(places)], f"{key} bigint, x double, y double"
+    )
 
 
 def rectangles_frame(spark: SparkSession, boxes: Iterable[Sequence[float]]) -> DataFrame:

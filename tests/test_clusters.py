@@ -54,7 +54,8 @@ def test_overlapping_rectangle_groups(spark, each_strategy):
     exact = [[0, 0, 0, 0], [-0.0, 0, 0, 0], [3, 0, 3, 5], [3, 0, 3, 5], [3, 0, 3, 4.9], [20, 0, 24, 1], [19, 0, 24, 1]]
     boxes = random.permutation(np.vstack([*jittered, chain, exact, np.tile([7, 7, 8, 8], (150, 1))]))
     areas = (boxes[:, 2:] - boxes[:, :2]).prod(axis=1)
-    shared = (np.minimum(boxes[:, None, 2:], boxes[:, 2:]) - np.maximum(boxes[:, None, :2], boxes[:, :2])).clip(0).prod(axis=2)
+    sides = np.minimum(boxes[:, None, 2:], boxes[:, 2:]) - np.maximum(boxes[:, None, :2], boxes[:, :2])
+    shared = sides.clip(0).prod(axis=2)
     similar = shared / np.where(shared > 0, areas[:, None] + areas - shared, 1) >= 0.8
     groups = lowest_connected(similar | (boxes[:, None] == boxes).all(axis=2))
     expected = Counter((i, group, (groups == group).sum()) for i, group in enumerate(groups))
@@ -86,6 +87,15 @@ def test_variable_density_finds_planted_clusters_that_no_single_radius_separates
     assert found.edge_density.max() >= 30 * found.edge_density.min()
 
 
+def test_one_busy_address_does_not_break_up_its_district(spark):
+    random = np.random.default_rng(5)
+    district, suburb = random.normal(40, 6, (10_000, 2)), random.normal(100, 3, (800, 2))
+    places = np.vstack([district, np.tile([47.5, 40.5], (5000, 1)), suburb])
+    found = variable_density_clusters(points_frame(spark, places), Area(1, (0, 129), (0, 129)))
+    sizes = bag(found, "cluster_id")
+    assert sizes[(1,)] > 14_500 and sizes[(2,)] > 750 and (3,) not in sizes
+
+
 def test_previous_row_crosses_the_ranges_of_a_hot_key(spark):
     rows = spark.range(200_000).selectExpr("IF(id < 150000, 0, id DIV 3) AS key", "id")
     found = with_previous(rows, "key", ["id"], "struct(id)").selectExpr("*", "previous.id AS before").toPandas()

@@ -54,7 +54,8 @@ def test_distinct_places(spark, tables):
 
 def test_stand_distance_quantiles(spark, tables):
     pickups = typed(tables, f"SELECT x, y, hour(ts) AS hour FROM timed WHERE {IN_CITY}")
-    nearest = distances(pickups[["x", "y"]].to_numpy(), typed(tables, "SELECT x, y FROM stand_rows").to_numpy()).min(axis=1)
+    stands = typed(tables, "SELECT x, y FROM stand_rows").to_numpy()
+    nearest = distances(pickups[["x", "y"]].to_numpy(), stands).min(axis=1)
     rows = estimates.approx_stand_distance_quantiles(spark, tables).collect()
     assert {row.hour_of_day: row.pickups for row in rows} == pickups.hour.value_counts().to_dict()
     for row in rows:
@@ -102,7 +103,8 @@ def test_join_size_when_few_cells_are_drawn_and_one_place_makes_half_the_pairs(s
 def test_map_sample(spark, tables):
     truth = typed(
         tables,
-        f"""SELECT *, count(*) OVER (PARTITION BY x, y) AS n, row_number() OVER (PARTITION BY x, y ORDER BY trip_id) AS r
+        f"""SELECT *, count(*) OVER (PARTITION BY x, y) AS n,
+                   row_number() OVER (PARTITION BY x, y ORDER BY trip_id) AS r
             FROM (SELECT trip_id, floor(x / 1e-2)::INT AS x, floor(y / 1e-2)::INT AS y FROM pickups WHERE {IN_CITY})""",
     )
     sample = estimates.map_sample(spark, tables)

@@ -133,11 +133,16 @@ def test_space_time_scan_equals_exhaustive_search(spark):
         if len(picks) < 4 and all(max(abs(candidate[1] - pick[1]), abs(candidate[2] - pick[2])) > 2 for pick in picks):
             picks.append(candidate)
 
-    rows = [(x + 0.5, y + 0.5, datetime(2012, 2, 25) + timedelta(z)) for (x, y, z), n in np.ndenumerate(cube) for _ in range(n)]
+    rows = [
+        (x + 0.5, y + 0.5, datetime(2012, 2, 25) + timedelta(z))
+        for (x, y, z), n in np.ndenumerate(cube)
+        for _ in range(n)
+    ]
     period = Period(start, start + timedelta(cube.shape[2] - 1))
-    found = space_time_scan(small_frame(spark, rows, PICKUPS), period, Area(1, (0, 13), (0, 10)), k=4).orderBy("position")
-    assert [tuple(row) for row in found.collect()] == [
-        (position, *pick[1:6], pytest.approx(pick[6]), pytest.approx(-pick[0])) for position, pick in enumerate(picks, 1)
+    found = space_time_scan(small_frame(spark, rows, PICKUPS), period, Area(1, (0, 13), (0, 10)), k=4)
+    assert sorted(map(tuple, found.collect())) == [
+        (position, *pick[1:6], pytest.approx(pick[6]), pytest.approx(-pick[0]))
+        for position, pick in enumerate(picks, 1)
     ]
 
 

@@ -42,7 +42,9 @@ def make_boxes() -> np.ndarray:
     random = np.random.default_rng(3)
     corners = random.integers(-12, 12, (120, 2)) / 4
     usual = np.hstack([corners, corners + random.integers(0, 4, (120, 2)) / 4])
-    extreme = [[-1e8, 0.2, 3, 0.3], [0.9, -1e5, 1, 1e5], [-1e151, -1e151, 1e151, 1e151], [-200, -200, 200, 0], [1e18] * 4]
+    extreme = [
+        [-1e8, 0.2, 3, 0.3], [0.9, -1e5, 1, 1e5], [-1e151, -1e151, 1e151, 1e151], [-200, -200, 200, 0], [1e18] * 4
+    ]
     return np.vstack([usual, np.tile([0, 0, 0.5, 0.5], (60, 1)), extreme])
 
 
@@ -86,7 +88,9 @@ def test_distance_join(spark, each_join, distance):
 
 
 def test_joins_keep_other_columns_and_ignore_invalid_coordinates(spark):
-    rows = [("a", 0.0, 0.0), ("a", 0.0, 0.0), ("b", 3.0, 4.0), ("c", math.nan, 0.0), ("d", math.inf, 0.0), ("e", None, 0.0)]
+    rows = [
+        ("a", 0.0, 0.0), ("a", 0.0, 0.0), ("b", 3.0, 4.0), ("c", math.nan, 0.0), ("d", math.inf, 0.0), ("e", None, 0.0)
+    ]
     points = small_frame(spark, rows, "name string, x double, y double")
     assert bag(tilewise.distance_join(points, points, 0), "left_name", "right_name") == {("a", "a"): 4, ("b", "b"): 1}
     assert tilewise.count_distance_pairs(points, points, 5).first().n == 9
@@ -113,7 +117,8 @@ def test_great_circle_join_crosses_the_poles_and_longitude_180(spark, each_join,
     seam = np.column_stack([(random.uniform(-0.2, 0.2, 60) % 360) - 180, random.uniform(-0.1, 0.1, 60)])
     places = np.vstack([polar, seam, [[180, 0], [-180, 0], [5, -90], [99, -90]]])
     lon, lat = np.radians(places).T
-    half = np.sin((lat[:, None] - lat) / 2) ** 2 + np.outer(np.cos(lat), np.cos(lat)) * np.sin((lon[:, None] - lon) / 2) ** 2
+    north, east = (np.sin((angle[:, None] - angle) / 2) ** 2 for angle in (lat, lon))
+    half = north + np.outer(np.cos(lat), np.cos(lat)) * east
     true_km = 2 * 6371.0088 * np.arcsin(np.sqrt(half.clip(0, 1)))
     points = points_frame(spark, [*places, (181, 0), (0, 91)])
     pairs = tilewise.great_circle_join(points, points, km).toPandas()
@@ -154,7 +159,9 @@ def test_distance_counts(spark, each_strategy):
 
 def test_space_time_neighbors(spark, each_strategy):
     seconds = np.random.default_rng(5).integers(0, 80, len(POINTS)) * 100
-    rows = [(i, *place, datetime(2012, 3, 11, 1, 15) + timedelta(seconds=int(seconds[i]))) for i, place in enumerate(POINTS)]
+    rows = [
+        (i, *place, datetime(2012, 3, 11, 1, 15) + timedelta(seconds=int(seconds[i]))) for i, place in enumerate(POINTS)
+    ]
     events = small_frame(spark, rows, "id bigint, x double, y double, ts timestamp_ntz")
     close = (distances(POINTS, POINTS) <= 0.25) & (np.abs(seconds[:, None] - seconds) <= 600)
     assert bag(counting.space_time_neighbors(events, 0.25, 600, "id")) == Counter(enumerate(close.sum(axis=1) - 1))
@@ -174,7 +181,9 @@ def test_nearest_join(spark, each_join, sites, k):
     apart = distances(POINTS, sites)
     best = np.argsort(apart, axis=1, kind="stable")[:, :k]
     expected = Counter((i, place + 1, site, apart[i, site]) for (i, place), site in np.ndenumerate(best))
-    found = tilewise.nearest_join(points_frame(spark, POINTS), points_frame(spark, sites, "site_id"), k, "point_id", "site_id")
+    found = tilewise.nearest_join(
+        points_frame(spark, POINTS), points_frame(spark, sites, "site_id"), k, "point_id", "site_id"
+    )
     assert bag(found, "point_id", "position", "site_id", "distance") == expected
 
 
@@ -183,7 +192,8 @@ def test_nearest_distance(spark, each_strategy):
     squares = np.floor(POINTS / 0.3)
     in_area = np.flatnonzero(((squares >= [-8, -7]) & (squares <= [6, 9])).all(axis=1))
     found = with_nearest_distance(points_frame(spark, POINTS), points_frame(spark, SITES[::4]), area)
-    assert bag(found, "point_id", "distance") == Counter(zip(in_area, distances(POINTS, SITES[::4]).min(axis=1)[in_area]))
+    nearest = distances(POINTS[in_area], SITES[::4]).min(axis=1)
+    assert bag(found, "point_id", "distance") == Counter(zip(in_area, nearest))
 
 
 def test_a_hot_key_is_spread_over_tasks(spark, no_broadcast):
@@ -192,7 +202,7 @@ def test_a_hot_key_is_spread_over_tasks(spark, no_broadcast):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         joined = balanced_join(left, right, ["key"], right_bytes=1)
-        per_task = [row.n for row in joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().toDF("task", "n").collect()]
+        per_task = joined.selectExpr("spark_partition_id() AS task").toPandas().task.value_counts()
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert "SortMergeJoin" in physical_plan(joined)

@@ -53,7 +53,8 @@ def test_demand_centers(spark, tables):
     np.testing.assert_allclose(centers.sse, np.bincount(owner, squared.min(axis=1)), rtol=1e-9)
     assert centers.sse.sum() <= 0.4 * scatter_within_groups(places, *np.floor(places / [0.2, 0.1]).T)
     assert scatter_within_groups(places, owner) >= 0.99 * centers.sse.sum()
-    assert set(bag(assign_centers(points_frame(spark, places), model), "point_id", "center_id")) == set(enumerate(owner + 1))
+    assigned = assign_centers(points_frame(spark, places), model)
+    assert set(bag(assigned, "point_id", "center_id")) == set(enumerate(owner + 1))
 
 
 def test_few_places_are_their_own_centers(spark):
@@ -72,7 +73,9 @@ def checked_log_density(model, places: np.ndarray) -> np.ndarray:
     assert weights == sorted(weights, reverse=True) and min(weights) > 0 and sum(weights) == pytest.approx(1)
     covariances = np.array([[[part.var_x, part.cov_xy], [part.cov_xy, part.var_y]] for part in parts])
     assert np.linalg.eigvalsh(covariances).min() >= 1e-6
-    terms = [np.log(p.weight) + log_normal(places, np.array([p.mean_x, p.mean_y]), c) for p, c in zip(parts, covariances)]
+    terms = [
+        np.log(p.weight) + log_normal(places, np.array([p.mean_x, p.mean_y]), c) for p, c in zip(parts, covariances)
+    ]
     return np.logaddexp.reduce(terms)
 
 
@@ -93,7 +96,8 @@ def test_zone_demand_beats_the_repeated_week(spark, tables, tmp_path):
     pickups, zones = inputs.timed_pickups(spark, tables), inputs.zones(spark, tables)
     result = backtest_zone_demand(pickups, zones, PERIOD, FIRST_TEST_DAY, str(tmp_path))
     found = result.toPandas().pivot(index="rectangle", columns="pickup_date")
-    truth = duck(tables, zones_sql.ZONE_DAILY_ANOMALIES).to_pandas().pivot(index="rectangle", columns="pickup_date").pickups
+    daily = duck(tables, zones_sql.ZONE_DAILY_ANOMALIES).to_pandas()
+    truth = daily.pivot(index="rectangle", columns="pickup_date").pickups
     actual, predicted, last_week = truth.to_numpy()[:, -14:], found.predicted.to_numpy(), truth.to_numpy()[:, -21:-14]
     assert found.actual.equals(truth.iloc[:, -14:]) and (predicted >= 0).all()
     errors = np.abs(predicted - actual).mean(), np.abs(np.tile(last_week, 2) - actual).mean()
@@ -123,7 +127,8 @@ def test_durations_beat_the_median(spark, medium_tables, tmp_path):
     rides = typed(
         medium_tables,
         f"""SELECT trip_id, ts >= DATE '{FIRST_TEST_DAY}' AS held_out, epoch(end_ts) - epoch(ts) AS seconds FROM rides
-            WHERE {IN_CITY} AND {IN_CITY.replace("(x", "(end_x").replace("(y", "(end_y")} AND seconds BETWEEN 1 AND 10800""",
+            WHERE {IN_CITY} AND {IN_CITY.replace("(x", "(end_x").replace("(y", "(end_y")} AND seconds BETWEEN 1
+                       AND 10800""",
     )
     result = backtest_durations(inputs.rides(spark, medium_tables, require_time=True), FIRST_TEST_DAY, str(tmp_path))
     found = result.toPandas().merge(rides[rides.held_out], how="outer", validate="1:1")

@@ -2,29 +2,25 @@
 
 from __future__ import annotations
 
-import importlib
-import pkgutil
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from importlib import import_module
+from importlib.util import find_spec
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import assert_same_rows, duck, queries_in
-from tilewise import plans
-
-_MODULES = {
-    module.name: importlib.import_module(f"{plans.__name__}.{module.name}")
-    for module in pkgutil.iter_modules(plans.__path__)
-    if not module.name.startswith(("inputs", "_"))
-}
-QUERIES = {
-    name: (query, getattr(_MODULES.get(f"{topic}_sql"), name.upper(), None))
-    for topic, module in _MODULES.items()
-    if not topic.endswith("_sql")
-    for name, query in queries_in(module).items()
-}
+from tests.support import assert_same_rows, duck
+from tilewise.plans.catalog import Query, catalog
+
+
+def plain_sql(query: Query) -> str | None:
+    module = f"{query.__module__}_sql"
+    return getattr(import_module(module), query.__name__.upper(), None) if find_spec(module) else None
+
+
+QUERIES = {name: (query, plain_sql(query)) for name, query in catalog().items()}
 WITH_SQL = sorted(name for name, (_, sql) in QUERIES.items() if sql)
 WITHOUT_SQL = sorted(set(QUERIES) - set(WITH_SQL))
 

@@ -11,6 +11,7 @@ from tests.odd_tables import POINTS, ZONES
 from tests.support import bag, trip_line
 from tilewise import cli, read_trips, write_ordered_csv
 from tilewise.jobs import archive
+from tilewise.plans import catalog
 from tilewise.runtime import small_frame
 from tilewise.sources.reports import read_ordered_csv
 from tilewise.sources.text_files import read_delimited, write_delimited
@@ -56,7 +57,9 @@ def test_trip_lines_may_have_any_number_of_fields_and_stray_quotes(spark, tmp_pa
 def test_an_ordered_report_is_one_file_that_replaces_the_last(spark, tmp_path):
     path = str(tmp_path / "out")
     write_ordered_csv(spark.range(5), path, ["id"])
-    write_ordered_csv(spark.range(1000).selectExpr("-id AS rank", "id || ', ' AS text").repartition(7), path, ["rank"], ["text"])
+    write_ordered_csv(
+        spark.range(1000).selectExpr("-id AS rank", "id || ', ' AS text").repartition(7), path, ["rank"], ["text"]
+    )
     assert report(path) == "".join(f'"{i}, "\n' for i in reversed(range(1000)))
     assert set(bag(read_ordered_csv(spark, path, "text string"))) == {(1000 - i, f"{i}, ") for i in range(1000)}
 
@@ -101,7 +104,9 @@ def test_command_line_is_checked_before_any_task_runs(spark, tmp_path, files, ca
     assert not list(tmp_path.glob("output*"))
 
 
-@pytest.mark.parametrize("task", ["rangequery query_points 0,0,1,1", "hotzoneanalysis trips zones", "hotcellanalysis trips"])
+@pytest.mark.parametrize(
+    "task", ["rangequery query_points 0,0,1,1", "hotzoneanalysis trips zones", "hotcellanalysis trips"]
+)
 def test_a_strict_run_fails_and_keeps_the_last_report(spark, tmp_path, files, task):
     arguments = [f"{tmp_path}/output", *(files.get(word, word) for word in task.split())]
     (output,) = cli.main(arguments, spark)
@@ -111,6 +116,11 @@ def test_a_strict_run_fails_and_keeps_the_last_report(spark, tmp_path, files, ta
     assert report(output) == before
 
 
+def test_a_ready_made_query_runs_from_the_command_line(spark, small_tables, tmp_path):
+    catalog.main(["nearest_points", small_tables, str(tmp_path / "result")], spark)
+    assert spark.read.parquet(str(tmp_path / "result")).count() == 100
+
+
 def test_archive_job_redoes_only_missing_and_incomplete_outputs(spark, tmp_path, monkeypatch):
     source, output = tmp_path / "archive", tmp_path / "output"
     source.mkdir()

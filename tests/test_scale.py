@@ -52,10 +52,19 @@ def test_zone_counts_read_one_trip_column_parse_it_once_and_never_shuffle_trips(
 
 def test_a_few_rows_with_long_texts_are_not_broadcast(session):
     session.conf.set(runtime.BROADCAST_LIMIT_SETTING, "100000")
-    points = session.range(10).selectExpr("0.5D AS x", "0.5D AS y")
+    points = session.range(10).selectExpr("id / 10 AS x", "id / 10 AS y")
     boxes = rectangles_frame(session, [(0, 0, 1, 1)] * 3)
-    assert "BroadcastHashJoin" in physical_plan(tilewise.range_join(points, boxes))
-    assert "Broadcast" not in physical_plan(tilewise.range_join(points, boxes.selectExpr("*", "repeat('x', 50000) AS note")))
+    assert "BuildRight" in physical_plan(tilewise.range_join(points, boxes))
+    wordy = boxes.selectExpr("*", "repeat('x', 50000) AS note")
+    assert "BuildRight" not in physical_plan(tilewise.range_join(points, wordy))
+
+
+def test_a_few_points_are_broadcast_to_many_rectangles(session):
+    session.conf.set(runtime.BROADCAST_LIMIT_SETTING, "100000")
+    boxes = session.range(20_000).selectExpr("double(id) AS min_x", "0D AS min_y", "id + 1D AS max_x", "1D AS max_y")
+    for size, strategy in ((100, "BuildLeft"), (20_000, "SortMergeJoin")):
+        pairs = tilewise.range_join(session.range(size).selectExpr("id + 0.5D AS x", "0.5D AS y"), boxes)
+        assert strategy in physical_plan(pairs) and pairs.count() == size
 
 
 def test_a_distance_query_on_typed_points_pushes_its_box_to_the_scan(session, tmp_path):
@@ -66,15 +75,20 @@ def test_a_distance_query_on_typed_points_pushes_its_box_to_the_scan(session, tm
 
 def test_the_pickup_store_answers_from_few_of_its_files(session, medium_tables, tmp_path):
     session.conf.set("spark.sql.shuffle.partitions", "40")
-    write_pickup_store(inputs.timed_pickups(session, medium_tables), str(tmp_path))
-    found = query_pickup_store(session, str(tmp_path), (-73.79, 40.60, -73.76, 40.62), datetime(2012, 1, 9), datetime(2012, 1, 20))
-    assert re.search(r"PartitionFilters: \[.*month.*>= 2012-01.*PushedFilters: \[.*LessThanOrEqual\(y,", physical_plan(found))
+    store = tmp_path / "pickups"
+    write_pickup_store(inputs.timed_pickups(session, medium_tables), str(store))
+    found = query_pickup_store(
+        session, str(store), (-73.79, 40.60, -73.76, 40.62), datetime(2012, 1, 9), datetime(2012, 1, 20)
+    )
+    assert re.search(
+        r"PartitionFilters: \[.*month.*>= 2012-01.*PushedFilters: \[.*LessThanOrEqual\(y,", physical_plan(found)
+    )
 
     def may_match(file: Path) -> bool:
         x, y = (pq.read_metadata(file).row_group(0).column(column).statistics for column in (2, 3))
         return x.min <= -73.76 and x.max >= -73.79 and y.min <= 40.62 and y.max >= 40.60
 
-    january = list(tmp_path.glob("month=2012-01/*.parquet"))
+    january = list(store.glob("month=2012-01/*/*.parquet"))
     assert found.count() and 0 < sum(map(may_match, january)) <= len(january) / 3
 
 

@@ -35,7 +35,9 @@ def stopped(monkeypatch):
 
 
 def lines_frame(spark, lines: list[tuple[int, str | None]]):
-    return small_frame(spark, [(i, "feed.csv", datetime(2012, 2, 2, 9), line) for i, line in lines], SCHEMAS["trip_lines"])
+    return small_frame(
+        spark, [(i, "feed.csv", datetime(2012, 2, 2, 9), line) for i, line in lines], SCHEMAS["trip_lines"]
+    )
 
 
 JANUARY = trip_line("2012-01-31 23:00:00", "(-73.985,40.755)")
@@ -54,6 +56,15 @@ def test_an_upsert_rewrites_only_its_partitions_and_leaves_earlier_readers_alone
     assert store.parts(TALLY) == [1, 2]
 
 
+def test_compaction_keeps_the_rows_and_the_stream_position(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for batch_id in range(3):
+        store.commit(Write(TALLY, small_frame(spark, [(1, 5)], TALLY.schema)), batch_id=batch_id)
+    store.compact(TALLY, [0])
+    assert len(store.current_folders(TALLY)) == 1 and bag(store.read(TALLY)) == {(1, 5): 3}
+    assert store.has_batch(2) and not store.has_batch(3)
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
     first.commit()
@@ -111,8 +122,18 @@ def test_the_cube_counts_each_line_once_across_repeats_and_stops(spark, tmp_path
 def test_points_and_counts_do_not_depend_on_batch_order(spark, tmp_path, stopped, order):
     early, late = datetime(2012, 1, 1), datetime(2012, 1, 2)
     batches = [
-        [(1, 1, late, True, "0.5,0.5"), (2, 2, late, False, "0.5,0.5"), (3, 7, early, False, "5.5,5.5"), (4, 8, late, True, None)],
-        [(5, 1, early, False, "5.5,5.5"), (6, 2, late, False, "5.5,5.5"), (7, 3, early, False, "bad"), (8, 8, early, False, "0,0")],
+        [
+            (1, 1, late, True, "0.5,0.5"),
+            (2, 2, late, False, "0.5,0.5"),
+            (3, 7, early, False, "5.5,5.5"),
+            (4, 8, late, True, None),
+        ],
+        [
+            (5, 1, early, False, "5.5,5.5"),
+            (6, 2, late, False, "5.5,5.5"),
+            (7, 3, early, False, "bad"),
+            (8, 8, early, False, "0,0"),
+        ],
     ]
     batches = [small_frame(spark, rows, SCHEMAS["point_changes"]) for rows in batches]
     points = small_frame(spark, [(1, "0,0"), (2, "1,1"), (3, "6,6"), (4, "0,1"), (5, None)], SCHEMAS["points"])

@@ -26,7 +26,9 @@ JOBS = {
     StandAlerts: ("trips", [inputs.stands], [0.002, 3], streams_sql.STREAM_STAND_ALERTS),
     BusySpells: ("trips", [], [600], streams_sql.STREAM_BUSY_SPELLS),
     DropoffPickupPairs: ("trip_lines", [], [0.001, 300], streams_sql.STREAM_DROPOFF_PICKUP_PAIRS),
-    RectangleCrossings: ("point_changes", [inputs.points, inputs.rectangles], [], streams_sql.STREAM_RECTANGLE_CROSSINGS),
+    RectangleCrossings: (
+        "point_changes", [inputs.points, inputs.rectangles], [], streams_sql.STREAM_RECTANGLE_CROSSINGS
+    ),
 }
 
 

@@ -17,11 +17,12 @@ from tilewise.functions import clock
 from tilewise.runtime import small_frame
 
 TRIPS = "pickup_time string, pickup_point string"
+NUMBER = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
 
 
 def leading_numbers(text: str | None, count: int) -> tuple[float, ...] | None:
     tokens = [token.strip("".join(map(chr, range(33)))) for token in (text or "").split(",")[:count]]
-    spelled = [token for token in tokens if re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", token)]
+    spelled = [token for token in tokens if NUMBER.fullmatch(token)]
     values = tuple(value for value in map(float, spelled) if math.isfinite(value))
     return values if len(values) == count else None
 
@@ -35,12 +36,12 @@ def texts() -> list[str | None]:
         ",".join("".join(choose.choices(pieces, weights, k=choose.randint(1, 3))) for _ in range(choose.randint(1, 5)))
         for _ in range(4000)
     ]
-    return [*POINTS, *RECTANGLES, *scrambled, "1" * 100_000 + "x,2"[::-1]]
+    return [*POINTS, *RECTANGLES, *scrambled, "0" * 100_000 + "d,2"]
 
 
 def test_points_follow_the_grammar(spark, texts):
-    parsed = prepare_points(small_frame(spark, list(enumerate(texts[:-1])), "id int, point string"))
-    expected = {(i, *values) for i, text in enumerate(texts[:-1]) if (values := leading_numbers(text, 2))}
+    parsed = prepare_points(small_frame(spark, list(enumerate(texts)), "id int, point string"))
+    expected = {(i, *values) for i, text in enumerate(texts) if (values := leading_numbers(text, 2))}
     assert len(expected) > 500 and set(bag(parsed)) == expected
 
 
@@ -48,7 +49,7 @@ def test_rectangles_follow_the_grammar_and_order_their_corners(spark, texts):
     parsed = prepare_rectangles(small_frame(spark, [(text,) for text in texts], "rectangle string"))
     expected = {
         (text, min(v[0], v[2]), min(v[1], v[3]), max(v[0], v[2]), max(v[1], v[3]))
-        for text in texts[:-1]
+        for text in texts
         if (v := leading_numbers(text, 4))
     }
     assert len(expected) > 100 and set(bag(parsed)) == expected
@@ -76,9 +77,12 @@ def test_clock_arithmetic_ignores_the_session_zone(spark, zone):
     session.conf.set("spark.sql.session.timeZone", zone)
     times = [datetime(2012, 3, 11, 2, 30), datetime(2011, 12, 30, 12), datetime(1969, 12, 31, 23, 59, 59)]
     pickups = prepare_pickups(small_frame(session, [(str(time), "0,0") for time in times], TRIPS))
-    found = pickups.selectExpr(clock.seconds("ts"), clock.from_seconds(clock.slot("ts", 3600) + " * 3600"), clock.month("ts"))
+    found = pickups.selectExpr(
+        clock.seconds("ts"), clock.from_seconds(clock.slot("ts", 3600) + " * 3600"), clock.month("ts")
+    )
     assert set(map(tuple, found.collect())) == {
-        ((time - datetime(1970, 1, 1)).total_seconds(), time.replace(minute=0, second=0), str(time)[:7]) for time in times
+        ((time - datetime(1970, 1, 1)).total_seconds(), time.replace(minute=0, second=0), str(time)[:7])
+        for time in times
     }
 
 
@@ -125,7 +129,14 @@ def test_sql_functions_work_in_filters_and_joins_without_python(spark):
 
 
 @pytest.mark.parametrize(
-    "call", ["ST_Contains({}, '1,1')", "ST_Contains('0,0,1,1', {})", "ST_Within('0,0', {}, 1)", "CalculateY({})", "CalculateZ({})"]
+    "call",
+    [
+        "ST_Contains({}, '1,1')",
+        "ST_Contains('0,0,1,1', {})",
+        "ST_Within('0,0', {}, 1)",
+        "CalculateY({})",
+        "CalculateZ({})",
+    ],
 )
 def test_strict_sql_functions_fail_on_unreadable_text_but_not_on_null(spark, call):
     register_functions(spark, strict=True)

@@ -26,7 +26,9 @@ def test_a_repeated_zone_multiplies_and_an_empty_one_is_left_out(spark):
 
 
 def test_zones_are_told_apart_and_ordered_by_their_text(spark):
-    found = tilewise.hot_zones(points_frame(spark, [(15, 0)]), zones_frame(spark, ["2,0,20,1", "10,0,20,1", "2.0,0,20,1"]))
+    found = tilewise.hot_zones(
+        points_frame(spark, [(15, 0)]), zones_frame(spark, ["2,0,20,1", "10,0,20,1", "2.0,0,20,1"])
+    )
     assert [row.rectangle for row in found.collect()] == ["10,0,20,1", "2,0,20,1", "2.0,0,20,1"]
 
 
@@ -54,7 +56,8 @@ def test_zone_centres_are_within_a_thousandth_of_the_best(spark):
     members = {f"{2 * i},0,{2 * i + 1},1": places + [2 * i, 0] for i, places in enumerate(layouts)}
     members["-1e7,0,1,1"] = members["0,0,1,1"]
     everyone = np.vstack(list(members.values())[:-1])
-    found = zone_median_centers(points_frame(spark, everyone), zones_frame(spark, [*members, "0,0,1,1", "0,5,1,6"])).collect()
+    zones = zones_frame(spark, [*members, "0,0,1,1", "0,5,1,6"])
+    found = zone_median_centers(points_frame(spark, everyone), zones).collect()
     assert sorted(row.rectangle for row in found) == sorted(members)
     for row in found:
         places = members[row.rectangle]

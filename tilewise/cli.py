@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from tilewise.functions.text import NUMBER
 from tilewise.jobs import reports
+from tilewise.runtime import start_session
 
 
 def _numbers(text: str, count: int) -> tuple[float, ...]:
@@ -96,7 +97,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     except ValueError as error:
         parser.error(str(error))
 
-    spark = spark or SparkSession.builder.appName("tilewise").getOrCreate()
+    spark = spark or start_session()
     outputs = [f"{options.prefix}{index}" for index in range(len(tasks))]
     for task, output in zip(tasks, outputs):
         kind = _KINDS[task.name.lower()]

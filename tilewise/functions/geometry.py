@@ -111,12 +111,9 @@ def area(box: Box) -> str:
     return f"(({box.max_x} - {box.min_x}) * ({box.max_y} - {box.min_y}))"
 
 
-def _sum_of_squares(*terms: str) -> str:
-    return "(" + " + ".join(f"({term}) * ({term})" for term in terms) + ")"
-
-
 def squared_distance(a: Point, b: Point) -> str:
-    return _sum_of_squares(f"{a.x} - {b.x}", f"{a.y} - {b.y}")
+    dx, dy = f"({a.x} - {b.x})", f"({a.y} - {b.y})"
+    return f"({dx} * {dx} + {dy} * {dy})"
 
 
 def distance(a: Point, b: Point) -> str:
@@ -128,14 +125,14 @@ def least_distance(point: Point, box: Box) -> str:
     """A lower bound, exact under rounding, on the :func:`distance` to any point of the box."""
     dx = f"greatest({box.min_x} - {point.x}, {point.x} - {box.max_x}, 0D)"
     dy = f"greatest({box.min_y} - {point.y}, {point.y} - {box.max_y}, 0D)"
-    return f"sqrt{_sum_of_squares(dx, dy)}"
+    return f"sqrt(pow({dx}, 2) + pow({dy}, 2))"
 
 
 def greatest_distance(point: Point, box: Box) -> str:
     """An upper bound, exact under rounding, on the :func:`distance` to any point of the box."""
     dx = f"greatest({point.x} - {box.min_x}, {box.max_x} - {point.x})"
     dy = f"greatest({point.y} - {box.min_y}, {box.max_y} - {point.y})"
-    return f"sqrt{_sum_of_squares(dx, dy)}"
+    return f"sqrt(pow({dx}, 2) + pow({dy}, 2))"
 
 
 def on_globe(point: Point) -> str:

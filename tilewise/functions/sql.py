@@ -42,12 +42,11 @@ def register_functions(spark: SparkSession, strict: bool = False, step: float =
     x1, y1, x2, y2 = (text.token_value("raw", index) for index in range(4))
     define(
         f"parse_point(raw STRING) RETURNS {_POINT}",
-        f"IF({text.starts_with_numbers('raw', 2)} AND {text.is_finite(x1, y1)},"
-        f" struct({x1}, {y1}), {unreadable('point')})",
+        f"IF({text.starts_with_numbers('raw', [x1, y1])}, struct({x1}, {y1}), {unreadable('point')})",
     )
     define(
         f"parse_rectangle(raw STRING) RETURNS {_RECTANGLE}",
-        f"IF({text.starts_with_numbers('raw', 4)} AND {text.is_finite(x1, y1, x2, y2)},"
+        f"IF({text.starts_with_numbers('raw', [x1, y1, x2, y2])},"
         f" struct(least({x1}, {x2}), least({y1}, {y2}), greatest({x1}, {x2}), greatest({y1}, {y2})),"
         f" {unreadable('rectangle')})",
     )

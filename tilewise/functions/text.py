@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Sequence
 
 # The text formats. Blanks are the characters up to U+0020. The quantifiers are possessive, so
 # matching takes linear time however long a broken line is.
@@ -21,18 +22,22 @@ def is_finite(*values: str) -> str:
     return "(" + " AND ".join(f"abs({value}) <= {sys.float_info.max!r}D" for value in values) + ")"
 
 
-def starts_with_numbers(text: str, count: int) -> str:
-    """True if the first ``count`` comma-separated tokens are spelled as decimal numbers.
+def token_value(text: str, index: int) -> str:
+    """The comma-separated token at ``index`` (from 0) cast to a double; see :func:`starts_with_numbers`."""
+    if index == 0:
+        return f"try_cast(substring_index({text}, ',', 1) AS DOUBLE)"
+    # The added comma makes an absent token empty, where it would otherwise repeat the last one.
+    return f"try_cast(substring_index(substring_index(concat({text}, ','), ',', {index + 1}), ',', -1) AS DOUBLE)"
 
-    A cast alone is too lenient: it also accepts ``1d``, ``0x1p3`` and ``inf``.
-    """
-    numbers = ",".join([NUMBER] * count)
-    return rf"({text} RLIKE r'\A{numbers}(?:,|\z)')"
 
+def starts_with_numbers(text: str, values: Sequence[str]) -> str:
+    """True if the leading tokens, which cast to ``values``, are finite and spelled as decimal numbers.
 
-def token_value(text: str, index: int) -> str:
-    """The comma-separated token at ``index`` (from 0) as a double; check the spelling separately."""
-    return f"try_cast(substring_index(substring_index({text}, ',', {index + 1}), ',', -1) AS DOUBLE)"
+    The cast alone also accepts ``1d`` and ``0x1p3``. Both need a letter, so only text with a character
+    above ``9`` is matched against the full pattern, which costs as much as the casts.
+    """
+    numbers = ",".join([NUMBER] * len(values))
+    return rf"({is_finite(*values)} AND ({text} RLIKE r'\A[\x00-9]*\z' OR {text} RLIKE r'\A{numbers}(?:,|\z)'))"
 
 
 def number(text: str) -> str:

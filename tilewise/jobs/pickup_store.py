@@ -21,7 +21,7 @@ _ROW_GROUP_BYTES = 16 << 20
 
 
 def write_pickup_store(pickups: DataFrame, path: str) -> None:
-    """Overwrite a table of timed pickups, with folders by month and band of longitude, Z-ordered within.
+    """Write a new table of timed pickups, with folders by month and band of longitude, Z-ordered within.
 
     Each file and row group then covers a small box, which Parquet's statistics record; the bands keep
     stray coordinates from stretching those boxes. Time and id come last in the order, so that even one
@@ -34,7 +34,7 @@ def write_pickup_store(pickups: DataFrame, path: str) -> None:
     order = ("month", "band", "curve", "ts", "trip_id")
     arranged = keyed.repartitionByRange(*order).sortWithinPartitions(*order).drop("curve")
     writer = arranged.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy("month", "band")
-    writer.parquet(path, mode="overwrite")
+    writer.parquet(path)
 
 
 def query_pickup_store(spark: SparkSession, path: str, rectangle: Corners, start: datetime, end: datetime) -> DataFrame:
@@ -53,8 +53,8 @@ def _band(x: str) -> str:
 
 
 def write_pyramid(tiles: DataFrame, path: str) -> None:
-    """Overwrite a table of ``cell_pyramid`` tiles, with a folder per level for a map to fetch."""
-    tiles.write.partitionBy("level").parquet(path, mode="overwrite")
+    """Write a new table of ``cell_pyramid`` tiles, with a folder per level for a map to fetch."""
+    tiles.write.partitionBy("level").parquet(path)
 
 
 def read_pyramid(spark: SparkSession, path: str) -> DataFrame:

@@ -17,11 +17,12 @@ from tilewise.functions.geometry import BOUNDS
 from tilewise.operators.counting import with_point_counts
 from tilewise.operators.prepare import prepare_points
 from tilewise.runtime import aggregate, checkpoint, checkpoint_measured
-from tilewise.sources.store import Store, Table, Write, hash_buckets
+from tilewise.sources.store import Store, Table, Write
 from tilewise.sources.tables import SCHEMAS
 
 _INITIAL = Table("initial", SCHEMAS["points"])
-_WINNERS = Table("winners", SCHEMAS["point_changes"], hash_buckets("point_id"))
+# Runs of a million ids are dealt over at most 256 partitions.
+_WINNERS = Table("winners", SCHEMAS["point_changes"], "shiftright(point_id, 20) & 255")
 _COUNTS = Table(
     "counts",
     f"rectangle_id bigint, {', '.join(f'{name} double' for name in BOUNDS)}, points_before bigint, points_after bigint",

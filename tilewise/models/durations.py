@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 from itertools import product
 
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
 from tilewise.functions import clock
@@ -34,7 +34,7 @@ def plausible_rides(rides: DataFrame, city: Area = Area()) -> DataFrame:
 def fit_durations(rides: DataFrame, city: Area = Area()) -> DataFrame:
     """Fit :func:`plausible_rides`. The normal equations need one pass, whatever the number of rides."""
     examples = _with_measures(rides, city).selectExpr("*", "ln(actual_seconds) AS label")
-    return fit_linear(examples, _features(), LinearRegression(solver="normal", regParam=1e-3))
+    return fit_linear(examples, _features(), GeneralizedLinearRegression(family="gaussian", regParam=1e-3))
 
 
 def predict_durations(rides: DataFrame, model: DataFrame, city: Area = Area()) -> DataFrame:
@@ -53,11 +53,15 @@ def backtest_durations(rides: DataFrame, first_test_day: date, folder: str, city
     training = usable.where(is_training)
     model = save_model(fit_durations(training, city), folder)
     # The exact median keeps one count per distinct duration, of which there are at most 10,800.
-    predictions = predict_durations(usable.where(f"NOT ({is_training})"), model, city).select(
-        "trip_id", "actual_seconds", "predicted_seconds", training.selectExpr("median(actual_seconds)").scalar().alias("median")
-    )
+    median = training.selectExpr("median(actual_seconds)").scalar().alias("median")
+    held_out = predict_durations(usable.where(f"NOT ({is_training})"), model, city)
+    predictions = held_out.select("trip_id", "actual_seconds", "predicted_seconds", median)
     return save_evaluation(
-        predictions, folder, "mean absolute error", "abs(predicted_seconds - actual_seconds)", "abs(median - actual_seconds)"
+        predictions,
+        folder,
+        "mean absolute error",
+        "abs(predicted_seconds - actual_seconds)",
+        "abs(median - actual_seconds)",
     ).drop("median")
 
 

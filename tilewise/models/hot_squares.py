@@ -26,9 +26,9 @@ def daily_scores(pickups: DataFrame, period: Period, city: Area = Area()) -> Dat
     """``(x, y, day, gi_star, is_hot)`` for every square and day, with each day scored on its own."""
     grid = Grid.by_day(period, city)
     counts = checkpoint(cell_counts(pickups, grid))
-    days = aggregate(counts.groupBy("z"), *stats.mean_and_stddev("n", str(city.size)))
+    per_day = aggregate(counts.groupBy("z"), *stats.mean_and_stddev("n", str(city.size)))
     blocks = block_sums(counts, SQUARE, city.has_square(), ["z"], also=grid.cells(pickups.sparkSession))
-    return blocks.join(F.broadcast(days), "z", "left").selectExpr(
+    return blocks.join(F.broadcast(per_day), "z", "left").selectExpr(
         *SQUARE,
         "z AS day",
         f"{stats.getis_ord('block_sum', city.block_size(), str(city.size), 'mean', 'stddev')} AS gi_star",

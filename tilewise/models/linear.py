@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +20,7 @@ _MAX_INTERCEPT = 1e6
 
 
 def fit_linear(
-    examples: DataFrame, features: Mapping[str, str], estimator: LinearRegression | LogisticRegression
+    examples: DataFrame, features: Mapping[str, str], estimator: GeneralizedLinearRegression | LogisticRegression
 ) -> DataFrame:
     """Fit the ``label`` of the examples. Without any examples the model has no rows and predicts 0."""
     if examples.isEmpty():
@@ -28,7 +28,8 @@ def fit_linear(
     values = F.expr(f"array({', '.join(f'double({sql})' for sql in features.values())})")
     fitted = estimator.fit(examples.withColumn("features", array_to_vector(values)))
     intercept = max(-_MAX_INTERCEPT, min(fitted.intercept, _MAX_INTERCEPT))
-    return small_frame(examples.sparkSession, [("intercept", intercept), *zip(features, fitted.coefficients.toArray())], SCHEMA)
+    rows = [("intercept", intercept), *zip(features, fitted.coefficients.toArray())]
+    return small_frame(examples.sparkSession, rows, SCHEMA)
 
 
 def linear_score(model: DataFrame, features: Mapping[str, str]) -> str:

@@ -68,7 +68,8 @@ def with_log_density(points: DataFrame, model: DataFrame) -> DataFrame:
     for part in model.collect():
         determinant = part.var_x * part.var_y - part.cov_xy**2
         dx, dy = f"(x - {double(part.mean_x)})", f"(y - {double(part.mean_y)})"
-        form = f"{double(part.var_y)} * {dx} * {dx} - {double(2 * part.cov_xy)} * {dx} * {dy} + {double(part.var_x)} * {dy} * {dy}"
+        products = ((part.var_y, dx, dx), (-2 * part.cov_xy, dx, dy), (part.var_x, dy, dy))
+        form = " + ".join(f"{double(factor)} * {a} * {b}" for factor, a, b in products)
         height = np.log(part.weight / (2 * np.pi * determinant**0.5))
         terms.append(f"{double(height)} - ({form}) / {double(2 * determinant)}")
     relative = " + ".join(f"exp(_terms[{index}] - array_max(_terms))" for index in range(len(terms)))
@@ -107,7 +108,8 @@ def _expect(places: np.ndarray, weights: np.ndarray, model: Parameters) -> np.nd
     relative = np.exp(terms - peak)
     total = relative.sum(axis=1, keepdims=True)
     owned = relative / total * weights[:, None]
-    return np.array([(owned * value).sum(axis=0) for value in (1, dx, dy, dx * dx, dx * dy, dy * dy, peak + np.log(total))])
+    values = (1, dx, dy, dx * dx, dx * dy, dy * dy, peak + np.log(total))
+    return np.array([(owned * value).sum(axis=0) for value in values])
 
 
 def _maximize(sums: np.ndarray, model: Parameters) -> Parameters:

@@ -1,4 +1,4 @@
-"""Saving models, and reporting their error on held-out rows."""
+"""Saving models, and reporting their error on held-out rows. Each fit goes in a new folder."""
 
 from __future__ import annotations
 
@@ -10,18 +10,23 @@ logger = logging.getLogger(__name__)
 
 
 def save_model(model: DataFrame, folder: str) -> DataFrame:
-    """Overwrite ``<folder>/model`` and return the model as read back from there."""
+    """Write ``<folder>/model`` and return the model as read back from there."""
     return _save(model, f"{folder}/model")
 
 
-def save_evaluation(predictions: DataFrame, folder: str, measure: str, model_loss: str, baseline_loss: str) -> DataFrame:
-    """Overwrite ``<folder>/predictions``, which is returned, and the one-row ``<folder>/errors``.
+def save_evaluation(
+    predictions: DataFrame, folder: str, measure: str, model_loss: str, baseline_loss: str
+) -> DataFrame:
+    """Write ``<folder>/predictions``, which is returned, and the one-row ``<folder>/errors``.
 
     That row, which is also logged, has the mean of the model's loss beside that of a simple baseline.
     """
     predictions = _save(predictions, f"{folder}/predictions")
     errors = predictions.selectExpr(
-        f"'{measure}' AS measure", "count(*) AS rows", f"avg({model_loss}) AS model", f"avg({baseline_loss}) AS baseline"
+        f"'{measure}' AS measure",
+        "count(*) AS rows",
+        f"avg({model_loss}) AS model",
+        f"avg({baseline_loss}) AS baseline",
     )
     errors = _save(errors, f"{folder}/errors")
     if logger.isEnabledFor(logging.INFO):
@@ -30,5 +35,5 @@ def save_evaluation(predictions: DataFrame, folder: str, measure: str, model_los
 
 
 def _save(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path, mode="overwrite")
+    frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +31,7 @@ def fit_zone_demand(history: DataFrame, last_day: date) -> DataFrame:
     days = history.where(f"pickup_date <= DATE '{last_day}'").selectExpr(
         "*", "weekday(pickup_date) AS weekday", f"datediff(DATE '{last_day}', pickup_date) AS age"
     )
+    # These two are broadcast: they have one row per date and one per weekday.
     totals = aggregate(days.groupBy("age", "weekday"), "sum(actual) AS total")
     usual = aggregate(
         totals.where(f"age < {_RECENT_DAYS}").groupBy("weekday"),
@@ -72,7 +73,7 @@ def backtest_zone_demand(
             "rectangle", "day", f"{period.date_sql('day')} AS pickup_date", "pickups AS actual"
         )
     )
-    model = save_model(fit_zone_demand(days, date.fromordinal(first_test_day.toordinal() - 1)), folder)
+    model = save_model(fit_zone_demand(days, first_test_day - timedelta(days=1)), folder)
     repeated = days.where(f"day >= {split - 7}").selectExpr(
         "*", "first(actual) OVER (PARTITION BY rectangle, weekday(pickup_date) ORDER BY day) AS last_week"
     )

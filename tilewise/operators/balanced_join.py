@@ -8,7 +8,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilewise.runtime import aggregate, checkpoint_measured, fits_broadcast
+from tilewise.runtime import aggregate, checkpoint_measured, fits_broadcast, row_bytes
 
 JoinType = Literal["inner", "left", "left_anti"]
 
@@ -21,7 +21,7 @@ _MAX_CROWDED_KEYS = 10_000
 
 # Crowded keys are found from a sample, with about this many rows for each block. The estimate steers
 # where rows meet, never which rows meet.
-_SAMPLED_PER_BLOCK = 32
+SAMPLED_PER_BLOCK = 32
 
 
 def balanced_join(
@@ -34,18 +34,26 @@ def balanced_join(
 ) -> DataFrame:
     """Join on equal ``keys`` and an SQL ``condition`` so that no key overloads a task.
 
-    ``right_bytes`` is a measured or proven bound on the size of ``right``. The keys appear once in
-    the result; no other column may be on both sides.
+    ``right_bytes`` is a measured or proven bound on the size of ``right``. If that is too large to broadcast,
+    one pass finds the crowded keys and measures ``left``, which may be small enough instead. The keys appear
+    once in the result; no other column may be on both sides.
     """
     if fits_broadcast(left.sparkSession, right_bytes):
-        return _join(left, right, keys, condition, how, "broadcast")
-    crowded, found = checkpoint_measured(_crowded_keys(left, right, keys, cut_right=how == "inner"))
-    if not found.rows:
-        return _join(left, right, keys, condition, how, "merge")
+        return _join(left, F.broadcast(right), keys, condition, how)
+    loads, found = checkpoint_measured(
+        _key_loads(left, right if how == "inner" else None, keys),
+        crowded="count_if(NOT _is_total)",
+        left_bytes="coalesce(max(_left_bytes), 0)",
+    )
+    if how == "inner" and fits_broadcast(left.sparkSession, found.left_bytes):
+        return _join(F.broadcast(left), right, keys, condition, how)
+    if not found.crowded:
+        return _join(left, right.hint("merge"), keys, condition, how)
+    crowded = loads.where("NOT _is_total")
     left = _deal_into_blocks(left, crowded, keys, "left", "right")
     right = _deal_into_blocks(right, crowded, keys, "right", "left")
     blocks = ["_left_block", "_right_block"]
-    return _join(left, right, [*keys, *blocks], condition, how, "merge").drop(*blocks)
+    return _join(left, right.hint("merge"), [*keys, *blocks], condition, how).drop(*blocks)
 
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -67,27 +75,35 @@ def prefix_clashes(
     )
 
 
-def _join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], condition: str, how: JoinType, strategy: str
-) -> DataFrame:
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], condition: str, how: JoinType) -> DataFrame:
     twins = {key: f"_twin_{key}" for key in keys}
     matches = " AND ".join([*(f"{key} = {twin}" for key, twin in twins.items()), f"({condition})"])
-    return left.join(right.withColumnsRenamed(twins).hint(strategy), F.expr(matches), how).drop(*twins.values())
-
-
-def _crowded_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], cut_right: bool) -> DataFrame:
-    """The busiest keys, with the number of blocks to cut each side of them into."""
-    rate = min(1.0, _SAMPLED_PER_BLOCK / BLOCK_ROWS)
-    sample = left.selectExpr(*keys, "true AS _is_left")
-    if cut_right:
-        sample = sample.unionByName(right.selectExpr(*keys, "false AS _is_left"))
-    blocks = aggregate(
-        sample.sample(rate, seed=0).groupBy(*keys),
-        f"greatest(ceil(count_if(_is_left) / {rate * BLOCK_ROWS}D), 1) AS _left_blocks",
-        f"greatest(ceil(count_if(NOT _is_left) / {rate * BLOCK_ROWS}D), 1) AS _right_blocks",
+    return left.join(right.withColumnsRenamed(twins), F.expr(matches), how).drop(*twins.values())
+
+
+def _key_loads(left: DataFrame, right: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    """The busiest keys, with the number of blocks to cut each side of them into.
+
+    One more row, marked ``_is_total``, covers all rows and not just the sample, and so has the exact
+    ``_left_bytes``. Without ``right``, that side is left in one block.
+    """
+    rate = min(1.0, SAMPLED_PER_BLOCK / BLOCK_ROWS)
+    rows = left.selectExpr(*keys, f"{row_bytes(left)} AS _bytes")
+    if right is not None:
+        rows = rows.unionByName(right.selectExpr(*keys, "0L AS _bytes"))
+    tallied = rows.selectExpr("*", f"rand(0) < {rate}D AS _drawn").selectExpr(
+        "*", "explode(IF(_drawn, array(true, false), array(true))) AS _is_total"
+    )
+    keyed = tallied.selectExpr("_is_total", "_bytes", *(f"IF(_is_total, NULL, {key}) AS {key}" for key in keys))
+    loads = aggregate(
+        keyed.groupBy("_is_total", *keys),
+        f"greatest(ceil(count_if(_bytes > 0) / {rate * BLOCK_ROWS}D), 1) AS _left_blocks",
+        f"greatest(ceil(count_if(_bytes = 0) / {rate * BLOCK_ROWS}D), 1) AS _right_blocks",
+        "sum(_bytes) AS _left_bytes",
     )
-    load = F.expr("_left_blocks * _right_blocks")
-    return blocks.where(load > 1).orderBy(load.desc()).limit(_MAX_CROWDED_KEYS)
+    load = F.expr("double(_left_blocks) * _right_blocks")
+    notable = loads.where(F.col("_is_total") | (load > 1))
+    return notable.orderBy(F.desc("_is_total"), load.desc()).limit(_MAX_CROWDED_KEYS)
 
 
 def _deal_into_blocks(rows: DataFrame, crowded: DataFrame, keys: Sequence[str], own: str, other: str) -> DataFrame:

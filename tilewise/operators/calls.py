@@ -9,6 +9,7 @@ from tilewise.functions.geometry import BOUNDS, Box
 from tilewise.operators.balanced_join import attach
 from tilewise.operators.counting import CENTER, count_in_clipped_circles
 from tilewise.operators.prepare import with_bounds, with_point
+from tilewise.runtime import checkpoint
 
 _REGION = (*BOUNDS, *CENTER, "radius")
 
@@ -33,7 +34,7 @@ def answer_calls(calls: DataFrame, points: DataFrame) -> DataFrame:
     """
     named = calls.selectExpr("*", f"{_ARITY} AS arity", f"{text.number('get(params, 1)')} AS radius")
     parsed = with_point(with_bounds(named, "get(params, 0)"), "get(params, 0)", "center_")
-    checked = parsed.selectExpr("*", f"{_STATUS} AS status")
+    checked = checkpoint(parsed.selectExpr("call_id", "arity", *_REGION, f"{_STATUS} AS status"))
 
     valid = checked.where("status = 'ok'").selectExpr(
         "call_id",

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tilewise.operators.balanced_join import attach
 from tilewise.runtime import checkpoint_measured, send_with_tasks
 
 # A task holds about this many edges in memory at once.
@@ -46,7 +47,7 @@ def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
         links.repartitionByRange(math.ceil(found.links / EDGES_PER_CHUNK), "a", "b"), depth + 1
     )
     renames = merged.selectExpr("node AS component", "component AS merged")
-    return labels.join(renames, "component", "left").selectExpr("node", "coalesce(merged, component) AS component")
+    return attach(labels, renames, ["component"]).selectExpr("node", "coalesce(merged, component) AS component")
 
 
 def _contract_chunks(batches: Iterator[pa.RecordBatch], seed: int, chunk_edges: int) -> Iterator[pa.RecordBatch]:

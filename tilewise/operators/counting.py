@@ -1,26 +1,25 @@
 """Count the partners in a spatial join without listing the pairs.
 
-Copies of a place or a rectangle become one weighted row first. If no tile is then crowded, a tile
-join has few candidates per row and its matches are summed as they are found. Otherwise the rows
-descend a :class:`BoxTree`, which counts a whole crowd at once when it is entirely within reach.
+Copies of a place or a rectangle become one weighted row first. Where no tile is then crowded, a tile join
+has few candidates per row and its matches are summed as they are found. A crowd of distinct rows goes into
+a :class:`BoxTree` instead, which counts a whole part of it at once when that is entirely within reach.
 Both ways are exact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tilewise.functions import clock, geometry
-from tilewise.functions.geometry import BOUNDS, POINT, Box, Point, double, greatest_distance, least_distance
+from tilewise.functions.geometry import BOUNDS, POINT, Point, double, greatest_distance, least_distance
 from tilewise.functions.text import is_finite
 from tilewise.operators.balanced_join import attach
 from tilewise.operators.box_tree import COORDINATE_UNIT, NODE, BoxTree
 from tilewise.operators.distance_join import Axis, proximity_join, within
 from tilewise.operators.range_join import TiledRectangles
-from tilewise.operators.tiles import MIN_TILE_EXPONENT
+from tilewise.operators.tiles import MIN_TILE_EXPONENT, tile_key
 from tilewise.runtime import aggregate, checkpoint, spread, total_bytes
 
 # A tile with more distinct rows than this is crowded: scanning it costs more than descending a tree.
@@ -28,8 +27,6 @@ CROWDED_TILE_ROWS = 2000
 
 CENTER = Point.columns("center_")
 
-_TOTAL = "coalesce(sum({}), 0) AS n"
-
 
 def weighted_places(points: DataFrame, *other_axes: str, weight: str = "1") -> DataFrame:
     """One row per distinct finite place, with the total ``weight`` of the rows there."""
@@ -37,7 +34,7 @@ def weighted_places(points: DataFrame, *other_axes: str, weight: str = "1") -> D
 
 
 def is_crowded(tiled: TiledRectangles) -> bool:
-    return tiled.rows > CROWDED_TILE_ROWS and tiled.fullest_tile() > CROWDED_TILE_ROWS
+    return tiled.has_tile_above(CROWDED_TILE_ROWS)
 
 
 def count_in_rectangles(points: DataFrame, rectangles: DataFrame, weight: str = "1") -> DataFrame:
@@ -45,13 +42,13 @@ def count_in_rectangles(points: DataFrame, rectangles: DataFrame, weight: str =
 
     The rectangle rows must be distinct; ``weight`` is an expression over the points.
     """
-    matches = _matches_in_regions(points.selectExpr(*POINT, f"{weight} AS weight"), rectangles)
+    matches = _weights_in_regions(points.selectExpr(*POINT, f"{weight} AS weight"), rectangles)
     return aggregate(matches.groupBy(*rectangles.columns), "sum(weight) AS n")
 
 
 def with_point_counts(rectangles: DataFrame, points: DataFrame, weight: str = "1") -> DataFrame:
     """Every rectangle row, with the total ``weight`` of the points in it as ``n``, which may be 0."""
-    counts = count_in_rectangles(points, rectangles.select(*BOUNDS).distinct(), weight)
+    counts = count_in_rectangles(points, checkpoint(rectangles.select(*BOUNDS).distinct()), weight)
     return attach(rectangles, counts, BOUNDS).fillna({"n": 0})
 
 
@@ -60,7 +57,7 @@ def count_in_clipped_circles(points: DataFrame, regions: DataFrame) -> DataFrame
 
     The centre is in ``center_x`` and ``center_y``. An infinite radius leaves the plain rectangle.
     """
-    matches = _matches_in_regions(
+    matches = _weights_in_regions(
         points.selectExpr(*POINT, "1L AS weight"),
         regions,
         holds_point=f"{geometry.distance(POINT, CENTER)} <= radius",
@@ -72,25 +69,22 @@ def count_in_clipped_circles(points: DataFrame, regions: DataFrame) -> DataFrame
 
 def count_range_pairs(points: DataFrame, rectangles: DataFrame) -> DataFrame:
     """One row ``(n)``: the number of rows that ``range_join`` would give."""
-    boxes = aggregate(rectangles.groupBy(*BOUNDS), "count(*) AS copies")
-    matches = _matches_in_regions(points.selectExpr(*POINT, "1L AS weight"), boxes)
-    return matches.selectExpr(_TOTAL.format("copies * weight"))
+    boxes = checkpoint(aggregate(rectangles.groupBy(*BOUNDS), "count(*) AS copies"))
+    matches = _weights_in_regions(points.selectExpr(*POINT, "1L AS weight"), boxes)
+    return matches.selectExpr("coalesce(sum(copies * weight), 0) AS n")
 
 
 def count_distance_pairs(left: DataFrame, right: DataFrame, distance: float) -> DataFrame:
     """One row ``(n)``: the number of rows that ``distance_join`` would give."""
     places = checkpoint(spread(weighted_places(right)))
-    probes = (places if left is right else weighted_places(left)).withColumnRenamed("weight", "copies")
-    return _Neighborhoods(places, distance).matches(probes).selectExpr(_TOTAL.format("copies * weight"))
+    matches = _weights_around(places if left is right else weighted_places(left), places, {"partners": distance})
+    return matches.selectExpr("coalesce(sum(weight * partners), 0) AS n")
 
 
 def neighbor_counts(places: DataFrame, distance: float) -> DataFrame:
     """Add ``neighbors`` to distinct weighted places: the ``weight`` within ``distance``, their own too."""
-    probes = places.withColumnRenamed("weight", "_own")
-    counted = aggregate(
-        _Neighborhoods(places, distance).matches(probes).groupBy(*probes.columns), "sum(weight) AS neighbors"
-    )
-    return counted.withColumnRenamed("_own", "weight")
+    matches = _weights_around(places, places, {"neighbors": distance})
+    return aggregate(matches.groupBy(*places.columns), "sum(neighbors) AS neighbors")
 
 
 def distance_band_counts(points: DataFrame, radii: Sequence[float]) -> DataFrame:
@@ -99,34 +93,32 @@ def distance_band_counts(points: DataFrame, radii: Sequence[float]) -> DataFrame
     ``pairs`` counts the unordered pairs of different rows within the radius. All radii share one join.
     """
     places = checkpoint(spread(weighted_places(points)))
-    matches = _Neighborhoods(places, max(radii)).matches(places.withColumnRenamed("weight", "copies"), radii)
-    totals = ", ".join(
-        f"struct({double(radius)}, coalesce(sum(IF(_distance <= {double(radius)}, copies * weight, 0)), 0))"
-        for radius in radii
-    )
-    bands = matches.selectExpr(f"inline(array({totals})) AS (radius, ordered_pairs)")
+    bands = {f"band_{number}": radius for number, radius in enumerate(radii)}
+    totals = ", ".join(f"struct({double(radius)}, coalesce(sum(weight * {band}), 0))" for band, radius in bands.items())
+    ordered = _weights_around(places, places, bands).selectExpr(f"inline(array({totals})) AS (radius, ordered_pairs)")
     # Every row has been paired with itself, and with each other row in both orders.
-    rows = places.selectExpr(_TOTAL.format("weight")).scalar()
-    return bands.withColumn("rows", rows).selectExpr(
+    return ordered.withColumn("rows", places.selectExpr("coalesce(sum(weight), 0)").scalar()).selectExpr(
         "radius", "greatest(ordered_pairs - rows, 0) DIV 2 AS pairs", "try_divide(2 * pairs, rows) AS mean_neighbors"
     )
 
 
 def space_time_neighbors(events: DataFrame, distance: float, seconds: int, key: str) -> DataFrame:
-    """``(key, neighbors)``: how many other events are within ``distance`` and ``seconds`` of each."""
-    timed = events.where("ts IS NOT NULL").selectExpr(key, *POINT, f"{clock.seconds('ts')} AS second")
-    timed = checkpoint(timed)
-    moments = checkpoint(weighted_places(timed, "second"))
-    matches = _Neighborhoods(moments, distance, seconds).matches(timed)
-    return aggregate(matches.groupBy(key), "sum(weight) - 1 AS neighbors")
-
+    """``(key, neighbors)``: how many other events are within ``distance`` and ``seconds`` of each.
 
-def _place_tree(places: DataFrame, **other_axes: float) -> BoxTree:
-    return BoxTree(places, {"x": COORDINATE_UNIT, "y": COORDINATE_UNIT, **other_axes}, {"weight": "sum(weight)"})
+    Events at one place and second are merged, so however busy a place is, it gives an event at most one
+    partner for each second of the span.
+    """
+    timed = checkpoint(events.where("ts IS NOT NULL").selectExpr(key, *POINT, f"{clock.seconds('ts')} AS second"))
+    matches = _weights_around(timed, checkpoint(weighted_places(timed, "second")), {"nearby": distance}, seconds)
+    return aggregate(matches.groupBy(key), "sum(nearby) - 1 AS neighbors")
 
 
-def _matches_in_regions(
-    points: DataFrame, regions: DataFrame, holds_point: str = "true", touches_node: str = "true", holds_node: str = "true"
+def _weights_in_regions(
+    points: DataFrame,
+    regions: DataFrame,
+    holds_point: str = "true",
+    touches_node: str = "true",
+    holds_node: str = "true",
 ) -> DataFrame:
     """Rows of a region's columns and a ``weight``, which add up to the weight of the points in it.
 
@@ -135,50 +127,56 @@ def _matches_in_regions(
     tiled = TiledRectangles(regions)
     if not is_crowded(tiled):
         return tiled.join(points, condition=holds_point)
-    return _place_tree(weighted_places(points, weight="weight")).cover(
-        spread(tiled.rectangles),
+    places = weighted_places(points, weight="weight")
+    return BoxTree(places, dict.fromkeys(POINT, COORDINATE_UNIT), {"weight": "sum(weight)"}).cover(
+        tiled.rectangles,
         may_match=f"{geometry.intersects(BOUNDS, NODE)} AND {touches_node}",
         all_match=f"{geometry.covers(BOUNDS, NODE)} AND {holds_node}",
     )
 
 
-class _Neighborhoods:
-    """Weighted places, measured for searches within a distance and, optionally, a time span."""
-
-    def __init__(self, places: DataFrame, distance: float, seconds: int | None = None) -> None:
-        self._places, self._distance, self._seconds = places, distance, seconds
-        self._reach = {"x": distance, "y": distance} | ({} if seconds is None else {"second": seconds})
-        self._sides = {axis: max(reach, 2.0**MIN_TILE_EXPONENT) for axis, reach in self._reach.items()}
-        tiles = places.groupBy(*(F.expr(f"floor({axis} / {double(side)})") for axis, side in self._sides.items()))
-        sizes = aggregate(tiles, "count(*) AS rows", f"{total_bytes(places)} AS bytes")
-        self._fullest, self._bytes = sizes.selectExpr("coalesce(max(rows), 0)", "coalesce(sum(bytes), 0)").collect()[0]
-
-    def matches(self, probes: DataFrame, radii: Sequence[float] = ()) -> DataFrame:
-        """Rows of a probe's columns, a ``weight`` and a ``_distance``.
-
-        A probe's weights add up to the weight within its reach. For each of the ``radii``, the weights
-        with a ``_distance`` up to it add up to the weight within that radius.
-        """
-        if self._fullest > CROWDED_TILE_ROWS:
-            return self._through_tree(probes, radii or [self._distance])
-        other = Point.columns("_other_")
-        near = within(POINT, other, self._distance)
-        if self._seconds is not None:
-            near = f"abs(second - _other_second) <= {self._seconds} AND {near}"
-        others = self._places.selectExpr("weight", *(f"{axis} AS _other_{axis}" for axis in self._reach))
-        axes = [Axis(axis, f"_other_{axis}", reach) for axis, reach in self._reach.items()]
-        pairs = proximity_join(probes, others, axes, near, right_bytes=self._bytes)
-        return pairs.selectExpr(*probes.columns, "weight", f"{geometry.distance(POINT, other)} AS _distance")
-
-    def _through_tree(self, probes: DataFrame, radii: Sequence[float]) -> DataFrame:
-        nearest, farthest = least_distance(POINT, NODE), greatest_distance(POINT, NODE)
-        may_match = f"{nearest} <= {double(self._distance)}"
-        all_match = " AND ".join(f"({farthest} <= {double(r)} OR {nearest} > {double(r)})" for r in radii)
-        time_axis = {}
-        if self._seconds is not None:
-            may_match += f" AND greatest(_low_second - second, second - _high_second) <= {self._seconds}"
-            all_match += f" AND greatest(second - _low_second, _high_second - second) <= {self._seconds}"
-            time_axis = {"second": COORDINATE_UNIT * self._sides["second"] / self._sides["x"]}
-        tree = _place_tree(self._places.select("weight", *self._reach), **time_axis)
-        matches = tree.cover(spread(probes.where(is_finite(*POINT))), may_match, all_match)
-        return matches.selectExpr(*probes.columns, "weight", f"{farthest} AS _distance")
+def _weights_around(
+    probes: DataFrame, places: DataFrame, radii: Mapping[str, float], seconds: int | None = None
+) -> DataFrame:
+    """Rows of a probe's columns and a column per radius, which adds up to the places' weight within it.
+
+    With ``seconds``, both sides have a ``second`` and must also be that close in time.
+    """
+    reach = dict.fromkeys(POINT, max(radii.values())) | ({} if seconds is None else {"second": seconds})
+    sides = {axis: max(length, 2.0**MIN_TILE_EXPONENT) for axis, length in reach.items()}
+    home = tile_key(list(sides), [double(side) for side in sides.values()])
+    places = places.selectExpr(*reach, "weight AS _weight", f"{home} AS _home")
+    tiles = aggregate(places.groupBy("_home"), "count(*) AS _rows", f"{total_bytes(places)} AS _bytes")
+    fullest, size = tiles.selectExpr("coalesce(max(_rows), 0)", "coalesce(sum(_bytes), 0)").collect()[0]
+    if fullest <= CROWDED_TILE_ROWS:
+        return _around_by_tiles(probes, places, radii, reach, size)
+    marked = attach(places, tiles.where(f"_rows > {CROWDED_TILE_ROWS}"), ["_home"])
+    scattered = _around_by_tiles(probes, marked.where("_rows IS NULL"), radii, reach, size)
+    units = {axis: COORDINATE_UNIT * side / sides["x"] for axis, side in sides.items()}
+    crowds = BoxTree(marked.where("_rows IS NOT NULL").select(*reach, "_weight"), units, {"_weight": "sum(_weight)"})
+    return scattered.unionByName(_around_by_tree(probes, crowds, radii, seconds))
+
+
+def _around_by_tiles(
+    probes: DataFrame, places: DataFrame, radii: Mapping[str, float], reach: Mapping[str, float], size: int
+) -> DataFrame:
+    other = Point.columns("_other_")
+    near = within(POINT, other, reach["x"])
+    if "second" in reach:
+        near = f"abs(second - _other_second) <= {reach['second']} AND {near}"
+    others = places.selectExpr("_weight", *(f"{axis} AS _other_{axis}" for axis in reach))
+    axes = [Axis(axis, f"_other_{axis}", length) for axis, length in reach.items()]
+    return proximity_join(probes, others, axes, near, right_bytes=size).selectExpr(
+        *probes.columns, *(f"IF({within(POINT, other, r)}, _weight, 0) AS {name}" for name, r in radii.items())
+    )
+
+
+def _around_by_tree(probes: DataFrame, tree: BoxTree, radii: Mapping[str, float], seconds: int | None) -> DataFrame:
+    may_match, all_match = f"{least_distance(POINT, NODE)} <= _radius", f"{greatest_distance(POINT, NODE)} <= _radius"
+    if seconds is not None:
+        may_match += f" AND greatest(_low_second - second, second - _high_second) <= {seconds}"
+        all_match += f" AND greatest(second - _low_second, _high_second - second) <= {seconds}"
+    each_radius = f"explode(array({', '.join(map(double, sorted(set(radii.values()))))})) AS _radius"
+    return tree.cover(probes.where(is_finite(*POINT)).selectExpr("*", each_radius), may_match, all_match).selectExpr(
+        *probes.columns, *(f"IF(_radius = {double(r)}, _weight, 0) AS {name}" for name, r in radii.items())
+    )

@@ -16,7 +16,7 @@ from tilewise.functions.geometry import POINT, double
 from tilewise.operators.balanced_join import attach
 from tilewise.operators.components import connected_components
 from tilewise.operators.grid import SQUARE, Area, Grid, square_counts
-from tilewise.runtime import aggregate, checkpoint, checkpoint_measured, small_frame
+from tilewise.runtime import across_cores, aggregate, checkpoint, checkpoint_measured, small_frame
 
 # A square's density is measured in the narrowest of these windows that holds enough pickups for a
 # relative error of about 20%. Each number is the window's reach in squares.
@@ -37,7 +37,9 @@ def variable_density_clusters(pickups: DataFrame, raster: Area, min_share: float
     """
     counts, found = checkpoint_measured(square_counts(pickups, raster), total="coalesce(sum(n), 0)")
     members = checkpoint(_regions_by_level(_with_density(counts, raster), raster))
-    regions = aggregate(members.groupBy("level", "region"), "sum(n) AS pickups", "max(parent) AS parent", "min(node) AS node")
+    regions = aggregate(
+        members.groupBy("level", "region", "parent"), "sum(n) AS pickups", "sum(mass) AS mass", "min(node) AS node"
+    )
     # At most 1 / min_share regions per level are large enough, which bounds what is collected.
     large = regions.where(f"pickups >= {double(max(min_share * found.total, _ENOUGH_PICKUPS))}").collect()
     chosen = sorted(_most_stable(large), key=lambda region: (-region.pickups, region.node))
@@ -53,7 +55,11 @@ def variable_density_clusters(pickups: DataFrame, raster: Area, min_share: float
 
 
 def _with_density(counts: DataFrame, raster: Area) -> DataFrame:
-    """The squares, empty or not, whose ``density`` in pickups per square can be measured."""
+    """The squares, empty or not, whose ``density`` in pickups per square can be measured.
+
+    A square's ``mass`` is its count, but no more than its eight neighbours hold together. One very busy
+    address can then be a cluster where it stands alone, but cannot break up the district around it.
+    """
     squares = raster.squares(counts.sparkSession).join(counts, list(SQUARE), "left").fillna({"n": 0})
 
     def window(along: str, across: str, reach: int) -> str:
@@ -64,20 +70,21 @@ def _with_density(counts: DataFrame, raster: Area) -> DataFrame:
     narrowest = " ".join(
         f"WHEN block_{r} >= {_ENOUGH_PICKUPS} THEN block_{r} / {(2 * r + 1) ** 2}" for r in _WINDOW_REACHES
     )
-    return blocks.selectExpr(*SQUARE, "n", f"CASE {narrowest} END AS density").where("density IS NOT NULL")
+    measured = blocks.selectExpr(*SQUARE, "n", "least(n, block_1 - n) AS mass", f"CASE {narrowest} END AS density")
+    return measured.where("density IS NOT NULL")
 
 
 def _regions_by_level(squares: DataFrame, raster: Area) -> DataFrame:
     """For each square and level that it reaches: its connected ``region``, and the ``parent`` a level down."""
     node = Grid(raster, (0, _MAX_LEVEL)).cell_number()
     top = f"greatest(int(log2(density / {double(_LOWEST_DENSITY)})), 0)"
-    cells = checkpoint(
-        squares.selectExpr(*SQUARE, "n", f"explode(sequence(0, {top})) AS z").selectExpr("*", f"{node} AS node")
-    )
+    levels = squares.selectExpr("* EXCEPT (density)", f"explode(sequence(0, {top})) AS z")
+    cells = checkpoint(levels.selectExpr("*", f"{node} AS node"))
     beside = cells.selectExpr("node AS a", "z", "stack(2, x + 1, y, x, y + 1) AS (x, y)")
     edges = beside.join(cells.selectExpr("node AS b", "x", "y", "z"), ["x", "y", "z"])
-    labelled = cells.join(connected_components(edges), "node", "left").selectExpr(
-        *SQUARE, "n", "node", "z AS level", "coalesce(component, node) AS region"
+    # No edge leaves its level, so with each level in one task the components need a single pass.
+    labelled = cells.join(connected_components(across_cores(edges, "z")), "node", "left").selectExpr(
+        *SQUARE, "n", "mass", "node", "z AS level", "coalesce(component, node) AS region"
     )
     return labelled.selectExpr("*", "lag(region) OVER (PARTITION BY x, y ORDER BY level) AS parent")
 
@@ -95,7 +102,7 @@ def _most_stable(regions: Sequence[Row]) -> list[Row]:
         branch = [start]
         while len(children[branch[-1].region]) == 1:
             branch += children[branch[-1].region]
-        own = sum(region.pickups * 2 ** (region.level / 2) for region in branch)
+        own = sum(region.mass * 2 ** (region.level / 2) for region in branch)
         splits = [best(child) for child in children[branch[-1].region]]
         below = sum(stability for stability, _ in splits)
         if not splits or (may_keep and own >= below):

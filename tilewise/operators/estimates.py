@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from tilewise.operators.grid import CELL, SQUARE, Area, Grid, assign_squares, ce
 from tilewise.operators.hotspots import getis_ord, top_cells
 from tilewise.operators.ordering import top_rows
 from tilewise.operators.zones import tile_zones, zone_totals
-from tilewise.runtime import aggregate, checkpoint, checkpoint_measured
+from tilewise.runtime import aggregate, checkpoint, checkpoint_measured, send_with_tasks
 
 # A distinct-count sketch has 2 ** 14 registers, for a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -27,6 +29,8 @@ _SKETCH_BITS = 14
 _CELLS_PER_RADIUS = 32
 PROBES_PER_RADIUS = 10_000
 
+send_with_tasks(__name__)
+
 
 def sample_rows(frame: DataFrame, key: str, fraction: float, seed: int = 0) -> DataFrame:
     """Give each value of ``key`` the same chance to be kept, however the rows are partitioned."""
@@ -73,20 +77,21 @@ def busy_locations(pickups: DataFrame, share: float) -> DataFrame:
     than ``0.4 * share`` of the total. No place with less than ``0.6 * share`` is returned.
     """
     slack = 0.4 * share
-
-    def frequent_in_batch(batches):
-        for batch in batches:
-            counts = batch.value_counts(list("xy")).rename("n").reset_index()
-            yield counts[counts["n"] > slack * len(batch)]
-            yield counts.head(1).assign(x=math.inf, y=math.inf, n=len(batch))
-
     places = pickups.where(is_finite(*POINT)).selectExpr("x + 0D AS x", "y + 0D AS y")
-    reported = places.mapInPandas(frequent_in_batch, "x double, y double, n bigint")
-    # The batch sizes travel as the count of an impossible place.
+    reported = places.mapInArrow(partial(_frequent_in_batches, share=slack), "x double, y double, n bigint")
     counts, found = checkpoint_measured(
         aggregate(reported.groupBy(*POINT), "sum(n) AS estimate"), total="coalesce(max(estimate), 0)"
     )
-    return counts.where(f"{is_finite('x')} AND estimate >= {double((share - slack) * found.total * (1 - 1e-9))}")
+    return counts.where(f"x IS NOT NULL AND estimate >= {double((share - slack) * found.total * (1 - 1e-9))}")
+
+
+def _frequent_in_batches(batches: Iterator[pa.RecordBatch], share: float) -> Iterator[pa.RecordBatch]:
+    """The counts above a share of each batch and, as in a rollup, the batch's total under a null place."""
+    for batch in batches:
+        places, counts = np.unique(batch["x"].to_numpy() + 1j * batch["y"].to_numpy(), return_counts=True)
+        frequent = counts > share * batch.num_rows
+        x, y = (pa.array([*axis[frequent], None], pa.float64()) for axis in (places.real, places.imag))
+        yield pa.record_batch({"x": x, "y": y, "n": np.append(counts[frequent], batch.num_rows)})
 
 
 def estimate_distance_pairs(points: DataFrame, radii: Sequence[float], seed: int = 0) -> DataFrame:
@@ -99,28 +104,8 @@ def estimate_distance_pairs(points: DataFrame, radii: Sequence[float], seed: int
     if not all(radius > 0 for radius in radii):
         raise ValueError(f"radii must be positive, got {radii}")
     each_radius = f"explode(array({', '.join(map(double, sorted(set(radii))))})) AS radius"
-    copies = points.where(is_finite(*POINT)).selectExpr(*POINT, each_radius)
-    cell = [F.expr(f"rint({axis} / radius * {_CELLS_PER_RADIUS})") for axis in POINT]
-    merged = aggregate(copies.groupBy("radius", *cell), "avg(x) AS x", "avg(y) AS y", "double(count(*)) AS weight")
-    cells = checkpoint(
-        merged.selectExpr(
-            "radius", *POINT, "weight", "rint(x / radius) AS tile_x", "rint(y / radius) AS tile_y"
-        ).selectExpr("*", "sum(weight) OVER (PARTITION BY radius, tile_x, tile_y) AS crowd")
-    )
-    scales = aggregate(cells.groupBy("radius"), f"{PROBES_PER_RADIUS} / sum(weight * crowd) AS scale")
-    chances = cells.join(F.broadcast(scales), "radius").selectExpr("*", "least(weight * crowd * scale, 1D) AS chance")
-    drawn = chances.where(f"{uniform(*POINT, 'radius', str(seed))} < chance")
-    probes, size = checkpoint_measured(
-        drawn.selectExpr("*", block_offsets("dx", "dy"))
-        .where("(dx = 0 OR abs(tile_x) < 1e15) AND (dy = 0 OR abs(tile_y) < 1e15)")
-        .selectExpr(
-            "radius",
-            "tile_x + dx AS tile_x",
-            "tile_y + dy AS tile_y",
-            *(f"{name} AS probe_{name}" for name in (*POINT, "crowd")),
-            "weight / chance AS stands_for",
-        )
-    )
+    cells = checkpoint(_merged_cells(points.where(is_finite(*POINT)).selectExpr(*POINT, each_radius), seed))
+    probes, size = checkpoint_measured(_drawn_probes(cells))
     near = f"crowd <= probe_crowd AND {geometry.distance(POINT, Point.columns('probe_'))} <= radius"
     pairs = balanced_join(cells, probes, ["radius", "tile_x", "tile_y"], size.bytes, near).selectExpr(
         "radius", "stands_for * weight * IF(crowd < probe_crowd, 2, 1) AS pairs"
@@ -130,6 +115,36 @@ def estimate_distance_pairs(points: DataFrame, radii: Sequence[float], seed: int
     return totals.selectExpr("radius", "max(pairs) OVER (ORDER BY radius) AS estimate")
 
 
+def _merged_cells(points: DataFrame, seed: int) -> DataFrame:
+    """Each cell's mean place, ``weight`` and random ``lot``, with its tile and that tile's ``crowd``."""
+    placed = points.selectExpr("*", *(f"rint({axis} / radius * {_CELLS_PER_RADIUS}) AS cell_{axis}" for axis in POINT))
+    merged = aggregate(
+        placed.groupBy("radius", "cell_x", "cell_y"), "avg(x) AS x", "avg(y) AS y", "double(count(*)) AS weight"
+    )
+    tiled = merged.selectExpr(
+        "* EXCEPT (cell_x, cell_y)",
+        f"{uniform('radius', 'cell_x', 'cell_y', str(seed))} AS lot",
+        *(f"rint({axis} / radius) AS tile_{axis}" for axis in POINT),
+    )
+    return tiled.selectExpr("*", "sum(weight) OVER (PARTITION BY radius, tile_x, tile_y) AS crowd")
+
+
+def _drawn_probes(cells: DataFrame) -> DataFrame:
+    """The drawn cells on each of the nine tiles around them, with the weight that each ``stands_for``."""
+    per_radius = aggregate(cells.groupBy("radius"), f"{PROBES_PER_RADIUS} / sum(weight * crowd) AS scale")
+    chances = cells.join(F.broadcast(per_radius), "radius").selectExpr(
+        "*", "least(weight * crowd * scale, 1D) AS chance"
+    )
+    around = chances.where("lot < chance").selectExpr("*", block_offsets("dx", "dy"))
+    # Far enough out a double cannot tell a tile from the next, which must not be visited twice.
+    return around.where("(dx = 0 OR abs(tile_x) < 1e15) AND (dy = 0 OR abs(tile_y) < 1e15)").selectExpr(
+        "radius",
+        *(f"tile_{axis} + d{axis} AS tile_{axis}" for axis in POINT),
+        *(f"{name} AS probe_{name}" for name in (*POINT, "crowd")),
+        "weight / chance AS stands_for",
+    )
+
+
 def map_sample(pickups: DataFrame, per_square: int, city: Area = Area(), seed: int = 0) -> DataFrame:
     """``(x, y, slot, trip_id, weight)``: up to ``per_square`` equally likely pickups from each square.
 

@@ -88,7 +88,7 @@ def _decode(
     cast = frame.selectExpr("*", f"{raw} AS _raw").selectExpr(
         "*", *(f"{text.token_value('_raw', index)} AS {name}" for index, name in enumerate(numbers))
     )
-    readable = f"{text.is_finite(*numbers)} AND {text.starts_with_numbers('_raw', len(numbers))}"
+    readable = text.starts_with_numbers("_raw", numbers)
     typed = ", ".join(f"{value} AS {prefix}{name}" for name, value in columns.items())
     generator = "inline_outer" if keep_unreadable else "inline"
     return cast.selectExpr(

@@ -8,14 +8,16 @@ touches few tiles and meets only the points near it. A point is looked up once i
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 from itertools import accumulate, combinations_with_replacement
 
 from pyspark.sql import DataFrame, Row
 
 from tilewise.functions.geometry import BOUNDS, POINT, Box, Point, contains, intersection, intersects
 from tilewise.functions.text import is_finite
-from tilewise.operators.balanced_join import prefix_clashes
+from tilewise.operators.balanced_join import SAMPLED_PER_BLOCK, JoinType, prefix_clashes
 from tilewise.operators.tiles import (
     MIN_TILE_EXPONENT,
     Extent,
@@ -24,7 +26,7 @@ from tilewise.operators.tiles import (
     join_on_tiles,
     tile_key,
 )
-from tilewise.runtime import aggregate, total_bytes
+from tilewise.runtime import aggregate, fits_broadcast, total_bytes
 
 # Tiles are 2 ** 6 times larger on each further layer, and no side spans more than 2 ** 6 of them.
 _LAYER_BITS = 6
@@ -68,25 +70,34 @@ class TiledRectangles:
             self._base = [max(math.ceil(math.log2(tile)), MIN_TILE_EXPONENT)] * 2
         else:
             self._base = _base_exponents(classes, cheap_copies_bytes(rectangles.sparkSession))
-        self._layers = sorted({tuple(map(_layer_step, group[:2], self._base)) for group in classes}) or [(0, 0)]
-        self._bytes = _tiled_bytes(classes, self._base)
+        self._bytes: dict[Layer, int] = defaultdict(int, {} if classes else {(0, 0): 0})
+        for group in classes:
+            self._bytes[tuple(map(_layer_step, group[:2], self._base))] += _tiled_bytes([group], self._base)
 
     def join(self, points: DataFrame, point: Point = POINT, condition: str = "true") -> DataFrame:
-        """The pairs in which the rectangle contains ``point`` and the further ``condition`` holds."""
-        probes = self._look_up(points, point, self._layers)
-        return join_on_tiles(probes, self._tiles(), self._bytes, f"{contains(BOUNDS, point)} AND ({condition})")
+        """The pairs in which the rectangle contains ``point`` and the further ``condition`` holds.
+
+        As many layers as fit are broadcast, so points are not shuffled again for a few odd rectangles.
+        """
+        ascending = sorted(self._bytes, key=self._bytes.get)
+        light = sum(fits_broadcast(points.sparkSession, size) for size in accumulate(sorted(self._bytes.values())))
+        inside = f"{contains(BOUNDS, point)} AND ({condition})"
+        groups = filter(None, (ascending[:light], ascending[light:]))
+        return reduce(DataFrame.unionByName, (self._join_layers(points, point, layers, inside) for layers in groups))
 
     def uncovered(self, points: DataFrame) -> DataFrame:
         """The points that lie in no rectangle."""
-        tiles = self._tiles()
-        for layer in self._layers:
-            probes = self._look_up(points, POINT, [layer])
-            points = join_on_tiles(probes, tiles, self._bytes, contains(BOUNDS, POINT), "left_anti")
+        for layer in sorted(self._bytes):
+            points = self._join_layers(points, POINT, [layer], contains(BOUNDS, POINT), "left_anti")
         return points
 
-    def fullest_tile(self) -> int:
-        """The most rectangles on any tile, which bounds the work of looking a point up in a layer."""
-        return self._tiles().groupBy("_tile").count().selectExpr("coalesce(max(count), 0)").collect()[0][0]
+    def has_tile_above(self, rows: int) -> bool:
+        """Whether some tile has more rectangles than about this many, judged from a sample."""
+        if self.rows <= rows:
+            return False
+        rate = SAMPLED_PER_BLOCK / max(rows, SAMPLED_PER_BLOCK)
+        sampled = self._tiles(list(self._bytes)).sample(rate, seed=0).groupBy("_tile").count()
+        return not sampled.where(f"count > {rows * rate}").isEmpty()
 
     def intersecting_pairs(self, key: str) -> DataFrame:
         """Each unordered pair of rows that intersect, once, with prefixes ``left_`` and ``right_``.
@@ -94,7 +105,7 @@ class TiledRectangles:
         Every two layers have a meeting of their own, on tiles as large as the larger of theirs. A pair is
         kept only on the tile with the lowest corner of its intersection. ``key`` is a unique column.
         """
-        meetings = list(combinations_with_replacement(self._layers, 2))
+        meetings = list(combinations_with_replacement(sorted(self._bytes), 2))
 
         def attend(side: int, prefix: str, *kept: str) -> DataFrame:
             rows = ", ".join(
@@ -116,29 +127,35 @@ class TiledRectangles:
             f" AND {tile_key(intersection(a, b)[:2], _SIDES, '_meeting')} = _tile"
         )
         details = ("_meeting", "_same_layer", *_SIDES)
-        size = self._bytes * len(self._layers)
+        size = sum(self._bytes.values()) * len(self._bytes)
         return join_on_tiles(attend(0, "left_", *details), attend(1, "right_"), size, once).drop(*details)
 
     def _own_layer(self) -> list[str]:
         """:func:`_layer_step` of each row, on each axis."""
         return [
-            f"(greatest({_size_class(axis)} - {base} - 1, 0) DIV {_LAYER_BITS})" for axis, base in zip(POINT, self._base)
+            f"(greatest({_size_class(axis)} - {base} - 1, 0) DIV {_LAYER_BITS})"
+            for axis, base in zip(POINT, self._base)
         ]
 
     def _sides(self, layer: Sequence[int | str]) -> list[str]:
         return [f"pow(2, {base} + {_LAYER_BITS} * {step})" for base, step in zip(self._base, layer)]
 
-    def _tiles(self) -> DataFrame:
-        layer = self._own_layer()
-        sides = (f"{side} AS {name}" for name, side in zip(_SIDES, self._sides(layer)))
-        placed = self.rectangles.selectExpr("*", f"{_layer_number(layer)} AS _layer", *sides)
+    def _tiles(self, layers: Sequence[Layer]) -> DataFrame:
+        """The rectangles of these layers, copied for every tile that they touch."""
+        own = self._own_layer()
+        sides = (f"{side} AS {name}" for name, side in zip(_SIDES, self._sides(own)))
+        placed = self.rectangles.selectExpr("*", f"{_layer_number(own)} AS _layer", *sides)
+        if len(layers) < len(self._bytes):
+            placed = placed.where(f"_layer IN ({', '.join(map(_layer_number, layers))})")
         return explode_tiles(placed, _EXTENTS, "_layer").drop("_layer", *_SIDES)
 
-    def _look_up(self, points: DataFrame, point: Point, layers: Sequence[Layer]) -> DataFrame:
-        """Copy each point for every layer, with its key there."""
+    def _join_layers(
+        self, points: DataFrame, point: Point, layers: Sequence[Layer], condition: str, how: JoinType = "inner"
+    ) -> DataFrame:
         keys = [tile_key(point, self._sides(layer), _layer_number(layer)) for layer in layers]
         each_key = keys[0] if len(keys) == 1 else f"explode(array({', '.join(keys)}))"
-        return points.selectExpr("*", f"{each_key} AS _tile")
+        size = sum(self._bytes[layer] for layer in layers)
+        return join_on_tiles(points.selectExpr("*", f"{each_key} AS _tile"), self._tiles(layers), size, condition, how)
 
 
 def _size_class(axis: str) -> str:

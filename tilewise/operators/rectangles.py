@@ -27,7 +27,7 @@ def smallest_rectangle(points: DataFrame, rectangles: DataFrame) -> DataFrame:
     Equal areas go by the lowest id. An uncovered point has a null id and ``covering`` 0.
     """
     points = points.select("point_id", *POINT)
-    boxes = aggregate(rectangles.groupBy(*BOUNDS), "count(*) AS copies", "min(rectangle_id) AS first_id")
+    boxes = checkpoint(aggregate(rectangles.groupBy(*BOUNDS), "count(*) AS copies", "min(rectangle_id) AS first_id"))
     best = f"struct({area(BOUNDS)} AS area, first_id) AS best"
     tiled = TiledRectangles(boxes)
     if is_crowded(tiled):
@@ -36,7 +36,7 @@ def smallest_rectangle(points: DataFrame, rectangles: DataFrame) -> DataFrame:
             _CORNER_AXES,
             {"copies": "sum(copies)", "best": "min(best)"},
         )
-        matches = tree.cover(spread(points), contains(_OUTER, POINT), contains(_INNER, POINT))
+        matches = tree.cover(points, contains(_OUTER, POINT), contains(_INNER, POINT))
     else:
         matches = tiled.join(points).selectExpr("*", best)
     everyone = matches.select("point_id", "copies", "best").unionByName(

@@ -48,7 +48,8 @@ def hot_spot_trends(counts: DataFrame, grid: Grid, critical: float = CRITICAL_SC
     return sums.selectExpr(
         "* EXCEPT (ties)",
         f"IF(s = 0, 0D, (s - sign(s)) / sqrt({variance})) AS trend_z",
-        f"CASE WHEN trend_z >= {limit} THEN 'rising' WHEN trend_z <= -{limit} THEN 'falling' ELSE 'steady' END AS trend",
+        f"CASE WHEN trend_z >= {limit} THEN 'rising' WHEN trend_z <= -{limit} THEN 'falling'"
+        " ELSE 'steady' END AS trend",
     )
 
 

@@ -4,7 +4,8 @@ from tilewise.plans.geometry_sql import LOWEST_CONNECTED
 from tilewise.plans.inputs_sql import CITY_SQUARES, IN_CITY, PERIOD_DAY, PICKUPS, RIDES, cube, number
 
 _SQUARE = ", ".join(
-    f"CASE WHEN p.x + p.y IS NOT NULL THEN least(greatest(floor(p.{axis} / 1e-2), -2147483648), 2147483647)::INT END AS {axis}"
+    f"CASE WHEN p.x + p.y IS NOT NULL"
+    f" THEN least(greatest(floor(p.{axis} / 1e-2), -2147483648), 2147483647)::INT END AS {axis}"
     for axis in "xy"
 )
 _MONTH_CUBE = f"WITH {PICKUPS}, {cube()}"
@@ -67,7 +68,8 @@ by_cell AS (SELECT month_a, month_b, count(DISTINCT g) - 1 AS shared FROM listed
 by_square AS (SELECT month_a, month_b, count(DISTINCT g) - 1 AS shared FROM listed GROUP BY month_a, month_b, x, y)
 SELECT month_a, month_b, coalesce(shared_cells, 0)::INT AS shared_cells, cell_jaccard, square_jaccard
 FROM pairs
-NATURAL LEFT JOIN (SELECT month_a, month_b, sum(shared) AS shared_cells, avg(shared) AS cell_jaccard FROM by_cell GROUP BY ALL)
+NATURAL LEFT JOIN (
+    SELECT month_a, month_b, sum(shared) AS shared_cells, avg(shared) AS cell_jaccard FROM by_cell GROUP BY ALL)
 NATURAL LEFT JOIN (SELECT month_a, month_b, avg(shared) AS square_jaccard FROM by_square GROUP BY ALL)
 """
 
@@ -79,9 +81,11 @@ signs AS (
     SELECT x, y, sum(sign(b.gi_star - a.gi_star))::INT AS s FROM series a JOIN series b USING (x, y)
     WHERE a.z < b.z GROUP BY x, y),
 ties AS (
-    SELECT x, y, sum(t * (t - 1) * (2 * t + 5)) AS tied FROM (SELECT x, y, count(*) AS t FROM series GROUP BY x, y, gi_star)
+    SELECT x, y, sum(t * (t - 1) * (2 * t + 5)) AS tied
+    FROM (SELECT x, y, count(*) AS t FROM series GROUP BY x, y, gi_star)
     GROUP BY x, y)
-SELECT x, y, hot_days, s, CASE WHEN s = 0 THEN 0 ELSE (s - sign(s)) / sqrt((122 * 121 * 249 - tied) / 18) END AS trend_z,
+SELECT x, y, hot_days, s,
+       CASE WHEN s = 0 THEN 0 ELSE (s - sign(s)) / sqrt((122 * 121 * 249 - tied) / 18) END AS trend_z,
        CASE WHEN trend_z >= 1.96e0 THEN 'rising' WHEN trend_z <= -1.96e0 THEN 'falling' ELSE 'steady' END AS trend
 FROM hot JOIN signs USING (x, y) JOIN ties USING (x, y)
 """
@@ -107,7 +111,9 @@ touching AS (
 
 def _deviations(source: str, layer: str, layers: int) -> str:
     return f"""
-counts AS (SELECT floor(x / 1e-2) AS x, floor(y / 1e-2) AS y, {layer} AS z, count(*) AS n FROM {source} WHERE {IN_CITY} GROUP BY ALL),
+counts AS (
+    SELECT floor(x / 1e-2) AS x, floor(y / 1e-2) AS y, {layer} AS z, count(*) AS n
+    FROM {source} WHERE {IN_CITY} GROUP BY ALL),
 deviations AS MATERIALIZED (
     SELECT x, y, z, coalesce(n, 0) AS n, coalesce(n, 0) - avg(coalesce(n, 0)) OVER (PARTITION BY z) AS d
     FROM (FROM squares, range(1, {layers + 1}) layers(z)) LEFT JOIN counts USING (x, y, z))"""
@@ -115,7 +121,8 @@ deviations AS MATERIALIZED (
 
 GLOBAL_MORAN = f"""
 WITH {PICKUPS}, {CITY_SQUARES}, {_deviations("timed", PERIOD_DAY, 122)}, {_TOUCHING}
-SELECT DATE '2011-11-30' + z::INT AS pickup_date, total::BIGINT AS pickups, 3321 * mean_product / nullif(spread, 0) AS moran_i
+SELECT DATE '2011-11-30' + z::INT AS pickup_date, total::BIGINT AS pickups,
+       3321 * mean_product / nullif(spread, 0) AS moran_i
 FROM (SELECT z, sum(n) AS total, sum(d * d) AS spread FROM deviations GROUP BY z)
 JOIN (SELECT z, avg(d * other_d) AS mean_product FROM touching GROUP BY z) USING (z)
 """

@@ -24,20 +24,23 @@ FROM pickups, range(8) levels(level) WHERE abs(x) <= 180 AND abs(y) <= 90 GROUP
 ADAPTIVE_GRID = f"""
 WITH RECURSIVE {PICKUPS},
 tiles AS MATERIALIZED (
-    SELECT depth::INT AS depth, floor(i / pow(2, 13 - depth))::INT AS x, floor(j / pow(2, 13 - depth))::INT AS y, count(*) AS n
+    SELECT depth::INT AS depth, floor(i / pow(2, 13 - depth))::INT AS x, floor(j / pow(2, 13 - depth))::INT AS y,
+           count(*) AS n
     FROM (SELECT floor(x / 1e-4) + 745000 AS i, floor(y / 1e-4) - 405000 AS j FROM pickups), range(14) depths(depth)
     WHERE i BETWEEN 0 AND 8191 AND j BETWEEN 0 AND 8191 GROUP BY 1, 2, 3),
 reached AS (
     SELECT * FROM tiles WHERE depth = 0
     UNION ALL
-    SELECT c.* FROM reached p JOIN tiles c ON c.depth = p.depth + 1 AND c.x // 2 = p.x AND c.y // 2 = p.y WHERE p.n > 100)
+    SELECT c.* FROM reached p JOIN tiles c ON c.depth = p.depth + 1 AND c.x // 2 = p.x AND c.y // 2 = p.y
+    WHERE p.n > 100)
 SELECT * FROM reached WHERE n <= 100 OR depth = 13
 """
 
 DENSITY_PEAK_BASINS = f"""
 WITH RECURSIVE {PICKUPS},
 tiles AS MATERIALIZED (
-    SELECT floor(x / 1e-3)::INT AS x, floor(y / 1e-3)::INT AS y, count(*) AS n FROM pickups WHERE {IN_CITY} GROUP BY 1, 2),
+    SELECT floor(x / 1e-3)::INT AS x, floor(y / 1e-3)::INT AS y, count(*) AS n FROM pickups
+    WHERE {IN_CITY} GROUP BY 1, 2),
 best AS MATERIALIZED (
     SELECT a.x, a.y, b.x AS to_x, b.y AS to_y, a.x = b.x AND a.y = b.y AS is_peak
     FROM (FROM tiles, range(-1, 2) p(i), range(-1, 2) q(j)) a JOIN tiles b ON b.x = a.x + i AND b.y = a.y + j
@@ -45,7 +48,8 @@ best AS MATERIALIZED (
 walks AS (
     SELECT x, y, n, x AS peak_x, y AS peak_y, 0 AS moves FROM tiles
     UNION ALL
-    SELECT w.x, w.y, n, to_x, to_y, moves + 1 FROM walks w JOIN best b ON b.x = peak_x AND b.y = peak_y WHERE NOT is_peak)
+    SELECT w.x, w.y, n, to_x, to_y, moves + 1 FROM walks w JOIN best b ON b.x = peak_x AND b.y = peak_y
+    WHERE NOT is_peak)
 SELECT w.* FROM walks w JOIN best b ON b.x = peak_x AND b.y = peak_y WHERE is_peak
 """
 
@@ -60,7 +64,8 @@ WHERE abs(a.second - b.second) <= 600 AND {distance("a", "b")} <= 1e-3 GROUP BY
 STAND_CATCHMENTS = f"""
 WITH {PICKUPS}, {STANDS},
 pairs AS (
-    SELECT stand_id, {distance("p", "s")} AS d, row_number() OVER (PARTITION BY trip_id ORDER BY d, stand_id) = 1 AS nearest
+    SELECT stand_id, {distance("p", "s")} AS d,
+           row_number() OVER (PARTITION BY trip_id ORDER BY d, stand_id) = 1 AS nearest
     FROM pickups p JOIN stand_rows s ON {near("p", "s", 0.005)})
 SELECT stand_id, count(d) AS nearby, count(d) FILTER (nearest) AS assigned, avg(d) FILTER (nearest) AS mean_distance
 FROM stand_rows LEFT JOIN pairs USING (stand_id) GROUP BY stand_id

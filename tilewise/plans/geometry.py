@@ -52,7 +52,8 @@ def distance_join(spark: SparkSession, tables: str) -> DataFrame:
 def distance_self_join(spark: SparkSession, tables: str) -> DataFrame:
     """The neighbour list of the points: all ordered pairs within 0.01 degrees."""
     points = inputs.points(spark, tables)
-    return tilewise.distance_join(points, points, 0.01).selectExpr("left_point_id AS left_id", "right_point_id AS right_id")
+    pairs = tilewise.distance_join(points, points, 0.01)
+    return pairs.selectExpr("left_point_id AS left_id", "right_point_id AS right_id")
 
 
 def distance_join_km(spark: SparkSession, tables: str) -> DataFrame:

@@ -74,7 +74,8 @@ WITH {POINTS},
 parsed AS (
     SELECT call_id, params,
            CASE WHEN strlen(query_name) != length(query_name) THEN NULL
-                WHEN lower(query_name) = 'rangequery' THEN 1 WHEN lower(query_name) = 'distancequery' THEN 2 END AS arity,
+                WHEN lower(query_name) = 'rangequery' THEN 1
+                WHEN lower(query_name) = 'distancequery' THEN 2 END AS arity,
            {token("params[1]", 1)} AS x, {token("params[1]", 2)} AS y,
            {token("params[1]", 3)} AS x2, {token("params[1]", 4)} AS y2, {number("params[2]")} AS d
     FROM query_calls),
@@ -147,7 +148,8 @@ intersections AS (
                * (least(p.max_y, q.max_y) - greatest(p.min_y, q.min_y)) AS shared_area,
            (p.max_x - p.min_x) * (p.max_y - p.min_y) + (q.max_x - q.min_x) * (q.max_y - q.min_y) AS both_areas,
            p.min_x = q.min_x AND p.min_y = q.min_y AND p.max_x = q.max_x AND p.max_y = q.max_y AS same
-    FROM boxes p JOIN boxes q ON p.min_x <= q.max_x AND q.min_x <= p.max_x AND p.min_y <= q.max_y AND q.min_y <= p.max_y)"""
+    FROM boxes p JOIN boxes q
+    ON p.min_x <= q.max_x AND q.min_x <= p.max_x AND p.min_y <= q.max_y AND q.min_y <= p.max_y)"""
 
 RECTANGLE_OVERLAPS = f"""
 WITH {RECTANGLES}, {_INTERSECTIONS}
@@ -157,7 +159,8 @@ SELECT a AS left_id, b AS right_id, shared_area FROM intersections WHERE a < b
 OVERLAPPING_RECTANGLE_GROUPS = f"""
 WITH RECURSIVE {RECTANGLES}, {_INTERSECTIONS},
 links AS MATERIALIZED (
-    SELECT a, b FROM intersections WHERE same OR (shared_area > 0 AND shared_area / (both_areas - shared_area) >= 8e-1)),
+    SELECT a, b FROM intersections
+    WHERE same OR (shared_area > 0 AND shared_area / (both_areas - shared_area) >= 8e-1)),
 {LOWEST_CONNECTED}
 SELECT node AS rectangle_id, label AS group_id, count(*) OVER (PARTITION BY label) AS group_size FROM labels
 """

@@ -120,7 +120,8 @@ def cube(
     return f"""
 counts AS MATERIALIZED (
     SELECT g, x::INT AS x, y::INT AS y, z::INT AS z, sum(w)::BIGINT AS n
-    FROM (SELECT {group} AS g, floor(x / {step}) AS x, floor(y / {step}) AS y, {layer} AS z, {weight} AS w FROM {source})
+    FROM (SELECT {group} AS g, floor(x / {step}) AS x, floor(y / {step}) AS y, {layer} AS z, {weight} AS w
+          FROM {source})
     WHERE {in_grid} GROUP BY g, x, y, z),
 moments AS (
     SELECT g, sum(n) / {size} AS mean, sqrt(greatest(sum(n::DOUBLE * n) / {size} - mean * mean, 0)) AS stddev
@@ -131,7 +132,8 @@ blocks AS (
           FROM {centers}, range(-1, 2) a(i), range(-1, 2) b(j), range(-1, 2) c(k))
     LEFT JOIN counts USING (g, x, y, z) WHERE {in_grid} GROUP BY g, cx, cy, cz),
 scores AS MATERIALIZED (
-    SELECT g, x, y, z, coalesce(n, 0) AS n, block_sum, block_cells, {gi_star("block_sum", "block_cells", size)} AS gi_star
+    SELECT g, x, y, z, coalesce(n, 0) AS n, block_sum, block_cells,
+           {gi_star("block_sum", "block_cells", size)} AS gi_star
     FROM blocks LEFT JOIN counts USING (g, x, y, z) JOIN moments USING (g)),
 ranked AS (
     SELECT (row_number() OVER (PARTITION BY g ORDER BY gi_star DESC NULLS LAST, x, y, z))::INT AS position, *

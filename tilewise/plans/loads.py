@@ -34,7 +34,8 @@ def load_trip_lines(spark: SparkSession, tables: str) -> DataFrame:
     target = scratch_folder(spark)
     trip_load.load_trip_lines(read_table(spark, tables, "trip_lines"), target)
     good = trip_load.read_pickups(spark, target).select("line_id", "ts", "x", "y")
-    return good.unionByName(trip_load.read_quarantine(spark, target).select("line_id", "fault"), allowMissingColumns=True)
+    bad = trip_load.read_quarantine(spark, target).select("line_id", "fault")
+    return good.unionByName(bad, allowMissingColumns=True)
 
 
 def trip_file_quality(spark: SparkSession, tables: str) -> DataFrame:

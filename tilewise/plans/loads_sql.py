@@ -33,10 +33,12 @@ FROM checked
 TRIP_FILE_QUALITY = f"""
 WITH {RIDES},
 checked AS (
-    SELECT *, CASE WHEN x IS NULL OR y IS NULL THEN 1 WHEN ts IS NULL THEN 2 WHEN NOT ({IN_CITY}) THEN 3 ELSE 4 END AS kind
+    SELECT *, CASE WHEN x IS NULL OR y IS NULL THEN 1 WHEN ts IS NULL THEN 2
+                   WHEN NOT ({IN_CITY}) THEN 3 ELSE 4 END AS kind
     FROM rides),
 records AS (
-    SELECT source_file, count(*) AS records FROM (SELECT DISTINCT source_file, {", ".join(TRIP_FIELDS)} FROM trips) GROUP BY 1)
+    SELECT source_file, count(*) AS records
+    FROM (SELECT DISTINCT source_file, {", ".join(TRIP_FIELDS)} FROM trips) GROUP BY 1)
 SELECT source_file, count(*) AS total, count(*) FILTER (kind = 1) AS bad_point, count(*) FILTER (kind = 2) AS bad_time,
        count(*) FILTER (kind = 3) AS outside_city, count(*) FILTER (kind = 4) AS usable, count(*) - records AS repeats,
        count(DISTINCT date_trunc('month', ts)) FILTER (kind = 4) AS months

@@ -150,4 +150,6 @@ def hotspot_entry_point(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _by_task(results: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, (rows.selectExpr(f"{index} AS task_index", "*") for index, rows in enumerate(results)))
+    return reduce(
+        DataFrame.union, (rows.selectExpr(f"{index} AS task_index", "*") for index, rows in enumerate(results))
+    )

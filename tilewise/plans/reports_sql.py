@@ -25,7 +25,9 @@ WITH {POINTS}
 SELECT 'distancejoinquery' AS query, count(*) AS n FROM point_rows a JOIN point_rows b ON {near("a", "b", 0.1)}
 """
 
-WRITE_COUNT_REPORT = f"SELECT unnest([1, 2]) AS position, unnest([query, n::VARCHAR]) AS line FROM ({RANGE_QUERY_REPORT})"
+WRITE_COUNT_REPORT = f"""
+SELECT unnest([1, 2]) AS position, unnest([query, n::VARCHAR]) AS line FROM ({RANGE_QUERY_REPORT})
+"""
 
 WRITE_ORDERED_CSV = f"SELECT {_POSITION}, {_ZONE_LINE} FROM ({ZONE_COUNTS})"
 
@@ -33,7 +35,10 @@ HOT_ZONES = f"SELECT {_POSITION}, * FROM ({ZONE_COUNTS})"
 
 HOT_CELLS = f"SELECT position, x, y, z FROM ({TOP_CELLS})"
 
-HOT_CELLS_PER_FILE = f"WITH {PICKUPS}, {cube(group='source_file')} SELECT g AS source_file, position, x, y, z FROM ranked"
+HOT_CELLS_PER_FILE = f"""
+WITH {PICKUPS}, {cube(group="source_file")}
+SELECT g AS source_file, position, x, y, z FROM ranked
+"""
 
 SPATIAL_QUERIES_ENTRY_POINT = f"""
 SELECT 0 AS task_index, query, n FROM ({RANGE_QUERY_REPORT})

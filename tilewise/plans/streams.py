@@ -58,5 +58,6 @@ def stream_dropoff_pickup_pairs(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_rectangle_crossings(spark: SparkSession, tables: str) -> DataFrame:
     """Every time a change took a point into or out of a rectangle."""
-    job = RectangleCrossings(spark, scratch_folder(spark), inputs.points(spark, tables), inputs.rectangles(spark, tables))
+    points, rectangles = inputs.points(spark, tables), inputs.rectangles(spark, tables)
+    job = RectangleCrossings(spark, scratch_folder(spark), points, rectangles)
     return job.catch_up(_replayed(spark, tables, "point_changes"))

@@ -12,14 +12,16 @@ FROM lines WHERE ts IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL
 
 STREAM_ZONE_HOURLY_COUNTS = f"""
 WITH {ZONED}
-SELECT rectangle, date_trunc('hour', ts) AS hour_start, count(*) AS pickups FROM zoned WHERE ts IS NOT NULL GROUP BY 1, 2
+SELECT rectangle, date_trunc('hour', ts) AS hour_start, count(*) AS pickups
+FROM zoned WHERE ts IS NOT NULL GROUP BY 1, 2
 """
 
 STREAM_HOT_CELLS = TOP_CELLS
 
 STREAM_STAND_ALERTS = f"""
 WITH {PICKUPS}, {STANDS}
-SELECT stand_id, date_trunc('hour', ts) + to_minutes(15 * (minute(ts) // 15 - back)) AS window_start, count(*) AS pickups
+SELECT stand_id, date_trunc('hour', ts) + to_minutes(15 * (minute(ts) // 15 - back)) AS window_start,
+       count(*) AS pickups
 FROM timed p JOIN stand_rows s ON {near("p", "s", 0.002)}, range(4) quarters(back)
 GROUP BY 1, 2 HAVING count(*) >= 3
 """

@@ -7,7 +7,8 @@ zoned AS (SELECT rectangle, p.* FROM pickups p JOIN zone_list z ON {inside("p",
 totals AS (
     SELECT z.*, coalesce(n, 0) AS pickups
     FROM zone_list z LEFT JOIN (SELECT rectangle, count(*) AS n FROM zoned GROUP BY ALL) USING (rectangle)),
-daily AS (SELECT rectangle, ts::DATE AS pickup_date, count(*) AS pickups FROM zoned WHERE ts IS NOT NULL GROUP BY ALL)"""
+daily AS (
+    SELECT rectangle, ts::DATE AS pickup_date, count(*) AS pickups FROM zoned WHERE ts IS NOT NULL GROUP BY ALL)"""
 
 ZONE_COUNTS = f"""
 WITH {PICKUPS}, {ZONES}
@@ -19,7 +20,8 @@ ORDER_ZONES = f"{ZONE_COUNTS} ORDER BY rectangle"
 ZONE_DENSITY_RANKING = f"""
 WITH {ZONED}
 SELECT *, CASE WHEN density IS NOT NULL THEN rank() OVER (ORDER BY density DESC NULLS LAST) END::INT AS density_rank
-FROM (SELECT rectangle, listings, pickups, pickups / nullif((max_x - min_x) * (max_y - min_y), 0) AS density FROM totals)
+FROM (SELECT rectangle, listings, pickups, pickups / nullif((max_x - min_x) * (max_y - min_y), 0) AS density
+      FROM totals)
 """
 
 TOP_ZONES_BY_DAY = f"""
@@ -72,7 +74,8 @@ WITH {ZONED},
 moments AS (SELECT count(*) AS size, avg(pickups) AS mean, stddev_pop(pickups) AS stddev FROM totals),
 blocks AS (
     SELECT p.rectangle, p.pickups, count(*)::INT AS neighbors, sum(q.pickups) AS total
-    FROM totals p JOIN totals q ON p.min_x <= q.max_x AND q.min_x <= p.max_x AND p.min_y <= q.max_y AND q.min_y <= p.max_y
+    FROM totals p JOIN totals q
+    ON p.min_x <= q.max_x AND q.min_x <= p.max_x AND p.min_y <= q.max_y AND q.min_y <= p.max_y
     GROUP BY 1, 2)
 SELECT rectangle, pickups, neighbors, {gi_star("total", "neighbors", "size")} AS gi_star FROM blocks, moments
 """

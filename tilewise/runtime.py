@@ -25,6 +25,12 @@ DEFAULT_BROADCAST_LIMIT = 48 << 20
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
 
+def start_session() -> SparkSession:
+    """The session of a command-line run, in which Spark clears the checkpoints that are no longer used."""
+    builder = SparkSession.builder.appName("tilewise")
+    return builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true").getOrCreate()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -65,10 +71,14 @@ def checkpoint_measured(frame: DataFrame, **aggregates: str) -> tuple[DataFrame,
     return saved, Row(**observation.get)
 
 
+def row_bytes(frame: DataFrame) -> str:
+    """The SQL for the in-memory size of a row, long texts and arrays included."""
+    return " + ".join(["16L", *(_value_bytes(f"`{field.name}`", field.dataType) for field in frame.schema)])
+
+
 def total_bytes(frame: DataFrame) -> str:
-    """An aggregate for the in-memory size of the frame's rows, long texts and arrays included."""
-    sizes = [_value_bytes(f"`{field.name}`", field.dataType) for field in frame.schema]
-    return f"coalesce(sum({' + '.join(['16L', *sizes])}), 0)"
+    """An aggregate for the in-memory size of all the frame's rows."""
+    return f"coalesce(sum({row_bytes(frame)}), 0)"
 
 
 def _value_bytes(value: str, kind: T.DataType) -> str:

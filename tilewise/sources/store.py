@@ -24,10 +24,7 @@ from pyspark.sql import functions as F
 from tilewise.runtime import aggregate, checkpoint, checkpoint_measured
 from tilewise.sources import files
 
-
-def hash_buckets(key: str, buckets: int = 8) -> str:
-    """A ``Table.partition`` for rows that have no time to be grouped by."""
-    return f"pmod(xxhash64({key}), {buckets})"
+_WHOLE_TABLE = "0"
 
 
 @dataclass(frozen=True)
@@ -36,7 +33,7 @@ class Table:
 
     name: str
     schema: str
-    partition: str = "0"
+    partition: str = _WHOLE_TABLE
 
     @property
     def parts_sql(self) -> str:
@@ -125,6 +122,10 @@ class Store:
         files.publish_text(self.spark, f"{self.path}/commits", f"{state['version']:010d}.json", json.dumps(state))
         self._state = state
 
+    def compact(self, table: Table, parts: Collection[int]) -> None:
+        """Rewrite partitions that many appends have left in small files."""
+        self.commit(Write(table, self.read(table, parts), replacing=parts))
+
     def _current(self, table: Table) -> list[tuple[int, str]]:
         """The partition and the write id of each of the table's current folders."""
         return self._state["tables"].get(table.name, [])
@@ -133,7 +134,9 @@ class Store:
         """Write the rows where no reader looks yet, and return the partitions that got any."""
         written = Observation()
         rows = write.rows.selectExpr("*", f"{write.table.partition} AS part", f"'{write_id}' AS write")
-        # Rebalancing splits a large partition over many files and keeps a small one in a single file.
-        rows = rows.hint("rebalance", "part").observe(written, F.expr("collect_set(part) AS parts"))
+        if write.table.partition != _WHOLE_TABLE:
+            # Otherwise every task would write a file in every partition. A large partition is still split.
+            rows = rows.hint("rebalance", "part")
+        rows = rows.observe(written, F.expr("collect_set(part) AS parts"))
         rows.write.partitionBy("part", "write").parquet(f"{self.path}/{write.table.name}", mode="append")
         return list(written.get["parts"])

@@ -68,7 +68,8 @@ def write_delimited(
     plain = f"concat_ws('{separator}', {', '.join(fields)})"
     careful = f"concat_ws('{separator}', {', '.join(_encoded(field, separator) for field in fields)})"
     needs_care = _needs_encoding(f"concat({', '.join(fields)})", separator)
-    frame.selectExpr(*folders, f"IF({needs_care}, {careful}, {plain}) AS line").write.partitionBy(list(folders)).text(path)
+    lines = frame.selectExpr(*folders, f"IF({needs_care}, {careful}, {plain}) AS line")
+    lines.write.partitionBy(list(folders)).text(path)
     return path
 
 

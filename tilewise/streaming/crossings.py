@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tilewise.functions import clock
 from tilewise.functions.geometry import BOUNDS, POINT, Point, contains
+from tilewise.operators.balanced_join import balanced_join
 from tilewise.operators.ordering import with_previous
 from tilewise.operators.prepare import with_point
 from tilewise.operators.range_join import TiledRectangles
-from tilewise.runtime import checkpoint_measured
+from tilewise.runtime import across_cores, checkpoint, checkpoint_measured
 from tilewise.sources.store import Table, Write
 from tilewise.streaming.job import StreamJob
 
 _MOVES = Table(
-    "moves", "change_id bigint, point_id bigint, changed_at timestamp_ntz, x double, y double", clock.month_number("changed_at")
+    "moves",
+    "change_id bigint, point_id bigint, changed_at timestamp_ntz, x double, y double",
+    clock.month_number("changed_at"),
 )
 _CROSSINGS = Table(
     "crossings",
@@ -33,7 +36,8 @@ class RectangleCrossings(StreamJob):
     def __init__(self, spark: SparkSession, path: str, points: DataFrame, rectangles: DataFrame) -> None:
         super().__init__(spark, path)
         self._starts = points.select("point_id", *POINT)
-        self._rectangles = TiledRectangles(rectangles.select("rectangle_id", *BOUNDS))
+        self._rectangles, self._size = checkpoint_measured(rectangles.select("rectangle_id", *BOUNDS))
+        self._outlines = TiledRectangles(checkpoint(self._rectangles.select(*BOUNDS).distinct()))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return with_point(stream, "IF(deleted, NULL, point)").select("change_id", "point_id", "changed_at", *POINT)
@@ -60,7 +64,7 @@ class RectangleCrossings(StreamJob):
 
     def _crossings(self, steps: DataFrame) -> DataFrame:
         """A step enters the rectangles that hold only its end, and leaves those that hold only its start."""
-        ends = steps.selectExpr(
+        ends = across_cores(steps, "change_id").selectExpr(
             "change_id",
             "point_id",
             "changed_at",
@@ -68,5 +72,7 @@ class RectangleCrossings(StreamJob):
             " AS (crossing, x, y, other_x, other_y)",
         )
         only_this_end = f"other_x IS NULL OR NOT {contains(BOUNDS, Point.columns('other_'))}"
-        crossed = self._rectangles.join(ends.where("x IS NOT NULL"), condition=only_this_end)
-        return crossed.select("change_id", "rectangle_id", "point_id", "crossing", "changed_at")
+        crossed = self._outlines.join(ends.where("x IS NOT NULL"), condition=only_this_end)
+        # Copies of a rectangle are tested as one, and told apart only where there is a crossing.
+        named = balanced_join(crossed, self._rectangles, BOUNDS, self._size.bytes)
+        return named.select("change_id", "rectangle_id", "point_id", "crossing", "changed_at")

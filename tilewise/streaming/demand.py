@@ -25,7 +25,9 @@ def _timed_pickups(trips: DataFrame) -> DataFrame:
 class ZoneHourlyCounts(StreamJob):
     """Pickups per zone and wall-clock hour. A late row adds to the hour that it names."""
 
-    _COUNTS = Table("counts", "rectangle string, hour_start timestamp_ntz, pickups bigint", clock.month_number("hour_start"))
+    _COUNTS = Table(
+        "counts", "rectangle string, hour_start timestamp_ntz, pickups bigint", clock.month_number("hour_start")
+    )
 
     def __init__(self, spark: SparkSession, path: str, zones: DataFrame) -> None:
         super().__init__(spark, path)
@@ -157,9 +159,9 @@ class BusySpells(StreamJob):
         slotted = batch.selectExpr("*", "CAST(ts AS DATE) AS day", f"{clock.slot('ts', max(self._gap, 1))} AS slot")
         slots = aggregate(
             slotted.groupBy(*SQUARE, "day", "slot"), "min(ts) AS first_ts", "max(ts) AS last_ts", "count(*) AS pickups"
-        )
+        ).drop("day", "slot")
         within_months = [*SQUARE, "trunc(CAST(first_ts AS DATE), 'month')"]
-        return [self.store.upsert(self._PIECES, slots.drop("day", "slot"), lambda both: self._join(both, within_months))]
+        return [self.store.upsert(self._PIECES, slots, lambda both: self._join(both, within_months))]
 
     def result(self) -> DataFrame:
         """``(x, y, first_ts, last_ts, pickups)`` of the spells with at least two pickups, open ones too."""
