@@ -94,16 +94,18 @@ def test_a_strict_geometry_load_leaves_the_table_as_it_was(spark, tmp_path):
     ]
 
 
-def test_loading_trip_lines_again_adds_nothing(spark, tmp_path):
+def test_loading_trip_lines_again_adds_nothing(spark, tmp_path, stopped):
     first = lines_frame(spark, [(1, JANUARY), (1, JANUARY), (2, "a;b")])
     second = lines_frame(spark, [(1, JANUARY), (2, "a;b"), (3, JANUARY), (4, FEBRUARY), (5, None)])
+    store = Store(spark, str(tmp_path))
+    stopped(trip_load.load_trip_lines, store, second)
     for delivery in (first, second, first):
-        trip_load.load_trip_lines(delivery, str(tmp_path))
-    loaded = bag(trip_load.read_pickups(spark, str(tmp_path)), "line_id", "is_late")
+        trip_load.load_trip_lines(store, delivery)
+    loaded = bag(store.read(trip_load.PICKUPS), "line_id", "is_late")
     assert sorted(loaded.elements()) == [(1, True), (3, True), (4, False)]
-    set_aside = bag(trip_load.read_quarantine(spark, str(tmp_path)))
+    set_aside = bag(store.read(trip_load.QUARANTINE))
     assert set_aside == {(2, "feed.csv", "a;b", "too_few_fields"): 1, (5, "feed.csv", None, "missing"): 1}
-    assert files.names_in(spark, f"{tmp_path}/pickups") == ["month=2012-01", "month=2012-02"]
+    assert files.names_in(spark, f"{tmp_path}/pickups") == ["month=201201", "month=201202"]
 
 
 def test_the_cube_counts_each_line_once_across_repeats_and_stops(spark, tmp_path, stopped):

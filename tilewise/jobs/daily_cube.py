@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tilewise.functions import clock
 from tilewise.operators.grid import Area, assign_squares
 from tilewise.operators.prepare import prepare_pickups, split_trip_lines
 from tilewise.runtime import aggregate
 from tilewise.sources.store import Store, Table, Write
 
-_CUBE = Table("cube", "pickup_date date, x int, y int, n bigint", clock.month_number("pickup_date"))
-_COUNTED = Table("counted", "line_id bigint, pickup_date date", clock.month_number("pickup_date"))
+_CUBE = Table.by_month("cube", "pickup_date date, x int, y int, n bigint", "pickup_date")
+_COUNTED = Table.by_month("counted", "line_id bigint, pickup_date date", "pickup_date")
 
 
 class DailyCube:

@@ -1,79 +1,46 @@
 """Load delivered trip lines into a typed pickup table, each line once.
 
-Good lines are appended to ``<target>/pickups``, which has a folder per pickup month, and the others to
-``<target>/quarantine``. A line is added only if its id is not there yet. Loading a delivery again
-therefore adds nothing, and loading it again after a stop adds just what is missing.
+A line is ``(line_id, file_name, received_at, line)``, and rows with equal ids are copies. Good lines go to
+the store's table ``pickups``, which has a folder per pickup month; ``is_late`` marks those received more
+than 24 hours after their pickup. The others go to ``quarantine`` with their ``fault``: ``missing``,
+``too_few_fields``, ``bad_point`` or ``bad_time``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tilewise.functions import clock, text
-from tilewise.operators.prepare import split_trip_lines, with_point
-from tilewise.runtime import checkpoint_measured
-from tilewise.sources import files
+from tilewise.functions import text
+from tilewise.operators.prepare import prepare_pickups, split_trip_lines, with_point
+from tilewise.sources.store import Store, Table, Write
 from tilewise.sources.tables import TRIP_FIELDS
 
-_PICKUPS = "line_id bigint, ts timestamp_ntz, x double, y double, is_late boolean, month string"
-_QUARANTINE = "line_id bigint, file_name string, line string, fault string"
+PICKUPS = Table.by_month("pickups", "line_id bigint, ts timestamp_ntz, x double, y double, is_late boolean", "ts")
+QUARANTINE = Table("quarantine", "line_id bigint, file_name string, line string, fault string")
 
-_LATE_AFTER = "INTERVAL 24 HOURS"
-
-
-def load_trip_lines(lines: DataFrame, target: str) -> None:
-    """Load one delivery of ``(line_id, file_name, received_at, line)``; rows with equal ids are copies."""
-    spark = lines.sparkSession
-    checked, found = checkpoint_measured(
-        _check(lines).distinct(), months="collect_set(month)", first="min(line_id)", last="max(line_id)"
-    )
-    if not found.rows:
-        return
-    # A copy of a line has the same month, so only these months and this range of ids can hold one.
-    same_ids = F.col("line_id").between(found.first, found.last)
-    loaded = read_pickups(spark, target).where(F.col("month").isin(list(found.months)) & same_ids)
-    good = checked.where("fault IS NULL").select(*loaded.columns).join(loaded, "line_id", "left_anti")
-    good.hint("rebalance", "month").write.partitionBy("month").parquet(f"{target}/pickups", mode="append")
-
-    set_aside = read_quarantine(spark, target).where(same_ids)
-    bad = checked.where("fault IS NOT NULL").select(*set_aside.columns).join(set_aside, "line_id", "left_anti")
-    bad.hint("rebalance").write.parquet(f"{target}/quarantine", mode="append")
-
-
-def read_pickups(spark: SparkSession, target: str) -> DataFrame:
-    """The good lines. ``is_late`` marks those received more than 24 hours after their pickup."""
-    return _read(spark, f"{target}/pickups", _PICKUPS)
-
-
-def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
-    """The other lines. Their ``fault`` is ``missing``, ``too_few_fields``, ``bad_point`` or ``bad_time``."""
-    return _read(spark, f"{target}/quarantine", _QUARANTINE)
+_FAULT = f"""
+    CASE WHEN x IS NOT NULL THEN IF({text.time("pickup_time")} IS NULL, 'bad_time', NULL)
+         WHEN {text.is_blank("line")} THEN 'missing'
+         WHEN NOT {text.has_fields("line", ";", TRIP_FIELDS.index("pickup_point") + 1)} THEN 'too_few_fields'
+         ELSE 'bad_point' END
+"""
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(*([path] if files.exists(spark, path) else []))
+def load_trip_lines(store: Store, lines: DataFrame) -> None:
+    """Load one delivery in a single commit. Loading it again adds nothing."""
+    store.commit(*new_trip_lines(store, lines))
 
 
-def _check(lines: DataFrame) -> DataFrame:
-    """The columns of both tables. Good lines shed their text before they are shuffled."""
-    placed = with_point(split_trip_lines(lines), text.without_parentheses("pickup_point"))
-    judged = placed.selectExpr(
-        "*",
-        f"{text.time('pickup_time')} AS ts",
-        f"""CASE WHEN x IS NOT NULL THEN IF(ts IS NULL, 'bad_time', NULL)
-                 WHEN {text.is_blank("line")} THEN 'missing'
-                 WHEN NOT {text.has_fields("line", ";", TRIP_FIELDS.index("pickup_point") + 1)} THEN 'too_few_fields'
-                 ELSE 'bad_point' END AS fault""",
+def new_trip_lines(store: Store, lines: DataFrame) -> list[Write]:
+    """The writes that add the lines whose ids are not stored yet."""
+    fields = split_trip_lines(lines)
+    good = prepare_pickups(fields, require_time=True).selectExpr(
+        "line_id", "ts", "x", "y", "received_at > ts + INTERVAL 24 HOURS AS is_late"
     )
-    return judged.selectExpr(
-        "line_id",
-        "ts",
-        "x",
-        "y",
-        f"received_at > ts + {_LATE_AFTER} AS is_late",
-        f"{clock.month('ts')} AS month",
-        "IF(fault IS NULL, NULL, file_name) AS file_name",
-        "IF(fault IS NULL, NULL, line) AS line",
-        "fault",
+    judged = with_point(fields, text.without_parentheses("pickup_point")).selectExpr(
+        "line_id", "file_name", "line", f"{_FAULT} AS fault"
     )
+    return [
+        Write(PICKUPS, store.unseen(PICKUPS, good, "line_id")),
+        Write(QUARANTINE, store.unseen(QUARANTINE, judged.where("fault IS NOT NULL"), "line_id")),
+    ]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from tilewise.functions.geometry import Box, z_order
 from tilewise.operators.balanced_join import balanced_join
-from tilewise.runtime import across_cores, aggregate, checkpoint, checkpoint_measured, fits_broadcast
+from tilewise.runtime import aggregate, checkpoint, checkpoint_measured, fits_broadcast, spread
 
 # The resolution of the sort along a coordinate axis: under a centimetre in degrees.
 COORDINATE_UNIT = 2.0**-24
@@ -93,7 +93,7 @@ class BoxTree:
         a single item they must agree. Each summary must be named as the item column it aggregates.
         """
         settled = []
-        pending = self.at_root(across_cores(probes, *probes.columns))
+        pending = self.at_root(spread(probes))
         for height in self.heights():
             met = self.descend(pending, height, may_match)
             settled.append((met.where(all_match) if height else met).select(*probes.columns, *self._described))

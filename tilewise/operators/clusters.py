@@ -11,7 +11,7 @@ from tilewise.operators.box_tree import COORDINATE_UNIT, NODE
 from tilewise.operators.chains import LinkRule, chain_groups
 from tilewise.operators.counting import neighbor_counts
 from tilewise.operators.distance_join import planar_axes, proximity_join, within
-from tilewise.runtime import aggregate, checkpoint, spread
+from tilewise.runtime import aggregate, checkpoint
 
 _CORE = Point.columns("core_")
 
@@ -25,7 +25,7 @@ def density_clusters(points: DataFrame, distance: float, min_neighbors: int) ->
     All the work is done on distinct places, however many rows share one.
     """
     points = points.where(is_finite(*POINT)).select("point_id", *POINT)
-    places = checkpoint(spread(aggregate(points.groupBy(*POINT), "min(point_id) AS node", "count(*) AS weight")))
+    places = checkpoint(aggregate(points.groupBy(*POINT), "min(point_id) AS node", "count(*) AS weight"))
     counted = checkpoint(neighbor_counts(places, distance))
 
     def near_cores(left: DataFrame, cores: DataFrame, label: str) -> DataFrame:

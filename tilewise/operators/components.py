@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tilewise.operators.balanced_join import attach
-from tilewise.runtime import checkpoint_measured, send_with_tasks
+from tilewise.runtime import checkpoint, checkpoint_measured, send_with_tasks
 
 # A task holds about this many edges in memory at once.
 EDGES_PER_CHUNK = 2_000_000
@@ -30,6 +30,9 @@ def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
     pieces = edges.selectExpr("CAST(a AS BIGINT)", "CAST(b AS BIGINT)").mapInArrow(
         partial(_contract_chunks, seed=depth, chunk_edges=EDGES_PER_CHUNK), "node bigint, piece bigint"
     )
+    # How edges fall into chunks depends on their order, so a task that is run again could label them
+    # differently. Saving the pieces first keeps two such attempts from being mixed.
+    pieces = checkpoint(pieces)
     # A node has at most one row for each chunk, so this window stays small even for a hub.
     labelled, found = checkpoint_measured(
         pieces.selectExpr(

@@ -20,7 +20,7 @@ from tilewise.operators.box_tree import COORDINATE_UNIT, NODE, BoxTree
 from tilewise.operators.distance_join import Axis, proximity_join, within
 from tilewise.operators.range_join import TiledRectangles
 from tilewise.operators.tiles import MIN_TILE_EXPONENT, tile_key
-from tilewise.runtime import aggregate, checkpoint, spread, total_bytes
+from tilewise.runtime import aggregate, checkpoint, total_bytes
 
 # A tile with more distinct rows than this is crowded: scanning it costs more than descending a tree.
 CROWDED_TILE_ROWS = 2000
@@ -76,7 +76,7 @@ def count_range_pairs(points: DataFrame, rectangles: DataFrame) -> DataFrame:
 
 def count_distance_pairs(left: DataFrame, right: DataFrame, distance: float) -> DataFrame:
     """One row ``(n)``: the number of rows that ``distance_join`` would give."""
-    places = checkpoint(spread(weighted_places(right)))
+    places = checkpoint(weighted_places(right))
     matches = _weights_around(places if left is right else weighted_places(left), places, {"partners": distance})
     return matches.selectExpr("coalesce(sum(weight * partners), 0) AS n")
 
@@ -92,7 +92,7 @@ def distance_band_counts(points: DataFrame, radii: Sequence[float]) -> DataFrame
 
     ``pairs`` counts the unordered pairs of different rows within the radius. All radii share one join.
     """
-    places = checkpoint(spread(weighted_places(points)))
+    places = checkpoint(weighted_places(points))
     bands = {f"band_{number}": radius for number, radius in enumerate(radii)}
     totals = ", ".join(f"struct({double(radius)}, coalesce(sum(weight * {band}), 0))" for band, radius in bands.items())
     ordered = _weights_around(places, places, bands).selectExpr(f"inline(array({totals})) AS (radius, ordered_pairs)")

@@ -52,7 +52,7 @@ def zone_median_centers(pickups: DataFrame, zones: DataFrame) -> DataFrame:
         cells = _polar_cells(pickups, trials, _CELLS_PER_RADIAN * max(number, 1))
         solved = cells.groupBy("zone").applyInArrow(
             _solve_zone,
-            "zone bigint, pickups bigint, mean_distance double, lower_bound double, next_x double, next_y double",
+            "zone bigint, pickups bigint, mean_distance double, lower_bound double, move_x double, move_y double",
         )
         judged, found = checkpoint_measured(trials.join(solved, "zone"), open=f"count_if(NOT ({proven}))")
         settled.append(
@@ -61,23 +61,24 @@ def zone_median_centers(pickups: DataFrame, zones: DataFrame) -> DataFrame:
         if not found.open:
             return reduce(DataFrame.unionByName, settled)
         trials = judged.where(f"NOT ({proven})").selectExpr(
-            "rectangle", *BOUNDS, "zone", "next_x AS center_x", "next_y AS center_y"
+            "rectangle", *BOUNDS, "zone", "center_x + move_x AS center_x", "center_y + move_y AS center_y"
         )
     raise RuntimeError(f"{found.open} zone centres are still unproven after {_MAX_PASSES} passes")
 
 
 def _polar_cells(pickups: DataFrame, trials: DataFrame, resolution: int) -> DataFrame:
-    """Each zone's pickups by direction and log distance from its trial centre."""
+    """Each zone's pickups by direction and log distance from its trial centre, which is their origin."""
     pairs = TiledRectangles(trials.drop("rectangle")).join(pickups.select(*POINT))
     polar = pairs.selectExpr(
         "zone",
-        *POINT,
+        "x - center_x AS dx",
+        "y - center_y AS dy",
         f"{geometry.distance(POINT, CENTER)} AS away",
         f"floor(ln(greatest(away, {ABSOLUTE_TOLERANCE / 10}D)) * {resolution}) AS ring",
-        f"floor(atan2(y - center_y, x - center_x) * {resolution}) AS sector",
+        f"floor(atan2(dy, dx) * {resolution}) AS sector",
     )
     cells = aggregate(
-        polar.groupBy("zone", "ring", "sector"), "count(*) AS n", "avg(x) AS x", "avg(y) AS y", "sum(away) AS travel"
+        polar.groupBy("zone", "ring", "sector"), "count(*) AS n", "avg(dx) AS x", "avg(dy) AS y", "sum(away) AS travel"
     )
     return cells.drop("ring", "sector")
 
@@ -90,8 +91,8 @@ def _solve_zone(cells: pa.Table) -> pa.Table:
         "pickups": int(n.sum()),
         "mean_distance": travel.sum() / n.sum(),
         "lower_bound": lower_bound,
-        "next_x": place.real,
-        "next_y": place.imag,
+        "move_x": place.real,
+        "move_y": place.imag,
     }
     return pa.Table.from_pylist([result])
 

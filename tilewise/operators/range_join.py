@@ -127,7 +127,7 @@ class TiledRectangles:
             f" AND {tile_key(intersection(a, b)[:2], _SIDES, '_meeting')} = _tile"
         )
         details = ("_meeting", "_same_layer", *_SIDES)
-        size = sum(self._bytes.values()) * len(self._bytes)
+        size = sum(self._bytes[layer] for _, layer in meetings)
         return join_on_tiles(attend(0, "left_", *details), attend(1, "right_"), size, once).drop(*details)
 
     def _own_layer(self) -> list[str]:

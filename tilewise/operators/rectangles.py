@@ -12,7 +12,7 @@ from tilewise.operators.chains import LinkRule, chain_groups
 from tilewise.operators.counting import is_crowded
 from tilewise.operators.range_join import TiledRectangles
 from tilewise.operators.tiles import Extent, explode_tiles, join_on_tiles, tile_key
-from tilewise.runtime import aggregate, checkpoint, measure_bytes, spread
+from tilewise.runtime import aggregate, checkpoint, measure_bytes
 
 # A rectangle is a point on four axes. Every rectangle below a tree node then lies within the node's
 # outer box and, where the inner box is not empty, covers it.
@@ -64,9 +64,7 @@ def overlapping_rectangle_groups(rectangles: DataFrame, similarity: float = 0.8)
     if not 0 < similarity <= 1:
         raise ValueError(f"similarity must be above 0 and at most 1, got {similarity}")
     rectangles = rectangles.where(is_finite(*BOUNDS)).select("rectangle_id", *BOUNDS)
-    boxes = checkpoint(
-        spread(aggregate(rectangles.groupBy(*BOUNDS), "min(rectangle_id) AS node", "count(*) AS weight"))
-    )
+    boxes = checkpoint(aggregate(rectangles.groupBy(*BOUNDS), "min(rectangle_id) AS node", "count(*) AS weight"))
     rule = LinkRule(
         find=lambda left, right: _similar_pairs(left, right, similarity),
         bucket=[

@@ -15,6 +15,7 @@ from tilewise.plans import inputs
 from tilewise.plans.inputs import DELIVERIES
 from tilewise.runtime import scratch_folder
 from tilewise.sources.deliveries import in_batches
+from tilewise.sources.store import Store
 from tilewise.sources.tables import read_table
 from tilewise.sources.text_files import write_delimited
 
@@ -31,10 +32,10 @@ def load_rectangles(spark: SparkSession, tables: str) -> DataFrame:
 
 def load_trip_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Every delivered trip line, once, after loading: its pickup, or why it was set aside."""
-    target = scratch_folder(spark)
-    trip_load.load_trip_lines(read_table(spark, tables, "trip_lines"), target)
-    good = trip_load.read_pickups(spark, target).select("line_id", "ts", "x", "y")
-    bad = trip_load.read_quarantine(spark, target).select("line_id", "fault")
+    store = Store(spark, scratch_folder(spark))
+    trip_load.load_trip_lines(store, read_table(spark, tables, "trip_lines"))
+    good = store.read(trip_load.PICKUPS).drop("is_late")
+    bad = store.read(trip_load.QUARANTINE).select("line_id", "fault")
     return good.unionByName(bad, allowMissingColumns=True)
 
 
@@ -52,12 +53,19 @@ def pickup_store_query(spark: SparkSession, tables: str) -> DataFrame:
 
 def merge_point_changes(spark: SparkSession, tables: str) -> DataFrame:
     """The stored points after the log of inserts, moves and deletions has been merged batch by batch."""
-    return _changed_points(spark, tables).points()
+    table = PointTable(spark, scratch_folder(spark))
+    table.create(read_table(spark, tables, "points"))
+    for changes in in_batches(read_table(spark, tables, "point_changes"), "change_id", DELIVERIES):
+        table.merge(changes)
+    return table.points()
 
 
 def refresh_rectangle_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Each rectangle's stored count of points before and after the log of changes."""
-    return _changed_points(spark, tables, inputs.rectangles(spark, tables)).rectangle_counts()
+    table = PointTable(spark, scratch_folder(spark))
+    table.create(read_table(spark, tables, "points"), inputs.rectangles(spark, tables))
+    table.merge(read_table(spark, tables, "point_changes"))
+    return table.rectangle_counts()
 
 
 def merge_cell_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -73,11 +81,3 @@ def _load_geometry(lines: DataFrame, load: geometry_load.GeometryLoad) -> DataFr
     folder = scratch_folder(spark)
     load.run(spark, write_delimited(lines, f"{folder}/lines", lines.columns), folder, encoded=True)
     return load.outcomes(spark, folder)
-
-
-def _changed_points(spark: SparkSession, tables: str, rectangles: DataFrame | None = None) -> PointTable:
-    table = PointTable(spark, scratch_folder(spark))
-    table.create(read_table(spark, tables, "points"), rectangles)
-    for changes in in_batches(read_table(spark, tables, "point_changes"), "change_id", 2):
-        table.merge(changes)
-    return table

@@ -6,7 +6,6 @@ import sys
 import tempfile
 import uuid
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -114,13 +113,10 @@ def spread(frame: DataFrame) -> DataFrame:
     Spark sizes scan tasks by bytes, so a few megabytes would go to a single core. Inputs that fill
     the cluster by themselves are left alone.
     """
-    spark = frame.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    paths = frame.inputFiles()
-    if 0 < len(paths) < cores:
-        if sum(files.size_of(spark, unquote(path)) for path in paths) < cores * _SMALLEST_SPLIT_BYTES:
-            return frame.repartition(cores)
-    return frame
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+    return frame.repartition(cores) if size < cores * _SMALLEST_SPLIT_BYTES else frame
 
 
 def across_cores(frame: DataFrame, *keys: str) -> DataFrame:

@@ -34,4 +34,6 @@ def as_stream(log: DataFrame, inbox: str, batches: int) -> DataFrame:
     rows = log.count() / batches
     files_per_batch = min(math.ceil(rows / _FEWEST_ROWS_PER_FILE), spark.sparkContext.defaultParallelism) or 1
     log.write.option("maxRecordsPerFile", math.ceil(rows / files_per_batch)).parquet(inbox)
-    return read_arrivals(spark, inbox, log.schema, math.ceil(len(files.names_in(spark, inbox)) / batches))
+    written = len(files.names_in(spark, inbox))
+    leaving_a_last_batch = max(written - 1, 0) // max(batches - 1, 1)
+    return read_arrivals(spark, inbox, log.schema, min(math.ceil(written / batches), leaving_a_last_batch) or 1)

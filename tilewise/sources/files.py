@@ -6,6 +6,7 @@ They go through Hadoop's file system API, so a path may name any storage that Sp
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -36,12 +37,6 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def size_of(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes."""
-    system, location = _locate(spark, path)
-    return system.getFileStatus(location).getLen()
-
-
 def without_wildcards(path: str) -> str:
     """The path in a form that Spark's readers take literally and not as a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -60,7 +55,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 def publish_text(spark: SparkSession, folder: str, name: str, content: str) -> None:
     """Write a new small file so that readers see all of it or nothing."""
     system, final = _locate(spark, f"{folder}/{name}")
-    _, draft = _locate(spark, f"{folder}/_{name}.draft")
+    _, draft = _locate(spark, f"{folder}/_{uuid.uuid4().hex}.draft")
     stream = system.create(draft, True)
     try:
         stream.write(content.encode())

@@ -4,7 +4,7 @@ Plain Parquet has no upsert, and overwriting a folder loses it if the job stops.
 new files beside the old ones, only for the partitions it touches, and then publishes a small list of
 the files that are current::
 
-    <store>/<table>/part=201201/write=<random>/*.parquet
+    <store>/<table>/month=201201/write=<random>/*.parquet
     <store>/commits/0000000007.json
 
 All tables of a store change in the same commit. There is one writer at a time. Superseded files are
@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tilewise.functions import clock
 from tilewise.runtime import aggregate, checkpoint, checkpoint_measured
 from tilewise.sources import files
 
@@ -34,6 +35,12 @@ class Table:
     name: str
     schema: str
     partition: str = _WHOLE_TABLE
+    folder_prefix: str = "part"
+
+    @classmethod
+    def by_month(cls, name: str, schema: str, moment: str) -> Table:
+        """A table with a partition ``yyyyMM`` for each month of a date or time."""
+        return cls(name, schema, clock.month_number(moment), "month")
 
     @property
     def parts_sql(self) -> str:
@@ -75,14 +82,15 @@ class Store:
 
     def current_folders(self, table: Table, parts: Collection[int] | None = None) -> list[str]:
         return [
-            f"{self.path}/{table.name}/part={part}/write={write}"
+            f"{self.path}/{table.name}/{table.folder_prefix}={part}/write={write}"
             for part, write in self._current(table)
             if parts is None or part in parts
         ]
 
     def read(self, table: Table, parts: Collection[int] | None = None) -> DataFrame:
         """The table, or only some of its partitions. Later commits do not affect the result."""
-        return self.spark.read.schema(table.schema).parquet(*self.current_folders(table, parts))
+        folders = map(files.without_wildcards, self.current_folders(table, parts))
+        return self.spark.read.schema(table.schema).parquet(*folders)
 
     def unseen(self, table: Table, rows: DataFrame, key: str) -> DataFrame:
         """Once each, the rows whose whole-number ``key`` the table lacks. Rows with equal keys are copies.
@@ -132,11 +140,12 @@ class Store:
 
     def _save(self, write: Write, write_id: str) -> list[int]:
         """Write the rows where no reader looks yet, and return the partitions that got any."""
-        written = Observation()
-        rows = write.rows.selectExpr("*", f"{write.table.partition} AS part", f"'{write_id}' AS write")
-        if write.table.partition != _WHOLE_TABLE:
+        table, part = write.table, write.table.folder_prefix
+        rows = write.rows.selectExpr("*", f"{table.partition} AS {part}", f"'{write_id}' AS write")
+        if table.partition != _WHOLE_TABLE:
             # Otherwise every task would write a file in every partition. A large partition is still split.
-            rows = rows.hint("rebalance", "part")
-        rows = rows.observe(written, F.expr("collect_set(part) AS parts"))
-        rows.write.partitionBy("part", "write").parquet(f"{self.path}/{write.table.name}", mode="append")
+            rows = rows.hint("rebalance", part)
+        written = Observation()
+        writer = rows.observe(written, F.collect_set(part).alias("parts")).write.partitionBy(part, "write")
+        writer.parquet(f"{self.path}/{table.name}", mode="append")
         return list(written.get["parts"])

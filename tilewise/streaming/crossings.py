@@ -4,25 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tilewise.functions import clock
 from tilewise.functions.geometry import BOUNDS, POINT, Point, contains
 from tilewise.operators.balanced_join import balanced_join
 from tilewise.operators.ordering import with_previous
 from tilewise.operators.prepare import with_point
 from tilewise.operators.range_join import TiledRectangles
-from tilewise.runtime import across_cores, checkpoint, checkpoint_measured
+from tilewise.runtime import checkpoint, checkpoint_measured
 from tilewise.sources.store import Table, Write
 from tilewise.streaming.job import StreamJob
 
-_MOVES = Table(
-    "moves",
-    "change_id bigint, point_id bigint, changed_at timestamp_ntz, x double, y double",
-    clock.month_number("changed_at"),
+_MOVES = Table.by_month(
+    "moves", "change_id bigint, point_id bigint, changed_at timestamp_ntz, x double, y double", "changed_at"
 )
-_CROSSINGS = Table(
+_CROSSINGS = Table.by_month(
     "crossings",
     "change_id bigint, rectangle_id bigint, point_id bigint, crossing string, changed_at timestamp_ntz",
-    clock.month_number("changed_at"),
+    "changed_at",
 )
 
 
@@ -64,7 +61,7 @@ class RectangleCrossings(StreamJob):
 
     def _crossings(self, steps: DataFrame) -> DataFrame:
         """A step enters the rectangles that hold only its end, and leaves those that hold only its start."""
-        ends = across_cores(steps, "change_id").selectExpr(
+        ends = steps.selectExpr(
             "change_id",
             "point_id",
             "changed_at",

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tilewise.functions import clock
 from tilewise.functions.geometry import POINT, Point
@@ -25,9 +27,7 @@ def _timed_pickups(trips: DataFrame) -> DataFrame:
 class ZoneHourlyCounts(StreamJob):
     """Pickups per zone and wall-clock hour. A late row adds to the hour that it names."""
 
-    _COUNTS = Table(
-        "counts", "rectangle string, hour_start timestamp_ntz, pickups bigint", clock.month_number("hour_start")
-    )
+    _COUNTS = Table.by_month("counts", "rectangle string, hour_start timestamp_ntz, pickups bigint", "hour_start")
 
     def __init__(self, spark: SparkSession, path: str, zones: DataFrame) -> None:
         super().__init__(spark, path)
@@ -51,12 +51,23 @@ class HotCells(StreamJob):
 
     output_mode = "complete"
 
+    _CELLS_PER_STATE_PARTITION = 30_000
     _HOTTEST = Table("hottest", "position int, x int, y int, z int, n bigint, gi_star double")
 
     def __init__(self, spark: SparkSession, path: str, grid: Grid = Grid(), k: int = 50) -> None:
         super().__init__(spark, path)
         self._grid, self._k = grid, k
 
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Every state partition writes files in every batch, so a small grid should have few of them."""
+        conf, setting = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
+        usual = conf.get(setting)
+        conf.set(setting, min(int(usual), math.ceil(self._grid.size / self._CELLS_PER_STATE_PARTITION)))
+        try:
+            return super().start(stream, interval)
+        finally:
+            conf.set(setting, usual)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return cell_counts(_timed_pickups(stream), self._grid)
 
@@ -79,9 +90,7 @@ class StandAlerts(StreamJob):
     # A slot is stored under each month in which one of its windows starts, so that a month's alerts
     # follow from that month's partition alone.
     _SLOTS = Table("slots", "month int, stand_x double, stand_y double, slot bigint, pickups bigint", "month")
-    _ALERTS = Table(
-        "alerts", "stand_id bigint, window_start timestamp_ntz, pickups bigint", clock.month_number("window_start")
-    )
+    _ALERTS = Table.by_month("alerts", "stand_id bigint, window_start timestamp_ntz, pickups bigint", "window_start")
     _STAND = Point.columns("stand_")
 
     def __init__(
@@ -140,10 +149,8 @@ class BusySpells(StreamJob):
     Spells are stored cut at the ends of months, so that a batch touches only its own months.
     """
 
-    _PIECES = Table(
-        "spells",
-        "x int, y int, first_ts timestamp_ntz, last_ts timestamp_ntz, pickups bigint",
-        clock.month_number("first_ts"),
+    _PIECES = Table.by_month(
+        "spells", "x int, y int, first_ts timestamp_ntz, last_ts timestamp_ntz, pickups bigint", "first_ts"
     )
 
     def __init__(self, spark: SparkSession, path: str, gap: int, city: Area = Area()) -> None:

@@ -4,18 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tilewise.jobs.trip_load import load_trip_lines, read_pickups
+from tilewise.jobs.trip_load import PICKUPS, new_trip_lines
 from tilewise.sources.store import Write
 from tilewise.streaming.job import StreamJob
 
 
 class TripLoader(StreamJob):
-    """Runs ``load_trip_lines`` on each micro-batch, giving the same plain Parquet tables as in batch."""
+    """Fills the same pickup table and quarantine as ``load_trip_lines``, however much later a line is repeated."""
 
     def update(self, batch: DataFrame) -> list[Write]:
-        load_trip_lines(batch, self.store.path)
-        return []
+        return new_trip_lines(self.store, batch)
 
     def result(self) -> DataFrame:
         """``(line_id, ts, x, y, is_late)`` of every good line."""
-        return read_pickups(self.store.spark, self.store.path).drop("month")
+        return self.store.read(PICKUPS)

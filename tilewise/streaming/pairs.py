@@ -11,10 +11,10 @@ from tilewise.operators.prepare import prepare_pickups, split_trip_lines
 from tilewise.sources.store import Table, Write
 from tilewise.streaming.job import StreamJob
 
-_EVENTS = Table(
+_EVENTS = Table.by_month(
     "events",
     "line_id bigint, is_pickup boolean, x double, y double, second bigint, day int",
-    clock.month_number("date_from_unix_date(day)"),
+    "date_from_unix_date(day)",
 )
 _PAIRS = Table("pairs", "dropoff_line_id bigint, pickup_line_id bigint, wait_seconds int")
 
