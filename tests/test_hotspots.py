@@ -5,22 +5,26 @@ from __future__ import annotations
 import math
 from collections import Counter
 from datetime import date, datetime, timedelta
-from itertools import product
+from itertools import combinations_with_replacement
 
 import numpy as np
+import pandas as pd
 import pytest
 
 import tilewise
-from tests.support import bag, block_totals, dense_scores
+from tests.support import bag, block_totals, dense_scores, typed
 from tilewise import Area, Grid, Period
 from tilewise.functions.stats import normal_tail
 from tilewise.operators.hotspots import getis_ord_of_all_cells
 from tilewise.operators.significance import permutation_test, significant_cells
 from tilewise.operators.trends import space_time_scan
+from tilewise.plans import cells
+from tilewise.plans.inputs_sql import IN_CITY, PERIOD_DAY
 from tilewise.runtime import small_frame
 
 COUNTS = "x int, y int, z int, n bigint"
 PICKUPS = "x double, y double, ts timestamp_ntz"
+CITY_CORNER = (-7450, 4050, 1)
 
 
 def sparse(spark, cube: np.ndarray):
@@ -88,16 +92,33 @@ def test_normal_tail(spark):
     np.testing.assert_allclose([p for _, p in rows], [math.erfc(z / math.sqrt(2)) / 2 for z, _ in rows], rtol=1e-11)
 
 
-def test_significant_cells_follow_benjamini_hochberg(spark):
-    cube = lumpy_cube()
+def city_cube(tables: str, layer: str, layers: int) -> np.ndarray:
+    """The dense cube of the tables' pickups, whose first cell is ``CITY_CORNER``."""
+    found = typed(
+        tables,
+        f"""SELECT floor(x / 1e-2)::INT, floor(y / 1e-2)::INT, {layer} AS z FROM timed
+            WHERE {IN_CITY} AND z BETWEEN 1 AND {layers}""",
+    )
+    cube = np.zeros((81, 41, layers), int)
+    np.add.at(cube, tuple((found.to_numpy() - CITY_CORNER).T), 1)
+    return cube
+
+
+def benjamini_hochberg(cube: np.ndarray, corner: tuple[int, int, int]) -> Counter:
     p = np.vectorize(math.erfc)(dense_scores(cube) / math.sqrt(2)) / 2
-    ascending, expected = np.sort(p, axis=None), {}
+    ascending, passed = np.sort(p, axis=None), {}
     for confidence, level in ((90, 0.10), (95, 0.05), (99, 0.01)):
         cutoff = ascending[ascending <= level * np.arange(1, p.size + 1) / p.size].max()
-        expected |= dict.fromkeys(map(tuple, np.argwhere(p <= cutoff)), confidence)
-    assert set(expected.values()) == {90, 95, 99} and any(cube[cell] == 0 for cell in expected)
-    found = bag(significant_cells(*sparse(spark, cube)), "x", "y", "z", "n", "confidence")
-    assert found == Counter((*cell, cube[cell], confidence) for cell, confidence in expected.items())
+        passed |= dict.fromkeys(map(tuple, np.argwhere(p <= cutoff)), confidence)
+    assert set(passed.values()) == {90, 95, 99} and any(cube[cell] == 0 for cell in passed)
+    return Counter((*np.add(cell, corner), cube[cell], confidence) for cell, confidence in passed.items())
+
+
+def test_significant_cells_follow_benjamini_hochberg(spark, medium_tables):
+    cube = lumpy_cube()
+    assert bag(significant_cells(*sparse(spark, cube)).drop("gi_star")) == benjamini_hochberg(cube, (0, 0, 0))
+    expected = benjamini_hochberg(city_cube(medium_tables, "day(ts)", 31), CITY_CORNER)
+    assert bag(cells.significant_cells(spark, medium_tables).drop("gi_star")) == expected
 
 
 def test_permutation_test_agrees_with_independent_draws(spark):
@@ -117,33 +138,37 @@ def test_permutation_test_agrees_with_independent_draws(spark):
         assert abs(p_value - p) <= 0.01 + 4 * math.sqrt(p * (1 - p) / 999)
 
 
+def exhaustive_scan(cube: np.ndarray, corner: tuple[int, ...], start: date, k: int) -> list[tuple]:
+    total, blocks, windows = cube.sum(), block_totals(cube, axes=(0, 1)), []
+    for first, last in combinations_with_replacement(range(cube.shape[2]), 2):
+        if last - first < 7:
+            observed = blocks[:, :, first : last + 1].sum(axis=2)
+            expected = blocks.sum(axis=2) * cube[:, :, first : last + 1].sum() / total
+            x, y = np.nonzero(observed > expected)
+            c, e = observed[x, y], expected[x, y]
+            score = c * np.log(c / e) + (total - c) * np.log((total - c) / (total - e))
+            windows.append(pd.DataFrame({"loss": -score, "x": x, "y": y, "first": first, "last": last, "c": c, "e": e}))
+    candidates, picks = pd.concat(windows).sort_values(["loss", "x", "y", "first", "last"]), []
+    while len(picks) < k:
+        loss, x, y, first, last, c, e = next(candidates.itertuples(index=False))
+        dates = start + timedelta(first), start + timedelta(last)
+        picks.append((len(picks) + 1, x + corner[0], y + corner[1], *dates, c, pytest.approx(e), pytest.approx(-loss)))
+        candidates = candidates[((candidates.x - x).abs() > 2) | ((candidates.y - y).abs() > 2)]
+    return picks
+
+
 def test_space_time_scan_equals_exhaustive_search(spark):
-    cube = lumpy_cube()
+    cube, start = lumpy_cube(), datetime(2012, 2, 25)
     cube[:, :, 0] = 0
-    start, total, blocks = date(2012, 2, 25), cube.sum(), block_totals(cube, axes=(0, 1))
-    candidates = []
-    for x, y, first, length in product(*map(range, cube.shape), range(1, 8)):
-        days = slice(first, first + length)
-        c, e = blocks[x, y, days].sum(), blocks[x, y].sum() * cube[:, :, days].sum() / total
-        if first + length <= cube.shape[2] and c > e:
-            score = c * math.log(c / e) + (total - c) * math.log((total - c) / (total - e))
-            candidates.append((-score, x, y, start + timedelta(first), start + timedelta(first + length - 1), c, e))
-    picks = []
-    for candidate in sorted(candidates):
-        if len(picks) < 4 and all(max(abs(candidate[1] - pick[1]), abs(candidate[2] - pick[2])) > 2 for pick in picks):
-            picks.append(candidate)
-
-    rows = [
-        (x + 0.5, y + 0.5, datetime(2012, 2, 25) + timedelta(z))
-        for (x, y, z), n in np.ndenumerate(cube)
-        for _ in range(n)
-    ]
-    period = Period(start, start + timedelta(cube.shape[2] - 1))
+    rows = [(x + 0.5, y + 0.5, start + timedelta(z)) for (x, y, z), n in np.ndenumerate(cube) for _ in range(n)]
+    period = Period(start.date(), start.date() + timedelta(cube.shape[2] - 1))
     found = space_time_scan(small_frame(spark, rows, PICKUPS), period, Area(1, (0, 13), (0, 10)), k=4)
-    assert sorted(map(tuple, found.collect())) == [
-        (position, *pick[1:6], pytest.approx(pick[6]), pytest.approx(-pick[0]))
-        for position, pick in enumerate(picks, 1)
-    ]
+    assert sorted(map(tuple, found.collect())) == exhaustive_scan(cube, (0, 0), period.first, 4)
+
+
+def test_space_time_scan_of_the_city(spark, odd_tables):
+    expected = exhaustive_scan(city_cube(odd_tables, PERIOD_DAY, 122), CITY_CORNER, date(2011, 12, 1), 10)
+    assert sorted(map(tuple, cells.space_time_scan(spark, odd_tables).collect())) == expected
 
 
 @pytest.mark.parametrize("make", [lambda: Area(0), lambda: Area(x=(2, 1)), lambda: Grid(z=(1, 0))])

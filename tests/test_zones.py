@@ -9,9 +9,11 @@ import numpy as np
 import pytest
 
 import tilewise
-from tests.support import distances, points_frame
+from tests.support import distances, points_frame, typed
 from tilewise.operators.medians import zone_median_centers
 from tilewise.operators.stands import choose_new_stands
+from tilewise.plans import demand
+from tilewise.plans.inputs_sql import IN_CITY
 from tilewise.runtime import small_frame
 
 
@@ -66,20 +68,30 @@ def test_zone_centres_are_within_a_thousandth_of_the_best(spark):
         assert row.mean_distance <= least_mean_distance(places) * 1.001 + 1e-7
 
 
-@pytest.mark.parametrize(("size", "k"), [(6000, 5), (12, 20)], ids=["shortlisted", "stops_early"])
-def test_new_stands_equal_plain_greedy_choice(spark, size, k):
-    random = np.random.default_rng(2)
-    pickups, stands = random.normal(0, 9, (size, 2)), random.normal(0, 9, (12, 2))
-    in_city = ((pickups >= -20) & (pickups < 20)).all(axis=1)
-    waiting = Counter(map(tuple, np.floor(pickups[in_city & (distances(pickups, stands) > 2).all(axis=1)])))
+def greedy_stands(unserved_tiles: np.ndarray, k: int) -> list[tuple]:
+    waiting = Counter(map(tuple, unserved_tiles))
     blocks = {(x, y): list(product((x - 1, x, x + 1), (y - 1, y, y + 1))) for x, y in waiting}
-    expected = []
-    while len(expected) < k and waiting:
+    picks = []
+    while len(picks) < k and waiting:
         loss, stand = min((-sum(waiting[tile] for tile in tiles), stand) for stand, tiles in blocks.items())
-        expected.append((len(expected) + 1, *stand, -loss))
+        picks.append((len(picks) + 1, *stand, -loss))
         for tile in blocks[stand]:
             del waiting[tile]
+    return picks
+
 
+@pytest.mark.parametrize(("size", "k"), [(6000, 5), (12, 20)], ids=["shortlisted", "stops_early"])
+def test_new_stands_equal_plain_greedy_choice(spark, size, k):
+    random = np.random.default_rng(2)
+    pickups, stands = random.normal(0, 9, (size, 2)), random.normal(0, 9, (12, 2))
+    unserved = pickups[((pickups >= -20) & (pickups < 20)).all(axis=1) & (distances(pickups, stands) > 2).all(axis=1)]
     city = tilewise.Area(10, (-2, 1), (-2, 1))
     found = choose_new_stands(points_frame(spark, pickups), points_frame(spark, stands), k, 2, 1, city)
-    assert sorted(map(tuple, found.collect())) == expected
+    assert sorted(map(tuple, found.collect())) == greedy_stands(np.floor(unserved), k)
+
+
+def test_new_stands_of_the_city(spark, odd_tables):
+    pickups = typed(odd_tables, f"SELECT x, y FROM pickups WHERE {IN_CITY}").to_numpy()
+    stands = typed(odd_tables, "SELECT x, y FROM stand_rows").to_numpy()
+    expected = greedy_stands(np.floor(pickups[(distances(pickups, stands) > 0.002).all(axis=1)] / 0.002), 20)
+    assert sorted(map(tuple, demand.choose_new_stands(spark, odd_tables).collect())) == expected
