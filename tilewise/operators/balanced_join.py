@@ -8,12 +8,14 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilewise.runtime import aggregate, checkpoint_measured, fits_broadcast, row_bytes
+from tilewise.runtime import aggregate, checkpoint_measured, fits_broadcast, row_bytes, shuffle_partitions
 
 JoinType = Literal["inner", "left", "left_anti"]
 
-# A crowded key is cut into blocks of about this many rows on each side.
+# A crowded key is cut into blocks of about this many rows on each side, but into no more blocks than it
+# takes to fill all shuffle partitions evenly, as each block gets its own copy of the other side.
 BLOCK_ROWS = 4096
+_MAX_BLOCKS_PER_PARTITION = 8
 
 # Only the busiest keys are cut, which bounds the table that lists them. Each of the others then
 # holds under 1/10,000 of the work, and is joined whole.
@@ -88,6 +90,7 @@ def _key_loads(left: DataFrame, right: DataFrame | None, keys: Sequence[str]) ->
     ``_left_bytes``. Without ``right``, that side is left in one block.
     """
     rate = min(1.0, SAMPLED_PER_BLOCK / BLOCK_ROWS)
+    most_blocks = _MAX_BLOCKS_PER_PARTITION * shuffle_partitions(left.sparkSession)
     rows = left.selectExpr(*keys, f"{row_bytes(left)} AS _bytes")
     if right is not None:
         rows = rows.unionByName(right.selectExpr(*keys, "0L AS _bytes"))
@@ -97,8 +100,10 @@ def _key_loads(left: DataFrame, right: DataFrame | None, keys: Sequence[str]) ->
     keyed = tallied.selectExpr("_is_total", "_bytes", *(f"IF(_is_total, NULL, {key}) AS {key}" for key in keys))
     loads = aggregate(
         keyed.groupBy("_is_total", *keys),
-        f"greatest(ceil(count_if(_bytes > 0) / {rate * BLOCK_ROWS}D), 1) AS _left_blocks",
-        f"greatest(ceil(count_if(_bytes = 0) / {rate * BLOCK_ROWS}D), 1) AS _right_blocks",
+        *(
+            f"least(greatest(ceil(count_if({is_side}) / {rate * BLOCK_ROWS}D), 1), {most_blocks}) AS _{side}_blocks"
+            for side, is_side in (("left", "_bytes > 0"), ("right", "_bytes = 0"))
+        ),
         "sum(_bytes) AS _left_bytes",
     )
     load = F.expr("double(_left_blocks) * _right_blocks")
@@ -110,7 +115,8 @@ def _deal_into_blocks(rows: DataFrame, crowded: DataFrame, keys: Sequence[str],
     """Put each row in one block of its own side, and copy it for every block of the other side.
 
     Any two rows with the same key then meet exactly once. The block follows from the row's content,
-    so a task that is run again deals its rows the same way.
+    so a task that is run again deals its rows the same way. Rows that are equal in every column share a
+    block, which adaptive execution splits if need be.
     """
     content = ", ".join(f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
     return rows.join(F.broadcast(crowded), list(keys), "left").selectExpr(

@@ -125,9 +125,9 @@ def _weights_in_regions(
     A region is its rectangle, narrowed by the three conditions.
     """
     tiled = TiledRectangles(regions)
-    if not is_crowded(tiled):
-        return tiled.join(points, condition=holds_point)
     places = weighted_places(points, weight="weight")
+    if not is_crowded(tiled):
+        return tiled.join(points if tiled.is_small else checkpoint(places), condition=holds_point)
     return BoxTree(places, dict.fromkeys(POINT, COORDINATE_UNIT), {"weight": "sum(weight)"}).cover(
         tiled.rectangles,
         may_match=f"{geometry.intersects(BOUNDS, NODE)} AND {touches_node}",

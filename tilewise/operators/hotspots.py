@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 from tilewise.functions import stats
 from tilewise.operators.grid import CELL, Grid, block_sums, cell_counts
 from tilewise.operators.ordering import top_rows
+from tilewise.operators.tiles import Extent, explode_tiles, tile_key
 from tilewise.runtime import aggregate, checkpoint
 
 # In a grid this small a task's partial sums fit in memory, so spreading counts over blocks adds little
 # to the shuffle. In a larger one it could multiply the shuffle by 27.
 SMALL_GRID_CELLS = 2_000_000
 
-# Larger grids are joined to themselves in cubic bricks with a side of 2 ** 2 cells.
-_BRICK_BITS = 2
+# Larger grids are joined to themselves in cubic bricks with a side of this many cells.
+_BRICK_SIDE = 4
 
 
 def grid_statistics(counts: DataFrame, grid: Grid = Grid(), by: Sequence[str] = ()) -> DataFrame:
@@ -81,16 +82,16 @@ def _join_within_bricks(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 
     A brick and its border hold at most 216 cells, so no key can be hot.
     """
-    bricks = [f"brick_{axis}" for axis in CELL]
-    centers = counts.selectExpr("*", *(f"shiftright({axis}, {_BRICK_BITS}) AS brick_{axis}" for axis in CELL))
-    others = counts.selectExpr(*by, *(f"{name} AS other_{name}" for name in (*CELL, "n")))
-    for axis in CELL:
-        first, last = (f"shiftright(other_{axis} {step}, {_BRICK_BITS})" for step in ("- 1", "+ 1"))
-        others = others.selectExpr("*", f"explode(sequence({first}, {last})) AS brick_{axis}")
+    side = str(_BRICK_SIDE)
+    centers = counts.selectExpr("*", f"{tile_key(CELL, [side] * 3)} AS _tile")
+    others = explode_tiles(
+        counts.selectExpr(*by, *(f"{name} AS other_{name}" for name in (*CELL, "n"))),
+        [Extent(f"(other_{axis} - 1)", f"(other_{axis} + 1)", side) for axis in CELL],
+    )
     adjacent = " AND ".join(f"abs({axis} - other_{axis}) <= 1" for axis in CELL)
-    pairs = centers.join(others.hint("merge"), [*by, *bricks]).where(adjacent)
+    pairs = centers.join(others.hint("merge"), [*by, "_tile"]).where(adjacent)
     # Grouping by the join keys as well lets the sums reuse the join's shuffle.
-    return aggregate(pairs.groupBy(*by, *bricks, *CELL, "n"), "sum(other_n) AS block_sum").drop(*bricks)
+    return aggregate(pairs.groupBy(*by, "_tile", *CELL, "n"), "sum(other_n) AS block_sum").drop("_tile")
 
 
 def _with_score(blocks: DataFrame, counts: DataFrame, grid: Grid, by: Sequence[str]) -> DataFrame:

@@ -16,7 +16,9 @@ def top_rows(frame: DataFrame, k: int, order: Sequence[str | Column], by: Sequen
     Either way Spark cuts every partition down to its own first ``k`` before it shuffles.
     """
     if not by:
-        frame = frame.orderBy(*order).limit(k)
+        # Only k rows are left to number. Naming them as one group spares Spark's warning about a global window.
+        first = frame.orderBy(*order).limit(k).selectExpr("*", "explode(array(0)) AS _first_rows")
+        return top_rows(first, k, order, by=["_first_rows"]).drop("_first_rows")
     position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return frame.select(position.alias("position"), "*").where(f"position <= {k}")
 

@@ -8,7 +8,7 @@ touches few tiles and meets only the points near it. A point is looked up once i
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Sequence
 from functools import reduce
 from itertools import accumulate, combinations_with_replacement
@@ -70,10 +70,16 @@ class TiledRectangles:
             self._base = [max(math.ceil(math.log2(tile)), MIN_TILE_EXPONENT)] * 2
         else:
             self._base = _base_exponents(classes, cheap_copies_bytes(rectangles.sparkSession))
-        self._bytes: dict[Layer, int] = defaultdict(int, {} if classes else {(0, 0): 0})
+        # The size of each layer's tiles. An empty table has one empty layer.
+        self._bytes: Counter[Layer] = Counter({} if classes else {(0, 0): 0})
         for group in classes:
             self._bytes[tuple(map(_layer_step, group[:2], self._base))] += _tiled_bytes([group], self._base)
 
+    @property
+    def is_small(self) -> bool:
+        """Whether points can be joined where they are, without a shuffle."""
+        return fits_broadcast(self.rectangles.sparkSession, sum(self._bytes.values()))
+
     def join(self, points: DataFrame, point: Point = POINT, condition: str = "true") -> DataFrame:
         """The pairs in which the rectangle contains ``point`` and the further ``condition`` holds.
 

@@ -32,17 +32,15 @@ def hot_spot_trends(counts: DataFrame, grid: Grid, critical: float = CRITICAL_SC
         scores.where("hot_days > 0").groupBy(*SQUARE, "hot_days"),
         "sort_array(collect_list(struct(z, gi_star))).gi_star AS series",
     )
-    # A score with k earlier equals adds 6k(k + 2); over a group of t ties that sums to t(t - 1)(2t + 5).
-    compared = series.selectExpr("*", "posexplode(series) AS (day, score)").selectExpr(
-        *SQUARE, "hot_days", "day", "score", "explode_outer(slice(series, 1, day)) AS earlier"
-    )
-    per_day = aggregate(
-        compared.groupBy(*SQUARE, "hot_days", "day"),
-        "count_if(score > earlier) - count_if(score < earlier) AS signs",
-        "count_if(score = earlier) AS equals",
+    per_day = series.selectExpr("*", "posexplode(series) AS (day, score)").selectExpr(
+        *SQUARE,
+        "hot_days",
+        "aggregate(slice(series, 1, day), 0D, (so_far, earlier) -> so_far + sign(score - earlier)) AS signs",
+        "day - size(array_remove(slice(series, 1, day), score)) AS equals",
     )
+    # A score with k earlier equals adds 6k(k + 2); over a group of t ties that sums to t(t - 1)(2t + 5).
     sums = aggregate(
-        per_day.groupBy(*SQUARE, "hot_days"), "CAST(sum(signs) AS INT) AS s", "sum(6 * equals * (equals + 2)) AS ties"
+        per_day.groupBy(*SQUARE, "hot_days"), "CAST(sum(signs) AS INT) AS s", "sum(6L * equals * (equals + 2)) AS ties"
     )
     variance = f"({days * (days - 1) * (2 * days + 5)} - ties) / 18"
     return sums.selectExpr(

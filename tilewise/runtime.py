@@ -64,9 +64,7 @@ def checkpoint_measured(frame: DataFrame, **aggregates: str) -> tuple[DataFrame,
     """:func:`checkpoint`, also giving ``rows``, ``bytes`` and the named aggregates of the same pass."""
     aggregates = {"rows": "count(*)", "bytes": total_bytes(frame), **aggregates}
     observation = Observation()
-    saved = checkpoint(
-        frame.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
-    )
+    saved = checkpoint(frame.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())))
     return saved, Row(**observation.get)
 
 
@@ -119,11 +117,14 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores) if size < cores * _SMALLEST_SPLIT_BYTES else frame
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def across_cores(frame: DataFrame, *keys: str) -> DataFrame:
     """Partition by the keys for much work per row, which adaptive execution would size by bytes alone."""
     spark = frame.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return frame.repartition(partitions, *keys)
+    return frame.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)), *keys)
 
 
 def send_with_tasks(module: str) -> None:

@@ -14,8 +14,9 @@ from tilewise.operators.distance_join import planar_axes, proximity_join, within
 from tilewise.operators.grid import CELL, SQUARE, Area, Grid, assign_squares, cell_counts
 from tilewise.operators.hotspots import getis_ord, top_cells
 from tilewise.operators.prepare import prepare_pickups
-from tilewise.operators.zones import tile_zones
-from tilewise.runtime import aggregate, checkpoint_measured
+from tilewise.operators.range_join import TiledRectangles
+from tilewise.operators.zones import distinct_zones
+from tilewise.runtime import aggregate, checkpoint, checkpoint_measured
 from tilewise.sources.store import Table, Write
 from tilewise.streaming.job import StreamJob
 
@@ -31,7 +32,7 @@ class ZoneHourlyCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, zones: DataFrame) -> None:
         super().__init__(spark, path)
-        self._zones = tile_zones(zones)
+        self._zones = TiledRectangles(checkpoint(distinct_zones(zones)))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _timed_pickups(stream).selectExpr(*POINT, f"{clock.slot('ts', 3600)} AS hour")
