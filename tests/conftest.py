@@ -20,6 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
@@ -62,7 +64,15 @@ def no_broadcast(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterat
 
 
 @pytest.fixture
-def crowded(monkeypatch: pytest.MonkeyPatch) -> None:
+def many_tasks(spark: SparkSession) -> Iterator[None]:
+    """Keep small shuffles in several partitions, as large ones would be."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture
+def crowded(monkeypatch: pytest.MonkeyPatch, many_tasks: None) -> None:
     """Treat a handful of rows as a crowd, and every grid, graph and list of sites as large."""
     monkeypatch.setattr(counting, "CROWDED_TILE_ROWS", 0)
     monkeypatch.setattr(chains, "SCOUTS_PER_BUCKET", 1)

@@ -196,14 +196,11 @@ def test_nearest_distance(spark, each_strategy):
     assert bag(found, "point_id", "distance") == Counter(zip(in_area, nearest))
 
 
-def test_a_hot_key_is_spread_over_tasks(spark, no_broadcast):
-    left = spark.range(3000).selectExpr("IF(id < 1000, -1, id) AS key", "id AS a")
-    right = spark.range(300).selectExpr("IF(id < 100, -1, id + 1000) AS key", "id AS b")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        joined = balanced_join(left, right, ["key"], right_bytes=1)
-        per_task = joined.selectExpr("spark_partition_id() AS task").toPandas().task.value_counts()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+@pytest.mark.parametrize(("hot_key", "how", "rows"), [("-1", "inner", 1000 * 100 + 200), ("NULL", "left", 3000)])
+def test_a_hot_key_is_spread_over_tasks(spark, no_broadcast, many_tasks, hot_key, how, rows):
+    left = spark.range(3000).selectExpr(f"IF(id < 1000, {hot_key}, id) AS key", "id AS a")
+    right = spark.range(300).selectExpr(f"IF(id < 100, {hot_key}, id + 1000) AS key", "id AS b")
+    joined = balanced_join(left, right, ["key"], right_bytes=1, how=how)
+    per_task = joined.selectExpr("spark_partition_id() AS task").toPandas().task.value_counts()
     assert "SortMergeJoin" in physical_plan(joined)
-    assert sum(per_task) == 1000 * 100 + 200 and max(per_task) < sum(per_task) / 4
+    assert sum(per_task) == rows and max(per_task) < rows / 4

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -153,4 +155,6 @@ def test_held_out_rows_do_not_affect_predictions(spark, small_tables, tmp_path):
         return [value for column in columns for (value,) in column.collect()]
 
     past = rides.where(f"CAST(ts AS DATE) < DATE '{FIRST_TEST_DAY}'")
-    assert predictions(rides, tmp_path / "all") == pytest.approx(predictions(past, tmp_path / "past"), abs=1e-6)
+    with ThreadPoolExecutor() as pool:
+        from_all, from_past = pool.map(predictions, (rides, past), (tmp_path / "all", tmp_path / "past"))
+    assert from_all == pytest.approx(from_past, abs=1e-6)

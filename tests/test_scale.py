@@ -43,10 +43,16 @@ def test_joins_have_keys_and_stay_in_the_jvm(spark, small_tables, query):
     assert not re.search("NestedLoop|Cartesian|Python|InArrow|InPandas", physical_plan(query(spark, small_tables)))
 
 
-def test_zone_counts_read_one_trip_column_parse_it_once_and_never_shuffle_trips(session, small_tables):
-    plan = physical_plan(zones.zone_counts(session, small_tables))
+@pytest.mark.parametrize("query", [zones.zone_counts, zones.unzoned_pickups, demand.stand_catchments])
+def test_counts_by_place_read_one_trip_column_and_parse_it_once(session, small_tables, query):
+    plan = physical_plan(query(session, small_tables))
     assert "ReadSchema: struct<pickup_point:string>" in plan
     assert plan.count("replace(replace(") == 1
+
+
+@pytest.mark.parametrize("query", [zones.zone_counts, zones.unzoned_pickups, zones.zone_flows])
+def test_trips_are_not_shuffled_to_meet_the_zones(session, small_tables, query):
+    plan = physical_plan(query(session, small_tables))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 

@@ -11,7 +11,7 @@ import pytest
 import tilewise
 from tests.support import distances, points_frame, typed
 from tilewise.operators.medians import zone_median_centers
-from tilewise.operators.stands import choose_new_stands
+from tilewise.operators.stands import choose_new_stands, stand_catchments
 from tilewise.plans import demand
 from tilewise.plans.inputs_sql import IN_CITY
 from tilewise.runtime import small_frame
@@ -68,6 +68,20 @@ def test_zone_centres_are_within_a_thousandth_of_the_best(spark):
         assert row.mean_distance <= least_mean_distance(places) * 1.001 + 1e-7
 
 
+def test_stand_catchments(spark, each_join):
+    random = np.random.default_rng(3)
+    # A lattice makes many pickups equally near to several stands, some of which share a place.
+    pickups = np.vstack([random.integers(0, 30, (600, 2)) / 4, np.tile([2.0, 2.0], (300, 1))])
+    stands = np.vstack([random.integers(0, 12, (60, 2)) / 2, [[1e9, 0]]])
+    apart = distances(pickups, stands)
+    won = (apart <= 1) & (apart.argmin(axis=1)[:, None] == np.arange(len(stands)))
+    found = stand_catchments(points_frame(spark, pickups), points_frame(spark, stands, "stand_id"), 1)
+    assert sorted(map(tuple, found.collect())) == [
+        (i, (apart[:, i] <= 1).sum(), own.sum(), pytest.approx(apart[own, i].mean()) if own.any() else None)
+        for i, own in enumerate(won.T)
+    ]
+
+
 def greedy_stands(unserved_tiles: np.ndarray, k: int) -> list[tuple]:
     waiting = Counter(map(tuple, unserved_tiles))
     blocks = {(x, y): list(product((x - 1, x, x + 1), (y - 1, y, y + 1))) for x, y in waiting}

@@ -77,9 +77,11 @@ def prefix_clashes(
     )
 
 
-def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], condition: str, how: JoinType) -> DataFrame:
+def _join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], condition: str, how: JoinType, equals: str = "="
+) -> DataFrame:
     twins = {key: f"_twin_{key}" for key in keys}
-    matches = " AND ".join([*(f"{key} = {twin}" for key, twin in twins.items()), f"({condition})"])
+    matches = " AND ".join([*(f"{key} {equals} {twin}" for key, twin in twins.items()), f"({condition})"])
     return left.join(right.withColumnsRenamed(twins), F.expr(matches), how).drop(*twins.values())
 
 
@@ -119,7 +121,8 @@ def _deal_into_blocks(rows: DataFrame, crowded: DataFrame, keys: Sequence[str],
     block, which adaptive execution splits if need be.
     """
     content = ", ".join(f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
-    return rows.join(F.broadcast(crowded), list(keys), "left").selectExpr(
+    # A null key matches nothing, but its rows can still crowd a task.
+    return _join(rows, F.broadcast(crowded), keys, "true", "left", equals="<=>").selectExpr(
         *(f"`{name}`" for name in rows.columns),
         f"pmod(xxhash64({content}), coalesce(_{own}_blocks, 1)) AS _{own}_block",
         f"explode(sequence(0, coalesce(_{other}_blocks, 1) - 1)) AS _{other}_block",

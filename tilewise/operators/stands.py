@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from tilewise.functions import geometry
 from tilewise.functions.geometry import POINT, Point, block_offsets
-from tilewise.operators.counting import weighted_places
 from tilewise.operators.distance_join import planar_axes, points_without_neighbor, proximity_join, within
 from tilewise.operators.grid import OVERLAPPING_BLOCKS, SQUARE, Area, block_sums, tile_counts
 from tilewise.operators.nearest import with_nearest_distance
-from tilewise.runtime import aggregate, checkpoint, small_frame
+from tilewise.runtime import aggregate, checkpoint, checkpoint_measured, small_frame
 
 _STAND = Point.columns("stand_")
+_RIVAL = Point.columns("rival_")
 
 # The sketch behind a quantile misplaces it by at most one part in this many of the rows.
 _QUANTILE_ACCURACY = 2000
@@ -26,17 +26,33 @@ def stand_catchments(pickups: DataFrame, stands: DataFrame, distance: float) ->
 
     ``nearby`` pickups are within ``distance``. Each is ``assigned`` to its nearest stand, and to the
     lowest id among equally near ones; ``mean_distance`` is over those.
+
+    The nearest stand is the one that no rival beats. An anti-join finds it, which unlike a ranking does not
+    shuffle the pickups as long as the stands can be broadcast.
     """
-    places = aggregate(stands.groupBy(*POINT), "min(stand_id) AS first_id").toDF(*_STAND, "first_id")
+    places, size = checkpoint_measured(aggregate(stands.groupBy(*POINT), "min(stand_id)"))
     pairs = proximity_join(
-        weighted_places(pickups), places, planar_axes(POINT, _STAND, distance), within(POINT, _STAND, distance)
+        pickups.select(*POINT),
+        places.toDF(*_STAND, "first_id"),
+        planar_axes(POINT, _STAND, distance),
+        within(POINT, _STAND, distance),
+        right_bytes=size.bytes,
+    )
+    # Each pair goes on twice: as a claim that a rival can beat, and without a place, just to be counted.
+    claims = pairs.selectExpr(*_STAND, "first_id", "stack(2, x, y, NULL, NULL) AS (x, y)").selectExpr(
+        "*", f"{geometry.distance(POINT, _STAND)} AS away"
     )
-    away = geometry.distance(POINT, _STAND)
-    ranked = pairs.selectExpr(
-        "*", f"IF(row_number() OVER (PARTITION BY x, y ORDER BY {away}, first_id) = 1, weight, 0) AS won"
+    rival_away = geometry.distance(POINT, _RIVAL)
+    unbeaten = proximity_join(
+        claims,
+        places.toDF(*_RIVAL, "rival_id"),
+        planar_axes(POINT, _RIVAL, distance),
+        f"IF(rival_id < first_id, {rival_away} <= away, {rival_away} < away)",
+        "left_anti",
+        size.bytes,
     )
     totals = aggregate(
-        ranked.groupBy(*_STAND, "first_id"), "sum(weight) AS near", "sum(won) AS won", f"sum(won * {away}) AS travel"
+        unbeaten.groupBy(*_STAND, "first_id"), "count_if(x IS NULL) AS near", "count(x) AS won", "sum(away) AS travel"
     )
     return stands.join(totals.withColumnsRenamed(dict(zip(_STAND, POINT))), list(POINT), "left").selectExpr(
         "stand_id",

@@ -14,7 +14,7 @@ from tilewise.functions import clock, stats
 from tilewise.functions.clock import Period
 from tilewise.functions.geometry import BOUNDS, POINT, Point
 from tilewise.operators.counting import count_in_rectangles
-from tilewise.operators.grid import CELL, SQUARE, Area, Grid, assign_cells, square_counts
+from tilewise.operators.grid import CELL, SQUARE, Area, Grid, assign_cells
 from tilewise.operators.hotspots import hot_cells
 from tilewise.operators.ordering import count_at_or_above, top_rows
 from tilewise.operators.range_join import TiledRectangles
@@ -112,10 +112,14 @@ def zone_flows(rides: DataFrame, zones: DataFrame) -> DataFrame:
 
 def unzoned_pickups(pickups: DataFrame, zones: DataFrame, city: Area = Area()) -> DataFrame:
     """The squares with pickups that no zone covers, as ``(x, y, pickups, unzoned)``."""
-    in_city = pickups.where(city.holds(POINT)).select(*POINT)
-    missed = square_counts(TiledRectangles(zones.select(*BOUNDS).distinct()).uncovered(in_city), city)
-    totals = square_counts(in_city, city).withColumnRenamed("n", "pickups")
-    return totals.join(missed.withColumnRenamed("n", "unzoned"), list(SQUARE))
+    square_x, square_y = city.square_of(POINT)
+    # Each pickup goes on twice, once without a place. No zone covers that copy, so one scan gives both counts.
+    doubled = pickups.where(city.holds(POINT)).selectExpr(
+        f"{square_x} AS square_x", f"{square_y} AS square_y", "stack(2, x, y, NULL, NULL) AS (x, y)"
+    )
+    left = TiledRectangles(zones.select(*BOUNDS).distinct()).uncovered(doubled)
+    counts = aggregate(left.groupBy("square_x", "square_y"), "count_if(x IS NULL)", "count(x)")
+    return counts.toDF(*SQUARE, "pickups", "unzoned").where("unzoned > 0")
 
 
 def zone_daily_anomalies(pickups: DataFrame, zones: DataFrame, period: Period, history: int = 28) -> DataFrame:
