@@ -44,11 +44,12 @@ def proximity_join(
     condition: str,
     how: JoinType = "inner",
     right_bytes: int | None = None,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Join on an SQL ``condition`` that holds only for rows within reach on every axis.
 
     Each right row is copied to the tiles within its reach, so pass the smaller table as ``right``.
-    Its size is measured unless the caller already knows it.
+    Its size is measured unless the caller already knows it. Rows must also be equal in the columns ``by``.
     """
     right = right.where(is_finite(*(axis.right for axis in axes)))
     if right_bytes is None:
@@ -65,7 +66,7 @@ def proximity_join(
         extents.append(Extent(finite(f"{axis.right} - {reach}"), finite(f"{axis.right} + {reach}"), side))
     key = tile_key([axis.left for axis in axes], [extent.side for extent in extents])
     left = left.selectExpr("*", f"{key} AS _tile")
-    return join_on_tiles(left, explode_tiles(right, extents), right_bytes * most_copies, condition, how)
+    return join_on_tiles(left, explode_tiles(right, extents), right_bytes * most_copies, condition, how, by)
 
 
 def planar_axes(left: Point, right: Point, distance: float) -> list[Axis]:

@@ -50,12 +50,17 @@ def explode_tiles(frame: DataFrame, extents: Sequence[Extent], layer: str | None
 
 
 def join_on_tiles(
-    left: DataFrame, right: DataFrame, right_bytes: float, condition: str, how: JoinType = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    right_bytes: float,
+    condition: str,
+    how: JoinType = "inner",
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """:func:`balanced_join` on ``_tile``, which is then dropped."""
+    """:func:`balanced_join` on ``_tile``, which is then dropped, and on any columns ``by``."""
     if how == "inner" and right_bytes >= _MANY_PARTNERS_BYTES and fits_broadcast(left.sparkSession, right_bytes):
         left = spread(left)
-    return balanced_join(left, right, ["_tile"], right_bytes, condition, how).drop("_tile")
+    return balanced_join(left, right, ["_tile", *by], right_bytes, condition, how).drop("_tile")
 
 
 def _packed(indices: Sequence[str], layer: str | None) -> str:

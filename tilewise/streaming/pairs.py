@@ -21,6 +21,9 @@ _PAIRS = Table("pairs", "dropoff_line_id bigint, pickup_line_id bigint, wait_sec
 _NEW = Point.columns("new_")
 _SECONDS_PER_DAY = 86_400
 
+# A pickup's partners come before it in time, and a drop-off's after it.
+_TOWARDS_PARTNERS = "IF(is_pickup, -1, 1)"
+
 
 class DropoffPickupPairs(StreamJob):
     """Each drop-off with the pickups of other lines within ``distance`` and the next ``wait`` seconds.
@@ -46,18 +49,20 @@ class DropoffPickupPairs(StreamJob):
 
     def update(self, batch: DataFrame) -> list[Write]:
         new = self.store.unseen(_EVENTS, batch, "line_id")
-        # Two new events meet once: the drop-off looks for the pickup.
+        # Each new event seeks the other kind. Between two new events only the drop-off does, so they meet once.
         others = self._earlier_events_around(new).unionByName(new.where("is_pickup"))
+        seeking = new.selectExpr(
+            "NOT is_pickup AS is_pickup",
+            *(f"{name} AS new_{name}" for name in ("line_id", *POINT, "second")),
+            f"second + {_TOWARDS_PARTNERS} * {self._wait / 2}D AS middle",
+        )
         wait = "IF(is_pickup, second - new_second, new_second - second)"
         pairs = proximity_join(
             others,
-            new.toDF(*(f"new_{name}" for name in new.columns)),
-            [
-                *planar_axes(POINT, _NEW, self._distance),
-                Axis("second", f"(new_second + IF(new_is_pickup, -1, 1) * {self._wait / 2}D)", self._wait / 2),
-            ],
-            f"is_pickup != new_is_pickup AND line_id != new_line_id AND {wait} BETWEEN 0 AND {self._wait}"
-            f" AND {within(POINT, _NEW, self._distance)}",
+            seeking,
+            [*planar_axes(POINT, _NEW, self._distance), Axis("second", "middle", self._wait / 2)],
+            f"line_id != new_line_id AND {wait} BETWEEN 0 AND {self._wait} AND {within(POINT, _NEW, self._distance)}",
+            by=["is_pickup"],
         )
         named = pairs.selectExpr(
             "IF(is_pickup, new_line_id, line_id) AS dropoff_line_id",
@@ -72,7 +77,7 @@ class DropoffPickupPairs(StreamJob):
 
     def _earlier_events_around(self, new: DataFrame) -> DataFrame:
         """The stored events of just those days on which a new event can have a partner."""
-        furthest = _day_of(f"second + IF(is_pickup, -1, 1) * {self._wait}")
+        furthest = _day_of(f"second + {_TOWARDS_PARTNERS} * {self._wait}")
         wanted = new.selectExpr(f"explode(array(day, {furthest})) AS day")
         days, parts = wanted.selectExpr("collect_set(day)", _EVENTS.parts_sql).collect()[0]
         return self.store.read(_EVENTS, parts).where(f"day IN ({', '.join(map(str, days)) or 'NULL'})")
