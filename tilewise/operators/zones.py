@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tilewise.functions import clock, stats
 from tilewise.functions.clock import Period
-from tilewise.functions.geometry import BOUNDS, POINT, Point
-from tilewise.operators.counting import count_in_rectangles
+from tilewise.functions.geometry import BOUNDS, POINT, Box, Point, area, intersection
+from tilewise.operators.counting import count_in_rectangles, with_point_counts
 from tilewise.operators.grid import CELL, SQUARE, Area, Grid, assign_cells
 from tilewise.operators.hotspots import hot_cells
 from tilewise.operators.ordering import count_at_or_above, top_rows
@@ -159,6 +159,23 @@ def zone_getis_ord(pickups: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def zone_overlaps(pickups: DataFrame, zones: DataFrame) -> DataFrame:
+    """``(zone_a, zone_b, shared_area, shared_pickups)`` for each two zones that intersect, in text order.
+
+    These pickups count in both zones, which is why zone counts add up to more than there are pickups.
+    """
+    common = intersection(Box.columns("left_"), Box.columns("right_"))
+    pairs = tile_zones(zones).intersecting_pairs("rectangle")
+    overlaps = pairs.selectExpr(
+        "least(left_rectangle, right_rectangle) AS zone_a",
+        "greatest(left_rectangle, right_rectangle) AS zone_b",
+        *(f"{bound} AS {name}" for name, bound in zip(BOUNDS, common)),
+    )
+    return with_point_counts(checkpoint(overlaps), pickups).selectExpr(
+        "zone_a", "zone_b", f"{area(BOUNDS)} AS shared_area", "n AS shared_pickups"
+    )
+
+
 def hot_cell_zones(pickups: DataFrame, zones: DataFrame, grid: Grid = Grid(), k: int = 50) -> DataFrame:
     """For each of the ``k`` hottest cells, the ``pickups`` and ``share`` of it that lie in each zone."""
     hottest = hot_cells(pickups, grid, k).drop("gi_star")

@@ -53,6 +53,11 @@ def zone_getis_ord(spark: SparkSession, tables: str) -> DataFrame:
     return zones.zone_getis_ord(inputs.pickups(spark, tables), inputs.zones(spark, tables))
 
 
+def zone_overlaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Where the zone file counts demand twice: each two zones that intersect, with the pickups they share."""
+    return zones.zone_overlaps(inputs.pickups(spark, tables), inputs.zones(spark, tables))
+
+
 def hot_cell_zones(spark: SparkSession, tables: str) -> DataFrame:
     """The zones that the pickups of the 50 hottest cells lie in."""
     return zones.hot_cell_zones(inputs.timed_pickups(spark, tables), inputs.zones(spark, tables))

@@ -80,6 +80,20 @@ blocks AS (
 SELECT rectangle, pickups, neighbors, {gi_star("total", "neighbors", "size")} AS gi_star FROM blocks, moments
 """
 
+ZONE_OVERLAPS = f"""
+WITH {ZONED},
+touching AS (
+    SELECT p.rectangle AS zone_a, q.rectangle AS zone_b,
+           least(p.max_x, q.max_x) - greatest(p.min_x, q.min_x) AS width,
+           least(p.max_y, q.max_y) - greatest(p.min_y, q.min_y) AS height
+    FROM zone_list p JOIN zone_list q ON p.rectangle < q.rectangle WHERE width >= 0 AND height >= 0),
+in_both AS (
+    SELECT a.rectangle AS zone_a, b.rectangle AS zone_b, count(*) AS n
+    FROM zoned a JOIN zoned b USING (trip_id) GROUP BY 1, 2)
+SELECT zone_a, zone_b, width * height AS shared_area, coalesce(n, 0) AS shared_pickups
+FROM touching LEFT JOIN in_both USING (zone_a, zone_b)
+"""
+
 HOT_CELL_ZONES = f"""
 WITH {ZONED}, {cube()}
 SELECT position, c.x, c.y, c.z, rectangle, count(*) AS pickups, count(*) / n AS share
