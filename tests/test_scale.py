@@ -15,6 +15,7 @@ from tests.support import physical_plan, rectangles_frame
 from tilewise import runtime
 from tilewise.jobs.pickup_store import query_pickup_store, write_pickup_store
 from tilewise.plans import cells, demand, geometry, inputs, zones
+from tilewise.sources import files
 
 
 @pytest.fixture
@@ -105,6 +106,13 @@ def test_checkpoints_are_reliable(spark):
     assert runtime.scratch_folder(spark).startswith(runtime.shared_folder(spark))
 
 
+def test_a_temporary_folder_takes_nothing_else_with_it(spark):
+    kept = runtime.scratch_folder(spark)
+    with runtime.temporary_folder(spark) as folder:
+        files.publish_text(spark, folder, "note", "text")
+    assert files.exists(spark, kept) and not files.exists(spark, folder)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     chosen = []

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,18 +13,17 @@ from tilewise import cli
 from tilewise.jobs import archive, reports
 from tilewise.plans import inputs
 from tilewise.plans.inputs import JOIN_DISTANCE, QUERY_DISTANCE, QUERY_LOCATION, QUERY_RECTANGLE
-from tilewise.runtime import scratch_folder
+from tilewise.runtime import scratch_folder, temporary_folder
 from tilewise.sources.reports import read_count_report, read_ordered_csv, read_report_lines
 from tilewise.sources.tables import TRIP_FIELDS, read_table
 from tilewise.sources.text_files import TRIP_SEPARATOR, write_delimited, write_trip_lines
 
 
 class _Files:
-    """A scratch folder with tables as text files, and a place for the output."""
+    """Lays tables out as text files in a folder. Each method returns the path of its files."""
 
-    def __init__(self, spark: SparkSession, tables: str) -> None:
-        self._spark, self._tables, self._folder = spark, tables, scratch_folder(spark)
-        self.output = f"{self._folder}/output"
+    def __init__(self, spark: SparkSession, tables: str, folder: str) -> None:
+        self._spark, self._tables, self._folder = spark, tables, folder
 
     def geometry(self, table: str) -> str:
         rows = read_table(self._spark, self._tables, table)
@@ -41,24 +42,34 @@ class _Files:
         return write_delimited(rows, f"{self._folder}/archive", TRIP_FIELDS, TRIP_SEPARATOR, folders=["file"])
 
 
+@contextmanager
+def _file_job(spark: SparkSession, tables: str) -> Iterator[tuple[_Files, str]]:
+    """Input files that are removed as soon as the job has run, and an output path that outlasts them."""
+    with temporary_folder(spark) as folder:
+        yield _Files(spark, tables, folder), f"{scratch_folder(spark)}/output"
+
+
 def read_points(spark: SparkSession, tables: str) -> DataFrame:
     """The readable lines of a point file as coordinates."""
-    return tilewise.read_points(spark, _Files(spark, tables).geometry("points"), encoded=True)
+    path = _Files(spark, tables, scratch_folder(spark)).geometry("points")
+    return tilewise.read_points(spark, path, encoded=True)
 
 
 def read_rectangles(spark: SparkSession, tables: str) -> DataFrame:
     """The readable lines of a rectangle file with their ordered bounds."""
-    return tilewise.read_rectangles(spark, _Files(spark, tables).geometry("rectangles"), encoded=True)
+    path = _Files(spark, tables, scratch_folder(spark)).geometry("rectangles")
+    return tilewise.read_rectangles(spark, path, encoded=True)
 
 
 def read_trips(spark: SparkSession, tables: str) -> DataFrame:
     """The pickup time and place of the lines of a trip file that have a readable place."""
-    return tilewise.read_trips(spark, _Files(spark, tables).trips(), encoded=True).select("ts", "x", "y")
+    path = _Files(spark, tables, scratch_folder(spark)).trips()
+    return tilewise.read_trips(spark, path, encoded=True).select("ts", "x", "y")
 
 
 def write_count_report(spark: SparkSession, tables: str) -> DataFrame:
     """The two lines of a saved count report, for the range query."""
-    output = _Files(spark, tables).output
+    output = scratch_folder(spark)
     matches = tilewise.range_query(inputs.points(spark, tables), QUERY_RECTANGLE)
     tilewise.write_count_report(tilewise.count_matches(matches), "rangequery", output)
     return read_report_lines(spark, output)
@@ -66,7 +77,7 @@ def write_count_report(spark: SparkSession, tables: str) -> DataFrame:
 
 def write_ordered_csv(spark: SparkSession, tables: str) -> DataFrame:
     """The lines of a saved ordered report, for the zone counts."""
-    output = _Files(spark, tables).output
+    output = scratch_folder(spark)
     counts = tilewise.zone_counts(inputs.pickups(spark, tables), inputs.zones(spark, tables))
     tilewise.write_ordered_csv(counts, output, ["rectangle"])
     return read_report_lines(spark, output)
@@ -74,78 +85,78 @@ def write_ordered_csv(spark: SparkSession, tables: str) -> DataFrame:
 
 def range_query_report(spark: SparkSession, tables: str) -> DataFrame:
     """The saved count of a file's points in one rectangle."""
-    files = _Files(spark, tables)
-    reports.range_query_report(spark, files.geometry("points"), QUERY_RECTANGLE, files.output, encoded=True)
-    return read_count_report(spark, files.output)
+    with _file_job(spark, tables) as (files, output):
+        reports.range_query_report(spark, files.geometry("points"), QUERY_RECTANGLE, output, encoded=True)
+    return read_count_report(spark, output)
 
 
 def range_join_report(spark: SparkSession, tables: str) -> DataFrame:
     """The saved count of the pairs of a rectangle and a point in it, from two files."""
-    files = _Files(spark, tables)
-    reports.range_join_report(spark, files.geometry("points"), files.geometry("rectangles"), files.output, encoded=True)
-    return read_count_report(spark, files.output)
+    with _file_job(spark, tables) as (files, output):
+        reports.range_join_report(spark, files.geometry("points"), files.geometry("rectangles"), output, encoded=True)
+    return read_count_report(spark, output)
 
 
 def distance_query_report(spark: SparkSession, tables: str) -> DataFrame:
     """The saved count of a file's points within a degree of one location."""
-    files = _Files(spark, tables)
-    points = files.geometry("points")
-    reports.distance_query_report(spark, points, QUERY_LOCATION, QUERY_DISTANCE, files.output, encoded=True)
-    return read_count_report(spark, files.output)
+    with _file_job(spark, tables) as (files, output):
+        points = files.geometry("points")
+        reports.distance_query_report(spark, points, QUERY_LOCATION, QUERY_DISTANCE, output, encoded=True)
+    return read_count_report(spark, output)
 
 
 def distance_join_report(spark: SparkSession, tables: str) -> DataFrame:
     """The saved count of the ordered pairs of a file's points within 0.1 degrees."""
-    files = _Files(spark, tables)
-    points = files.geometry("points")
-    reports.distance_join_report(spark, points, points, JOIN_DISTANCE, files.output, encoded=True)
-    return read_count_report(spark, files.output)
+    with _file_job(spark, tables) as (files, output):
+        points = files.geometry("points")
+        reports.distance_join_report(spark, points, points, JOIN_DISTANCE, output, encoded=True)
+    return read_count_report(spark, output)
 
 
 def hot_zones(spark: SparkSession, tables: str) -> DataFrame:
     """The saved pickups per zone, in order of the zone text, from trip and zone files."""
-    files = _Files(spark, tables)
-    reports.hot_zones_report(spark, files.trips(), files.geometry("zones"), files.output, encoded=True)
-    return read_ordered_csv(spark, files.output, reports.HOT_ZONES_SCHEMA)
+    with _file_job(spark, tables) as (files, output):
+        reports.hot_zones_report(spark, files.trips(), files.geometry("zones"), output, encoded=True)
+    return read_ordered_csv(spark, output, reports.HOT_ZONES_SCHEMA)
 
 
 def hot_cells(spark: SparkSession, tables: str) -> DataFrame:
     """The saved 50 hottest cells, hottest first, from trip files."""
-    files = _Files(spark, tables)
-    reports.hot_cells_report(spark, files.trips(), files.output, encoded=True)
-    return read_ordered_csv(spark, files.output, reports.HOT_CELLS_SCHEMA)
+    with _file_job(spark, tables) as (files, output):
+        reports.hot_cells_report(spark, files.trips(), output, encoded=True)
+    return read_ordered_csv(spark, output, reports.HOT_CELLS_SCHEMA)
 
 
 def hot_cells_per_file(spark: SparkSession, tables: str) -> DataFrame:
     """The saved 50 hottest cells of each monthly trip file."""
-    files = _Files(spark, tables)
-    archive.hot_cells_per_file(spark, files.trip_archive(), files.output, encoded=True)
-    return archive.read_hot_cells_per_file(spark, files.output).selectExpr(
+    with _file_job(spark, tables) as (files, output):
+        archive.hot_cells_per_file(spark, files.trip_archive(), output, encoded=True)
+    return archive.read_hot_cells_per_file(spark, output).selectExpr(
         "string(unhex(substring_index(name, '=0x', -1))) AS source_file", "* EXCEPT (name)"
     )
 
 
 def spatial_queries_entry_point(spark: SparkSession, tables: str) -> DataFrame:
     """The reports of five range and distance tasks given on one command line."""
-    files = _Files(spark, tables)
-    points, rectangles, sites = map(files.geometry, ("points", "rectangles", "sites"))
-    tasks = [
-        *("rangequery", points, inputs.as_text(QUERY_RECTANGLE)),
-        *("RangeJoinQuery", points, rectangles),
-        *("distancequery", points, inputs.as_text(QUERY_LOCATION), str(QUERY_DISTANCE)),
-        *("DISTANCEJOINQUERY", points, points, str(JOIN_DISTANCE)),
-        *("distancejoinquery", points, sites, str(JOIN_DISTANCE)),
-    ]
-    outputs = cli.main(["--encoded", files.output, *tasks], spark)
+    with _file_job(spark, tables) as (files, prefix):
+        points, rectangles, sites = map(files.geometry, ("points", "rectangles", "sites"))
+        tasks = [
+            *("rangequery", points, inputs.as_text(QUERY_RECTANGLE)),
+            *("RangeJoinQuery", points, rectangles),
+            *("distancequery", points, inputs.as_text(QUERY_LOCATION), str(QUERY_DISTANCE)),
+            *("DISTANCEJOINQUERY", points, points, str(JOIN_DISTANCE)),
+            *("distancejoinquery", points, sites, str(JOIN_DISTANCE)),
+        ]
+        outputs = cli.main(["--encoded", prefix, *tasks], spark)
     return _by_task([read_count_report(spark, output) for output in outputs])
 
 
 def hotspot_entry_point(spark: SparkSession, tables: str) -> DataFrame:
     """The saved lines of a hot-zone and a hot-cell task given on one command line, over raw trip lines."""
-    files = _Files(spark, tables)
-    trips = files.trip_lines()
-    tasks = ["hotzoneanalysis", trips, files.geometry("zones"), "HotCellAnalysis", trips]
-    outputs = cli.main(["--encoded", files.output, *tasks], spark)
+    with _file_job(spark, tables) as (files, prefix):
+        trips = files.trip_lines()
+        tasks = ["hotzoneanalysis", trips, files.geometry("zones"), "HotCellAnalysis", trips]
+        outputs = cli.main(["--encoded", prefix, *tasks], spark)
     return _by_task([read_report_lines(spark, output) for output in outputs])
 
 

@@ -2,62 +2,65 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tilewise.plans import inputs
-from tilewise.runtime import scratch_folder
+from tilewise.runtime import scratch_folder, temporary_folder
 from tilewise.sources.deliveries import as_stream
 from tilewise.sources.tables import read_table
 from tilewise.streaming.crossings import RectangleCrossings
 from tilewise.streaming.demand import BusySpells, HotCells, StandAlerts, ZoneHourlyCounts
+from tilewise.streaming.job import StreamJob
 from tilewise.streaming.loading import TripLoader
 from tilewise.streaming.pairs import DropoffPickupPairs
 
-
-def _replayed(spark: SparkSession, tables: str, name: str, *columns: str) -> DataFrame:
-    log = read_table(spark, tables, name).select(*columns or "*")
-    return as_stream(log, f"{scratch_folder(spark)}/inbox", inputs.DELIVERIES)
+_PICKUP_FIELDS = ("pickup_time", "pickup_point")
 
 
-def _pickup_stream(spark: SparkSession, tables: str) -> DataFrame:
-    return _replayed(spark, tables, "trips", "pickup_time", "pickup_point")
+def _replay(job: StreamJob, tables: str, name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+    spark = job.store.spark
+    with temporary_folder(spark) as folder:
+        log = read_table(spark, tables, name).select(*columns)
+        return job.catch_up(as_stream(log, f"{folder}/inbox", inputs.DELIVERIES))
 
 
 def stream_load_trips(spark: SparkSession, tables: str) -> DataFrame:
     """Every good trip line exactly once, with late arrivals marked."""
-    return TripLoader(spark, scratch_folder(spark)).catch_up(_replayed(spark, tables, "trip_lines"))
+    return _replay(TripLoader(spark, scratch_folder(spark)), tables, "trip_lines")
 
 
 def stream_zone_hourly_counts(spark: SparkSession, tables: str) -> DataFrame:
     """The pickups of each zone and hour."""
     job = ZoneHourlyCounts(spark, scratch_folder(spark), inputs.zones(spark, tables))
-    return job.catch_up(_pickup_stream(spark, tables))
+    return _replay(job, tables, "trips", _PICKUP_FIELDS)
 
 
 def stream_hot_cells(spark: SparkSession, tables: str) -> DataFrame:
     """The last published list of the 50 hottest cells."""
-    return HotCells(spark, scratch_folder(spark)).catch_up(_pickup_stream(spark, tables))
+    return _replay(HotCells(spark, scratch_folder(spark)), tables, "trips", _PICKUP_FIELDS)
 
 
 def stream_stand_alerts(spark: SparkSession, tables: str) -> DataFrame:
     """The sliding hours in which a stand had three or more pickups within 0.002 degrees."""
     job = StandAlerts(spark, scratch_folder(spark), inputs.stands(spark, tables), distance=0.002, threshold=3)
-    return job.catch_up(_pickup_stream(spark, tables))
+    return _replay(job, tables, "trips", _PICKUP_FIELDS)
 
 
 def stream_busy_spells(spark: SparkSession, tables: str) -> DataFrame:
     """The spells in which a square never went more than ten minutes without a pickup."""
-    return BusySpells(spark, scratch_folder(spark), gap=600).catch_up(_pickup_stream(spark, tables))
+    return _replay(BusySpells(spark, scratch_folder(spark), gap=600), tables, "trips", _PICKUP_FIELDS)
 
 
 def stream_dropoff_pickup_pairs(spark: SparkSession, tables: str) -> DataFrame:
     """Each drop-off with the pickups within 0.001 degrees in the next five minutes."""
     job = DropoffPickupPairs(spark, scratch_folder(spark), distance=0.001, wait=300)
-    return job.catch_up(_replayed(spark, tables, "trip_lines"))
+    return _replay(job, tables, "trip_lines")
 
 
 def stream_rectangle_crossings(spark: SparkSession, tables: str) -> DataFrame:
     """Every time a change took a point into or out of a rectangle."""
     points, rectangles = inputs.points(spark, tables), inputs.rectangles(spark, tables)
     job = RectangleCrossings(spark, scratch_folder(spark), points, rectangles)
-    return job.catch_up(_replayed(spark, tables, "point_changes"))
+    return _replay(job, tables, "point_changes")

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import sys
 import tempfile
-import uuid
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -49,9 +49,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder on shared storage that lasts until the application ends."""
-    folder = f"{shared_folder(spark)}/tilewise-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, folder)
-    return folder
+    return files.new_folder(spark, shared_folder(spark))
+
+
+def temporary_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder on shared storage that lasts for a ``with`` block."""
+    return files.temporary_folder(spark, shared_folder(spark))
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -65,9 +67,22 @@ def publish_text(spark: SparkSession, folder: str, name: str, content: str) -> N
         raise FileExistsError(f"{folder}/{name} was written by another job")
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Make a new folder that is removed when this Spark application ends."""
+def new_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a fresh name, which is removed when this Spark application ends."""
+    path = f"{parent}/tilewise-{uuid.uuid4().hex}"
     system, location = _locate(spark, path)
     if system.exists(location) or not system.mkdirs(location):
         raise FileExistsError(f"cannot make the new folder {path}")
     system.deleteOnExit(location)
+    return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A :func:`new_folder` that is removed already at the end of the ``with`` block."""
+    made_here = new_folder(spark, parent)
+    try:
+        yield made_here
+    finally:
+        system, location = _locate(spark, made_here)
+        system.delete(location, True)
