@@ -83,7 +83,7 @@ def test_round_trip_of_a_corpus_encodes_once(spark, ranks, medium_tables):
         digests = (hashlib.sha256(value.encode()).hexdigest() for value in (",".join(map(str, ids)), text))
         expected[id_, len(ids), *digests] += 1
     result = queries.byte_bpe_round_trip(spark, medium_tables)
-    assert physical_plan(result).count("over_slices(") == 2
+    assert physical_plan(result).count("over_slices(") == 1
     assert bag(result) == expected
 
 

@@ -16,7 +16,7 @@ from tilewise.runtime import send_with_tasks
 TEXT = "coalesce(make_valid_utf8(CAST(text AS STRING)), '')"
 
 # Work arrays are some tens of times as large as the text that they describe.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 send_with_tasks(__name__)
 
@@ -35,6 +35,7 @@ def sliced_column(
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from function(piece for batch in batches for piece in slices(batch, slice_size))
+        release_memory()
 
     return F.arrow_udf(over_slices, result_type).asNondeterministic()(F.expr(source))
 
@@ -48,6 +49,12 @@ def slices(values: pa.Array, size: int) -> Iterator[pa.Array]:
         yield values[start:stop]
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps idle workers, which would each hold on to their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all the texts in a row, and the ``len(texts) + 1`` offsets that bound them."""
     texts = texts.cast(pa.large_binary())

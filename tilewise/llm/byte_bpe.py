@@ -19,8 +19,10 @@ import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tilewise.llm.batches import raw_bytes, sliced_column, slices
+from tilewise.llm.batches import raw_bytes, release_memory, sliced_column, slices
+from tilewise.llm.rows import PACKED, unpack
 from tilewise.runtime import send_with_tasks, spread
 
 # How GPT-2 and its relatives split a text into words before merging.
@@ -29,8 +31,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The text that one replay covers. The more it is, the more words repeat, and the more memory a task needs.
 REPLAY_BYTES = 16 << 20
 
-# Words exist as Python strings for only so much text at a time.
+# Words exist as Python strings for only so much text at a time, and so many ids are decoded at a time.
 _SPLIT_BYTES = 256 << 10
+_DECODED_IDS = 500_000
 
 # Stands for no token, and for the rank of a pair that does not merge.
 _NONE = np.iinfo(np.int32).max
@@ -49,17 +52,31 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
 
     Each match of ``pattern`` is encoded by itself. Of two pairs with the same rank the left one merges first.
     """
-    if any(bytes([byte]) not in ranks for byte in range(256)):
-        raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-    tables = docs.sparkSession.sparkContext.broadcast((_tokens_by_id(ranks), *_pair_ranks(ranks)))
-    ids = sliced_column(partial(_encode, tables=tables, pattern=pattern), "array<int>", slice_size=REPLAY_BYTES)
-    return spread(docs).withColumn("token_ids", ids)
+    function = partial(_encode, tables=_merge_tables(docs, ranks), pattern=pattern)
+    return spread(docs).withColumn("token_ids", sliced_column(function, "array<int>", slice_size=REPLAY_BYTES))
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Add ``decoded``, the bytes that ``token_ids`` spell; null if the list is null or has an unknown or null id."""
     tokens = encoded.sparkSession.sparkContext.broadcast(_tokens_by_id(ranks))
-    return encoded.withColumn("decoded", sliced_column(partial(_decode, tokens=tokens), "binary", "token_ids", 1 << 19))
+
+    def spell_all(lists: Iterator[pa.ListArray]) -> Iterator[pa.Array]:
+        return (_spell(id_lists, tokens.value) for id_lists in lists)
+
+    return encoded.withColumn("decoded", sliced_column(spell_all, "binary", "token_ids", _DECODED_IDS))
+
+
+def round_trip(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, with one Python worker for each task instead of two."""
+    tables = _merge_tables(docs, ranks)
+
+    def there_and_back(blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for id_lists in _encode(blocks, tables, pattern):
+            yield pa.StructArray.from_arrays([id_lists, _spell(id_lists, tables.value[0])], ["token_ids", "decoded"])
+
+    both = sliced_column(there_and_back, "struct<token_ids: array<int>, decoded: binary>", slice_size=REPLAY_BYTES)
+    packed = spread(docs).select(F.expr(PACKED), both.alias("result"))
+    return unpack(packed, token_ids="result.token_ids", decoded="result.decoded")
 
 
 class _Replay:
@@ -141,6 +158,12 @@ class _Replay:
         return np.where(self.pairs[found] == wanted, self.pair_ranks[found], _NONE)
 
 
+def _merge_tables(docs: DataFrame, ranks: dict[bytes, int]) -> Broadcast:
+    if any(bytes([byte]) not in ranks for byte in range(256)):
+        raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
+    return docs.sparkSession.sparkContext.broadcast((_tokens_by_id(ranks), *_pair_ranks(ranks)))
+
+
 def _tokens_by_id(ranks: dict[bytes, int]) -> pa.Array:
     by_id = {rank: token for token, rank in ranks.items()}
     return pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
@@ -159,26 +182,36 @@ def _pair_ranks(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
     return np.array(pairs, np.int64), np.array([merges[pair] for pair in pairs], np.int32)
 
 
-def _encode(blocks: Iterator[pa.Array], tables: Broadcast, pattern: str) -> Iterator[pa.Array]:
-    tokens, pairs, pair_ranks = tables.value
-    byte_ids = pc.index_in(pa.array([bytes([byte]) for byte in range(256)]), tokens).to_numpy()
-    split = regex.compile(pattern).findall
+def _encode(blocks: Iterator[pa.Array], tables: Broadcast, pattern: str) -> Iterator[pa.ListArray]:
     for block in blocks:
-        parts = [
-            pa.array([split(text) for text in texts.to_pylist()], pa.list_(pa.binary()))
-            for texts in slices(block, _SPLIT_BYTES)
-        ]
-        words = pa.chunked_array([part.values for part in parts]).dictionary_encode().combine_chunks()
-        word_offsets = [part.offsets for part in parts]
-        del parts
-        data, offsets = raw_bytes(words.dictionary)
-        initial = byte_ids[data]
-        word_ids = _with_whole_words(_Replay(initial, offsets, pairs, pair_ranks).run(), words.dictionary, tokens)
-        start = 0
-        for bounds in word_offsets:
-            ids = word_ids.take(words.indices.slice(start, bounds[-1].as_py()))
-            start += len(ids)
-            yield pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
+        yield from _encode_block(block, pattern, *tables.value)
+        release_memory()
+
+
+def _encode_block(
+    block: pa.Array, pattern: str, tokens: pa.Array, pairs: np.ndarray, pair_ranks: np.ndarray
+) -> Iterator[pa.ListArray]:
+    words, word_offsets = _split(block, pattern)
+    release_memory()
+    data, offsets = raw_bytes(words.dictionary)
+    byte_ids = pc.index_in(pa.array([bytes([byte]) for byte in range(256)]), tokens).to_numpy()
+    word_ids = _with_whole_words(_Replay(byte_ids[data], offsets, pairs, pair_ranks).run(), words.dictionary, tokens)
+    start = 0
+    for bounds in word_offsets:
+        ids = word_ids.take(words.indices.slice(start, bounds[-1].as_py()))
+        start += len(ids)
+        yield pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
+
+
+def _split(block: pa.Array, pattern: str) -> tuple[pa.DictionaryArray, list[pa.Array]]:
+    """All the words of a block and, for each slice of it, the offsets at which its texts' words start."""
+    find_words = regex.compile(pattern).findall
+    parts = [
+        pa.array([find_words(text) for text in texts.to_pylist()], pa.list_(pa.binary()))
+        for texts in slices(block, _SPLIT_BYTES)
+    ]
+    words = pa.chunked_array([part.values for part in parts]).dictionary_encode().combine_chunks()
+    return words, [part.offsets for part in parts]
 
 
 def _with_whole_words(merged: pa.ListArray, words: pa.Array, tokens: pa.Array) -> pa.ListArray:
@@ -187,9 +220,8 @@ def _with_whole_words(merged: pa.ListArray, words: pa.Array, tokens: pa.Array) -
     return pc.if_else(whole.is_valid(), pa.ListArray.from_arrays(np.arange(len(words) + 1), whole), merged)
 
 
-def _decode(lists: Iterator[pa.ListArray], tokens: Broadcast) -> Iterator[pa.Array]:
-    for id_lists in lists:
-        ids = id_lists.flatten().fill_null(-1).to_numpy()
-        pieces = tokens.value.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens.value))))
-        offsets = np.concatenate([[0], np.cumsum(id_lists.value_lengths().fill_null(0).to_numpy())])
-        yield pc.binary_join(pa.ListArray.from_arrays(offsets, pieces, mask=id_lists.is_null()), b"")
+def _spell(id_lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    ids = id_lists.flatten().fill_null(-1).to_numpy()
+    pieces = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
+    offsets = np.concatenate([[0], np.cumsum(id_lists.value_lengths().fill_null(0).to_numpy())])
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, pieces, mask=id_lists.is_null()), b"")

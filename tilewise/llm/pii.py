@@ -12,9 +12,9 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tilewise.llm.feistel import let, permute
+from tilewise.llm.rows import PACKED, unpack
 from tilewise.runtime import spread
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
@@ -74,18 +74,16 @@ def pseudonymize(docs: DataFrame, key: bytes, kinds: tuple[str, ...] | None = No
     )
     pieces = "zip_with(found, outcomes, (value, outcome) -> coalesce(outcome.pseudonym, value))"
     rewritten = _weave(f"split(source, r'{pattern}', -1)", pieces)
-    return (
+    judged = (
         spread(docs)
-        .selectExpr("struct(*) AS document", "string(text) AS source")
+        .selectExpr(PACKED, "string(text) AS source")
         .selectExpr("*", f"regexp_extract_all(coalesce(source, ''), r'{pattern}', 0) AS found")
         .selectExpr("*", f"transform(found, value -> CASE {cases} END) AS outcomes")
-        .select(
-            F.col("document")
-            .withField("text", F.expr(f"IF(size(found) = 0, source, {rewritten})"))
-            .withField("pii", F.expr("filter(outcomes, outcome -> outcome.pseudonym IS NOT NULL)"))
-            .alias("document")
-        )
-        .select("document.*")
+    )
+    return unpack(
+        judged,
+        text=f"IF(size(found) = 0, source, {rewritten})",
+        pii="filter(outcomes, outcome -> outcome.pseudonym IS NOT NULL)",
     )
 
 

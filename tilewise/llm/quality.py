@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tilewise.functions.geometry import double
 from tilewise.llm.batches import count_pairs, sliced_column, split_words
-from tilewise.llm.rows import agreed_labels
+from tilewise.llm.rows import PACKED, agreed_labels, unpack
 from tilewise.operators.balanced_join import attach
 from tilewise.runtime import aggregate, send_with_tasks, spread
 
@@ -62,7 +62,7 @@ class Gaussian:
     def log_density(self) -> str:
         """SQL for the log density of ``features`` times the class's size, up to a constant that classes share.
 
-        With the covariance factored as L Lᵀ, the squared Mahalanobis distance is the squared length of L⁻¹(x - mean).
+        With the covariance factored as L Lᵀ, the Mahalanobis distance is the length of L⁻¹(x - mean).
         """
         whitening = np.linalg.inv(self.cholesky)
         axes = (
@@ -129,8 +129,8 @@ def fit_quality(
 
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
     """The documents that score at least ``threshold``, with exactly the columns that they came with."""
-    scored = model.score(with_features(docs.selectExpr("struct(*) AS document", "text")))
-    return scored.where(F.col("score") >= threshold).select("document.*")
+    scored = model.score(with_features(docs.selectExpr(PACKED, "text")))
+    return unpack(scored.where(F.col("score") >= threshold))
 
 
 def _features(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:

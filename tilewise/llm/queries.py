@@ -98,7 +98,7 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def encode_and_digest(docs: DataFrame) -> DataFrame:
     """The documents' ``token_ids``, with their number, their SHA-256, and that of the bytes they decode to."""
     ranks = byte_bpe.read_ranks(tokenizer_file(BYTE_RANKS))
-    return byte_bpe.decode(byte_bpe.encode(docs.select("doc_id", "text"), ranks).drop("text"), ranks).selectExpr(
+    return byte_bpe.round_trip(docs.select("doc_id", "text"), ranks).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(token_ids, ','), 256) AS ids_sha256",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tilewise.operators.balanced_join import JoinType, balanced_join
 from tilewise.runtime import aggregate, checkpoint_measured
@@ -10,15 +11,26 @@ from tilewise.runtime import aggregate, checkpoint_measured
 # Tells documents apart even if ids are null or repeated. Keys sort by id, with null ids last.
 ROW_KEY = "named_struct('unnamed', doc_id IS NULL, 'doc_id', doc_id, 'text_hash', xxhash64(text))"
 
+# A whole row as one column, beside which working columns cannot clash with the row's own.
+PACKED = "struct(*) AS document"
+
+
+def unpack(packed: DataFrame, **results: str) -> DataFrame:
+    """The columns of a ``PACKED`` row and the named SQL expressions, which replace columns of the same name."""
+    document = F.col("document")
+    for name, sql in results.items():
+        document = document.withField(name, F.expr(sql))
+    return packed.select(document.alias("document")).select("document.*")
+
 
 def without_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents whose ``ROW_KEY`` is not in the column ``row_key``, with their columns unchanged."""
-    return _join_keys(docs, keys, "left_anti").select("document.*")
+    return unpack(_join_keys(docs, keys, "left_anti"))
 
 
 def one_row_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One document for each ``ROW_KEY`` in the column ``row_key``."""
-    return _join_keys(docs, keys, "inner").dropDuplicates(["row_key"]).select("document.*")
+    return unpack(_join_keys(docs, keys, "inner").dropDuplicates(["row_key"]))
 
 
 def agreed_labels(labels: DataFrame, column: str) -> DataFrame:
@@ -30,5 +42,5 @@ def agreed_labels(labels: DataFrame, column: str) -> DataFrame:
 
 def _join_keys(docs: DataFrame, keys: DataFrame, how: JoinType) -> DataFrame:
     keys, size = checkpoint_measured(keys.select("row_key").distinct())
-    packed = docs.selectExpr("struct(*) AS document", f"{ROW_KEY} AS row_key")
+    packed = docs.selectExpr(PACKED, f"{ROW_KEY} AS row_key")
     return balanced_join(packed, keys, ["row_key"], size.bytes, how=how)

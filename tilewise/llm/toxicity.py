@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilewise.functions.geometry import double
-from tilewise.llm.batches import SLICE_BYTES, TEXT, count_pairs, sliced_column, slices, split_words
+from tilewise.llm.batches import SLICE_BYTES, TEXT, count_pairs, release_memory, sliced_column, slices, split_words
 from tilewise.llm.block_max import BlockMaxIndex
-from tilewise.llm.rows import agreed_labels
+from tilewise.llm.rows import PACKED, agreed_labels, unpack
 from tilewise.runtime import aggregate, checkpoint, checkpoint_measured, send_with_tasks, spread
 
 # A word's stems are its first so many letters, and are written with a star.
@@ -58,16 +58,12 @@ class ToxicityModel:
         one, has no neighbours and scores about the rate at which such examples were toxic.
         """
         verdict = sliced_column(partial(_judge_texts, tables=self.tables, k=self.neighbors), _VERDICT)
-        judged = spread(docs).select(F.struct("*").alias("document"), verdict.alias("verdict"))
-        judged = judged.selectExpr("document", "verdict.*")
-        evidence = "transform(ids, (id, i) -> struct(id AS doc_id, labels[i] AS label, cosines[i] AS cosine))"
-        return judged.select(
-            F.col("document")
-            .withField("score", F.expr(f"1 / (1 + exp(-{double(self.slope)} * vote - {double(self.intercept)}))"))
-            .withField("terms", F.col("terms"))
-            .withField("evidence", F.expr(evidence))
-            .alias("document")
-        ).select("document.*")
+        return unpack(
+            spread(docs).select(F.expr(PACKED), verdict.alias("verdict")).select("document", "verdict.*"),
+            score=f"1 / (1 + exp(-{double(self.slope)} * vote - {double(self.intercept)}))",
+            terms="terms",
+            evidence="transform(ids, (id, i) -> struct(id AS doc_id, labels[i] AS label, cosines[i] AS cosine))",
+        )
 
 
 def fit_toxicity(
@@ -222,6 +218,7 @@ def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
             labels = labels[len(texts) :]
             yield pa.record_batch({"term": encoded.dictionary, "toxic": toxic, "harmless": harmless})
+    release_memory()
 
 
 def _term_entries(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
