@@ -105,20 +105,12 @@ def _components(docs: DataFrame, shingle_words: int, max_distance: int, segments
 
 
 def _cells_within(fingerprints: DataFrame, radius: int, segments: int) -> DataFrame:
-    """``(fingerprint, cell)`` for the grid cells within a Manhattan radius of the fingerprint's own.
-
-    A cell is one number, in which each segment's bits hold that segment's count.
-    """
+    """``(fingerprint, cell)`` for the grid cells within a Manhattan radius of the fingerprint's own."""
     bits = 64 // segments
-    mask = f"{(1 << bits) - 1}L"
-    own_cell = " | ".join(
-        f"shiftleft(bigint(bit_count(shiftright(fingerprint, {shift}) & {mask})), {shift})"
-        for shift in range(0, 64, bits)
-    )
-    cells = fingerprints.selectExpr("fingerprint", f"{own_cell} AS cell", "-1 AS move")
+    cells = fingerprints.selectExpr("fingerprint", f"{_segment_counts(bits)} AS cell", "-1 AS move")
     # Move -1 stays, move 2s lowers segment s, and move 2s + 1 raises it. A walk takes its moves in ascending order.
     shift = f"int(move DIV 2 * {bits})"
-    count = f"(shiftright(cell, {shift}) & {mask})"
+    count = f"(shiftright(cell, {shift}) & {(1 << bits) - 1}L)"
     moved = f"({count} + IF(move < 0, 0, move % 2 * 2 - 1))"
     for _ in range(radius):
         cells = (
@@ -129,6 +121,25 @@ def _cells_within(fingerprints: DataFrame, radius: int, segments: int) -> DataFr
     return cells.drop("move")
 
 
+def _segment_counts(bits: int) -> str:
+    """SQL for a fingerprint's cell: one number, in which each segment's bits hold that segment's count of ones.
+
+    All segments are counted at once, by adding neighbouring fields of doubling width. The first addition is spelled
+    as a half adder, because its carry may reach the sign bit.
+    """
+
+    def halves(value: str, width: int) -> tuple[str, str]:
+        every_other_field = (2**64 - 1) // (2**width + 1)
+        return f"({value} & {every_other_field}L)", f"(shiftright({value}, {width}) & {every_other_field}L)"
+
+    low, high = halves("fingerprint", 1)
+    counts = f"(({low} ^ {high}) | shiftleft({low} & {high}, 1))"
+    for width in (2, 4, 8, 16):
+        if width < bits:
+            counts = f"({' + '.join(halves(counts, width))})"
+    return counts
+
+
 def _fingerprints(slices: Iterator[pa.Array], shingle_words: int) -> Iterator[pa.Array]:
     for texts in slices:
         yield pa.array([_fingerprint(text, shingle_words) for text in texts.cast(pa.binary()).to_pylist()], pa.int64())
