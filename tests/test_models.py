@@ -89,6 +89,21 @@ def test_pickup_mixture(spark, tables):
     np.testing.assert_allclose(scored.log_density, density[scored.point_id], atol=1e-6)
 
 
+def test_the_mixture_is_a_fixed_point_of_em_on_the_raw_points(spark):
+    draw = np.random.default_rng(3)
+    blobs = [draw.normal(mean, scale, (4000, 2)) for mean, scale in (((0, 0), 0.002), ((0.02, 0), (0.01, 0.003)))]
+    places = np.vstack([*blobs, blobs[1][:2000], np.tile([0.05, 0.05], (500, 1))])
+    parts = fit_mixture(points_frame(spark, places), 3, tolerance=1e-9).collect()
+    means = np.array([[part.mean_x, part.mean_y] for part in parts])
+    covariances = np.array([[[part.var_x, part.cov_xy], [part.cov_xy, part.var_y]] for part in parts])
+    terms = np.array([np.log(part.weight) + log_normal(places, *own) for part, *own in zip(parts, means, covariances)])
+    for part, mean, covariance, owned in zip(parts, means, covariances, np.exp(terms - np.logaddexp.reduce(terms))):
+        assert owned.mean() == pytest.approx(part.weight, rel=1e-4)
+        np.testing.assert_allclose(np.average(places, axis=0, weights=owned), mean, atol=1e-6)
+        variances = np.linalg.eigvalsh(np.cov(places.T, aweights=owned, bias=True))
+        np.testing.assert_allclose(np.maximum(variances, 1e-6), np.linalg.eigvalsh(covariance), rtol=2e-4)
+
+
 def test_a_mixture_does_not_collapse_on_one_place(spark):
     places = np.tile([-73.9, 40.7], (50, 1))
     assert np.isfinite(checked_log_density(fit_mixture(points_frame(spark, places), 8), places)).all()

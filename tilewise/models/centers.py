@@ -1,7 +1,7 @@
-"""Demand centres by k-means.
+"""Demand centres by k-means on every distinct place, weighted by its rows.
 
-MLlib's seeding ignores row weights, which would spread centres evenly over a raster and miss the
-crowds. So centres are seeded from a bounded weighted sample, and Spark runs Lloyd's iteration from there.
+MLlib's seeding ignores row weights, and would miss the crowds. So the centres are seeded by a weighted k-means||
+(Bahmani and others, 2012). Each of its draws, and each step of Lloyd's iteration, is a Spark pass over all places.
 """
 
 from __future__ import annotations
@@ -13,34 +13,23 @@ from pyspark.sql import functions as F
 from tilewise.functions.geometry import POINT, Point, double, squared_distance
 from tilewise.functions.stats import uniform
 from tilewise.operators.counting import weighted_places
-from tilewise.runtime import aggregate, checkpoint, checkpoint_measured, small_frame
+from tilewise.runtime import aggregate, checkpoint, small_frame
 
 SCHEMA = "center_id int, x double, y double, pickups bigint, sse double"
 
-# Points are merged on a raster of about 50 metres, far finer than any centre's territory.
-SUMMARY_SIDE = 0.0005
-
-SAMPLE_ROWS = 5000
-_FEWEST_TILES = 500
-_SEEDING_TRIES = 8
-_SAMPLE_ITERATIONS = 30
+# Seeding draws twice k candidates in each of these passes.
+_SEEDING_PASSES = 3
 
 # Lloyd's iteration ends when another step would lower the squared distances by less than this share.
 _TOLERANCE = 0.005
-_MAX_ITERATIONS = 100
 
+# With a formula for each of more centres than this, the generated method is too long for the JVM to compile.
+_MAX_UNROLLED_CENTERS = 24
 
-def fit_centers(points: DataFrame, k: int, seed: int = 0) -> DataFrame:
-    """Up to ``k`` distinct centres, numbered by x and y, with the exact ``pickups`` and ``sse`` of each.
 
-    The iteration first converges on the merged points, so the full table is usually read just once more.
-    """
-    summary = summarize(points)
-    centers = seed_centers(*weighted_sample(summary, seed), k, seed)
-    if not len(centers):
-        return small_frame(points.sparkSession, [], SCHEMA)
-    centers, _ = _converge(summary, centers)
-    centers, totals = _converge(points.selectExpr(*POINT, "1L AS weight"), centers)
+def fit_centers(points: DataFrame, k: int, seed: int = 0) -> DataFrame:
+    """Up to ``k`` distinct centres, numbered by x and y, with the exact ``pickups`` and ``sse`` of each."""
+    centers, totals = k_means(checkpoint(weighted_places(points)), k, seed)
     rows = [(number, x, y, int(n), sse) for number, ((x, y), (n, sse)) in enumerate(zip(centers, totals), 1)]
     return small_frame(points.sparkSession, rows, SCHEMA)
 
@@ -51,70 +40,69 @@ def assign_centers(points: DataFrame, model: DataFrame) -> DataFrame:
     return _with_nearest(points, centers).drop("_squared")
 
 
-def summarize(points: DataFrame) -> DataFrame:
-    """Weighted points ``(x, y, weight)``: the means of raster tiles or, if those are few, the places."""
-    tiles = points.groupBy(*(F.expr(f"floor({axis} / {double(SUMMARY_SIDE)})") for axis in POINT))
-    merged = aggregate(tiles, "avg(x) AS x", "avg(y) AS y", "count(*) AS weight").select(*POINT, "weight")
-    summary, found = checkpoint_measured(merged)
-    return summary if found.rows >= _FEWEST_TILES else checkpoint(weighted_places(points))
-
-
-def weighted_sample(summary: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places and unbiased weights of a priority sample (Duffield, Lund and Thorup, 2007)."""
-    lot = uniform("round(x, 9)", "round(y, 9)", str(seed))
-    ranked = summary.selectExpr(*POINT, "double(weight) AS weight", f"weight / (1 - {lot}) AS priority")
-    drawn = ranked.orderBy(F.desc("priority"), *POINT).limit(SAMPLE_ROWS + 1).toArrow()
-    x, y, weight, priority = (column.to_numpy() for column in drawn.columns)
-    threshold = priority[SAMPLE_ROWS] if len(priority) > SAMPLE_ROWS else 0
-    return np.column_stack([x, y])[:SAMPLE_ROWS], np.maximum(weight, threshold)[:SAMPLE_ROWS]
-
-
-def seed_centers(places: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """Greedy k-means++ and then Lloyd's iteration, on a sample."""
-    if len(places) <= k:
-        return places
-    generator = np.random.default_rng(seed)
-
-    def squared_to(centers: np.ndarray) -> np.ndarray:
-        return (places[:, :1] - centers[:, 0]) ** 2 + (places[:, 1:] - centers[:, 1]) ** 2
-
-    centers = places[[weights.argmax()]]
-    nearest = squared_to(centers)[:, 0]
-    while len(centers) < k and nearest.any():
-        tries = places[generator.choice(len(places), _SEEDING_TRIES, p=weights * nearest / (weights @ nearest))]
-        outcomes = np.minimum(nearest[:, None], squared_to(tries))
-        best = (weights @ outcomes).argmin()
-        centers, nearest = np.vstack([centers, tries[best]]), outcomes[:, best]
-    for _ in range(_SAMPLE_ITERATIONS):
-        owner = squared_to(centers).argmin(axis=1)
-        for center in np.unique(owner):
-            centers[center] = np.average(places[owner == center], axis=0, weights=weights[owner == center])
-    return centers
-
-
-def _converge(points: DataFrame, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lloyd's iteration on weighted points: the sorted centres, and the weight and ``sse`` of each."""
-    for _ in range(_MAX_ITERATIONS):
-        current = np.unique(centers, axis=0)
-        own = [f"element_at(array({', '.join(map(double, axis))}), center_id)" for axis in current.T]
-        sums = aggregate(
-            _with_nearest(points, current).groupBy("center_id"),
-            "sum(weight)",
-            "sum(weight * _squared)",
-            *(f"sum(weight * ({axis} - {center})) / sum(weight)" for axis, center in zip(POINT, own)),
-        )
-        totals = np.zeros((len(current), 4))
-        for center_id, *values in sums.collect():
-            totals[center_id - 1] = values
-        weight, sse, shift = totals[:, 0], totals[:, 1], totals[:, 2:]
-        if weight @ (shift**2).sum(axis=1) <= _TOLERANCE * sse.sum():
-            break
-        centers = current + shift
-    return current, totals[:, :2]
+def k_means(places: DataFrame, k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted centres of distinct weighted places, and the weight and ``sse`` of each.
+
+    There is no limit on the steps: each lowers the squared distances by a fixed share, or is the last.
+    """
+    centers, last_sse = _seed_centers(places, k, seed), np.inf
+    if not len(centers):
+        return centers, np.empty((0, 2))
+    while True:
+        centers = np.unique(centers, axis=0)
+        totals = _territories(places, centers)
+        weight, sse, shift = totals[:, 0], totals[:, 1].sum(), totals[:, 2:]
+        if not _TOLERANCE * sse < weight @ (shift**2).sum(axis=1) or not sse < last_sse:
+            return centers, totals[:, :2]
+        centers, last_sse = centers + shift, sse
+
+
+def busiest_place(places: DataFrame) -> np.ndarray:
+    """The place with the highest weight as an array of one row, or of none."""
+    return np.array(places.orderBy(F.desc("weight"), *POINT).select(*POINT).take(1)).reshape(-1, 2)
+
+
+def _seed_centers(places: DataFrame, k: int, seed: int) -> np.ndarray:
+    """Draw candidates by weight times squared distance from the earlier ones, and keep the ``k`` most useful."""
+    candidates = busiest_place(places)
+    for number in range(_SEEDING_PASSES if len(candidates) else 0):
+        priority = F.expr(f"weight * _squared / (1 - {uniform(*POINT, str(seed), str(number))})")
+        drawn = _with_nearest(places, candidates).orderBy(priority.desc(), *POINT).select(*POINT).take(2 * k)
+        candidates = np.unique(np.vstack([candidates, drawn]), axis=0)
+    if len(candidates) <= k:
+        return candidates
+    weights = _territories(places, candidates)[:, 0]
+    squared = ((candidates[:, None] - candidates) ** 2).sum(axis=2)
+    # Drop the candidate whose territory is cheapest to hand to the others, until k are left.
+    kept = np.arange(len(candidates))
+    while len(kept) > k:
+        nearest_two = np.sort(squared[:, kept], axis=1)[:, :2]
+        losses = np.bincount(squared[:, kept].argmin(axis=1), weights * np.diff(nearest_two)[:, 0], len(kept))
+        kept = np.delete(kept, losses.argmin())
+    return candidates[kept]
+
+
+def _territories(places: DataFrame, centers: np.ndarray) -> np.ndarray:
+    """For each centre, of the places nearest to it: their weight, their ``sse``, and their mean offset in x and y."""
+    own = [f"element_at(array({', '.join(map(double, axis))}), center_id)" for axis in centers.T]
+    sums = aggregate(
+        _with_nearest(places, centers).groupBy("center_id"),
+        "sum(weight)",
+        "sum(weight * _squared)",
+        *(f"sum(weight * ({axis} - {center})) / sum(weight)" for axis, center in zip(POINT, own)),
+    )
+    totals = np.zeros((len(centers), 4))
+    for center_id, *values in sums.collect():
+        totals[center_id - 1] = values
+    return totals
 
 
 def _with_nearest(points: DataFrame, centers: np.ndarray) -> DataFrame:
-    squares = ", ".join(squared_distance(POINT, Point.at(x, y)) for x, y in centers)
-    return points.selectExpr("*", f"array({squares}) AS _all").selectExpr(
+    if len(centers) <= _MAX_UNROLLED_CENTERS:
+        squares = f"array({', '.join(squared_distance(POINT, Point.at(x, y)) for x, y in centers)})"
+    else:
+        listed = ", ".join(f"struct({double(x)} AS x, {double(y)} AS y)" for x, y in centers)
+        squares = f"transform(array({listed}), _center -> {squared_distance(POINT, Point.columns('_center.'))})"
+    return points.selectExpr("*", f"{squares} AS _all").selectExpr(
         "* EXCEPT (_all)", "array_min(_all) AS _squared", "int(array_position(_all, _squared)) AS center_id"
     )

@@ -17,8 +17,6 @@ from tilewise.runtime import aggregate, checkpoint
 
 _FEATURES = {name: name for name in ("hot_odds", "usual_heat", "weekday_heat", "recent_heat")}
 
-# The first days have too little history to learn from.
-_WARM_UP_DAYS = 14
 _WEEKS_REMEMBERED = 8
 
 
@@ -59,7 +57,7 @@ def with_history(scores: DataFrame) -> DataFrame:
 
 def fit_hot_squares(history: DataFrame) -> DataFrame:
     """Fit rows of :func:`with_history`. Most squares are alike and cold, so near-equal rows are merged."""
-    rounded = history.where(f"day > {_WARM_UP_DAYS}").selectExpr(
+    rounded = history.selectExpr(
         "double(is_hot) AS label", *(f"rint({name} * 20) / 20 AS {name}" for name in _FEATURES)
     )
     examples = checkpoint(aggregate(rounded.groupBy("label", *_FEATURES), "count(*) AS weight"))

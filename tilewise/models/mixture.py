@@ -13,19 +13,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tilewise.functions.geometry import double
-from tilewise.models.centers import seed_centers, summarize, weighted_sample
-from tilewise.runtime import aggregate, send_with_tasks, small_frame
+from tilewise.models.centers import busiest_place, k_means
+from tilewise.operators.counting import weighted_places
+from tilewise.runtime import aggregate, checkpoint_measured, send_with_tasks, small_frame
 
 SCHEMA = "component int, weight double, mean_x double, mean_y double, var_x double, var_y double, cov_xy double"
 
 # The least variance in any direction, about (100 m) squared, with a margin for rounding.
 MIN_VARIANCE = 1.000001e-6
 
-# Fitting ends when a pass raises the mean log density by less than this.
-_TOLERANCE = 0.005
-_MAX_PASSES = 50
-_SAMPLE_ITERATIONS = 60
-
 # What the E-step adds up for each component; dx and dy are measured from its current mean.
 _SUMS = ("n", "dx", "dy", "dx_dx", "dx_dy", "dy_dy", "log_density")
 
@@ -35,28 +31,27 @@ Parameters = tuple[np.ndarray, np.ndarray, np.ndarray]
 send_with_tasks(__name__)
 
 
-def fit_mixture(points: DataFrame, components: int, seed: int = 0) -> DataFrame:
+def fit_mixture(points: DataFrame, components: int, seed: int = 0, tolerance: float = 0.001) -> DataFrame:
     """One row per component, numbered by falling weight; no rows without points.
 
-    A bounded sample gives the starting values. In each pass after that, tasks reduce their points to
-    seven sums per component.
+    Fitting ends when a pass raises the mean log density by less than the positive ``tolerance``.
+    Each pass covers every distinct place with its weight, and tasks reduce their places to seven sums per
+    component. The passes are not limited: the floor on variance bounds the density that they keep raising.
     """
-    summary = summarize(points)
-    places, weights = weighted_sample(summary, seed)
-    if not len(places):
+    places, found = checkpoint_measured(weighted_places(points))
+    if not found.rows:
         return small_frame(points.sparkSession, [], SCHEMA)
-    model = _starting_model(places, weights, components, seed)
-    fit = -np.inf
-    for _ in range(_MAX_PASSES):
-        partial_sums = summary.mapInArrow(
+    model = _starting_model(places, components, seed)
+    fit, gain = -np.inf, np.inf
+    while gain >= tolerance:
+        partial_sums = places.mapInArrow(
             partial(_expect_batches, model=model), f"component bigint, {', '.join(f'{name} double' for name in _SUMS)}"
         )
         rows = aggregate(partial_sums.groupBy("component"), *(f"sum({name})" for name in _SUMS)).collect()
         sums = np.array(sorted(rows))[:, 1:].T
         model = _maximize(sums, model)
         previous, fit = fit, sums[-1].sum() / sums[0].sum()
-        if fit - previous < _TOLERANCE:
-            break
+        gain = fit - previous
     ordered = sorted(zip(*model), key=lambda component: -component[0])
     rows = [(i, weight, *mean, cov[0, 0], cov[1, 1], cov[0, 1]) for i, (weight, mean, cov) in enumerate(ordered, 1)]
     return small_frame(points.sparkSession, rows, SCHEMA)
@@ -78,16 +73,13 @@ def with_log_density(points: DataFrame, model: DataFrame) -> DataFrame:
     )
 
 
-def _starting_model(places: np.ndarray, weights: np.ndarray, components: int, seed: int) -> Parameters:
-    """Fit the sample, starting from k-means centres and one narrow component on the busiest place."""
-    centers = seed_centers(places, weights, max(components - 1, 1), seed)
-    spread = np.average(((places[:, None] - centers) ** 2).sum(axis=2).min(axis=1), weights=weights) / 2
-    means = np.vstack([places[weights.argmax()], np.resize(centers, (components - 1, 2))])
-    variances = np.array([MIN_VARIANCE] + [spread + MIN_VARIANCE] * (components - 1))
-    model = np.full(components, 1 / components), means, variances[:, None, None] * np.eye(2)
-    for _ in range(_SAMPLE_ITERATIONS):
-        model = _maximize(_expect(places, weights, model), model)
-    return model
+def _starting_model(places: DataFrame, components: int, seed: int) -> Parameters:
+    """Round components on the k-means centres, and a narrow one on the busiest place."""
+    centers, totals = k_means(places, max(components - 1, 1), seed)
+    weight, sse = totals.sum(axis=0)
+    means = np.vstack([busiest_place(places), np.resize(centers, (components - 1, 2))])
+    variances = np.array([MIN_VARIANCE] + [sse / weight / 2 + MIN_VARIANCE] * (components - 1))
+    return np.full(components, 1 / components), means, variances[:, None, None] * np.eye(2)
 
 
 def _expect_batches(batches: Iterator[pa.RecordBatch], model: Parameters) -> Iterator[pa.RecordBatch]:

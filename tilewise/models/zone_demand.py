@@ -18,9 +18,6 @@ _HALF_LIFE_DAYS = 14
 # A zone's own weekly pattern is trusted as much as the city's once it rests on this many pickups.
 _PRIOR_PICKUPS = 30
 
-# The city's usual total comes from this many of the latest days.
-_RECENT_DAYS = 84
-
 
 def fit_zone_demand(history: DataFrame, last_day: date) -> DataFrame:
     """Fit ``(rectangle, pickup_date, actual)`` up to ``last_day``, giving ``(rectangle, weekday, rate)``.
@@ -34,7 +31,7 @@ def fit_zone_demand(history: DataFrame, last_day: date) -> DataFrame:
     # These two are broadcast: they have one row per date and one per weekday.
     totals = aggregate(days.groupBy("age", "weekday"), "sum(actual) AS total")
     usual = aggregate(
-        totals.where(f"age < {_RECENT_DAYS}").groupBy("weekday"),
+        totals.groupBy("weekday"),
         "(percentile(total, 0.25) + percentile(total, 0.5) + percentile(total, 0.75)) / 3 AS usual",
     )
     fading = f"pow(0.5D, age / {_HALF_LIFE_DAYS})"
