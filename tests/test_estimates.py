@@ -92,7 +92,7 @@ def test_join_size(spark, tables):
     assert found == pytest.approx({radius: (apart <= radius).sum() for radius in (0.1, 1, 10)}, rel=0.03)
 
 
-def test_join_size_when_few_cells_are_drawn_and_one_place_makes_half_the_pairs(spark, monkeypatch):
+def test_join_size_when_few_places_are_drawn_and_one_place_makes_half_the_pairs(spark, monkeypatch):
     monkeypatch.setattr("tilewise.operators.estimates.PROBES_PER_RADIUS", 1000)
     places = np.vstack([np.random.default_rng(1).uniform(0, 100, (5000, 2)), np.tile([3.0, 3.0], (110, 1))])
     apart = distances(places, places)
@@ -100,6 +100,20 @@ def test_join_size_when_few_cells_are_drawn_and_one_place_makes_half_the_pairs(s
     assert found == pytest.approx({radius: (apart <= radius).sum() for radius in (1, 10)}, rel=0.05)
 
 
+@pytest.mark.parametrize(
+    ("places", "radius"),
+    [
+        ([(0.5, 0.0), (1.5, 0.0)] * 100, 1),
+        ([(-0.0014, 0.0), (0.0014, 0.0), (0.0995, 0.0), (0.0995, 0.0)] * 100, 0.1),
+        ([(x + 0.5, y + 0.5) for x in range(-12, 12) for y in range(-12, 12)] * 3, 1),
+    ],
+    ids=["on_tile_edges", "split_by_the_radius", "lattice"],
+)
+def test_join_size_when_distances_are_at_the_radius(spark, places, radius):
+    pairs = (distances(np.array(places), np.array(places)) <= radius).sum()
+    assert estimate_distance_pairs(points_frame(spark, places), [radius]).first().estimate == pytest.approx(pairs)
+
+
 def test_map_sample(spark, tables):
     truth = typed(
         tables,

@@ -10,12 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilewise.functions import geometry
-from tilewise.functions.geometry import POINT, Point, block_offsets, double
+from tilewise.functions.geometry import BOUNDS, POINT, Box, double
 from tilewise.functions.stats import CRITICAL_SCORE, uniform
 from tilewise.functions.text import is_finite
-from tilewise.operators.balanced_join import attach, balanced_join
-from tilewise.operators.grid import CELL, SQUARE, Area, Grid, assign_squares, cell_counts, square_counts
+from tilewise.operators.balanced_join import attach
+from tilewise.operators.counting import CENTER, count_in_clipped_circles, weighted_places
+from tilewise.operators.grid import CELL, SQUARE, Area, Grid, assign_squares, block_sums, cell_counts, square_counts
 from tilewise.operators.hotspots import getis_ord, top_cells
 from tilewise.operators.ordering import top_rows
 from tilewise.operators.zones import tile_zones, zone_totals
@@ -24,11 +24,12 @@ from tilewise.runtime import aggregate, checkpoint, checkpoint_measured, send_wi
 # A distinct-count sketch has 2 ** 14 registers, for a standard error of 0.8%.
 _SKETCH_BITS = 14
 
-# To estimate a join's size, points are merged into cells of 1/32 of the radius, of which about 10,000
-# count their partners. That gives a standard error of about 1% whatever the size of the table.
-_CELLS_PER_RADIUS = 32
+# To estimate a join's size, about so many places count their partners. That gives a standard error of
+# about 1% whatever the size of the table.
 PROBES_PER_RADIUS = 10_000
 
+_TILE = ("tile_x", "tile_y")
+
 send_with_tasks(__name__)
 
 
@@ -97,50 +98,36 @@ def _frequent_in_batches(batches: Iterator[pa.RecordBatch], share: float) -> Ite
 def estimate_distance_pairs(points: DataFrame, radii: Sequence[float], seed: int = 0) -> DataFrame:
     """``(radius, estimate)`` of the size of the distance self-join at each positive radius.
 
-    Each pair is counted from the side whose tile, of side ``radius``, is fuller. A cell's part of the
-    total is then at most a small multiple of its weight times its tile's, so drawing cells in proportion
-    to that product gives a small error even when a few places make most of the pairs.
+    Some places are drawn, count their partners among all points exactly, and stand for the others, so the estimate
+    has no bias. A place's chance follows its weight times that of the nine tiles around it, which bounds its pairs.
+    That keeps the error small even when a few places make most of the pairs.
     """
     if not all(radius > 0 for radius in radii):
         raise ValueError(f"radii must be positive, got {radii}")
     each_radius = f"explode(array({', '.join(map(double, sorted(set(radii))))})) AS radius"
-    cells = checkpoint(_merged_cells(points.where(is_finite(*POINT)).selectExpr(*POINT, each_radius), seed))
-    probes, size = checkpoint_measured(_drawn_probes(cells))
-    near = f"crowd <= probe_crowd AND {geometry.distance(POINT, Point.columns('probe_'))} <= radius"
-    pairs = balanced_join(cells, probes, ["radius", "tile_x", "tile_y"], size.bytes, near).selectExpr(
-        "radius", "stands_for * weight * IF(crowd < probe_crowd, 2, 1) AS pairs"
-    )
+    places = checkpoint(weighted_places(points))
+    probes = checkpoint(_drawn_probes(places.selectExpr("*", each_radius), seed))
+    pairs = count_in_clipped_circles(places, probes, weight="weight").selectExpr("radius", "stands_for * n AS pairs")
     nothing = points.sparkSession.range(1).selectExpr(each_radius, "0D AS pairs")
     totals = aggregate(pairs.unionByName(nothing).groupBy("radius"), "sum(pairs) AS pairs")
     return totals.selectExpr("radius", "max(pairs) OVER (ORDER BY radius) AS estimate")
 
 
-def _merged_cells(points: DataFrame, seed: int) -> DataFrame:
-    """Each cell's mean place, ``weight`` and random ``lot``, with its tile and that tile's ``crowd``."""
-    placed = points.selectExpr("*", *(f"rint({axis} / radius * {_CELLS_PER_RADIUS}) AS cell_{axis}" for axis in POINT))
-    merged = aggregate(
-        placed.groupBy("radius", "cell_x", "cell_y"), "avg(x) AS x", "avg(y) AS y", "double(count(*)) AS weight"
-    )
-    tiled = merged.selectExpr(
-        "* EXCEPT (cell_x, cell_y)",
-        f"{uniform('radius', 'cell_x', 'cell_y', str(seed))} AS lot",
-        *(f"rint({axis} / radius) AS tile_{axis}" for axis in POINT),
+def _drawn_probes(places: DataFrame, seed: int) -> DataFrame:
+    """The circles around the drawn places, with the weight that each ``stands_for``."""
+    tiled = places.selectExpr(
+        "*", *(f"floor(greatest(least({axis} / radius, 1e18D), -1e18D)) AS {tile}" for axis, tile in zip(POINT, _TILE))
     )
-    return tiled.selectExpr("*", "sum(weight) OVER (PARTITION BY radius, tile_x, tile_y) AS crowd")
-
-
-def _drawn_probes(cells: DataFrame) -> DataFrame:
-    """The drawn cells on each of the nine tiles around them, with the weight that each ``stands_for``."""
-    per_radius = aggregate(cells.groupBy("radius"), f"{PROBES_PER_RADIUS} / sum(weight * crowd) AS scale")
-    chances = cells.join(F.broadcast(per_radius), "radius").selectExpr(
-        "*", "least(weight * crowd * scale, 1D) AS chance"
+    counts = aggregate(tiled.groupBy("radius", *_TILE), "sum(weight) AS n")
+    blocks = checkpoint(block_sums(counts, _TILE, by=["radius"]).where("n > 0"))
+    per_radius = aggregate(blocks.groupBy("radius"), f"{PROBES_PER_RADIUS} / sum(double(n) * block_sum) AS scale")
+    chances = attach(tiled, blocks.join(F.broadcast(per_radius), "radius"), ["radius", *_TILE]).selectExpr(
+        "*", "least(scale * weight * block_sum, 1D) AS chance"
     )
-    around = chances.where("lot < chance").selectExpr("*", block_offsets("dx", "dy"))
-    # Far enough out a double cannot tell a tile from the next, which must not be visited twice.
-    return around.where("(dx = 0 OR abs(tile_x) < 1e15) AND (dy = 0 OR abs(tile_y) < 1e15)").selectExpr(
+    return chances.where(f"{uniform('radius', *POINT, str(seed))} < chance").selectExpr(
         "radius",
-        *(f"tile_{axis} + d{axis} AS tile_{axis}" for axis in POINT),
-        *(f"{name} AS probe_{name}" for name in (*POINT, "crowd")),
+        *(f"{axis} AS {name}" for axis, name in zip(POINT, CENTER)),
+        *(f"{bound} AS {name}" for bound, name in zip(Box.around(POINT, "radius"), BOUNDS)),
         "weight / chance AS stands_for",
     )
 
@@ -148,12 +135,11 @@ def _drawn_probes(cells: DataFrame) -> DataFrame:
 def map_sample(pickups: DataFrame, per_square: int, city: Area = Area(), seed: int = 0) -> DataFrame:
     """``(x, y, slot, trip_id, weight)``: up to ``per_square`` equally likely pickups from each square.
 
-    The weights of a square add up to its pickups. The lowest lots win; a lot ten times higher than the
-    expected last winner's cannot in practice be one of them, and is dropped before any sorting.
+    The lowest lots win, and the weights of a square add up to its pickups.
     """
     lots = assign_squares(pickups.selectExpr("trip_id", *POINT, f"{uniform('trip_id', str(seed))} AS lot"), city)
-    hopeful = attach(lots, square_counts(pickups, city), SQUARE).where(f"lot * n <= {10 * per_square + 50}")
-    return top_rows(hopeful, per_square, ["lot", "trip_id"], by=SQUARE).selectExpr(
+    winners = top_rows(lots, per_square, ["lot", "trip_id"], by=SQUARE)
+    return attach(winners, square_counts(pickups, city), SQUARE).selectExpr(
         *SQUARE,
         "row_number() OVER (PARTITION BY x, y ORDER BY trip_id) AS slot",
         "trip_id",
