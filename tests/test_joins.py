@@ -167,6 +167,27 @@ def test_space_time_neighbors(spark, each_strategy):
     assert bag(counting.space_time_neighbors(events, 0.25, 600, "id")) == Counter(enumerate(close.sum(axis=1) - 1))
 
 
+@pytest.mark.parametrize("copies", [1, 20])
+def test_a_busy_place_is_joined_by_its_seconds_and_not_by_its_events(spark, each_join, monkeypatch, copies):
+    joins, join = [], counting.proximity_join
+
+    def recorded(*sides, **options):
+        joins.append(join(*sides, **options))
+        return joins[-1]
+
+    monkeypatch.setattr(counting, "proximity_join", recorded)
+    draw = np.random.default_rng(2)
+    seconds = draw.integers(-2000, 2000, 2000)
+    places = np.where(np.arange(2000)[:, None] < 1950, 0.0, draw.uniform(-0.5, 0.5, (2000, 2)))
+    rows = [(*place, datetime(1970, 1, 1) + timedelta(seconds=int(at))) for place, at in zip(places, seconds)] * copies
+    schema = "id bigint, x double, y double, ts timestamp_ntz"
+    events = small_frame(spark, [(index, *row) for index, row in enumerate(rows)], schema)
+    close = (distances(places, places) <= 0.25) & (np.abs(seconds[:, None] - seconds) <= 600)
+    expected = np.tile(copies * close.sum(axis=1) - 1, copies)
+    assert bag(counting.space_time_neighbors(events, 0.25, 600, "id")) == Counter(enumerate(expected))
+    assert sum(pairs.count() for pairs in joins) < 12 * len(set(seconds))
+
+
 def test_answer_calls(spark, each_strategy):
     circles = list(zip(SITES[::11], [0, 0.25, 1.25, -1, 1e9] * 20))
     calls = [("rangequery", [",".join(map(str, box))]) for box in BOXES]
@@ -197,9 +218,10 @@ def test_nearest_distance(spark, each_strategy):
 
 
 @pytest.mark.parametrize(("hot_key", "how", "rows"), [("-1", "inner", 1000 * 100 + 200), ("NULL", "left", 3000)])
-def test_a_hot_key_is_spread_over_tasks(spark, no_broadcast, many_tasks, hot_key, how, rows):
-    left = spark.range(3000).selectExpr(f"IF(id < 1000, {hot_key}, id) AS key", "id AS a")
-    right = spark.range(300).selectExpr(f"IF(id < 100, {hot_key}, id + 1000) AS key", "id AS b")
+@pytest.mark.parametrize("content", ["id", "0"], ids=["distinct_rows", "identical_rows"])
+def test_a_hot_key_is_spread_over_tasks(spark, no_broadcast, many_tasks, hot_key, how, rows, content):
+    left = spark.range(3000, numPartitions=1).selectExpr(f"IF(id < 1000, {hot_key}, id) AS key", f"{content} AS a")
+    right = spark.range(300).selectExpr(f"IF(id < 100, {hot_key}, id + 1000) AS key", f"{content} AS b")
     joined = balanced_join(left, right, ["key"], right_bytes=1, how=how)
     per_task = joined.selectExpr("spark_partition_id() AS task").toPandas().task.value_counts()
     assert "SortMergeJoin" in physical_plan(joined)

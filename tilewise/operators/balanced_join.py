@@ -116,14 +116,18 @@ def _key_loads(left: DataFrame, right: DataFrame | None, keys: Sequence[str]) ->
 def _deal_into_blocks(rows: DataFrame, crowded: DataFrame, keys: Sequence[str], own: str, other: str) -> DataFrame:
     """Put each row in one block of its own side, and copy it for every block of the other side.
 
-    Any two rows with the same key then meet exactly once. The block follows from the row's content,
-    so a task that is run again deals its rows the same way. Rows that are equal in every column share a
-    block, which adaptive execution splits if need be.
+    Any two rows with the same key then meet exactly once. A row's block follows from its place in its task, so equal
+    rows are split too. Crowded rows are sorted by content first, so that a task that is run again deals them the
+    same way in whatever order they reach it.
     """
-    content = ", ".join(f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    content = ", ".join(
+        f"string(`{name}`)" if "map<" in kind or "variant" in kind else f"`{name}`" for name, kind in rows.dtypes
+    )
     # A null key matches nothing, but its rows can still crowd a task.
-    return _join(rows, F.broadcast(crowded), keys, "true", "left", equals="<=>").selectExpr(
+    marked = _join(rows, F.broadcast(crowded), keys, "true", "left", equals="<=>")
+    ordered = marked.sortWithinPartitions(F.expr(f"IF(_{own}_blocks > 1, xxhash64({content}), NULL)"))
+    return ordered.selectExpr("*", "monotonically_increasing_id() AS _place").selectExpr(
         *(f"`{name}`" for name in rows.columns),
-        f"pmod(xxhash64({content}), coalesce(_{own}_blocks, 1)) AS _{own}_block",
+        f"pmod(xxhash64(_place), coalesce(_{own}_blocks, 1)) AS _{own}_block",
         f"explode(sequence(0, coalesce(_{other}_blocks, 1) - 1)) AS _{other}_block",
     )

@@ -17,14 +17,18 @@ from tilewise.functions.geometry import BOUNDS, POINT, Point, double, greatest_d
 from tilewise.functions.text import is_finite
 from tilewise.operators.balanced_join import attach
 from tilewise.operators.box_tree import COORDINATE_UNIT, NODE, BoxTree
-from tilewise.operators.distance_join import Axis, proximity_join, within
+from tilewise.operators.distance_join import Axis, planar_axes, proximity_join, within
 from tilewise.operators.range_join import TiledRectangles
 from tilewise.operators.tiles import MIN_TILE_EXPONENT, tile_key
-from tilewise.runtime import aggregate, checkpoint, total_bytes
+from tilewise.runtime import aggregate, checkpoint, checkpoint_measured, total_bytes
 
 # A tile with more distinct rows than this is crowded: scanning it costs more than descending a tree.
 CROWDED_TILE_ROWS = 2000
 
+# A place is busy during a span of this many seconds if it has events in more than so many of them.
+_SPAN_SECONDS = 256
+BUSY_SECONDS = 8
+
 CENTER = Point.columns("center_")
 
 
@@ -52,13 +56,13 @@ def with_point_counts(rectangles: DataFrame, points: DataFrame, weight: str = "1
     return attach(rectangles, counts, BOUNDS).fillna({"n": 0})
 
 
-def count_in_clipped_circles(points: DataFrame, regions: DataFrame) -> DataFrame:
+def count_in_clipped_circles(points: DataFrame, regions: DataFrame, weight: str = "1") -> DataFrame:
     """As :func:`count_in_rectangles`, for points that are also within ``radius`` of the row's centre.
 
     The centre is in ``center_x`` and ``center_y``. An infinite radius leaves the plain rectangle.
     """
     matches = _weights_in_regions(
-        points.selectExpr(*POINT, "1L AS weight"),
+        points.selectExpr(*POINT, f"{weight} AS weight"),
         regions,
         holds_point=f"{geometry.distance(POINT, CENTER)} <= radius",
         touches_node=f"{least_distance(CENTER, NODE)} <= radius",
@@ -105,12 +109,48 @@ def distance_band_counts(points: DataFrame, radii: Sequence[float]) -> DataFrame
 def space_time_neighbors(events: DataFrame, distance: float, seconds: int, key: str) -> DataFrame:
     """``(key, neighbors)``: how many other events are within ``distance`` and ``seconds`` of each.
 
-    Events at one place and second are merged, so however busy a place is, it gives an event at most one
-    partner for each second of the span.
+    Events at one place and second are merged on both sides of the join. Where a place is busy, its seconds become
+    one row of running totals for each span of a few minutes, in which any stretch of time is one subtraction.
     """
-    timed = checkpoint(events.where("ts IS NOT NULL").selectExpr(key, *POINT, f"{clock.seconds('ts')} AS second"))
-    matches = _weights_around(timed, checkpoint(weighted_places(timed, "second")), {"nearby": distance}, seconds)
-    return aggregate(matches.groupBy(key), "sum(nearby) - 1 AS neighbors")
+    placed = events.where(f"ts IS NOT NULL AND {is_finite(*POINT)}")
+    timed = checkpoint(placed.selectExpr(key, *POINT, f"{clock.seconds('ts')} AS second"))
+    moments, found = checkpoint_measured(
+        weighted_places(timed, "second")
+        .selectExpr("*", f"second - pmod(second, {_SPAN_SECONDS}) AS span_start")
+        .selectExpr("*", f"count(*) OVER (PARTITION BY x, y, span_start) > {BUSY_SECONDS} AS is_busy"),
+        busy="count_if(is_busy)",
+    )
+    probes = moments.select(*POINT, "second")
+    matches = _weights_around(probes, moments.where("NOT is_busy"), {"nearby": distance}, seconds)
+    if found.busy:
+        matches = matches.unionByName(_around_by_running_totals(probes, moments.where("is_busy"), distance, seconds))
+    totals = aggregate(matches.groupBy(*probes.columns), "sum(nearby) - 1 AS neighbors")
+    return attach(timed, totals, probes.columns).select(key, "neighbors")
+
+
+def _around_by_running_totals(probes: DataFrame, moments: DataFrame, distance: float, seconds: int) -> DataFrame:
+    """A row for each probe and busy span within reach, with the span's weight within ``seconds`` as ``nearby``."""
+    in_span = "OVER (PARTITION BY x, y, span_start ORDER BY second)"
+    since_last = f"int(second - coalesce(lag(second) {in_span}, span_start - 1))"
+    steps = moments.selectExpr("*", f"array_repeat(sum(weight) {in_span} - weight, {since_last}) AS run")
+    other = Point.columns("_other_")
+    # Entry i of "earlier" is the weight in the span's first i seconds. It ends with the span's last event.
+    spans, size = checkpoint_measured(
+        aggregate(
+            steps.withColumnsRenamed(dict(zip(POINT, other))).groupBy(*other, "span_start"),
+            "flatten(sort_array(collect_list(struct(second, run))).run) AS earlier",
+            "sum(weight) AS total",
+        )
+    )
+    half = _SPAN_SECONDS // 2
+    axes = [*planar_axes(POINT, other, distance), Axis("second", f"(span_start + {half})", seconds + half)]
+    near = f"abs(second - span_start - {half}) <= {seconds + half} AND {within(POINT, other, distance)}"
+
+    def weight_before(moment: str) -> str:
+        return f"coalesce(get(earlier, int(least(greatest({moment} - span_start, 0), {_SPAN_SECONDS}))), total)"
+
+    nearby = f"{weight_before(f'second + {seconds + 1}')} - {weight_before(f'second - {seconds}')} AS nearby"
+    return proximity_join(probes, spans, axes, near, right_bytes=size.bytes).selectExpr(*probes.columns, nearby)
 
 
 def _weights_in_regions(
