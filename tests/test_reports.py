@@ -8,10 +8,10 @@ from pathlib import Path
 import pytest
 
 from tests.odd_tables import POINTS, ZONES
-from tests.support import bag, trip_line
+from tests.support import bag, trip_fields, trip_line, write_tables
 from tilewise import cli, read_trips, write_ordered_csv
 from tilewise.jobs import archive
-from tilewise.plans import catalog
+from tilewise.plans import catalog, reports
 from tilewise.runtime import small_frame
 from tilewise.sources.reports import read_ordered_csv
 from tilewise.sources.text_files import read_delimited, write_delimited
@@ -116,6 +116,40 @@ def test_a_strict_run_fails_and_keeps_the_last_report(spark, tmp_path, files, ta
     assert report(output) == before
 
 
+@pytest.mark.parametrize("blank", ["", " \t "], ids=["empty", "blanks"])
+@pytest.mark.parametrize(
+    "task",
+    [
+        "rangequery points! 0,0,1,1",
+        "rangejoinquery points rectangles!",
+        "distancequery points! 0,0 1",
+        "distancejoinquery points points! 1",
+        "hotzoneanalysis trips rectangles!",
+        "hotcellanalysis trips!",
+    ],
+)
+def test_a_strict_run_fails_on_a_blank_line(spark, tmp_path, task, blank):
+    paths = {}
+    for name, line in {"points": "0,0\n", "rectangles": "-99,0,1,99\n", "trips": trips_at("-73.9,40.7")}.items():
+        for word, content in ((name, line), (f"{name}!", f"{blank}\n{line}")):
+            paths[word] = str(tmp_path / word)
+            Path(paths[word]).write_text(content)
+    arguments = [f"{tmp_path}/output", *(paths.get(word, word) for word in task.split())]
+    (output,) = cli.main(arguments, spark)
+    before = report(output)
+    assert before.endswith(("1\n", ",15\n"))
+    with pytest.raises(Exception, match="Unreadable geometry"):
+        cli.main(["--strict", *arguments], spark)
+    assert report(output) == before
+
+
+def test_source_files_may_have_any_name(spark, tmp_path):
+    names = ["n" * 300, "é/語=%20 *.csv" * 30, "", "_hidden", "007"]
+    trips = [(index, name, *trip_fields("2012-01-15 17:30:00", "(-73.985,40.755)")) for index, name in enumerate(names)]
+    found = reports.hot_cells_per_file(spark, write_tables(tmp_path, trips=trips))
+    assert bag(found) == Counter((name, 1, -7399, 4075, 15) for name in names)
+
+
 def test_a_ready_made_query_runs_from_the_command_line(spark, small_tables, tmp_path):
     catalog.main(["nearest_points", small_tables, str(tmp_path / "result")], spark)
     assert spark.read.parquet(str(tmp_path / "result")).count() == 100

@@ -22,12 +22,18 @@ def is_finite(*values: str) -> str:
     return "(" + " AND ".join(f"abs({value}) <= {sys.float_info.max!r}D" for value in values) + ")"
 
 
+def token(text: str, index: int, separator: str = ",") -> str:
+    """The token at ``index`` (from 0), which is empty if the text has fewer."""
+    if index == 0:
+        return f"substring_index({text}, '{separator}', 1)"
+    # The added separator makes an absent token empty, where it would otherwise repeat the last one.
+    leading = f"substring_index(concat({text}, '{separator}'), '{separator}', {index + 1})"
+    return f"substring_index({leading}, '{separator}', -1)"
+
+
 def token_value(text: str, index: int) -> str:
     """The comma-separated token at ``index`` (from 0) cast to a double; see :func:`starts_with_numbers`."""
-    if index == 0:
-        return f"try_cast(substring_index({text}, ',', 1) AS DOUBLE)"
-    # The added comma makes an absent token empty, where it would otherwise repeat the last one.
-    return f"try_cast(substring_index(substring_index(concat({text}, ','), ',', {index + 1}), ',', -1) AS DOUBLE)"
+    return f"try_cast({token(text, index)} AS DOUBLE)"
 
 
 def starts_with_numbers(text: str, values: Sequence[str]) -> str:

@@ -18,6 +18,9 @@ from tilewise.sources.reports import read_count_report, read_ordered_csv, read_r
 from tilewise.sources.tables import TRIP_FIELDS, read_table
 from tilewise.sources.text_files import TRIP_SEPARATOR, write_delimited, write_trip_lines
 
+# Stands for a source file's name in paths, as the name itself may hold any character and have any length.
+_FILE_DIGEST = "sha2(source_file, 256)"
+
 
 class _Files:
     """Lays tables out as text files in a folder. Each method returns the path of its files."""
@@ -37,8 +40,8 @@ class _Files:
         return write_trip_lines(read_table(self._spark, self._tables, "trip_lines"), f"{self._folder}/trip_lines")
 
     def trip_archive(self) -> str:
-        """A folder ``file=0x<name in hex>`` for each source file, since a name may hold any character."""
-        rows = read_table(self._spark, self._tables, "trips").selectExpr("*", "concat('0x', hex(source_file)) AS file")
+        """A folder ``file=<digest>`` for each source file."""
+        rows = read_table(self._spark, self._tables, "trips").selectExpr("*", f"{_FILE_DIGEST} AS file")
         return write_delimited(rows, f"{self._folder}/archive", TRIP_FIELDS, TRIP_SEPARATOR, folders=["file"])
 
 
@@ -131,9 +134,9 @@ def hot_cells_per_file(spark: SparkSession, tables: str) -> DataFrame:
     """The saved 50 hottest cells of each monthly trip file."""
     with _file_job(spark, tables) as (files, output):
         archive.hot_cells_per_file(spark, files.trip_archive(), output, encoded=True)
-    return archive.read_hot_cells_per_file(spark, output).selectExpr(
-        "string(unhex(substring_index(name, '=0x', -1))) AS source_file", "* EXCEPT (name)"
-    )
+    sources = read_table(spark, tables, "trips").select("source_file").distinct()
+    names = sources.selectExpr("source_file", f"concat('file=', {_FILE_DIGEST}) AS name")
+    return names.join(archive.read_hot_cells_per_file(spark, output), "name").drop("name")
 
 
 def spatial_queries_entry_point(spark: SparkSession, tables: str) -> DataFrame:

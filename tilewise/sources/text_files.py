@@ -10,7 +10,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from tilewise.functions import text
 from tilewise.operators.prepare import prepare_pickups, prepare_points, prepare_rectangles
 from tilewise.sources.tables import TRIP_SCHEMA
 
@@ -18,24 +20,23 @@ from tilewise.sources.tables import TRIP_SCHEMA
 GEOMETRY_SEPARATOR = "\t"
 TRIP_SEPARATOR = ";"
 
-# Spark's CSV parser fails the whole job on a line with more fields than it was told to expect, which
-# lines that have run together can have.
-_MAX_FIELDS = 1 << 20
-
 
 def read_delimited(
     spark: SparkSession, path: str, schema: str, separator: str = GEOMETRY_SEPARATOR, encoded: bool = False
 ) -> DataFrame:
-    """The raw fields of a file or folder. Absent fields are null and further ones are ignored."""
-    fields = spark.read.schema(schema).csv(path, sep=separator, quote="", maxColumns=_MAX_FIELDS)
-    if not encoded:
-        return fields
-    return fields.selectExpr(
-        *(
-            f"IF(contains({name}, '%'), url_decode({name}), {name}) AS {name}" if kind == "string" else name
-            for name, kind in fields.dtypes
-        )
-    )
+    """The raw fields of every line of a file or folder. Empty and absent fields are null and further ones are ignored.
+
+    Spark's CSV reader is of no use here: it drops blank lines before a strict job could object to them.
+    """
+    fields = StructType.fromDDL(schema).fields
+    tokens = (f"{text.token('value', index, separator)} AS {field.name}" for index, field in enumerate(fields))
+
+    def typed(name: str, kind: str) -> str:
+        value = f"IF(contains({name}, '%'), url_decode({name}), {name})" if encoded else name
+        return f"IF({name} = '', NULL, try_cast({value} AS {kind})) AS {name}"
+
+    lines = spark.read.text(path).selectExpr(*tokens)
+    return lines.selectExpr(*(typed(field.name, field.dataType.simpleString()) for field in fields))
 
 
 def read_points(spark: SparkSession, path: str, strict: bool = False, encoded: bool = False) -> DataFrame:
