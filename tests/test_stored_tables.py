@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import bag, rectangles_frame, trip_line
-from tilewise.jobs import geometry_load, trip_load
+from tests.support import bag, physical_plan, points_frame, rectangles_frame, trip_line
+from tilewise.jobs import geometry_load, point_table, trip_load
 from tilewise.jobs.daily_cube import DailyCube
 from tilewise.jobs.point_table import PointTable
 from tilewise.runtime import small_frame
 from tilewise.sources import files
 from tilewise.sources.deliveries import in_batches
-from tilewise.sources.store import Store, Table, Write
+from tilewise.sources.store import Store, Table, Write, key_ranges
 from tilewise.sources.tables import SCHEMAS
+from tilewise.streaming import crossings
 
 TALLY = Table("tally", "key int, n bigint", "key DIV 10")
 
@@ -157,3 +160,64 @@ def test_points_and_counts_do_not_depend_on_batch_order(spark, tmp_path, stopped
     assert sorted(bag(table.rectangle_counts()).elements()) == [(0, 3, 1), (1, 1, 2), (2, 0, 0)]
     with pytest.raises(FileExistsError):
         table.create(points)
+
+
+def folders(store: Store, *tables: Table) -> set[str]:
+    return {folder for table in tables for folder in store.current_folders(table)}
+
+
+def stored_rows(paths: set[str]) -> int:
+    return sum(pq.read_metadata(file).num_rows for path in paths for file in Path(path).glob("*.parquet"))
+
+
+def test_appends_are_merged_in_generations(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tilewise.sources.store.FOLDERS_PER_MERGE", 2)
+    sums = Table("sums", "key int, n bigint", condense=lambda rows: rows.groupBy("key").sum("n").toDF("key", "n"))
+    store, sizes = Store(spark, str(tmp_path)), []
+    for batch_id in range(6):
+        store.commit(Write(sums, small_frame(spark, [(1, 5)], sums.schema)), batch_id=batch_id)
+        sizes.append(len(store.current_folders(sums)))
+    reopened = Store(spark, str(tmp_path))
+    assert sizes == [1, 1, 2, 1, 2, 2] and bag(reopened.read(sums)) == {(1, 20): 1, (1, 10): 1}
+    assert reopened.has_batch(5) and not reopened.has_batch(6)
+
+
+def test_a_lookup_reaches_sorted_files_as_narrow_ranges(spark, tmp_path):
+    table, store = Table("keys", "id bigint", sorted_by=("id",)), Store(spark, str(tmp_path))
+    store.commit(Write(table, spark.range(10_000, 0, -1, numPartitions=1)))
+    (file,) = Path(store.current_folders(table)[0]).glob("*.parquet")
+    assert pq.ParquetFile(file).read()["id"].to_pylist() == list(range(1, 10_001))
+    found = store.read(table).where(key_ranges(spark.range(9900, 10_000).union(spark.range(7, 8)), "id"))
+    assert found.count() == 101 and "PushedFilters: [Or(" in physical_plan(found)
+
+
+def test_one_change_appends_one_winner_and_two_differences(spark, tmp_path):
+    table = PointTable(spark, str(tmp_path))
+    points = small_frame(spark, [(index, f"{index},0") for index in range(50)], SCHEMAS["points"])
+    table.create(points, rectangles_frame(spark, [(x, 0, x, 9) for x in range(50)]))
+    changes = [(index, index, datetime(2012, 1, 1), False, f"{(index + 1) % 50},1") for index in range(20)]
+    table.merge(small_frame(spark, changes, SCHEMAS["point_changes"]))
+    tables = (point_table.INITIAL, point_table.WINNERS, point_table.COUNTS, point_table.DIFFERENCES)
+    before = folders(table.store, *tables)
+    for _ in range(2):
+        table.merge(small_frame(spark, [(99, 5, datetime(2012, 1, 2), False, "40,2")], SCHEMAS["point_changes"]))
+    after = folders(table.store, *tables)
+    assert before < after and stored_rows(after - before) == 3
+    changed = table.rectangle_counts().where("points_after != 1")
+    assert set(bag(changed, "rectangle_id", "points_after")) == {(0, 0), (20, 2), (6, 0), (40, 2)}
+
+
+def test_a_late_change_appends_a_correction_and_does_not_read_the_points_again(spark, tmp_path):
+    points, boxes = points_frame(spark, [(0.5, 0.5), (9.0, 9.0)]), rectangles_frame(spark, [(0, 0, 1, 1), (5, 5, 6, 6)])
+
+    def deliver(starts, *changes) -> crossings.RectangleCrossings:
+        job = crossings.RectangleCrossings(spark, str(tmp_path), starts, boxes)
+        job.store.commit(*job.update(job.prepare(small_frame(spark, changes, SCHEMAS["point_changes"]))))
+        return job
+
+    first = deliver(points, (1, 0, datetime(2012, 1, 3), False, "5,5"), (2, 1, datetime(2012, 1, 3), False, "0,0"))
+    before = folders(first.store, crossings.MOVES, crossings.CROSSINGS)
+    job = deliver(points.where("assert_true(x < 0) IS NULL"), (3, 0, datetime(2012, 1, 2), True, None))
+    after = folders(job.store, crossings.MOVES, crossings.CROSSINGS)
+    assert before < after and stored_rows(after - before) == 3
+    assert sorted(bag(job.result()).elements()) == [(1, 1, 0, "enter"), (2, 0, 1, "enter"), (3, 0, 0, "leave")]

@@ -5,33 +5,44 @@ the highest id among equally late ones. That is a maximum, so changes may arrive
 order of batches.
 
 Changes are scattered over all ids, so rewriting the files they fall in would rewrite the whole table for
-every batch. The initial points are therefore written once, and batches are upserted into a second table
-of winning changes that overrides them. A deletion stays there, to beat older changes that arrive later.
+every batch. The initial points and counts are therefore written once. A batch looks up its own points, and
+appends its winning changes and the differences that they make to the counts; readers resolve them. A deletion
+stays among the winners, to beat older changes that arrive later.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tilewise.functions.geometry import BOUNDS
+from tilewise.functions.geometry import BOUNDS, POINT, Box, intersects
 from tilewise.operators.counting import with_point_counts
 from tilewise.operators.prepare import prepare_points
 from tilewise.runtime import aggregate, checkpoint, checkpoint_measured
-from tilewise.sources.store import Store, Table, Write
+from tilewise.sources.store import Store, Table, Write, key_ranges
 from tilewise.sources.tables import SCHEMAS
 
-_INITIAL = Table("initial", SCHEMAS["points"])
-# Runs of a million ids are dealt over at most 256 partitions.
-_WINNERS = Table("winners", SCHEMAS["point_changes"], "shiftright(point_id, 20) & 255")
-_COUNTS = Table(
-    "counts",
-    f"rectangle_id bigint, {', '.join(f'{name} double' for name in BOUNDS)}, points_before bigint, points_after bigint",
-)
-
 # Structs compare field by field. An initial point has no time, and so loses to any change.
 _VERSION = "struct(changed_at, change_id, deleted, point)"
 
 
+def _latest(changes: DataFrame) -> DataFrame:
+    return aggregate(changes.groupBy("point_id"), f"max({_VERSION}) AS winner").select("point_id", "winner.*")
+
+
+def _net(differences: DataFrame) -> DataFrame:
+    return aggregate(differences.groupBy("rectangle_id"), "sum(difference) AS difference").where("difference != 0")
+
+
+INITIAL = Table("initial", SCHEMAS["points"], sorted_by=("point_id",))
+WINNERS = Table("winners", SCHEMAS["point_changes"], sorted_by=("point_id",), condense=_latest)
+COUNTS = Table(
+    "counts",
+    f"rectangle_id bigint, {', '.join(f'{name} double' for name in BOUNDS)}, points_before bigint",
+    sorted_by=("min_x",),
+)
+DIFFERENCES = Table("differences", "rectangle_id bigint, difference bigint", condense=_net)
+
+
 class PointTable:
     """The points stored under ``path``. A stop during an update leaves the last complete table."""
 
@@ -42,50 +53,49 @@ class PointTable:
         """Store the initial ``(point_id, point)`` rows and, if given, their count in each typed rectangle."""
         if self.store.version:
             raise FileExistsError(f"{self.store.path} already holds a point table")
-        writes = [Write(_INITIAL, points.select("point_id", "point"))]
+        writes = [Write(INITIAL, points.select("point_id", "point"))]
         if rectangles is not None:
             counts = with_point_counts(rectangles.select("rectangle_id", *BOUNDS), prepare_points(points))
-            writes.append(Write(_COUNTS, counts.selectExpr("* EXCEPT (n)", "n AS points_before", "n AS points_after")))
+            writes.append(Write(COUNTS, counts.withColumnRenamed("n", "points_before")))
         self.store.commit(*writes)
 
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch of changes to the points and, in the same commit, to the counts."""
-        incoming, found = checkpoint_measured(_latest(changes), parts=_WINNERS.parts_sql)
-        parts = list(found.parts)
-        stored = self.store.read(_WINNERS, parts)
-        writes = [Write(_WINNERS, _latest(stored.unionByName(incoming)), replacing=parts)]
-        if self.store.parts(_COUNTS):
-            writes.append(self._recount(self._moves(stored, incoming)))
-        self.store.commit(*writes)
+        has_counts = bool(self.store.parts(COUNTS))
+        incoming = checkpoint(_latest(changes))
+        known = self.store.read(WINNERS)
+        if has_counts:
+            known = known.unionByName(self.store.read(INITIAL), allowMissingColumns=True)
+        touched = known.where(key_ranges(incoming, "point_id")).join(incoming, "point_id", "left_semi")
+        before = aggregate(touched.groupBy("point_id"), f"max({_VERSION}) AS old")
+        compared = incoming.selectExpr("point_id", f"{_VERSION} AS new").join(before, "point_id", "left")
+        winners = checkpoint(compared.where("old IS NULL OR new > old"))
+        recount = self._recount(winners) if has_counts else []
+        self.store.commit(Write(WINNERS, winners.select("point_id", "new.*")), *recount)
 
     def points(self) -> DataFrame:
         """The current ``(point_id, point, changed_at)``; the time is null for an untouched point."""
-        winners = self.store.read(_WINNERS)
-        untouched = self.store.read(_INITIAL).join(winners, "point_id", "left_anti")
+        winners = _latest(self.store.read(WINNERS))
+        untouched = self.store.read(INITIAL).join(winners, "point_id", "left_anti")
         changed = winners.where("NOT deleted").select("point_id", "point", "changed_at")
         return changed.unionByName(untouched, allowMissingColumns=True)
 
     def rectangle_counts(self) -> DataFrame:
         """``(rectangle_id, points_before, points_after)``: each rectangle's initial and current count."""
-        return self.store.read(_COUNTS).drop(*BOUNDS)
+        counts = self.store.read(COUNTS).join(_net(self.store.read(DIFFERENCES)), "rectangle_id", "left")
+        return counts.selectExpr(
+            "rectangle_id", "points_before", "points_before + coalesce(difference, 0) AS points_after"
+        )
 
-    def _moves(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        """``(x, y, weight)``: -1 where a winning change takes a point from, and 1 where it puts it."""
-        known = stored.unionByName(self.store.read(_INITIAL), allowMissingColumns=True)
-        touched = known.join(incoming, "point_id", "left_semi")
-        before = aggregate(touched.groupBy("point_id"), f"max({_VERSION}) AS old")
-        compared = incoming.selectExpr("point_id", f"{_VERSION} AS new").join(before, "point_id", "left")
-        ends = compared.where("old IS NULL OR new > old").selectExpr(
+    def _recount(self, winners: DataFrame) -> list[Write]:
+        """Count -1 where a change takes a point from and 1 where it puts it, in the rectangles around the moves."""
+        ends = winners.selectExpr(
             "stack(2, IF(old.deleted, NULL, old.point), -1, IF(new.deleted, NULL, new.point), 1) AS (point, weight)"
         )
-        return checkpoint(prepare_points(ends))
-
-    def _recount(self, moves: DataFrame) -> Write:
-        """Add the moves to the counts. Points that did not move are not joined again."""
-        counts = with_point_counts(self.store.read(_COUNTS), moves, weight="weight")
-        updated = counts.selectExpr("* EXCEPT (n, points_after)", "points_after + n AS points_after")
-        return Write(_COUNTS, updated, replacing=self.store.parts(_COUNTS))
-
-
-def _latest(changes: DataFrame) -> DataFrame:
-    return aggregate(changes.groupBy("point_id"), f"max({_VERSION}) AS winner").select("point_id", "winner.*")
+        extent = {f"{end}_{axis}": f"{end}({axis})" for end in ("min", "max") for axis in POINT}
+        moves, found = checkpoint_measured(prepare_points(ends), **extent)
+        if not found.rows:
+            return []
+        around = self.store.read(COUNTS).where(intersects(BOUNDS, Box.between(*(found[name] for name in BOUNDS))))
+        counts = with_point_counts(around.drop("points_before"), moves, weight="weight")
+        return [Write(DIFFERENCES, counts.where("n != 0").selectExpr("rectangle_id", "n AS difference"))]

@@ -7,14 +7,16 @@ the files that are current::
     <store>/<table>/month=201201/write=<random>/*.parquet
     <store>/commits/0000000007.json
 
-All tables of a store change in the same commit. There is one writer at a time. Superseded files are
-never removed here; :meth:`Store.current_folders` names those that a clean-up has to keep.
+All tables of a store change in the same commit. There is one writer at a time. Appended folders are merged
+eight at a time, and so are the merged ones, so a row is rewritten only a logarithmic number of times.
+Superseded files are never removed here; :meth:`Store.current_folders` names those that a clean-up has to keep.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
@@ -27,15 +29,30 @@ from tilewise.sources import files
 
 _WHOLE_TABLE = "0"
 
+# So many folders of one generation are merged into one of the next.
+FOLDERS_PER_MERGE = 8
+
+# A lookup describes its keys to the Parquet reader by at most this many ranges.
+_MAX_KEY_RANGES = 32
+
+# A folder of a table: its partition and its write id.
+Entry = tuple[int, str]
+
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. ``partition`` is SQL for a whole number with few distinct values."""
+    """A stored table. ``partition`` is SQL for a whole number with few distinct values.
+
+    Each file is sorted by the columns ``sorted_by``, so that a filter on the first can skip most of its pages.
+    ``condense`` turns any share of the rows into fewer rows that mean the same, and is applied when files are merged.
+    """
 
     name: str
     schema: str
     partition: str = _WHOLE_TABLE
     folder_prefix: str = "part"
+    sorted_by: tuple[str, ...] = ()
+    condense: Callable[[DataFrame], DataFrame] | None = None
 
     @classmethod
     def by_month(cls, name: str, schema: str, moment: str) -> Table:
@@ -81,27 +98,22 @@ class Store:
         return sorted({part for part, _ in self._current(table)})
 
     def current_folders(self, table: Table, parts: Collection[int] | None = None) -> list[str]:
-        return [
-            f"{self.path}/{table.name}/{table.folder_prefix}={part}/write={write}"
-            for part, write in self._current(table)
-            if parts is None or part in parts
-        ]
+        return [self._folder(table, *entry) for entry in self._current(table, parts)]
 
     def read(self, table: Table, parts: Collection[int] | None = None) -> DataFrame:
         """The table, or only some of its partitions. Later commits do not affect the result."""
-        folders = map(files.without_wildcards, self.current_folders(table, parts))
-        return self.spark.read.schema(table.schema).parquet(*folders)
+        return self._read(table, self._current(table, parts))
 
     def unseen(self, table: Table, rows: DataFrame, key: str) -> DataFrame:
         """Once each, the rows whose whole-number ``key`` the table lacks. Rows with equal keys are copies.
 
-        A copy falls in the same partition, so only these partitions and this range of keys are searched.
+        A copy falls in the same partition, so only these partitions and the :func:`key_ranges` are searched.
         """
-        rows, found = checkpoint_measured(rows.distinct(), parts=table.parts_sql, low=f"min({key})", high=f"max({key})")
+        rows, found = checkpoint_measured(rows.distinct(), parts=table.parts_sql)
         parts = set(found.parts) & set(self.parts(table))
         if not parts:
             return rows
-        stored = self.read(table, parts).where(F.col(key).between(found.low, found.high))
+        stored = self.read(table, parts).where(key_ranges(rows, key))
         return checkpoint(rows.join(stored, key, "left_anti").select(*rows.columns))
 
     def upsert(self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> Write:
@@ -117,35 +129,82 @@ class Store:
 
     def commit(self, *writes: Write, batch_id: int | None = None) -> None:
         """Apply all the writes or, if the job stops first, none of them."""
-        tables = dict(self._state["tables"])
+        tables = {}
         for write in writes:
-            write_id = uuid.uuid4().hex
             kept = [(part, earlier) for part, earlier in self._current(write.table) if part not in write.replacing]
-            tables[write.table.name] = kept + [(part, write_id) for part in self._save(write, write_id)]
+            tables[write.table.name] = kept + self._save(write.table, write.rows, generation=0)
+        self._publish(tables, batch_id)
+        for write in writes:
+            while due := self._due_for_merging(write.table):
+                self._merge(write.table, due)
+
+    def compact(self, table: Table, parts: Collection[int]) -> None:
+        """Rewrite each of these partitions as one folder, without waiting for its generations to fill up."""
+        self._merge(table, self._current(table, parts))
+
+    def _current(self, table: Table, parts: Collection[int] | None = None) -> list[Entry]:
+        entries = self._state["tables"].get(table.name, [])
+        return [(part, write) for part, write in entries if parts is None or part in parts]
+
+    def _folder(self, table: Table, part: int, write: str) -> str:
+        return f"{self.path}/{table.name}/{table.folder_prefix}={part}/write={write}"
+
+    def _read(self, table: Table, entries: list[Entry]) -> DataFrame:
+        folders = (files.without_wildcards(self._folder(table, *entry)) for entry in entries)
+        return self.spark.read.schema(table.schema).parquet(*folders)
+
+    def _due_for_merging(self, table: Table) -> list[Entry]:
+        """The folders of the youngest generation that is full in any partition, from those partitions."""
+        sizes = Counter((_generation(write), part) for part, write in self._current(table))
+        full = sorted(group for group, size in sizes.items() if size >= FOLDERS_PER_MERGE)
+        due = {group for group in full if group[0] == full[0][0]}
+        return [(part, write) for part, write in self._current(table) if (_generation(write), part) in due]
+
+    def _merge(self, table: Table, entries: list[Entry]) -> None:
+        rows = self._read(table, entries)
+        generation = max((_generation(write) + 1 for _, write in entries), default=0)
+        merged = self._save(table, table.condense(rows) if table.condense else rows, generation)
+        self._publish({table.name: sorted(set(self._current(table)) - set(entries)) + merged})
+
+    def _publish(self, changed: dict[str, list[Entry]], batch_id: int | None = None) -> None:
         state = {
             "version": self.version + 1,
             "batch_id": self._state["batch_id"] if batch_id is None else batch_id,
-            "tables": tables,
+            "tables": self._state["tables"] | changed,
         }
         files.publish_text(self.spark, f"{self.path}/commits", f"{state['version']:010d}.json", json.dumps(state))
         self._state = state
 
-    def compact(self, table: Table, parts: Collection[int]) -> None:
-        """Rewrite partitions that many appends have left in small files."""
-        self.commit(Write(table, self.read(table, parts), replacing=parts))
-
-    def _current(self, table: Table) -> list[tuple[int, str]]:
-        """The partition and the write id of each of the table's current folders."""
-        return self._state["tables"].get(table.name, [])
-
-    def _save(self, write: Write, write_id: str) -> list[int]:
-        """Write the rows where no reader looks yet, and return the partitions that got any."""
-        table, part = write.table, write.table.folder_prefix
-        rows = write.rows.selectExpr("*", f"{table.partition} AS {part}", f"'{write_id}' AS write")
+    def _save(self, table: Table, rows: DataFrame, generation: int) -> list[Entry]:
+        """Write the rows where no reader looks yet, and return the folders that got any."""
+        part, write_id = table.folder_prefix, f"{uuid.uuid4().hex}-{generation}"
+        rows = rows.selectExpr("*", f"{table.partition} AS {part}")
         if table.partition != _WHOLE_TABLE:
             # Otherwise every task would write a file in every partition. A large partition is still split.
             rows = rows.hint("rebalance", part)
+        rows = rows.selectExpr("*", f"'{write_id}' AS write")
+        if table.sorted_by:
+            rows = rows.sortWithinPartitions(part, "write", *table.sorted_by)
         written = Observation()
         writer = rows.observe(written, F.collect_set(part).alias("parts")).write.partitionBy(part, "write")
         writer.parquet(f"{self.path}/{table.name}", mode="append")
-        return list(written.get["parts"])
+        return [(number, write_id) for number in written.get["parts"]]
+
+
+def key_ranges(rows: DataFrame, key: str) -> str:
+    """An SQL condition that all the whole-number keys of a batch meet, and that Parquet statistics can answer.
+
+    The span of the keys is cut into equal stretches, and each is narrowed to the keys in it. A few old keys among
+    many new ones then do not bring in everything that lies between.
+    """
+    low, high = rows.selectExpr(f"min({key})", f"max({key})").first()
+    if low is None:
+        return "false"
+    stretch = F.expr(f"shiftright({key}, {((high - low) // (_MAX_KEY_RANGES - 1)).bit_length()})")
+    ranges = aggregate(rows.groupBy(stretch), f"min({key})", f"max({key})").collect()
+    return " OR ".join(f"({key} >= {first}L AND {key} <= {last}L)" for _, first, last in ranges if first is not None)
+
+
+def _generation(write_id: str) -> int:
+    """How many merges a folder's rows have been through."""
+    return int(write_id.partition("-")[2] or 0)

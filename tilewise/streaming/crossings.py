@@ -3,31 +3,33 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tilewise.functions.geometry import BOUNDS, POINT, Point, contains
 from tilewise.operators.balanced_join import balanced_join
 from tilewise.operators.ordering import with_previous
 from tilewise.operators.prepare import with_point
 from tilewise.operators.range_join import TiledRectangles
-from tilewise.runtime import checkpoint, checkpoint_measured
-from tilewise.sources.store import Table, Write
+from tilewise.runtime import aggregate, checkpoint, checkpoint_measured
+from tilewise.sources.store import Table, Write, key_ranges
 from tilewise.streaming.job import StreamJob
 
-_MOVES = Table.by_month(
-    "moves", "change_id bigint, point_id bigint, changed_at timestamp_ntz, x double, y double", "changed_at"
-)
-_CROSSINGS = Table.by_month(
-    "crossings",
-    "change_id bigint, rectangle_id bigint, point_id bigint, crossing string, changed_at timestamp_ntz",
-    "changed_at",
+# A point's starting place is stored as a move without id and time, which sorts before all its changes.
+MOVES = Table(
+    "moves", "change_id bigint, point_id bigint, changed_at timestamp_ntz, x double, y double", sorted_by=("point_id",)
 )
+CROSSINGS = Table("crossings", "change_id bigint, rectangle_id bigint, point_id bigint, crossing string, version int")
+# Each row withdraws the crossings that a change was given before this version of the store.
+CORRECTIONS = Table("corrections", "corrected_id bigint, corrected_in int")
 
 
 class RectangleCrossings(StreamJob):
     """Follows typed ``points`` through their changes, in order of time and then of id.
 
     A deleted or unreadable point lies nowhere. A late change also alters where the change after it
-    starts from, so that one's crossings are replaced; no other change is joined to the rectangles again.
+    starts from, so that one's crossings are withdrawn and found anew; no other change is joined to the rectangles
+    again. A batch only appends. ``points`` is read by the first batch alone, and later ones look up their own
+    points in the stored moves.
     """
 
     def __init__(self, spark: SparkSession, path: str, points: DataFrame, rectangles: DataFrame) -> None:
@@ -40,22 +42,33 @@ class RectangleCrossings(StreamJob):
         return with_point(stream, "IF(deleted, NULL, point)").select("change_id", "point_id", "changed_at", *POINT)
 
     def update(self, batch: DataFrame) -> list[Write]:
-        new = self.store.unseen(_MOVES, batch, "change_id")
-        steps, found = checkpoint_measured(self._altered_steps(new), parts=_CROSSINGS.parts_sql)
-        parts = list(found.parts)
-        unaffected = self.store.read(_CROSSINGS, parts).join(steps, "change_id", "left_anti")
-        return [Write(_CROSSINGS, unaffected.unionByName(self._crossings(steps)), parts), Write(_MOVES, new)]
+        known, version = self.store.read(MOVES), self.store.version
+        if not version:
+            known = checkpoint(known.unionByName(self._starts, allowMissingColumns=True))
+        changes = checkpoint(batch.distinct())
+        history = known.where(key_ranges(changes, "point_id")).join(
+            changes.select("point_id").distinct(), "point_id", "left_semi"
+        )
+        steps, found = checkpoint_measured(self._altered_steps(history, changes), corrected="count_if(NOT is_new)")
+        new = steps.where("is_new").select(*known.columns)
+        writes = [
+            Write(MOVES, new if version else known.union(new)),
+            Write(CROSSINGS, self._crossings(steps).withColumn("version", F.lit(version))),
+        ]
+        if found.corrected:
+            corrected = steps.where("NOT is_new").selectExpr("change_id AS corrected_id", f"{version} AS corrected_in")
+            writes.append(Write(CORRECTIONS, corrected))
+        return writes
 
     def result(self) -> DataFrame:
         """``(change_id, rectangle_id, point_id, crossing)``, where the crossing is ``enter`` or ``leave``."""
-        return self.store.read(_CROSSINGS).drop("changed_at")
+        withdrawn = F.expr("change_id = corrected_id AND version < corrected_in")
+        return self.store.read(CROSSINGS).join(self.store.read(CORRECTIONS), withdrawn, "left_anti").drop("version")
 
-    def _altered_steps(self, new: DataFrame) -> DataFrame:
-        """The new changes and those that directly follow one, each with the ``previous`` place."""
-        # A starting place has no time, so it sorts before all changes.
-        known = self.store.read(_MOVES).unionByName(self._starts, allowMissingColumns=True)
-        history = known.join(new.select("point_id").distinct(), "point_id", "left_semi")
-        tracks = history.selectExpr("*", "false AS is_new").unionByName(new.selectExpr("*", "true AS is_new"))
+    def _altered_steps(self, history: DataFrame, changes: DataFrame) -> DataFrame:
+        """The changes that are new and those that directly follow one, each with the ``previous`` place."""
+        both = history.selectExpr("*", "false AS is_new").unionByName(changes.selectExpr("*", "true AS is_new"))
+        tracks = aggregate(both.groupBy(*changes.columns), "bool_and(is_new) AS is_new")
         steps = with_previous(tracks, "point_id", ["changed_at", "change_id"], "struct(x, y, is_new)")
         return steps.where("is_new OR previous.is_new")
 
@@ -64,7 +77,6 @@ class RectangleCrossings(StreamJob):
         ends = steps.selectExpr(
             "change_id",
             "point_id",
-            "changed_at",
             "stack(2, 'enter', x, y, previous.x, previous.y, 'leave', previous.x, previous.y, x, y)"
             " AS (crossing, x, y, other_x, other_y)",
         )
@@ -72,4 +84,4 @@ class RectangleCrossings(StreamJob):
         crossed = self._outlines.join(ends.where("x IS NOT NULL"), condition=only_this_end)
         # Copies of a rectangle are tested as one, and told apart only where there is a crossing.
         named = balanced_join(crossed, self._rectangles, BOUNDS, self._size.bytes)
-        return named.select("change_id", "rectangle_id", "point_id", "crossing", "changed_at")
+        return named.select("change_id", "rectangle_id", "point_id", "crossing")
