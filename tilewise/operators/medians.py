@@ -47,6 +47,7 @@ def zone_median_centers(pickups: DataFrame, zones: DataFrame) -> DataFrame:
         )
     )
     proven = f"mean_distance <= lower_bound * (1 + {RELATIVE_TOLERANCE}D) + {ABSOLUTE_TOLERANCE}D"
+    pickups = checkpoint(pickups.select(*POINT))
     settled = []
     for number in range(_MAX_PASSES):
         cells = _polar_cells(pickups, trials, _CELLS_PER_RADIAN * max(number, 1))
