@@ -6,7 +6,7 @@ ready-made queries over a folder of raw tables.
 """
 
 from tilewise.functions.clock import Period
-from tilewise.functions.sql import register_functions
+from tilewise.functions.sql import register_functions, register_join_functions
 from tilewise.operators.counting import count_distance_pairs, count_range_pairs
 from tilewise.operators.distance_join import distance_join, great_circle_join
 from tilewise.operators.filters import count_matches, distance_query, nearest_points, range_query
@@ -58,6 +58,7 @@ __all__ = [
     "read_rectangles",
     "read_trips",
     "register_functions",
+    "register_join_functions",
     "top_cells",
     "write_count_report",
     "write_ordered_csv",

@@ -1,20 +1,51 @@
 """Spatial functions for SQL users, on raw text.
 
 They are SQL functions, which Catalyst inlines, so they work in select lists, filters and join
-conditions without a Python worker. A join on one of them still tests every pair of rows; for large
-tables use ``range_join`` or ``distance_join``.
+conditions without a Python worker. A join on ``ST_Contains`` or ``ST_Within`` alone tests every pair of
+rows. For large tables write it as in ``RANGE_JOIN`` or ``DISTANCE_JOIN``, which parse each text once and
+join on tiles.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
 from pyspark.sql import SparkSession
 
 from tilewise.functions import text
-from tilewise.functions.geometry import Box, Point, contains, distance, tile_index
+from tilewise.functions.geometry import Box, Point, contains, distance, padded, tile_index
 
 _POINT = "STRUCT<x DOUBLE, y DOUBLE>"
 _RECTANGLE = "STRUCT<min_x DOUBLE, min_y DOUBLE, max_x DOUBLE, max_y DOUBLE>"
 
+# Each layer's tiles are so many times as long as the last one's, and no side spans more than so many of them.
+_LAYER_GROWTH, _MOST_TILES = 64, 8
+
+# Tiles are infinite from about the 170th layer on.
+_LAST_LAYER = 255
+
+# Every rectangle with the points in it. Any positive :side gives the same rows; that of a typical rectangle is fastest.
+# inline_outer gives the same pairs as inline, for which Spark would compute the tiles a second time in a filter.
+RANGE_JOIN = """
+WITH layers AS (SELECT collect_set(layer) FROM (SELECT ST_Layer(rectangle, :side) AS layer FROM {rectangles})),
+r AS (SELECT *, ST_RectangleTiles(rectangle, :side) AS tiles FROM {rectangles}),
+p AS (SELECT * EXCEPT (layers), ST_PointTiles(point, :side, layers) AS tiles
+      FROM (SELECT *, (SELECT * FROM layers) AS layers FROM {points}))
+SELECT r.* EXCEPT (tiles, tile, box), p.* EXCEPT (tiles, tile, place)
+FROM (SELECT *, inline_outer(tiles) FROM r) r
+JOIN (SELECT *, inline_outer(tiles) FROM p) p ON r.tile = p.tile AND rectangle_contains(r.box, p.place)
+"""
+
+# Every point of one table with the points of another, or of the same, that are at most :distance away.
+DISTANCE_JOIN = """
+WITH a AS (SELECT *, ST_HomeTile(point, :distance) AS tiles FROM {left}),
+b AS (SELECT *, ST_NearbyTiles(point, :distance) AS tiles FROM {right})
+SELECT a.* EXCEPT (tiles, tile, place), b.* EXCEPT (tiles, tile, place)
+FROM (SELECT *, inline_outer(tiles) FROM a) a
+JOIN (SELECT *, inline_outer(tiles) FROM b) b ON a.tile = b.tile AND point_distance(a.place, b.place) <= :distance
+"""
+
 
 def register_functions(spark: SparkSession, strict: bool = False, step: float = 0.01) -> None:
     """Define these functions in the session:
@@ -31,9 +62,7 @@ def register_functions(spark: SparkSession, strict: bool = False, step: float =
     They are built from typed helpers, which are defined too: ``parse_point``, ``parse_rectangle``,
     ``parse_time``, ``rectangle_contains``, ``point_distance`` and ``cell_index``.
     """
-
-    def define(signature: str, body: str) -> None:
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
+    define = partial(_define, spark)
 
     def unreadable(kind: str) -> str:
         failure = f"IF(raw IS NULL, NULL, raise_error(concat('Unreadable {kind}: ', raw)))"
@@ -73,3 +102,66 @@ def register_functions(spark: SparkSession, strict: bool = False, step: float =
     define("CalculateX(point STRING) RETURNS INT", f"cell_index({trip_point}.x)")
     define("CalculateY(point STRING) RETURNS INT", f"cell_index({trip_point}.y)")
     define("CalculateZ(time STRING) RETURNS INT", "dayofmonth(parse_time(time))")
+
+
+def register_join_functions(spark: SparkSession, strict: bool = False, step: float = 0.01) -> None:
+    """Define the functions of :func:`register_functions`, and these for ``RANGE_JOIN`` and ``DISTANCE_JOIN``:
+
+    ``ST_Layer(rectangle, side)``, ``ST_RectangleTiles(rectangle, side)``, ``ST_PointTiles(point, side, layers)``
+        The layer of tiles that suits a rectangle's size, its ``(tile, box)`` for each tile that it touches there,
+        and a point's ``(tile, place)`` on each layer. A point in a rectangle shares exactly one tile with it.
+    ``ST_HomeTile(point, distance)``, ``ST_NearbyTiles(point, distance)``
+        A point's ``(tile, place)`` for its own tile, and for each tile that is within the distance of it.
+    """
+    register_functions(spark, strict, step)
+    for signature, body in _tile_functions():
+        _define(spark, signature, body)
+
+
+def _define(spark: SparkSession, signature: str, body: str) -> None:
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
+
+
+def _tile_functions() -> Iterator[tuple[str, str]]:
+    """The signatures and bodies of the functions for joins. Each parses its text and calls a typed twin."""
+    box, place = Box.columns("box."), Point.columns("place.")
+
+    def step(extent: str) -> str:
+        wanted = f"ceil(log({_LAYER_GROWTH}, {extent} / side / {_MOST_TILES}))"
+        return f"int(least(greatest({wanted}, 0), {_LAST_LAYER}))"
+
+    def sides(layer: str) -> list[str]:
+        return [f"(side * pow({_LAYER_GROWTH}, {layer} {operator} {_LAST_LAYER + 1}))" for operator in ("DIV", "%")]
+
+    def home(layer: str, width: str, height: str) -> str:
+        return f"struct(xxhash64({layer}, floor(place.x / {width}), floor(place.y / {height})), place)"
+
+    def touched(bounds: Box, layer: str, width: str, height: str, value: str) -> str:
+        columns = f"sequence(floor({bounds.min_x} / {width}), floor({bounds.max_x} / {width}))"
+        rows = f"sequence(floor({bounds.min_y} / {height}), floor({bounds.max_y} / {height}))"
+        return f"flatten(transform({columns}, i -> transform({rows}, j -> struct(xxhash64({layer}, i, j), {value}))))"
+
+    layer = f"{step('(box.max_x - box.min_x)')} * {_LAST_LAYER + 1} + {step('(box.max_y - box.min_y)')}"
+    boxes, places = (f"ARRAY<STRUCT<tile BIGINT, {value}>>" for value in (f"box {_RECTANGLE}", f"place {_POINT}"))
+    yield f"box_layer(box {_RECTANGLE}, side DOUBLE) RETURNS INT", f"IF(box IS NULL, NULL, {layer})"
+    yield "ST_Layer(rectangle STRING, side DOUBLE) RETURNS INT", "box_layer(parse_rectangle(rectangle), side)"
+    yield (
+        f"box_tiles_on_layer(box {_RECTANGLE}, side DOUBLE, layer INT) RETURNS {boxes}",
+        touched(box, "layer", *sides("layer"), "box"),
+    )
+    yield f"box_tiles(box {_RECTANGLE}, side DOUBLE)", "box_tiles_on_layer(box, side, box_layer(box, side))"
+    yield "ST_RectangleTiles(rectangle STRING, side DOUBLE)", "box_tiles(parse_rectangle(rectangle), side)"
+    yield (
+        f"place_tiles(place {_POINT}, side DOUBLE, layers ARRAY<INT>) RETURNS {places}",
+        f"IF(place IS NULL, NULL, transform(layers, layer -> {home('layer', *sides('layer'))}))",
+    )
+    yield "ST_PointTiles(point STRING, side DOUBLE, layers ARRAY<INT>)", "place_tiles(parse_point(point), side, layers)"
+
+    reach = "greatest(distance, 0D)"
+    square = [f"greatest(2 * {padded(reach)}, 1e-9D)"] * 2
+    for name, twin, body in (
+        ("ST_HomeTile", "home_tile", f"array({home('0', *square)})"),
+        ("ST_NearbyTiles", "nearby_tiles", touched(Box.around(place, reach), "0", *square, "place")),
+    ):
+        yield f"{twin}(place {_POINT}, distance DOUBLE) RETURNS {places}", f"IF(place IS NULL, NULL, {body})"
+        yield f"{name}(point STRING, distance DOUBLE)", f"{twin}(parse_point(point), distance)"
