@@ -31,12 +31,16 @@ _SITE = Point.columns("site.")
 _FIRST_SITES = Box.columns("_first_")
 
 
-def nearest_join(points: DataFrame, sites: DataFrame, k: int, point_key: str, site_key: str) -> DataFrame:
+def nearest_join(
+    points: DataFrame, sites: DataFrame, k: int, point_key: str, site_key: str, with_ties: bool = False
+) -> DataFrame:
     """Each point with the ``site_key``, ``distance`` and ``position`` of its ``k`` nearest sites.
 
     Both keys are unique, and equal distances go by the lowest ``site_key``. The points descend a
     :class:`BoxTree` of the sites. The first ``k`` sites of any node bound how far a point has to look,
     and the best such bound at each height rules out all nodes but a few, even for a remote point.
+
+    ``with_ties`` is for sites at distinct places: equal distances then share a position, and all of them are kept.
     """
     places = sites.where(is_finite(*POINT)).select(site_key, *POINT)
     tree = BoxTree(
@@ -58,6 +62,9 @@ def nearest_join(points: DataFrame, sites: DataFrame, k: int, point_key: str, si
     candidates = tree.descend(pending, 0, f"{gap} <= _reach").selectExpr(
         *points.columns, site_key, f"{gap} AS distance"
     )
+    if with_ties:
+        ranked = candidates.selectExpr(f"rank() OVER (PARTITION BY {point_key} ORDER BY distance) AS position", "*")
+        return ranked.where(f"position <= {k}")
     return top_rows(candidates, k, ["distance", site_key], by=[point_key])
 
 

@@ -7,18 +7,24 @@ overlap, and a pickup counts in each one that contains it. Only :func:`zone_coun
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilewise.functions import clock, stats
 from tilewise.functions.clock import Period
-from tilewise.functions.geometry import BOUNDS, POINT, Box, Point, area, intersection
+from tilewise.functions.geometry import BOUNDS, POINT, Box, Point, area, contains, double, intersection, intersects
 from tilewise.operators.counting import count_in_rectangles, with_point_counts
 from tilewise.operators.grid import CELL, SQUARE, Area, Grid, assign_cells
 from tilewise.operators.hotspots import hot_cells
 from tilewise.operators.ordering import count_at_or_above, top_rows
 from tilewise.operators.range_join import TiledRectangles
-from tilewise.runtime import aggregate, checkpoint
+from tilewise.operators.tiles import Extent, explode_tiles, join_on_tiles, tile_key
+from tilewise.runtime import aggregate, checkpoint, checkpoint_measured
+
+# Routes and zones meet on tiles this many squares wide, about the length of a usual ride.
+_SQUARES_PER_ROUTE_TILE = 4
 
 
 def distinct_zones(zones: DataFrame) -> DataFrame:
@@ -110,6 +116,44 @@ def zone_flows(rides: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def zone_through_traffic(rides: DataFrame, zones: DataFrame, city: Area = Area()) -> DataFrame:
+    """``(rectangle, internal, outbound, inbound, passing)`` for every zone, from the rides within the city.
+
+    The counts are of the rides with both ends in the zone, only the pickup, only the drop-off, and neither although
+    their straight line touches it. A ride and a zone meet on the tile with the lowest corner that their boxes share.
+    """
+    end, route, side = Point.columns("dropoff_"), Box.columns("route_"), double(_SQUARES_PER_ROUTE_TILE * city.step)
+
+    def tiled(rows: DataFrame, box: Box) -> DataFrame:
+        return explode_tiles(rows, [Extent(box.min_x, box.max_x, side), Extent(box.min_y, box.max_y, side)])
+
+    spans = (f"{extreme}({start}, {stop})" for extreme in ("least", "greatest") for start, stop in zip(POINT, end))
+    routes = rides.where(f"{city.holds(POINT)} AND {city.holds(end)}").selectExpr(
+        *POINT, *end, *(f"{bound} AS {name}" for bound, name in zip(spans, route))
+    )
+    # Only a zone's part around the city gets tiles, however large the zone is.
+    around = Box.between(*(city.step * index for index in (city.x[0] - 1, city.y[0] - 1, city.x[1] + 2, city.y[1] + 2)))
+    distinct = checkpoint(distinct_zones(zones))
+    tiles, size = checkpoint_measured(tiled(distinct.where(intersects(BOUNDS, around)), intersection(BOUNDS, around)))
+    once = f"{intersects(route, BOUNDS)} AND {tile_key(intersection(route, BOUNDS)[:2], [side, side])} = _tile"
+
+    turns = [
+        f"(dropoff_x - x) * ({corner_y} - y) - (dropoff_y - y) * ({corner_x} - x)"
+        for corner_x, corner_y in product(("min_x", "max_x"), ("min_y", "max_y"))
+    ]
+    misses = " OR ".join("(" + " AND ".join(f"{turn} {sign} 0" for turn in turns) + ")" for sign in "<>")
+    visits = join_on_tiles(tiled(routes, route), tiles, size.bytes, once).selectExpr(
+        "rectangle", f"{contains(BOUNDS, POINT)} AS starts", f"{contains(BOUNDS, end)} AS ends", f"{misses} AS misses"
+    )
+    return aggregate(
+        visits.unionByName(distinct.select("rectangle"), allowMissingColumns=True).groupBy("rectangle"),
+        "count_if(starts AND ends) AS internal",
+        "count_if(starts AND NOT ends) AS outbound",
+        "count_if(ends AND NOT starts) AS inbound",
+        "count_if(NOT (starts OR ends OR misses)) AS passing",
+    )
+
+
 def unzoned_pickups(pickups: DataFrame, zones: DataFrame, city: Area = Area()) -> DataFrame:
     """The squares with pickups that no zone covers, as ``(x, y, pickups, unzoned)``."""
     square_x, square_y = city.square_of(POINT)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 import tilewise
-from tilewise.operators import calls, clusters, counting, rectangles
+from tilewise.functions import sql
+from tilewise.operators import calls, clusters, counting, coverage, outliers, rectangles
 from tilewise.operators.distance_join import points_without_neighbor
 from tilewise.plans import inputs
 from tilewise.plans.inputs import JOIN_DISTANCE, QUERY_DISTANCE, QUERY_LOCATION, QUERY_RECTANGLE
@@ -87,6 +88,21 @@ def sql_st_contains(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def sql_range_join(spark: SparkSession, tables: str) -> DataFrame:
+    """Every rectangle with the points in it, joined in SQL on the raw texts."""
+    tilewise.register_join_functions(spark)
+    raw = {name: read_table(spark, tables, name) for name in ("rectangles", "points")}
+    return spark.sql(sql.RANGE_JOIN, {"side": 0.1}, **raw).select("rectangle_id", "point_id", "rectangle", "point")
+
+
+def sql_distance_join(spark: SparkSession, tables: str) -> DataFrame:
+    """Every point with the sites within 0.1 degrees, joined in SQL on the raw texts."""
+    tilewise.register_join_functions(spark)
+    left, right = (read_table(spark, tables, name) for name in ("points", "sites"))
+    pairs = spark.sql(sql.DISTANCE_JOIN, {"distance": JOIN_DISTANCE}, left=left, right=right)
+    return pairs.toDF("point_id", "point", "site_id", "site").select("point_id", "site_id", "point", "site")
+
+
 def sql_st_within(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each raw trip ends within 0.01 degrees of its start, asked in SQL."""
     tilewise.register_functions(spark)
@@ -140,3 +156,13 @@ def rectangle_overlaps(spark: SparkSession, tables: str) -> DataFrame:
 def overlapping_rectangle_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of rectangles that outline nearly the same area, and would inflate a range join."""
     return rectangles.overlapping_rectangle_groups(inputs.rectangles(spark, tables), 0.8)
+
+
+def rectangle_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    """The ground in each one-degree tile that the rectangles cover, and that they cover more than once."""
+    return coverage.rectangle_coverage(inputs.rectangles(spark, tables))
+
+
+def point_outlier_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How isolated each point is compared with its ten nearest places, which shows up misplaced ones."""
+    return outliers.outlier_scores(inputs.points(spark, tables), 10, "point_id")

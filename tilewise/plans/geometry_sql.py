@@ -38,6 +38,16 @@ WITH {POINTS}, {SITES}
 SELECT point_id, site_id, {distance("p", "s")} AS distance FROM point_rows p JOIN site_rows s ON {near("p", "s", 0.1)}
 """
 
+SQL_RANGE_JOIN = f"""
+SELECT rectangle_id, point_id, rectangle, point
+FROM ({RANGE_JOIN}) JOIN rectangles USING (rectangle_id) JOIN points USING (point_id)
+"""
+
+SQL_DISTANCE_JOIN = f"""
+SELECT point_id, site_id, points.point, sites.point AS site
+FROM ({DISTANCE_JOIN}) JOIN points USING (point_id) JOIN sites USING (site_id)
+"""
+
 DISTANCE_SELF_JOIN = f"""
 WITH {POINTS}
 SELECT a.point_id AS left_id, b.point_id AS right_id FROM point_rows a JOIN point_rows b ON {near("a", "b", 0.01)}
@@ -171,3 +181,43 @@ SELECT point_id, first(rectangle_id ORDER BY (max_x - min_x) * (max_y - min_y),
        count(rectangle_id) AS covering
 FROM point_rows p LEFT JOIN boxes b ON {inside("p", "b")} GROUP BY point_id
 """
+
+RECTANGLE_COVERAGE = f"""
+WITH {RECTANGLES},
+parts AS MATERIALIZED (
+    SELECT x::INT AS x, y::INT AS y, greatest(min_x, x) AS x0, least(max_x, x + 1) AS x1,
+           greatest(min_y, y) AS y0, least(max_y, y + 1) AS y1
+    FROM boxes JOIN range(-180, 180) xs(x) ON min_x < x + 1 AND max_x > x
+               JOIN range(-90, 90) ys(y) ON min_y < y + 1 AND max_y > y
+    WHERE min_x < max_x AND min_y < max_y),
+slabs AS (
+    SELECT x, y, edge AS low, lead(edge) OVER (PARTITION BY x, y ORDER BY edge) AS high
+    FROM (SELECT DISTINCT x, y, unnest([x0, x1]) AS edge FROM parts)),
+steps AS (
+    SELECT x, y, low, high, unnest([y0, y1]) AS level, unnest([1, -1]) AS step
+    FROM slabs JOIN parts USING (x, y) WHERE x0 <= low AND x1 >= high),
+patches AS (
+    SELECT x, y, (high - low) * (lead(level) OVER sweep - level) AS area, sum(step) OVER sweep AS depth
+    FROM steps WINDOW sweep AS (PARTITION BY x, y, low ORDER BY level))
+SELECT x, y, any_value(n) AS n, sum(area) FILTER (depth > 0) AS covered_area,
+       coalesce(sum(area) FILTER (depth > 1), 0) AS overlap_area
+FROM patches JOIN (SELECT x, y, count(*) AS n FROM parts GROUP BY ALL) USING (x, y) GROUP BY x, y
+"""
+
+POINT_OUTLIER_SCORES = f"""
+WITH {POINTS},
+places AS (SELECT x, y, min(point_id) AS place FROM point_rows GROUP BY ALL),
+links AS MATERIALIZED (
+    SELECT a.place, b.place AS other, {distance("a", "b")} AS distance
+    FROM places a JOIN places b ON a.place != b.place
+    QUALIFY rank() OVER (PARTITION BY a.place ORDER BY distance) <= 10),
+radii AS (SELECT place, max(distance) AS radius, count(*)::INT AS neighbors FROM links GROUP BY place),
+spreads AS (
+    SELECT links.place, avg(greatest(distance, radius)) AS spread
+    FROM links JOIN radii ON other = radii.place GROUP BY links.place),
+scores AS (
+    SELECT own.place, avg(own.spread / theirs.spread) AS ratio
+    FROM links JOIN spreads own USING (place) JOIN spreads theirs ON other = theirs.place GROUP BY own.place)
+SELECT point_id, radius, coalesce(neighbors, 0) AS neighbors, if(isfinite(ratio), ratio, NULL) AS score
+FROM point_rows JOIN places USING (x, y) LEFT JOIN radii USING (place) LEFT JOIN scores USING (place)
+"""

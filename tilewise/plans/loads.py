@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tilewise.jobs import geometry_load, trip_load
+from tilewise.jobs import enrichment, geometry_load, trip_load
 from tilewise.jobs.daily_cube import DailyCube
 from tilewise.jobs.pickup_store import query_pickup_store, write_pickup_store
 from tilewise.jobs.point_table import PointTable
@@ -51,6 +51,14 @@ def pickup_store_query(spark: SparkSession, tables: str) -> DataFrame:
     return query_pickup_store(spark, path, (-74.00, 40.73, -73.97, 40.76), datetime(2012, 1, 9), datetime(2012, 2, 6))
 
 
+def enrich_trips(spark: SparkSession, tables: str) -> DataFrame:
+    """Every trip's zones, stand and hot-spot score, from a published table of the trips by month."""
+    zones, stands = inputs.zones(spark, tables), inputs.stands(spark, tables)
+    enriched = enrichment.enrich_trips(read_table(spark, tables, "trips"), zones, stands, inputs.PERIOD_GRID, 0.005)
+    published = enrichment.publish_trips(Store(spark, scratch_folder(spark)), enriched)
+    return published.select("trip_id", "ts", "pickup_zone", "dropoff_zone", "stand_id", "gi_star")
+
+
 def merge_point_changes(spark: SparkSession, tables: str) -> DataFrame:
     """The stored points after the log of inserts, moves and deletions has been merged batch by batch."""
     table = PointTable(spark, scratch_folder(spark))

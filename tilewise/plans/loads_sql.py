@@ -1,6 +1,22 @@
 """The results of ``plans.loads`` in plain DuckDB SQL."""
 
-from tilewise.plans.inputs_sql import IN_CITY, LINES, PICKUPS, POINTS, RECTANGLES, RIDES, inside, is_blank, token
+from tilewise.plans.inputs_sql import (
+    IN_CITY,
+    LINES,
+    PERIOD_DAY,
+    PICKUPS,
+    POINTS,
+    RECTANGLES,
+    RIDES,
+    STANDS,
+    ZONES,
+    cube,
+    distance,
+    inside,
+    is_blank,
+    near,
+    token,
+)
 from tilewise.sources.tables import TRIP_FIELDS
 
 LOAD_POINTS = f"""
@@ -76,3 +92,24 @@ WITH {LINES}
 SELECT ts::DATE AS pickup_date, floor(x / 1e-2)::INT AS x, floor(y / 1e-2)::INT AS y, count(DISTINCT line_id) AS n
 FROM lines WHERE ts IS NOT NULL AND {IN_CITY} GROUP BY 1, 2, 3
 """
+
+ENRICH_TRIPS = f"""
+WITH {PICKUPS}, {ZONES}, {STANDS}, {cube(layer=PERIOD_DAY, layers=(1, 122))},
+ends AS MATERIALIZED (
+    SELECT trip_id, true AS starts, x, y FROM rides UNION ALL SELECT trip_id, false, end_x, end_y FROM rides),
+zoned AS (
+    SELECT trip_id, starts, first(rectangle ORDER BY (max_x - min_x) * (max_y - min_y), rectangle) AS zone
+    FROM ends p JOIN zone_list z ON {inside("p", "z")} GROUP BY ALL),
+served AS (
+    SELECT trip_id, first(stand_id ORDER BY {distance("p", "s")}, stand_id) AS stand_id
+    FROM pickups p JOIN stand_rows s ON {near("p", "s", 0.005)} GROUP BY ALL),
+scored AS (
+    SELECT trip_id, gi_star
+    FROM timed t JOIN scores s ON floor(t.x / 1e-2) = s.x AND floor(t.y / 1e-2) = s.y AND {PERIOD_DAY} = s.z)
+SELECT trip_id, ts, pickup_zone, dropoff_zone, stand_id, gi_star
+FROM rides
+LEFT JOIN (SELECT trip_id, zone AS pickup_zone FROM zoned WHERE starts) USING (trip_id)
+LEFT JOIN (SELECT trip_id, zone AS dropoff_zone FROM zoned WHERE NOT starts) USING (trip_id)
+LEFT JOIN served USING (trip_id)
+LEFT JOIN scored USING (trip_id)
+"""

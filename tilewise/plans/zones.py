@@ -38,6 +38,11 @@ def zone_flows(spark: SparkSession, tables: str) -> DataFrame:
     return zones.zone_flows(inputs.rides(spark, tables), inputs.zones(spark, tables))
 
 
+def zone_through_traffic(spark: SparkSession, tables: str) -> DataFrame:
+    """Each zone's own, outbound and inbound trips, and those whose straight line only passes through it."""
+    return zones.zone_through_traffic(inputs.rides(spark, tables), inputs.zones(spark, tables))
+
+
 def unzoned_pickups(spark: SparkSession, tables: str) -> DataFrame:
     """Where the zone file misses demand: the city squares with pickups in no zone."""
     return zones.unzoned_pickups(inputs.pickups(spark, tables), inputs.zones(spark, tables))

@@ -49,6 +49,25 @@ SELECT origin, destination, count(*) AS n, avg(epoch(end_ts) - epoch(ts)) FILTER
 FROM starts JOIN ends USING (trip_id) GROUP BY origin, destination
 """
 
+ZONE_THROUGH_TRAFFIC = f"""
+WITH {RIDES}, {ZONES},
+routes AS MATERIALIZED (
+    FROM rides
+    WHERE {IN_CITY}
+      AND trip_id IN (SELECT trip_id FROM (SELECT trip_id, end_x AS x, end_y AS y FROM rides) WHERE {IN_CITY})),
+visits AS (
+    SELECT rectangle, {inside("p", "z")} AS has_a,
+           end_x BETWEEN min_x AND max_x AND end_y BETWEEN min_y AND max_y AS has_b,
+           list_transform([[min_x, min_y], [min_x, max_y], [max_x, min_y], [max_x, max_y]],
+                          lambda c: (end_x - x) * (c[2] - y) - (end_y - y) * (c[1] - x)) AS turns
+    FROM routes p JOIN zone_list z ON least(x, end_x) <= max_x AND greatest(x, end_x) >= min_x
+                                  AND least(y, end_y) <= max_y AND greatest(y, end_y) >= min_y)
+SELECT rectangle, count(*) FILTER (has_a AND has_b) AS internal, count(*) FILTER (has_a AND NOT has_b) AS outbound,
+       count(*) FILTER (has_b AND NOT has_a) AS inbound,
+       count(*) FILTER (NOT has_a AND NOT has_b AND list_min(turns) <= 0 AND list_max(turns) >= 0) AS passing
+FROM zone_list LEFT JOIN visits USING (rectangle) GROUP BY rectangle
+"""
+
 UNZONED_PICKUPS = f"""
 WITH {ZONED}
 SELECT floor(x / 1e-2)::INT AS x, floor(y / 1e-2)::INT AS y, count(*) AS pickups,
