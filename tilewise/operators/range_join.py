@@ -26,7 +26,7 @@ from tilewise.operators.tiles import (
     join_on_tiles,
     tile_key,
 )
-from tilewise.runtime import aggregate, fits_broadcast, total_bytes
+from tilewise.runtime import aggregate, checkpoint, fits_broadcast, total_bytes
 
 # Tiles are 2 ** 6 times larger on each further layer, and no side spans more than 2 ** 6 of them.
 _LAYER_BITS = 6
@@ -53,7 +53,9 @@ def range_join(points: DataFrame, rectangles: DataFrame, tile: float | None = No
     """
     place = Point(*(f"point_{axis}" if axis in rectangles.columns else axis for axis in POINT))
     points, rectangles = prefix_clashes(points, rectangles, "point_", "rectangle_")
-    return TiledRectangles(rectangles, tile).join(points, place)
+    tiled = TiledRectangles(rectangles, tile)
+    # A shuffled join goes over the points several times, so whatever produces them should run just once.
+    return tiled.join(points if tiled.is_small else checkpoint(points), place)
 
 
 class TiledRectangles:
