@@ -22,7 +22,7 @@ from tilewise.functions.geometry import double
 from tilewise.llm.batches import SLICE_BYTES, TEXT, count_pairs, release_memory, sliced_column, slices, split_words
 from tilewise.llm.block_max import BlockMaxIndex
 from tilewise.llm.rows import PACKED, agreed_labels, unpack
-from tilewise.runtime import aggregate, checkpoint, checkpoint_measured, send_with_tasks, spread
+from tilewise.runtime import across_cores, aggregate, checkpoint, checkpoint_measured, send_with_tasks, spread
 
 # A word's stems are its first so many letters, and are written with a star.
 STEM_LENGTHS = (3, 4, 5, 6, 7)
@@ -93,8 +93,9 @@ def fit_toxicity(
     counts = _term_counts(context.broadcast(vocabulary))
     idf = _inverse_frequencies(spread(docs.select("text")).select(counts.alias("counts")), len(vocabulary))
 
-    vectors = checkpoint(examples.select("doc_id", "label", "lot", counts.alias("counts")))
-    # At most max_examples rows pass through this window.
+    # The limit bounds the window and the votes below even if one drawn id has very many texts.
+    vectors = examples.select("doc_id", "label", "lot", counts.alias("counts"))
+    vectors = checkpoint(vectors.orderBy("lot").limit(max_examples))
     indexed = vectors.selectExpr("*", "sum(size(counts)) OVER (ORDER BY lot) AS postings")
     indexed = indexed.where(f"postings <= {max_postings} AND size(counts) > 0")
     # Examples with the same leading term share blocks, which keeps the bounds of the other blocks low.
@@ -107,8 +108,10 @@ def fit_toxicity(
         **{name: table[name].to_numpy() for name in ("doc_id", "label", "lot")},
     }
     model = ToxicityModel(context.broadcast(tables), neighbors)
-    votes = vectors.mapInArrow(partial(_vote_on_examples, tables=model.tables, k=neighbors), "vote double, label int")
-    slope, intercept = _platt_scaling(*(column.to_numpy() for column in votes.toArrow().sort_by("vote").columns))
+    vote = partial(_vote_on_examples, tables=model.tables, k=neighbors)
+    votes = across_cores(vectors, "lot").mapInArrow(vote, "vote double, label int")
+    votes = votes.toArrow().sort_by([("vote", "ascending"), ("label", "ascending")])
+    slope, intercept = _platt_scaling(*(column.to_numpy() for column in votes.columns))
     return replace(model, slope=slope, intercept=intercept)
 
 
