@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import textwrap
 from collections import Counter
+from pathlib import Path
 
 from tests.llm.support import ODD_TEXTS, by_id, docs_frame, prose, table_rows, with_clashes
 from tests.support import bag
@@ -13,6 +14,7 @@ from tilewise.llm.licenses import scan_licenses
 from tilewise.runtime import small_frame
 
 MIT, BSD, APACHE = (dict(WORDINGS)[name] for name in ("MIT", "BSD-2-Clause", "Apache-2.0"))
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 
 
 def test_changes_of_form_keep_the_licence(spark, each_join):
@@ -44,6 +46,18 @@ def test_every_known_text_finds_itself(spark):
     assert by_id(scan_licenses(docs_frame(spark, texts)), "license") == dict(enumerate(names))
 
 
+def test_the_canonical_form_is_the_one_that_the_stored_digests_were_made_with(spark):
+    digest = scan_licenses(docs_frame(spark, [MIT])).first().digest
+    assert digest == "16678a14b4fec6a8c2e31ca2edb5437349d0d2f28eb44936e9ad828592d8ec11"
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="this system has no copies of the long licences")
+def test_long_licences_are_known_by_digest(spark):
+    names = {"Apache-2.0": "Apache-2.0", "GPL-3": "GPL-3.0-only", "MPL-2.0": "MPL-2.0", "Artistic": None}
+    texts = [(SYSTEM_LICENSES / file).read_text().replace("License", "LICENCE") for file in names]
+    assert by_id(scan_licenses(docs_frame(spark, texts)), "license") == dict(enumerate(names.values()))
+
+
 def test_lines_and_paragraphs_of_a_long_text(spark):
     header = textwrap.indent(dict(WORDINGS)["MPL-2.0"], "// ", lambda line: True)
     footer = "LICENCED UNDER CC BY-NC 4.0\nlicensed under cc-by-nc-4.0.\nAll Rights Reserved"

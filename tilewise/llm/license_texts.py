@@ -1,4 +1,4 @@
-"""The wording of common short licences, and the usual one-line notices that name a licence."""
+"""The wording of common short licences, the digests of long ones, and the usual notices that name a licence."""
 
 from __future__ import annotations
 
@@ -96,6 +96,21 @@ WORDINGS = [
     ("MPL-2.0", _MPL_HEADER),
 ]
 
+# What ``licenses.license_digests`` makes of the published texts of long licences. Apache's comes with its appendix,
+# without it, and also without its closing line. They must be made anew whenever the canonical form changes.
+LONG_TEXT_DIGESTS = [
+    ("1f7c1bbc8cc242095f5ff275f8921a68925c44ab017f2f68a7202c1d15e2ce6f", "Apache-2.0"),
+    ("769fd3446166f4214d16541b0c073dafd09325bde31aa07eb098f07137a968f9", "Apache-2.0"),
+    ("5397b49b19f41c8ee3a6fa50417524a75a6ad764f4c7ed68c38a4f268d404243", "Apache-2.0"),
+    ("973bb80686b735ffe177564f3e8ce44b632bce6fff03cb11881d1b9b7b1a01e4", "CC0-1.0"),
+    ("c005024b016ec058d450625d56b79515f9d5deb8b6f111d2af22c66e6efe29a6", "GFDL-1.3-only"),
+    ("811de6522bb0020213c8889a3db1ea0cfd3a6d9a1bd4ca3d4af3c98d68a37c6c", "GPL-2.0-only"),
+    ("f88ce1818c2a37c195dd4e913a93ba3e81d40635f619ace58dfa4fcd93c445b0", "GPL-3.0-only"),
+    ("17fcefd23887ebc8de971fcfe206c8da90a089f5f475ae0af919d52db09ca9cf", "LGPL-2.1-only"),
+    ("76f3cf2e63247a94ae5f0d834c8530393d563b724a904ceb6d284f9d91c1e0cf", "LGPL-3.0-only"),
+    ("9e4271975a766a297f821223349511ab32a1e9a133bbeeac8da29e66c6ffa355", "MPL-2.0"),
+]
+
 # What titles and notices call each licence, besides its identifier.
 _NAMES = {
     "MIT": ["MIT License", "MIT License (MIT)"],

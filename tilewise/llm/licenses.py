@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tilewise.llm.batches import TEXT
-from tilewise.llm.license_texts import known_texts
+from tilewise.llm.license_texts import LONG_TEXT_DIGESTS, known_texts
 from tilewise.llm.rows import ROW_KEY
 from tilewise.operators.balanced_join import attach
 from tilewise.runtime import aggregate, small_frame, spread
@@ -45,9 +45,10 @@ _LIST_MARKER = r"\(?(?:\d{1,2}|[a-z])[.)] "
 _RIGHTS_RESERVED = "allrightsreserved"
 
 
-def known_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in ``(license, text)``: short licences, standard headers and one-line notices."""
-    return small_frame(spark, known_texts(), "license string, text string")
+def known_digests(spark: SparkSession) -> DataFrame:
+    """The built-in ``(digest, license)`` of common licences, their standard headers and one-line notices."""
+    worded = license_digests(small_frame(spark, known_texts(), "license string, text string"))
+    return worded.union(small_frame(spark, LONG_TEXT_DIGESTS, "digest string, license string"))
 
 
 def license_digests(licenses: DataFrame) -> DataFrame:
@@ -67,10 +68,11 @@ def scan_licenses(docs: DataFrame, licenses: DataFrame | None = None) -> DataFra
     Each whole paragraph and each whole line is looked up in the same way, and ``notices`` has their licences,
     sorted and without repeats. ``rights_reserved`` tells whether the text says "all rights reserved".
 
-    ``licenses`` is a table of ``(license, text)`` that replaces :func:`known_licenses`, such as the whole SPDX
-    list. A null or empty text matches nothing. Rows that repeat both id and text give one row.
+    ``licenses`` is a table of ``(license, text)`` that replaces :func:`known_digests`, such as the whole SPDX
+    list. A null or empty text matches nothing, and a long one is scanned whole. Null ids are carried along, rows
+    that repeat both id and text give one row, and an empty table gives none.
     """
-    digests = license_digests(known_licenses(docs.sparkSession) if licenses is None else licenses)
+    digests = known_digests(docs.sparkSession) if licenses is None else license_digests(licenses)
     canonical = _canonical_lines(spread(docs.select("doc_id", "text")), f"{ROW_KEY} AS row_key")
     paragraphs = r"IF(contains(lines, '\n\n'), split(lines, '\n\n+'), array())"
     each_part = rf"posexplode(concat(array(lines), {paragraphs}, split(lines, '\n'))) AS (n, part)"
