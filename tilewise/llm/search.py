@@ -12,9 +12,9 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, GroupedData, Row
 
-from tilewise.runtime import across_cores, checkpoint_measured, send_with_tasks
+from tilewise.runtime import checkpoint_measured, send_with_tasks, shuffle_partitions
 
 # A task holds one shard of the candidates and one batch of the queries, of about these sizes.
 SHARD_BYTES = 16 << 20
@@ -57,14 +57,16 @@ def top_k_search(
     batches = max(1, math.ceil(asked.bytes / BATCH_BYTES))
     cores = candidates.sparkSession.sparkContext.defaultParallelism
     shards = max(math.ceil(stored.bytes / SHARD_BYTES), math.ceil(cores / batches))
+    tasks = min(shards * batches, max(cores, shuffle_partitions(candidates.sparkSession)))
 
-    def tiles(vectors: DataFrame, own: str, parts: int, other: str, other_parts: int):
+    def tiles(vectors: DataFrame, own: str, parts: int, other: str, other_parts: int) -> GroupedData:
         dealt = vectors.selectExpr(
             "*",
-            f"int(pmod(xxhash64(position DIV {block_size}), {parts})) AS {own}",
-            f"explode(sequence(0, {other_parts - 1})) AS {other}",
-        )
-        return across_cores(dealt, "shard", "batch").groupBy("shard", "batch")
+            f"pmod(xxhash64(position DIV {block_size}), {parts}) AS {own}",
+            f"explode(sequence(0L, {other_parts - 1}L)) AS {other}",
+        ).selectExpr("*", f"int((shard * {batches} + batch) % {tasks}) AS task")
+        # Tiles are few and costly, so they are dealt to the tasks in turn, where a hash would leave some idle.
+        return dealt.repartitionById(tasks, "task").groupBy("task", "shard", "batch")
 
     hits = (
         tiles(candidates, "shard", shards, "batch", batches)
