@@ -48,12 +48,7 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 2, segments:
     2 that takes about 1.5 rows per fingerprint and segment. The rows multiply with each further step: for larger
     distances choose fewer ``segments``, which means more exact comparisons and the same links.
     """
-    if max_distance < 0 or segments not in (2, 4, 8, 16, 32):
-        raise ValueError("the distance must not be negative, and there must be 2, 4, 8, 16 or 32 segments")
-    left = _cells_within(fingerprints, (max_distance + 1) // 2, segments).withColumnRenamed("fingerprint", "a")
-    right = _cells_within(fingerprints, max_distance // 2, segments).withColumnRenamed("fingerprint", "b")
-    in_range = left.join(right.hint("merge"), "cell").selectExpr("a", "b", "bit_count(a ^ b) AS distance")
-    return in_range.where(f"a < b AND distance <= {max_distance}").distinct()
+    return _close_pairs(fingerprints, max_distance, segments).distinct()
 
 
 def near_duplicates(
@@ -90,7 +85,8 @@ def _components(docs: DataFrame, shingle_words: int, max_distance: int, segments
     fingerprinted = with_fingerprints(spread(docs.select("doc_id", "text")), shingle_words)
     rows = checkpoint(fingerprinted.selectExpr(f"{ROW_KEY} AS row_key", "fingerprint"))
     distinct = checkpoint(aggregate(rows.groupBy("fingerprint"), "min(row_key) AS lowest", "count(*) AS copies"))
-    linked = connected_components(fingerprint_links(distinct, max_distance, segments))
+    # The tasks that find the links also contract them, so the links of a dense group are never shuffled.
+    linked = connected_components(_close_pairs(distinct, max_distance, segments))
     # Most documents are alone in their component, and need no entry in the table that is joined back.
     members = checkpoint(
         distinct.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
@@ -104,6 +100,16 @@ def _components(docs: DataFrame, shingle_words: int, max_distance: int, segments
     )
 
 
+def _close_pairs(fingerprints: DataFrame, max_distance: int, segments: int) -> DataFrame:
+    """The links, once for each cell in which their ends meet."""
+    if max_distance < 0 or segments not in (2, 4, 8, 16, 32):
+        raise ValueError("the distance must not be negative, and there must be 2, 4, 8, 16 or 32 segments")
+    left = _cells_within(fingerprints, (max_distance + 1) // 2, segments).withColumnRenamed("fingerprint", "a")
+    right = _cells_within(fingerprints, max_distance // 2, segments).withColumnRenamed("fingerprint", "b")
+    in_range = left.join(right.hint("merge"), "cell").selectExpr("a", "b", "bit_count(a ^ b) AS distance")
+    return in_range.where(f"a < b AND distance <= {max_distance}")
+
+
 def _cells_within(fingerprints: DataFrame, radius: int, segments: int) -> DataFrame:
     """``(fingerprint, cell)`` for the grid cells within a Manhattan radius of the fingerprint's own."""
     bits = 64 // segments
