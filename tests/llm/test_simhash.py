@@ -50,6 +50,13 @@ def test_links_are_exactly_the_close_pairs(spark, max_distance, segments):
     assert not re.search("NestedLoop|Cartesian", physical_plan(links))
 
 
+def test_a_crowded_cell_loses_no_link(spark, no_broadcast, many_tasks):
+    # Every segment holds one bit, so all 256 fingerprints share a cell, and each is two bits from eight others.
+    values = [0x5555555555555555 ^ sum(3 << 2 * place for place in range(8) if n >> place & 1) for n in range(256)]
+    links = fingerprint_links(small_frame(spark, [(value,) for value in values], "fingerprint bigint"))
+    assert bag(links, "distance") == {(2,): 256 * 8 // 2}
+
+
 def test_components_of_a_corpus(spark, medium_tables, each_strategy):
     ids, texts, *_ = zip(*sorted(table_rows(medium_tables, "documents")))
     prints = np.array([plain_fingerprint(text) for text in texts], np.uint64)

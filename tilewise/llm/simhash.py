@@ -7,9 +7,10 @@ points that are close on the grid are compared exactly, and no link is missed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from xxhash import xxh64_intdigest
 
 from tilewise.llm.batches import sliced_column
 from tilewise.llm.rows import ROW_KEY, one_row_each, without_rows
-from tilewise.operators.balanced_join import attach
+from tilewise.operators.balanced_join import attach, balanced_join
 from tilewise.operators.components import connected_components
 from tilewise.runtime import aggregate, checkpoint, checkpoint_measured, send_with_tasks, spread
 
@@ -27,6 +28,9 @@ HASH_SEED = 42
 # With 32 segments of two bits, about one in 50 billion pairs of unrelated fingerprints is within distance 2.
 SEGMENTS = 32
 
+# The bits of so many hashes are unpacked together, and their counts fit in 16 bits.
+_HASHES_AT_ONCE = 50_000
+
 send_with_tasks(__name__)
 
 
@@ -59,6 +63,7 @@ def near_duplicates(
     A component holds the rows that chains of links connect, and is named by its smallest id. Copies are merged
     before the search, so a group of any size costs as much as one document. Null and blank texts are copies of
     each other. A row with a null id links like any other, but ``component_id`` is null only if all ids are.
+    Repeated rows each come back, long texts are read whole, other columns are ignored, and no rows give none.
     """
     return _components(docs, shingle_words, max_distance, segments).selectExpr(
         "row_key.doc_id", "fingerprint", "keeper.doc_id AS component_id", "component_size"
@@ -106,8 +111,9 @@ def _close_pairs(fingerprints: DataFrame, max_distance: int, segments: int) -> D
         raise ValueError("the distance must not be negative, and there must be 2, 4, 8, 16 or 32 segments")
     left = _cells_within(fingerprints, (max_distance + 1) // 2, segments).withColumnRenamed("fingerprint", "a")
     right = _cells_within(fingerprints, max_distance // 2, segments).withColumnRenamed("fingerprint", "b")
-    in_range = left.join(right.hint("merge"), "cell").selectExpr("a", "b", "bit_count(a ^ b) AS distance")
-    return in_range.where(f"a < b AND distance <= {max_distance}")
+    # Very many near copies of one text can crowd a cell, which the join then cuts into blocks.
+    verified = balanced_join(left, right, ["cell"], math.inf, f"a < b AND bit_count(a ^ b) <= {max_distance}")
+    return verified.selectExpr("a", "b", "bit_count(a ^ b) AS distance")
 
 
 def _cells_within(fingerprints: DataFrame, radius: int, segments: int) -> DataFrame:
@@ -153,7 +159,10 @@ def _fingerprints(slices: Iterator[pa.Array], shingle_words: int) -> Iterator[pa
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[start:] for start in range(min(shingle_words, len(words))))))
+    shingles = map(b" ".join, zip(*(islice(words, start, None) for start in range(min(shingle_words, len(words))))))
     hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
-    ones = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    ones = np.zeros(64, np.int64)
+    for start in range(0, len(hashes), _HASHES_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + _HASHES_AT_ONCE].view(np.uint8))
+        ones += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
     return int(np.packbits(2 * ones > len(hashes)).view(np.int64)[0])
