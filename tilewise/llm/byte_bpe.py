@@ -51,6 +51,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
     """Add ``token_ids``, the encoding of the whole text without special tokens; none for a null or empty text.
 
     Each match of ``pattern`` is encoded by itself. Of two pairs with the same rank the left one merges first.
+    Every row stays, repeated or not, with its other columns; an older ``token_ids`` is replaced.
     """
     function = partial(_encode, tables=_merge_tables(docs, ranks), pattern=pattern)
     return spread(docs).withColumn("token_ids", sliced_column(function, "array<int>", slice_size=REPLAY_BYTES))

@@ -34,7 +34,7 @@ def find_contamination(
     ``containment``; other input columns are ignored. Items with the same words are one item under their smallest
     id. A text with fewer words than a shingle is a single shingle, so such an item matches only a document of just
     those words. Null and wordless texts match nothing. Rows that repeat both id and text are listed once, and null
-    ids are carried along.
+    ids are carried along. Texts of any length are searched whole, and if either table is empty nothing is found.
     """
     return _matches(docs, benchmark, shingle_words, threshold).selectExpr(
         "row_key.doc_id",

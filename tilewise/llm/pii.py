@@ -61,8 +61,10 @@ def pseudonymize(docs: DataFrame, key: bytes, kinds: tuple[str, ...] | None = No
     """Replace the personal data in ``text``, and add ``pii``: each replacement's ``kind`` and ``pseudonym``.
 
     ``kinds`` picks from ``KINDS``. Look-alikes that fail validation stay, as does everything else in the text. A
-    null text stays null, and like an empty one has an empty ``pii``. The key is part of the query plan, so guard
-    plans and event logs as you would the key.
+    null text stays null, and like an empty one has an empty ``pii``; a long one is searched whole. Every row stays,
+    repeated or not, with its other columns, and an older ``pii`` is replaced.
+
+    The key is part of the query plan, so guard plans and event logs as you would the key.
     """
     if not key:
         raise ValueError("pseudonyms need a key")

@@ -46,7 +46,8 @@ def top_k_search(
 
     Both tables have a ``vec_id`` and a ``vector`` of integers; their other columns are ignored. Ties go to the
     smaller id. Rows with a null id, vector or component take no part. Repeated rows are separate candidates and
-    separate queries. A shorter vector counts as padded with zeros, and a score saturates at ±(2⁶³ - 1).
+    separate queries. A shorter vector counts as padded with zeros, and a score saturates at ±(2⁶³ - 1). If either
+    table is empty, so is the result.
 
     Neither side is broadcast: each batch of queries meets each shard of candidates in a task of bounded size.
     """

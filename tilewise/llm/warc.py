@@ -65,7 +65,8 @@ def write_archives(
     The payload is the html in UTF-8, empty if that is null. Among equal payloads of at least ``min_revisit_bytes``
     the smallest id is the response and the others are revisits, which store no payload. Rows that tie for the
     smallest id are all responses, and null ids come last. Rows that repeat a page entirely give identical records.
-    ``captured`` is the records' date, by default now, and ``level`` is gzip's. Other columns are ignored.
+    ``captured`` is the records' date, by default now, and ``level`` is gzip's. Other columns are ignored. No
+    payload is cut short, and an empty table gives an empty index and no files.
     """
     spark = pages.sparkSession
     payloads = spread(pages.select("page_id", "url", "html")).selectExpr(
