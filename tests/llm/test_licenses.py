@@ -6,6 +6,8 @@ import textwrap
 from collections import Counter
 from pathlib import Path
 
+import pytest
+
 from tests.llm.support import ODD_TEXTS, by_id, docs_frame, prose, table_rows, with_clashes
 from tests.support import bag
 from tilewise.llm import queries
