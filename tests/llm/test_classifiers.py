@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from collections import Counter
 
 import numpy as np
@@ -11,7 +12,7 @@ from tests.llm.support import ODD_TEXTS, assert_clashes_kept, by_id, docs_frame,
 from tests.support import bag
 from tilewise.llm import queries
 from tilewise.llm.block_max import BlockMaxIndex
-from tilewise.llm.quality import FEATURES, fit_quality, keep_good, with_features
+from tilewise.llm.quality import FEATURES, fit_documents, fit_quality, keep_good, with_features
 from tilewise.llm.tables import SCHEMAS
 from tilewise.llm.toxicity import fit_toxicity
 from tilewise.runtime import small_frame
@@ -71,6 +72,14 @@ def test_discriminant_equals_numpy(spark, graded):
     assert by_id(model.score(frame), "score") == pytest.approx(dict(enumerate(expected)), rel=1e-6)
 
 
+def test_fitting_raw_documents_gives_the_same_model(spark, graded, each_join):
+    described, labels, expected = graded
+    docs = described.drop("features").union(docs_frame(spark, ["NOT LABELLED!!"], [999]))
+    model = fit_documents(docs, labels_frame(spark, labels.tolist()), pooling=0.3, shrinkage=0.1)
+    np.testing.assert_allclose(model.bad.cholesky, expected.bad.cholesky, atol=1e-12)
+    np.testing.assert_allclose(model.good.cholesky, expected.good.cholesky, atol=1e-12)
+
+
 def test_quality_of_odd_texts(spark, graded):
     scored = graded[2].score(with_features(with_clashes(docs_frame(spark, ODD_TEXTS), "score", "features")))
     scores = [score for _, score in sorted(by_id(scored, "score").items())]
@@ -130,7 +139,8 @@ def test_evidence_is_the_exact_tf_idf_neighbours(spark, flagged):
 
 def test_toxicity_of_odd_texts(spark, flagged):
     texts = [*ODD_TEXTS, f"{prose(1, 50_000)} grumpus zonked"]
-    scored = flagged[1].score(with_clashes(docs_frame(spark, texts), "score", "terms", "vote"))
+    model = pickle.loads(pickle.dumps(flagged[1]))
+    scored = model.score(with_clashes(docs_frame(spark, texts), "score", "terms", "vote"))
     *harmless, last = (row.score for row in scored.orderBy("doc_id").select("score").collect())
     assert len(set(harmless)) == 1 and 0 < harmless[0] < 0.02 and last > 0.9
     assert_clashes_kept(scored)
@@ -139,7 +149,7 @@ def test_toxicity_of_odd_texts(spark, flagged):
 def test_the_model_keeps_to_its_bounds_and_copies_are_one_example(spark, flagged):
     texts = [*flagged[0][:300], *["a copied text"] * 100]
     labels = labels_frame(spark, [1] * 60 + [0] * 240 + [1] * 100)
-    tables = fit_toxicity(docs_frame(spark, texts), labels, max_examples=300, max_terms=4, max_postings=20).tables.value
+    tables = fit_toxicity(docs_frame(spark, texts), labels, max_examples=300, max_terms=4, max_postings=20).tables
     assert 0 < len(tables["vocabulary"]) <= 4 and "copied" not in tables["vocabulary"].to_pylist()
     assert 0 < len(BlockMaxIndex(*tables["index"]).examples) <= 20
 

@@ -22,7 +22,7 @@ from tilewise.functions.geometry import double
 from tilewise.llm.batches import count_pairs, sliced_column, split_words
 from tilewise.llm.rows import PACKED, agreed_labels, unpack
 from tilewise.operators.balanced_join import attach
-from tilewise.runtime import aggregate, send_with_tasks, spread
+from tilewise.runtime import aggregate, checkpoint, checkpoint_measured, fits_broadcast, send_with_tasks, spread
 
 # The entries of ``features``. Sizes are taken as logarithms and shares as the arcsine of their root, which makes
 # both roughly normal.
@@ -84,6 +84,7 @@ class QualityModel:
         """Add ``score``, the probability of being good, to the result of :func:`with_features`.
 
         A text without words scores 0. If no example was bad all others score 1, or else 0 if none was good.
+        Every row stays, repeated or not, with its other columns, and an older ``score`` is replaced.
         """
         if self.bad and self.good:
             posterior = f"1 / (1 + exp({self.bad.log_density()} - {self.good.log_density()}))"
@@ -127,6 +128,15 @@ def fit_quality(
     return QualityModel(classes.get(0), classes.get(1))
 
 
+def fit_documents(docs: DataFrame, labels: DataFrame, **options: str | float) -> QualityModel:
+    """:func:`fit_quality` on raw documents. If the labels can be broadcast, only labelled texts are measured."""
+    texts = docs.select("doc_id", "text")
+    ids, size = checkpoint_measured(labels.select("doc_id"))
+    if fits_broadcast(docs.sparkSession, size.bytes):
+        texts = texts.join(F.broadcast(ids), "doc_id", "left_semi")
+    return fit_quality(checkpoint(with_features(texts).drop("text")), labels, **options)
+
+
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
     """The documents that score at least ``threshold``, with exactly the columns that they came with."""
     scored = model.score(with_features(docs.selectExpr(PACKED, "text")))

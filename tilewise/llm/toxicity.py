@@ -8,7 +8,7 @@ over the terms that the labels show to matter. Terms are words and their stems,
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -43,21 +43,26 @@ send_with_tasks(__name__)
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The broadcast vocabulary and index of the examples, and the logistic curve that turns votes into scores."""
+    """The vocabulary and the index of the examples, and the logistic curve that turns votes into scores.
 
-    tables: Broadcast
+    It is plain data of bounded size, so it can be pickled and used in another session.
+    """
+
+    tables: dict
     neighbors: int
-    slope: float = 0.0
-    intercept: float = 0.0
+    slope: float
+    intercept: float
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability of being toxic, ``terms``, those of the model in the text, and ``evidence``.
 
         ``evidence`` lists the nearest examples as ``(doc_id, label, cosine)``, nearest first; a hash of their texts
         breaks ties. Each votes with its squared cosine. A text without any of the terms, such as a null or empty
-        one, has no neighbours and scores about the rate at which such examples were toxic.
+        one, has no neighbours and scores about the rate at which such examples were toxic. Long texts are read whole.
+        Every row stays, repeated or not, with its other columns; older columns of the three names are replaced.
         """
-        verdict = sliced_column(partial(_judge_texts, tables=self.tables, k=self.neighbors), _VERDICT)
+        tables = docs.sparkSession.sparkContext.broadcast(self.tables)
+        verdict = sliced_column(partial(_judge_texts, tables=tables, k=self.neighbors), _VERDICT)
         return unpack(
             spread(docs).select(F.expr(PACKED), verdict.alias("verdict")).select("document", "verdict.*"),
             score=f"1 / (1 + exp(-{double(self.slope)} * vote - {double(self.intercept)}))",
@@ -107,12 +112,11 @@ def fit_toxicity(
         "index": tuple(BlockMaxIndex.build(owners, terms, _unit_weights(owners, terms, frequencies, idf))),
         **{name: table[name].to_numpy() for name in ("doc_id", "label", "lot")},
     }
-    model = ToxicityModel(context.broadcast(tables), neighbors)
-    vote = partial(_vote_on_examples, tables=model.tables, k=neighbors)
+    vote = partial(_vote_on_examples, tables=context.broadcast(tables), k=neighbors)
     votes = across_cores(vectors, "lot").mapInArrow(vote, "vote double, label int")
     votes = votes.toArrow().sort_by([("vote", "ascending"), ("label", "ascending")])
     slope, intercept = _platt_scaling(*(column.to_numpy() for column in votes.columns))
-    return replace(model, slope=slope, intercept=intercept)
+    return ToxicityModel(tables, neighbors, slope, intercept)
 
 
 def _draw_examples(docs: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:
