@@ -25,8 +25,7 @@ from tilewise.sources import files
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Fit the quality classifier and drop what it rejects, which always includes null and blank texts."""
     labels = queries.training_labels(spark, sf_dir, queries.QUALITY_HELD_OUT)
-    model = quality.fit_quality(quality.with_features(docs.select("doc_id", "text")), labels)
-    return quality.keep_good(docs, model, queries.QUALITY_THRESHOLD)
+    return quality.keep_good(docs, quality.fit_documents(docs, labels), queries.QUALITY_THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
