@@ -10,7 +10,7 @@ from tilewise.runtime import aggregate
 from tilewise.sources.store import Store, Table, Write
 
 _CUBE = Table.by_month("cube", "pickup_date date, x int, y int, n bigint", "pickup_date")
-_COUNTED = Table.by_month("counted", "line_id bigint, pickup_date date", "pickup_date")
+_COUNTED = Table.by_month("counted", "line_id bigint, pickup_date date", "pickup_date", sorted_by=("line_id",))
 
 
 class DailyCube:

@@ -15,8 +15,10 @@ from tilewise.operators.prepare import prepare_pickups, split_trip_lines, with_p
 from tilewise.sources.store import Store, Table, Write
 from tilewise.sources.tables import TRIP_FIELDS
 
-PICKUPS = Table.by_month("pickups", "line_id bigint, ts timestamp_ntz, x double, y double, is_late boolean", "ts")
-QUARANTINE = Table("quarantine", "line_id bigint, file_name string, line string, fault string")
+PICKUPS = Table.by_month(
+    "pickups", "line_id bigint, ts timestamp_ntz, x double, y double, is_late boolean", "ts", sorted_by=("line_id",)
+)
+QUARANTINE = Table("quarantine", "line_id bigint, file_name string, line string, fault string", sorted_by=("line_id",))
 
 _FAULT = f"""
     CASE WHEN x IS NOT NULL THEN IF({text.time("pickup_time")} IS NULL, 'bad_time', NULL)

@@ -55,9 +55,9 @@ class Table:
     condense: Callable[[DataFrame], DataFrame] | None = None
 
     @classmethod
-    def by_month(cls, name: str, schema: str, moment: str) -> Table:
+    def by_month(cls, name: str, schema: str, moment: str, sorted_by: tuple[str, ...] = ()) -> Table:
         """A table with a partition ``yyyyMM`` for each month of a date or time."""
-        return cls(name, schema, clock.month_number(moment), "month")
+        return cls(name, schema, clock.month_number(moment), "month", sorted_by)
 
     @property
     def parts_sql(self) -> str:

@@ -15,6 +15,7 @@ _EVENTS = Table.by_month(
     "events",
     "line_id bigint, is_pickup boolean, x double, y double, second bigint, day int",
     "date_from_unix_date(day)",
+    sorted_by=("line_id",),
 )
 _PAIRS = Table("pairs", "dropoff_line_id bigint, pickup_line_id bigint, wait_seconds int")
 
