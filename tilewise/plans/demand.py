@@ -1,15 +1,21 @@
-"""Queries of where demand lies: density maps, clusters and taxi stands."""
+"""Queries of where demand lies: density maps, clusters, taxi stands and shared rides."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tilewise.functions.geometry import POINT
+from tilewise.functions.geometry import POINT, Point
 from tilewise.jobs.pickup_store import read_pyramid, write_pyramid
-from tilewise.operators import counting, density_levels, stands, surfaces
+from tilewise.operators import counting, density_levels, pooling, stands, surfaces
 from tilewise.operators.grid import Area, tile_counts
+from tilewise.operators.prepare import prepare_dropoffs, prepare_pickups
 from tilewise.plans import inputs
-from tilewise.runtime import scratch_folder
+from tilewise.runtime import checkpoint_measured, scratch_folder
+from tilewise.sources.tables import read_table
+
+logger = logging.getLogger(__name__)
 
 
 def kernel_density(spark: SparkSession, tables: str) -> DataFrame:
@@ -56,3 +62,13 @@ def choose_new_stands(spark: SparkSession, tables: str) -> DataFrame:
     return stands.choose_new_stands(
         inputs.pickups(spark, tables), inputs.stands(spark, tables), k=20, distance=0.002, side=0.002
     )
+
+
+def shared_rides(spark: SparkSession, tables: str) -> DataFrame:
+    """Every trip within the city with the trip, if any, whose cab it could share; logs how many rides that saves."""
+    rides = prepare_dropoffs(prepare_pickups(read_table(spark, tables, "trips"), require_time=True), "dropoff_")
+    in_city = rides.where(f"{Area().holds(POINT)} AND {Area().holds(Point.columns('dropoff_'))}")
+    pooled = pooling.pool_rides(in_city, pickup_distance=0.002, dropoff_distance=0.01, max_gap=300)
+    pooled, totals = checkpoint_measured(pooled, saved="count_if(trip_id < partner_id)")
+    logger.info("pooling %d trips saves %d rides", totals.rows, totals.saved)
+    return pooled
