@@ -66,6 +66,15 @@ def test_encoding_and_decoding_odd_texts(spark, ranks, monkeypatch):
     assert_clashes_kept(result)
 
 
+def test_every_character_is_split_as_the_library_splits_it(spark, ranks):
+    # An apostrophe starts a word after a letter or a number, but joins any other character.
+    words = [f"{chr(code)}'s" for code in range(0x110000) if not 0xD800 <= code < 0xE000]
+    texts = ["".join(words[start : start + 512]) for start in range(0, len(words), 512)]
+    encoded = byte_bpe.encode(docs_frame(spark, texts), ranks).toArrow().sort_by("doc_id")["token_ids"].to_pylist()
+    encoder = library_encoder(ranks)
+    assert [text[0] for text, ids in zip(texts, encoded, strict=True) if ids != encoder.encode_ordinary(text)] == []
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_vocabularies_whose_merges_are_out_of_order(spark, seed):
     tokens = sorted({text.encode() for text in random_texts("ab", 60, 5, seed) if len(text) > 1} | {b"ab", b"aa"})

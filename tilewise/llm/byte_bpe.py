@@ -28,6 +28,19 @@ from tilewise.runtime import send_with_tasks, spread
 # How GPT-2 and its relatives split a text into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters, and then the numbers, that Unicode added after version 16, in hexadecimal. The regex package knows
+# them, but tiktoken splits them as it does any unassigned character, and so must an encoder that gives its ids.
+_AFTER_UNICODE_16 = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DF1 16EA0-16EB8 16EBB-16ED3 16FF2-16FF3 187F8-187FF 18CD6-18CDA
+    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+    1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+    11DE0-11DE9 1246F 12475-1247F 12550-12686 16FF4-16FF6
+"""
+_TOO_NEW = "[" + regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _AFTER_UNICODE_16) + "]"
+_NEVER_ASSIGNED = "\uffff"
+
 # The text that one replay covers. The more it is, the more words repeat, and the more memory a task needs.
 REPLAY_BYTES = 16 << 20
 
@@ -50,8 +63,9 @@ def read_ranks(path: str) -> dict[bytes, int]:
 def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Add ``token_ids``, the encoding of the whole text without special tokens; none for a null or empty text.
 
-    Each match of ``pattern`` is encoded by itself. Of two pairs with the same rank the left one merges first.
-    Every row stays, repeated or not, with its other columns; an older ``token_ids`` is replaced.
+    Each match of ``pattern``, whose letters and numbers are those of Unicode 16, is encoded by itself. Of two pairs
+    with the same rank the left one merges first. Every row stays, repeated or not, with its other columns; an older
+    ``token_ids`` is replaced.
     """
     function = partial(_encode, tables=_merge_tables(docs, ranks), pattern=pattern)
     return spread(docs).withColumn("token_ids", sliced_column(function, "array<int>", slice_size=REPLAY_BYTES))
@@ -206,15 +220,22 @@ def _encode_block(
 
 def _split(block: pa.Array, pattern: str) -> tuple[pa.DictionaryArray, list[pa.Array]]:
     """All the words of a block and, for each slice of it, the offsets at which its texts' words start."""
-    find_words = regex.compile(pattern).findall
-    parts = [
-        pa.array([find_words(text) for text in texts.to_pylist()], pa.list_(pa.binary()))
-        for texts in slices(block, _SPLIT_BYTES)
-    ]
+    splitter = regex.compile(pattern)
+    parts = [pa.array(list(_words(texts, splitter)), pa.list_(pa.binary())) for texts in slices(block, _SPLIT_BYTES)]
     words = pa.chunked_array([part.values for part in parts]).dictionary_encode().combine_chunks()
     return words, [part.offsets for part in parts]
 
 
+def _words(texts: pa.Array, splitter: regex.Pattern) -> Iterator[list[str]]:
+    """Each text's matches, with characters classed as in Unicode 16."""
+    for text, is_newer in zip(texts.to_pylist(), pc.match_substring_regex(texts, _TOO_NEW).to_pylist()):
+        if is_newer:
+            masked = regex.sub(_TOO_NEW, _NEVER_ASSIGNED, text)
+            yield [text[word.start() : word.end()] for word in splitter.finditer(masked)]
+        else:
+            yield splitter.findall(text)
+
+
 def _with_whole_words(merged: pa.ListArray, words: pa.Array, tokens: pa.Array) -> pa.ListArray:
     """A word that is a token becomes that token, even if no chain of merges leads there."""
     whole = pc.index_in(words, tokens)
