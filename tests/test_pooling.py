@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 
-from tests.support import bag, distances, trip_fields, write_tables
+from tests.support import bag, distances, trip_fields, typed, write_tables
 from tilewise.operators import pooling
 from tilewise.plans import demand
 from tilewise.runtime import small_frame
@@ -98,6 +98,6 @@ def test_the_query_on_a_whole_table(spark, odd_tables):
         f"floor({end}x / 0.01) BETWEEN -7450 AND -7370 AND floor({end}y / 0.01) BETWEEN 4050 AND 4090"
         for end in ("", "end_")
     )
-    rides = typed(odd_tables, f"SELECT *, epoch(ts)::BIGINT AS second FROM rides WHERE ts IS NOT NULL AND {in_city}")
-    trips = rides["trip_id"].to_numpy(), rides["second"].to_numpy(), rides[["x", "y", "end_x", "end_y"]].to_numpy()
+    rides = typed(odd_tables, f"SELECT *, epoch(ts)::BIGINT AS time FROM rides WHERE ts IS NOT NULL AND {in_city}")
+    trips = rides["trip_id"].to_numpy(), rides["time"].to_numpy(), rides[["x", "y", "end_x", "end_y"]].to_numpy()
     assert bag(demand.shared_rides(spark, odd_tables)) == one_by_one(*trips, (0.002, 0.01, 300))
