@@ -163,6 +163,8 @@ def test_archive_job_redoes_only_missing_and_incomplete_outputs(spark, tmp_path,
         (source / name).write_text(content)
 
     def stop_during_second_file(frame, path, *order):
+        if path.endswith("c.csv"):
+            raise KeyboardInterrupt
         write_ordered_csv(frame, path, *order)
         if "b [1]" in path:
             Path(path, "_SUCCESS").unlink()
@@ -177,3 +179,18 @@ def test_archive_job_redoes_only_missing_and_incomplete_outputs(spark, tmp_path,
     assert set((output / "a.csv").iterdir()) == finished
     assert [report(output / name) for name in contents] == ["-7399,4075,15\n", "-7381,4065,15\n", ""]
     assert archive.hot_cells_per_file(spark, str(source), str(output)) == []
+
+
+def test_a_restart_keeps_source_files_of_any_name(spark, tmp_path, monkeypatch):
+    names = ["n" * 300, "é/語=%20 *.csv" * 30, ""]
+    trips = [(index, name, *trip_fields("2012-01-15 17:30:00", "(-73.985,40.755)")) for index, name in enumerate(names)]
+    run_job = archive.hot_cells_per_file
+
+    def lose_one_report_and_restart(session, source, output, **options):
+        unfinished = run_job(session, source, output, **options)[1]
+        Path(output.removeprefix("file:"), unfinished, "_SUCCESS").unlink()
+        assert run_job(session, source, output, **options) == [unfinished]
+
+    monkeypatch.setattr(archive, "hot_cells_per_file", lose_one_report_and_restart)
+    found = reports.hot_cells_per_file(spark, write_tables(tmp_path, trips=trips))
+    assert bag(found) == Counter((name, 1, -7399, 4075, 15) for name in names)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from tilewise.sources import files
 from tilewise.sources.reports import read_ordered_csv, write_ordered_csv
 from tilewise.sources.text_files import read_trips
 
+# A report is written by one task, so this many are written side by side.
+_REPORTS_AT_ONCE = 8
+
 
 def hot_cells_per_file(
     spark: SparkSession,
@@ -40,8 +45,7 @@ def hot_cells_per_file(
             for number, name in enumerate(names)
         )
         hottest = checkpoint(hot_cells(reduce(DataFrame.union, inputs), grid, k, by=["file"]))
-        for number, name in enumerate(names):
-            write_ordered_csv(hottest.where(f"file = {number}"), f"{output}/{name}", ["position"], CELL)
+        _write_reports(hottest, [f"{output}/{name}" for name in names])
     return pending
 
 
@@ -53,3 +57,14 @@ def read_hot_cells_per_file(spark: SparkSession, output: str) -> DataFrame:
         if files.is_complete(spark, f"{output}/{name}")
     )
     return reduce(DataFrame.union, reports, small_frame(spark, [], f"name string, position int, {HOT_CELLS_SCHEMA}"))
+
+
+def _write_reports(hottest: DataFrame, folders: list[str]) -> None:
+    """Write the cells of each ``file`` into the folder with that number."""
+
+    @inheritable_thread_target(hottest.sparkSession)
+    def write(number: int) -> None:
+        write_ordered_csv(hottest.where(f"file = {number}"), folders[number], ["position"], CELL)
+
+    with ThreadPoolExecutor(_REPORTS_AT_ONCE) as pool:
+        list(pool.map(write, range(len(folders))))
