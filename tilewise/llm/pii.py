@@ -20,6 +20,9 @@ from tilewise.runtime import spread
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _NORTH_AMERICAN = r"(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}"
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+_SHORT_MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
+# A last group of four digits after a spaced card number, so that either the first or the last four groups are the card.
+_FIFTH_GROUP = r"(?: \d{4}(?![\w@/-]|[ .]\d))?"
 _MAILBOX = r"[\p{L}\p{N}._%+-]"
 # What announces a secret: a setting's name, or the fixed start of a cloud access key or a code host's token.
 _SECRET_NAME = r"""(?i:password|passwd|secret|token|api[_-]?key)["\x27]? ?[=:] ?["\x27]?"""
@@ -32,9 +35,13 @@ _DATE_LAYOUTS = {
     "yyyy/MM/dd": r"\d{4}/\d\d/\d\d",
     "MM/dd/yyyy": r"\d\d/\d\d/\d{4}",
     "dd/MM/yyyy": r"\d\d/\d\d/\d{4}",
+    "M/d/yyyy": r"\d\d?/\d\d?/\d{4}",
+    "d/M/yyyy": r"\d\d?/\d\d?/\d{4}",
     "dd.MM.yyyy": r"\d\d\.\d\d\.\d{4}",
     "d MMMM yyyy": rf"\d\d? {_MONTH} \d{{4}}",
     "MMMM d, yyyy": rf"{_MONTH} \d\d?, \d{{4}}",
+    "d MMM yyyy": rf"\d\d? {_SHORT_MONTH} \d{{4}}",
+    "MMM d, yyyy": rf"{_SHORT_MONTH} \d\d?, \d{{4}}",
 }
 # The years 1900 to 2099 have 73,049 days, which is 4,297 times 17.
 _FIRST_DAY, _DAY_RADICES = "DATE'1900-01-01'", (4297, 17)
@@ -99,7 +106,8 @@ def _card(key: bytes) -> str:
     middle = _permute_digits(key, "concat('card', digits[0])", "slice(digits, 2, size(digits) - 2)")
     new = let("body", f"concat(array(digits[0]), {middle})", f"concat(body, array({check_digit('body')}))")
     valid = f"element_at(digits, -1) = {check_digit('slice(digits, 1, size(digits) - 1)')}"
-    return let("digits", _digits("value"), f"IF({valid}, {_with_digits('value', new)}, NULL)")
+    readings = r"IF(value RLIKE r'^(?:\d{4} ){4}', array(left(value, 19), right(value, 19)), array(value))"
+    return _first_valid(readings, let("digits", _digits("value"), f"IF({valid}, {_with_digits('value', new)}, NULL)"))
 
 
 def _iban(key: bytes) -> str:
@@ -113,7 +121,10 @@ def _iban(key: bytes) -> str:
     new_account = _with_digits(account, _permute_digits(key, f"concat('iban', {country})", _digits(account)))
     check = f"lpad(98 - {remainder(f"concat(account, {country}, '00')")}, 2, '0')"
     new = let("account", new_account, f"concat({country}, {check}, account)")
-    return f"IF({remainder(f'concat({account}, left(value, 4))')} = 1, {new}, NULL)"
+    # The shortest IBAN has four groups, and any after those may be a word or an amount that follows it.
+    prefixes = "transform(sequence(size(groups), least(size(groups), 4), -1), n -> substring_index(value, ' ', n))"
+    valid = f"{remainder(f'concat({account}, left(value, 4))')} = 1"
+    return _first_valid(let("groups", "split(value, ' ')", prefixes), f"IF({valid}, {new}, NULL)")
 
 
 def _ssn(key: bytes) -> str:
@@ -176,11 +187,13 @@ def _secret(key: bytes) -> str:
 KINDS = {
     "email": Kind(rf"(?<!{_MAILBOX}){_MAILBOX}++@(?:[\p{{L}}\p{{N}}-]++\.){{1,8}}\p{{L}}{{2,}}+", _email),
     "card": Kind(
-        r"(?<!\d\.)(?:\d{13,19}+|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}+)(?!\d)", _card
+        rf"(?<!\d\.)(?:\d{{13,19}}+|\d{{4}}(?: \d{{4}}){{3}}{_FIFTH_GROUP}"
+        r"|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}+)(?!\d)",
+        _card,
     ),
     "ssn": Kind(r"(?<!\d-)\d{3}-\d\d-\d{4}(?!-?\d)", _ssn),
     "ip_address": Kind(rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)", _ip_address),
-    "date": Kind(rf"(?:{'|'.join(dict.fromkeys(_DATE_LAYOUTS.values()))})(?!\d)", _date),
+    "date": Kind(rf"(?=[\dA-Z])(?:{'|'.join(dict.fromkeys(_DATE_LAYOUTS.values()))})(?!\d)", _date),
     "phone": Kind(
         rf"(?:(?:\+1[ .-]?|1[.-])?{_NORTH_AMERICAN}|\+1 ?\d{{10}}|\+[2-9](?:\)?[ .-]?\(?\d){{7,14}})(?!\d)", _phone
     ),
@@ -191,6 +204,16 @@ KINDS = {
 }
 
 
+def _first_valid(readings: str, pseudonym: str) -> str:
+    """``value`` with the first of these parts of it replaced that has a pseudonym; null if none has.
+
+    A pattern may take in a neighbouring word, which must not make a valid value pass for a look-alike.
+    """
+    attempts = f"transform({readings}, value -> struct(value AS plain, {pseudonym} AS masked))"
+    first = f"get(filter({attempts}, attempt -> attempt.masked IS NOT NULL), 0)"
+    return let("hit", first, "replace(value, hit.plain, hit.masked)")
+
+
 def _digits(text: str) -> str:
     return f"CAST(regexp_extract_all({text}, '[0-9]', 0) AS array<int>)"
 
