@@ -60,10 +60,27 @@ def test_quantizing_rounds_down_and_drops_broken_vectors(spark):
     assert dict(quantize(frame).collect()) == {0: [128, -1, 255], 5: []}
 
 
-def test_blocks_of_other_topics_are_not_scored():
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_blocks_of_other_topics_are_not_scored(shuffled):
     draw = np.random.default_rng(0)
     vectors = np.repeat(100 * np.eye(20), 160, axis=0) + draw.integers(-3, 4, (3200, 20))
-    index = BlockIndex(np.arange(3200), vectors, 16)
+    index = BlockIndex(np.arange(3200), draw.permutation(vectors) if shuffled else vectors, 16)
     _, scores = index.search(vectors[::160], 5, None)
     assert np.array_equal(scores, -np.sort(-vectors[::160] @ vectors.T)[:, :5])
     assert index.blocks_scored <= 20 * 10
+
+
+def test_copies_that_can_only_lose_a_tie_are_not_scored():
+    draw = np.random.default_rng(0)
+    ids, vectors = draw.permutation(4800), draw.integers(-9, 10, (4800, 8)).astype(float)
+    vectors[::3] = 50
+    index = BlockIndex(ids, vectors, 16)
+    found, _ = index.search(np.array([vectors[0], np.zeros(8)]), 5, None)
+    assert found.tolist() == [sorted(ids[::3])[:5], [0, 1, 2, 3, 4]]
+    assert index.blocks_scored <= 2 * 5
+
+
+def test_vectors_without_components_tie_at_zero(spark):
+    rows = [(id_, []) for id_ in range(40)]
+    frame = small_frame(spark, rows, SCHEMA)
+    assert bag(top_k_search(frame, frame, k=3, block_size=2)) == plain_top(rows, rows, 3)

@@ -1,8 +1,9 @@
 """Exact top-k search by inner product, with block-max pruning (Mallia, Suel and Tonellotto, 2024).
 
-Candidates are cut into blocks of consecutive rows. Each dimension is a term, whose highest and lowest value in a
-block bound what it can add to any score there. A query visits blocks in descending order of its summed bounds,
-scores each through the block's forward index, and stops when the next bound is below its k-th score.
+Candidates are numbered so that similar ones are neighbours, and each range of a few numbers is a block. Each
+dimension is a term, whose highest and lowest value in a block bound what it can add to any score there. A query
+visits blocks in descending order of its summed bounds, scores each through the block's forward index, and stops
+when the next bound is below its k-th score.
 """
 
 from __future__ import annotations
@@ -23,6 +24,10 @@ BATCH_BYTES = 4 << 20
 # So many queries step through their blocks together.
 _QUERIES_AT_ONCE = 256
 
+# A shard's candidates are grouped around at most so many of them, so many at a time.
+_PIVOTS = 256
+_GROUPED_AT_ONCE = 4096
+
 _HIGHEST = np.iinfo(np.int64).max
 _NO_SCORE = np.iinfo(np.int64).min
 _HITS = pa.schema((name, pa.int64()) for name in ("query_row", "query_id", "vec_id", "score"))
@@ -63,7 +68,7 @@ def top_k_search(
     def tiles(vectors: DataFrame, own: str, parts: int, other: str, other_parts: int) -> GroupedData:
         dealt = vectors.selectExpr(
             "*",
-            f"pmod(xxhash64(position DIV {block_size}), {parts}) AS {own}",
+            f"pmod(xxhash64(position), {parts}) AS {own}",
             f"explode(sequence(0L, {other_parts - 1}L)) AS {other}",
         ).selectExpr("*", f"int((shard * {batches} + batch) % {tasks}) AS task")
         # Tiles are few and costly, so they are dealt to the tasks in turn, where a hash would leave some idle.
@@ -86,8 +91,11 @@ class BlockIndex:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, block_size: int):
         slots = np.arange(math.ceil(len(ids) / block_size) * block_size).reshape(-1, block_size)
-        rows = np.minimum(slots, len(ids) - 1)
-        self.ids, self.forward, self.is_padding = ids[rows], vectors[rows], slots != rows
+        rows = _similar_together(ids, vectors, block_size)[np.minimum(slots, len(ids) - 1)]
+        by_lowest_id = np.argsort(ids[rows].min(axis=1))
+        slots, rows = slots[by_lowest_id], rows[by_lowest_id]
+        self.ids, self.forward, self.is_padding = ids[rows], vectors[rows], slots >= len(ids)
+        self.lowest_ids = self.ids.min(axis=1)
         self.extremes = np.hstack([self.forward.max(axis=1), self.forward.min(axis=1)])
         self.blocks_scored = 0
 
@@ -97,9 +105,11 @@ class BlockIndex:
         best_ids = np.zeros((len(queries), k), np.int64)
         best = np.full_like(best_ids, _NO_SCORE)
         active = np.arange(len(queries))
-        for next_blocks in np.argsort(-bounds, axis=1).T:
-            # A block that can only equal the k-th score may still hold a smaller id.
-            active = active[bounds[active, next_blocks[active]] >= best[active, -1]]
+        for next_blocks in np.argsort(-bounds, axis=1, kind="stable").T:
+            # A block that can only equal the k-th score matters just if it holds a smaller id, and those come first.
+            bound, kth = bounds[active, next_blocks[active]], best[active, -1]
+            may_win_tie = (bound == kth) & (self.lowest_ids[next_blocks[active]] < best_ids[active, -1])
+            active = active[(bound > kth) | may_win_tie]
             if not len(active):
                 break
             blocks = next_blocks[active]
@@ -116,6 +126,31 @@ class BlockIndex:
         return best_ids, best
 
 
+def _similar_together(ids: np.ndarray, vectors: np.ndarray, block_size: int) -> np.ndarray:
+    """The rows by their nearest pivot, their distance from it and their id, so that copies fill whole blocks.
+
+    The order only makes the bounds tight. No result depends on it.
+    """
+    points = vectors.astype(float)
+    count = min(_PIVOTS, math.ceil(len(ids) / block_size))
+    pivots = _tour(points[np.random.default_rng(0).choice(len(ids), count, replace=False)])
+    half_norms = np.square(pivots).sum(axis=1) / 2
+    parts = np.array_split(points, math.ceil(len(ids) / _GROUPED_AT_ONCE))
+    nearest = np.concatenate([(part @ pivots.T - half_norms).argmax(axis=1) for part in parts])
+    return np.lexsort((ids, np.square(points - pivots[nearest]).sum(axis=1), nearest))
+
+
+def _tour(points: np.ndarray) -> np.ndarray:
+    """Each point followed by the nearest that is left, so that a block which spans two pivots stays narrow."""
+    norms = np.square(points).sum(axis=1)
+    distances = norms[:, None] + norms - 2 * points @ points.T
+    order = [0]
+    for _ in range(len(points) - 1):
+        distances[:, order[-1]] = np.inf
+        order.append(distances[order[-1]].argmin())
+    return points[order]
+
+
 def _numbered(vectors: DataFrame) -> tuple[DataFrame, Row]:
     """The usable rows with their positions, which the checkpoint fixes for good, and their size."""
     typed = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<bigint>) AS vector")
@@ -126,7 +161,6 @@ def _numbered(vectors: DataFrame) -> tuple[DataFrame, Row]:
 def _search_tile(shard: pa.Table, batch: pa.Table, k: int, block_size: int, skip_own_id: bool) -> pa.Table:
     if not shard.num_rows or not batch.num_rows:
         return _HITS.empty_table()
-    shard = shard.sort_by("position")
     terms = min(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (shard, batch))
     vectors, queries = _matrix(shard["vector"], terms), _matrix(batch["vector"], terms)
     # Floats are faster than integers, and exact as long as no sum outgrows their mantissa.
