@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# One CSV record: quoted fields, which may hold line breaks, and other text, up to a line break.
-_RECORD = r'((?:"(?:[^"\\]++|\\.)*+"|[^"\n]++)*+)\n'
+# The quotes in a line that open or close a field, as opposed to the escaped ones inside it.
+_FIELD_QUOTES = r"""regexp_count(regexp_replace(value, r'\\[\\"]', ''), '"')"""
 
 
 def write_ordered_csv(
@@ -40,10 +40,23 @@ def read_ordered_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The unparsed lines of a report as ``(position, line)``."""
-    report = spark.read.text(path, wholetext=True)
-    lines = report.select(F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD))))
-    return lines.selectExpr("pos + 1 AS position", "col AS line")
+    """The unparsed records of a report as ``(position, line)``; a line break inside quotes starts no new one.
+
+    The one file streams through a task line by line, so it need not fit in memory.
+    """
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "value",
+        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
+        f"{_FIELD_QUOTES} AS quotes",
+    )
+    so_far = "OVER (ORDER BY place ROWS UNBOUNDED PRECEDING)"
+    numbered = (
+        lines.coalesce(1)
+        .selectExpr("*", f"(sum(quotes) {so_far} - quotes) % 2 = 0 AS starts_record")
+        .selectExpr("*", f"int(count_if(starts_record) {so_far}) AS position")
+    )
+    record = r"array_join(sort_array(collect_list(struct(place, value))).value, '\n') AS line"
+    return numbered.groupBy("position").agg(F.expr(record)).sortWithinPartitions("position")
 
 
 def read_count_report(spark: SparkSession, path: str) -> DataFrame:
