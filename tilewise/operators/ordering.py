@@ -7,7 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilewise.runtime import aggregate, checkpoint
+from tilewise.runtime import aggregate, checkpoint, parallel_tasks
+
+# The borders of the pieces come from a sample with so many rows for each. They affect only the balance.
+_SAMPLED_PER_PIECE = 32
+
+# How a running value within a piece is combined with the one carried into it. Either may be null.
+_COMBINED = {"sum": "coalesce({0} + {1}, {0}, {1})", "max": "greatest({0}, {1})"}
 
 
 def top_rows(frame: DataFrame, k: int, order: Sequence[str | Column], by: Sequence[str] = ()) -> DataFrame:
@@ -55,3 +61,62 @@ def with_previous(frame: DataFrame, key: str, order: Sequence[str], value: str)
         *frame.columns,
         f"coalesce(lag(_value) OVER (PARTITION BY {key}, _piece ORDER BY {ordering}), _handed) AS previous",
     )
+
+
+def in_pieces(frame: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Cut the rows, sorted by key and ``order``, into one piece of about equal size for each parallel task.
+
+    Pieces ignore where a key ends, so even equal rows are split. Adds ``_key``, a struct of the columns ``by``,
+    ``_row``, a number that breaks ties, ``_piece``, and ``_goes_on``: whether the next piece starts with the same
+    key. Nothing is shuffled yet. Rows and borders are checkpointed, so a task that is run again cuts them alike.
+    """
+    pieces = parallel_tasks(frame.sparkSession)
+    key = f"struct({', '.join(by) or 0}) AS _key"
+    rows = checkpoint(frame.selectExpr("*", key, "monotonically_increasing_id() AS _row"))
+    place = F.expr(f"struct(_key, {', '.join(order)}, _row)")
+    drawn = rows.select(place.alias("place")).orderBy(F.xxhash64("place._row")).limit(_SAMPLED_PER_PIECE * pieces)
+    evenly = f"filter(places, (place, i) -> i > 0 AND i % ceil(size(places) / {pieces}) = 0)"
+    borders = checkpoint(drawn.selectExpr("sort_array(collect_list(place)) AS places").selectExpr(evenly)).scalar()
+
+    searched = rows.selectExpr("*", "0 AS _passed")
+    for bit in reversed(range((pieces - 1).bit_length())):
+        further = F.col("_passed") + 2**bit
+        is_beyond = F.get(borders, further - 1) <= place
+        searched = searched.withColumn("_passed", F.when(is_beyond, further).otherwise(F.col("_passed")))
+    # Behind a generator the search runs once, where Catalyst would copy all its steps into a later filter.
+    return searched.withColumn("_next", F.get(borders, F.col("_passed"))).selectExpr(
+        "* EXCEPT (_passed, _next)", "inline(array(struct(_passed AS _piece, _next._key <=> _key AS _goes_on)))"
+    )
+
+
+def with_running(frame: DataFrame, by: Sequence[str], order: Sequence[str], **values: tuple[str, str]) -> DataFrame:
+    """Add running values, given as ``name=("sum" or "max", SQL)``, over each key's rows up to the current one.
+
+    This is a window for tables with few keys, or none. Every task runs over one of :func:`in_pieces`, and starts
+    from the totals of the pieces before it, of which there is at most one row each. Nulls sort first, and rows
+    that tie on ``order`` come in any order.
+    """
+    rows = in_pieces(frame, by, order)
+    ends = aggregate(
+        rows.where("_goes_on").groupBy("_key", "_piece"),
+        *(f"{how}({value}) AS {name}" for name, (how, value) in values.items()),
+    )
+    carried = ends.selectExpr(
+        "_key",
+        "_piece + 1 AS _piece",
+        *(
+            f"{how}({name}) OVER (PARTITION BY _key ORDER BY _piece) AS _carried_{name}"
+            for name, (how, _) in values.items()
+        ),
+    )
+    so_far = f"PARTITION BY _piece, _key ORDER BY {', '.join(order)}, _row ROWS UNBOUNDED PRECEDING"
+    within = rows.repartitionById(parallel_tasks(frame.sparkSession), "_piece").selectExpr(
+        "*", *(f"{how}({value}) OVER ({so_far}) AS _within_{name}" for name, (how, value) in values.items())
+    )
+    return within.join(F.broadcast(carried), ["_key", "_piece"], "left").selectExpr(
+        *(f"`{name}`" for name in frame.columns),
+        *(
+            _COMBINED[how].format(f"_within_{name}", f"_carried_{name}") + f" AS {name}"
+            for name, (how, _) in values.items()
+        ),
+    )

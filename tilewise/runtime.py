@@ -124,10 +124,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def parallel_tasks(spark: SparkSession) -> int:
+    """Enough tasks for the session's largest shuffle, and for all its cores."""
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+
+
 def across_cores(frame: DataFrame, *keys: str) -> DataFrame:
     """Partition by the keys for much work per row, which adaptive execution would size by bytes alone."""
-    spark = frame.sparkSession
-    return frame.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)), *keys)
+    return frame.repartition(parallel_tasks(frame.sparkSession), *keys)
 
 
 def send_with_tasks(module: str) -> None:
