@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tilewise.llm import byte_bpe, decontamination, licenses, pii, quality, search, simhash, toxicity, warc
 from tilewise.llm.tables import read_table, tokenizer_file
 from tilewise.llm.token_counts import with_token_counts
+from tilewise.llm.vector_duplicates import near_duplicate_vectors
 from tilewise.runtime import checkpoint, scratch_folder
 
 logger = logging.getLogger(__name__)
@@ -95,6 +96,11 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _predictions(model.score(described), QUALITY_HELD_OUT, QUALITY_THRESHOLD)
 
 
+def embedding_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's links to others with its label and a cosine of at least 0.98, and the group that they form."""
+    return near_duplicate_vectors(read_table(spark, sf_dir, "embeddings"), threshold=0.98, within="label")
+
+
 def encode_and_digest(docs: DataFrame) -> DataFrame:
     """The documents' ``token_ids``, with their number, their SHA-256, and that of the bytes they decode to."""
     ranks = byte_bpe.read_ranks(tokenizer_file(BYTE_RANKS))
