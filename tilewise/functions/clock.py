@@ -27,6 +27,16 @@ def from_seconds(value: str) -> str:
     return f"({_EPOCH} + CAST({value} AS INTERVAL SECOND))"
 
 
+def micros(ts: str) -> str:
+    """Microseconds since 1970-01-01 00:00:00."""
+    return f"CAST(CAST({ts} - {_EPOCH} AS DECIMAL(19, 6)) * 1000000 AS BIGINT)"
+
+
+def from_micros(value: str) -> str:
+    """The inverse of :func:`micros`."""
+    return from_seconds(f"{value} * 0.000001")
+
+
 def slot(ts: str, length: int) -> str:
     """The number of the ``length``-second slot that holds the time."""
     return f"floor({seconds(ts)} / {length})"

@@ -61,6 +61,21 @@ class Box(NamedTuple):
         return cls(*(finite(f"{axis} {sign} {pad}") for sign in "-+" for axis in center))
 
 
+class Segment(NamedTuple):
+    """The SQL expressions of a line segment's two ends."""
+
+    a: Point
+    b: Point
+
+    @classmethod
+    def columns(cls, prefix: str = "") -> Segment:
+        return cls(*(Point(f"{prefix}x{end}", f"{prefix}y{end}") for end in (1, 2)))
+
+    @property
+    def bounds(self) -> Box:
+        return Box(*(f"{end}({a}, {b})" for end in ("least", "greatest") for a, b in zip(self.a, self.b)))
+
+
 # The columns in which operators expect a point and a rectangle.
 POINT = Point.columns()
 BOUNDS = Box.columns()
@@ -111,6 +126,12 @@ def area(box: Box) -> str:
     return f"(({box.max_x} - {box.min_x}) * ({box.max_y} - {box.min_y}))"
 
 
+def turn(segment: Segment, point: Point) -> str:
+    """Twice the area of their triangle: positive if the point is left of the segment, and 0 if on its line."""
+    a, b = segment
+    return f"(({b.x} - {a.x}) * ({point.y} - {a.y}) - ({b.y} - {a.y}) * ({point.x} - {a.x}))"
+
+
 def squared_distance(a: Point, b: Point) -> str:
     dx, dy = f"({a.x} - {b.x})", f"({a.y} - {b.y})"
     return f"({dx} * {dx} + {dy} * {dy})"

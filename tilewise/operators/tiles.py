@@ -11,8 +11,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tilewise.functions.geometry import Segment
 from tilewise.operators.balanced_join import JoinType, balanced_join
-from tilewise.runtime import broadcast_limit, fits_broadcast, spread
+from tilewise.runtime import broadcast_limit, checkpoint_measured, fits_broadcast, spread
 
 # The smallest tile side is 2 ** -20, about ten centimetres in degrees.
 MIN_TILE_EXPONENT = -20
@@ -22,6 +23,9 @@ _MANY_PARTNERS_BYTES = 2 << 20
 
 _BITS_BELOW_LAYER = 48
 
+# Above the typical level only every third is used, because a point is looked up once on each.
+_LEVEL_STEP = 3
+
 
 class Extent(NamedTuple):
     """The SQL for a row's bounds along one axis, and for the side of the tiles there."""
@@ -49,6 +53,35 @@ def explode_tiles(frame: DataFrame, extents: Sequence[Extent], layer: str | None
     return frame.selectExpr(f"* EXCEPT ({', '.join(indices)})", f"{_packed(indices, layer)} AS _tile")
 
 
+def walk_tiles(frame: DataFrame, segment: Segment, side: str, pad: str) -> DataFrame:
+    """Copy each row for every tile ``(_column, _band)`` that its segment touches or misses by at most ``pad``."""
+    (ax, ay), (bx, by) = segment
+
+    def span(a: str, b: str) -> str:
+        return f"sequence(floor((least({a}, {b}) - {pad}) / {side}), floor((greatest({a}, {b}) + {pad}) / {side}))"
+
+    def height(x: str, share_if_upright: int) -> str:
+        share = f"coalesce(try_divide({x} - {ax}, {bx} - {ax}), {share_if_upright})"
+        return f"{ay} + ({by} - {ay}) * least(greatest({share}, 0), 1)"
+
+    columns = frame.selectExpr("*", f"explode({span(ax, bx)}) AS _column").selectExpr(
+        "*",
+        f"{height(f'_column * {side} - {pad}', 0)} AS _enters",
+        f"{height(f'(_column + 1) * {side} + {pad}', 1)} AS _leaves",
+    )
+    return columns.selectExpr("* EXCEPT (_enters, _leaves)", f"explode({span('_enters', '_leaves')}) AS _band")
+
+
+def with_level(frame: DataFrame, wanted: str) -> DataFrame:
+    """Checkpoint the frame, with one of a few values of ``_level`` in place of the column ``wanted``.
+
+    Both are exponents of a tile's side. A row's level is the median one, or at most two below the one it wants.
+    """
+    saved, found = checkpoint_measured(frame, typical=f"int(greatest(median({wanted}), 0))")
+    above = f"greatest({wanted} - {found.typical}, 0) DIV {_LEVEL_STEP} * {_LEVEL_STEP}"
+    return saved.selectExpr(f"* EXCEPT ({wanted})", f"int({found.typical} + {above}) AS _level")
+
+
 def join_on_tiles(
     left: DataFrame,
     right: DataFrame,
