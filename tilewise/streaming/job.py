@@ -9,6 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tilewise.sources.store import Store, Write
 
+_IDLE_BATCHES_SETTING = "spark.sql.streaming.noDataMicroBatches.enabled"
+
 
 class StreamJob(ABC):
     """A job that keeps the tables under ``path`` current from one stream.
@@ -25,14 +27,21 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process the stream at an ``interval`` such as ``"1 minute"``, or just what has arrived so far."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.store.path}/stream")
             .foreachBatch(self._process)
             .trigger(**trigger)
-            .start()
         )
+        # Timers would otherwise make Spark run empty batches without end. A query copies the settings as it starts.
+        settings = stream.sparkSession.conf
+        usual = settings.get(_IDLE_BATCHES_SETTING)
+        settings.set(_IDLE_BATCHES_SETTING, "false")
+        try:
+            return writer.start()
+        finally:
+            settings.set(_IDLE_BATCHES_SETTING, usual)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, and return the :meth:`result`."""
@@ -52,6 +61,8 @@ class StreamJob(ABC):
         """The job's output as of its last commit."""
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark requires a stateful batch to be consumed even when it is repeated.
-        if self.output_mode == "complete" or not self.store.has_batch(batch_id):
+        if not self.store.has_batch(batch_id):
             self.store.commit(*self.update(batch), batch_id=batch_id)
+        elif self.output_mode != "append":
+            # Spark saves a batch's state only as the batch is consumed, even when it is repeated.
+            batch.write.format("noop").mode("overwrite").save()
