@@ -1,6 +1,7 @@
 """Structured Streaming jobs whose results do not depend on arrival order, batches or restarts.
 
-Trips arrive weeks late and some are dated decades ahead, so any watermark would drop real rows, and
-without one Spark's state store only grows. State that the grid does not bound is therefore kept in
-stored tables, of which a micro-batch reads only the partitions that it touches.
+Trips arrive weeks late and some are dated decades ahead, so Spark's watermarks would drop real rows, and
+without one its state store only grows. That store therefore holds only state of a fixed size for each cell
+or point. The rest is kept in stored tables, of which a micro-batch reads only the partitions that it touches.
+``final_counts`` alone needs its input in order, and closes hours by a watermark of its own.
 """
