@@ -78,6 +78,7 @@ def odd_rows() -> dict[str, list[tuple]]:
         "trips": [(FIRST_ID + i, next(names), *trip_fields(**ride, vendor='"a;\n')) for i, ride in enumerate(rides)],
         "trip_lines": numbered_lines + numbered_lines[::3],
         "point_changes": changes + changes[::4],
+        "events": list(enumerate([None, "", '{"k": 1} x', '{"k": [1, "2", {"a.b": null}]}'], FIRST_ID)),
         "query_calls": [(FIRST_ID + i, *call) for i, call in enumerate(calls)],
     }
 
@@ -85,6 +86,6 @@ def odd_rows() -> dict[str, list[tuple]]:
 def write_with_odd_rows(source: str, folder: Path) -> str:
     for name, rows in odd_rows().items():
         odd = raw_table(name, rows)
-        usual = pq.read_table(f"{source}/{name}.parquet").cast(odd.schema)
+        usual = pq.read_table(f"{source}/{name}.parquet", columns=odd.schema.names).cast(odd.schema)
         pq.write_table(pa.concat_tables([odd, usual]), folder / f"{name}.parquet")
     return str(folder)

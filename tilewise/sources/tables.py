@@ -31,6 +31,7 @@ SCHEMAS = {
     "rectangles": "rectangle_id bigint, rectangle string",
     "point_changes": "change_id bigint, point_id bigint, changed_at timestamp_ntz, deleted boolean, point string",
     "query_calls": "call_id bigint, query_name string, params array<string>",
+    "events": "event_id bigint, props string",
 }
 
 
