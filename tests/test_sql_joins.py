@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import tilewise
 from tests.odd_tables import POINTS, ZONES
@@ -13,6 +14,9 @@ from tests.support import bag, physical_plan
 from tilewise.functions.sql import DISTANCE_JOIN, RANGE_JOIN
 from tilewise.runtime import small_frame
 
+# The names that the statements and their functions use themselves.
+WORKING_NAMES = ("place", "box", "tile", "tiles", "layer", "layers", "item", "own", "other", "side", "distance", "raw")
+
 
 @pytest.fixture(scope="module")
 def raw(spark):
@@ -22,12 +26,27 @@ def raw(spark):
     texts = [",".join(map(str, row)) for row in numbers]
     points = [*texts[:160], *texts[:5], *POINTS, None]
     rectangles = [*texts[160:], *texts[160:165], *ZONES, "1,1,1,1", "-1.7e308,-1.7e308,1.7e308,1.7e308", None]
+    others = {name: F.lit(f"my {name}") for name in WORKING_NAMES}
     return {
-        "points": small_frame(spark, [(text, "kept") for text in points], "point string, note string"),
-        "rectangles": small_frame(spark, [(text,) for text in rectangles], "rectangle string"),
+        "points": small_frame(spark, list(zip(points)), "point string").withColumns(others),
+        "rectangles": small_frame(spark, list(zip(rectangles)), "rectangle string").withColumns(others),
     }
 
 
+@pytest.fixture
+def shuffled(spark, many_tasks):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def assert_same_pairs_from_many_tasks(joined, expected, *keys):
+    totals = [F.count("*"), F.sum(F.xxhash64(*keys) % 1_000_003)]
+    tasks = np.array(joined.groupBy(F.spark_partition_id()).agg(*totals).collect())[:, 1:]
+    assert tuple(tasks.sum(axis=0)) == expected.agg(*totals).first()
+    assert tasks[:, 0].max() < 0.4 * tasks[:, 0].sum()
+
+
 @pytest.mark.parametrize("side", [0.001, 0.25, 1e6])
 def test_range_join(spark, raw, side):
     joined = spark.sql(RANGE_JOIN, {"side": side}, **raw)
@@ -43,3 +62,22 @@ def test_distance_join_of_a_table_with_itself(spark, raw, distance):
     plain = "SELECT * FROM {left} a, {right} b WHERE ST_Within(a.point, b.point, :distance)"
     assert bag(joined) == bag(spark.sql(plain, arguments, **sides))
     assert not re.search("NestedLoop|Cartesian", physical_plan(joined))
+
+
+def test_equal_rows_at_a_busy_place_are_paired_in_many_tasks(spark, raw, shuffled):
+    numbers = spark.range(9000).selectExpr("IF(id < 3500, 0, id) AS number")
+    points = numbers.selectExpr("number", "concat(number % 100, ',', number DIV 100) AS point")
+    joined = spark.sql(DISTANCE_JOIN, {"distance": 1.0}, left=points, right=points.toDF("partner", "point"))
+    places = tilewise.prepare_points(points)
+    expected = tilewise.distance_join(places, places.withColumnRenamed("number", "partner"), 1.0)
+    assert_same_pairs_from_many_tasks(joined, expected, "number", "partner")
+
+
+def test_a_busy_tile_and_huge_rectangles_are_paired_in_many_tasks(spark, raw, shuffled):
+    numbers = spark.range(9000).selectExpr("id", "IF(id < 3500, 0, id) AS n", "IF(id % 999 = 0, 1e7 * id, 1) AS size")
+    points = numbers.selectExpr("id AS point_id", "concat(n % 100, ',', n DIV 100) AS point")
+    corners = "concat_ws(',', n % 100 - size, n DIV 100, n % 100 + size, n DIV 100 + size) AS rectangle"
+    rectangles = numbers.selectExpr("id AS rectangle_id", corners)
+    joined = spark.sql(RANGE_JOIN, {"side": 2.0}, points=points, rectangles=rectangles)
+    expected = tilewise.range_join(tilewise.prepare_points(points), tilewise.prepare_rectangles(rectangles))
+    assert_same_pairs_from_many_tasks(joined, expected, "rectangle_id", "point_id")

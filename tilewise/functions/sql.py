@@ -2,8 +2,8 @@
 
 They are SQL functions, which Catalyst inlines, so they work in select lists, filters and join
 conditions without a Python worker. A join on ``ST_Contains`` or ``ST_Within`` alone tests every pair of
-rows. For large tables write it as in ``RANGE_JOIN`` or ``DISTANCE_JOIN``, which parse each text once and
-join on tiles.
+rows. For large tables write it as in ``RANGE_JOIN`` or ``DISTANCE_JOIN``, which join on tiles and split the
+busy ones over tasks.
 """
 
 from __future__ import annotations
@@ -25,25 +25,52 @@ _LAYER_GROWTH, _MOST_TILES = 64, 8
 # Tiles are infinite from about the 170th layer on.
 _LAST_LAYER = 255
 
+# How both joins pair the rows of a tile. One with over 500 rows on a side is cut into blocks. A row goes to one block
+# of its own side and is copied for each block of the other, so any two rows still meet once, but in many tasks. Equal
+# rows are split by their place in the task, and sorting them first makes a task that is run again deal them alike.
+_PAIRS_OF_TILES = """\
+busy_tiles AS (
+  SELECT tile, greatest(least(ceil(count_if(is_left) / 500), 1000), 1) AS left_blocks,
+         greatest(least(ceil(count_if(NOT is_left) / 500), 1000), 1) AS right_blocks
+  FROM (SELECT tile, true AS is_left FROM left_tiles UNION ALL SELECT tile, false FROM right_tiles)
+  GROUP BY tile HAVING count(*) > 500 ORDER BY left_blocks * right_blocks DESC, tile LIMIT 10000),
+left_rows AS (
+  SELECT *, pmod(xxhash64(monotonically_increasing_id()), coalesce(left_blocks, 1)) AS own
+  FROM (SELECT /*+ BROADCAST(busy_tiles) */ * FROM left_tiles LEFT JOIN busy_tiles USING (tile)
+        SORT BY IF(left_blocks > 1, string(item), NULL))),
+right_rows AS (
+  SELECT *, pmod(xxhash64(monotonically_increasing_id()), coalesce(right_blocks, 1)) AS own
+  FROM (SELECT /*+ BROADCAST(busy_tiles) */ * FROM right_tiles LEFT JOIN busy_tiles USING (tile)
+        SORT BY IF(right_blocks > 1, string(item), NULL)))
+SELECT a.item.*, b.item.*
+FROM (SELECT *, explode(sequence(0, coalesce(right_blocks, 1) - 1)) AS other FROM left_rows) a
+JOIN (SELECT *, explode(sequence(0, coalesce(left_blocks, 1) - 1)) AS other FROM right_rows) b
+  ON a.tile = b.tile AND a.own = b.other AND a.other = b.own"""
+
 # Every rectangle with the points in it. Any positive :side gives the same rows; that of a typical rectangle is fastest.
+# Each row travels as the struct `item`, so its own columns may have any names.
 # inline_outer gives the same pairs as inline, for which Spark would compute the tiles a second time in a filter.
-RANGE_JOIN = """
-WITH layers AS (SELECT collect_set(layer) FROM (SELECT ST_Layer(rectangle, :side) AS layer FROM {rectangles})),
-r AS (SELECT *, ST_RectangleTiles(rectangle, :side) AS tiles FROM {rectangles}),
-p AS (SELECT * EXCEPT (layers), ST_PointTiles(point, :side, layers) AS tiles
-      FROM (SELECT *, (SELECT * FROM layers) AS layers FROM {points}))
-SELECT r.* EXCEPT (tiles, tile, box), p.* EXCEPT (tiles, tile, place)
-FROM (SELECT *, inline_outer(tiles) FROM r) r
-JOIN (SELECT *, inline_outer(tiles) FROM p) p ON r.tile = p.tile AND rectangle_contains(r.box, p.place)
+RANGE_JOIN = f"""
+WITH tile_layers AS (SELECT collect_set(layer) FROM (SELECT ST_Layer(rectangle, :side) AS layer FROM {{rectangles}})),
+left_tiles AS (
+  SELECT item, inline_outer(tiles)
+  FROM (SELECT struct(*) AS item, ST_RectangleTiles(rectangle, :side) AS tiles FROM {{rectangles}})),
+right_tiles AS (
+  SELECT item, inline_outer(tiles)
+  FROM (SELECT item, ST_PointTiles(item.point, :side, layers) AS tiles
+        FROM (SELECT struct(*) AS item, (SELECT * FROM tile_layers) AS layers FROM {{points}}))),
+{_PAIRS_OF_TILES} AND rectangle_contains(a.box, b.place)
 """
 
 # Every point of one table with the points of another, or of the same, that are at most :distance away.
-DISTANCE_JOIN = """
-WITH a AS (SELECT *, ST_HomeTile(point, :distance) AS tiles FROM {left}),
-b AS (SELECT *, ST_NearbyTiles(point, :distance) AS tiles FROM {right})
-SELECT a.* EXCEPT (tiles, tile, place), b.* EXCEPT (tiles, tile, place)
-FROM (SELECT *, inline_outer(tiles) FROM a) a
-JOIN (SELECT *, inline_outer(tiles) FROM b) b ON a.tile = b.tile AND point_distance(a.place, b.place) <= :distance
+DISTANCE_JOIN = f"""
+WITH left_tiles AS (
+  SELECT item, inline_outer(tiles)
+  FROM (SELECT struct(*) AS item, ST_HomeTile(point, :distance) AS tiles FROM {{left}})),
+right_tiles AS (
+  SELECT item, inline_outer(tiles)
+  FROM (SELECT struct(*) AS item, ST_NearbyTiles(point, :distance) AS tiles FROM {{right}})),
+{_PAIRS_OF_TILES} AND point_distance(a.place, b.place) <= :distance
 """
 
 
