@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 
 from tilewise.functions.geometry import BOUNDS, POINT, Box, covers, double, intersection
 from tilewise.operators.balanced_join import balanced_join
+from tilewise.operators.ordering import with_previous, with_running
 from tilewise.runtime import aggregate, checkpoint, checkpoint_measured, send_with_tasks
 
-# A cell with more distinct pieces of rectangles than this is cut into 4 x 4 smaller ones.
+# A cell in which more distinct pieces of rectangles than this have a corner is cut into 4 x 4 smaller ones.
 MAX_PIECES = 128
 
 _GLOBE = Box.between(-180, -90, 180, 90)
@@ -29,41 +30,92 @@ def rectangle_coverage(rectangles: DataFrame) -> DataFrame:
     ``n`` rows share some area with the tile. The areas are those in at least one row, and in at least two.
 
     Rectangles are clipped to cells, where equal pieces merge. A cell is settled at once if it is wholly covered
-    twice, is measured if it has few pieces, and is cut up otherwise, so no task ever holds a crowded tile.
+    twice, is cut up if it has many corners, and is measured otherwise. Pieces that cross a whole cell never force a
+    cut, which would only multiply them; they are packed into a few instead. So no task ever holds a crowded tile.
     """
     on_globe = rectangles.selectExpr(*_named(intersection(BOUNDS, _GLOBE))).where(_HAS_AREA)
     side = 1.0
     pieces = _clip_to_cells(aggregate(on_globe.groupBy(*BOUNDS), "count(*) AS copies"), side)
     shares = [pieces.selectExpr(*_CELL, "copies AS n", "0D AS covered", "0D AS overlap")]
+    sparse, striped = [], []
     while True:
-        fills = covers(BOUNDS, _cell_box(side))
-        loads = aggregate(pieces.groupBy(*_CELL), "count(*) AS pieces", f"sum(IF({fills}, copies, 0)) > 1 AS is_full")
-        notable = loads.where(f"is_full OR pieces > {MAX_PIECES}")
-        notable, found = checkpoint_measured(notable, cut="count_if(NOT is_full)")
-        marked = balanced_join(pieces, notable, _CELL, found.bytes, how="left")
-        few = aggregate(
-            marked.where("pieces IS NULL").groupBy(*_CELL), f"collect_list(array({', '.join(BOUNDS)}, copies)) AS boxes"
+        loads = aggregate(
+            pieces.groupBy(*_CELL),
+            f"count(*) > {MAX_PIECES} AS is_crowded",
+            f"count_if(axis IS NULL) > {MAX_PIECES} AS has_many_corners",
+            f"sum(IF({covers(BOUNDS, _cell_box(side))}, copies, 0)) > 1 AS is_full",
         )
-        shares.append(few.mapInArrow(_measure_cells, shares[0].schema.toNullable()))
-        shares.append(notable.where("is_full").selectExpr(*_CELL, "0L", double(side * side), double(side * side)))
+        fates = loads.where("is_full OR is_crowded").selectExpr(
+            *_CELL, "CASE WHEN is_full THEN 'full' WHEN has_many_corners THEN 'cut' ELSE 'packed' END AS fate"
+        )
+        fates, found = checkpoint_measured(fates, cut="count_if(fate = 'cut')", packed="count_if(fate = 'packed')")
+        marked = balanced_join(pieces, fates, _CELL, found.bytes, how="left")
+        sparse.append(marked.where("fate IS NULL").select(*_CELL, *BOUNDS, "copies"))
+        if found.packed:
+            striped.append(marked.where("fate = 'packed'"))
+        shares.append(fates.where("fate = 'full'").selectExpr(*_CELL, "0L", double(side * side), double(side * side)))
         if not found.cut:
             break
         side /= 4
-        pieces = _clip_to_cells(marked.where("NOT is_full"), side)
+        pieces = _clip_to_cells(marked.where("fate = 'cut'"), side)
+    if striped:
+        sparse.append(_pack_strips(checkpoint(reduce(DataFrame.union, striped))))
+    boxes = f"collect_list(array({', '.join(BOUNDS)}, copies)) AS boxes"
+    cells = aggregate(reduce(DataFrame.union, sparse).groupBy(*_CELL), boxes)
+    shares.append(cells.mapInArrow(_measure_cells, shares[0].schema.toNullable()))
     tiled = reduce(DataFrame.union, shares).selectExpr("*", *(f"int(floor(cell_{axis})) AS {axis}" for axis in POINT))
     return aggregate(
         tiled.groupBy(*POINT), "sum(n) AS n", "sum(covered) AS covered_area", "sum(overlap) AS overlap_area"
     )
 
 
+def _pack_strips(pieces: DataFrame) -> DataFrame:
+    """Pieces that cover as much ground once and twice, with at most two strips between any two edges of the others.
+
+    Between such edges nothing else changes along a strip's axis, so the strips there can slide together. One sweep
+    along the axis gives the widths that they cover once and twice.
+    """
+    cornered = pieces.where("axis IS NULL").select(*_CELL, *BOUNDS, "copies")
+    edges = cornered.selectExpr(*_CELL, "stack(4, 'x', min_x, 'x', max_x, 'y', min_y, 'y', max_y) AS (axis, place)")
+    low, high = (f"IF(axis = 'x', {end}_x, {end}_y)" for end in ("min", "max"))
+    steps = pieces.where("axis IS NOT NULL").selectExpr(
+        *_CELL, "axis", f"stack(2, {low}, copies, {high}, -copies) AS (place, step)"
+    )
+    stops = aggregate(
+        steps.unionByName(edges, allowMissingColumns=True).groupBy(*_CELL, "axis", "place"),
+        f"struct({', '.join(_CELL)}, axis) AS line",
+        "sum(step) AS step",
+        "max(IF(step IS NULL, place, NULL)) AS edge",
+    )
+    swept = checkpoint(with_running(stops, ["line"], ["place"], depth=("sum", "step"), gap=("max", "edge")))
+    stretches = with_previous(swept, "line", ["place"], "struct(place AS start, depth, gap)").selectExpr(
+        "line.*", "previous.*", "place - previous.start AS width"
+    )
+    gaps = aggregate(
+        stretches.where("depth > 0").groupBy(*_CELL, "axis", "gap"),
+        "min(start) AS start",
+        "array(sum(width), sum(IF(depth > 1, width, 0))) AS widths",
+    )
+    spans = pieces.where("axis IS NOT NULL").groupBy(*_CELL, "axis")
+    spans = aggregate(spans, *(f"{name[:3]}({name}) AS {name}" for name in BOUNDS))
+    packed = gaps.join(spans, [*_CELL, "axis"]).selectExpr("*", "explode(widths) AS width")
+    bounds = (f"IF(axis = '{name[-1]}', start + {'width' if 'max' in name else 0}, {name})" for name in BOUNDS)
+    return cornered.union(packed.where("width > 0").selectExpr(*_CELL, *bounds, "1L"))
+
+
 def _clip_to_cells(pieces: DataFrame, side: float) -> DataFrame:
-    """The distinct parts of the pieces in each cell, which is named by its lowest corner. The side is a power of 2."""
+    """The distinct parts of the pieces in each cell, which is named by its lowest corner. The side is a power of 2.
+
+    A part that spans its cell is a strip, which is no more than an interval on the other ``axis``.
+    """
     length, spread = double(side), pieces.select(*BOUNDS, "copies")
     for axis in POINT:
         steps = f"sequence(floor(min_{axis} / {length}), ceil(max_{axis} / {length}) - 1)"
         spread = spread.selectExpr("*", f"explode(transform({steps}, step -> step * {length})) AS cell_{axis}")
     clipped = spread.selectExpr(*_CELL, *_named(intersection(BOUNDS, _cell_box(side))), "copies").where(_HAS_AREA)
-    return checkpoint(aggregate(clipped.groupBy(*_CELL, *BOUNDS), "sum(copies) AS copies"))
+    is_wide, is_tall = (f"min_{axis} = cell_{axis} AND max_{axis} = cell_{axis} + {length}" for axis in POINT)
+    strip_axis = f"CASE WHEN {is_tall} THEN 'x' WHEN {is_wide} THEN 'y' END AS axis"
+    return checkpoint(aggregate(clipped.groupBy(*_CELL, *BOUNDS), "sum(copies) AS copies", strip_axis))
 
 
 def _cell_box(side: float) -> Box:
