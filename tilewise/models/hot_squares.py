@@ -61,7 +61,8 @@ def fit_hot_squares(history: DataFrame) -> DataFrame:
         "double(is_hot) AS label", *(f"rint({name} * 20) / 20 AS {name}" for name in _FEATURES)
     )
     examples = checkpoint(aggregate(rounded.groupBy("label", *_FEATURES), "count(*) AS weight"))
-    return fit_linear(examples, _FEATURES, LogisticRegression(weightCol="weight", regParam=1e-5, maxIter=25, tol=1e-4))
+    estimator = LogisticRegression(weightCol="weight", regParam=1e-5, maxIter=1000, tol=1e-4)
+    return fit_linear(examples, _FEATURES, estimator)
 
 
 def predict_hot_squares(history: DataFrame, model: DataFrame) -> DataFrame:

@@ -22,11 +22,18 @@ _MAX_INTERCEPT = 1e6
 def fit_linear(
     examples: DataFrame, features: Mapping[str, str], estimator: GeneralizedLinearRegression | LogisticRegression
 ) -> DataFrame:
-    """Fit the ``label`` of the examples. Without any examples the model has no rows and predicts 0."""
+    """Fit the ``label`` of the examples. Without any examples the model has no rows and predicts 0.
+
+    Raises if the estimator runs out of iterations before it reaches its tolerance.
+    """
     if examples.isEmpty():
         return small_frame(examples.sparkSession, [], SCHEMA)
     values = F.expr(f"array({', '.join(f'double({sql})' for sql in features.values())})")
     fitted = estimator.fit(examples.withColumn("features", array_to_vector(values)))
+    summary = fitted.summary
+    iterations = summary.totalIterations if isinstance(estimator, LogisticRegression) else summary.numIterations
+    if iterations >= estimator.getMaxIter():
+        raise RuntimeError(f"the model has not converged after {iterations} iterations")
     intercept = max(-_MAX_INTERCEPT, min(fitted.intercept, _MAX_INTERCEPT))
     rows = [("intercept", intercept), *zip(features, fitted.coefficients.toArray())]
     return small_frame(examples.sparkSession, rows, SCHEMA)
