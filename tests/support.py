@@ -122,3 +122,19 @@ def dense_scores(cube: np.ndarray) -> np.ndarray:
 
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(frame: DataFrame) -> int:
+    """Run the frame, and count the rows that its own plan writes to shuffles."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(index)) for index in range(children.size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())

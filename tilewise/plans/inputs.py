@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tilewise.functions.clock import Period
-from tilewise.operators.grid import Grid
+from tilewise.functions.geometry import POINT, Point
+from tilewise.operators.grid import Area, Grid
 from tilewise.operators.prepare import prepare_dropoffs, prepare_pickups, prepare_points, prepare_rectangles
 from tilewise.sources.tables import read_table
 
@@ -19,6 +20,8 @@ JOIN_DISTANCE = 0.1
 PERIOD = Period(date(2011, 12, 1), date(2012, 3, 31))
 PERIOD_GRID = Grid.by_day(PERIOD)
 
+DROPOFF = Point.columns("dropoff_")
+
 # A stored log is replayed in this many deliveries.
 DELIVERIES = 3
 
@@ -62,3 +65,8 @@ def rides(spark: SparkSession, tables: str, require_time: bool = False) -> DataF
     """The trips with two readable ends; the drop-off's columns start with ``dropoff_``."""
     started = prepare_pickups(read_table(spark, tables, "trips"), require_time=require_time)
     return prepare_dropoffs(started, "dropoff_", require_time=require_time)
+
+
+def city_rides(spark: SparkSession, tables: str) -> DataFrame:
+    """The :func:`rides` with both ends in the city and a readable pickup time."""
+    return rides(spark, tables).where(f"ts IS NOT NULL AND {Area().holds(POINT)} AND {Area().holds(DROPOFF)}")

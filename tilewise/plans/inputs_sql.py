@@ -87,6 +87,10 @@ LINES = _rides(
 )
 
 IN_CITY = "floor(x / 1e-2) BETWEEN -7450 AND -7370 AND floor(y / 1e-2) BETWEEN 4050 AND 4090"
+CITY_RIDES = f"""{RIDES},
+city_rides AS MATERIALIZED (
+    FROM rides WHERE ts IS NOT NULL AND {IN_CITY}
+    AND floor(end_x / 1e-2) BETWEEN -7450 AND -7370 AND floor(end_y / 1e-2) BETWEEN 4050 AND 4090)"""
 IN_QUERY_RECTANGLE = "x BETWEEN -93.63173e0 AND -93.359203e0 AND y BETWEEN 33.0183e0 AND 33.219456e0"
 FROM_QUERY_LOCATION = "sqrt((x + 88.331492e0) * (x + 88.331492e0) + (y - 32.324142e0) * (y - 32.324142e0))"
 PERIOD_DAY = "ts::DATE - DATE '2011-11-30'"

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tilewise.jobs import enrichment, geometry_load, trip_load
+from tilewise.jobs import enrichment, geometry_load, release, trip_load
 from tilewise.jobs.daily_cube import DailyCube
 from tilewise.jobs.pickup_store import query_pickup_store, write_pickup_store
 from tilewise.jobs.point_table import PointTable
+from tilewise.jobs.snapshots import Snapshot
 from tilewise.operators import quality
+from tilewise.operators.json_profile import json_profile
 from tilewise.plans import inputs
 from tilewise.plans.inputs import DELIVERIES
 from tilewise.runtime import scratch_folder
@@ -19,6 +22,8 @@ from tilewise.sources.store import Store
 from tilewise.sources.tables import read_table
 from tilewise.sources.text_files import write_delimited
 
+logger = logging.getLogger(__name__)
+
 
 def load_points(spark: SparkSession, tables: str) -> DataFrame:
     """Every point line after loading: its coordinates, or why it was set aside."""
@@ -84,6 +89,29 @@ def merge_cell_counts(spark: SparkSession, tables: str) -> DataFrame:
     return cube.counts()
 
 
+def point_snapshot_diff(spark: SparkSession, tables: str) -> DataFrame:
+    """The rows that differ between stored versions of the points from before and after their changes."""
+    folder = scratch_folder(spark)
+    table = PointTable(spark, f"{folder}/current")
+    table.create(read_table(spark, tables, "points"))
+    old = Snapshot.write(table.points().drop("changed_at"), f"{folder}/old", "point_id")
+    table.merge(read_table(spark, tables, "point_changes"))
+    new = Snapshot.write(table.points().drop("changed_at"), f"{folder}/new", "point_id")
+    return old.changes_to(new).select("point_id", "side", "point")
+
+
+def event_props_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Every path and type in the events' JSON properties with its counts, and how many are missing or broken."""
+    return json_profile(read_table(spark, tables, "events"), "props")
+
+
+def k_anonymous_trip_release(spark: SparkSession, tables: str) -> DataFrame:
+    """The trips as published for outsiders, in groups of five or more with blurred places and times."""
+    store = Store(spark, scratch_folder(spark))
+    logger.info("trips: %s", release.publish_release(store, read_table(spark, tables, "trips"), k=5, levels=8))
+    return store.read(release.RELEASED)
+
+
 def _load_geometry(lines: DataFrame, load: geometry_load.GeometryLoad) -> DataFrame:
     spark = lines.sparkSession
     folder = scratch_folder(spark)

@@ -1,6 +1,7 @@
 """The results of ``plans.loads`` in plain DuckDB SQL."""
 
 from tilewise.plans.inputs_sql import (
+    CITY_RIDES,
     IN_CITY,
     LINES,
     PERIOD_DAY,
@@ -113,3 +114,32 @@ LEFT JOIN (SELECT trip_id, zone AS dropoff_zone FROM zoned WHERE NOT starts) USI
 LEFT JOIN served USING (trip_id)
 LEFT JOIN scored USING (trip_id)
 """
+
+POINT_SNAPSHOT_DIFF = f"""
+WITH before AS (SELECT point_id, point FROM points), after AS (SELECT point_id, point FROM ({MERGE_POINT_CHANGES}))
+SELECT point_id, 'removed' AS side, point FROM (FROM before EXCEPT ALL FROM after)
+UNION ALL
+SELECT point_id, 'added', point FROM (FROM after EXCEPT ALL FROM before)
+"""
+
+
+def _release_level(level: int) -> str:
+    """The trips that are still waiting at a level, each with its group there and that group's size."""
+    blocks = ", ".join(
+        f"floor((floor({end}{axis} / 1e-2) - {first}) / {2**level})::INT AS {name}_{axis}"
+        for name, end in (("origin", ""), ("destination", "end_"))
+        for axis, first in (("x", -7450), ("y", 4050))
+    )
+    waiting = f"level_{level - 1} WHERE n < 5" if level else "city_rides"
+    return f"""level_{level} AS MATERIALIZED (
+    SELECT *, count(*) OVER (PARTITION BY origin_x, origin_y, destination_x, destination_y, slot) AS n
+    FROM (SELECT ts, x, y, end_x, end_y, {level} AS level, {blocks},
+                 floor(epoch(ts) / {3600 * 2**level})::BIGINT AS slot
+          FROM {waiting}))"""
+
+
+K_ANONYMOUS_TRIP_RELEASE = f"""
+WITH {CITY_RIDES}, {", ".join(map(_release_level, range(8)))}
+SELECT DISTINCT * EXCLUDE (ts, x, y, end_x, end_y)
+FROM ({" UNION ALL ".join(f"FROM level_{level}" for level in range(8))}) WHERE n >= 5
+"""

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tilewise.functions import clock
 from tilewise.plans import inputs
 from tilewise.runtime import scratch_folder, temporary_folder
-from tilewise.sources.deliveries import as_stream
+from tilewise.sources.deliveries import as_stream, in_batches, read_arrivals
 from tilewise.sources.tables import read_table
 from tilewise.streaming.crossings import RectangleCrossings
 from tilewise.streaming.demand import BusySpells, HotCells, StandAlerts, ZoneHourlyCounts
+from tilewise.streaming.dwells import PointDwells
+from tilewise.streaming.final_counts import FinalHourlyCounts
 from tilewise.streaming.job import StreamJob
 from tilewise.streaming.loading import TripLoader
 from tilewise.streaming.pairs import DropoffPickupPairs
 
+logger = logging.getLogger(__name__)
+
 _PICKUP_FIELDS = ("pickup_time", "pickup_point")
 
 
@@ -64,3 +70,19 @@ def stream_rectangle_crossings(spark: SparkSession, tables: str) -> DataFrame:
     points, rectangles = inputs.points(spark, tables), inputs.rectangles(spark, tables)
     job = RectangleCrossings(spark, scratch_folder(spark), points, rectangles)
     return _replay(job, tables, "point_changes")
+
+
+def stream_point_dwells(spark: SparkSession, tables: str) -> DataFrame:
+    """Every time a point stayed within 0.01 degrees of a place, and for how long."""
+    return _replay(PointDwells(spark, scratch_folder(spark), radius=0.01), tables, "point_changes")
+
+
+def stream_final_hourly_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Each square's pickups per hour that came in time to be published, and those that came too late."""
+    job, lines = FinalHourlyCounts(spark, scratch_folder(spark), delay=7200), read_table(spark, tables, "trip_lines")
+    with temporary_folder(spark) as inbox:
+        for delivery in in_batches(lines, clock.seconds("received_at"), inputs.DELIVERIES):
+            delivery.write.parquet(inbox, mode="append")
+            job.start(read_arrivals(spark, inbox, lines.schema)).awaitTermination()
+    logger.info("trip lines: %s", job.reconcile(lines.select("line_id").distinct().count()))
+    return job.result()

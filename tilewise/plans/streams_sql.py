@@ -61,3 +61,39 @@ sides AS (
 SELECT change_id, rectangle_id, point_id, min(side) AS crossing
 FROM changes JOIN sides USING (point_id, step) GROUP BY 1, 2, 3 HAVING count(*) = 1
 """
+
+STREAM_POINT_DWELLS = f"""
+WITH RECURSIVE changes AS MATERIALIZED (
+    SELECT change_id, point_id, changed_at, IF(deleted, NULL, {token("point", 1)}) AS x, {token("point", 2)} AS y,
+           row_number() OVER track AS step, lead(changed_at) OVER track AS next_at
+    FROM (SELECT DISTINCT * FROM point_changes) WINDOW track AS (PARTITION BY point_id ORDER BY changed_at, change_id)),
+walk(point_id, step, first_id) AS (
+    SELECT point_id, step, change_id FROM changes WHERE step = 1
+    UNION ALL
+    SELECT c.point_id, c.step, IF({distance("c", "f")} <= 1e-2, f.change_id, c.change_id)
+    FROM walk w JOIN changes c ON c.point_id = w.point_id AND c.step = w.step + 1
+    JOIN changes f ON f.change_id = w.first_id),
+stays AS (
+    SELECT first_id AS change_id, count(*) AS n, last(next_at ORDER BY step) AS ended_at
+    FROM walk JOIN changes USING (point_id, step) GROUP BY first_id)
+SELECT change_id, point_id, x, y, changed_at AS started_at, ended_at, n AS changes,
+       date_sub('second', changed_at, coalesce(ended_at, (SELECT max(changed_at) FROM changes))) AS dwell_seconds
+FROM stays JOIN changes USING (change_id) WHERE x IS NOT NULL AND y IS NOT NULL
+"""
+
+STREAM_FINAL_HOURLY_COUNTS = f"""
+WITH {LINES},
+usable AS MATERIALIZED (
+    SELECT DISTINCT line_id, received_at::DATE AS day, ts, floor(x / 1e-2)::INT AS x, floor(y / 1e-2)::INT AS y
+    FROM lines WHERE ts <= received_at AND {IN_CITY}),
+days AS MATERIALIZED (
+    SELECT day, (SELECT max(ts) FROM usable WHERE usable.day < receipts.day) - INTERVAL 2 HOUR AS watermark
+    FROM (SELECT DISTINCT received_at::DATE AS day FROM trip_lines) receipts),
+judged AS (
+    SELECT date_trunc('hour', ts) AS hour_start, x, y,
+           coalesce(hour_start + INTERVAL 1 HOUR <= watermark, false) AS is_late,
+           coalesce(hour_start + INTERVAL 1 HOUR <= (SELECT max(watermark) FROM days), false) AS closed
+    FROM usable JOIN days USING (day))
+SELECT hour_start, x, y, count(*) FILTER (NOT is_late) AS on_time, count(*) FILTER (is_late) AS late, closed
+FROM judged GROUP BY hour_start, x, y, closed
+"""

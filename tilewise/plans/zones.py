@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tilewise.operators import medians, zones
+from tilewise.operators import hulls, medians, zones
+from tilewise.operators.prepare import prepare_dropoffs
 from tilewise.plans import inputs
+from tilewise.sources.tables import read_table
 
 
 def zone_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -71,3 +73,9 @@ def hot_cell_zones(spark: SparkSession, tables: str) -> DataFrame:
 def zone_median_centers(spark: SparkSession, tables: str) -> DataFrame:
     """The best place to wait in each zone: the one with the least mean distance to its pickups."""
     return medians.zone_median_centers(inputs.pickups(spark, tables), inputs.zones(spark, tables))
+
+
+def zone_pickup_hulls(spark: SparkSession, tables: str) -> DataFrame:
+    """The convex outline of each zone's pickups in the city, with its area and the drop-offs inside it."""
+    dropoffs = prepare_dropoffs(read_table(spark, tables, "trips"))
+    return hulls.zone_pickup_hulls(inputs.pickups(spark, tables), dropoffs, inputs.zones(spark, tables))
