@@ -7,13 +7,14 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import regex
 
 from tests.llm.support import ODD_TEXTS, assert_clashes_kept, by_id, docs_frame, prose, table_rows, with_clashes
 from tests.support import bag
 from tilewise.llm import queries
 from tilewise.llm.block_max import BlockMaxIndex
 from tilewise.llm.quality import FEATURES, fit_documents, fit_quality, keep_good, with_features
-from tilewise.llm.tables import SCHEMAS
+from tilewise.llm.tables import SCHEMAS, read_table
 from tilewise.llm.toxicity import fit_toxicity
 from tilewise.runtime import small_frame
 
@@ -124,17 +125,67 @@ def test_block_max_index_equals_a_dense_product(k):
         assert found.tolist() == expected.tolist() and scores.tolist() == products[expected].tolist()
 
 
-def test_evidence_is_the_exact_tf_idf_neighbours(spark, flagged):
-    texts, model = flagged
-    probe = "SNARFLE! Snarfle, you blorg of a zonkhead"
-    counts = np.array([[text.lower().count(term) for term in (*INSULTS, "zonk")] for text in (*texts, probe)])
-    idf = 1 + np.log((1 + len(texts)) / (1 + np.count_nonzero(counts[:-1], axis=0)))
-    vectors = np.where(counts, 1 + np.log(np.maximum(counts, 1)), 0) * idf
-    cosines = vectors[:60] @ vectors[-1] / np.linalg.norm(vectors[:60], axis=1) / np.linalg.norm(vectors[-1])
-    found = model.score(docs_frame(spark, [probe])).first()
-    assert sorted(found.terms) == ["blorg", "snarfle", "zonk*"] and found.score > 0.9
-    assert [example.cosine for example in found.evidence] == pytest.approx(sorted(cosines, reverse=True)[:5])
-    assert all(cosine == pytest.approx(cosines[id_]) and label == 1 for id_, label, cosine in found.evidence)
+def dense_cosines(texts: list[str], examples: dict[str, int]) -> np.ndarray:
+    """Each text's cosine with each labelled text, from counters and one dense product."""
+    rate = np.mean(list(examples.values()))
+
+    def words(text: str) -> list[str]:
+        return regex.findall(r"[\p{L}\p{M}\p{N}]+", text.lower())
+
+    def forms(word: str) -> list[str]:
+        return [word, *(f"{word[:size]}*" for size in range(min(len(word), 7), 2, -1))]
+
+    def lifts(terms_of) -> Counter:
+        tallies = Counter((term, label) for text, label in examples.items() for term in set(terms_of(text)))
+        found = Counter()
+        for term in {term for term, label in tallies if label}:
+            size = tallies[term, 0] + tallies[term, 1]
+            share = tallies[term, 1] / size
+            surely = (share + 4.5 / size - 3 * np.sqrt(share * (1 - share) / size + 2.25 / size**2)) / (1 + 9 / size)
+            found[term] = max(surely - rate, 0) / (1 - rate)
+        return found
+
+    of_forms = lifts(lambda text: (form for word in words(text) for form in forms(word)))
+    surest = {word: max(forms(word), key=of_forms.__getitem__) for word in set(words(" ".join(texts)))}
+    counts = {text: Counter(surest[w] if of_forms[surest[w]] >= 0.25 else w for w in words(text)) for text in texts}
+    of_terms, documents = lifts(counts.get), Counter(term for text in texts for term in counts[text])
+    columns = {term: place for place, term in enumerate({term for text in examples for term in counts[text]})}
+
+    def vector(text: str) -> np.ndarray:
+        weights, dense = [], np.zeros(len(columns) + 1)
+        for term, count in counts[text].items():
+            idf = 1 + np.log((1 + len(texts)) / (1 + (documents[term] if term in columns else 1)))
+            weights.append((1 + np.log(count)) * idf * (1 + 1000 * of_terms[term] ** 3))
+            dense[columns.get(term, -1)] = weights[-1]
+        return dense[:-1] / (np.linalg.norm(weights) or 1)
+
+    return np.array(list(map(vector, texts))) @ np.array(list(map(vector, examples))).T
+
+
+def test_neighbours_and_scores_of_a_whole_table_equal_a_dense_version(spark, medium_tables):
+    texts = {id_: text for id_, text, *_ in table_rows(medium_tables, "documents")}
+    examples = {texts[id_]: toxic for id_, _, toxic in table_rows(medium_tables, "labels")}
+    labels, places = np.array(list(examples.values())), {text: place for place, text in enumerate(examples)}
+    cosines = dict(zip(texts, dense_cosines(list(texts.values()), examples)))
+
+    docs = read_table(spark, medium_tables, "documents")
+    model = fit_toxicity(docs, read_table(spark, medium_tables, "labels"))
+    assert sorted(model.tables["label"]) == sorted(labels)
+    for row in model.score(docs).collect():
+        own = cosines[row.doc_id]
+        nearest = np.argsort(-own)[: min(10, np.count_nonzero(own))]
+        assert [example.cosine for example in row.evidence] == pytest.approx(own[nearest])
+        assert [own[places[texts[example.doc_id]]] for example in row.evidence] == pytest.approx(own[nearest])
+        vote = own[nearest] ** 2 @ labels[nearest] / (own[nearest] @ own[nearest] + 1)
+        assert row.score == pytest.approx(1 / (1 + np.exp(-model.slope * vote - model.intercept)))
+
+
+def test_toxic_and_harmless_texts_both_get_evidence(spark, flagged):
+    probes = docs_frame(spark, ["SNARFLE! Snarfle, you blorg of a zonkhead", prose(999)])
+    toxic, harmless = flagged[1].score(probes).orderBy("doc_id").collect()
+    assert sorted(toxic.terms) == ["blorg", "snarfle", "zonk*"] and toxic.score > 0.9
+    assert harmless.terms == [] and harmless.score < 0.02
+    assert [[example.label for example in row.evidence] for row in (toxic, harmless)] == [[1] * 5, [0] * 5]
 
 
 def test_toxicity_of_odd_texts(spark, flagged):
@@ -142,16 +193,17 @@ def test_toxicity_of_odd_texts(spark, flagged):
     model = pickle.loads(pickle.dumps(flagged[1]))
     scored = model.score(with_clashes(docs_frame(spark, texts), "score", "terms", "vote"))
     *harmless, last = (row.score for row in scored.orderBy("doc_id").select("score").collect())
-    assert len(set(harmless)) == 1 and 0 < harmless[0] < 0.02 and last > 0.9
+    assert all(0 < score < 0.02 for score in harmless) and last > 0.9
     assert_clashes_kept(scored)
 
 
 def test_the_model_keeps_to_its_bounds_and_copies_are_one_example(spark, flagged):
     texts = [*flagged[0][:300], *["a copied text"] * 100]
     labels = labels_frame(spark, [1] * 60 + [0] * 240 + [1] * 100)
-    tables = fit_toxicity(docs_frame(spark, texts), labels, max_examples=300, max_terms=4, max_postings=20).tables
-    assert 0 < len(tables["vocabulary"]) <= 4 and "copied" not in tables["vocabulary"].to_pylist()
-    assert 0 < len(BlockMaxIndex(*tables["index"]).examples) <= 20
+    few = fit_toxicity(docs_frame(spark, texts), labels, max_labelled=300, max_examples=20).tables
+    assert sorted(few["label"]) == [0] * 10 + [1] * 10 and "copied" not in few["names"].values()
+    fewer = fit_toxicity(docs_frame(spark, texts), labels, max_postings=300).tables
+    assert 200 < len(BlockMaxIndex(*fewer["index"]).examples) <= 300 and set(fewer["label"]) == {0, 1}
 
 
 @pytest.mark.parametrize("query, column, least", [(queries.quality_scores, 1, 0.97), (queries.toxicity_scores, 2, 0.8)])

@@ -19,7 +19,7 @@ class BlockMaxIndex(NamedTuple):
     examples: np.ndarray
     weights: np.ndarray
     run_starts: np.ndarray
-    run_terms: np.ndarray
+    first_runs: np.ndarray
     run_blocks: np.ndarray
     run_maxima: np.ndarray
 
@@ -31,37 +31,37 @@ class BlockMaxIndex(NamedTuple):
         blocks = examples // BLOCK_EXAMPLES
         starts = np.flatnonzero(np.diff(terms, prepend=-1) | np.diff(blocks, prepend=-1))
         maxima = np.maximum.reduceat(weights, starts)
-        return cls(examples, weights, np.append(starts, len(terms)), terms[starts], blocks[starts], maxima)
+        first_runs = terms[starts].searchsorted(np.arange(terms.max(initial=0) + 2))
+        return cls(examples, weights, np.append(starts, len(terms)), first_runs, blocks[starts], maxima)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Up to ``k`` examples that share a term with the query, and their inner products, best and earliest first.
 
-        The maxima bound each block's products. Blocks are opened in descending order of that bound, twice as many
-        in each step, until none is left that could change the result.
+        The maxima bound each block's products. Blocks are opened in descending order of that bound, eight times as
+        many in each step, until none is left that could change the result.
         """
-        runs, owners = _ranges(self.run_terms.searchsorted(terms), self.run_terms.searchsorted(terms, "right"))
-        blocks, run_weights = self.run_blocks[runs], weights[owners]
+        runs, sizes = _ranges(*(self.first_runs.take(terms + step, mode="clip") for step in (0, 1)))
+        blocks, run_weights = self.run_blocks[runs], weights.repeat(sizes)
         bounds = np.bincount(blocks, run_weights * self.run_maxima[runs])
         waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
-        best, products, step = np.empty(0, np.int64), np.empty(0), 2
+        best, products, step = np.empty(0, np.int64), np.zeros(len(bounds) * BLOCK_EXAMPLES), 3
         while len(waiting):
             opened = np.zeros(len(bounds), bool)
             opened[waiting[:step]] = True
-            waiting, step, chosen = waiting[step:], 2 * step, opened[blocks]
-            postings, owners = _ranges(self.run_starts[runs[chosen]], self.run_starts[runs[chosen] + 1])
-            found, places = np.unique(self.examples[postings], return_inverse=True)
-            best = np.append(best, found)
-            products = np.append(products, np.bincount(places, run_weights[chosen][owners] * self.weights[postings]))
-            top = np.lexsort((best, -products))[:k]
-            best, products = best[top], products[top]
-            if len(best) == k:
-                may_win_tie = (bounds[waiting] == products[-1]) & (waiting * BLOCK_EXAMPLES < best[-1])
-                waiting = waiting[(bounds[waiting] > products[-1]) | may_win_tie]
-        return best, products
+            waiting, step, chosen = waiting[step:], 8 * step, np.flatnonzero(opened[blocks])
+            postings, sizes = _ranges(self.run_starts[runs[chosen]], self.run_starts[runs[chosen] + 1])
+            shares = run_weights[chosen].repeat(sizes) * self.weights[postings]
+            products += np.bincount(self.examples[postings], shares, len(products))
+            kth = np.partition(products, -k)[-k] if k <= len(products) else 0
+            best = np.flatnonzero(products >= kth if kth else products)
+            best = best[np.argsort(-products[best], kind="stable")[:k]]
+            may_win_tie = (bounds[waiting] == kth) & (waiting * BLOCK_EXAMPLES < best[-1])
+            waiting = waiting[(bounds[waiting] > kth) | may_win_tie]
+        return best, products[best]
 
 
 def _ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All the numbers of several ranges, and for each of them which range it is from."""
+    """All the numbers of several ranges, and how many are from each."""
     sizes = stops - starts
-    owners = np.repeat(np.arange(len(sizes)), sizes)
-    return np.arange(len(owners)) + (stops - np.cumsum(sizes))[owners], owners
+    numbers = (stops - sizes.cumsum()).repeat(sizes)
+    return numbers + np.arange(len(numbers)), sizes

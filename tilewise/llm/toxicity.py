@@ -1,8 +1,9 @@
 """Toxicity from the nearest labelled examples by exact TF-IDF cosine, with those examples as evidence.
 
-A few words make a long text toxic, so over all words a text's neighbours would share its topic and not its tone.
-As is usual for nearest-neighbour text classification (Yang and Pedersen, 1997), the vectors are therefore taken
-over the terms that the labels show to matter. Terms are words and their stems, and no word list is built in.
+Toxic and harmless examples are indexed over all their words. A few words make a long text toxic, so with plain
+weights its neighbours would share its topic and not its tone. Each term's IDF is therefore multiplied by an emphasis
+that grows with how surely the labels tie it to toxicity (Debole and Sebastiani, 2003). A word counts as one of its
+stems where that is the surer sign. No word list is built in.
 """
 
 from __future__ import annotations
@@ -15,26 +16,32 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tilewise.functions.geometry import double
 from tilewise.llm.batches import SLICE_BYTES, TEXT, count_pairs, release_memory, sliced_column, slices, split_words
 from tilewise.llm.block_max import BlockMaxIndex
 from tilewise.llm.rows import PACKED, agreed_labels, unpack
+from tilewise.operators.ordering import top_rows
 from tilewise.runtime import across_cores, aggregate, checkpoint, checkpoint_measured, send_with_tasks, spread
 
 # A word's stems are its first so many letters, and are written with a star.
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 
-# A term must be more common in toxic examples than chance explains: a G-test at the level 0.0001.
-MIN_G_STATISTIC = 15.1
+# A term's lift, from 0 to 1, is how much of the gap between the usual rate of toxic texts and certainty it closes.
+# It is taken so many standard errors below its estimate (Wilson, 1927), so that rare terms have next to none.
+CAUTION = 3
 
-# It must also close at least this share of the gap between the overall rate of toxic examples and certainty.
-MIN_LIFT = 0.75
+# A term's emphasis is 1, plus this number times the cube of its lift. One sure term then outweighs a whole book.
+MOST_EMPHASIS = 1000
+
+# From this lift on, a word or stem is telling: it can stand for other words, and is named in the evidence.
+TELLING_LIFT = 0.25
 
 # Every vote includes a harmless neighbour of this weight, so that a few distant examples decide nothing.
-_PRIOR_WEIGHT = 1.0
+PRIOR_WEIGHT = 1.0
 
 _VERDICT = "struct<vote: double, terms: array<string>, ids: array<bigint>, labels: array<int>, cosines: array<double>>"
 
@@ -43,7 +50,7 @@ send_with_tasks(__name__)
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The vocabulary and the index of the examples, and the logistic curve that turns votes into scores.
+    """The terms' weights and the index of the examples, and the logistic curve that turns votes into scores.
 
     It is plain data of bounded size, so it can be pickled and used in another session.
     """
@@ -54,12 +61,13 @@ class ToxicityModel:
     intercept: float
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``score``, the probability of being toxic, ``terms``, those of the model in the text, and ``evidence``.
+        """Add ``score``, the probability of being toxic, the text's telling ``terms``, and ``evidence``.
 
-        ``evidence`` lists the nearest examples as ``(doc_id, label, cosine)``, nearest first; a hash of their texts
-        breaks ties. Each votes with its squared cosine. A text without any of the terms, such as a null or empty
-        one, has no neighbours and scores about the rate at which such examples were toxic. Long texts are read whole.
-        Every row stays, repeated or not, with its other columns; older columns of the three names are replaced.
+        ``evidence`` lists the nearest examples as ``(doc_id, label, cosine)``, nearest first; their fixed order in
+        the index breaks ties. Each votes with its squared cosine. A word that no example has weighs as if it were
+        in one document. A text that shares no word with any, such as a null or empty one, has no neighbours and
+        scores like one with only harmless ones. Long texts are read whole. Every row stays, repeated or not, with
+        its other columns; older columns of the three names are replaced. An empty table stays empty.
         """
         tables = docs.sparkSession.sparkContext.broadcast(self.tables)
         verdict = sliced_column(partial(_judge_texts, tables=tables, k=self.neighbors), _VERDICT)
@@ -76,119 +84,122 @@ def fit_toxicity(
     labels: DataFrame,
     label: str = "toxic",
     neighbors: int = 10,
-    max_examples: int = 40_000,
-    max_terms: int = 20_000,
+    max_labelled: int = 40_000,
+    max_examples: int = 3_000,
     max_postings: int = 2_000_000,
 ) -> ToxicityModel:
     """Learn from the documents that have a ``label`` in ``labels``, in which 1 is toxic.
 
-    The model's size is bounded: it draws at most ``max_examples`` labelled documents by hash, keeps the
-    ``max_terms`` most telling terms, and indexes as many of the examples as have ``max_postings`` terms together.
-    Document frequencies are counted over all of ``docs``. Scores are calibrated on the votes that the examples
-    get from each other.
+    Only the number of labelled rows is bounded. Lifts come from at most ``max_labelled`` of them, drawn by hash. Up
+    to ``max_examples`` of those, half from each class, are indexed whole, as far as they have ``max_postings`` terms
+    together; the time to score a text grows with them. Document frequencies are counted over all of ``docs``. Scores
+    are calibrated on the votes that the examples get from each other, at the classes' true rates.
 
     Copies of a text are one example, which is toxic if most of them are. Documents with a null id or with null or
-    contradictory labels teach nothing. Without examples of both kinds no term is telling, and all scores are equal:
-    below one half unless all examples are toxic.
+    contradictory labels teach nothing. With examples of only one kind every text is taken to be of that kind, and
+    with none to be harmless.
     """
     context = docs.sparkSession.sparkContext
-    examples = _draw_examples(docs, labels, label, max_examples)
-    examples, drawn = checkpoint_measured(examples, toxic_rate="coalesce(avg(label), 0)")
-    vocabulary = _select_terms(examples, drawn.toxic_rate, max_terms)
-    counts = _term_counts(context.broadcast(vocabulary))
-    idf = _inverse_frequencies(spread(docs.select("text")).select(counts.alias("counts")), len(vocabulary))
-
-    # The limit bounds the window and the votes below even if one drawn id has very many texts.
-    vectors = examples.select("doc_id", "label", "lot", counts.alias("counts"))
-    vectors = checkpoint(vectors.orderBy("lot").limit(max_examples))
-    indexed = vectors.selectExpr("*", "sum(size(counts)) OVER (ORDER BY lot) AS postings")
-    indexed = indexed.where(f"postings <= {max_postings} AND size(counts) > 0")
-    # Examples with the same leading term share blocks, which keeps the bounds of the other blocks low.
-    table = indexed.orderBy(F.expr("counts[0].term"), "lot").toArrow()
-    owners, terms, frequencies = _entries(table["counts"].combine_chunks())
-    tables = {
-        "vocabulary": vocabulary,
-        "idf": idf,
-        "index": tuple(BlockMaxIndex.build(owners, terms, _unit_weights(owners, terms, frequencies, idf))),
+    labelled = _draw_labelled(docs, labels, label, max_labelled)
+    labelled, drawn = checkpoint_measured(labelled, toxic_rate="coalesce(avg(label), 0)")
+    tables = {"forms": _telling_forms(labelled, drawn.toxic_rate)}
+    examples = _draw_examples(labelled, context.broadcast(tables), max_examples, max_postings)
+    # Examples of one class and one commonest word, and so mostly of one language, share blocks of the index.
+    commonest = F.expr("array_max(transform(counts, entry -> struct(entry.count, entry.term))).term")
+    table = examples.withColumn("commonest", commonest).toArrow()
+    table = table.sort_by([(name, "ascending") for name in ("label", "commonest", "lot")])
+    owners, hashes, counts = _entries(table["counts"].combine_chunks())
+
+    tables = tables | {"vocabulary": np.unique(hashes)}
+    tables = tables | _term_weights(spread(docs.selectExpr(f"{TEXT} AS text")), labelled, drawn.toxic_rate, tables)
+    tables |= {
+        "index": tuple(BlockMaxIndex.build(*_unit_vectors(owners, hashes, counts, tables))),
         **{name: table[name].to_numpy() for name in ("doc_id", "label", "lot")},
     }
     vote = partial(_vote_on_examples, tables=context.broadcast(tables), k=neighbors)
-    votes = across_cores(vectors, "lot").mapInArrow(vote, "vote double, label int")
+    votes = across_cores(examples, "lot").mapInArrow(vote, "vote double, label int")
     votes = votes.toArrow().sort_by([("vote", "ascending"), ("label", "ascending")])
-    slope, intercept = _platt_scaling(*(column.to_numpy() for column in votes.columns))
+    slope, intercept = _platt_scaling(*(column.to_numpy() for column in votes.columns), drawn.toxic_rate)
     return ToxicityModel(tables, neighbors, slope, intercept)
 
 
-def _draw_examples(docs: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:
+def _draw_labelled(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
     """``(doc_id, label, text, lot)`` of distinct texts. The ids are drawn first, so no other text is shuffled."""
-    drawn = agreed_labels(labels, label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    drawn = agreed_labels(labels, label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     texts = docs.selectExpr("doc_id", f"{TEXT} AS text").join(F.broadcast(drawn), "doc_id")
     distinct = aggregate(texts.groupBy("text"), "bigint(min(doc_id)) AS doc_id", "int(avg(label) > 0.5) AS label")
     return distinct.selectExpr("*", "xxhash64(text) AS lot")
 
 
-def _select_terms(examples: DataFrame, toxic_rate: float, max_terms: int) -> pa.Array:
-    """The terms that go with toxic examples.
+def _draw_examples(labelled: DataFrame, tables: Broadcast, max_examples: int, max_postings: int) -> DataFrame:
+    """``(doc_id, label, lot, counts)`` of the first texts of both classes in turn, each with all of its terms."""
+    counts = sliced_column(partial(_count_terms, tables=tables), "array<struct<term: bigint, count: bigint>>")
+    first = across_cores(top_rows(labelled, max_examples // 2, ["lot"], by=["label"]), "lot")
+    counted = checkpoint(first.withColumn("counts", counts).drop("text"))
+    running = counted.selectExpr("*", "sum(size(counts)) OVER (ORDER BY position, label) AS postings")
+    return running.where(f"postings <= {max_postings}").drop("position", "postings")
+
+
+def _lift(toxic_rate: float) -> str:
+    """SQL for the lift of a term that is in so many ``toxic`` and ``harmless`` texts."""
+    margin = f"{CAUTION} * sqrt(toxic / (toxic + harmless) * harmless + {double(CAUTION**2 / 4)})"
+    surely = f"(toxic + {double(CAUTION**2 / 2)} - {margin}) / (toxic + harmless + {CAUTION**2})"
+    return f"greatest(try_divide({surely} - {double(toxic_rate)}, {double(1 - toxic_rate)}), 0)"
+
+
+def _summed(tallies: DataFrame) -> DataFrame:
+    return aggregate(tallies.groupBy("term"), "sum(toxic) AS toxic", "sum(harmless) AS harmless")
+
 
-    A stem looks telling as soon as one of its words is. So each word is then given to its most telling form alone,
-    and a term stays only if it is still telling on the words that it has kept.
+def _telling_forms(labelled: DataFrame, toxic_rate: float) -> pa.Array:
+    """The telling words and stems, the surest first, and of equally sure ones the narrowest."""
+    tallies = labelled.select("text", "label").mapInArrow(_tally_forms, "term string, toxic int, harmless int")
+    telling = _summed(tallies).selectExpr("term", f"{_lift(toxic_rate)} AS lift").where(f"lift >= {TELLING_LIFT}")
+    table = telling.selectExpr("-lift", "endswith(term, '*')", "-length(term)", "term").toArrow()
+    return table.sort_by([(name, "ascending") for name in table.column_names])["term"].combine_chunks()
+
+
+def _term_weights(texts: DataFrame, labelled: DataFrame, toxic_rate: float, tables: dict) -> dict:
+    """The ``weights`` of the vocabulary and, last, of any other word, and the ``names`` of the telling terms.
+
+    A stem looks telling as soon as one of its words is. So lifts are measured again on the words left to each term.
     """
-    if not 0 < toxic_rate < 1:
-        return pa.array([], pa.string())
-    tallies = examples.select("text", "label").mapInArrow(_tally_terms, "term string, toxic int, harmless int")
-    narrowest_first = (F.col("term").endswith("*"), F.length("term").desc())
-    candidates = _most_telling(tallies, toxic_rate, max_terms, *narrowest_first)
-    counts = _term_counts(examples.sparkSession.sparkContext.broadcast(candidates))
-    tallies = examples.select("label", counts.alias("counts")).selectExpr(
-        "explode(counts.term) AS term", "label AS toxic", "1 - label AS harmless"
-    )
-    return candidates.take(_most_telling(tallies, toxic_rate, max_terms).sort())
-
-
-def _most_telling(tallies: DataFrame, toxic_rate: float, max_terms: int, *tie_breaks: Column) -> pa.Array:
-    counts = aggregate(tallies.groupBy("term"), "sum(toxic) AS toxic", "sum(harmless) AS harmless")
-    surprise = " + ".join(
-        f"IF({kind} = 0, 0, {kind} * ln({kind} / (toxic + harmless) / {double(rate)}))"
-        for kind, rate in (("toxic", toxic_rate), ("harmless", 1 - toxic_rate))
-    )
-    telling = (
-        counts.where(f"toxic / (toxic + harmless) >= {double(toxic_rate + MIN_LIFT * (1 - toxic_rate))}")
-        .selectExpr("term", f"2 * ({surprise}) AS g")
-        .where(f"g >= {MIN_G_STATISTIC}")
-    )
-    return telling.orderBy(F.desc("g"), *tie_breaks, "term").limit(max_terms).toArrow()["term"].combine_chunks()
-
-
-def _term_counts(vocabulary: Broadcast) -> Column:
-    return sliced_column(partial(_count_terms, vocabulary=vocabulary), "array<struct<term: bigint, count: bigint>>")
-
-
-def _inverse_frequencies(counted: DataFrame, terms: int) -> np.ndarray:
-    """The smoothed IDF of each term. One more term, which every document is given, counts the documents."""
-    present = counted.selectExpr(f"explode(array_append(counts.term, {terms}L)) AS term")
-    documents = np.zeros(terms + 1)
-    for term, count in present.groupBy("term").count().collect():
-        documents[term] = count
-    return 1 + np.log((1 + documents[-1]) / (1 + documents[:-1]))
-
-
-def _platt_scaling(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    vocabulary, forms = tables["vocabulary"], tables["forms"]
+    tally = partial(_tally_terms, tables=texts.sparkSession.sparkContext.broadcast(tables))
+
+    def per_term(rows: DataFrame, value: str) -> np.ndarray:
+        tallies = _summed(rows.mapInArrow(tally, "term bigint, toxic bigint, harmless bigint"))
+        terms, values = tallies.selectExpr("term", f"double({value}) AS value").where("value > 0").toArrow().columns
+        return np.bincount(terms.to_numpy(), values.to_numpy(), len(vocabulary) + 1)
+
+    documents = per_term(texts.selectExpr("text", "0 AS label"), "harmless")
+    lifts = np.append(per_term(labelled.select("text", "label"), _lift(toxic_rate))[:-1], 0)
+    idf = 1 + np.log((1 + max(documents[-1], 1)) / (1 + np.append(documents[:-1], 1)))
+    named = zip(_look_up(_hashes(forms), vocabulary).tolist(), forms.to_pylist())
+    return {
+        "weights": idf * (1 + MOST_EMPHASIS * lifts**3),
+        "names": {term: name for term, name in named if lifts[term] >= TELLING_LIFT},
+    }
+
+
+def _platt_scaling(votes: np.ndarray, labels: np.ndarray, toxic_rate: float) -> tuple[float, float]:
     """The slope and intercept of a logistic fit, with the softened targets of Platt (1999), by Newton's method."""
     if not len(votes):
-        votes, labels = np.zeros(1), np.zeros(1)
-    toxic = labels.sum()
-    targets = np.where(labels, (toxic + 1) / (toxic + 2), 1 / (len(labels) - toxic + 2))
+        votes, labels = np.zeros(1), np.zeros(1, int)
+    harmless, toxic = true_sizes = len(labels) * np.array([1 - toxic_rate, toxic_rate])
+    shares = true_sizes[labels] / np.bincount(labels)[labels]
+    targets = np.where(labels, (toxic + 1) / (toxic + 2), 1 / (harmless + 2))
     inputs, ridge = np.column_stack([votes, np.ones(len(votes))]), 1e-6
     curve = np.zeros(2)
 
     def loss(candidate: np.ndarray) -> float:
         logits = inputs @ candidate
-        return (np.logaddexp(0, logits) - targets * logits).sum() + ridge * candidate @ candidate / 2
+        return shares @ (np.logaddexp(0, logits) - targets * logits) + ridge * candidate @ candidate / 2
 
     while True:
         scores = (1 + np.tanh(inputs @ curve / 2)) / 2
-        hessian = inputs.T * (scores * (1 - scores)) @ inputs + ridge * np.eye(2)
-        step = np.linalg.solve(hessian, inputs.T @ (targets - scores) - ridge * curve)
+        hessian = inputs.T * (shares * scores * (1 - scores)) @ inputs + ridge * np.eye(2)
+        step = np.linalg.solve(hessian, inputs.T @ (shares * (targets - scores)) - ridge * curve)
         while np.abs(step).max() > 1e-9 and loss(curve + step) >= loss(curve):
             step /= 2
         if np.abs(step).max() <= 1e-9:
@@ -209,83 +220,119 @@ def _words_and_forms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[pa.A
     return rows, numbers, [words, *stems]
 
 
-def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each slice of the examples, in how many toxic and harmless ones each word and stem occurs."""
+def _labelled_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
     for batch in batches:
         labels = batch["label"].to_numpy()
         for texts in slices(batch["text"], SLICE_BYTES):
-            rows, numbers, forms = _words_and_forms(texts)
-            rows, numbers, _ = count_pairs(rows, numbers)
-            encoded = pa.concat_arrays(forms).dictionary_encode()
-            terms = encoded.indices.fill_null(-1).to_numpy().reshape(len(forms), -1)[:, numbers]
-            rows, terms, _ = count_pairs(np.broadcast_to(rows, terms.shape)[terms >= 0], terms[terms >= 0])
-            toxic, harmless = (
-                np.bincount(terms[labels[rows] == value], minlength=len(encoded.dictionary)).astype(np.int32)
-                for value in (1, 0)
-            )
+            yield texts, labels[: len(texts)]
             labels = labels[len(texts) :]
-            yield pa.record_batch({"term": encoded.dictionary, "toxic": toxic, "harmless": harmless})
     release_memory()
 
 
-def _term_entries(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sparse ``(row, term, count)``, in which a word counts for the most telling of its forms."""
+def _tally_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each slice of the texts, in how many toxic and harmless ones each word and stem occurs."""
+    for texts, labels in _labelled_slices(batches):
+        rows, numbers, forms = _words_and_forms(texts)
+        rows, numbers, _ = count_pairs(rows, numbers)
+        encoded = pa.concat_arrays(forms).dictionary_encode()
+        terms = encoded.indices.fill_null(-1).to_numpy().reshape(len(forms), -1)[:, numbers]
+        rows, terms, _ = count_pairs(np.broadcast_to(rows, terms.shape)[terms >= 0], terms[terms >= 0])
+        toxic, harmless = (
+            np.bincount(terms[labels[rows] == value], minlength=len(encoded.dictionary)).astype(np.int32)
+            for value in (1, 0)
+        )
+        yield pa.record_batch({"term": encoded.dictionary, "toxic": toxic, "harmless": harmless})
+
+
+def _tally_terms(batches: Iterator[pa.RecordBatch], tables: Broadcast) -> Iterator[pa.RecordBatch]:
+    """The same for a whole task and the terms of the vocabulary. The number after the last term counts the texts."""
+    vocabulary = tables.value["vocabulary"]
+    tallies = np.zeros((2, len(vocabulary) + 1), np.int64)
+    for texts, labels in _labelled_slices(batches):
+        rows, numbers, _, hashes = _term_entries(texts, tables.value["forms"])
+        terms = _look_up(hashes, vocabulary)[numbers]
+        np.add.at(tallies.ravel(), labels[rows] * tallies.shape[1] + terms, (terms < len(vocabulary)).astype(np.int64))
+        tallies[:, -1] += np.bincount(labels, minlength=2)
+    found = np.flatnonzero(tallies.any(axis=0))
+    yield pa.record_batch({"term": found, "toxic": tallies[1, found], "harmless": tallies[0, found]})
+
+
+def _term_entries(texts: pa.Array, telling: pa.Array) -> tuple[np.ndarray, ...]:
+    """The sparse ``(row, number, count)`` of the texts' terms, and the sorted hashes that the numbers refer to."""
     rows, numbers, forms = _words_and_forms(texts)
-    places = pc.index_in(pa.concat_arrays(forms), vocabulary).fill_null(len(vocabulary)).to_numpy()
-    terms = places.reshape(len(forms), -1).min(axis=0)[numbers]
-    known = terms < len(vocabulary)
-    return count_pairs(rows[known], terms[known])
+    places = pc.index_in(pa.concat_arrays(forms), telling).fill_null(len(telling)).to_numpy()
+    surest = places.reshape(len(forms), -1).min(axis=0)
+    terms = pc.coalesce(telling.take(pa.array(surest, mask=surest == len(telling))), forms[0])
+    hashes, renumbered = np.unique(_hashes(terms), return_inverse=True)
+    return *count_pairs(rows, renumbered[numbers]), hashes
+
 
+def _hashes(terms: pa.Array) -> np.ndarray:
+    return np.fromiter(map(xxh64_intdigest, terms.cast(pa.binary()).to_numpy(False)), np.uint64).view(np.int64)
 
-def _count_terms(slices_of_texts: Iterator[pa.Array], vocabulary: Broadcast) -> Iterator[pa.Array]:
+
+def _look_up(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
+    """Each hash's place in the vocabulary, or the place after its end."""
+    places = vocabulary.searchsorted(hashes)
+    return np.where(vocabulary.searchsorted(hashes, "right") > places, places, len(vocabulary))
+
+
+def _count_terms(slices_of_texts: Iterator[pa.Array], tables: Broadcast) -> Iterator[pa.Array]:
     for texts in slices_of_texts:
-        rows, terms, counts = _term_entries(texts, vocabulary.value)
-        entries = pa.StructArray.from_arrays([terms, counts], ["term", "count"])
+        rows, numbers, counts, hashes = _term_entries(texts, tables.value["forms"])
+        entries = pa.StructArray.from_arrays([hashes[numbers], counts], ["term", "count"])
         yield pa.ListArray.from_arrays(rows.searchsorted(np.arange(len(texts) + 1)), entries)
 
 
 def _entries(counts: pa.ListArray) -> tuple[np.ndarray, ...]:
-    """The inverse of :func:`_count_terms`' packing."""
+    """The ``(row, hash, count)`` that :func:`_count_terms` has packed."""
     return tuple(column.to_numpy() for column in (pc.list_parent_indices(counts), *counts.flatten().flatten()))
 
 
-def _unit_weights(rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    weights = (1 + np.log(counts)) * idf[terms]
-    return weights / np.sqrt(np.bincount(rows, weights * weights))[rows]
+def _unit_vectors(rows: np.ndarray, hashes: np.ndarray, counts: np.ndarray, tables: dict) -> tuple[np.ndarray, ...]:
+    return _normalized(rows, _look_up(hashes, tables["vocabulary"]), counts, tables)
 
 
-def _neighbors(entries: tuple[np.ndarray, ...], size: int, tables: dict, k: int) -> Iterator[tuple[np.ndarray, ...]]:
+def _normalized(rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, tables: dict) -> tuple[np.ndarray, ...]:
+    """The sparse ``(row, term, weight)`` of vectors of length 1."""
+    weights = (1 + np.log(counts)) * tables["weights"][terms]
+    return rows, terms, weights / np.sqrt(np.bincount(rows, weights * weights))[rows]
+
+
+def _neighbors(vectors: tuple[np.ndarray, ...], size: int, tables: dict, k: int) -> Iterator[tuple[np.ndarray, ...]]:
     """For each of ``size`` sparse rows: its terms, its nearest examples and their cosines."""
     index = BlockMaxIndex(*tables["index"])
-    rows, terms, _ = entries
+    rows, terms, weights = vectors
     cuts = rows.searchsorted(np.arange(1, size))
-    for own, weights in zip(np.split(terms, cuts), np.split(_unit_weights(*entries, tables["idf"]), cuts)):
-        yield (own, *index.nearest(own, weights, k)) if len(own) else (own, own, weights)
+    for own, own_weights in zip(np.split(terms, cuts), np.split(weights, cuts)):
+        yield own, *index.nearest(own, own_weights, k)
 
 
 def _vote(labels: np.ndarray, cosines: np.ndarray) -> float:
     weights = cosines * cosines
-    return weights @ labels / (weights.sum() + _PRIOR_WEIGHT)
+    return weights @ labels / (weights.sum() + PRIOR_WEIGHT)
 
 
 def _judge_texts(slices_of_texts: Iterator[pa.Array], tables: Broadcast, k: int) -> Iterator[pa.Array]:
-    vocabulary, ids, labels = (tables.value[name] for name in ("vocabulary", "doc_id", "label"))
-    names = vocabulary.to_numpy(zero_copy_only=False)
+    names, ids, labels = (tables.value[name] for name in ("names", "doc_id", "label"))
+    is_telling = np.isin(np.arange(len(tables.value["weights"])), list(names))
     lists = {"terms": pa.string(), "ids": pa.int64(), "labels": pa.int32(), "cosines": pa.float64()}
     verdict = pa.struct([("vote", pa.float64()), *((name, pa.list_(kind)) for name, kind in lists.items())])
     for texts in slices_of_texts:
-        found = _neighbors(_term_entries(texts, vocabulary), len(texts), tables.value, k)
-        yield pa.array(
-            [(_vote(labels[near], cosine), names[own], ids[near], labels[near], cosine) for own, near, cosine in found],
-            verdict,
-        )
+        rows, numbers, counts, hashes = _term_entries(texts, tables.value["forms"])
+        vectors = _normalized(rows, _look_up(hashes, tables.value["vocabulary"])[numbers], counts, tables.value)
+        verdicts = [
+            (_vote(labels[near], cosines), list(map(names.get, own[is_telling[own]])), ids[near], labels[near], cosines)
+            for own, near, cosines in _neighbors(vectors, len(texts), tables.value, k)
+        ]
+        yield pa.array(verdicts, verdict)
 
 
 def _vote_on_examples(batches: Iterator[pa.RecordBatch], tables: Broadcast, k: int) -> Iterator[pa.RecordBatch]:
     """The vote that each example gets when it is left out of the index."""
     labels, lots = tables.value["label"], tables.value["lot"]
     for batch in batches:
-        found = _neighbors(_entries(batch["counts"]), len(batch), tables.value, k + 1)
+        found = _neighbors(_unit_vectors(*_entries(batch["counts"]), tables.value), len(batch), tables.value, k + 1)
         votes = []
         for lot, (_, near, cosines) in zip(batch["lot"].to_pylist(), found):
             others = np.flatnonzero(lots[near] != lot)[:k]
