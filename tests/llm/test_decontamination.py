@@ -59,7 +59,7 @@ def test_odd_rows(spark, each_join):
     item = prose(5, 20)
     items = items_frame(spark, [(9, item), (3, item.upper()), (None, "two WORDS"), (4, None), (5, ""), (6, "?!")])
     leaks = [(None, item), (0, f"so {item}"), (50, item), (50, item), *((100 + n, item) for n in range(200))]
-    clean = [(None, "harmless"), (60, "just two words"), *((n, text) for n, text in enumerate(ODD_TEXTS) if n != 5)]
+    clean = [(None, "harmless"), (60, "two other words"), *((n, text) for n, text in enumerate(ODD_TEXTS) if n != 5)]
     ids, texts = zip(*leaks, (5, "Two words"), *clean)
     docs = with_clashes(docs_frame(spark, texts, ids), "item", "start")
     assert bag(find_contamination(docs, items), "doc_id", "item_id", "item_copies") == Counter(
@@ -73,3 +73,11 @@ def test_odd_rows(spark, each_join):
 def test_an_empty_benchmark_keeps_everything(spark):
     docs = docs_frame(spark, ["a b c d e f", None])
     assert bag(decontaminate(docs, items_frame(spark, []))) == bag(docs)
+
+
+def test_items_of_under_five_words_are_found_inside_long_documents(spark):
+    items = ["Zebra?", "white whale", "call me Ishmael", "Who wrote Moby Dick", "it was a dark and stormy night"]
+    texts = [f"{prose(number, 3000)} {item.lower()} {prose(9, 50)}" for number, item in enumerate(items)]
+    texts += ["zebra", "zebras, a white big whale, call me; who wrote Dick Moby", "call me"]
+    found = find_contamination(docs_frame(spark, texts), items_frame(spark, enumerate(items)))
+    assert bag(found, "doc_id", "item_id", "containment") == Counter([*((n, n, 1.0) for n in range(5)), (5, 0, 1.0)])

@@ -8,22 +8,29 @@ are partitioned by size, and each partition's bounds set its parameters:
   minimum hash than that, so one of them is in every matching document and no match is missed.
 - A document's sketch holds its hashes up to the highest in any signature, and so grows with the document.
 - A document with fewer than ``threshold * lower size`` shingles is no candidate for that partition.
+- Items shorter than a shingle have a partition for each length in use, at which documents are shingled too.
 
 The candidates are then verified on the shingles themselves. All of it runs as built-in Spark functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tilewise.llm.batches import TEXT
 from tilewise.llm.rows import ROW_KEY, without_rows
 from tilewise.operators.balanced_join import attach, balanced_join
-from tilewise.runtime import aggregate, checkpoint_measured, spread
+from tilewise.runtime import aggregate, checkpoint, checkpoint_measured, fits_broadcast, spread
 
 # Words are runs of letters and digits in lower case, so a leak that changed case, spacing or punctuation is found.
 _WORDS = rf"regexp_extract_all(lower({TEXT}), r'[\p{{L}}\p{{M}}\p{{N}}]++', 0)"
 
+# The filter that stands in for signatures too large to broadcast has 32 bits for each hash, up to this size.
+_MAX_FILTER_BYTES = 16 << 20
+
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, threshold: float = 0.8
@@ -32,8 +39,8 @@ def find_contamination(
 
     The columns are ``doc_id``, ``item_id``, ``item_copies``, ``item_shingles``, ``shared_shingles`` and
     ``containment``; other input columns are ignored. Items with the same words are one item under their smallest
-    id. A text with fewer words than a shingle is a single shingle, so such an item matches only a document of just
-    those words. Null and wordless texts match nothing. Rows that repeat both id and text are listed once, and null
+    id. An item with fewer words than a shingle is a single shingle, and is found wherever those words stand in a
+    row. Null and wordless texts match nothing. Rows that repeat both id and text are listed once, and null
     ids are carried along. Texts of any length are searched whole, and if either table is empty nothing is found.
     """
     return _matches(docs, benchmark, shingle_words, threshold).selectExpr(
@@ -56,8 +63,6 @@ def _matches(docs: DataFrame, benchmark: DataFrame, shingle_words: int, threshol
         raise ValueError("a shingle needs at least one word, and the threshold must be above 0 and at most 1")
     # A decimal, so that 4 of 5 shingles reach a threshold of 0.8 exactly.
     share = f"{threshold:.12f}BD"
-    window = ", ".join(f"get(words, start + {offset})" for offset in range(shingle_words))
-    shingle, shingle_hash = f"concat_ws(' ', {window}) AS shingle", f"xxhash64({window}) AS hash"
 
     items = aggregate(
         benchmark.selectExpr("item_id", f"{_WORDS} AS words").groupBy("words"),
@@ -65,31 +70,37 @@ def _matches(docs: DataFrame, benchmark: DataFrame, shingle_words: int, threshol
         "min(item_id) AS item_id",
         "count(*) AS item_copies",
     )
+    sized = items.where("size(words) > 0").selectExpr("*", f"least(size(words), {shingle_words}) AS width")
     item_shingles, shingled = checkpoint_measured(
-        _each_shingle(items, shingle_words)
-        .selectExpr("item", "item_id", "item_copies", shingle, shingle_hash)
+        _each_shingle(sized, range(1, shingle_words + 1))
+        .select("item", "item_id", "item_copies", "width", "shingle", "hash")
         .distinct()
         .selectExpr("*", "count(*) OVER (PARTITION BY item) AS item_shingles"),
         text_bytes="coalesce(sum(24 + octet_length(shingle)), 0)",
+        widths="collect_set(width)",
     )
     signatures, signed = checkpoint_measured(_signatures(item_shingles, share), ceiling="coalesce(max(hash), 0)")
+    widths = shingled.widths or [shingle_words]
+
+    def shingles_of(texts: DataFrame) -> DataFrame:
+        words = texts.selectExpr("row_key", f"{_WORDS} AS words")
+        return _each_shingle(words.selectExpr("*", f"explode(array({', '.join(map(str, widths))})) AS width"), widths)
 
     texts = spread(docs.select("doc_id", "text")).selectExpr(f"{ROW_KEY} AS row_key", "text")
     sketches = (
-        _each_shingle(texts.selectExpr("row_key", f"{_WORDS} AS words"), shingle_words)
-        .selectExpr("row_key", f"greatest(size(words) - {shingle_words - 1}, 1) AS doc_shingles", shingle_hash)
+        shingles_of(texts)
+        .selectExpr("row_key", "size(words) - width + 1 AS doc_shingles", "hash")
         .where(f"hash <= {signed.ceiling}L")
     )
+    if not fits_broadcast(docs.sparkSession, signed.bytes):
+        sketches = _bloom_filtered(sketches, signatures, signed.rows)
     collisions = balanced_join(sketches, signatures, ["hash"], signed.bytes, "doc_shingles >= fewest_shingles")
     candidates, _ = checkpoint_measured(collisions.select("row_key", "item").distinct())
 
     # Only the candidate documents are shingled again, and only shingles that some item has are shuffled.
     suspects, suspected = checkpoint_measured(candidates.select("row_key").distinct())
-    suspect_words = balanced_join(texts, suspects, ["row_key"], suspected.bytes).selectExpr(
-        "row_key", f"{_WORDS} AS words"
-    )
     present = balanced_join(
-        _each_shingle(suspect_words, shingle_words).selectExpr("row_key", shingle),
+        shingles_of(balanced_join(texts, suspects, ["row_key"], suspected.bytes)).select("row_key", "shingle"),
         item_shingles.select("shingle").distinct(),
         ["shingle"],
         shingled.text_bytes,
@@ -122,7 +133,21 @@ def _signatures(item_shingles: DataFrame, share: str) -> DataFrame:
     )
 
 
-def _each_shingle(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """A row for the ``start`` of each shingle in ``words``. Generated code loops over them and copies no array."""
-    starts = f"IF(size(words) = 0, array(), sequence(0, greatest(size(words) - {shingle_words}, 0)))"
-    return texts.selectExpr("*", f"explode({starts}) AS start")
+def _bloom_filtered(sketches: DataFrame, signatures: DataFrame, hashes: int) -> DataFrame:
+    """Drop most hashes that are in no signature, and none that are, before the sketches have to be shuffled."""
+    size = min(hashes // 2 + 1, _MAX_FILTER_BYTES // 8)
+    slot, bit = f"int(pmod(shiftright(hash, 6), {size}))", "shiftleft(1L, int(hash & 63))"
+    blank = signatures.sparkSession.range(size).selectExpr("int(id) AS slot", "0L AS bits")
+    slots = aggregate(blank.union(signatures.selectExpr(slot, bit)).groupBy("slot"), "bit_or(bits) AS bits")
+    bitmap = checkpoint(slots.selectExpr("sort_array(collect_list(struct(slot, bits))).bits")).scalar()
+    return sketches.where(F.get(bitmap, F.expr(slot)).bitwiseAND(F.expr(bit)) != 0)
+
+
+def _each_shingle(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """A row for each ``shingle`` of ``width`` words, with its ``hash``. Generated code loops and copies no array."""
+    window = ", ".join(
+        f"words[start + {offset}]" if offset < min(widths) else f"IF(width > {offset}, words[start + {offset}], NULL)"
+        for offset in range(max(widths))
+    )
+    starts = texts.selectExpr("*", "explode(IF(size(words) < width, array(), sequence(0, size(words) - width))) start")
+    return starts.selectExpr("*", f"concat_ws(' ', {window}) AS shingle", f"xxhash64({window}) AS hash")

@@ -40,13 +40,13 @@ WITH texts AS (
 ), tokens AS (
     SELECT * EXCLUDE (words), unnest(words) AS word, unnest(range(len(words))) AS start, len(words) AS length
     FROM (SELECT row_number() OVER () AS n, * FROM texts)
-), sets AS (
-    SELECT DISTINCT n, is_item, id, copies,
-        concat_ws(' ', word, lead(word, 1) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w, lead(word, 4) OVER w)
-            AS shingle
+), windows AS (
+    SELECT *, list(word) OVER (PARTITION BY n ORDER BY start ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS ahead
     FROM tokens
-    WINDOW w AS (PARTITION BY n ORDER BY start)
-    QUALIFY start <= greatest(length - 5, 0)
+), sets AS (
+    SELECT DISTINCT n, is_item, id, copies, array_to_string(ahead[:width], ' ') AS shingle
+    FROM windows, (SELECT DISTINCT least(length, 5) AS width FROM tokens WHERE is_item)
+    WHERE len(ahead) >= width AND (NOT is_item OR width = least(length, 5))
 ), shingles AS MATERIALIZED (
     SELECT *, count(*) OVER (PARTITION BY n) AS size FROM sets
 )
