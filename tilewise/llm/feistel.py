@@ -9,6 +9,10 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.sql import DataFrame
+
+from tilewise.runtime import small_frame
+
 ROUNDS = 10
 
 _SHA256_BLOCK_BYTES = 64
@@ -19,13 +23,20 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def permute(key: bytes, tweak: str, symbols: str, radices: str) -> str:
+def with_key(frame: DataFrame, key: bytes) -> DataFrame:
+    """Add the column ``key_pads``, which :func:`permute` needs. As data, it shows in no plan and no event log."""
+    block = (hashlib.sha256(key).digest() if len(key) > _SHA256_BLOCK_BYTES else key).ljust(_SHA256_BLOCK_BYTES, b"\0")
+    pads = [bytes(byte ^ pad for byte in block) for pad in (0x36, 0x5C)]
+    return frame.withColumn("key_pads", small_frame(frame.sparkSession, [(pads,)], "pads array<binary>").scalar())
+
+
+def permute(tweak: str, symbols: str, radices: str) -> str:
     """SQL for the image of the integer array ``symbols``, in which each is below its entry in ``radices``.
 
     Each value of the string ``tweak``, and each list of radices, selects an unrelated permutation.
     """
     other_half = "array_join(filter(state, (symbol, place) -> place % 2 != step % 2), ',')"
-    seed = _hmac(key, f"concat_ws(';', {tweak}, array_join(bases, ','), step, {other_half})")
+    seed = _hmac(f"concat_ws(';', {tweak}, array_join(bases, ','), step, {other_half})")
     noise = "bigint(conv(left(sha2(concat(seed, place), 256), 15), 16, 10))"
     added = f"IF(place % 2 = step % 2, int((symbol + {noise}) % bases[place]), symbol)"
     one_round = let("seed", seed, f"transform(state, (symbol, place) -> {added})")
@@ -33,8 +44,6 @@ def permute(key: bytes, tweak: str, symbols: str, radices: str) -> str:
     return let("bases", radices, rounds)
 
 
-def _hmac(key: bytes, message: str) -> str:
+def _hmac(message: str) -> str:
     """SQL for the hexadecimal HMAC-SHA-256 of a string (RFC 2104)."""
-    block = (hashlib.sha256(key).digest() if len(key) > _SHA256_BLOCK_BYTES else key).ljust(_SHA256_BLOCK_BYTES, b"\0")
-    inner, outer = (bytes(byte ^ pad for byte in block).hex() for pad in (0x36, 0x5C))
-    return f"sha2(concat(X'{outer}', unhex(sha2(concat(X'{inner}', binary({message})), 256))), 256)"
+    return f"sha2(concat(key_pads[1], unhex(sha2(concat(key_pads[0], binary({message})), 256))), 256)"

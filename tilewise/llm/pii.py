@@ -7,13 +7,15 @@ are punctuated, so records stay linked without a lookup table and without a shuf
 
 from __future__ import annotations
 
+import calendar
 import string
-from collections.abc import Callable
+import unicodedata
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tilewise.llm.feistel import let, permute
+from tilewise.llm.feistel import let, permute, with_key
 from tilewise.llm.rows import PACKED, unpack
 from tilewise.runtime import spread
 
@@ -21,9 +23,7 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _NORTH_AMERICAN = r"(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}"
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 _SHORT_MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
-# A last group of four digits after a spaced card number, so that either the first or the last four groups are the card.
-_FIFTH_GROUP = r"(?: \d{4}(?![\w@/-]|[ .]\d))?"
-_MAILBOX = r"[\p{L}\p{N}._%+-]"
+_MAILBOX = r"[\p{L}\p{M}\p{N}._%+-]"
 # What announces a secret: a setting's name, or the fixed start of a cloud access key or a code host's token.
 _SECRET_NAME = r"""(?i:password|passwd|secret|token|api[_-]?key)["\x27]? ?[=:] ?["\x27]?"""
 _SECRET_START = "(?:AKIA|ASIA|gh[opsu]_)"
@@ -43,74 +43,150 @@ _DATE_LAYOUTS = {
     "d MMM yyyy": rf"\d\d? {_SHORT_MONTH} \d{{4}}",
     "MMM d, yyyy": rf"{_SHORT_MONTH} \d\d?, \d{{4}}",
 }
-# The years 1900 to 2099 have 73,049 days, which is 4,297 times 17.
-_FIRST_DAY, _DAY_RADICES = "DATE'1900-01-01'", (4297, 17)
+# The days of the year as month * 100 + day, in classes that a pseudonym never leaves: those that read the same with
+# day and month swapped, those that then read as another day, those that then are no day, and the leap day.
+_DAY_CLASSES = [
+    [month * 101 for month in range(1, 13)],
+    [month * 100 + day for month in range(1, 13) for day in range(month + 1, 13)],
+    [month * 100 + day for month in range(1, 13) for day in range(13, calendar.monthrange(2001, month)[1] + 1)],
+    [229],
+]
+
+# The length of an IBAN, and the countries that have it.
+_IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 
-# A character is replaced by one of its own alphabet; characters in none of them stay.
-_MAILBOX_ALPHABETS = [
+# The fewest and the most digits that follow these calling codes. After other codes the length varies too much.
+_PHONE_LENGTHS = {
+    (8, 8): "45 47 65 852",
+    (8, 9): "32 36 971 972",
+    (9, 9): "27 31 33 34 40 41 48 61 351 380 420",
+    (9, 10): "20 39 81 82",
+    (10, 10): "7 30 44 52 90 91",
+    (10, 11): "55 86",
+}
+
+# A character is replaced by one of its own alphabet, or of its own range if its script has no capitals.
+_COMMON_ALPHABETS = [
     string.digits,
     string.ascii_lowercase,
     "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ",
     "αβγδεζηθικλμνξοπρστυφχψω",
     "абвгдежзийклмнопрстуфхцчшщъыьэюя",
 ]
+_CASED_SCRIPTS = ("LATIN", "GREEK", "CYRILLIC", "ARMENIAN")
 _SECRET_ALPHABETS = [string.digits, "abcdef", "ghijklmnopqrstuvwxyz"]
 
+# Pseudonyms must not change with Python's version, so letters are taken from an edition of Unicode that is frozen.
+_UNICODE = unicodedata.ucd_3_2_0
+
+_EMAIL = rf"(?<!{_MAILBOX}){_MAILBOX}++@(?:[\p{{L}}\p{{N}}-]++\.){{1,8}}\p{{L}}{{2,}}+"
+_UNSPACED_CARD = r"(?:\d{13,19}+|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}+)(?!\d)"
+_SSN = r"(?<!\d-)\d{3}-\d\d-\d{4}(?!-?\d)"
+_IP_ADDRESS = rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)"
+_DATE = rf"(?=[\dA-Z])(?:{'|'.join(dict.fromkeys(_DATE_LAYOUTS.values()))})(?!\d)"
+_DOMESTIC_PHONE = rf"(?:1[.-])?{_NORTH_AMERICAN}(?!\d)"
+# A value that is written in groups does not go on into the digits with which its neighbour starts.
+_NO_NEIGHBOUR = f"(?! (?:{_EMAIL}|{_UNSPACED_CARD}|{_SSN}|{_IP_ADDRESS}|{_DATE}|{_DOMESTIC_PHONE}))"
+
 
 class Kind(NamedTuple):
-    """How a kind of data looks, and SQL for the pseudonym of such a ``value`` under a key; null if it is invalid."""
+    """How a kind of data looks, and SQL for the pseudonym of such a ``value``; null if it is invalid."""
 
     pattern: str
-    pseudonym: Callable[[bytes], str]
+    pseudonym: str
 
 
 def pseudonymize(docs: DataFrame, key: bytes, kinds: tuple[str, ...] | None = None) -> DataFrame:
     """Replace the personal data in ``text``, and add ``pii``: each replacement's ``kind`` and ``pseudonym``.
 
-    ``kinds`` picks from ``KINDS``. Look-alikes that fail validation stay, as does everything else in the text. A
-    null text stays null, and like an empty one has an empty ``pii``; a long one is searched whole. Every row stays,
-    repeated or not, with its other columns, and an older ``pii`` is replaced.
-
-    The key is part of the query plan, so guard plans and event logs as you would the key.
+    ``kinds`` picks from ``KINDS``. Look-alikes that fail validation stay, as does everything else in the text, and
+    the rare value that is its own pseudonym is not listed. A null text stays null, and like an empty one has an empty
+    ``pii``; a long one is searched whole. Every row stays, repeated or not, with its other columns, and an older
+    ``pii`` is replaced. An empty table stays empty.
     """
     if not key:
         raise ValueError("pseudonyms need a key")
     chosen = {name: KINDS[name] for name in kinds or KINDS}
     pattern = "(?<![A-Za-z0-9])(?:" + "|".join(kind.pattern for kind in chosen.values()) + ")"
     cases = " ".join(
-        rf"WHEN value RLIKE r'\A(?:{kind.pattern})\z' THEN struct('{name}' AS kind, {kind.pseudonym(key)} AS pseudonym)"
+        rf"WHEN value RLIKE r'\A(?:{kind.pattern})\z' THEN struct('{name}' AS kind, {kind.pseudonym} AS pseudonym)"
         for name, kind in chosen.items()
     )
-    pieces = "zip_with(found, outcomes, (value, outcome) -> coalesce(outcome.pseudonym, value))"
-    rewritten = _weave(f"split(source, r'{pattern}', -1)", pieces)
+    judged_values = f"transform({_values_in('match')}, value -> struct(value, CASE {cases} END AS outcome))"
+    written = "array_join(transform(parts, part -> coalesce(part.outcome.pseudonym, part.value)), ' ')"
+    rewritten = _weave(f"split(source, r'{pattern}', -1)", f"transform(judged, parts -> {written})")
     judged = (
-        spread(docs)
-        .selectExpr(PACKED, "string(text) AS source")
+        with_key(spread(docs).selectExpr(PACKED, "string(text) AS source"), key)
         .selectExpr("*", f"regexp_extract_all(coalesce(source, ''), r'{pattern}', 0) AS found")
-        .selectExpr("*", f"transform(found, value -> CASE {cases} END) AS outcomes")
+        .selectExpr("*", f"transform(found, match -> {judged_values}) AS judged")
     )
     return unpack(
         judged,
         text=f"IF(size(found) = 0, source, {rewritten})",
-        pii="filter(outcomes, outcome -> outcome.pseudonym IS NOT NULL)",
+        pii="filter(flatten(judged), part -> part.outcome.pseudonym != part.value).outcome",
     )
 
 
-def _card(key: bytes) -> str:
+def _values_in(match: str) -> str:
+    """The values in a match, to be joined by spaces. Only a run of over four groups of four digits has several.
+
+    Any four groups of it may be a card, and from the left each valid one is taken. No card starts like a year.
+    """
+    four = _digits("array_join(slice(groups, first, 4), '')")
+    is_card = f"left(groups[first - 1], 2) NOT IN ('19', '20') AND {let('digits', four, _PASSES_LUHN)}"
+    take = "(cuts, first) -> IF(first < element_at(cuts, -1), cuts, concat(cuts, array(first, first + 4)))"
+    cuts = f"aggregate(filter(sequence(1, size(groups) - 3), first -> {is_card}), array(1), {take})"
+    between = "transform(cuts, (cut, i) -> slice(groups, cut, coalesce(get(cuts, i + 1) - cut, size(groups))))"
+    parts = f"transform(filter({between}, part -> size(part) > 0), part -> array_join(part, ' '))"
+    in_run = let("groups", f"split({match}, ' ')", let("cuts", cuts, parts))
+    return rf"IF({match} RLIKE r'\A(?:\d{{4}} ){{4}}', {in_run}, array({match}))"
+
+
+def _check_digit(body: str) -> str:
+    weighted = f"transform(reverse({body}), (d, i) -> IF(i % 2 = 1, d, 2 * d - IF(d > 4, 9, 0)))"
+    return f"pmod(-aggregate({weighted}, 0, (total, d) -> total + d), 10)"
+
+
+_PASSES_LUHN = f"element_at(digits, -1) = {_check_digit('slice(digits, 1, size(digits) - 1)')}"
+
+
+def _card() -> str:
     """Valid by the Luhn check. The first digit, which tells the network, stays, and the check digit is made anew."""
+    middle = _permute_digits("concat('card', digits[0])", "slice(digits, 2, size(digits) - 2)")
+    new = let("body", f"concat(array(digits[0]), {middle})", f"concat(body, array({_check_digit('body')}))")
+    valid = f"size(digits) < 20 AND {_PASSES_LUHN}"
+    return let("digits", _digits("value"), f"IF({valid}, {_with_digits('value', new)}, NULL)")
 
-    def check_digit(body: str) -> str:
-        weighted = f"transform(reverse({body}), (d, i) -> IF(i % 2 = 1, d, 2 * d - IF(d > 4, 9, 0)))"
-        return f"pmod(-aggregate({weighted}, 0, (total, d) -> total + d), 10)"
 
-    middle = _permute_digits(key, "concat('card', digits[0])", "slice(digits, 2, size(digits) - 2)")
-    new = let("body", f"concat(array(digits[0]), {middle})", f"concat(body, array({check_digit('body')}))")
-    valid = f"element_at(digits, -1) = {check_digit('slice(digits, 1, size(digits) - 1)')}"
-    readings = r"IF(value RLIKE r'^(?:\d{4} ){4}', array(left(value, 19), right(value, 19)), array(value))"
-    return _first_valid(readings, let("digits", _digits("value"), f"IF({valid}, {_with_digits('value', new)}, NULL)"))
+def _iban_pattern() -> str:
+    accounts = []
+    for length, countries in _IBAN_LENGTHS.items():
+        groups, rest = divmod(length - 4, 4)
+        spaced = f"(?: [A-Z0-9]{{4}}){{{groups}}}" + (f" [A-Z0-9]{{{rest}}}" if rest else "")
+        accounts.append(rf"(?:{countries.replace(' ', '|')})\d\d(?:[A-Z0-9]{{{length - 4}}}|{spaced})")
+    return rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join(accounts)})(?![A-Za-z0-9])"
 
 
-def _iban(key: bytes) -> str:
+def _iban() -> str:
     """Valid modulo 97. The country and other letters stay, and the check digits are made anew."""
 
     def remainder(text: str) -> str:
@@ -118,100 +194,103 @@ def _iban(key: bytes) -> str:
         return f"aggregate({numbers}, 0, (rest, n) -> (rest * IF(n > 9, 100, 10) + n) % 97)"
 
     country, account = "left(value, 2)", "substring(value, 5)"
-    new_account = _with_digits(account, _permute_digits(key, f"concat('iban', {country})", _digits(account)))
+    new_account = _with_digits(account, _permute_digits(f"concat('iban', {country})", _digits(account)))
     check = f"lpad(98 - {remainder(f"concat(account, {country}, '00')")}, 2, '0')"
     new = let("account", new_account, f"concat({country}, {check}, account)")
-    # The shortest IBAN has four groups, and any after those may be a word or an amount that follows it.
-    prefixes = "transform(sequence(size(groups), least(size(groups), 4), -1), n -> substring_index(value, ' ', n))"
-    valid = f"{remainder(f'concat({account}, left(value, 4))')} = 1"
-    return _first_valid(let("groups", "split(value, ' ')", prefixes), f"IF({valid}, {new}, NULL)")
+    return f"IF({remainder(f'concat({account}, left(value, 4))')} = 1, {new}, NULL)"
 
 
-def _ssn(key: bytes) -> str:
+def _ssn() -> str:
     """Valid if the area is 1 to 899 but not 666, and neither group nor serial is zero."""
     valid = "part[0] < 900 AND part[0] != 666 AND array_min(part) > 0"
     symbols = "array(part[0] - IF(part[0] > 666, 2, 1), part[1] - 1, part[2] - 1)"
     written = "format_string('%03d-%02d-%04d', new[0] + IF(new[0] > 664, 2, 1), new[1] + 1, new[2] + 1)"
-    new = let("new", permute(key, "'ssn'", symbols, "array(898, 99, 9999)"), written)
+    new = let("new", permute("'ssn'", symbols, "array(898, 99, 9999)"), written)
     return let("part", "CAST(split(value, '-') AS array<int>)", f"IF({valid}, {new}, NULL)")
 
 
-def _phone(key: bytes) -> str:
+def _phone_pattern() -> str:
+    digit = r"\)?[ .-]?\(?\d"
+    further = rf"(?!(?: \d{{4}}){{4}}(?! ?\d)){_NO_NEIGHBOUR}{digit}"
+    known = [
+        rf"(?:{codes.replace(' ', '|')})(?: ?\(0\))?(?:{digit}){{{fewest}}}\d{{0,{most - fewest}}}"
+        for (fewest, most), codes in _PHONE_LENGTHS.items()
+    ]
+    abroad = [rf"1[ .-]?{_NORTH_AMERICAN}", r"1 ?\d{10}", *known, rf"[2-9](?:{digit}){{7}}(?:{further}){{0,7}}"]
+    return rf"{_DOMESTIC_PHONE}|\+(?:{'|'.join(abroad)})(?!\d)"
+
+
+def _phone() -> str:
     """Valid with 8 to 15 digits. North America's 1 stays, and elsewhere the first three, which hold the country."""
     kept = r"IF(value RLIKE r'^\+[2-9]', 3, size(digits) - 10)"
     country = "slice(digits, 1, kept)"
     tweak = f"concat('phone', IF(kept = 0, '1', array_join({country}, '')))"
-    national = _permute_digits(key, tweak, "slice(digits, kept + 1, 15)")
+    national = _permute_digits(tweak, "slice(digits, kept + 1, 15)")
     new = let("kept", kept, _with_digits("value", f"concat({country}, {national})"))
     return let("digits", _digits("value"), f"IF(size(digits) >= 8 AND size(digits) <= 15, {new}, NULL)")
 
 
-def _ip_address(key: bytes) -> str:
+def _ip_address() -> str:
     """The pattern admits only octets up to 255. Each keeps its number of digits."""
     lowest = "IF(octet < 10, 0, IF(octet < 100, 10, 100))"
     radices = "transform(octets, octet -> IF(octet < 10, 10, IF(octet < 100, 90, 156)))"
-    moved = permute(key, "'ip_address'", f"transform(octets, octet -> octet - {lowest})", radices)
+    moved = permute("'ip_address'", f"transform(octets, octet -> octet - {lowest})", radices)
     new = f"array_join(zip_with(octets, {moved}, (octet, rise) -> {lowest} + rise), '.')"
     return let("octets", "CAST(split(value, '[.]') AS array<int>)", new)
 
 
-def _date(key: bytes) -> str:
-    """Valid if it is a day of the years 1900 to 2099, as its pseudonym is."""
-    high, low = _DAY_RADICES
+def _date() -> str:
+    """Valid if it is a day of the years 1900 to 2099, as its pseudonym is.
+
+    Swapping day and month swaps them in the pseudonym too. So it does not matter which way round 01/02/1988 is
+    meant: either reading stays linked to its other spellings, and no two days get the same text.
+    """
     readings = ", ".join(
         rf"struct('{layout}' AS layout, try_to_date(IF(value RLIKE r'\A{shape}\z', value, NULL), '{layout}') AS day)"
         for layout, shape in _DATE_LAYOUTS.items()
     )
-    moved = permute(key, "'date'", f"array(age DIV {low}, age % {low})", f"array({high}, {low})")
-    new = let("new", moved, f"date_format(date_add({_FIRST_DAY}, new[0] * {low} + new[1]), reading.layout)")
-    checked = let("age", f"datediff(reading.day, {_FIRST_DAY})", f"IF(age >= 0 AND age < {high * low}, {new}, NULL)")
+    year, month, day = (f"{part}(reading.day)" for part in ("year", "month", "day"))
+    classes = ", ".join(f"array({', '.join(map(str, days))})" for days in _DAY_CLASSES)
+    places = f"array(array_position(years, {year}) - 1, array_position(days, code) - 1)"
+    parts = ["days[new[1]] DIV 100", "days[new[1]] % 100"]
+    straight, swapped = (f"make_date(years[new[0]], int({m}), int({d}))" for m, d in (parts, parts[::-1]))
+    written = f"date_format(IF({day} < {month}, {swapped}, {straight}), reading.layout)"
+    new = let("new", permute("'date'", places, "array(size(years), size(days))"), written)
+    new = let("years", "IF(code = 229, sequence(1904, 2096, 4), sequence(1900, 2099))", new)
+    new = let("days", f"filter(array({classes}), days -> array_contains(days, code))[0]", new)
+    new = let("code", f"least({month}, {day}) * 100 + greatest({month}, {day})", new)
+    checked = f"IF({year} >= 1900 AND {year} <= 2099, {new}, NULL)"
     return let("reading", f"get(filter(array({readings}), attempt -> attempt.day IS NOT NULL), 0)", checked)
 
 
-def _email(key: bytes) -> str:
+def _email() -> str:
     """The mailbox is permuted, differently for each domain, and the domain stays."""
     domain = "substring_index(value, '@', -1)"
     tweak = f"concat('email', lower({domain}))"
-    mailbox = _permute_characters(key, tweak, "substring_index(value, '@', 1)", _MAILBOX_ALPHABETS)
+    alphabets = [*_COMMON_ALPHABETS, *map(_rarer_letters, _CASED_SCRIPTS)]
+    mailbox = _permute_characters(tweak, "substring_index(value, '@', 1)", alphabets, _caseless_ranges())
     return f"concat({mailbox}, '@', {domain})"
 
 
-def _secret(key: bytes) -> str:
-    """What announces the secret stays, and a hexadecimal secret remains hexadecimal."""
-    secret = _permute_characters(key, "'secret'", "substring(value, length(opening) + 1)", _SECRET_ALPHABETS)
-    opening = f"regexp_extract(value, r'^(?:{_SECRET_NAME}|{_SECRET_START})', 0)"
-    return let("opening", opening, f"concat(opening, {secret})")
-
+def _rarer_letters(script: str) -> str:
+    """The script's other small letters that have a capital of their own."""
+    named = (c for c in map(chr, range(0x2000)) if _UNICODE.name(c, "").startswith(f"{script} SMALL LETTER"))
+    paired = (c for c in named if len(c.upper()) == 1 and _UNICODE.category(c.upper()) == "Lu")
+    return "".join(c for c in paired if c.upper().lower() == c and c not in "".join(_COMMON_ALPHABETS))
 
-# Where several kinds match at the same place, the first one counts.
-KINDS = {
-    "email": Kind(rf"(?<!{_MAILBOX}){_MAILBOX}++@(?:[\p{{L}}\p{{N}}-]++\.){{1,8}}\p{{L}}{{2,}}+", _email),
-    "card": Kind(
-        rf"(?<!\d\.)(?:\d{{13,19}}+|\d{{4}}(?: \d{{4}}){{3}}{_FIFTH_GROUP}"
-        r"|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}+)(?!\d)",
-        _card,
-    ),
-    "ssn": Kind(r"(?<!\d-)\d{3}-\d\d-\d{4}(?!-?\d)", _ssn),
-    "ip_address": Kind(rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)", _ip_address),
-    "date": Kind(rf"(?=[\dA-Z])(?:{'|'.join(dict.fromkeys(_DATE_LAYOUTS.values()))})(?!\d)", _date),
-    "phone": Kind(
-        rf"(?:(?:\+1[ .-]?|1[.-])?{_NORTH_AMERICAN}|\+1 ?\d{{10}}|\+[2-9](?:\)?[ .-]?\(?\d){{7,14}})(?!\d)", _phone
-    ),
-    "iban": Kind(r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)(?![A-Za-z0-9])", _iban),
-    "secret": Kind(
-        rf"{_SECRET_NAME}(?=[A-Za-z/+_-]*+\d){_SECRET_CHARACTER}{{8,}}+|{_SECRET_START}[A-Za-z0-9]{{16,}}+", _secret
-    ),
-}
 
+def _caseless_ranges() -> list[range]:
+    """The unbroken runs of code points that are letters without case, such as Hebrew, Hangul or Han, or digits."""
+    runs = groupby(range(0x100, 0x30000), key=lambda code: _UNICODE.category(chr(code)))
+    letters = (list(codes) for category, codes in runs if category in ("Lo", "Nd"))
+    return [range(codes[0], codes[-1] + 1) for codes in letters if len(codes) > 1]
 
-def _first_valid(readings: str, pseudonym: str) -> str:
-    """``value`` with the first of these parts of it replaced that has a pseudonym; null if none has.
 
-    A pattern may take in a neighbouring word, which must not make a valid value pass for a look-alike.
-    """
-    attempts = f"transform({readings}, value -> struct(value AS plain, {pseudonym} AS masked))"
-    first = f"get(filter({attempts}, attempt -> attempt.masked IS NOT NULL), 0)"
-    return let("hit", first, "replace(value, hit.plain, hit.masked)")
+def _secret() -> str:
+    """What announces the secret stays, and a hexadecimal secret remains hexadecimal."""
+    secret = _permute_characters("'secret'", "substring(value, length(opening) + 1)", _SECRET_ALPHABETS, [])
+    opening = f"regexp_extract(value, r'^(?:{_SECRET_NAME}|{_SECRET_START})', 0)"
+    return let("opening", opening, f"concat(opening, {secret})")
 
 
 def _digits(text: str) -> str:
@@ -228,20 +307,42 @@ def _weave(gaps: str, pieces: str) -> str:
     return f"array_join(zip_with({gaps}, {pieces}, (gap, piece) -> concat(gap, coalesce(string(piece), ''))), '')"
 
 
-def _permute_digits(key: bytes, tweak: str, digits: str) -> str:
-    return let("plain", digits, permute(key, tweak, "plain", "array_repeat(10, size(plain))"))
+def _permute_digits(tweak: str, digits: str) -> str:
+    return let("plain", digits, permute(tweak, "plain", "array_repeat(10, size(plain))"))
+
 
+def _permute_characters(tweak: str, text: str, alphabets: list[str], ranges: list[range]) -> str:
+    """Each character moves within its alphabet or range, and keeps its case, which has no effect on where it moves.
 
-def _permute_characters(key: bytes, tweak: str, text: str, alphabets: list[str]) -> str:
-    """Each character moves within its alphabet and keeps its case, which has no effect on where it moves."""
+    Characters that are in none of them stay.
+    """
     cases = " ".join(f"WHEN contains('{alphabet}', lower(c)) THEN '{alphabet}'" for alphabet in alphabets)
-    slots = f"transform(split({text}, ''), c -> struct(c AS original, CASE {cases} ELSE lower(c) END AS alphabet))"
+    spans = f"from_json('{[[codes.start, len(codes)] for codes in ranges]}', 'array<array<int>>')"
+    own_span = f"get(filter({spans}, span -> ascii(c) >= span[0] AND ascii(c) < span[0] + span[1]), 0)"
+    span = f"coalesce(IF(ascii(c) > 255, {own_span}, NULL), array(ascii(c), 1))"
+    slots = f"transform(split({text}, ''), c -> struct(c AS original, CASE {cases} END AS alphabet, {span} AS span))"
+    symbol = "coalesce(instr(slot.alphabet, lower(slot.original)) - 1, ascii(slot.original) - slot.span[0])"
     moved = permute(
-        key,
         tweak,
-        "transform(slots, slot -> instr(slot.alphabet, lower(slot.original)) - 1)",
-        "transform(slots, slot -> length(slot.alphabet))",
+        f"transform(slots, slot -> {symbol})",
+        "transform(slots, slot -> coalesce(length(slot.alphabet), slot.span[1]))",
     )
     letter = "substring(slot.alphabet, number + 1, 1)"
     cased = f"IF(slot.original = lower(slot.original), {letter}, upper({letter}))"
-    return let("slots", slots, f"array_join(zip_with(slots, {moved}, (slot, number) -> {cased}), '')")
+    new = f"coalesce({cased}, decode(unhex(lpad(hex(slot.span[0] + number), 8, '0')), 'UTF-32'))"
+    return let("slots", slots, f"array_join(zip_with(slots, {moved}, (slot, number) -> {new}), '')")
+
+
+# Where several kinds match at the same place, the first one counts.
+KINDS = {
+    "email": Kind(_EMAIL, _email()),
+    "card": Kind(rf"(?<!\d\.)(?:{_UNSPACED_CARD}|\d{{4}}(?:{_NO_NEIGHBOUR} \d{{4}}(?!\d)){{3,}}+)", _card()),
+    "ssn": Kind(_SSN, _ssn()),
+    "ip_address": Kind(_IP_ADDRESS, _ip_address()),
+    "date": Kind(_DATE, _date()),
+    "phone": Kind(_phone_pattern(), _phone()),
+    "iban": Kind(_iban_pattern(), _iban()),
+    "secret": Kind(
+        rf"{_SECRET_NAME}(?=[A-Za-z/+_-]*+\d){_SECRET_CHARACTER}{{8,}}+|{_SECRET_START}[A-Za-z0-9]{{16,}}+", _secret()
+    ),
+}
