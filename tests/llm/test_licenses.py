@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import textwrap
 from collections import Counter
+from hashlib import sha256
 from pathlib import Path
 
 import pytest
@@ -12,13 +14,33 @@ from tests.llm.support import ODD_TEXTS, by_id, docs_frame, prose, table_rows, w
 from tests.support import bag
 from tilewise.llm import queries
 from tilewise.llm.license_texts import WORDINGS, known_texts
-from tilewise.llm.licenses import scan_licenses
+from tilewise.llm.licenses import EQUIVALENT_SPELLINGS, scan_licenses
 from tilewise.runtime import small_frame
 
 MIT, BSD, APACHE = (dict(WORDINGS)[name] for name in ("MIT", "BSD-2-Clause", "Apache-2.0"))
 SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 
 
+def plain_digest(text: str) -> str:
+    """The digest of a text without a copyright statement, word by word."""
+    words, kept = text.lower().replace("all rights reserved", "").split(), []
+    for before, word in zip(["", *words], words):
+        label = word.removeprefix("(")[:-1]
+        is_number = label.isascii() and label.isdigit() and len(label) < 3 and not before.endswith("version")
+        if not (word[-1] in ".)" and (is_number or (len(label) == 1 and "a" <= label <= "z"))):
+            for spelling, standard in EQUIVALENT_SPELLINGS.items():
+                word = word.replace(spelling, standard)
+            kept += filter(str.isalnum, word)
+    return sha256("".join(kept).encode()).hexdigest()
+
+
+def refilled(text: str) -> list[str]:
+    """The text on one line, and with its paragraphs filled to many widths."""
+    paragraphs = [" ".join(paragraph.split()) for paragraph in re.split(r"\n\s*\n", text)]
+    filled = ("\n\n".join(textwrap.fill(part, width) for part in paragraphs) for width in range(40, 121, 2))
+    return [" ".join(paragraphs), *filled]
+
+
 def test_changes_of_form_keep_the_licence(spark, each_join):
     variants = {
         f"The MIT License (MIT)\n\nCopyright (c) 2020 Ada Example\n{MIT}": "MIT",
@@ -60,6 +82,35 @@ def test_long_licences_are_known_by_digest(spark):
     assert by_id(scan_licenses(docs_frame(spark, texts)), "license") == dict(enumerate(names.values()))
 
 
+def test_wrapping_has_no_effect(spark):
+    texts = [f"Copyright (c) 2019-2020 The Regents of the University of Example\n{text}" for _, text in WORDINGS]
+    files = ["Apache-2.0", "CC0-1.0", "GFDL-1.3", "GPL-2", "GPL-3", "LGPL-2.1", "LGPL-3", "MPL-2.0"]
+    texts += [(SYSTEM_LICENSES / file).read_text() for file in files if SYSTEM_LICENSES.is_dir()]
+    ids, variants = zip(*((number, variant) for number, text in enumerate(texts) for variant in refilled(text)))
+    found = bag(scan_licenses(docs_frame(spark, variants, ids)), "doc_id", "license")
+    assert len(found) == len(texts) and all(name for _, name in found)
+
+
+def test_only_the_copyright_statement_itself_is_dropped(spark):
+    holders = ["Acme Inc.", "jdoe", "Bo J. Sample <bo@x.test>", "Acme Co., Ltd.", "Ada van Example and contributors"]
+    cases = {
+        **{f"Copyright (c) 2018, 2020 {holder} {' '.join(MIT.split())}": ("MIT", False) for holder in holders},
+        f"Copyright 2020 Ada Example\n{dict(WORDINGS)['MPL-2.0'].strip()}": ("MPL-2.0", False),
+        f"Copyright (c) 2020 Acme Inc. All rights reserved.\n{MIT}": ("MIT", True),
+        f"Copyright 2020 Acme. Commercial use is forbidden.\n{MIT}": (None, False),
+        f"Copyright 2020 Acme\nNOT FOR RESALE\n{MIT}": (None, False),
+        f"Copyright 2020 Acme, resale is forbidden\n{MIT}": (None, False),
+    }
+    found = scan_licenses(docs_frame(spark, cases)).orderBy("doc_id").select("license", "rights_reserved")
+    assert found.collect() == list(cases.values())
+
+
+def test_digests_of_a_whole_table_equal_a_plain_canonical_form(spark, medium_tables):
+    texts = [*(row[1] for row in table_rows(medium_tables, "documents")), *(text for _, text in known_texts())]
+    signed = (f"Copyright © {1990 + number % 30} Example Ltd.\n{text}" for number, text in enumerate(texts))
+    assert by_id(scan_licenses(docs_frame(spark, signed)), "digest") == dict(enumerate(map(plain_digest, texts)))
+
+
 def test_lines_and_paragraphs_of_a_long_text(spark):
     header = textwrap.indent(dict(WORDINGS)["MPL-2.0"], "// ", lambda line: True)
     footer = "LICENCED UNDER CC BY-NC 4.0\nlicensed under cc-by-nc-4.0.\nAll Rights Reserved"

@@ -99,16 +99,16 @@ WORDINGS = [
 # What ``licenses.license_digests`` makes of the published texts of long licences. Apache's comes with its appendix,
 # without it, and also without its closing line. They must be made anew whenever the canonical form changes.
 LONG_TEXT_DIGESTS = [
-    ("1f7c1bbc8cc242095f5ff275f8921a68925c44ab017f2f68a7202c1d15e2ce6f", "Apache-2.0"),
-    ("769fd3446166f4214d16541b0c073dafd09325bde31aa07eb098f07137a968f9", "Apache-2.0"),
-    ("5397b49b19f41c8ee3a6fa50417524a75a6ad764f4c7ed68c38a4f268d404243", "Apache-2.0"),
-    ("973bb80686b735ffe177564f3e8ce44b632bce6fff03cb11881d1b9b7b1a01e4", "CC0-1.0"),
-    ("c005024b016ec058d450625d56b79515f9d5deb8b6f111d2af22c66e6efe29a6", "GFDL-1.3-only"),
-    ("811de6522bb0020213c8889a3db1ea0cfd3a6d9a1bd4ca3d4af3c98d68a37c6c", "GPL-2.0-only"),
-    ("f88ce1818c2a37c195dd4e913a93ba3e81d40635f619ace58dfa4fcd93c445b0", "GPL-3.0-only"),
-    ("17fcefd23887ebc8de971fcfe206c8da90a089f5f475ae0af919d52db09ca9cf", "LGPL-2.1-only"),
-    ("76f3cf2e63247a94ae5f0d834c8530393d563b724a904ceb6d284f9d91c1e0cf", "LGPL-3.0-only"),
-    ("9e4271975a766a297f821223349511ab32a1e9a133bbeeac8da29e66c6ffa355", "MPL-2.0"),
+    ("3b402d6b3be7a326d51b492e27d6229ae601a77d62c88c4d71f0ade811b778f2", "Apache-2.0"),
+    ("50852cad34abc1b3181f299c08091abcb05dbc0b7911f1b4305e2ce4c7671eb5", "Apache-2.0"),
+    ("147d31f3af37f2cc3c56260804312320eb0b846a40145cad57ecca0067ae63f2", "Apache-2.0"),
+    ("813fb8b606aab3825052093db12eb912b3937abf8a9f38d5cbca2d97b9de59eb", "CC0-1.0"),
+    ("5ca99303a09005147854f83f3eb9b0eba212f722205ee4db41527603998a4ab4", "GFDL-1.3-only"),
+    ("2f1d138633450cfddca12949ef80a06e44d031e8f34d8124dc59eda4e13c990c", "GPL-2.0-only"),
+    ("8de095156271fdcc744e034a3de9a2a909752e9b7f00c58ae41bcc1c2f1823b1", "GPL-3.0-only"),
+    ("5bf5df67b257cc8d34028193f36062089f3215322c5fbf15976ede658e0085f3", "LGPL-2.1-only"),
+    ("eebd0e04a933f54c4a1e2b7af5991248a505ef0408815a1e80b573a2c32a3c4c", "LGPL-3.0-only"),
+    ("f51616a843d72ed8ad37f250c221ccc339072a1005a4070b9c845250ac8979eb", "MPL-2.0"),
 ]
 
 # What titles and notices call each licence, besides its identifier.

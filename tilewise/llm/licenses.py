@@ -1,7 +1,8 @@
 """Licence scans by canonical digest: texts that differ only in form get the same SHA-256, which a join looks up.
 
 The canonical form follows the SPDX matching guidelines. A text must match as a whole, so a licence with an added
-or missing clause is not mistaken for the original, and neither is a sentence that merely mentions it.
+or missing clause is not mistaken for the original, and neither is a sentence that merely mentions it. How its
+lines are wrapped has no effect.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from tilewise.llm.rows import ROW_KEY
 from tilewise.operators.balanced_join import attach
 from tilewise.runtime import aggregate, small_frame, spread
 
-# Parts of words that count as equal, and the spelling that stands for both. They apply in this order, to text
-# without spaces. That they also fold some unrelated words does no harm, as both sides of the join are folded alike.
+# Parts of words that count as equal, and the spelling that stands for both. They apply in this order, within
+# each word. That they also fold some unrelated words does no harm, as both sides of the join are folded alike.
 EQUIVALENT_SPELLINGS = {
     "&": "and",
     "https": "http",
@@ -35,14 +36,36 @@ EQUIVALENT_SPELLINGS = {
     "z": "s",
 }
 
-_MARKUP = r"[^\p{L}\p{N}©(\n]*+"
-# "Copyright" needs a sign, a year, a placeholder or a name after it; a wrapped clause may start with the word too.
-_COPYRIGHT_LINE = (
-    r"(?:(?i:copyright):? *+(?:\([cC]\)|[©\d<\[{])|©|\([cC]\) *+\d{4}"
-    r"|Copyright (?!(?i:holder|owner|notice|licen|law))\p{Lu}).*+"
+# Spaces, or one line break with the marks that start a line of comment.
+_WRAP = r"[ \t]*+(?:\n[ \t#*/;%>-]*+)?+"
+_GAP = rf"(?:\.?,)?+(?=\s){_WRAP}"
+
+# A copyright statement ends with its holder's name, wherever its line ends. A name is made of capitalised words and
+# the first list of words here, and may end in one of the second. Those of the third start the sentence after it.
+_CONNECTORS = "of|the|and|&|by|for|de|van|von"
+_NAME_ENDINGS = "authors|contributors|developers|others|et al"
+_SENTENCE_STARTS = "all|distributed|do|everyone|licen[cs]ed?|no|not|only|permission|released|spdx|these|this|use"
+
+_SIGN = r"(?:\([cC]\)|©)"
+_YEARS = rf"\d{{4}}(?:{_WRAP}[-–]{_WRAP}(?:\d{{2,4}}|present))?+"
+_PLACEHOLDER = r"[<\[{](?=[^>\]}]{0,60}(?i:year|yyyy|name|owner|holder|author|@|//))[^>\]}]{1,90}+[>\]}]"
+_NO_SENTENCE = rf"(?!(?i:{_SENTENCE_STARTS})\b)"
+_JOINED = rf"{_GAP}(?:(?:{_CONNECTORS}){_GAP})*+"
+_NAME = (
+    rf"{_JOINED}(?:{_PLACEHOLDER}|{_YEARS}|(?:{_NAME_ENDINGS})\b|\p{{Lu}}\."
+    rf"|{_NO_SENTENCE}\p{{Lu}}(?:\.?[\p{{L}}\p{{M}}\d\x27’&-])*+(?!{_JOINED}(?!{_NAME_ENDINGS}|all\b)\p{{Ll}}))"
 )
-_LIST_MARKER = r"\(?(?:\d{1,2}|[a-z])[.)] "
-_RIGHTS_RESERVED = "allrightsreserved"
+_DATED = (
+    rf"(?:(?i:copyright):?|(?=©|\([cC]\){_WRAP}\d{{4}}))(?:,?{_WRAP}(?:{_SIGN}|{_YEARS}|{_PLACEHOLDER}))++"
+    rf"(?:(?<=[\d©]){_JOINED}{_NO_SENTENCE}\p{{L}}(?:\.?[\p{{L}}\p{{M}}\d\x27’&-])++)?+"
+)
+# "Copyright" needs a sign, a year, a placeholder or a name after it; a clause may use the word too.
+_UNDATED = rf"Copyright(?={_GAP}(?!(?i:holder|owner|notice|licen|law))\p{{Lu}})"
+_COPYRIGHT_STATEMENT = rf"(?=[cC©(])(?<!\p{{L}})(?:{_DATED}|{_UNDATED})(?:{_NAME})*+"
+
+# Wrapping can bring any "7." to the start of a line, so it counts as a list marker everywhere but in a version.
+_VERSION_OR_LIST_MARKER = r"(version[^\p{L}\p{N}]++\d)|(?<!\S)\(?(?:\d{1,2}|[a-z])[.)](?!\S)"
+_RIGHTS_RESERVED = r"all[^\p{L}\p{N}]++rights[^\p{L}\p{N}]++reserved"
 
 
 def known_digests(spark: SparkSession) -> DataFrame:
@@ -91,14 +114,10 @@ def scan_licenses(docs: DataFrame, licenses: DataFrame | None = None) -> DataFra
 def _canonical_lines(texts: DataFrame, key: str) -> DataFrame:
     """The key, ``rights_reserved`` and ``lines``: the canonical text, in which only the line breaks still count."""
     unix = rf"replace({TEXT}, '\r\n', '\n')"
-    bare = f"regexp_replace({unix}, r'(?md)^{_MARKUP}(?:{_COPYRIGHT_LINE}|{_LIST_MARKER})', '')"
-    letters = rf"regexp_replace(replace(lower({bare}), ' '), r'[^\p{{L}}\p{{N}}&\n]++', '')"
-    squeezed = texts.selectExpr(key, f"{letters} AS letters")
+    bare = f"lower(regexp_replace({unix}, r'{_COPYRIGHT_STATEMENT}', ''))"
+    unmarked = f"regexp_replace({bare}, r'{_VERSION_OR_LIST_MARKER}|{_RIGHTS_RESERVED}', '$1')"
     respelled = reduce(
-        lambda text, pair: f"replace({text}, '{pair[0]}', '{pair[1]}')",
-        EQUIVALENT_SPELLINGS.items(),
-        f"replace(letters, '{_RIGHTS_RESERVED}')",
-    )
-    return squeezed.selectExpr(
-        squeezed.columns[0], f"contains(letters, '{_RIGHTS_RESERVED}') AS rights_reserved", f"{respelled} AS lines"
+        lambda text, pair: f"replace({text}, '{pair[0]}', '{pair[1]}')", EQUIVALENT_SPELLINGS.items(), unmarked
     )
+    lines = rf"regexp_replace(replace({respelled}, ' '), r'[^\p{{L}}\p{{N}}\n]++', '')"
+    return texts.selectExpr(key, f"{TEXT} RLIKE r'(?i){_RIGHTS_RESERVED}' AS rights_reserved", f"{lines} AS lines")
