@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import with_clashes
-from tests.support import bag
+from tests.support import bag, shuffled_rows
 from tilewise.llm import search
 from tilewise.llm.search import BlockIndex, quantize, top_k_search
 from tilewise.runtime import small_frame
@@ -84,3 +84,19 @@ def test_vectors_without_components_tie_at_zero(spark):
     rows = [(id_, []) for id_ in range(40)]
     frame = small_frame(spark, rows, SCHEMA)
     assert bag(top_k_search(frame, frame, k=3, block_size=2)) == plain_top(rows, rows, 3)
+
+
+def test_the_shuffle_grows_in_proportion_on_clustered_vectors(spark, monkeypatch):
+    monkeypatch.setattr(search, "SHARD_BYTES", 40_000)
+    monkeypatch.setattr(search, "BATCH_BYTES", 20_000)
+    draw, shuffled = np.random.default_rng(0), []
+    for topics in (20, 80):
+        centers = np.repeat(draw.choice([-60, 60], (topics, 32)), 100, axis=0)
+        vectors = draw.permutation(centers + draw.integers(-3, 4, centers.shape))
+        frame = small_frame(spark, list(enumerate(vectors.tolist())), SCHEMA)
+        found = top_k_search(frame.where("vec_id % 10 = 0"), frame, k=3, skip_own_id=False)
+        expected = np.argsort(-vectors[::10] @ vectors.T, axis=1, kind="stable")[:, :3]
+        assert [row.vec_id for row in sorted(found.collect())] == expected.ravel().tolist()
+        shuffled.append(shuffled_rows(found) / len(vectors))
+    # The first step moves each row once. Sending every query to every shard would add 3 and 12 rows per vector.
+    assert max(shuffled) < 1.5

@@ -4,18 +4,34 @@ Candidates are numbered so that similar ones are neighbours, and each range of a
 dimension is a term, whose highest and lowest value in a block bound what it can add to any score there. A query
 visits blocks in descending order of its summed bounds, scores each through the block's forward index, and stops
 when the next bound is below its k-th score.
+
+The same rule applies to whole shards. A query first searches its most promising one, and then travels only to those
+whose bound reaches the k-th score found there.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData, Row
 
-from tilewise.runtime import checkpoint_measured, send_with_tasks, shuffle_partitions
+from tilewise.llm.batches import sliced_column
+from tilewise.llm.shards import Directory, as_matrix, shard_by_similarity, tour
+from tilewise.operators.balanced_join import balanced_join
+from tilewise.runtime import (
+    aggregate,
+    checkpoint,
+    checkpoint_measured,
+    parallel_tasks,
+    send_with_tasks,
+    small_frame,
+)
 
 # A task holds one shard of the candidates and one batch of the queries, of about these sizes.
 SHARD_BYTES = 16 << 20
@@ -31,6 +47,7 @@ _GROUPED_AT_ONCE = 4096
 _HIGHEST = np.iinfo(np.int64).max
 _NO_SCORE = np.iinfo(np.int64).min
 _HITS = pa.schema((name, pa.int64()) for name in ("query_row", "query_id", "vec_id", "score"))
+_QUERY = ("vec_id", "vector", "position")
 
 send_with_tasks(__name__)
 
@@ -54,36 +71,77 @@ def top_k_search(
     separate queries. A shorter vector counts as padded with zeros, and a score saturates at ±(2⁶³ - 1). If either
     table is empty, so is the result.
 
-    Neither side is broadcast: each batch of queries meets each shard of candidates in a task of bounded size.
+    Neither side is broadcast: a shard of candidates meets each batch of its queries in a task of bounded size.
     """
     if k < 1 or block_size < 1:
         raise ValueError("k and the block size must be positive")
+    spark = candidates.sparkSession
     candidates, stored = _numbered(candidates)
     queries, asked = _numbered(queries)
-    batches = max(1, math.ceil(asked.bytes / BATCH_BYTES))
-    cores = candidates.sparkSession.sparkContext.defaultParallelism
-    shards = max(math.ceil(stored.bytes / SHARD_BYTES), math.ceil(cores / batches))
-    tasks = min(shards * batches, max(cores, shuffle_partitions(candidates.sparkSession)))
-
-    def tiles(vectors: DataFrame, own: str, parts: int, other: str, other_parts: int) -> GroupedData:
-        dealt = vectors.selectExpr(
-            "*",
-            f"pmod(xxhash64(position), {parts}) AS {own}",
-            f"explode(sequence(0L, {other_parts - 1}L)) AS {other}",
-        ).selectExpr("*", f"int((shard * {batches} + batch) % {tasks}) AS task")
+    if not stored.rows or not asked.rows:
+        return small_frame(spark, [], "query_id bigint, rank int, vec_id bigint, score bigint")
+    shard_rows = math.ceil(stored.rows / max(stored.bytes / SHARD_BYTES, spark.sparkContext.defaultParallelism))
+    shards, directory = shard_by_similarity(candidates, stored.rows, min(stored.terms, asked.terms), shard_rows)
+    directory = spark.sparkContext.broadcast(tuple(directory))
+    batch_rows = math.ceil(asked.rows * BATCH_BYTES / asked.bytes)
+    search = partial(_search_shards, shards, batch_rows, k, block_size, skip_own_id)
+
+    likeliest = sliced_column(partial(_likeliest_spans, directory=directory), "array<bigint>", "vector")
+    housed = queries.withColumn("span", likeliest).selectExpr(*_QUERY, "span[0] + pmod(position, span[1]) AS home")
+    housed = checkpoint(housed)
+    at_home = checkpoint(search(housed.selectExpr(*_QUERY, "home AS shard", f"{-_HIGHEST}L AS floor")))
+
+    floors = aggregate(at_home.groupBy("query_row"), f"IF(count(*) = {k}, min(score), NULL)").toDF("position", "floor")
+    bounded = housed.join(floors, "position", "left").selectExpr(
+        *_QUERY, "home", f"coalesce(floor, {-_HIGHEST}L) AS floor"
+    )
+    routed = bounded.mapInArrow(partial(_route, directory=directory), f"{bounded.schema.toDDL()}, spans array<bigint>")
+    spans = checkpoint(routed).selectExpr("*", "explode(sequence(0, size(spans), 2)) AS i").where("i < size(spans)")
+    visits = spans.selectExpr("*", "explode(sequence(spans[i], spans[i] + spans[i + 1] - 1)) AS shard")
+    hits = at_home.union(search(visits.where("shard != home").select(*_QUERY, "shard", "floor")))
+    rank = "row_number() OVER (PARTITION BY query_row ORDER BY score DESC, vec_id)"
+    return hits.selectExpr("query_id", f"{rank} AS rank", "vec_id", "score").where(f"rank <= {k}")
+
+
+def _search_shards(
+    shards: DataFrame, batch_rows: int, k: int, block_size: int, skip_own_id: bool, visits: DataFrame
+) -> DataFrame:
+    """Each visiting query's best hits in its ``shard``, down to its ``floor``. Shards without visitors stay put."""
+    loads = aggregate(visits.groupBy("shard"), f"ceil(count(*) / {batch_rows}) AS batches")
+    loads, size = checkpoint_measured(loads)
+    tasks = parallel_tasks(shards.sparkSession)
+
+    def tiles(vectors: DataFrame, batch: str) -> GroupedData:
+        batched = balanced_join(vectors, loads, ["shard"], size.bytes).selectExpr("*", f"{batch} AS batch")
         # Tiles are few and costly, so they are dealt to the tasks in turn, where a hash would leave some idle.
+        dealt = batched.selectExpr("* EXCEPT (batches)", f"int((shard + batch) % {tasks}) AS task")
         return dealt.repartitionById(tasks, "task").groupBy("task", "shard", "batch")
 
-    hits = (
-        tiles(candidates, "shard", shards, "batch", batches)
-        .cogroup(tiles(queries, "batch", batches, "shard", shards))
+    return (
+        tiles(shards, "explode(sequence(0, batches - 1))")
+        .cogroup(tiles(visits, "pmod(xxhash64(position), batches)"))
         .applyInArrow(
             lambda shard, batch: _search_tile(shard, batch, k, block_size, skip_own_id),
             ", ".join(f"{name} bigint" for name in _HITS.names),
         )
     )
-    rank = "row_number() OVER (PARTITION BY query_row ORDER BY score DESC, vec_id)"
-    return hits.selectExpr("query_id", f"{rank} AS rank", "vec_id", "score").where(f"rank <= {k}")
+
+
+def _likeliest_spans(slices: Iterator[pa.Array], directory: Broadcast) -> Iterator[pa.Array]:
+    for queries in slices:
+        yield pa.array(Directory(*directory.value).likeliest(queries).tolist(), pa.list_(pa.int64()))
+
+
+def _route(batches: Iterator[pa.RecordBatch], directory: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Add the spans of shards that each query has to visit, as each one's first shard followed by its length."""
+    for batch in batches:
+        for start in range(0, len(batch), _QUERIES_AT_ONCE):
+            queries = batch[start : start + _QUERIES_AT_ONCE]
+            floors = queries["floor"].to_numpy()
+            # Every score below the lowest one that a long can hold ties with it.
+            floors = np.where(floors > -_HIGHEST, floors, -np.inf)
+            spans = Directory(*directory.value).reaching(queries["vector"], floors)
+            yield queries.append_column("spans", pa.array(map(np.ravel, spans), pa.list_(pa.int64())))
 
 
 class BlockIndex:
@@ -99,8 +157,11 @@ class BlockIndex:
         self.extremes = np.hstack([self.forward.max(axis=1), self.forward.min(axis=1)])
         self.blocks_scored = 0
 
-    def search(self, queries: np.ndarray, k: int, skipped_ids: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of each query's best ``k``, filled up with ``_NO_SCORE``."""
+    def search(
+        self, queries: np.ndarray, k: int, skipped_ids: np.ndarray | None, floors: np.ndarray | int = _NO_SCORE
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and scores of each query's best ``k`` that reach its floor, filled up with ``_NO_SCORE``."""
+        floors = np.broadcast_to(floors, len(queries))
         bounds = _to_long(np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)]) @ self.extremes.T)
         best_ids = np.zeros((len(queries), k), np.int64)
         best = np.full_like(best_ids, _NO_SCORE)
@@ -109,13 +170,13 @@ class BlockIndex:
             # A block that can only equal the k-th score matters just if it holds a smaller id, and those come first.
             bound, kth = bounds[active, next_blocks[active]], best[active, -1]
             may_win_tie = (bound == kth) & (self.lowest_ids[next_blocks[active]] < best_ids[active, -1])
-            active = active[(bound > kth) | may_win_tie]
+            active = active[((bound > kth) | may_win_tie) & (bound >= floors[active])]
             if not len(active):
                 break
             blocks = next_blocks[active]
             self.blocks_scored += len(blocks)
             ids, scores = self.ids[blocks], _to_long((self.forward[blocks] @ queries[active, :, None])[:, :, 0])
-            scores[self.is_padding[blocks]] = _NO_SCORE
+            scores[self.is_padding[blocks] | (scores < floors[active, None])] = _NO_SCORE
             if skipped_ids is not None:
                 scores[ids == skipped_ids[active, None]] = _NO_SCORE
             contends = scores.max(axis=1) >= best[active, -1]
@@ -133,59 +194,40 @@ def _similar_together(ids: np.ndarray, vectors: np.ndarray, block_size: int) ->
     """
     points = vectors.astype(float)
     count = min(_PIVOTS, math.ceil(len(ids) / block_size))
-    pivots = _tour(points[np.random.default_rng(0).choice(len(ids), count, replace=False)])
+    pivots = tour(points[np.random.default_rng(0).choice(len(ids), count, replace=False)])
     half_norms = np.square(pivots).sum(axis=1) / 2
     parts = np.array_split(points, math.ceil(len(ids) / _GROUPED_AT_ONCE))
     nearest = np.concatenate([(part @ pivots.T - half_norms).argmax(axis=1) for part in parts])
     return np.lexsort((ids, np.square(points - pivots[nearest]).sum(axis=1), nearest))
 
 
-def _tour(points: np.ndarray) -> np.ndarray:
-    """Each point followed by the nearest that is left, so that a block which spans two pivots stays narrow."""
-    norms = np.square(points).sum(axis=1)
-    distances = norms[:, None] + norms - 2 * points @ points.T
-    order = [0]
-    for _ in range(len(points) - 1):
-        distances[:, order[-1]] = np.inf
-        order.append(distances[order[-1]].argmin())
-    return points[order]
-
-
 def _numbered(vectors: DataFrame) -> tuple[DataFrame, Row]:
     """The usable rows with their positions, which the checkpoint fixes for good, and their size."""
     typed = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<bigint>) AS vector")
     usable = typed.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
-    return checkpoint_measured(usable.selectExpr("*", "monotonically_increasing_id() AS position"))
+    numbered = usable.selectExpr("*", "monotonically_increasing_id() AS position")
+    return checkpoint_measured(numbered, terms="max(size(vector))")
 
 
 def _search_tile(shard: pa.Table, batch: pa.Table, k: int, block_size: int, skip_own_id: bool) -> pa.Table:
     if not shard.num_rows or not batch.num_rows:
         return _HITS.empty_table()
     terms = min(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (shard, batch))
-    vectors, queries = _matrix(shard["vector"], terms), _matrix(batch["vector"], terms)
+    vectors, queries = as_matrix(shard["vector"], terms), as_matrix(batch["vector"], terms)
     # Floats are faster than integers, and exact as long as no sum outgrows their mantissa.
     reach = np.abs(vectors, dtype=float).max(initial=1) * np.abs(queries, dtype=float).sum(axis=1).max(initial=1)
     exact = np.float32 if reach < 2**24 else np.float64 if reach < 2**53 else object
     index = BlockIndex(shard["vec_id"].to_numpy(), vectors.astype(exact), block_size)
-    query_rows, query_ids = batch["position"].to_numpy(), batch["vec_id"].to_numpy()
+    query_rows, query_ids, floors = (batch[name].to_numpy() for name in ("position", "vec_id", "floor"))
     hits = []
     for rows in np.array_split(np.arange(len(queries)), math.ceil(len(queries) / _QUERIES_AT_ONCE)):
         skipped_ids = query_ids[rows] if skip_own_id else None
-        ids, scores = index.search(queries[rows].astype(exact), min(k, len(vectors)), skipped_ids)
+        ids, scores = index.search(queries[rows].astype(exact), min(k, len(vectors)), skipped_ids, floors[rows])
         found = scores != _NO_SCORE
         askers = rows[found.nonzero()[0]]
         hits.append(pa.table([query_rows[askers], query_ids[askers], ids[found], scores[found]], schema=_HITS))
     return pa.concat_tables(hits)
 
 
-def _matrix(vectors: pa.ChunkedArray, terms: int) -> np.ndarray:
-    """The first ``terms`` components of each vector; the other side of the product has none beyond them."""
-    matrix = np.zeros((len(vectors), terms), np.int64)
-    if terms:
-        present = np.arange(terms) < pc.list_value_length(vectors).to_numpy()[:, None]
-        matrix[present] = pc.list_flatten(pc.list_slice(vectors, 0, terms)).to_numpy()
-    return matrix
-
-
 def _to_long(scores: np.ndarray) -> np.ndarray:
     return (np.clip(scores, -_HIGHEST, _HIGHEST) if scores.dtype == object else scores).astype(np.int64)
