@@ -3,24 +3,33 @@
     spark-submit corpus_pipeline.py TABLES OUTPUT
 
 ``TABLES`` is a folder with ``documents``, ``labels`` and ``benchmark``. Each stage writes Parquet into its own
-folder under ``OUTPUT``, which the next stage reads, so a run that was stopped resumes after its last whole stage.
+folder under ``OUTPUT``, which the next stage reads. That folder is named by a digest of all that the stage depends on.
+So a run that was stopped resumes after its last whole stage, and one with other input files, settings or key starts
+again from the first stage that they affect.
 
-All stages but the last return the columns that they were given, whatever their names. Null and empty texts,
-null ids, repeated rows and empty tables are handled as the stages and their operators describe.
+All stages but the last return the columns that they were given, whatever their names, and all process texts of any
+length whole. Null and empty texts, null ids, repeated rows and empty tables are handled as the stages and their
+operators describe.
 """
 
 from __future__ import annotations
 
 import argparse
+import hashlib
+from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilewise.llm import decontamination, pii, quality, queries, simhash
-from tilewise.llm.tables import read_table
+from tilewise.llm.tables import read_table, table_version, tokenizer_file
 from tilewise.runtime import scratch_folder, start_session
 from tilewise.sources import files
 
+SIMHASH_SETTINGS = {"shingle_words": 3, "max_distance": 2}
+LEAK_SETTINGS = {"shingle_words": 5, "threshold": 0.8}
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Fit the quality classifier and drop what it rejects, which always includes null and blank texts."""
@@ -29,13 +38,16 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of repeated rows, copies and near copies."""
-    return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
+    """Keep the row with the smallest id of each group of repeated rows, copies and texts with close fingerprints.
+
+    A near copy goes only if its edits have changed at most two bits, so one with many edits usually stays.
+    """
+    return simhash.drop_near_duplicates(docs, **SIMHASH_SETTINGS)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain a benchmark item. Null and empty texts contain none."""
-    return decontamination.decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
+    return decontamination.decontaminate(docs, read_table(spark, sf_dir, "benchmark"), **LEAK_SETTINGS)
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,25 +77,55 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to ``documents`` and return the last one's table.
 
-    Stages that are already complete in ``output`` are not run again. By default the tables go into a new folder on
-    shared storage that lasts as long as the application.
+    Stages that are complete in ``output``, for the same inputs and settings, are not run again. By default the
+    tables go into a new folder on shared storage that lasts as long as the application.
     """
+    versions = _stage_versions(spark, sf_dir) if output else {}
     output = output or scratch_folder(spark)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         # Each attempt has a folder of its own, so nothing that an earlier run wrote is ever overwritten.
-        attempts = len(files.names_in(spark, f"{output}/{name}"))
-        folder = f"{output}/{name}/attempt-{attempts}"
+        home = f"{output}/{name}/{versions.get(name, 'scratch')}"
+        attempts = len(files.names_in(spark, home))
+        folder = f"{home}/attempt-{attempts}"
         if not files.is_complete(spark, folder):
-            folder = f"{output}/{name}/attempt-{attempts + 1}"
+            folder = f"{home}/attempt-{attempts + 1}"
             stage(spark, docs, sf_dir).write.parquet(folder)
         docs = spark.read.parquet(files.without_wildcards(folder))
     return docs
 
 
-if __name__ == "__main__":
+def _stage_versions(spark: SparkSession, sf_dir: str) -> dict[str, str]:
+    """For each stage, a digest of what it and all earlier stages depend on."""
+    documents, labels, benchmark = (table_version(spark, sf_dir, name) for name in ("documents", "labels", "benchmark"))
+    dependencies = {
+        "quality": (documents, labels, queries.QUALITY_HELD_OUT, queries.QUALITY_THRESHOLD),
+        "near_duplicates": SIMHASH_SETTINGS,
+        "decontamination": (benchmark, LEAK_SETTINGS),
+        # A slow hash, so that the folder's name is no help in guessing the key.
+        "pii": hashlib.pbkdf2_hmac("sha256", queries.pseudonym_key(spark), b"stage version", 200_000),
+        "byte_bpe": hashlib.sha256(Path(tokenizer_file(queries.BYTE_RANKS)).read_bytes()).digest(),
+    }
+    so_far, versions = hashlib.sha256(), {}
+    for name, _ in STAGES:
+        so_far.update(repr(dependencies[name]).encode())
+        versions[name] = so_far.hexdigest()[:20]
+    return versions
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("tables")
     parser.add_argument("output")
-    options = parser.parse_args()
-    run(start_session(), options.tables, options.output).selectExpr("count(*) documents", "sum(n_tokens) tokens").show()
+    parser.add_argument("--trial-key", action="store_true", help="allow pseudonyms that anyone can reverse")
+    options = parser.parse_args(arguments)
+    spark = spark or start_session()
+    if not spark.conf.get(queries.PSEUDONYM_KEY_SETTING, None) and not options.trial_key:
+        parser.error(f"set {queries.PSEUDONYM_KEY_SETTING} to your key for pseudonyms, or give --trial-key")
+    result = run(spark, options.tables, options.output)
+    folder = "min(regexp_replace(_metadata.file_path, '/[^/]*$', '')) AS folder"
+    result.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens", folder).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()

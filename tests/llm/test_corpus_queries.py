@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections import Counter
 
@@ -27,6 +28,7 @@ PER_DOCUMENT = [
     queries.pseudonymized_documents,
     queries.quality_scores,
 ]
+OTHERS = [queries.license_scan, queries.embedding_near_duplicates, corpus_pipeline.run]
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +38,7 @@ def odd_corpus(spark, small_tables, tmp_path_factory) -> str:
         first = rows[name][:20]
         rows[name] += [*first, *((None, *row[1:]) for row in first), (None,) * len(first[0])]
     rows["documents"] += [(5000 + n, text, None, None, None) for n, text in enumerate(ODD_TEXTS)]
+    rows["benchmark"] += [(5000, "text twice")]
     rows["pages"] += [(5000 + n, None, text) for n, text in enumerate(ODD_TEXTS * 2)]
     broken = [None, [None] * 64, [float("nan")] * 64, rows["embeddings"][0][1], [0.0] * 64]
     rows["embeddings"] += [(5000 + 50 * n, vector, None) for n, vector in enumerate(broken)]
@@ -63,7 +66,7 @@ def test_each_row_gets_a_result(spark, odd_corpus, query):
     assert Counter(ids) == Counter(row[0] for row in table_rows(odd_corpus, "documents"))
 
 
-@pytest.mark.parametrize("query", [*WITH_SQL, *PER_DOCUMENT, queries.license_scan, corpus_pipeline.run])
+@pytest.mark.parametrize("query", [*WITH_SQL, *PER_DOCUMENT, *OTHERS])
 def test_empty_tables_give_empty_results(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
 
@@ -90,7 +93,7 @@ def test_each_stage_takes_effect_and_a_run_resumes(spark, small_tables, tmp_path
     tables, output = write_corpus(spark, tmp_path, **rows), tmp_path / "output"
 
     result = corpus_pipeline.run(spark, tables, str(output))
-    stages = [spark.read.parquet(f"{output}/{name}/attempt-1") for name, _ in corpus_pipeline.STAGES]
+    stages = [spark.read.parquet(f"{output}/{name}/*/attempt-1") for name, _ in corpus_pipeline.STAGES]
     survivors = [sorted(row.doc_id - 9000 for row in stage.where("doc_id >= 9000").collect()) for stage in stages]
     assert survivors == [[0, 1, 3, 4], [0, 3, 4], [0, 4], [0, 4], [0, 4]]
     final = by_id(stages[3], "text")
@@ -99,9 +102,37 @@ def test_each_stage_takes_effect_and_a_run_resumes(spark, small_tables, tmp_path
     decoded = byte_bpe.decode(result, byte_bpe.read_ranks(tokenizer_file(queries.BYTE_RANKS)))
     assert by_id(decoded.selectExpr("doc_id", "string(decoded) AS text"), "text") == final
 
-    (output / "byte_bpe" / "attempt-2").mkdir()
+    (next((output / "byte_bpe").iterdir()) / "attempt-2").mkdir()
     assert bag(corpus_pipeline.run(spark, tables, str(output)), "ids_sha256") == bag(result, "ids_sha256")
-    assert len(list(output.glob("*/attempt-*"))) == len(stages) + 2
+    assert len(list(output.glob("*/*/attempt-*"))) == len(stages) + 2
+
+
+def test_a_changed_input_or_key_reruns_just_the_stages_that_depend_on_it(spark, monkeypatch, tmp_path):
+    names, called, session = [name for name, _ in corpus_pipeline.STAGES], [], spark.newSession()
+    stubs = [(name, lambda _, docs, __, name=name: called.append(name) or docs) for name in names]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stubs)
+    rows = {"documents": [(1, "a", "en", "web", 1)], "labels": [(1, 1, 0)], "benchmark": [(1, "b")]}
+    tables = write_corpus(spark, tmp_path, **rows)
+
+    def rerun() -> list[str]:
+        called.clear()
+        corpus_pipeline.run(session, tables, str(tmp_path / "output"))
+        return called
+
+    assert rerun() == names and rerun() == []
+    session.conf.set(queries.PSEUDONYM_KEY_SETTING, "a made-up key")
+    assert rerun() == names[3:]
+    for table, first in (("benchmark", 2), ("labels", 0), ("documents", 0)):
+        os.utime(f"{tables}/{table}.parquet", (0, 0))
+        assert rerun() == names[first:]
+
+
+def test_the_command_line_refuses_the_trial_key_unless_asked(spark, empty_corpus, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main([empty_corpus, str(tmp_path)], spark)
+    assert not any(tmp_path.iterdir())
+    corpus_pipeline.main([empty_corpus, str(tmp_path), "--trial-key"], spark)
+    assert "tokens" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)

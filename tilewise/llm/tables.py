@@ -21,6 +21,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def table_version(spark: SparkSession, folder: str, name: str) -> int | None:
+    """A number that changes with the path, size or time of any of the table's files. No column is read for it."""
+    stamp = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time) AS stamp"
+    return read_table(spark, folder, name).selectExpr(stamp).distinct().selectExpr("bit_xor(stamp)").first()[0]
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in the folder, by default the one that ``TOKENIZER_DIR`` names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
