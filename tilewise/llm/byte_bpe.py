@@ -65,14 +65,17 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
 
     Each match of ``pattern``, whose letters and numbers are those of Unicode 16, is encoded by itself. Of two pairs
     with the same rank the left one merges first. Every row stays, repeated or not, with its other columns; an older
-    ``token_ids`` is replaced.
+    ``token_ids`` is replaced. An empty table stays empty.
     """
     function = partial(_encode, tables=_merge_tables(docs, ranks), pattern=pattern)
     return spread(docs).withColumn("token_ids", sliced_column(function, "array<int>", slice_size=REPLAY_BYTES))
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Add ``decoded``, the bytes that ``token_ids`` spell; null if the list is null or has an unknown or null id."""
+    """Add ``decoded``, the bytes that ``token_ids`` spell; null if the list is null or has an unknown or null id.
+
+    Every row stays, repeated or not, and an older ``decoded`` is replaced. An empty table stays empty.
+    """
     tokens = encoded.sparkSession.sparkContext.broadcast(_tokens_by_id(ranks))
 
     def spell_all(lists: Iterator[pa.ListArray]) -> Iterator[pa.Array]:

@@ -94,7 +94,10 @@ class QualityModel:
 
 
 def with_features(docs: DataFrame) -> DataFrame:
-    """Add ``features``, an array with the ``FEATURES`` of the whole text. They are all 0 for a null or empty text."""
+    """Add ``features``, an array with the ``FEATURES`` of the whole text. They are all 0 for a null or empty text.
+
+    Every row stays, repeated or not, and an older ``features`` is replaced. An empty table stays empty.
+    """
     return spread(docs).withColumn("features", sliced_column(_features, "array<double>"))
 
 
@@ -105,6 +108,7 @@ def fit_quality(
 
     Each covariance is moved by the share ``pooling`` towards the one of both classes, and then by ``shrinkage``
     towards its own diagonal. Documents without a label, with contradictory ones or with a null id teach nothing.
+    A repeated document counts each time, and a repeated label once.
     """
     labelled = attach(described.select("doc_id", "features"), agreed_labels(labels, label), ["doc_id"])
     entries = labelled.where("label IS NOT NULL").selectExpr("*", "posexplode(features) AS (feature, value)")
@@ -138,7 +142,10 @@ def fit_documents(docs: DataFrame, labels: DataFrame, **options: str | float) ->
 
 
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
-    """The documents that score at least ``threshold``, with exactly the columns that they came with."""
+    """The documents that score at least ``threshold``, with exactly the columns that they came with.
+
+    Texts of any length are scored whole, repeated rows stay or go together, and an empty table stays empty.
+    """
     scored = model.score(with_features(docs.selectExpr(PACKED, "text")))
     return unpack(scored.where(F.col("score") >= threshold))
 

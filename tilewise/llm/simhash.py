@@ -38,7 +38,8 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """Add the 64-bit ``fingerprint``: the bits that are set in over half of the XXH64 hashes of the shingles.
 
     Words are split at ASCII white space, with A to Z in lower case. Repeated shingles count each time. A text
-    with fewer words than a shingle is one shingle, and a null or blank text has the fingerprint 0.
+    with fewer words than a shingle is one shingle, and a null or blank text has the fingerprint 0. Every row
+    stays, and an older ``fingerprint`` is replaced.
     """
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")

@@ -31,7 +31,7 @@ def with_token_counts(docs: DataFrame, model_file: str) -> DataFrame:
 
     There are no begin or end tokens, and strings such as ``<s>`` are ordinary text. Null and empty texts have
     0 of both, and no text is truncated. Every row stays, repeated or not, with its other columns; older columns of
-    these two names are replaced. Only the machine that calls this needs the model file.
+    these two names are replaced. An empty table stays empty. Only the machine that calls this needs the model file.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_piece_ranks(model_file))
     tokens = sliced_column(partial(_count_tokens, ranks=ranks, cached_words=CACHED_WORDS), "bigint")
