@@ -15,6 +15,7 @@ from tilewise.sources.deliveries import as_stream, read_arrivals
 from tilewise.sources.tables import SCHEMAS
 from tilewise.streaming.crossings import RectangleCrossings
 from tilewise.streaming.demand import BusySpells, HotCells, StandAlerts, ZoneHourlyCounts
+from tilewise.streaming.dwells import PointDwells
 from tilewise.streaming.loading import TripLoader
 from tilewise.streaming.pairs import DropoffPickupPairs
 
@@ -26,6 +27,7 @@ JOBS = {
     StandAlerts: ("trips", [inputs.stands], [0.002, 3], streams_sql.STREAM_STAND_ALERTS),
     BusySpells: ("trips", [], [600], streams_sql.STREAM_BUSY_SPELLS),
     DropoffPickupPairs: ("trip_lines", [], [0.001, 300], streams_sql.STREAM_DROPOFF_PICKUP_PAIRS),
+    PointDwells: ("point_changes", [], [0.01], streams_sql.STREAM_POINT_DWELLS),
     RectangleCrossings: (
         "point_changes", [inputs.points, inputs.rectangles], [], streams_sql.STREAM_RECTANGLE_CROSSINGS
     ),
