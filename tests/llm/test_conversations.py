@@ -93,7 +93,8 @@ def messy_rows(conv_id: int | None, length: int) -> list[tuple]:
 
 
 def test_every_short_shape_gets_its_cheapest_and_first_audit():
-    shapes = [*(product("suaxU-", repeat=size) for size in range(5)), product("sSuA", repeat=5), product("ua", repeat=8)]
+    shapes = [product("suaxU-", repeat=size) for size in range(5)]
+    shapes += [product("sSuA", repeat=5), product("ua", repeat=8)]
     for shape in ("".join(letters) for family in shapes for letters in family):
         (option,) = repair_options(f"^{shape}$")
         assert option[2:] == cheapest_edits(shape), shape

@@ -65,7 +65,7 @@ def plain_manifest(rows: list[tuple], arity: int = 2) -> list[tuple]:
 
 def assert_is_plain_manifest(manifest, rows, arity=2):
     actual = Counter(
-        (row.doc_id, row.leaf, row.subroot, row.root, tuple((step.before.hex(), step.after.hex()) for step in row.proof))
+        (row.doc_id, row.leaf, row.subroot, row.root, tuple((before.hex(), after.hex()) for before, after in row.proof))
         for row in manifest.collect()
     )
     assert actual == Counter((row[0], *rest) for row, *rest in plain_manifest(rows, arity))

@@ -65,7 +65,7 @@ def chain_options(runs: Sequence[Sequence[tuple[str, str, int]]]) -> list[tuple[
 
 
 def _targets(entry: str, turns: str) -> list[str]:
-    """All that may follow a state. Two insertions in a row pay only after a lone system turn, which limits the length."""
+    """All that may follow a state. Two insertions in a row pay only after a lone system turn, so none is longer."""
     longest = 2 * len(turns) + 2
     strings = [("au" if entry == "u" else "ua") * longest]
     if not entry and "s" in turns.lower():
@@ -103,7 +103,7 @@ def _match_costs(turn: str) -> dict[str, float]:
 
 
 def _banded_table(turns: str, target: str, limit: int, is_last: bool) -> list[list[float]]:
-    """``table[i][j]`` is the cost of making ``turns[i:]`` into ``target[j:]``, on all paths that cost up to ``limit``."""
+    """``table[i][j]`` is the cost of making ``turns[i:]`` into ``target[j:]``, on all paths within ``limit``."""
     size, excess = len(target), len(target) - len(turns)
     # Each diagonal beyond those between the two corners takes one more deletion and one more insertion.
     slack = (limit - _length_cost(turns, target)) // (DELETE + INSERT)

@@ -126,7 +126,8 @@ def _with_shape(pieces: DataFrame) -> DataFrame:
     """Add the turns' ``faults``, and their ``shape`` as the alignment takes it."""
     trimmed = r"transform(turns, said -> trim(TRAILING ' \t\n\u000B\u000C\r' FROM said.text))"
     is_finished = " OR ".join(f"endswith(text, '{mark}')" for mark in ".!?")
-    fault = f"CASE WHEN text = '' THEN 'blank' WHEN again THEN 'duplicate' WHEN NOT ({is_finished}) THEN 'truncated' END"
+    fault = f"""CASE WHEN text = '' THEN 'blank' WHEN again THEN 'duplicate'
+                     WHEN NOT ({is_finished}) THEN 'truncated' END"""
     initial = "IF(left(said.role, 1) IN ('s', 'u', 'a'), left(said.role, 1), 'x')"
     letter = f"CASE WHEN fault IS NULL THEN {initial} WHEN fault = 'truncated' THEN upper({initial}) ELSE '-' END"
     letters = f"array_join(zip_with(turns, faults, (said, fault) -> {letter}), '')"

@@ -84,7 +84,7 @@ def near_duplicate_vectors(
 
 
 def _keyed(embeddings: DataFrame, label: str) -> DataFrame:
-    """Add ``scope``, within which vectors are compared, and ``content``: a 128-bit hash, null if the row is unusable."""
+    """Add ``scope``, within which vectors are compared, and ``content``: a 128-bit hash of each usable row."""
     is_usable = (
         f"{label} IS NOT NULL AND forall(embedding, x -> abs(double(x)) < double('Infinity'))"
         " AND exists(embedding, x -> x != 0)"
