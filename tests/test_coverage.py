@@ -26,8 +26,8 @@ def test_near_copies_and_thin_strips_stay_few_pieces(spark, monkeypatch):
     near_copies = [0.3, 0.3, 0.5, 0.5] + draw.random((200, 4)) * 1e-7
     bottoms = 0.1 + draw.random((10_000, 1)) * 0.5
     strips = [1.3, 0, 1.5, 2e-5] + bottoms * [0, 1, 0, 1]
-    lattice = np.vstack([[2, 0, 3, 1e-3] + bottoms[:300] * [0, 1, 0, 1], [2, 0, 2.001, 1] + bottoms[:300] * [1, 0, 1, 0]])
-    lattice = np.vstack([lattice, [2.1, 0.2, 2.2, 0.3] + bottoms[:20]])
+    across, upright = [2, 0, 3, 1e-3] + bottoms[:300] * [0, 1, 0, 1], [2, 0, 2.001, 1] + bottoms[:300] * [1, 0, 1, 0]
+    lattice = np.vstack([across, upright, [2.1, 0.2, 2.2, 0.3] + bottoms[:20]])
 
     clip, pieces = coverage._clip_to_cells, []
 

@@ -99,7 +99,7 @@ def test_hours_are_published_once_and_only_open_ones_are_held(spark, odd_tables,
 
 def test_lines_on_the_watermark_from_the_future_and_out_of_order(spark, tmp_path):
     def lines(*rows):
-        made = [(number, "", datetime(2012, 1, day, 12), trip_line(time, "(-73.985,40.755)")) for number, day, time in rows]
+        made = [(id_, "", datetime(2012, 1, day, 12), trip_line(time, "(-73.985,40.755)")) for id_, day, time in rows]
         return raw_table("trip_lines", made)
 
     job = FinalHourlyCounts(spark, str(tmp_path / "job"))

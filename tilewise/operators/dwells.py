@@ -87,7 +87,8 @@ def find_stays(moves: DataFrame, radius: float) -> DataFrame:
         cut = _in_runs(balanced_join(moves, busy, ["point_id"], size.bytes), radius)
         runs = balanced_join(runs, busy, ["point_id"], size.bytes, how="left_anti").unionByName(cut)
     in_order = across_cores(runs, "point_id", "run").sortWithinPartitions("point_id", "run", "micros", "change_id")
-    return in_order.select("point_id", "run", *Move._fields).mapInArrow(partial(_follow_runs, radius=radius), STAY_SCHEMA)
+    follow_runs = partial(_follow_runs, radius=radius)
+    return in_order.select("point_id", "run", *Move._fields).mapInArrow(follow_runs, STAY_SCHEMA)
 
 
 def describe_stays(stays: DataFrame, moves: DataFrame) -> DataFrame:
@@ -125,9 +126,9 @@ def _in_runs(moves: DataFrame, radius: float) -> DataFrame:
     is_near = f"{distance(POINT, Point.columns('previous.'))} <= {double(CERTAIN_JUMP * radius + 1e-150)}"
     marked = stepped.selectExpr("* EXCEPT (previous)", f"IF({is_near}, 0, 1) AS cuts")
     numbered = with_running(marked, ["point_id"], ["micros", "change_id"], run=("sum", "cuts"))
-    return numbered.selectExpr("*", "explode(sequence(0, cuts)) AS back").selectExpr(
-        "run - back AS run", "point_id", "micros", "change_id", *(f"IF(back = 0, {axis}, NULL) {axis}" for axis in POINT)
-    )
+    copied = numbered.selectExpr("*", "explode(sequence(0, cuts)) AS back")
+    place = (f"IF(back = 0, {axis}, NULL) AS {axis}" for axis in POINT)
+    return copied.selectExpr("run - back AS run", "point_id", "micros", "change_id", *place)
 
 
 def _follow_runs(batches: Iterator[pa.RecordBatch], radius: float) -> Iterator[pa.RecordBatch]:
