@@ -134,7 +134,10 @@ def _draw_labelled(docs: DataFrame, labels: DataFrame, label: str, most: int) ->
 def _draw_examples(labelled: DataFrame, tables: Broadcast, max_examples: int, max_postings: int) -> DataFrame:
     """``(doc_id, label, lot, counts)`` of the first texts of both classes in turn, each with all of its terms."""
     counts = sliced_column(partial(_count_terms, tables=tables), "array<struct<term: bigint, count: bigint>>")
-    first = across_cores(top_rows(labelled, max_examples // 2, ["lot"], by=["label"]), "lot")
+    # Each class draws its lots by itself. A window over the labels would send all harmless texts to one task.
+    lots = labelled.select("label", "lot")
+    harmless, toxic = (top_rows(lots.where(f"label = {label}"), max_examples // 2, ["lot"]) for label in (0, 1))
+    first = across_cores(labelled.join(F.broadcast(harmless.union(toxic)), lots.columns), "lot")
     counted = checkpoint(first.withColumn("counts", counts).drop("text"))
     running = counted.selectExpr("*", "sum(size(counts)) OVER (ORDER BY position, label) AS postings")
     return running.where(f"postings <= {max_postings}").drop("position", "postings")
