@@ -1,18 +1,20 @@
-"""Hulls and the polygon join against gift wrapping and a ray test on every edge, in exact integers."""
+"""Hulls and the polygon joins against gift wrapping and tests on every edge, in exact integers."""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.support import bag, physical_plan, typed
 from tilewise.operators import hulls
-from tilewise.operators.polygons import polygon_join, polygon_tiles
+from tilewise.operators.polygons import intersecting_polygons, polygon_join, polygon_tiles, prepare_polygons
 from tilewise.plans.inputs_sql import IN_CITY
-from tilewise.plans.zones import zone_pickup_hulls
+from tilewise.plans.zones import zone_hull_overlaps, zone_pickup_hulls
 from tilewise.runtime import small_frame
 
 
@@ -44,6 +46,30 @@ def ray_test(rings: list[list], places: np.ndarray) -> np.ndarray:
     return is_inside | is_on_edge
 
 
+def contact(one: list[list], other: list[list]) -> str | None:
+    """How two polygons meet, from every corner and every pair of edges."""
+    sides = [[(a, b) for ring in rings for a, b in zip(ring, [*ring[1:], *ring[:1]])] for rings in (one, other)]
+    if not all(sides):
+        return None
+    sides = [np.array(edges) for edges in sides]
+    if any((a.min(axis=(0, 1)) > b.max(axis=(0, 1))).any() for a, b in (sides, sides[::-1])):
+        return None
+    straddles = []
+    for own, their in (sides, sides[::-1]):
+        if any(ray_test([edge], their[:, 0]).any() for edge in own):
+            return "border"
+        signs = np.sign([[turns(*edge, their[:, end]) for edge in own] for end in (0, 1)])
+        straddles.append(signs[0] * signs[1] < 0)
+    if (straddles[0] & straddles[1].T).any():
+        return "border"
+    return "nested" if ray_test(one, sides[1][:, 0]).any() or ray_test(other, sides[0][:, 0]).any() else None
+
+
+def contacts(polygons: dict) -> Counter:
+    pairs = ((a, b, contact(polygons[a], polygons[b])) for a, b in combinations(sorted(polygons), 2))
+    return Counter(pair for pair in pairs if pair[2])
+
+
 def polygons_frame(spark, polygons):
     rows = [(number, [list(map(tuple, ring)) for ring in rings]) for number, rings in enumerate(polygons)]
     return small_frame(spark, rows, "shape bigint, rings array<array<struct<x: bigint, y: bigint>>>")
@@ -97,18 +123,56 @@ def test_a_detailed_polygon_has_mostly_inner_tiles_and_few_edges_in_the_others(s
     assert inner_share > 0.9 and most_edges < 100
 
 
+def test_well_known_text(spark):
+    triangle, many = [(0, 0), (2_000_000, 0), (0, -1_500_000)], [(n * 1000, n % 2 * 1000) for n in range(20_000)]
+    readable = {
+        "POLYGON ((0 0, 2 0, 0 -1.5, 0 0))": [triangle],
+        " polygon(( 0\t0,+2. 0 ,.0000004 -15e-1 ),(1 1)) ": [triangle, [(1_000_000, 1_000_000)]],
+        "MultiPolygon (((0 0, 2 0, 0 -1.5)), ((0 0, 2 0, 0 -1.5), (0 0, 0 0)))": [triangle, triangle, [(0, 0)]],
+        "POLYGON EMPTY": [],
+        f"POLYGON (({', '.join(f'{x / 1e6} {y / 1e6}' for x, y in many)}))": [many],
+    }
+    # The broken texts are made up.
+    corners = ["", "0", "0 0 0", "0-1", "0 0,", "0 NaN", "0 1e999", "-1e999 0", "-73985000 40", "0 0), 1 1, (2 2"]
+    broken = [None, "", "POINT (1 1)", "POLYGON (0 0)", "MULTIPOLYGON ((0 0))", *(f"POLYGON (({c}))" for c in corners)]
+    texts = small_frame(spark, list(zip([*readable, *broken])), "polygon string")
+    assert dict(prepare_polygons(texts).collect()) == readable
+    with pytest.raises(PySparkException, match="Unreadable polygon"):
+        prepare_polygons(texts, strict=True).collect()
+
+
+def test_polygons_that_cross_touch_nest_or_lie_in_a_hole(spark, each_join):
+    draw = np.random.default_rng(2)
+    square = np.array([(-1, -1), (1, -1), (1, 1), (-1, 1)])
+    polygons = [
+        [square * 40, square * 20],
+        [square * 5],
+        [square + 500, square + 30],
+        [square * (2**30 - 1)],
+        [[]],
+        *([draw.integers(-4, 5, (corners, 2)) + draw.integers(-25, 26, 2)] for corners in [1, 2, 3, 4, 6] * 16),
+    ]
+    expected = contacts(dict(enumerate(polygons)))
+    assert [contact(polygons[0], other) for other in polygons[:4]] == ["border", None, "nested", "nested"]
+    found = intersecting_polygons(polygons_frame(spark, polygons), "shape")
+    assert not re.search("NestedLoop|Cartesian|Python", physical_plan(found))
+    assert bag(found) == expected
+
+
 def test_zone_hulls_of_a_whole_table(spark, odd_tables):
     pickups, dropoffs = (
         typed(odd_tables, f"FROM (SELECT {end}x AS x, {end}y AS y FROM rides) WHERE {IN_CITY}").to_numpy()
         for end in ("", "end_")
     )
     starts, ends = (np.floor(places * 1e6 + 0.5).astype(np.int64) for places in (pickups, dropoffs))
-    expected = {}
+    expected, outlines = {}, {}
     for zone in typed(odd_tables, "FROM zone_list").itertuples():
         inside = ((pickups >= (zone.min_x, zone.min_y)) & (pickups <= (zone.max_x, zone.max_y))).all(axis=1)
         if inside.any():
             ring = gift_wrap(starts[inside])
+            outlines[zone.rectangle] = [ring]
             area = sum(a[0] * b[1] - a[1] * b[0] for a, b in zip(ring, ring[1:] + ring[:1])) / 2e12
             outline = ",".join(f"{x} {y}" for x, y in ring)
             expected[zone.rectangle] = (inside.sum(), outline, pytest.approx(area), ray_test([ring], ends).sum())
     assert {row[0]: row[1:] for row in zone_pickup_hulls(spark, odd_tables).collect()} == expected != {}
+    assert bag(zone_hull_overlaps(spark, odd_tables)) == contacts(outlines) != {}

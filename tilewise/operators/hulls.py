@@ -15,7 +15,15 @@ from pyspark.sql import DataFrame
 
 from tilewise.functions.geometry import POINT, double
 from tilewise.operators.grid import Area
-from tilewise.operators.polygons import UNITS_PER_DEGREE, polygon_join, ring_area, ring_text, snap
+from tilewise.operators.polygons import (
+    COORDINATE_LIMIT,
+    UNITS_PER_DEGREE,
+    intersecting_polygons,
+    polygon_join,
+    ring_area,
+    ring_text,
+    snap,
+)
 from tilewise.operators.range_join import range_join
 from tilewise.operators.zones import distinct_zones
 from tilewise.runtime import aggregate, checkpoint, send_with_tasks
@@ -23,9 +31,6 @@ from tilewise.runtime import aggregate, checkpoint, send_with_tasks
 # A task holds about this many points at once.
 POINTS_PER_CHUNK = 1_000_000
 
-# Below this size, no product of two differences of coordinates overflows.
-_COORDINATE_LIMIT = 2**30
-
 _WEIGHTED = ("group", "x", "y", "n")
 
 send_with_tasks(__name__)
@@ -50,12 +55,9 @@ def zone_pickup_hulls(pickups: DataFrame, dropoffs: DataFrame, zones: DataFrame,
     ``outline`` is in millionths of a degree and ``area`` in square degrees. ``dropoffs`` counts the city's
     drop-offs in or on the hull.
     """
-    numbered = checkpoint(distinct_zones(zones).selectExpr("*", "monotonically_increasing_id() AS zone"))
-    starts, ends = (places.where(city.holds(POINT)).select(*POINT) for places in (pickups, dropoffs))
-    hulls = checkpoint(convex_hulls(snap(range_join(starts, numbered.drop("rectangle", "listings"))), "zone"))
-    arrivals = polygon_join(snap(ends), hulls.selectExpr("zone", "array(corners) AS rings"), "zone")
-    counted = hulls.join(aggregate(arrivals.groupBy("zone"), "count(*) AS dropoffs"), "zone", "left")
-    return counted.join(numbered, "zone").selectExpr(
+    hulls = _zone_hulls(pickups, zones, city)
+    arrivals = polygon_join(snap(dropoffs.where(city.holds(POINT)).select(*POINT)), hulls, "zone")
+    return hulls.join(aggregate(arrivals.groupBy("zone"), "count(*) AS dropoffs"), "zone", "left").selectExpr(
         "rectangle",
         "n AS pickups",
         f"{ring_text('corners')} AS outline",
@@ -64,6 +66,24 @@ def zone_pickup_hulls(pickups: DataFrame, dropoffs: DataFrame, zones: DataFrame,
     )
 
 
+def zone_hull_overlaps(pickups: DataFrame, zones: DataFrame, city: Area = Area()) -> DataFrame:
+    """``(zone_a, zone_b, kind)``, in text order, for each two zones whose hulls of :func:`zone_pickup_hulls` meet.
+
+    Rectangles often overlap where nobody is picked up; these zones really share ground. ``kind`` is ``border`` if
+    the outlines cross or touch, and ``nested`` if one hull lies strictly inside the other.
+    """
+    hulls = _zone_hulls(pickups, zones, city).select("rectangle", "rings")
+    return intersecting_polygons(hulls, "rectangle").toDF("zone_a", "zone_b", "kind")
+
+
+def _zone_hulls(pickups: DataFrame, zones: DataFrame, city: Area) -> DataFrame:
+    """``(zone, n, corners, rectangle, rings)``, where ``zone`` is a number that stands for the text."""
+    numbered = checkpoint(distinct_zones(zones).selectExpr("*", "monotonically_increasing_id() AS zone"))
+    zoned = range_join(pickups.where(city.holds(POINT)).select(*POINT), numbered.drop("rectangle", "listings"))
+    hulls = convex_hulls(snap(zoned), "zone").join(numbered.select("zone", "rectangle"), "zone")
+    return checkpoint(hulls.selectExpr("*", "array(corners) AS rings"))
+
+
 def _thin_chunks(batches: Iterator[pa.RecordBatch], chunk_points: int) -> Iterator[pa.RecordBatch]:
     """Reduce a task's points to their corners. Those are kept for the next chunk as long as they are few."""
     held, size = [], 0
@@ -91,8 +111,8 @@ def _merge_hulls(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _corners(points: np.ndarray) -> np.ndarray:
     """Each group's corners in order, from columns of ``_WEIGHTED``. Its first corner takes all of its weight."""
     points = points[:, np.lexsort(points[2::-1])]
-    if np.abs(points[1:3]).max() >= _COORDINATE_LIMIT:
-        raise ValueError(f"coordinates must be below {_COORDINATE_LIMIT} in size")
+    if np.abs(points[1:3]).max() >= COORDINATE_LIMIT:
+        raise ValueError(f"coordinates must be below {COORDINATE_LIMIT} in size")
     totals = np.add.reduceat(points[3], np.flatnonzero(_is_new(points[:1])))
     points = points[:, _is_new(points[:3])]
     is_first = _is_new(points[:1])

@@ -1,4 +1,4 @@
-"""Join points to the polygons that contain them, exactly.
+"""Join points to the polygons that contain them, and polygons to those that they meet, exactly.
 
 Coordinates are whole numbers below 2 ** 30 in size, such as the millionths of a degree that :func:`snap` gives. No
 test is then rounded, and a point on an edge is found to be on it.
@@ -13,24 +13,44 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tilewise.functions.geometry import POINT, Point, Segment, contains, double, turn
+from tilewise.functions import wkt
+from tilewise.functions.geometry import POINT, Point, Segment, contains, turn
 from tilewise.functions.text import is_finite
 from tilewise.operators.balanced_join import balanced_join
+from tilewise.operators.prepare import rejection
+from tilewise.operators.segments import crossing_pairs
 from tilewise.operators.tiles import walk_tiles, with_level
-from tilewise.runtime import aggregate, checkpoint_measured
+from tilewise.runtime import aggregate, checkpoint, checkpoint_measured
 
 UNITS_PER_DEGREE = 1_000_000
 
+# Below this size, no product of two differences of coordinates overflows.
+COORDINATE_LIMIT = 2**30
+
 # A polygon is about so many tiles wide, or the root of its number of corners if that is more.
 _TILES_ACROSS = 16
 
 _EDGE = Segment.columns()
+_ENDS = "a.x AS x1, a.y AS y1, ring[(i + 1) % size(ring)].x AS x2, ring[(i + 1) % size(ring)].y AS y2"
+_EACH_EDGE = f"inline(flatten(transform(rings, ring -> transform(ring, (a, i) -> struct({_ENDS})))))"
 _TILE = ["_level", "_band", "_column"]
 
 
+def prepare_polygons(frame: DataFrame, column: str = "polygon", strict: bool = False) -> DataFrame:
+    """Add the ``rings``, in millionths of a degree, of well-known text. The text stays, as it identifies a zone.
+
+    Unreadable rows are skipped, or fail the job if ``strict``. So are those with a coordinate beyond 1,073 degrees.
+    """
+    in_range = f"forall(flatten(_rings), at -> greatest(abs(double(at.x)), abs(double(at.y))) < {COORDINATE_LIMIT})"
+    parsed = frame.selectExpr("*", f"{wkt.rings(column, UNITS_PER_DEGREE)} AS _rings")
+    return parsed.selectExpr(
+        "* EXCEPT (_rings)", f"explode(IF({in_range}, array(_rings), {rejection('polygon', column, strict)})) AS rings"
+    )
+
+
 def snap(points: DataFrame, units_per_degree: int = UNITS_PER_DEGREE) -> DataFrame:
     """The points with ``x`` and ``y`` in whole units, halves rounded up. Null and non-finite points are left out."""
-    whole = (f"floor({axis} * {double(units_per_degree)} + 0.5D) AS {axis}" for axis in POINT)
+    whole = (f"{wkt.snapped(axis, units_per_degree)} AS {axis}" for axis in POINT)
     return points.where(is_finite(*POINT)).selectExpr("* EXCEPT (x, y)", *whole)
 
 
@@ -62,19 +82,36 @@ def polygon_join(points: DataFrame, polygons: DataFrame, key: str) -> DataFrame:
     return pairs.drop(*_TILE, "_is_corner_inside", "_edges")
 
 
+def polygon_zone_counts(points: DataFrame, zones: DataFrame) -> DataFrame:
+    """``(polygon, points)`` for each distinct zone of :func:`prepare_polygons`, from points in degrees; 0 if none."""
+    distinct = zones.select("polygon", "rings").dropDuplicates(["polygon"])
+    numbered = checkpoint(distinct.selectExpr("*", "monotonically_increasing_id() AS zone"))
+    counts = polygon_join(snap(points.select(*POINT)), numbered, "zone").groupBy("zone").count()
+    return numbered.join(counts, "zone", "left").selectExpr("polygon", "coalesce(count, 0) AS points")
+
+
+def intersecting_polygons(polygons: DataFrame, key: str) -> DataFrame:
+    """Each two polygons with a point in common: their keys, prefixed ``left_`` and ``right_``, the lower one left.
+
+    Their ``kind`` is ``border`` if their outlines cross or touch. Otherwise it is ``nested``: a whole ring of one lies
+    in the other, which any one corner of that ring shows. A polygon within a hole of another does not meet it.
+    """
+    polygons = checkpoint(polygons.select(key, "rings"))
+    pair = [f"left_{key}", f"right_{key}"]
+    bordering = crossing_pairs(polygons.selectExpr(key, _EACH_EDGE), key).selectExpr(*pair, "true AS is_border")
+    corners = polygons.selectExpr(f"{key} AS _own", "inline(flatten(transform(rings, ring -> slice(ring, 1, 1))))")
+    enclosed = polygon_join(corners, polygons, key).where(f"_own != {key}")
+    contacts = bordering.union(enclosed.selectExpr(f"least(_own, {key})", f"greatest(_own, {key})", "false"))
+    return aggregate(contacts.groupBy(*pair), "IF(bool_or(is_border), 'border', 'nested') AS kind")
+
+
 def polygon_tiles(polygons: DataFrame, key: str) -> DataFrame:
     """Each polygon's tiles, with ``_is_corner_inside`` and the ``_edges`` in them; an inner tile has none."""
     extent = f"greatest({', '.join(f'array_max(_all.{axis}) - array_min(_all.{axis})' for axis in POINT)}, 1)"
     sized = polygons.selectExpr(key, "rings", "flatten(rings) AS _all").selectExpr(
         key, "rings", f"ceil(log2({extent} / greatest(sqrt(size(_all)), {_TILES_ACROSS}))) AS _wanted"
     )
-    ends = "a.x AS x1, a.y AS y1, ring[(i + 1) % size(ring)].x AS x2, ring[(i + 1) % size(ring)].y AS y2"
-    edges = with_level(sized, "_wanted").selectExpr(
-        key,
-        "_level",
-        "shiftleft(1L, _level) AS _side",
-        f"inline(flatten(transform(rings, ring -> transform(ring, (a, i) -> struct({ends})))))",
-    )
+    edges = with_level(sized, "_wanted").selectExpr(key, "_level", "shiftleft(1L, _level) AS _side", _EACH_EDGE)
     touches = walk_tiles(edges, _EDGE, "_side", "1").selectExpr(key, *_TILE, "struct(x1, y1, x2, y2) AS _edge")
     marks = aggregate(
         touches.unionByName(_first_corners_beyond(edges).select(key, *_TILE), allowMissingColumns=True).groupBy(

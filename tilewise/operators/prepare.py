@@ -67,7 +67,7 @@ def _prepare_trip_end(trips: DataFrame, end: str, prefix: str, strict: bool, req
         return placed.selectExpr("*", f"{text.time(raw)} AS {prefix}ts")
     return placed.selectExpr("*", f"{text.time(raw)} AS _time").selectExpr(
         "* EXCEPT (_time)",
-        f"explode(IF(_time IS NULL, {_rejection('time', raw, strict)}, array(_time))) AS {prefix}ts",
+        f"explode(IF(_time IS NULL, {rejection('time', raw, strict)}, array(_time))) AS {prefix}ts",
     )
 
 
@@ -93,9 +93,10 @@ def _decode(
     generator = "inline_outer" if keep_unreadable else "inline"
     return cast.selectExpr(
         f"* EXCEPT (_raw, {', '.join(numbers)})",
-        f"{generator}(IF({readable}, array(struct({typed})), {_rejection('geometry', '_raw', strict)}))",
+        f"{generator}(IF({readable}, array(struct({typed})), {rejection('geometry', '_raw', strict)}))",
     )
 
 
-def _rejection(kind: str, raw: str, strict: bool) -> str:
+def rejection(kind: str, raw: str, strict: bool) -> str:
+    """SQL for what a generator gets in place of an unreadable row: nothing, or an error if ``strict``."""
     return f"raise_error(concat('Unreadable {kind}: ', coalesce({raw}, 'null')))" if strict else "NULL"

@@ -79,3 +79,8 @@ def zone_pickup_hulls(spark: SparkSession, tables: str) -> DataFrame:
     """The convex outline of each zone's pickups in the city, with its area and the drop-offs inside it."""
     dropoffs = prepare_dropoffs(read_table(spark, tables, "trips"))
     return hulls.zone_pickup_hulls(inputs.pickups(spark, tables), dropoffs, inputs.zones(spark, tables))
+
+
+def zone_hull_overlaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Which zones really share ground: each two whose pickups' convex outlines meet."""
+    return hulls.zone_hull_overlaps(inputs.pickups(spark, tables), inputs.zones(spark, tables))

@@ -1,4 +1,4 @@
-"""Headerless delimited files of points, rectangles and trips.
+"""Headerless delimited files of points, rectangles, polygons and trips.
 
 There is one record per line and no quoting, so Spark can split a file of any size and a stray quote
 cannot swallow its neighbours. :func:`write_delimited` percent-encodes the rare value that would not
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tilewise.functions import text
+from tilewise.operators.polygons import prepare_polygons
 from tilewise.operators.prepare import prepare_pickups, prepare_points, prepare_rectangles
 from tilewise.sources.tables import TRIP_SCHEMA
 
@@ -49,6 +50,11 @@ def read_rectangles(spark: SparkSession, path: str, strict: bool = False, encode
     return prepare_rectangles(read_delimited(spark, path, "rectangle string", encoded=encoded), strict=strict)
 
 
+def read_polygons(spark: SparkSession, path: str, strict: bool = False, encoded: bool = False) -> DataFrame:
+    """Lines of well-known text as ``(polygon, rings)``; see ``prepare_polygons``."""
+    return prepare_polygons(read_delimited(spark, path, "polygon string", encoded=encoded), strict=strict)
+
+
 def read_trips(
     spark: SparkSession, path: str, strict: bool = False, encoded: bool = False, require_time: bool = False
 ) -> DataFrame:
