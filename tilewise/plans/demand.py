@@ -8,15 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tilewise.functions.geometry import POINT, Point
 from tilewise.jobs.pickup_store import read_pyramid, write_pyramid
-from tilewise.operators import counting, density_levels, pooling, stands, surfaces
+from tilewise.operators import counting, density_levels, outlines, pooling, stands, surfaces
 from tilewise.operators.grid import Area, tile_counts
+from tilewise.operators.polygons import polygon_zone_counts
 from tilewise.operators.prepare import prepare_dropoffs, prepare_pickups
 from tilewise.plans import inputs
-from tilewise.runtime import checkpoint_measured, scratch_folder
+from tilewise.runtime import checkpoint, checkpoint_measured, scratch_folder
 from tilewise.sources.tables import read_table
+from tilewise.sources.text_files import read_polygons, write_delimited
 
 logger = logging.getLogger(__name__)
 
+# The city in squares of about two street blocks.
+BLOCK_RASTER = Area(0.002, (-37250, -36846), (20250, 20454))
+
 
 def kernel_density(spark: SparkSession, tables: str) -> DataFrame:
     """A smooth heat map of pickups, free of cell-border effects."""
@@ -43,8 +48,17 @@ def density_peak_basins(spark: SparkSession, tables: str) -> DataFrame:
 
 def variable_density_clusters(spark: SparkSession, tables: str) -> DataFrame:
     """Every city pickup with its cluster, whether dense downtown or sparse in a suburb, or null for noise."""
-    raster = Area(0.002, (-37250, -36846), (20250, 20454))
-    return density_levels.variable_density_clusters(inputs.pickups(spark, tables).drop("ts"), raster)
+    return density_levels.variable_density_clusters(inputs.pickups(spark, tables).drop("ts"), BLOCK_RASTER)
+
+
+def hot_area_outlines(spark: SparkSession, tables: str) -> DataFrame:
+    """The hot areas of pickups, saved as a file of polygons, with the drop-offs that each saved polygon holds."""
+    areas = checkpoint(outlines.hot_areas(inputs.pickups(spark, tables), BLOCK_RASTER))
+    saved = read_polygons(spark, write_delimited(areas, f"{scratch_folder(spark)}/areas", ["polygon"]), strict=True)
+    arrivals = polygon_zone_counts(prepare_dropoffs(read_table(spark, tables, "trips")), saved)
+    return areas.join(arrivals.toDF("polygon", "dropoffs"), "polygon").selectExpr(
+        *POINT, "squares", "holes", "peak_gi_star", "points AS pickups", "dropoffs", "polygon"
+    )
 
 
 def pickup_space_time_neighbors(spark: SparkSession, tables: str) -> DataFrame:
