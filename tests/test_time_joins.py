@@ -10,7 +10,7 @@ import pytest
 
 from tests.support import bag, physical_plan
 from tilewise.operators.as_of import as_of_join
-from tilewise.operators.intervals import interval_join, overlap_counts
+from tilewise.operators.intervals import interval_join, overlap_counts, slot_loads
 from tilewise.operators.ordering import in_pieces, with_running
 from tilewise.runtime import small_frame
 
@@ -71,6 +71,19 @@ def test_overlap_counts_list_no_pairs(spark):
     assert extremes == (299_999, 1, 300_000)
 
 
+@pytest.mark.parametrize("by, slots", [([], range(-200, 300, 50)), (["lane"], range(-31, 90, 7))])
+def test_slot_loads(spark, many_pieces, by, slots):
+    rows = random_intervals(5) + [(0, 3, -24, -17), (0, 3, -17, -10), (0, 3, 30, 31), (0, 4, 500, 600)]
+    expected = {}
+    for lane in {row[1 : 1 + len(by)] for row in rows}:
+        own = [row for row in valid(rows) if row[1 : 1 + len(by)] == lane]
+        for first in slots:
+            loads = [sum(row[2] <= now < row[3] for row in own) for now in range(first, first + slots.step)]
+            if any(loads):
+                expected[*lane, first, max(loads), sum(loads) / slots.step] = 1
+    assert bag(slot_loads(small_frame(spark, rows, INTERVALS), slots, by)) == expected
+
+
 @pytest.mark.parametrize("by, strategy", [([], "no_broadcast"), (["lane"], "many_tasks")])
 def test_interval_join(spark, request, by, strategy):
     request.getfixturevalue(strategy)

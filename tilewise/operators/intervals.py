@@ -1,4 +1,4 @@
-"""Intervals that overlap: how many there are for each, or which pairs.
+"""Intervals that overlap: how many there are for each, how many in each slot of time, or which pairs.
 
 An interval runs from its ``start``, included, to its ``end``, excluded, so two that only touch do not overlap. One
 with a null, or that does not end after it starts, is left out.
@@ -39,6 +39,41 @@ def overlap_counts(intervals: DataFrame) -> DataFrame:
     )
 
 
+def slot_loads(intervals: DataFrame, slots: range, by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, slot_start, peak, mean)``: the most intervals that are under way at once, and their mean over time.
+
+    ``slots`` has the starts of equally long slots, and the bounds are whole numbers. There is a row for each slot that
+    an interval with those values in ``by`` reaches into; nulls there are values like any other.
+
+    Intervals are not cut at the slots, so one of years costs as much as any other. Instead the running total is also
+    read at each slot's start, and every later change counts for the rest of its slot.
+    """
+    if not slots or slots.step < 0:
+        raise ValueError("there must be at least one slot, and they must run forwards")
+    first, length, last = (f"({number}L)" for number in (slots.start, slots.step, slots[-1] + slots.step))
+
+    def slot_of(instant: str) -> str:
+        return f"{instant} - pmod({instant} - {first}, {length})"
+
+    def net(changes: DataFrame) -> DataFrame:
+        return aggregate(changes.groupBy(*by, "_instant"), "sum(_change) AS _change")
+
+    bounds = intervals.where(f"start < end AND start < {last} AND end > {first}").selectExpr(
+        *by, f"stack(2, greatest(start, {first}), 1L, least(end, {last}), -1L) AS (_instant, _change)"
+    )
+    changes = checkpoint(net(bounds))
+    slot_starts = aggregate(changes.groupBy(*by), "min(_instant) AS _first", "max(_instant) AS _last").selectExpr(
+        *by, f"explode(sequence({slot_of('_first')}, _last, {length}))", "0L"
+    )
+    swept = with_running(net(changes.union(slot_starts)), by, ["_instant"], _load=("sum", "_change"))
+    time_left = f"(slot_start + {length} - _instant)"
+    return aggregate(
+        swept.selectExpr("*", f"{slot_of('_instant')} AS slot_start").groupBy(*by, "slot_start"),
+        "max(_load) AS peak",
+        f"sum(IF(_instant = slot_start, _load, _change) * {time_left}) / {length} AS mean",
+    ).where("peak > 0")
+
+
 def interval_join(left: DataFrame, right: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every pair of intervals with whole-number bounds that overlap and have equal values in ``by``.
 

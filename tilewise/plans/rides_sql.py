@@ -8,6 +8,21 @@ SELECT a.trip_id, count(*) - 1 AS overlapping, count(*) FILTER (b.ts <= a.ts) AS
 FROM spans a JOIN spans b ON b.ts < a.end_ts AND a.ts < b.end_ts GROUP BY a.trip_id
 """
 
+HOURLY_FLEET_LOAD = f"""
+WITH {RIDES},
+hours AS (
+    SELECT range AS hour_start, range + INTERVAL 1 HOUR AS hour_end
+    FROM range(TIMESTAMP '2011-12-01', TIMESTAMP '2012-04-01', INTERVAL 1 HOUR)),
+parts AS MATERIALIZED (
+    SELECT trip_id, vendor, hour_start, greatest(ts, hour_start) AS since, least(end_ts, hour_end) AS until
+    FROM rides JOIN trips USING (trip_id) JOIN hours ON ts < hour_end AND hour_start < end_ts WHERE ts < end_ts),
+loads AS (
+    SELECT a.trip_id, a.vendor, a.hour_start, date_diff('second', a.since, a.until) AS seconds, count(*) AS under_way
+    FROM parts a JOIN parts b ON a.vendor IS NOT DISTINCT FROM b.vendor AND a.hour_start = b.hour_start
+    WHERE b.since <= a.since AND a.since < b.until GROUP BY ALL)
+SELECT vendor, hour_start, max(under_way) AS peak, sum(seconds) / 3600 AS mean FROM loads GROUP BY ALL
+"""
+
 DOUBLE_RECORDED_RIDES = f"""
 WITH {RIDES}, spans AS MATERIALIZED (FROM rides WHERE ts < end_ts)
 SELECT a.trip_id AS left_id, b.trip_id AS right_id,
