@@ -7,7 +7,9 @@ ready-made queries over a folder of raw tables.
 
 from tilewise.functions.clock import Period
 from tilewise.functions.sql import register_functions, register_join_functions
+from tilewise.operators.as_of import as_of_join
 from tilewise.operators.counting import count_distance_pairs, count_range_pairs
+from tilewise.operators.differences import bag_difference
 from tilewise.operators.distance_join import distance_join, great_circle_join
 from tilewise.operators.filters import count_matches, distance_query, nearest_points, range_query
 from tilewise.operators.grid import Area, Grid, assign_cells, cell_counts, clip_to_grid, occupied_cells
@@ -19,20 +21,29 @@ from tilewise.operators.hotspots import (
     neighbor_weights,
     top_cells,
 )
+from tilewise.operators.hulls import convex_hulls
+from tilewise.operators.intervals import interval_join, overlap_counts, slot_loads
+from tilewise.operators.json_profile import json_profile
 from tilewise.operators.nearest import nearest_join
+from tilewise.operators.outlines import hot_areas
+from tilewise.operators.polygons import intersecting_polygons, polygon_join, polygon_zone_counts, prepare_polygons, snap
 from tilewise.operators.prepare import prepare_pickups, prepare_points, prepare_rectangles
 from tilewise.operators.range_join import range_join
+from tilewise.operators.segments import segment_join
 from tilewise.operators.zones import hot_zones, order_zones, zone_counts
 from tilewise.sources.reports import write_count_report, write_ordered_csv
-from tilewise.sources.text_files import read_points, read_rectangles, read_trips
+from tilewise.sources.text_files import read_points, read_polygons, read_rectangles, read_trips
 
 __all__ = [
     "Area",
     "Grid",
     "Period",
+    "as_of_join",
     "assign_cells",
+    "bag_difference",
     "cell_counts",
     "clip_to_grid",
+    "convex_hulls",
     "count_distance_pairs",
     "count_matches",
     "count_range_pairs",
@@ -41,24 +52,36 @@ __all__ = [
     "getis_ord",
     "great_circle_join",
     "grid_statistics",
+    "hot_areas",
     "hot_cells",
     "hot_zones",
+    "intersecting_polygons",
+    "interval_join",
+    "json_profile",
     "nearest_join",
     "nearest_points",
     "neighbor_sums",
     "neighbor_weights",
     "occupied_cells",
     "order_zones",
+    "overlap_counts",
+    "polygon_join",
+    "polygon_zone_counts",
     "prepare_pickups",
     "prepare_points",
+    "prepare_polygons",
     "prepare_rectangles",
     "range_join",
     "range_query",
     "read_points",
+    "read_polygons",
     "read_rectangles",
     "read_trips",
     "register_functions",
     "register_join_functions",
+    "segment_join",
+    "slot_loads",
+    "snap",
     "top_cells",
     "write_count_report",
     "write_ordered_csv",
