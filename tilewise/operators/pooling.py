@@ -84,8 +84,11 @@ def _pair_simultaneous(trips: DataFrame, distances: tuple[float, float]) -> Data
         )
     )
     runs = aggregate(members.groupBy("second", "run", *_ROUTE), "count(*) AS length", "max(trip_id) AS last_id")
+    # A run that has its second to itself finds nobody waiting, and need not go to Python.
     takers = (
         across_cores(runs, "second")
+        .selectExpr("*", "count(*) OVER (PARTITION BY second) > 1 AS has_company")
+        .where("has_company")
         .sortWithinPartitions("second", "run")
         .mapInArrow(partial(_serve_waiting, distances=distances), "run bigint, takes array<bigint>")
     )
