@@ -8,6 +8,8 @@ ready-made queries over a folder of raw tables.
 from tilewise.functions.clock import Period
 from tilewise.functions.sql import register_functions, register_join_functions
 from tilewise.operators.as_of import as_of_join
+from tilewise.operators.clipping import clip_segments, polygon_traffic
+from tilewise.operators.corridors import corridor_counts, corridor_join, nearest_polygon, polygon_distance_join
 from tilewise.operators.counting import count_distance_pairs, count_range_pairs
 from tilewise.operators.differences import bag_difference
 from tilewise.operators.distance_join import distance_join, great_circle_join
@@ -42,8 +44,11 @@ __all__ = [
     "assign_cells",
     "bag_difference",
     "cell_counts",
+    "clip_segments",
     "clip_to_grid",
     "convex_hulls",
+    "corridor_counts",
+    "corridor_join",
     "count_distance_pairs",
     "count_matches",
     "count_range_pairs",
@@ -60,12 +65,15 @@ __all__ = [
     "json_profile",
     "nearest_join",
     "nearest_points",
+    "nearest_polygon",
     "neighbor_sums",
     "neighbor_weights",
     "occupied_cells",
     "order_zones",
     "overlap_counts",
+    "polygon_distance_join",
     "polygon_join",
+    "polygon_traffic",
     "polygon_zone_counts",
     "prepare_pickups",
     "prepare_points",

@@ -132,6 +132,15 @@ def turn(segment: Segment, point: Point) -> str:
     return f"(({b.x} - {a.x}) * ({point.y} - {a.y}) - ({b.y} - {a.y}) * ({point.x} - {a.x}))"
 
 
+def is_left_when_nudged(segment: Segment, point: Point, backwards: bool = False) -> str:
+    """Whether a whole-number point is left of the segment once it is nudged east, and far less north.
+
+    It is then never on the segment's line (Edelsbrunner and Mücke, 1990). ``backwards`` nudges it the opposite way.
+    """
+    (ax, ay), (bx, by) = reversed(segment) if backwards else segment
+    return f"({turn(segment, point)} >= IF({by} < {ay} OR {by} = {ay} AND {bx} > {ax}, 0, 1))"
+
+
 def squared_distance(a: Point, b: Point) -> str:
     dx, dy = f"({a.x} - {b.x})", f"({a.y} - {b.y})"
     return f"({dx} * {dx} + {dy} * {dy})"
@@ -142,6 +151,14 @@ def distance(a: Point, b: Point) -> str:
     return f"sqrt{squared_distance(a, b)}"
 
 
+def segment_distance(point: Point, segment: Segment) -> str:
+    """The planar distance to the nearest place on a segment, which may be a single place."""
+    offset, span = (Point(*(f"double({to} - {at})" for to, at in zip(end, segment.a))) for end in (point, segment.b))
+    along = f"try_divide({offset.x} * {span.x} + {offset.y} * {span.y}, {span.x} * {span.x} + {span.y} * {span.y})"
+    share = f"least(greatest({along}, 0D), 1D)"
+    return f"sqrt(pow({offset.x} - {share} * {span.x}, 2) + pow({offset.y} - {share} * {span.y}, 2))"
+
+
 def least_distance(point: Point, box: Box) -> str:
     """A lower bound, exact under rounding, on the :func:`distance` to any point of the box."""
     dx = f"greatest({box.min_x} - {point.x}, {point.x} - {box.max_x}, 0D)"

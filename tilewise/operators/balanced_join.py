@@ -65,10 +65,10 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def prefix_clashes(
-    left: DataFrame, right: DataFrame, left_prefix: str, right_prefix: str
+    left: DataFrame, right: DataFrame, left_prefix: str, right_prefix: str, shared: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
-    """Both frames, with prefixes on the column names that they have in common."""
-    clashes = set(left.columns) & set(right.columns)
+    """Both frames, with prefixes on the column names that they have in common, but for the ``shared`` ones."""
+    clashes = (set(left.columns) & set(right.columns)) - set(shared)
     if not clashes:
         return left, right
     return (

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tilewise.functions.geometry import POINT, double
+from tilewise.operators.clipping import polygon_traffic
 from tilewise.operators.grid import Area
 from tilewise.operators.polygons import (
     COORDINATE_LIMIT,
@@ -25,6 +26,7 @@ from tilewise.operators.polygons import (
     snap,
 )
 from tilewise.operators.range_join import range_join
+from tilewise.operators.segments import ENDS
 from tilewise.operators.zones import distinct_zones
 from tilewise.runtime import aggregate, checkpoint, send_with_tasks
 
@@ -76,6 +78,18 @@ def zone_hull_overlaps(pickups: DataFrame, zones: DataFrame, city: Area = Area()
     return intersecting_polygons(hulls, "rectangle").toDF("zone_a", "zone_b", "kind")
 
 
+def zone_hull_mileage(pickups: DataFrame, routes: DataFrame, zones: DataFrame, city: Area = Area()) -> DataFrame:
+    """``(rectangle, rides, passing, length)`` for each hull of :func:`zone_pickup_hulls`: the traffic on its ground.
+
+    ``routes`` are segments ``(x1, y1, x2, y2)`` in degrees. ``rides`` counts those with a stretch in the hull,
+    ``passing`` those of them that begin and end outside it, and ``length`` is that of all stretches, in degrees.
+    """
+    hulls = _zone_hulls(pickups, zones, city)
+    return hulls.join(polygon_traffic(snap(routes, axes=ENDS), hulls, "zone"), "zone").selectExpr(
+        "rectangle", "segments AS rides", "passing", f"length / {double(UNITS_PER_DEGREE)} AS length"
+    )
+
+
 def _zone_hulls(pickups: DataFrame, zones: DataFrame, city: Area) -> DataFrame:
     """``(zone, n, corners, rectangle, rings)``, where ``zone`` is a number that stands for the text."""
     numbered = checkpoint(distinct_zones(zones).selectExpr("*", "monotonically_increasing_id() AS zone"))

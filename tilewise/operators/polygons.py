@@ -11,10 +11,13 @@ does not grow with the polygon.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tilewise.functions import wkt
-from tilewise.functions.geometry import POINT, Point, Segment, contains, turn
+from tilewise.functions.geometry import POINT, Point, Segment, contains, is_left_when_nudged, turn
 from tilewise.functions.text import is_finite
 from tilewise.operators.balanced_join import balanced_join
 from tilewise.operators.prepare import rejection
@@ -48,10 +51,10 @@ def prepare_polygons(frame: DataFrame, column: str = "polygon", strict: bool = F
     )
 
 
-def snap(points: DataFrame, units_per_degree: int = UNITS_PER_DEGREE) -> DataFrame:
-    """The points with ``x`` and ``y`` in whole units, halves rounded up. Null and non-finite points are left out."""
-    whole = (f"{wkt.snapped(axis, units_per_degree)} AS {axis}" for axis in POINT)
-    return points.where(is_finite(*POINT)).selectExpr("* EXCEPT (x, y)", *whole)
+def snap(rows: DataFrame, units_per_degree: int = UNITS_PER_DEGREE, axes: Sequence[str] = POINT) -> DataFrame:
+    """The rows with their ``axes`` in whole units, halves rounded up. Those with a null or non-finite one go."""
+    whole = (f"{wkt.snapped(axis, units_per_degree)} AS {axis}" for axis in axes)
+    return rows.where(is_finite(*axes)).selectExpr(f"* EXCEPT ({', '.join(axes)})", *whole)
 
 
 def ring_area(ring: str) -> str:
@@ -66,19 +69,27 @@ def ring_text(ring: str) -> str:
     return f"array_join(transform({ring}, corner -> concat(corner.x, ' ', corner.y)), ',')"
 
 
-def polygon_join(points: DataFrame, polygons: DataFrame, key: str) -> DataFrame:
+def polygon_edges(polygons: DataFrame, key: str) -> DataFrame:
+    """``(key, x1, y1, x2, y2)`` for each edge of each ring."""
+    return polygons.selectExpr(key, _EACH_EDGE)
+
+
+def polygon_join(points: DataFrame, polygons: DataFrame, key: str, closed: bool = True) -> DataFrame:
     """Every point, with its columns, and the ``key`` of each polygon that contains it, edges included.
 
     A polygon has a unique ``key`` and ``rings``, each an array of corners ``(x, y)`` in either direction. Rings may
     be concave or cross themselves, and what lies in an even number of them is outside, which makes holes. A ring of
     two corners or one holds just that segment or place.
+
+    Unless ``closed``, a point on an edge goes with the ground east of it, or north of a level edge. Districts that
+    share their borders then hold every point exactly once.
     """
     tiles, size = checkpoint_measured(polygon_tiles(polygons, key), levels="collect_set(_level)")
     levels = ", ".join(map(str, size.levels or [0]))
     located = points.selectExpr("*", f"explode(array({levels})) AS _level").selectExpr(
         "*", "shiftright(bigint(y), _level) AS _band", "shiftright(bigint(x), _level) AS _column"
     )
-    pairs = balanced_join(located, tiles, _TILE, size.bytes, f"size(_edges) = 0 OR {_is_inside_border_tile()}")
+    pairs = balanced_join(located, tiles, _TILE, size.bytes, f"size(_edges) = 0 OR {_is_inside_border_tile(closed)}")
     return pairs.drop(*_TILE, "_is_corner_inside", "_edges")
 
 
@@ -98,7 +109,7 @@ def intersecting_polygons(polygons: DataFrame, key: str) -> DataFrame:
     """
     polygons = checkpoint(polygons.select(key, "rings"))
     pair = [f"left_{key}", f"right_{key}"]
-    bordering = crossing_pairs(polygons.selectExpr(key, _EACH_EDGE), key).selectExpr(*pair, "true AS is_border")
+    bordering = crossing_pairs(polygon_edges(polygons, key), key).selectExpr(*pair, "true AS is_border")
     corners = polygons.selectExpr(f"{key} AS _own", "inline(flatten(transform(rings, ring -> slice(ring, 1, 1))))")
     enclosed = polygon_join(corners, polygons, key).where(f"_own != {key}")
     contacts = bordering.union(enclosed.selectExpr(f"least(_own, {key})", f"greatest(_own, {key})", "false"))
@@ -147,23 +158,19 @@ def _first_corners_beyond(edges: DataFrame) -> DataFrame:
     return crossed.selectExpr("*", f"shiftright({rounded_up} + _side - 1, _level) AS _column")
 
 
-def _is_inside_border_tile() -> str:
+def _is_inside_border_tile(closed: bool) -> str:
     """The way leads up from the tile's corner and then right to the point.
 
     All places on it are thought of as nudged to the right, and far less upwards, so that none is on an edge or level
-    with a corner (Edelsbrunner and Mücke, 1990). Points on an edge are accepted beforehand.
+    with a corner. If the polygons are ``closed``, points on an edge are accepted beforehand.
     """
     edge = Segment.columns("edge.")
     (ax, ay), (bx, by) = edge
     corner = Point("shiftleft(_column, _level)", "shiftleft(_band, _level)")
     bend = Point(corner.x, "y")
-
-    def is_left(place: Point) -> str:
-        return f"({turn(edge, place)} >= IF({by} < {ay} OR {by} = {ay} AND {bx} > {ax}, 0, 1))"
-
+    is_left = partial(is_left_when_nudged, edge)
     upwards = f"(({ax} > {corner.x}) != ({bx} > {corner.x}) AND {is_left(corner)} != {is_left(bend)})"
     rightwards = f"(({ay} > y) != ({by} > y) AND {is_left(bend)} != {is_left(POINT)})"
-    return (
-        f"exists(_edges, edge -> {turn(edge, POINT)} = 0 AND {contains(edge.bounds, POINT)})"
-        f" OR aggregate(_edges, _is_corner_inside, (is_inside, edge) -> is_inside != ({upwards} != {rightwards}))"
-    )
+    is_on_edge = f"exists(_edges, edge -> {turn(edge, POINT)} = 0 AND {contains(edge.bounds, POINT)})"
+    is_inside = f"aggregate(_edges, _is_corner_inside, (is_inside, edge) -> is_inside != ({upwards} != {rightwards}))"
+    return f"{is_on_edge} OR {is_inside}" if closed else is_inside

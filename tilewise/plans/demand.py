@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tilewise.functions.geometry import POINT, Point
 from tilewise.jobs.pickup_store import read_pyramid, write_pyramid
-from tilewise.operators import counting, density_levels, outlines, pooling, stands, surfaces
+from tilewise.operators import corridors, counting, density_levels, outlines, pooling, stands, surfaces
 from tilewise.operators.grid import Area, tile_counts
-from tilewise.operators.polygons import polygon_zone_counts
+from tilewise.operators.polygons import UNITS_PER_DEGREE, polygon_zone_counts, prepare_polygons, snap
 from tilewise.operators.prepare import prepare_dropoffs, prepare_pickups
 from tilewise.plans import inputs
 from tilewise.runtime import checkpoint, checkpoint_measured, scratch_folder
@@ -61,6 +61,16 @@ def hot_area_outlines(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def dropoffs_near_hot_areas(spark: SparkSession, tables: str) -> DataFrame:
+    """How far a freed cab is from demand: every city drop-off with the nearest hot area within 0.01 degrees, if any."""
+    areas = prepare_polygons(outlines.hot_areas(inputs.pickups(spark, tables), BLOCK_RASTER), strict=True)
+    dropoffs = prepare_dropoffs(read_table(spark, tables, "trips")).where(Area().holds(POINT)).select("trip_id", *POINT)
+    named = areas.selectExpr("struct(x, y) AS area", "rings")
+    return corridors.nearest_polygon(snap(dropoffs), named, "area", UNITS_PER_DEGREE / 100).selectExpr(
+        "trip_id", "area.x AS area_x", "area.y AS area_y", f"distance / {UNITS_PER_DEGREE} AS distance"
+    )
+
+
 def pickup_space_time_neighbors(spark: SparkSession, tables: str) -> DataFrame:
     """For every pickup, the number of others within 0.001 degrees and ten minutes."""
     return counting.space_time_neighbors(inputs.timed_pickups(spark, tables), 0.001, 600, key="trip_id")

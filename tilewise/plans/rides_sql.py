@@ -68,3 +68,13 @@ SELECT left_id, right_id,
        CASE abs(s1) + abs(s2) + abs(s3) + abs(s4) WHEN 4 THEN 'cross' WHEN 0 THEN 'collinear' ELSE 'touch' END AS kind
 FROM pairs WHERE s1 * s2 <= 0 AND s3 * s4 <= 0
 """
+
+PICKUPS_ALONG_ROUTES = f"""
+WITH {CITY_RIDES},
+pairs AS (
+    SELECT a.trip_id, a.end_x - a.x AS run, a.end_y - a.y AS rise, b.x - a.x AS dx, b.y - a.y AS dy,
+           least(greatest(coalesce((dx * run + dy * rise) / nullif(run * run + rise * rise, 0), 0), 0), 1) AS along,
+           dx - along * run AS off_x, dy - along * rise AS off_y
+    FROM city_rides a JOIN city_rides b ON floor(epoch(a.ts) / 900) = floor(epoch(b.ts) / 900))
+SELECT trip_id, count(*) FILTER (sqrt(off_x * off_x + off_y * off_y) <= 2e-3) - 1 AS pickups FROM pairs GROUP BY ALL
+"""

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tilewise.functions.geometry import POINT
 from tilewise.operators import hulls, medians, zones
 from tilewise.operators.prepare import prepare_dropoffs
+from tilewise.operators.segments import ENDS
 from tilewise.plans import inputs
 from tilewise.sources.tables import read_table
 
@@ -84,3 +86,9 @@ def zone_pickup_hulls(spark: SparkSession, tables: str) -> DataFrame:
 def zone_hull_overlaps(spark: SparkSession, tables: str) -> DataFrame:
     """Which zones really share ground: each two whose pickups' convex outlines meet."""
     return hulls.zone_hull_overlaps(inputs.pickups(spark, tables), inputs.zones(spark, tables))
+
+
+def zone_hull_mileage(spark: SparkSession, tables: str) -> DataFrame:
+    """How much traffic each zone bears: the straight routes of city rides, cut to the convex outline of its pickups."""
+    routes = inputs.city_rides(spark, tables).select(*POINT, *inputs.DROPOFF).toDF(*ENDS)
+    return hulls.zone_hull_mileage(inputs.pickups(spark, tables), routes, inputs.zones(spark, tables))

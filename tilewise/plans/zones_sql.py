@@ -1,6 +1,6 @@
 """The results of ``plans.zones`` in plain DuckDB SQL."""
 
-from tilewise.plans.inputs_sql import IN_CITY, PICKUPS, RIDES, ZONES, cube, gi_star, inside
+from tilewise.plans.inputs_sql import CITY_RIDES, IN_CITY, PICKUPS, RIDES, ZONES, cube, gi_star, inside
 
 ZONED = f"""{PICKUPS}, {ZONES},
 zoned AS (SELECT rectangle, p.* FROM pickups p JOIN zone_list z ON {inside("p", "z")}),
@@ -119,3 +119,89 @@ SELECT position, c.x, c.y, c.z, rectangle, count(*) AS pickups, count(*) / n AS
 FROM ranked c JOIN zoned p ON c.x = floor(p.x / 1e-2) AND c.y = floor(p.y / 1e-2) AND c.z = day(ts)
 GROUP BY position, c.x, c.y, c.z, rectangle, n
 """
+
+
+def _snapped(**axes: str) -> str:
+    return ", ".join(f"floor({degrees} * 1e6 + 5e-1)::BIGINT AS {name}" for name, degrees in axes.items())
+
+
+def _turn(edge: str, x: str, y: str) -> str:
+    return f"(({edge}.x2 - {edge}.x1) * ({y} - {edge}.y1) - ({edge}.y2 - {edge}.y1) * ({x} - {edge}.x1))"
+
+
+# The lower half of a hull follows the least slope eastwards. The upper half does the same on the mirrored places.
+_HULLS = f"""{ZONES},
+members AS MATERIALIZED (
+    SELECT rectangle, {_snapped(x="p.x", y="p.y")} FROM (FROM rides WHERE {IN_CITY}) p
+    JOIN zone_list ON p.x BETWEEN min_x AND max_x AND p.y BETWEEN min_y AND max_y),
+halves AS MATERIALIZED (
+    SELECT DISTINCT rectangle, half, struct_pack(x := half * x, y := half * y) AS place
+    FROM members, (VALUES (1), (-1)) signs(half)),
+chains(rectangle, half, step, corner) AS (
+    SELECT rectangle, half, 0, min(place) FROM halves GROUP BY rectangle, half
+    UNION ALL
+    SELECT rectangle, half, step + 1, first(place ORDER BY (place.y - corner.y) / (place.x - corner.x), place.x DESC)
+    FROM chains JOIN halves USING (rectangle, half) WHERE place.x > corner.x GROUP BY ALL),
+edges AS MATERIALIZED (
+    SELECT *, coalesce(lead(x1) OVER ring, first(x1) OVER ring) AS x2,
+           coalesce(lead(y1) OVER ring, first(y1) OVER ring) AS y2
+    FROM (SELECT rectangle, half * corner.x AS x1, half * corner.y AS y1, min([-half, step]) AS number
+          FROM chains GROUP BY ALL)
+    WINDOW ring AS (PARTITION BY rectangle ORDER BY number)),
+hulls AS MATERIALIZED (
+    SELECT rectangle, string_agg(x1 || ' ' || y1, ',' ORDER BY number) AS outline,
+           sum(x1 * y2 - x2 * y1) / 2 / 1e12 AS area, min(x1) AS west, max(x1) AS east, min(y1) AS south,
+           max(y1) AS north
+    FROM edges GROUP BY rectangle)"""
+
+ZONE_PICKUP_HULLS = f"""
+WITH RECURSIVE {RIDES}, {_HULLS},
+arrivals AS (
+    SELECT trip_id, {_snapped(x="d.x", y="d.y")} FROM (SELECT trip_id, end_x AS x, end_y AS y FROM rides) d
+    WHERE {IN_CITY}),
+inside AS (
+    SELECT rectangle, trip_id FROM arrivals JOIN hulls ON x BETWEEN west AND east AND y BETWEEN south AND north
+    JOIN edges e USING (rectangle) GROUP BY ALL HAVING min({_turn("e", "x", "y")}) >= 0)
+SELECT rectangle, (SELECT count(*) FROM members WHERE rectangle = h.rectangle) AS pickups, outline, area,
+       (SELECT count(*) FROM inside WHERE rectangle = h.rectangle) AS dropoffs
+FROM hulls h
+"""
+
+
+def _reaches(edge: str, other: str) -> str:
+    sides = " * ".join(f"sign{_turn(edge, f'{other}.x{end}', f'{other}.y{end}')}" for end in (1, 2))
+    spans = (f"least({edge}.{axis}1, {edge}.{axis}2) <= greatest({other}.{axis}1, {other}.{axis}2)" for axis in "xy")
+    return " AND ".join([*spans, f"{sides} <= 0"])
+
+
+ZONE_HULL_OVERLAPS = f"""
+WITH RECURSIVE {RIDES}, {_HULLS},
+contacts AS (
+    SELECT a.rectangle AS one, b.rectangle AS other, 'border' AS kind
+    FROM edges a JOIN edges b ON {_reaches("a", "b")} AND {_reaches("b", "a")}
+    UNION ALL
+    SELECT a.rectangle, b.rectangle, 'nested' FROM edges a, edges b WHERE b.number = [-1, 0]
+    GROUP BY a.rectangle, b.rectangle HAVING min({_turn("a", "b.x1", "b.y1")}) > 0)
+SELECT least(one, other) AS zone_a, greatest(one, other) AS zone_b, min(kind) AS kind
+FROM contacts WHERE one != other GROUP BY ALL
+"""
+
+# A hull is convex, so a route is in it from the last edge that lets it in to the first that lets it out.
+ZONE_HULL_MILEAGE = f"""
+WITH RECURSIVE {CITY_RIDES}, {_HULLS},
+routes AS (SELECT trip_id, {_snapped(px="x", py="y", qx="end_x", qy="end_y")} FROM city_rides),
+sides AS (
+    SELECT rectangle, trip_id, sqrt((qx - px) * (qx - px) + (qy - py) * (qy - py)) AS whole,
+           {_turn("e", "px", "py")} AS p, {_turn("e", "qx", "qy")} AS q,
+           IF(y2 < y1 OR y2 = y1 AND x2 > x1, 0, 1) AS least_inside
+    FROM routes JOIN hulls ON least(px, qx) <= east AND west <= greatest(px, qx)
+                          AND least(py, qy) <= north AND south <= greatest(py, qy)
+    JOIN edges e USING (rectangle) WHERE area > 0),
+stretches AS (
+    SELECT rectangle, trip_id, whole, max(IF(p < least_inside, p / (p - q), 0)) AS enters,
+           min(IF(q < least_inside, p / (p - q), 1)) AS leaves
+    FROM sides GROUP BY ALL HAVING bool_and(greatest(p, q) >= least_inside) AND enters < leaves)
+SELECT rectangle, count(trip_id) AS rides, count(*) FILTER (enters > 0 AND leaves < 1) AS passing,
+       coalesce(sum(whole * (leaves - enters)), 0) / 1e6 AS length
+FROM hulls LEFT JOIN stretches USING (rectangle) GROUP BY ALL
+"""
