@@ -66,6 +66,37 @@ def test_crowds_chains_and_copies_equal_all_pairs(spark, monkeypatch, each_join)
     )
 
 
+@pytest.mark.parametrize("scale", [1e-300, 1e300])
+def test_two_close_cores_with_a_halo_equal_all_pairs(spark, monkeypatch, scale):
+    monkeypatch.setattr(vector_duplicates, "BLOCK_VECTORS", 40)
+    draw = np.random.default_rng(6)
+    center = unit(draw.normal(size=(1, 32)))
+    shells = [(center, 0.999, 200), (center, 0.995, 60), (center, 0.985, 40), (turned(center, 0.98, draw), 0.999, 150)]
+    vectors = draw.permutation(np.vstack([turned(np.repeat(at, n, axis=0), cosine, draw) for at, cosine, n in shells]))
+
+    linked = vectors @ vectors.T >= 0.98
+    ids, lowest = np.arange(len(vectors)), lowest_connected(linked)
+    rows = small_frame(spark, [(number, vector, 0) for number, vector in enumerate((scale * vectors).tolist())], SCHEMA)
+    found = near_duplicate_vectors(rows, index=LatticeHash(tables=20))
+    assert bag(found) == Counter(zip(ids, linked.sum(axis=1) - 1, lowest, ids == lowest))
+
+
+def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    seats, compare_blocks = [], vector_duplicates._compare_blocks
+
+    def counting_seats(dealt, threshold):
+        seats.append(dealt.count())
+        return compare_blocks(dealt, threshold)
+
+    monkeypatch.setattr(vector_duplicates, "_compare_blocks", counting_seats)
+    monkeypatch.setattr(vector_duplicates, "BLOCK_VECTORS", 20)
+    draw = np.random.default_rng(7)
+    crowd = turned(np.repeat(unit(draw.normal(size=(1, 64))), 2000, axis=0), 0.9999, draw)
+    rows = small_frame(spark, [(number, vector, 0) for number, vector in enumerate(crowd.tolist())], SCHEMA)
+    assert bag(near_duplicate_vectors(rows), "n_links", "component_id") == {(1999, 0): 2000}
+    assert sum(seats) < 2000
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [

@@ -4,6 +4,9 @@ Only cell names and row numbers are shuffled to find the cells that several vect
 so cells with the same first member are merged into one *meeting*. A vector then travels to a few meetings, or to
 none if it is alone in all its cells. A crowded meeting is cut into tiles of bounded size. Each tile is one matrix
 product and returns a row per vector, so the pairs of a crowd are never listed.
+
+The vectors within half the threshold's angle of a crowd's mean direction are its *core*. Any two of them are linked,
+by the triangle inequality, so they are only counted. A tight group of near copies thus costs linear work.
 """
 
 from __future__ import annotations
@@ -18,11 +21,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from tilewise.functions.geometry import double
 from tilewise.llm.batches import sliced_column
 from tilewise.llm.lattice import LatticeHash
-from tilewise.operators.balanced_join import attach
+from tilewise.operators.balanced_join import attach, balanced_join
 from tilewise.operators.components import connected_components
-from tilewise.runtime import across_cores, aggregate, checkpoint, send_with_tasks
+from tilewise.runtime import across_cores, aggregate, checkpoint, checkpoint_measured, send_with_tasks
 
 # A tile compares two blocks of about so many vectors.
 BLOCK_VECTORS = 1024
@@ -30,7 +34,11 @@ BLOCK_VECTORS = 1024
 # So many components are hashed in one step.
 _SLICE_COMPONENTS = 1 << 18
 
+# A core's pairs exceed the threshold by this much, which is far more than rounding can take away.
+_CORE_MARGIN = 1e-9
+
 _TILE = ("scope", "meeting", "low_block", "high_block")
+_EACH_MEETING = "posexplode(meetings) AS (place, meeting)"
 
 send_with_tasks(__name__)
 
@@ -110,14 +118,76 @@ def _meetings(vectors: DataFrame, index: LatticeHash, radius: float) -> DataFram
 
 
 def _verify(invited: DataFrame, threshold: float) -> DataFrame:
-    """``(node, links, leader)`` from each tile in which a node has links; those lead it to the leader."""
-    guests = checkpoint(invited).selectExpr("*", "posexplode(meetings) AS (place, meeting)")
-    sizes = aggregate(guests.groupBy("meeting"), f"ceil(count(*) / {BLOCK_VECTORS}) AS blocks")
-    dealt = attach(guests, sizes.where("blocks > 1"), ["meeting"]).selectExpr(
+    """``(node, links, leader)`` from each core and tile in which a node has links; those lead it to the leader."""
+    invited = checkpoint(invited)
+    sizes = aggregate(invited.selectExpr("explode(meetings) AS meeting").groupBy("meeting"), "count(*) AS guests")
+    crowds, found = checkpoint_measured(sizes.where(f"guests > {BLOCK_VECTORS}"))
+    if not found.rows:
+        whole = invited.selectExpr("*", _EACH_MEETING, "bigint(NULL) AS core", "0L AS block", "0L AS other_block")
+        return _compare_blocks(whole, threshold)
+
+    members = checkpoint(_core_members(invited, crowds, found.bytes, threshold))
+    cores = aggregate(members.groupBy("core"), "sum(copies) AS core_copies", "min(node) AS leader")
+    counted = attach(members, cores, ["core"]).selectExpr("node", "core_copies - copies AS links", "leader")
+    guests = checkpoint(invited.join(members.select("node", "core").hint("merge"), "node", "left"))
+    compared = _compare_blocks(_deal_into_blocks(guests.selectExpr("*", _EACH_MEETING)), threshold)
+    return compared.union(counted.where("links > 0"))
+
+
+def _core_members(invited: DataFrame, crowds: DataFrame, crowd_bytes: int, threshold: float) -> DataFrame:
+    """``(node, copies, core)`` for each vector that is in the core of the largest crowd that it attends."""
+    visits = invited.selectExpr("node", "explode(meetings) AS meeting")
+    homes = aggregate(
+        balanced_join(visits, crowds, ["meeting"], crowd_bytes).groupBy("node"),
+        "max_by(meeting, struct(guests, meeting)) AS home",
+    )
+    housed = invited.join(homes.hint("merge"), "node").selectExpr(
+        "node", "copies", "xxhash64(scope, home) AS core", "embedding AS direction"
+    )
+    units = checkpoint(_normalized(housed, "direction"))
+    components = units.selectExpr("core", "posexplode(direction) AS (axis, x)")
+    sums = aggregate(components.groupBy("core", "axis"), "sum(x) AS x")
+    centers = aggregate(sums.groupBy("core"), "sort_array(collect_list(struct(axis, x))).x AS center")
+    cosine = "aggregate(zip_with(direction, center, (a, b) -> a * b), 0D, (total, product) -> total + product)"
+    at_half_angle = math.sqrt((1 + threshold + _CORE_MARGIN) / 2)
+    centered = attach(units, _normalized(centers, "center"), ["core"])
+    return centered.where(f"{cosine} >= {double(at_half_angle)}").select("node", "copies", "core")
+
+
+def _normalized(rows: DataFrame, vector: str) -> DataFrame:
+    """Scale a column of vectors to length 1, by way of their largest component so that no square overflows."""
+    largest = f"array_max(transform({vector}, x -> abs(double(x))))"
+    length = f"sqrt(aggregate({vector}, 0D, (total, x) -> total + x * x))"
+    for divisor in (largest, length):
+        divided = f"zip_with({vector}, array_repeat({divisor}, size({vector})), (x, by) -> try_divide(double(x), by))"
+        rows = rows.selectExpr(f"* EXCEPT ({vector})", f"{divided} AS {vector}")
+    return rows
+
+
+def _deal_into_blocks(guests: DataFrame) -> DataFrame:
+    """Give each guest of a meeting its ``block``, and copy it for each ``other_block`` that it is compared with.
+
+    A crowd's largest core has blocks of its own. They follow the loose ones, and are compared with those only.
+    """
+    parties = aggregate(guests.groupBy("meeting", "core"), "count(*) AS guests", "count(core) AS in_core")
+    crowds = aggregate(parties.groupBy("meeting"), "sum(guests) AS guests", "max(struct(in_core, core)) AS largest")
+    layouts = crowds.where(f"guests > {BLOCK_VECTORS}").selectExpr(
+        "meeting",
+        "largest.core AS largest_core",
+        f"ceil(largest.in_core / {BLOCK_VECTORS}) AS core_blocks",
+        f"ceil((guests - largest.in_core) / {BLOCK_VECTORS}) AS loose_blocks",
+    )
+    loose, in_core = "coalesce(loose_blocks, 1)", "core = largest_core"
+    partners = f"{loose} + IF({in_core}, 0, coalesce(core_blocks, 0))"
+    return attach(guests, layouts, ["meeting"]).where(f"{loose} > 0").selectExpr(
         "*",
-        "pmod(content.low, coalesce(blocks, 1)) AS block",
-        "explode(sequence(0, coalesce(blocks, 1) - 1)) AS other_block",
+        f"IF({in_core}, {loose} + pmod(content.low, core_blocks), pmod(content.low, {loose})) AS block",
+        f"explode(sequence(0, {partners} - 1)) AS other_block",
     )
+
+
+def _compare_blocks(dealt: DataFrame, threshold: float) -> DataFrame:
+    """Verify each tile. A core counts as a meeting before all others, so its pairs are not counted again."""
     seated = dealt.selectExpr(
         "scope",
         "meeting",
@@ -127,7 +197,7 @@ def _verify(invited: DataFrame, threshold: float) -> DataFrame:
         "node",
         "copies",
         "embedding",
-        "slice(meetings, 1, place) AS earlier",
+        "array_compact(array_append(slice(meetings, 1, place), core)) AS earlier",
     )
     in_order = across_cores(seated, *_TILE).selectExpr(
         f"* EXCEPT ({', '.join(_TILE)})", f"row_number() OVER (PARTITION BY {', '.join(_TILE)} ORDER BY block) AS seat"
