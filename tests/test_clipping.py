@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from fractions import Fraction
 from itertools import pairwise
 
@@ -74,4 +75,8 @@ def test_traffic_worked_by_hand(spark):
     through, leaving, within, touching = (-5, 5, 15, 5), (6, 5, 20, 5), (1, 1, 4, 5), (-5, 5, 5, 15)
     lines = lines_frame(spark, [through, through, leaving, within, touching])
     traffic = polygon_traffic(lines, polygons_frame(spark, [square, remote]), "shape")
-    assert sorted(bag(traffic)) == [(0, 4, 2, pytest.approx(10 + 10 + 4 + 5)), (1, 0, 0, 0)]
+    assert sorted(traffic.collect()) == [(0, 4, 2, pytest.approx(10 + 10 + 4 + 5)), (1, 0, 0, 0)]
+
+    # The JVM only interprets methods of over 8,000 bytes.
+    generated = spark._jvm.PythonSQLUtils.explainString(traffic._jdf.queryExecution(), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", generated))) <= 8000

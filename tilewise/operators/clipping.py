@@ -13,7 +13,7 @@ from tilewise.functions.geometry import Segment, distance, is_left_when_nudged,
 from tilewise.operators.balanced_join import balanced_join
 from tilewise.operators.polygons import polygon_edges, polygon_join
 from tilewise.operators.segments import ENDS, SEGMENT, segment_join
-from tilewise.runtime import aggregate, checkpoint, checkpoint_measured
+from tilewise.runtime import aggregate, checkpoint, checkpoint_measured, spread
 
 
 def clip_segments(segments: DataFrame, polygons: DataFrame, key: str) -> DataFrame:
@@ -46,7 +46,7 @@ def polygon_traffic(segments: DataFrame, polygons: DataFrame, key: str) -> DataF
 
 def _clip_distinct(segments: DataFrame, polygons: DataFrame, key: str) -> DataFrame:
     """``(*ENDS, copies, key, stretches, share)`` for the distinct segments."""
-    lines = checkpoint(aggregate(segments.select(*ENDS).dropna().groupBy(*ENDS), "count(*) AS copies"))
+    lines = checkpoint(spread(aggregate(segments.select(*ENDS).dropna().groupBy(*ENDS), "count(*) AS copies")))
     polygons = checkpoint(polygons.select(key, "rings"))
     line, edge = Segment.columns("left_"), Segment.columns("right_")
     # Nudging the line one way is nudging the edge the other way.
@@ -55,10 +55,10 @@ def _clip_distinct(segments: DataFrame, polygons: DataFrame, key: str) -> DataFr
         for one, other, backwards in ((edge, line, False), (line, edge, True))
     )
     before, after = (f"double({turn(edge, end)})" for end in line)
-    crossings = (
-        segment_join(lines, polygon_edges(polygons, key))
-        .where(" AND ".join(straddles))
-        .selectExpr(*line.a, *line.b, "left_copies", f"right_{key}", f"abs({before} / ({before} - {after}))")
+    crossing = ", ".join([*line.a, *line.b, "left_copies", f"right_{key}", f"abs({before} / ({before} - {after}))"])
+    # As a filter this test would move into the join, whose generated method would then be too long to be compiled.
+    crossings = segment_join(lines, polygon_edges(polygons, key)).selectExpr(
+        f"inline(IF({' AND '.join(straddles)}, array(struct({crossing})), NULL))"
     )
     starts = polygon_join(lines.selectExpr("*", "x1 AS x", "y1 AS y"), polygons, key, closed=False)
     changes = aggregate(
