@@ -106,6 +106,15 @@ def test_checkpoints_are_reliable(spark):
     assert runtime.scratch_folder(spark).startswith(runtime.shared_folder(spark))
 
 
+def test_size_estimates_stay_short_through_repeated_self_joins(spark):
+    pointers = spark.range(5).selectExpr("id", "(id + 1) % 5 AS ahead")
+    for _ in range(13):
+        doubled = pointers.join(pointers.toDF("ahead", "further"), "ahead")
+        pointers = runtime.checkpoint(doubled.selectExpr("id", "further AS ahead"))
+    assert pointers._jdf.queryExecution().analyzed().stats().sizeInBytes() < 10**100
+    assert sorted(runtime.spread(pointers).collect()) == [(number, (number + 2**13) % 5) for number in range(5)]
+
+
 def test_a_temporary_folder_takes_nothing_else_with_it(spark):
     kept = runtime.scratch_folder(spark)
     with runtime.temporary_folder(spark) as folder:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import sys
 import tempfile
 from collections.abc import Sequence
@@ -23,6 +24,9 @@ DEFAULT_BROADCAST_LIMIT = 48 << 20
 # Spark does not split a scan into tasks smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
+# How Spark prints an estimated size of 1e100 bytes or more.
+_RUNAWAY_ESTIMATE = re.compile(r"E\+\d{3}")
+
 
 def start_session() -> SparkSession:
     """The session of a command-line run, in which Spark clears the checkpoints that are no longer used."""
@@ -60,7 +64,20 @@ def temporary_folder(spark: SparkSession) -> AbstractContextManager[str]:
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute the frame once into shared storage, where it survives the loss of any executor."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    return _without_runaway_estimate(frame.checkpoint())
+
+
+def _without_runaway_estimate(saved: DataFrame) -> DataFrame:
+    """Forget a checkpoint's estimated size once it is absurd.
+
+    Spark takes a join to be as large as the product of its sides, and a checkpoint inherits that. Each pass of a
+    repeated self-join would double the number's digits, until planning took longer than the work.
+    """
+    execution = saved._jdf.queryExecution()
+    if not _RUNAWAY_ESTIMATE.search(execution.analyzed().stats().simpleString()):
+        return saved
+    spark = saved.sparkSession
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(execution.toRdd(), saved._jdf.schema(), False), spark)
 
 
 def checkpoint_measured(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, Row]:
