@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from tilewise.functions.geometry import POINT, double
 from tilewise.operators.clipping import polygon_traffic
 from tilewise.operators.grid import Area
+from tilewise.operators.overlay import apportion, polygon_overlay
 from tilewise.operators.polygons import (
     COORDINATE_LIMIT,
     UNITS_PER_DEGREE,
@@ -90,6 +91,34 @@ def zone_hull_mileage(pickups: DataFrame, routes: DataFrame, zones: DataFrame, c
     )
 
 
+def zone_hull_shared_areas(pickups: DataFrame, zones: DataFrame, city: Area = Area()) -> DataFrame:
+    """``(zone_a, zone_b, area, share_a, share_b)``, in text order, for each two zones whose hulls share ground.
+
+    ``area`` is in square degrees, and the shares are its parts of the two hulls of :func:`zone_pickup_hulls`. Zones
+    with two high shares serve the same streets, however different their rectangles are.
+    """
+    hulls = _zone_hulls(pickups, zones, city)
+    pairs = polygon_overlay(hulls, hulls, "rectangle", "rectangle").where("left_rectangle < right_rectangle")
+    return pairs.selectExpr(
+        "left_rectangle AS zone_a",
+        "right_rectangle AS zone_b",
+        f"area / {double(UNITS_PER_DEGREE**2)} AS area",
+        "left_share AS share_a",
+        "right_share AS share_b",
+    )
+
+
+def zone_hot_ground(pickups: DataFrame, areas: DataFrame, zones: DataFrame, city: Area = Area()) -> DataFrame:
+    """``(rectangle, area, hot_area, hot_pickups)`` for each hull of :func:`zone_pickup_hulls`, in square degrees.
+
+    ``areas`` are disjoint polygons with their ``points``. ``hot_area`` is the hull's ground in them, and
+    ``hot_pickups`` its part of their points if each area's are spread evenly over it.
+    """
+    shared_out = apportion(areas, _zone_hulls(pickups, zones, city), "rectangle", ["points"])
+    unit = double(UNITS_PER_DEGREE**2)
+    return shared_out.selectExpr("rectangle", f"area / {unit} area", f"covered / {unit} hot_area", "points hot_pickups")
+
+
 def _zone_hulls(pickups: DataFrame, zones: DataFrame, city: Area) -> DataFrame:
     """``(zone, n, corners, rectangle, rings)``, where ``zone`` is a number that stands for the text."""
     numbered = checkpoint(distinct_zones(zones).selectExpr("*", "monotonically_increasing_id() AS zone"))

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tilewise.functions.geometry import POINT
-from tilewise.operators import hulls, medians, zones
+from tilewise.operators import hulls, medians, outlines, zones
+from tilewise.operators.polygons import prepare_polygons
 from tilewise.operators.prepare import prepare_dropoffs
 from tilewise.operators.segments import ENDS
 from tilewise.plans import inputs
+from tilewise.plans.demand import BLOCK_RASTER
 from tilewise.sources.tables import read_table
 
 
@@ -92,3 +94,15 @@ def zone_hull_mileage(spark: SparkSession, tables: str) -> DataFrame:
     """How much traffic each zone bears: the straight routes of city rides, cut to the convex outline of its pickups."""
     routes = inputs.city_rides(spark, tables).select(*POINT, *inputs.DROPOFF).toDF(*ENDS)
     return hulls.zone_hull_mileage(inputs.pickups(spark, tables), routes, inputs.zones(spark, tables))
+
+
+def zone_hull_shared_areas(spark: SparkSession, tables: str) -> DataFrame:
+    """Which zones could be merged: how much ground the convex outlines of each two zones' pickups have in common."""
+    return hulls.zone_hull_shared_areas(inputs.pickups(spark, tables), inputs.zones(spark, tables))
+
+
+def zone_hot_ground(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of each zone's served ground lies in hot areas, and its part by area of those areas' pickups."""
+    pickups = inputs.pickups(spark, tables)
+    areas = prepare_polygons(outlines.hot_areas(pickups, BLOCK_RASTER), strict=True)
+    return hulls.zone_hot_ground(pickups, areas, inputs.zones(spark, tables))
