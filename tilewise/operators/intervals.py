@@ -86,7 +86,7 @@ def interval_join(left: DataFrame, right: DataFrame, by: Sequence[str] = ()) ->
 
     def prepared(intervals: DataFrame) -> DataFrame:
         bits = "length(bin(coalesce(try_subtract(bigint(end), start), -1))) - 1"
-        return with_level(intervals.where("start < end").selectExpr("*", f"{bits} AS _wanted"), "_wanted")
+        return with_level(intervals.where("start < end").selectExpr("*", f"{bits} AS _wanted"), "_wanted", finer=True)
 
     sides = {"left": prepared(left)}
     sides["right"] = sides["left"] if right is left else prepared(right)

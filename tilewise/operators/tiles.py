@@ -26,6 +26,9 @@ _BITS_BELOW_LAYER = 48
 # Above the typical level only every third is used, because a point is looked up once on each.
 _LEVEL_STEP = 3
 
+# Below it even fewer will do, as a tile that is too large costs comparisons but no copies.
+_FINER_LEVEL_STEP = 6
+
 
 class Extent(NamedTuple):
     """The SQL for a row's bounds along one axis, and for the side of the tiles there."""
@@ -72,14 +75,16 @@ def walk_tiles(frame: DataFrame, segment: Segment, side: str, pad: str) -> DataF
     return columns.selectExpr("* EXCEPT (_enters, _leaves)", f"explode({span('_enters', '_leaves')}) AS _band")
 
 
-def with_level(frame: DataFrame, wanted: str) -> DataFrame:
+def with_level(frame: DataFrame, wanted: str, finer: bool = False) -> DataFrame:
     """Checkpoint the frame, with one of a few values of ``_level`` in place of the column ``wanted``.
 
     Both are exponents of a tile's side. A row's level is the median one, or at most two below the one it wants.
+    With ``finer`` it is never more than five above that either, so that tiny rows cannot crowd a typical tile.
     """
     saved, found = checkpoint_measured(frame, typical=f"int(greatest(median({wanted}), 0))")
     above = f"greatest({wanted} - {found.typical}, 0) DIV {_LEVEL_STEP} * {_LEVEL_STEP}"
-    return saved.selectExpr(f"* EXCEPT ({wanted})", f"int({found.typical} + {above}) AS _level")
+    below = f"greatest({found.typical} - {wanted}, 0) DIV {_FINER_LEVEL_STEP} * {_FINER_LEVEL_STEP}" if finer else "0"
+    return saved.selectExpr(f"* EXCEPT ({wanted})", f"int({found.typical} + {above} - {below}) AS _level")
 
 
 def join_on_tiles(

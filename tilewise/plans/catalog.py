@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tilewise.plans import cells, demand, estimates, geometry, loads, models, reports, rides, streams, zones
+from tilewise.plans import cells, demand, estimates, geometry, loads, models, moves, reports, rides, streams, zones
 from tilewise.runtime import start_session
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -18,7 +18,7 @@ def catalog() -> dict[str, Query]:
     """All ready-made queries by name."""
     return {
         name: member
-        for module in (reports, geometry, cells, zones, demand, rides, loads, streams, estimates, models)
+        for module in (reports, geometry, cells, zones, demand, rides, moves, loads, streams, estimates, models)
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
