@@ -98,6 +98,23 @@ def test_odd_rows_in_trees_of_many_blocks(spark, monkeypatch, request, arity, st
     assert_is_plain_manifest(checked, ODD_ROWS, arity)
 
 
+def test_an_audit_finds_lost_rows_and_forged_manifests_and_releases_differ_as_their_rows(spark):
+    alone = ODD_ROWS[-1]
+    rows = [*ODD_ROWS[:-2], (*alone[:1], "edited", *alone[2:]), (9, "new", "de", None, 3)]
+    old, new = (merkle.build_manifest(documents(spark, release)).cache() for release in (ODD_ROWS, rows))
+    delivery, root = with_clashes(documents(spark, rows), "status", "claimed"), plain_manifest(ODD_ROWS)[0][3]
+
+    expected = [*((row[0], "intact") for row in ODD_ROWS[:-2]), (7, "missing"), (8, "altered"), (9, "unlisted")]
+    assert bag(merkle.audit_corpus(delivery, old, root.upper()), "doc_id", "status") == Counter(expected)
+    assert bag(merkle.audit_corpus(delivery, new, root), "status") == {("altered",): len(rows)}
+    assert bag(merkle.audit_corpus(documents(spark, []), old, root), "status") == {("missing",): len(ODD_ROWS)}
+
+    assert sorted(merkle.manifest_changes(old, new).collect()) == [(7, 1, 0), (8, 1, 1), (9, 0, 1)]
+    assert merkle.manifest_changes(old, old).isEmpty()
+    everything = Counter((doc_id, 0, count) for doc_id, count in Counter(row[0] for row in rows).items())
+    assert bag(merkle.manifest_changes(old.limit(0), new)) == everything
+
+
 def test_a_single_row_is_its_own_root(spark):
     (entry,) = merkle.build_manifest(documents(spark, ODD_ROWS[-1:])).collect()
     assert entry.leaf == entry.subroot == entry.root == digest("1:8", "-", "2:zz", "-", "5:alone")

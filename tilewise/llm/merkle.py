@@ -71,15 +71,42 @@ def verify_documents(docs: DataFrame, manifest: DataFrame, fields: tuple[str, ..
     id's entries in the order of their leaves. A row without an entry has nulls there and is not verified. Other
     columns are ignored, and no rows give none.
     """
-    claims = _with_copies(docs.selectExpr("doc_id", _leaf(fields))).selectExpr(
-        "struct(doc_id, copy) AS place", f"{_hex('leaf')} AS claimed"
-    )
-    entries = manifest.selectExpr("struct(doc_id, copy) AS place", *"shard position leaf subroot root proof".split())
-    parent = f"sha2(concat({_hex('step.before')}, node, {_hex('step.after')}), 256)"
-    folded = claims.join(entries.hint("merge"), "place", "left").selectExpr(
-        "place.*", "* EXCEPT (place, claimed)", f"aggregate(proof, claimed, (node, step) -> {parent}) AS folded_root"
+    folded = _folded(docs, manifest, fields, "left")
+    return folded.selectExpr("* EXCEPT (claimed)", "coalesce(folded_root = root, false) AS verified")
+
+
+def audit_corpus(
+    docs: DataFrame, manifest: DataFrame, trusted_root: str, fields: tuple[str, ...] = DOCUMENT_FIELDS
+) -> DataFrame:
+    """``(doc_id, copy, shard, status)`` for each row of a whole delivery, and for each entry that it lacks.
+
+    A row is ``intact`` if its proof leads to ``trusted_root``, and otherwise ``altered``, so a manifest that was forged
+    along with the rows vouches for none of them. A row without an entry is ``unlisted``, and an entry without a row
+    ``missing``. A row that was removed together with its entry shows only in the root of a newly built manifest.
+    Rows meet entries as in :func:`verify_documents`, and two empty tables give no rows.
+    """
+    status = (
+        F.when(F.isnull("claimed"), "missing")
+        .when(F.isnull("leaf"), "unlisted")
+        .when(F.col("folded_root") == trusted_root.lower(), "intact")
+        .otherwise("altered")
     )
-    return folded.selectExpr("*", "coalesce(folded_root = root, false) AS verified")
+    return _folded(docs, manifest, fields, "full").select("doc_id", "copy", "shard", status.alias("status"))
+
+
+def manifest_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``(doc_id, removed, added)``: how many rows of an id only the old release has, and how many only the new one.
+
+    An edited document has one of each, and ids whose rows all stayed are left out. Null ids count as one. No text is
+    read, and the entries of a shard whose subroot has not changed are not compared. Either manifest may be empty.
+    """
+    columns = ("doc_id", "leaf", "subroot")
+    signed = old.selectExpr(*columns, "-1 AS change").union(new.selectExpr(*columns, "1"))
+    shards = aggregate(signed.groupBy("subroot"), "sum(change) AS change").where("change != 0")
+    shards, size = checkpoint_measured(shards.select("subroot"))
+    suspects = balanced_join(signed, shards, ["subroot"], size.bytes)
+    net = aggregate(suspects.groupBy("doc_id", "leaf"), "sum(change) AS change").where("change != 0")
+    return aggregate(net.groupBy("doc_id"), "sum(greatest(-change, 0)) AS removed", "sum(greatest(change, 0)) AS added")
 
 
 def leaf_digest(fields: tuple[str, ...] = DOCUMENT_FIELDS) -> str:
@@ -102,6 +129,18 @@ def _hex(raw: str) -> str:
     return f"lower(hex({raw}))"
 
 
+def _folded(docs: DataFrame, manifest: DataFrame, fields: tuple[str, ...], how: str) -> DataFrame:
+    """Join each row's ``claimed`` leaf to its entry, and follow that entry's proof from there."""
+    claims = _with_copies(docs.selectExpr("doc_id", _leaf(fields))).selectExpr(
+        "struct(doc_id, copy) AS place", f"{_hex('leaf')} AS claimed"
+    )
+    entries = manifest.selectExpr("struct(doc_id, copy) AS place", *"shard position leaf subroot root proof".split())
+    parent = f"sha2(concat({_hex('step.before')}, node, {_hex('step.after')}), 256)"
+    return claims.join(entries.hint("merge"), "place", how).selectExpr(
+        "place.*", "* EXCEPT (place)", f"aggregate(proof, claimed, (node, step) -> {parent}) AS folded_root"
+    )
+
+
 def _with_copies(rows: DataFrame) -> DataFrame:
     """Number the rows of each id by their leaves. Where ids are unique, as is usual, that needs no sorting."""
     rows = checkpoint(rows)
