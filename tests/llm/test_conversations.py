@@ -13,7 +13,7 @@ from tests.llm.support import ODD_TEXTS, table_rows, with_clashes
 from tests.support import bag
 from tilewise.llm import conversations
 from tilewise.llm.alignment import chain_options, repair_options
-from tilewise.llm.conversations import repair_conversations, summarize
+from tilewise.llm.conversations import repair_conversations, repaired_turns, summarize
 from tilewise.llm.tables import SCHEMAS
 from tilewise.runtime import small_frame
 
@@ -144,5 +144,18 @@ def test_no_piece_holds_more_than_its_share_of_a_conversation(spark):
     assert [(1, *said) for piece in pieces for said in piece.repaired] == rows
 
 
+def test_repaired_turns_are_numbered_without_gaps_across_pieces(spark):
+    talks = {conv_id: messy_rows(conv_id, length) for conv_id, length in [(None, 300), (1, 150), (2, 9), (3, 1)]}
+    turns = small_frame(spark, [row for talk in talks.values() for row in talk], SCHEMAS["conversations"])
+    found = repaired_turns(repair_conversations(turns)).orderBy("turn").collect()
+    for conv_id, talk in talks.items():
+        own = [said for said in found if said.conv_id == conv_id]
+        assert [said.turn for said in own] == list(range(len(own)))
+        assert {(said.original_turn, said.text) for said in own} <= {(None, ""), *(row[1::2] for row in talk)}
+        lines = "\n".join(f"{said.role}:{said.text}" for said in own)
+        assert sha256(lines.encode()).hexdigest() == plain_summary([row[1:] for row in talk])[-1]
+
+
 def test_no_rows(spark):
     assert_plain_summaries(spark, [])
+    assert repaired_turns(repair_conversations(small_frame(spark, [], SCHEMAS["conversations"]))).isEmpty()

@@ -86,6 +86,22 @@ def summarize(repairs: DataFrame) -> DataFrame:
     return digests.union(in_order.mapInArrow(_digest_pieces, digests.schema.toNullable()))
 
 
+def repaired_turns(repairs: DataFrame) -> DataFrame:
+    """The result of :func:`repair_conversations` as a table of turns: ``(conv_id, turn, role, text, original_turn)``.
+
+    Turns are numbered anew from 0, without gaps. An inserted one has an empty text and no ``original_turn``. A
+    conversation of which nothing is left has no rows, and a long one is numbered in many tasks.
+    """
+    pieces = checkpoint(repairs.select("conv_id", "piece", "is_whole", "repaired"))
+    counted = with_running(pieces.where("NOT is_whole"), ["conv_id"], ["piece"], so_far=("sum", "size(repaired)"))
+    placed = pieces.where("is_whole").selectExpr("conv_id", "0L AS first", "repaired").union(
+        counted.selectExpr("conv_id", "so_far - size(repaired)", "repaired")
+    )
+    return placed.selectExpr("conv_id", "first", "posexplode(repaired) AS (place, said)").selectExpr(
+        "conv_id", "first + place AS turn", "said.role", "said.text", "said.turn AS original_turn"
+    )
+
+
 def _repair_whole(rows: DataFrame) -> DataFrame:
     talks = aggregate(rows.groupBy("talk"), f"sort_array(collect_list(struct({', '.join(_ORDER)}))) AS turns")
     pieces = talks.selectExpr("*", "transform(turns, said -> struct(said.role, said.text)) AS contents").selectExpr(
