@@ -12,7 +12,7 @@ from tests.llm.support import with_clashes
 from tests.support import bag, lowest_connected
 from tilewise.llm import vector_duplicates
 from tilewise.llm.lattice import ROOTS, LatticeHash, nearest_e8
-from tilewise.llm.vector_duplicates import near_duplicate_vectors
+from tilewise.llm.vector_duplicates import link_recall, near_duplicate_vectors
 from tilewise.runtime import small_frame
 
 SCHEMA = "vec_id bigint, embedding array<double>, label int"
@@ -97,6 +97,23 @@ def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, monkeypatch
     assert sum(seats) < 2000
 
 
+def test_recall_shows_an_index_that_is_too_small(spark, monkeypatch):
+    draw = np.random.default_rng(8)
+    scattered = unit(draw.normal(size=(150, 32)))
+    vectors = np.vstack([scattered, turned(scattered, 0.981, draw), scattered[:20]])
+    labels = np.arange(len(vectors)) % 2
+    links = ((vectors @ vectors.T >= 0.98) & (labels[:, None] == labels)).sum(axis=1) - 1
+    unusable = [(900, None, 0), (903, vectors[0].tolist(), None), (None, [0.0] * 32, 0)]
+    rows = small_frame(spark, [*zip(range(len(vectors)), vectors.tolist(), labels), *unusable], SCHEMA)
+    found = near_duplicate_vectors(rows, within="label", index=LatticeHash(tables=1))
+    found_links, true_links = found.where("vec_id % 3 = 0").selectExpr("sum(n_links)").first()[0], links[::3].sum()
+
+    monkeypatch.setattr(vector_duplicates, "BLOCK_VECTORS", 20)
+    measured = link_recall(with_clashes(rows, "scope", "asked"), found, within="label", every=3).first()
+    assert measured == (len(links[::3]) + 2, true_links, found_links, found_links / true_links)
+    assert 0 < measured.recall < 0.9
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [
@@ -118,4 +135,5 @@ def test_without_labels_all_rows_are_compared(spark):
 
 
 def test_no_rows(spark):
-    assert near_duplicate_vectors(small_frame(spark, [], SCHEMA)).isEmpty()
+    found = near_duplicate_vectors(small_frame(spark, [], SCHEMA))
+    assert found.isEmpty() and link_recall(small_frame(spark, [], SCHEMA), found).first() == (0, 0, 0, None)

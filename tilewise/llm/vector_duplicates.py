@@ -19,7 +19,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from tilewise.functions.geometry import double
 from tilewise.llm.batches import sliced_column
@@ -91,6 +91,54 @@ def near_duplicate_vectors(
     )
 
 
+def link_recall(
+    embeddings: DataFrame, found: DataFrame, threshold: float = 0.98, within: str | None = None, every: int = 100
+) -> DataFrame:
+    """One row of ``(queries, true_links, found_links, recall)`` for a result of :func:`near_duplicate_vectors`.
+
+    It tells whether the index suits these vectors. The rows whose id is divisible by ``every`` are compared with all
+    others, exactly and in tiles of bounded size, so the work is quadratic unless ``every`` grows with the table. Odd
+    and repeated rows count as they do there. ``recall`` is null if the queries have no links to find.
+    """
+    is_query = f"vec_id % {every} = 0"
+    usable = _keyed(embeddings, f"`{within}`" if within else "0").where("content IS NOT NULL")
+    vectors = checkpoint(
+        aggregate(usable.groupBy("content", "scope", "embedding"), "count(*) copies", f"count_if({is_query}) asked")
+    )
+    layouts = aggregate(
+        vectors.groupBy("scope"),
+        f"ceil(count_if(asked > 0) / {BLOCK_VECTORS}) AS query_blocks",
+        f"ceil(count(*) / {BLOCK_VECTORS}) AS row_blocks",
+    )
+    sized = attach(vectors, layouts, ["scope"]).where("query_blocks > 0")
+
+    def tiles(own: str, other: str, weight: str) -> GroupedData:
+        dealt = sized.where(f"{weight} > 0").selectExpr(
+            "struct(scope.*) AS scope",
+            "content.high AS name",
+            "embedding AS vector",
+            f"{weight} AS weight",
+            f"pmod(content.low, {own}_blocks) AS {own}_block",
+            f"explode(sequence(0L, {other}_blocks - 1)) AS {other}_block",
+        )
+        tile = ("scope", "query_block", "row_block")
+        return across_cores(dealt, *tile).groupBy(*tile)
+
+    def count_pairs(queries: pa.Table, rows: pa.Table) -> pa.Table:
+        left, right = (_matrix(side["vector"].combine_chunks()) for side in (queries, rows))
+        lengths = np.sqrt(np.outer(np.square(left).sum(axis=1), np.square(right).sum(axis=1)))
+        is_other = queries["name"].to_numpy()[:, None] != rows["name"].to_numpy()
+        linked = is_other & (left @ right.T / lengths >= threshold)
+        return pa.table({"pairs": [queries["weight"].to_numpy() @ linked @ rows["weight"].to_numpy()]})
+
+    both = tiles("query", "row", "asked").cogroup(tiles("row", "query", "copies"))
+    totals = found.where(is_query).selectExpr("count(*) AS queries", "coalesce(sum(n_links), 0) AS found_links")
+    pairs = both.applyInArrow(count_pairs, "pairs bigint").union(vectors.selectExpr("asked * (copies - 1)"))
+    return totals.withColumn("true_links", checkpoint(pairs.selectExpr("coalesce(sum(pairs), 0)")).scalar()).selectExpr(
+        "queries", "true_links", "found_links", "try_divide(found_links, true_links) AS recall"
+    )
+
+
 def _keyed(embeddings: DataFrame, label: str) -> DataFrame:
     """Add ``scope``, within which vectors are compared, and ``content``: a 128-bit hash of each usable row."""
     is_usable = (
