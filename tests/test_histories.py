@@ -56,7 +56,8 @@ def test_union_difference_and_intersection(spark):
         starts = [(draw.choice(lanes), draw.randint(-300, 300)) for _ in range(200)]
         rows = [(lane, start, start + draw.choice([-1, 0, 1, 2, 3, 20])) for lane, start in starts]
         covered.append({(lane, instant) for lane, start, end in rows for instant in range(start, end)})
-        frames.append(small_frame(spark, [*rows, *rows[:9], (1, None, 4), (1, 4, None)], "lane int, start int, end int"))
+        rows += [*rows[:9], (1, None, 4), (1, 4, None)]
+        frames.append(small_frame(spark, rows, "lane int, start int, end int"))
     assert bag(merge_intervals(frames[0], ["lane"])) == spells(covered[0])
     assert bag(merge_intervals(frames[0])) == spells({(instant,) for _, instant in covered[0]})
     assert bag(subtract_intervals(*frames, ["lane"])) == spells(covered[0] - covered[1])

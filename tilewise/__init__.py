@@ -15,6 +15,7 @@ from tilewise.operators.differences import bag_difference
 from tilewise.operators.distance_join import distance_join, great_circle_join
 from tilewise.operators.filters import count_matches, distance_query, nearest_points, range_query
 from tilewise.operators.grid import Area, Grid, assign_cells, cell_counts, clip_to_grid, occupied_cells
+from tilewise.operators.histories import encounters, point_history, vacancies
 from tilewise.operators.hotspots import (
     getis_ord,
     grid_statistics,
@@ -28,10 +29,12 @@ from tilewise.operators.intervals import interval_join, overlap_counts, slot_loa
 from tilewise.operators.json_profile import json_profile
 from tilewise.operators.nearest import nearest_join
 from tilewise.operators.outlines import hot_areas
+from tilewise.operators.overlay import apportion, polygon_measures, polygon_overlay
 from tilewise.operators.polygons import intersecting_polygons, polygon_join, polygon_zone_counts, prepare_polygons, snap
 from tilewise.operators.prepare import prepare_pickups, prepare_points, prepare_rectangles
 from tilewise.operators.range_join import range_join
 from tilewise.operators.segments import segment_join
+from tilewise.operators.timelines import intersect_intervals, merge_intervals, subtract_intervals
 from tilewise.operators.zones import hot_zones, order_zones, zone_counts
 from tilewise.sources.reports import write_count_report, write_ordered_csv
 from tilewise.sources.text_files import read_points, read_polygons, read_rectangles, read_trips
@@ -40,6 +43,7 @@ __all__ = [
     "Area",
     "Grid",
     "Period",
+    "apportion",
     "as_of_join",
     "assign_cells",
     "bag_difference",
@@ -54,15 +58,18 @@ __all__ = [
     "count_range_pairs",
     "distance_join",
     "distance_query",
+    "encounters",
     "getis_ord",
     "great_circle_join",
     "grid_statistics",
     "hot_areas",
     "hot_cells",
     "hot_zones",
+    "intersect_intervals",
     "intersecting_polygons",
     "interval_join",
     "json_profile",
+    "merge_intervals",
     "nearest_join",
     "nearest_points",
     "nearest_polygon",
@@ -71,8 +78,11 @@ __all__ = [
     "occupied_cells",
     "order_zones",
     "overlap_counts",
+    "point_history",
     "polygon_distance_join",
     "polygon_join",
+    "polygon_measures",
+    "polygon_overlay",
     "polygon_traffic",
     "polygon_zone_counts",
     "prepare_pickups",
@@ -90,7 +100,9 @@ __all__ = [
     "segment_join",
     "slot_loads",
     "snap",
+    "subtract_intervals",
     "top_cells",
+    "vacancies",
     "write_count_report",
     "write_ordered_csv",
     "zone_counts",
