@@ -69,6 +69,20 @@ def test_a_large_group_of_copies_is_paired_without_listing_its_pairs(spark, many
     assert bag(pooled.where("NOT partner_id <=> trip_id ^ 1")) == Counter([(300_000, None, None)])
 
 
+def test_only_trips_at_the_borders_of_stretches_are_joined(spark, monkeypatch):
+    joined, pair = [], pooling._pair_simultaneous
+
+    def counting(trips, limits):
+        joined.append(trips.count())
+        return pair(trips, limits)
+
+    monkeypatch.setattr(pooling, "_pair_simultaneous", counting)
+    random = np.random.default_rng(2)
+    trips = random.permutation(2000), random.integers(4000, size=2000) * 10, random.integers(6, size=(2000, 4)) - 3.0
+    assert pool(spark, *trips) == one_by_one(*trips)
+    assert 0 < joined[0] < 1000
+
+
 def test_negative_limits_are_refused(spark):
     with pytest.raises(ValueError):
         pooling.pool_rides(small_frame(spark, [], SCHEMA), -1.0, 1.0, 1)

@@ -5,6 +5,10 @@ free. Those pairs are quadratic in a crowd, so they are never all listed. Trips
 first, without any join, and the allowed gap then widens in steps. No two trips that a step leaves free can share
 within its gap, so they lie far apart, and each has a bounded number of links in the next step however dense the
 input was.
+
+Nearly all decisions depend only on trips that are close in time. So the trips are shuffled once, into stretches of
+time that settle what they can by themselves. Only the trips that are left in doubt, at the borders of a stretch or in
+a crowd, go through the steps as joins.
 """
 
 from __future__ import annotations
@@ -22,8 +26,9 @@ from tilewise.functions.clock import seconds
 from tilewise.functions.geometry import Point
 from tilewise.functions.text import is_finite
 from tilewise.operators.balanced_join import attach
+from tilewise.operators.chunks import expand, expand_in_steps, in_chunks
 from tilewise.operators.distance_join import planar_axes, proximity_join, within
-from tilewise.runtime import across_cores, aggregate, checkpoint, checkpoint_measured, send_with_tasks
+from tilewise.runtime import across_cores, aggregate, checkpoint, checkpoint_measured, parallel_tasks, send_with_tasks
 
 # Each step allows a gap about this many times as long as the step before.
 WIDENING = 16
@@ -31,6 +36,15 @@ WIDENING = 16
 # A task holds about this many links in memory.
 LINKS_PER_TASK = 500_000
 
+# A stretch of time has about this many trips.
+TRIPS_PER_STRETCH = 250_000
+
+# A stretch that would test more pairs than this for each trip in one step is a crowd, and is left to the joins.
+_MOST_TESTS_PER_TRIP = 200
+
+# A tile's code has so many low bits of each index. Remote tiles that share a code only cost tests.
+_TILE_BITS = 9
+
 _ROUTE = ("x", "y", "dropoff_x", "dropoff_y")
 _TAKES = pa.schema([("run", pa.int64()), ("takes", pa.list_(pa.int64()))])
 
@@ -49,12 +63,100 @@ def pool_rides(rides: DataFrame, pickup_distance: float, dropoff_distance: float
     usable = rides.where(f"trip_id IS NOT NULL AND ts IS NOT NULL AND {is_finite(*_ROUTE)}")
     trips = checkpoint(usable.selectExpr("bigint(trip_id) AS trip_id", f"{seconds('ts')} AS second", *_ROUTE))
     distances = (pickup_distance, dropoff_distance)
+    in_time = trips.repartitionByRange(parallel_tasks(rides.sparkSession), "second", "trip_id")
+    settle = partial(_settle_stretches, distances=distances, max_gap=max_gap, rows=TRIPS_PER_STRETCH)
+    schema = f"trip_id bigint, partner_id bigint, gap bigint, second bigint, {' double, '.join(_ROUTE)} double"
+    tried = checkpoint(in_time.sortWithinPartitions("second", "trip_id").mapInArrow(settle, schema))
+    doubtful = tried.where("second IS NOT NULL").select(*trips.columns)
+    settled = tried.where("second IS NULL").select("trip_id", "partner_id", "gap")
+    pooled = settled.unionByName(_pool_by_joins(checkpoint(doubtful), distances, max_gap))
+    return pooled.selectExpr("trip_id", "partner_id", "int(gap) AS gap_seconds")
+
+
+def _settle_stretches(
+    batches: Iterator[pa.RecordBatch], distances: tuple[float, float], max_gap: int, rows: int
+) -> Iterator[pa.RecordBatch]:
+    """Each trip with its partner and gap, if any. Only a trip that is left in doubt keeps its second and route."""
+    for stretch in in_chunks(batches, rows):
+        ids, times, *route = (column.to_numpy() for column in stretch.columns)
+        partners, is_settled = _settle(ids, times, np.array(route, float), distances, max_gap)
+        pair = [pa.array(values, mask=partners < 0) for values in (ids[partners], abs(times[partners] - times))]
+        kept = [pa.array(values, mask=is_settled) for values in (times, *np.array(route, float))]
+        yield pa.record_batch([ids, *pair, *kept], names=["trip_id", "partner_id", "gap", "second", *_ROUTE])
+
+
+def _settle(
+    ids: np.ndarray, times: np.ndarray, routes: np.ndarray, distances: tuple[float, float], max_gap: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For the trips of a stretch, in order of time: the row of the partner or -1, and whether that is certain.
+
+    A free trip may have been taken from outside once the gap reaches its margin, the time to the nearer border. Each
+    of its later links then puts the other trip in doubt too.
+    """
+    margins, partners = np.minimum(times - times[0], times[-1] - times).tolist(), [-1] * len(ids)
+    for widest in (0, *_widening_gaps(max_gap)):
+        free = np.flatnonzero(np.array(partners) < 0)
+        links = _close_pairs(times[free], routes[:, free], distances, widest)
+        if links is None:
+            margins = [0] * len(ids)
+            break
+        a, b = free[links]
+        gaps = times[b] - times[a]
+        order = np.lexsort((np.maximum(ids[a], ids[b]), np.minimum(ids[a], ids[b]), gaps))
+        for one, other, gap in zip(*(memoryview(values[order]) for values in (a, b, gaps))):
+            if partners[one] < 0 and partners[other] < 0:
+                if gap < margins[one] and gap < margins[other]:
+                    partners[one], partners[other] = other, one
+                else:
+                    margins[one] = margins[other] = 0
+    partners = np.array(partners)
+    return partners, (partners >= 0) | (np.array(margins) > max_gap)
+
+
+def _close_pairs(times: np.ndarray, routes: np.ndarray, distances: tuple[float, float], gap: int) -> np.ndarray | None:
+    """The earlier and the later rows of all pairs that can share within ``gap`` seconds, or None for a crowd."""
+    size, mask = len(times), 2**_TILE_BITS - 1
+    lows, homes, highs = _tiles(routes.T, distances)
+    keys = np.sort(((homes & mask) << _TILE_BITS * np.arange(4)[::-1]).sum(axis=1) * size + np.arange(size))
+    by_tile = keys % max(size, 1)
+    rows, codes = by_tile, np.zeros(size, np.int64)
+    for low, high in zip(lows.T, highs.T):
+        copies, indices = expand(np.arange(len(rows)), low[rows], high[rows] + 1)
+        rows, codes = rows[copies], codes[copies] << _TILE_BITS | indices & mask
+    first = keys.searchsorted(codes * size + rows + 1)
+    last = keys.searchsorted(codes * size + times.searchsorted(times + gap, "right")[rows])
+    if (last - first).sum() > _MOST_TESTS_PER_TRIP * size:
+        return None
+    pairs, room = [], LINKS_PER_TASK + WIDENING * size
+    for a, b in expand_in_steps(rows, first, last):
+        b = by_tile[b]
+        for (x, y), distance in zip((routes[:2], routes[2:]), distances):
+            with np.errstate(over="ignore"):
+                is_close = np.sqrt((x[a] - x[b]) ** 2 + (y[a] - y[b]) ** 2) <= distance
+            a, b = a[is_close], b[is_close]
+        pairs.append([a, b])
+        room -= len(a)
+        if room < 0:
+            return None
+    return np.hstack(pairs)
+
+
+def _tiles(routes: np.ndarray, distances: tuple[float, float]) -> np.ndarray:
+    """For each route and axis, the lowest tile within reach, its own tile and the highest one."""
+    reach = np.repeat(distances, 2) * 1.000000001 + 1e-9
+    with np.errstate(over="ignore"):
+        corners = np.floor(np.stack([routes - reach, routes, routes + reach]) / (4 * reach))
+    return corners.clip(-(2**62), 2**62).astype(np.int64)
+
+
+def _pool_by_joins(trips: DataFrame, distances: tuple[float, float], max_gap: int) -> DataFrame:
+    """``(trip_id, partner_id, gap)`` for each trip, however large a crowd or long a chain of decisions is."""
     free, steps = trips, [_pair_simultaneous(trips, distances)]
     for gap in _widening_gaps(max_gap):
         free, size = checkpoint_measured(free.join(steps[-1], "trip_id", "left_anti"))
         steps.append(_match_greedily(_links(free, size.bytes, distances, gap)))
     partners = reduce(DataFrame.unionByName, steps)
-    return trips.join(partners, "trip_id", "left").selectExpr("trip_id", "partner_id", "int(gap) AS gap_seconds")
+    return trips.join(partners, "trip_id", "left").select("trip_id", "partner_id", "gap")
 
 
 def _widening_gaps(max_gap: int) -> list[int]:
@@ -105,13 +207,10 @@ def _serve_waiting(batches: Iterator[pa.RecordBatch], distances: tuple[float, fl
     Only the waiting trips of the current second are held, by the tile of their route. No two of them can share,
     so a tile holds few.
     """
-    reach = np.repeat(distances, 2) * 1.000000001 + 1e-9
     waiting, now = {}, None
     for batch in batches:
         routes = np.column_stack([batch[name].to_numpy() for name in _ROUTE])
-        with np.errstate(over="ignore"):
-            corners = np.floor(np.stack([routes - reach, routes, routes + reach]) / (4 * reach))
-        lows, homes, highs = corners.clip(-(2**62), 2**62).astype(np.int64)
+        lows, homes, highs = _tiles(routes, distances)
         runs = zip(*(batch[name].to_pylist() for name in ("second", "run", "length", "last_id")))
         places = zip(routes.tolist(), lows.tolist(), homes.tolist(), (highs + 1).tolist())
         found = []
