@@ -2,13 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tilewise.functions.geometry import POINT
 from tilewise.functions.text import is_finite
 from tilewise.operators.balanced_join import attach
+from tilewise.operators.chunks import PAIRS_AT_ONCE, expand, in_chunks
 from tilewise.operators.nearest import nearest_join
-from tilewise.runtime import aggregate, checkpoint
+from tilewise.runtime import aggregate, checkpoint, checkpoint_measured, send_with_tasks
+
+# A task scores a strip of about this many places at once.
+PLACES_PER_STRIP = 250_000
+
+# Tiles double in size, from a side of 2 ** -24 to one of 2 ** 8.
+_TILE_EXPONENTS = range(-24, 9)
+
+# A place with more than so many times k others in the tiles around it is left to the nearest-neighbour join.
+_MOST_CANDIDATES = 64
+
+_SCORED = "place bigint, x double, y double, radius double, neighbors int, spread double, ratio double"
+
+send_with_tasks(__name__)
 
 
 def outlier_scores(points: DataFrame, k: int, key: str) -> DataFrame:
@@ -18,23 +37,84 @@ def outlier_scores(points: DataFrame, k: int, key: str) -> DataFrame:
     its neighbours. Its spread is the mean of their distances, each raised to that neighbour's radius. The score is
     the mean ratio of its spread to theirs: about 1 in town and country alike, far more for a misplaced point, and
     null where it is undefined or infinite.
+
+    Tasks score strips of the map by themselves. Only places whose score may depend on another strip have their links
+    listed and shuffled.
     """
-    points = checkpoint(points.where(is_finite(*POINT)).select(key, *POINT))
-    places = checkpoint(aggregate(points.groupBy(*POINT), f"min({key}) AS place"))
-    nearest = nearest_join(places, places.withColumnRenamed("place", "other"), k + 1, "place", "other", with_ties=True)
+    points, size = checkpoint_measured(points.where(is_finite(*POINT)).select(key, *POINT))
+    tasks = max(points.sparkSession.sparkContext.defaultParallelism, 5 * size.rows // (4 * PLACES_PER_STRIP))
+    strips = points.selectExpr("double(x) AS x", "double(y) AS y").distinct().repartitionByRange(tasks, *POINT)
+    numbered = strips.sortWithinPartitions(*POINT).selectExpr("monotonically_increasing_id() AS place", *POINT)
+    tried = checkpoint(numbered.mapInArrow(partial(_score_strips, k=k, rows=PLACES_PER_STRIP), _SCORED))
+    settled, rest = tried.where("ratio IS NOT NULL"), tried.where("ratio IS NULL").select("place", *POINT)
+    nearest = nearest_join(rest, tried.selectExpr("place AS other", *POINT), k + 1, "place", "other", with_ties=True)
     links = checkpoint(nearest.where("place != other").select("place", *POINT, "other", "distance"))
 
-    radii = aggregate(links.groupBy("place"), "max(distance)").toDF("other", "other_radius")
-    spreads = checkpoint(
-        aggregate(attach(links, radii, ["other"]).groupBy("place"), "avg(greatest(distance, other_radius)) AS spread")
-    )
-    compared = attach(links.join(spreads, "place"), spreads.toDF("other", "other_spread"), ["other"])
+    def with_other(rows: DataFrame, name: str, of_rest: DataFrame) -> DataFrame:
+        return attach(rows, of_rest.union(settled.select("place", name)).toDF("other", f"other_{name}"), ["other"])
+
+    reaching = with_other(links, "radius", aggregate(links.groupBy("place"), "max(distance)"))
+    spreads = checkpoint(aggregate(reaching.groupBy("place"), "avg(greatest(distance, other_radius)) AS spread"))
     scores = aggregate(
-        compared.groupBy(*POINT),
+        with_other(links.join(spreads, "place"), "spread", spreads).groupBy(*POINT),
         "max(distance) AS radius",
         "int(count(*)) AS neighbors",
         "IF(min(other_spread) > 0, avg(try_divide(spread, other_spread)), NULL) AS ratio",
-    )
+    ).unionByName(settled.drop("place", "spread"))
     return attach(points, scores, POINT).selectExpr(
         key, "radius", "coalesce(neighbors, 0) AS neighbors", f"IF({is_finite('ratio')}, ratio, NULL) AS score"
     )
+
+
+def _score_strips(batches: Iterator[pa.RecordBatch], k: int, rows: int) -> Iterator[pa.RecordBatch]:
+    """The places in ``_SCORED``. An unknown radius is NaN, which spreads to all that depends on it and becomes null."""
+    for strip in in_chunks(batches, rows):
+        with np.errstate(all="ignore"):
+            radii, (a, b, apart) = _neighborhoods(strip["x"].to_numpy(), strip["y"].to_numpy(), k)
+            counts = np.bincount(a, minlength=len(strip))
+            spreads = np.bincount(a, np.maximum(apart, radii[b]), len(strip)) / counts
+            ratios = np.bincount(a, spreads[a] / spreads[b], len(strip)) / counts
+        columns = [radii, counts.astype(np.int32), spreads, pa.array(ratios, mask=~np.isfinite(ratios))]
+        names = [*strip.schema.names, "radius", "neighbors", "spread", "ratio"]
+        yield pa.record_batch([*strip.columns, *columns], names=names)
+
+
+def _neighborhoods(x: np.ndarray, y: np.ndarray, k: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The radius of each place, in order of x, whose neighbours are all in the strip, and ``(row, other, distance)``.
+
+    A place looks at the 3 x 3 tiles around it, on ever larger tiles until its radius is shorter than their side.
+    """
+    margins, radii = np.minimum(x - x[0], x[-1] - x), np.full(len(x), np.nan)
+    is_open = np.ones(len(x), bool)
+    links = [(np.empty(0, np.int32), np.empty(0, np.int32), np.empty(0))]
+    for side in (2.0**exponent for exponent in _TILE_EXPONENTS if is_open.any()):
+        column, band = (np.floor(axis / side) for axis in (x, y))
+        column, band = (
+            np.nan_to_num(index - np.floor(np.median(index))).clip(-(2**30), 2**30).astype(np.int64)
+            for index in (column, band)
+        )
+        codes = (column << 32) + band
+        by_tile = np.argsort(codes)
+        keys, rows = codes[by_tile], by_tile[is_open[by_tile]]
+        beside = codes[rows] + (np.arange(-1, 2)[:, None] << 32)
+        first, last = keys.searchsorted(beside - 1).T, keys.searchsorted(beside + 2).T
+        sizes = (last - first).sum(axis=1)
+        # Places with about as many candidates are searched together, as the rows of one matrix.
+        widths = np.where((sizes > k) & (sizes <= _MOST_CANDIDATES * k), -(-sizes // 16) * 16, 0)
+        for width in np.unique(widths[widths > 0]):
+            alike = np.flatnonzero(widths == width)
+            for group in np.array_split(alike, len(alike) * width // PAIRS_AT_ONCE + 1):
+                own, is_real = rows[group], np.arange(width) < sizes[group, None]
+                others = np.zeros(is_real.shape, np.int32)
+                others[is_real] = by_tile[expand(own.repeat(3), first[group].ravel(), last[group].ravel())[1]]
+                dx, dy = x[others] - x[own, None], y[others] - y[own, None]
+                apart = np.where(is_real, np.sqrt(dx * dx + dy * dy), np.inf)
+                radius = np.partition(apart, k, axis=1)[:, k]
+                reach = radius * 1.000001 + 1e-150
+                is_open[own[reach < side]] = False
+                is_certain = reach < np.minimum(margins[own], side)
+                radii[own[is_certain]] = radius[is_certain]
+                near = ((apart <= radius[:, None]) & is_certain[:, None] & (others != own[:, None])).nonzero()
+                links.append((own[near[0]].astype(np.int32), others[near], apart[near]))
+        is_open &= margins > side
+    return radii, [np.concatenate(parts) for parts in zip(*links)]
