@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tilewise.functions import clock, geometry, text
-from tilewise.functions.geometry import POINT, Point
+from tilewise.functions.geometry import BOUNDS, POINT, Box, Point, double
 from tilewise.operators.balanced_join import attach
+from tilewise.operators.counting import is_crowded
 from tilewise.operators.distance_join import planar_axes, proximity_join, within
 from tilewise.operators.grid import CELL, Grid, assign_cells, cell_counts, clip_to_grid
 from tilewise.operators.hotspots import getis_ord
 from tilewise.operators.prepare import with_point
+from tilewise.operators.range_join import TiledRectangles
 from tilewise.operators.rectangles import smallest_rectangle
-from tilewise.runtime import aggregate, checkpoint
+from tilewise.operators.tiles import MIN_TILE_EXPONENT, Extent, explode_tiles, tile_key
+from tilewise.runtime import aggregate, checkpoint, checkpoint_measured, fits_broadcast
 from tilewise.sources.store import Store, Table, Write
 from tilewise.sources.tables import SCHEMAS
 
@@ -35,9 +38,44 @@ def enrich_trips(trips: DataFrame, zones: DataFrame, stands: DataFrame, grid: Gr
     - ``stand_id``, the nearest stand within ``distance`` of the pickup, and the lowest id among equals;
     - ``gi_star``, the score of the pickup's cell in ``grid``.
 
-    The spatial joins see only ids and coordinates. The wide rows meet their findings in one join on ``trip_id``.
+    Zones and stands that can be broadcast are looked up where the trips are, without a shuffle.
     """
     timed = trips.selectExpr("*", f"{text.time('pickup_time')} AS ts")
+    places = aggregate(stands.where(text.is_finite(*POINT)).groupBy(*POINT), "min(stand_id)").toDF(*_STAND, "stand_id")
+    places, size = checkpoint_measured(places)
+    tiled = TiledRectangles(checkpoint(aggregate(zones.groupBy(*BOUNDS), "min(rectangle) AS rectangle")))
+    # A stand is listed in the 3 x 3 tiles around it.
+    if tiled.is_small and fits_broadcast(trips.sparkSession, 9 * size.bytes) and not is_crowded(tiled):
+        return _look_up(timed, tiled, places, grid, distance)
+    return _join_findings(timed, zones, places, grid, distance)
+
+
+def _look_up(timed: DataFrame, zones: TiledRectangles, places: DataFrame, grid: Grid, distance: float) -> DataFrame:
+    """Each trip stays one row, and picks from the zones and stands that are listed for its tiles."""
+    pickups = with_point(timed, text.without_parentheses("pickup_point"))
+    rows = with_point(pickups, text.without_parentheses("dropoff_point"), "dropoff_")
+    for name, point in (("pickup_zone", POINT), ("dropoff_zone", Point.columns("dropoff_"))):
+        rows = zones.with_least(rows, point, f"struct({geometry.area(BOUNDS)} AS area, rectangle)", "_zone")
+        rows = rows.selectExpr("* EXCEPT (_zone)", f"_zone.rectangle AS {name}")
+
+    side, reach = double(max(distance, 2.0**MIN_TILE_EXPONENT)), Box.around(_STAND, double(max(distance, 0)))
+    tiles = explode_tiles(places, [Extent(reach.min_x, reach.max_x, side), Extent(reach.min_y, reach.max_y, side)])
+    lists = aggregate(tiles.groupBy("_tile"), "collect_list(struct(stand_x AS x, stand_y AS y, stand_id)) AS _stands")
+    away = geometry.distance(POINT, Point.columns("stand."))
+    in_reach = f"IF({away} <= {double(distance)}, struct({away} AS away, stand.stand_id AS stand_id), NULL)"
+    rows = attach(rows.selectExpr("*", f"{tile_key(POINT, [side] * 2)} AS _tile"), lists, ["_tile"])
+
+    cell = zip(CELL, (*grid.area.square_of(POINT), grid.layer))
+    rows = rows.selectExpr(
+        "* EXCEPT (x, y, dropoff_x, dropoff_y, _tile, _stands)",
+        f"array_min(transform(_stands, stand -> {in_reach})).stand_id AS stand_id",
+        *(f"IF(ts IS NULL, NULL, {index}) AS {axis}" for axis, index in cell),
+    )
+    return attach(rows, getis_ord(cell_counts(pickups, grid), grid).select(*CELL, "gi_star"), CELL).drop(*CELL)
+
+
+def _join_findings(timed: DataFrame, zones: DataFrame, places: DataFrame, grid: Grid, distance: float) -> DataFrame:
+    """The spatial joins see only ids and coordinates. The wide rows meet their findings in one join on ``trip_id``."""
     raw_ends = timed.selectExpr("trip_id", "ts", "stack(2, true, pickup_point, false, dropoff_point) AS (starts, raw)")
     ends = checkpoint(with_point(raw_ends, text.without_parentheses("raw")).where("x IS NOT NULL").drop("raw"))
     pickups = ends.where("starts")
@@ -46,7 +84,6 @@ def enrich_trips(trips: DataFrame, zones: DataFrame, stands: DataFrame, grid: Gr
         ends.selectExpr("struct(trip_id, starts) AS point_id", *POINT),
         zones.withColumnRenamed("rectangle", "rectangle_id"),
     ).select("point_id.*", "rectangle_id")
-    places = aggregate(stands.groupBy(*POINT), "min(stand_id)").toDF(*_STAND, "stand_id")
     served = proximity_join(
         pickups, places, planar_axes(POINT, _STAND, distance), within(POINT, _STAND, distance)
     ).selectExpr("trip_id", f"struct({geometry.distance(POINT, _STAND)} AS away, stand_id) AS stand")

@@ -14,10 +14,11 @@ from functools import reduce
 from itertools import accumulate, combinations_with_replacement
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from tilewise.functions.geometry import BOUNDS, POINT, Box, Point, contains, intersection, intersects
 from tilewise.functions.text import is_finite
-from tilewise.operators.balanced_join import SAMPLED_PER_BLOCK, JoinType, prefix_clashes
+from tilewise.operators.balanced_join import SAMPLED_PER_BLOCK, JoinType, attach, prefix_clashes
 from tilewise.operators.tiles import (
     MIN_TILE_EXPONENT,
     Extent,
@@ -99,6 +100,20 @@ class TiledRectangles:
             points = self._join_layers(points, POINT, [layer], contains(BOUNDS, POINT), "left_anti")
         return points
 
+    def with_least(self, rows: DataFrame, point: Point, value: str, name: str) -> DataFrame:
+        """Add as ``name`` the least ``value`` of the rectangles that contain each row's point, or null.
+
+        A row meets one sorted list of rectangles in each layer, so it needs no regrouping. No tile may be crowded.
+        """
+        first = f"get(filter(_listed, box -> {contains(Box.columns('box.'), point)}), 0).value"
+        for number, layer in enumerate(sorted(self._bytes)):
+            listed = f"sort_array(collect_list(struct({value} AS value, {', '.join(BOUNDS)}))) AS _listed"
+            lists = aggregate(self._tiles([layer]).groupBy("_tile"), listed)
+            located = rows.selectExpr("*", f"{tile_key(point, self._sides(layer), _layer_number(layer))} AS _tile")
+            least = F.expr(f"least({name}, {first})" if number else first)
+            rows = attach(located, lists, ["_tile"]).withColumn(name, least).drop("_tile", "_listed")
+        return rows
+
     def has_tile_above(self, rows: int) -> bool:
         """Whether some tile has more rectangles than about this many, judged from a sample."""
         if self.rows <= rows:
