@@ -12,12 +12,13 @@ import pytest
 from tests.support import bag, physical_plan, points_frame, typed
 from tests.test_polygons import polygons_frame, ray_test
 from tests.test_segments import awkward_segments, segments_frame
+from tilewise.operators import balanced_join
 from tilewise.operators.corridors import corridor_counts, corridor_join, nearest_polygon, polygon_distance_join
 from tilewise.operators.outlines import hot_areas
 from tilewise.operators.polygons import prepare_polygons
 from tilewise.plans import demand, inputs
 from tilewise.plans.inputs_sql import IN_CITY
-from tilewise.runtime import small_frame
+from tilewise.runtime import shuffle_partitions, small_frame
 
 
 def segment_distances(places: np.ndarray, segments: np.ndarray) -> np.ndarray:
@@ -49,6 +50,14 @@ def test_each_pair_is_found_once(spark, distance, tile):
     assert bag(pairs, "point_id", "segment_id", "distance") == Counter(zip(*near.nonzero(), between[near]))
 
 
+def test_many_corridors_get_more_tasks_than_the_session_has(spark, no_broadcast, monkeypatch):
+    monkeypatch.setattr(balanced_join, "BYTES_PER_TASK", 10_000, raising=False)
+    places, segments = awkward_places(), awkward_segments()
+    pairs = corridor_join(points_frame(spark, places, "id"), segments_frame(spark, segments), 0.004)
+    assert bag(pairs, "point_id", "segment_id") == Counter(zip(*np.where(segment_distances(places, segments) <= 0.004)))
+    assert pairs.rdd.getNumPartitions() > 2 * shuffle_partitions(spark)
+
+
 def test_counts_with_a_station_and_unusable_rows(spark, no_broadcast):
     places, segments = awkward_places(), awkward_segments()
     places[::3] = segments[::3, :2] = (-73.98, 40.72)
