@@ -10,8 +10,9 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from tests.support import bag
+from tests.support import bag, shuffled_rows
 from tests.test_polygons import polygons_frame
+from tilewise.operators import clipping
 from tilewise.operators.clipping import clip_segments, polygon_traffic
 from tilewise.operators.polygons import polygon_join
 from tilewise.runtime import small_frame
@@ -70,6 +71,20 @@ def test_a_tiling_shares_out_every_line_and_place_once(spark):
     assert bag(polygon_join(places, polygons, "shape", closed=False), "id") == {(number,): 1 for number in range(169)}
 
 
+def test_crossings_with_a_few_polygons_are_not_shuffled(spark, request):
+    lines = lines_frame(spark, np.random.default_rng(2).integers(-5, 18, (5000, 4)).tolist())
+    sent = polygon_traffic(lines, polygons_frame(spark, TILING), "shape")
+    assert shuffled_rows(sent) < 1000
+    request.getfixturevalue("no_broadcast")
+    tiled = polygon_traffic(lines, polygons_frame(spark, TILING), "shape")
+    np.testing.assert_allclose(sorted(sent.collect()), sorted(tiled.collect()), rtol=1e-12)
+
+
+def test_the_code_that_clips_to_many_polygons_is_compiled(spark, monkeypatch):
+    monkeypatch.setattr(clipping, "MAX_SENT_POLYGONS", 0)
+    test_traffic_worked_by_hand(spark)
+
+
 def test_traffic_worked_by_hand(spark):
     square, remote = [[(0, 0), (10, 0), (10, 10), (0, 10)]], [[(50, 50), (60, 50), (60, 60)]]
     through, leaving, within, touching = (-5, 5, 15, 5), (6, 5, 20, 5), (1, 1, 4, 5), (-5, 5, 5, 15)

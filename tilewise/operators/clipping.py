@@ -3,17 +3,32 @@
 A segment changes between outside and inside at every edge that it crosses, and a start inside counts as a crossing
 too. Both come from tiled joins, so a segment meets only the edges on its way. The crossings of a segment and a
 polygon, in order, then bound its stretches. Which edges are crossed is decided exactly; only where is rounded.
+
+A few small polygons are sent to the tasks instead, which find the same crossings and need not shuffle them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tilewise.functions.geometry import Segment, distance, is_left_when_nudged, turn
 from tilewise.operators.balanced_join import balanced_join
-from tilewise.operators.polygons import polygon_edges, polygon_join
+from tilewise.operators.chunks import PAIRS_AT_ONCE, in_chunks
+from tilewise.operators.polygons import COORDINATE_LIMIT, polygon_edges, polygon_join
 from tilewise.operators.segments import ENDS, SEGMENT, segment_join
-from tilewise.runtime import aggregate, checkpoint, checkpoint_measured, spread
+from tilewise.runtime import aggregate, checkpoint, checkpoint_measured, fits_broadcast, send_with_tasks, spread
+
+# With more polygons than this, or more corners in one, tiles are cheaper than testing every box and all edges in it.
+MAX_SENT_POLYGONS, MAX_SENT_CORNERS = 2000, 256
+
+_SEGMENTS_PER_CHUNK = 100_000
+
+send_with_tasks(__name__)
 
 
 def clip_segments(segments: DataFrame, polygons: DataFrame, key: str) -> DataFrame:
@@ -46,8 +61,78 @@ def polygon_traffic(segments: DataFrame, polygons: DataFrame, key: str) -> DataF
 
 def _clip_distinct(segments: DataFrame, polygons: DataFrame, key: str) -> DataFrame:
     """``(*ENDS, copies, key, stretches, share)`` for the distinct segments."""
-    lines = checkpoint(spread(aggregate(segments.select(*ENDS).dropna().groupBy(*ENDS), "count(*) AS copies")))
-    polygons = checkpoint(polygons.select(key, "rings"))
+    distinct = spread(aggregate(segments.select(*ENDS).dropna().groupBy(*ENDS), "count(*) AS copies"))
+    is_unusual = " OR ".join(f"{at} IS NULL OR abs(double({at})) >= {COORDINATE_LIMIT} OR {at} % 1 != 0" for at in ENDS)
+    lines, found = checkpoint_measured(distinct, unusual=f"count_if({is_unusual})")
+    most_corners = "coalesce(max(size(flatten(rings))), 0)"
+    polygons, size = checkpoint_measured(polygons.select(key, "rings"), corners=most_corners)
+    is_few = size.rows <= MAX_SENT_POLYGONS and size.corners <= MAX_SENT_CORNERS
+    if is_few and fits_broadcast(segments.sparkSession, size.bytes) and not found.unusual:
+        outlines = aggregate(
+            polygon_edges(polygons, key).groupBy(key),
+            f"collect_list(array({', '.join(ENDS)})) AS _edges",
+            f"bool_or({is_unusual}) AS _is_unusual",
+        ).toArrow()
+        if not any(outlines["_is_unusual"].to_pylist()):
+            edges = [np.array(own, np.int64).T.copy() for own in outlines["_edges"].to_pylist()]
+            added = "stretches array<struct<enters: double, leaves: double>>, share double"
+            schema = f"{lines.schema.toDDL()}, {polygons.select(key).schema.toDDL()}, {added}"
+            return lines.mapInArrow(partial(_clip_chunks, keys=outlines.select([key]), outlines=edges), schema)
+    return _clip_on_tiles(lines, polygons, key)
+
+
+def _clip_chunks(
+    batches: Iterator[pa.RecordBatch], keys: pa.Table, outlines: list[np.ndarray]
+) -> Iterator[pa.RecordBatch]:
+    for chunk in in_chunks(batches, _SEGMENTS_PER_CHUNK):
+        lines = np.array([chunk[end].to_numpy(False) for end in ENDS], np.int64)
+        (west, south), (east, north) = (end(lines[:2], lines[2:]).astype(np.int32) for end in (np.minimum, np.maximum))
+        for number, edges in enumerate(outlines):
+            x, y = edges[:2]
+            near = np.flatnonzero((west <= x.max()) & (east >= x.min()) & (south <= y.max()) & (north >= y.min()))
+            rows, bounds = _bounds(lines.take(near, axis=1), edges)
+            if not len(rows):
+                continue
+            rows, enters, leaves = rows[::2], bounds[::2], bounds[1::2]
+            firsts = np.flatnonzero(np.diff(rows, prepend=-1))
+            parts = pa.StructArray.from_arrays([enters, leaves], ["enters", "leaves"])
+            stretches = pa.ListArray.from_arrays(np.append(firsts, len(rows)).astype(np.int32), parts)
+            added = [pa.repeat(keys[0][number], len(firsts)), stretches, np.add.reduceat(leaves - enters, firsts)]
+            names = [*chunk.schema.names, *keys.schema.names, "stretches", "share"]
+            yield pa.record_batch([*chunk.take(near[rows[firsts]]).columns, *added], names=names)
+
+
+def _bounds(lines: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of the lines and where they enter and leave one polygon, in turn.
+
+    A line that is extended both ways starts and ends outside. Its crossings before the start count at 0 and those
+    after the end at 1, and two at one place undo each other. A single place is extended east and west.
+    """
+    (x1, y1, x2, y2), (ax, ay, bx, by) = lines, edges
+    dx, dy = x2 - x1 + ((x1 == x2) & (y1 == y2)), y2 - y1
+    # A corner is left of the nudged line if dx * y - dy * x reaches this.
+    level = dx * y1 - dy * x1 + ((dy < 0) | (dy == 0) & (dx > 0))
+    (x, y), ends = np.unique(np.hstack([edges[:2], edges[2:]]), axis=1, return_inverse=True)
+    crossed, step = [np.empty(0, np.int64)], PAIRS_AT_ONCE // len(ax) + 1
+    for start in range(0, len(x1), step):
+        some = slice(start, start + step)
+        is_left = y[:, None] * dx[some] - x[:, None] * dy[some] >= level[some]
+        crossed.append(np.flatnonzero((is_left[ends[: len(ax)]] != is_left[ends[len(ax) :]]).T) + start * len(ax))
+    rows, edge = np.divmod(np.concatenate(crossed), len(ax))
+    run, rise = (bx - ax)[edge], (by - ay)[edge]
+    before, after = (run * (y[rows] - ay[edge]) - rise * (x[rows] - ax[edge]) for x, y in ((x1, y1), (x2, y2)))
+    is_left_ahead, least = run * dy[rows] > rise * dx[rows], (rise > 0) | (rise == 0) & (run < 0)
+    starts_past, ends_past = ((side >= least) == is_left_ahead for side in (before, after))
+    at = np.where(starts_past, 0.0, 1.0)
+    np.divide(before, before.astype(float) - after, out=at, where=ends_past & ~starts_past)
+    # Complex numbers sort by their real part, then by their imaginary one.
+    changes = np.sort(rows + 1j * abs(at), kind="stable")
+    firsts = np.flatnonzero(np.diff(changes, prepend=-1))
+    kept = changes[firsts[np.diff(firsts, append=len(changes)) & 1 == 1]]
+    return kept.real.astype(np.int64), kept.imag
+
+
+def _clip_on_tiles(lines: DataFrame, polygons: DataFrame, key: str) -> DataFrame:
     line, edge = Segment.columns("left_"), Segment.columns("right_")
     # Nudging the line one way is nudging the edge the other way.
     straddles = (
