@@ -104,6 +104,29 @@ def test_the_mixture_is_a_fixed_point_of_em_on_the_raw_points(spark):
         np.testing.assert_allclose(np.maximum(variances, 1e-6), np.linalg.eigvalsh(covariance), rtol=2e-4)
 
 
+def test_a_pass_of_em_reads_many_places_in_a_row(spark, monkeypatch):
+    points = points_frame(spark, np.random.default_rng(4).normal(0, 0.01, (20_000, 2)))
+    read, map_in_arrow = [], type(points).mapInArrow
+
+    def recording(frame, *arguments):
+        read.append(frame)
+        return map_in_arrow(frame, *arguments)
+
+    monkeypatch.setattr(type(points), "mapInArrow", recording)
+    assert fit_mixture(points, 2, tolerance=0.1).count() == 2
+    assert read[-1].count() < 400
+
+
+def test_many_centers_are_searched_without_interpreted_code(spark):
+    draw = np.random.default_rng(5)
+    places, middles = draw.integers(20, size=(500, 2)) / 4, draw.integers(20, size=(40, 2)) / 4
+    model = points_frame(spark, middles, "center_id")
+    assigned = assign_centers(points_frame(spark, [*places, (None, 1.0)]), model)
+    assert "lambdafunction" not in assigned._jdf.queryExecution().executedPlan().toString()
+    nearest = ((places[:, None] - middles) ** 2).sum(axis=2).argmin(axis=1) + 1
+    assert [row.center_id for row in assigned.orderBy("point_id").collect()] == [*nearest, None]
+
+
 def test_a_mixture_does_not_collapse_on_one_place(spark):
     places = np.tile([-73.9, 40.7], (50, 1))
     assert np.isfinite(checked_log_density(fit_mixture(points_frame(spark, places), 8), places)).all()

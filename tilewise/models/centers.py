@@ -7,13 +7,14 @@ MLlib's seeding ignores row weights, and would miss the crowds. So the centres a
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilewise.functions.geometry import POINT, Point, double, squared_distance
 from tilewise.functions.stats import uniform
 from tilewise.operators.counting import weighted_places
-from tilewise.runtime import aggregate, checkpoint, small_frame
+from tilewise.runtime import aggregate, checkpoint, send_with_tasks, small_frame
 
 SCHEMA = "center_id int, x double, y double, pickups bigint, sse double"
 
@@ -26,6 +27,8 @@ _TOLERANCE = 0.005
 # With a formula for each of more centres than this, the generated method is too long for the JVM to compile.
 _MAX_UNROLLED_CENTERS = 24
 
+send_with_tasks(__name__)
+
 
 def fit_centers(points: DataFrame, k: int, seed: int = 0) -> DataFrame:
     """Up to ``k`` distinct centres, numbered by x and y, with the exact ``pickups`` and ``sse`` of each."""
@@ -98,11 +101,29 @@ def _territories(places: DataFrame, centers: np.ndarray) -> np.ndarray:
 
 
 def _with_nearest(points: DataFrame, centers: np.ndarray) -> DataFrame:
-    if len(centers) <= _MAX_UNROLLED_CENTERS:
-        squares = f"array({', '.join(squared_distance(POINT, Point.at(x, y)) for x, y in centers)})"
-    else:
-        listed = ", ".join(f"struct({double(x)} AS x, {double(y)} AS y)" for x, y in centers)
-        squares = f"transform(array({listed}), _center -> {squared_distance(POINT, Point.columns('_center.'))})"
+    if len(centers) > _MAX_UNROLLED_CENTERS:
+
+        @F.arrow_udf("_squared double, center_id int")
+        def nearest(x: pa.Array, y: pa.Array) -> pa.Array:
+            return _nearest(x, y, centers)
+
+        found = points.withColumn("_nearest", nearest(*(F.col(axis).cast("double") for axis in POINT)))
+        return found.selectExpr("* EXCEPT (_nearest)", "_nearest.*")
+    squares = f"array({', '.join(squared_distance(POINT, Point.at(x, y)) for x, y in centers)})"
     return points.selectExpr("*", f"{squares} AS _all").selectExpr(
         "* EXCEPT (_all)", "array_min(_all) AS _squared", "int(array_position(_all, _squared)) AS center_id"
     )
+
+
+def _nearest(x: pa.Array, y: pa.Array, centers: np.ndarray) -> pa.Array:
+    """The squared distance to the first of the nearest centres, and its number; nulls for a point with a null."""
+    is_null = x.is_null().to_numpy(False) | y.is_null().to_numpy(False)
+    x, y = x.to_numpy(False), y.to_numpy(False)
+    least, numbers = np.full(len(x), np.inf), np.ones(len(x), np.int32)
+    for number, (center_x, center_y) in enumerate(centers, 1):
+        with np.errstate(over="ignore"):
+            squared = (x - center_x) ** 2 + (y - center_y) ** 2
+        numbers[squared < least] = number
+        least = np.minimum(least, squared)
+    columns = [pa.array(values, mask=is_null) for values in (least, numbers)]
+    return pa.StructArray.from_arrays(columns, ["_squared", "center_id"])

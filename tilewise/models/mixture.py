@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from tilewise.functions.geometry import double
 from tilewise.models.centers import busiest_place, k_means
 from tilewise.operators.counting import weighted_places
-from tilewise.runtime import aggregate, checkpoint_measured, send_with_tasks, small_frame
+from tilewise.runtime import aggregate, checkpoint, checkpoint_measured, send_with_tasks, small_frame
 
 SCHEMA = "component int, weight double, mean_x double, mean_y double, var_x double, var_y double, cov_xy double"
 
@@ -25,6 +25,12 @@ MIN_VARIANCE = 1.000001e-6
 # What the E-step adds up for each component; dx and dy are measured from its current mean.
 _SUMS = ("n", "dx", "dy", "dx_dx", "dx_dy", "dy_dy", "log_density")
 
+# Places are stored so many to a row, as reading a row costs more than a place's arithmetic.
+_PLACES_PER_ROW = 128
+
+# The E-step's arrays for so many places stay in the processor's cache.
+_PLACES_AT_ONCE = 2000
+
 # The weights (k), means (k, 2) and covariances (k, 2, 2) of the components.
 Parameters = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -42,9 +48,10 @@ def fit_mixture(points: DataFrame, components: int, seed: int = 0, tolerance: fl
     if not found.rows:
         return small_frame(points.sparkSession, [], SCHEMA)
     model = _starting_model(places, components, seed)
+    packed = checkpoint(places.mapInArrow(_pack, "places binary"))
     fit, gain = -np.inf, np.inf
     while gain >= tolerance:
-        partial_sums = places.mapInArrow(
+        partial_sums = packed.mapInArrow(
             partial(_expect_batches, model=model), f"component bigint, {', '.join(f'{name} double' for name in _SUMS)}"
         )
         rows = aggregate(partial_sums.groupBy("component"), *(f"sum({name})" for name in _SUMS)).collect()
@@ -82,26 +89,38 @@ def _starting_model(places: DataFrame, components: int, seed: int) -> Parameters
     return np.full(components, 1 / components), means, variances[:, None, None] * np.eye(2)
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The x, y and weight of consecutive places, as the bytes of doubles."""
+    for batch in batches:
+        places = np.column_stack([column.to_numpy() for column in batch.columns]).astype(float)
+        rows = [places[start : start + _PLACES_PER_ROW].tobytes() for start in range(0, len(places), _PLACES_PER_ROW)]
+        yield pa.record_batch({"places": pa.array(rows, pa.binary())})
+
+
 def _expect_batches(batches: Iterator[pa.RecordBatch], model: Parameters) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        x, y, weights = (column.to_numpy() for column in batch.columns)
-        sums = _expect(np.column_stack([x, y]), weights, model)
+        places = np.frombuffer(b"".join(batch["places"].to_pylist())).reshape(-1, 3)
+        parts = np.array_split(places, len(places) // _PLACES_AT_ONCE + 1)
+        sums = sum(_expect(*part.T.copy(), model) for part in parts)
         yield pa.record_batch({"component": np.arange(sums.shape[1]), **dict(zip(_SUMS, sums))})
 
 
-def _expect(places: np.ndarray, weights: np.ndarray, model: Parameters) -> np.ndarray:
+def _expect(x: np.ndarray, y: np.ndarray, weights: np.ndarray, model: Parameters) -> np.ndarray:
     """Share each place's weight among the components, and add up ``_SUMS`` (7, k)."""
     shares, means, covariances = model
-    inverse = np.linalg.inv(covariances)
-    dx, dy = places[:, :1] - means[:, 0], places[:, 1:] - means[:, 1]
-    form = inverse[:, 0, 0] * dx * dx + 2 * inverse[:, 0, 1] * dx * dy + inverse[:, 1, 1] * dy * dy
-    terms = np.log(shares / (2 * np.pi * np.sqrt(np.linalg.det(covariances)))) - form / 2
-    peak = terms.max(axis=1, keepdims=True)
-    relative = np.exp(terms - peak)
-    total = relative.sum(axis=1, keepdims=True)
-    owned = relative / total * weights[:, None]
-    values = (1, dx, dy, dx * dx, dx * dy, dy * dy, peak + np.log(total))
-    return np.array([(owned * value).sum(axis=0) for value in values])
+    half = np.linalg.inv(covariances)[..., None] / 2
+    dx, dy = x - means[:, :1], y - means[:, 1:]
+    heights = np.log(shares / (2 * np.pi * np.sqrt(np.linalg.det(covariances))))
+    terms = heights[:, None] - (half[:, 0, 0] * dx + 2 * half[:, 0, 1] * dy) * dx - half[:, 1, 1] * dy * dy
+    peak = terms.max(axis=0)
+    # Smaller shares vanish in the sums anyway, and arithmetic that underflows is many times slower.
+    relative = np.exp(np.maximum(terms - peak, -300))
+    total = relative.sum(axis=0)
+    owned = relative * (weights / total)
+    along_x, along_y = owned * dx, owned * dy
+    products = ((along_x, dx), (along_x, dy), (along_y, dy), (owned, peak + np.log(total)))
+    firsts = [values.sum(axis=1) for values in (owned, along_x, along_y)]
+    return np.array(firsts + [np.einsum("...n,...n", a, b) for a, b in products])
 
 
 def _maximize(sums: np.ndarray, model: Parameters) -> Parameters:
