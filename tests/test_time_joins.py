@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from tests.support import bag, physical_plan
+from tests.support import bag, physical_plan, shuffled_rows
 from tilewise.operators.as_of import as_of_join
 from tilewise.operators.intervals import interval_join, overlap_counts, slot_loads
 from tilewise.operators.ordering import in_pieces, with_running
@@ -124,3 +124,12 @@ def test_as_of_join(spark, many_pieces, by, tolerance, strict, forward, skip_own
     frames = (small_frame(spark, rows, EVENTS) for rows in (left, right))
     joined = as_of_join(*frames, "second", "id", by, tolerance, strict, forward, skip_own_key)
     assert bag(joined) == Counter((*row, nearest(*row)) for row in left)
+
+
+@pytest.mark.parametrize("by", [[], ["lane"]])
+def test_a_self_join_shuffles_few_rows_for_the_same_pairs(spark, no_broadcast, by):
+    alone = [(number, number, 1000 + 9 * number, 1005 + 9 * number) for number in range(1000, 4000)]
+    intervals = small_frame(spark, random_intervals(2) + random_intervals(2)[:20] + alone, INTERVALS)
+    mirrored, plain = interval_join(intervals, intervals, by), interval_join(intervals, intervals.select("*"), by)
+    assert shuffled_rows(mirrored) < (0.5 if by else 1) * shuffled_rows(plain)
+    assert mirrored.dtypes == plain.dtypes and bag(mirrored) == bag(plain)

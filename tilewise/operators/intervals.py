@@ -7,6 +7,7 @@ with a null, or that does not end after it starts, is left out.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import permutations
 
 from pyspark.sql import DataFrame
 
@@ -82,8 +83,23 @@ def interval_join(left: DataFrame, right: DataFrame, by: Sequence[str] = ()) ->
     Of two intervals that overlap, exactly one starts within the other, once equal starts are given to one side. Each
     interval is laid on a few slots of a length that suits it, a power of two, and each start is looked up once for
     every length in use. So no pair comes twice, and an interval of years has no more slots than one of minutes.
-    """
 
+    If both sides are the same frame, each pair is found once and mirrored, and a row that has its values in ``by`` to
+    itself is paired with itself without being laid on slots.
+    """
+    if right is not left or not by:
+        return _join_on_slots(left, right, by)
+    usable = left.where(" AND ".join(["start < end", *(f"{name} IS NOT NULL" for name in by)]))
+    # Values that share a hash only send a few more rows through the join.
+    rows = checkpoint(usable).selectExpr("*", f"xxhash64({', '.join(by)}) AS _group")
+    shared, size = checkpoint_measured(rows.groupBy("_group").count().where("count > 1").drop("count"))
+    in_company = balanced_join(rows, shared, ["_group"], size.bytes).drop("_group")
+    alone = balanced_join(rows, shared, ["_group"], size.bytes, how="left_anti")
+    twice = (f"`{name}` AS `{side}_{name}`" for side in ("left", "right") for name in left.columns if name not in by)
+    return _join_on_slots(in_company, in_company, by).unionByName(alone.selectExpr(*by, *twice))
+
+
+def _join_on_slots(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
     def prepared(intervals: DataFrame) -> DataFrame:
         bits = "length(bin(coalesce(try_subtract(bigint(end), start), -1))) - 1"
         return with_level(intervals.where("start < end").selectExpr("*", f"{bits} AS _wanted"), "_wanted", finer=True)
@@ -107,4 +123,9 @@ def interval_join(left: DataFrame, right: DataFrame, by: Sequence[str] = ()) ->
         within = f"{start} {after} {outer}_start AND {start} < {outer}_end"
         return balanced_join(starts, slots, ["_level", "_slot", *by], size.bytes, within).drop("_level", "_slot")
 
-    return starting_within("left", "right", ">=").unionByName(starting_within("right", "left", ">"))
+    pairs = starting_within("left", "right", ">=")
+    if right is not left:
+        return pairs.unionByName(starting_within("right", "left", ">"))
+    twins = {f"{a}_{name}": f"{b}_{name}" for a, b in permutations(sides) for name in left.columns if name not in by}
+    both = pairs.selectExpr("*", "explode(IF(left_start > right_start, array(false, true), array(false))) AS _mirrored")
+    return both.selectExpr(*(f"IF(_mirrored, `{twins.get(name, name)}`, `{name}`) `{name}`" for name in pairs.columns))
