@@ -81,6 +81,19 @@ def test_dwells_with_floods_late_changes_and_idle_points(spark, monkeypatch, tmp
     assert recent == {change[1]: 0 for change in changes} | {99: 1}
 
 
+def test_points_that_share_states_have_the_same_dwells(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(streamed_dwells, "FLOOD_ROWS", 50)
+    monkeypatch.setattr(streamed_dwells, "RECENT_MOVES", 3)
+    changes = wandering_changes()
+    late, in_order = changes[5:330:25], [change for change in changes if change not in changes[5:330:25]]
+    for rows in (in_order[:250], in_order[250:251], in_order[251:] + late + changes[:2]):
+        job = PointDwells(spark, str(tmp_path / "job"), radius=0.01, idle_seconds=0.001, groups=3)
+        result = deliver(spark, job, "point_changes", raw_table("point_changes", rows), tmp_path)
+    tables = write_tables(tmp_path, point_changes=changes)
+    assert_same_rows(result.toArrow(), duck(tables, streams_sql.STREAM_POINT_DWELLS))
+    assert spark.read.format("statestore").load(str(tmp_path / "job" / "stream")).count() == 3
+
+
 def test_hours_are_published_once_and_only_open_ones_are_held(spark, odd_tables, tmp_path):
     lines = pq.read_table(f"{odd_tables}/trip_lines.parquet").sort_by("received_at")
     published = {}

@@ -24,6 +24,9 @@ logger = logging.getLogger(__name__)
 
 _PICKUP_FIELDS = ("pickup_time", "pickup_point")
 
+# Points share a state for about so many of a log's changes, which makes the cost of opening it negligible.
+_CHANGES_PER_STATE = 500
+
 
 def _replay(job: StreamJob, tables: str, name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
     spark = job.store.spark
@@ -74,7 +77,8 @@ def stream_rectangle_crossings(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_point_dwells(spark: SparkSession, tables: str) -> DataFrame:
     """Every time a point stayed within 0.01 degrees of a place, and for how long."""
-    return _replay(PointDwells(spark, scratch_folder(spark), radius=0.01), tables, "point_changes")
+    groups = read_table(spark, tables, "point_changes").count() // _CHANGES_PER_STATE + 1
+    return _replay(PointDwells(spark, scratch_folder(spark), radius=0.01, groups=groups), tables, "point_changes")
 
 
 def stream_final_hourly_counts(spark: SparkSession, tables: str) -> DataFrame:

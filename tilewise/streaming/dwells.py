@@ -11,6 +11,7 @@ that the change falls in. So are the changes of a point that floods a batch, whi
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
@@ -19,6 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tilewise.operators import dwells
@@ -57,23 +59,32 @@ class PointDwells(StreamJob):
     """The stays within ``radius`` that :func:`tilewise.operators.dwells.point_dwells` finds in the changes so far.
 
     A point is idle after ``idle_seconds`` without a change. That setting affects the work only, never the result.
+
+    Spark spends milliseconds on every state that a batch touches. Where batches touch many of the points, as when a
+    history is loaded, let them share the states of so many ``groups``; a group is idle when all its points are. That
+    does not affect the result either, but must stay the same when the job is started again.
     """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, path: str, radius: float, idle_seconds: float = 3600) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, radius: float, idle_seconds: float = 3600, groups: int | None = None
+    ) -> None:
         super().__init__(spark, path)
         self.radius = radius
         self.idle_seconds = idle_seconds
+        self.groups = groups
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         divert = partial(_divert_floods, most=FLOOD_ROWS, lanes=parallel_tasks(stream.sparkSession))
         laned = dwells.as_moves(stream).mapInArrow(divert, f"{MOVE_SCHEMA}, lane bigint, is_flood boolean")
         track = partial(_track, radius=self.radius, kept=RECENT_MOVES, idle_ms=math.ceil(1000 * self.idle_seconds))
-        return laned.groupBy("point_id", "lane").applyInPandasWithState(
-            track,
+        if self.groups:
+            laned = laned.withColumn("group", F.pmod(F.xxhash64("point_id"), self.groups))
+        return laned.groupBy("group" if self.groups else "point_id", "lane").applyInPandasWithState(
+            partial(track, is_shared=bool(self.groups)),
             f"kind string, {STAY_SCHEMA}",
-            _STATE_SCHEMA,
+            f"tracks map<bigint, struct<{_STATE_SCHEMA}>>" if self.groups else _STATE_SCHEMA,
             self.output_mode,
             GroupStateTimeout.ProcessingTimeTimeout,
         )
@@ -125,14 +136,14 @@ class Track:
     recent: list[Move] = field(default_factory=list)
 
     @classmethod
-    def load(cls, state: GroupState) -> Track:
-        if not state.exists:
+    def load(cls, saved: tuple | None) -> Track:
+        if not saved:
             return cls()
-        settled, stay, is_doubtful, recent = state.get
+        settled, stay, is_doubtful, recent = saved
         return cls(settled and Move(*settled), stay and Stay(*stay), is_doubtful, [Move(*move) for move in recent])
 
-    def save(self, state: GroupState) -> None:
-        state.update((self.settled, self.stay, self.is_doubtful, self.recent))
+    def saved(self) -> tuple:
+        return self.settled, self.stay, self.is_doubtful, self.recent
 
     def skip_to(self, move: Move) -> None:
         """Give up on the moves until this one, since some of them have gone past the state."""
@@ -173,36 +184,53 @@ def _divert_floods(batches: Iterator[pa.RecordBatch], most: int, lanes: int) ->
 
 
 def _track(
-    key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState, radius: float, kept: int, idle_ms: int
+    key: tuple,
+    chunks: Iterable[pd.DataFrame],
+    state: GroupState,
+    radius: float,
+    kept: int,
+    idle_ms: int,
+    is_shared: bool,
 ) -> Iterator[pd.DataFrame]:
     """Pass every change on as a ``move`` or a ``replay``, along with each new version of a ``stay``."""
-    point_id, lane = key
+    owner, lane = key
     if lane:
-        yield from (_output(point_id, "replay", _moves(chunk), []) for chunk in chunks)
-        return
-    track = Track.load(state)
-    if state.hasTimedOut:
-        track.settle(0, radius)
-        track.save(state)
+        for chunk in chunks:
+            yield _output([("replay", point_id, *Stay(*move)) for point_id, move, _ in _moves(chunk)])
         return
-    moves = []
-    for chunk in chunks:
-        for move, is_flood in zip(_moves(chunk), chunk["is_flood"].tolist()):
-            moves.append(move)
-            if is_flood:
-                track.skip_to(move)
+    tracks, arrived, rows = {}, defaultdict(list), []
+    if state.exists:
+        tracks = dict(state.get[0]) if is_shared else {owner: state.get}
+    for chunk in () if state.hasTimedOut else chunks:
+        for point_id, move, is_flood in _moves(chunk):
+            arrived[point_id].append((move, is_flood))
+    for point_id in tracks if state.hasTimedOut else arrived:
+        track = Track.load(tracks.get(point_id))
+        if not state.hasTimedOut:
+            rows += _advance(point_id, track, arrived[point_id], radius)
+        track.settle(0 if state.hasTimedOut else kept, radius)
+        tracks[point_id] = track.saved()
+    state.update((tracks,) if is_shared else tracks[owner])
+    if not state.hasTimedOut:
+        state.setTimeoutDuration(idle_ms)
+        yield _output(rows)
+
+
+def _advance(point_id: int, track: Track, arrived: list[tuple[Move, bool]], radius: float) -> list[tuple]:
+    for move, is_flood in arrived:
+        if is_flood:
+            track.skip_to(move)
+    moves = [move for move, _ in arrived]
     stays = track.take(moves, radius)
-    rows = _output(point_id, "replay" if track.is_doubtful else "move", moves, stays)
-    track.settle(kept, radius)
-    track.save(state)
-    state.setTimeoutDuration(idle_ms)
-    yield rows
+    kind = "replay" if track.is_doubtful else "move"
+    return [(kind, point_id, *Stay(*move)) for move in moves] + [("stay", point_id, *stay) for stay in stays]
 
 
-def _moves(chunk: pd.DataFrame) -> Iterator[Move]:
-    return map(Move, *(chunk[name].tolist() for name in Move._fields))
+def _moves(chunk: pd.DataFrame) -> Iterator[tuple[int, Move, bool]]:
+    """Each row's point and move, and whether it is part of a flood."""
+    moves = map(Move, *(chunk[name].tolist() for name in Move._fields))
+    return zip(chunk["point_id"].tolist(), moves, chunk["is_flood"].tolist())
 
 
-def _output(point_id: int, kind: str, moves: Iterable[Move], stays: Iterable[Stay]) -> pd.DataFrame:
-    rows = [(kind, point_id, *Stay(*move)) for move in moves] + [("stay", point_id, *stay) for stay in stays]
+def _output(rows: list[tuple]) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["kind", "point_id", *Stay._fields], dtype=object)
