@@ -10,10 +10,11 @@ import duckdb
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import ODD_TEXTS, by_id, table_rows, with_clashes, write_corpus
-from tests.support import assert_same_rows, bag
+from tests.llm.support import ODD_TEXTS, by_id, docs_frame, prose, table_rows, with_clashes, write_corpus
+from tests.support import assert_same_rows, bag, tasks_per_stage
 from tilewise.llm import byte_bpe, queries, queries_sql
 from tilewise.llm.tables import SCHEMAS, read_table, tokenizer_file
+from tilewise.runtime import parallel_tasks
 
 WITH_SQL = {
     queries.top_inner_products: queries_sql.TOP_INNER_PRODUCTS,
@@ -144,3 +145,11 @@ def test_stages_take_odd_rows_and_extra_columns(spark, odd_corpus, name, stage):
     if name != "byte_bpe":
         assert result.dtypes == docs.dtypes
         assert {value for column in docs.columns[5:] for value in kept[column].to_pylist()} == {"mine"}
+
+
+def test_deduplicating_few_documents_takes_few_tasks(spark, no_broadcast, tmp_path):
+    docs = docs_frame(spark, [prose(n % 20) for n in range(60)])
+    with tasks_per_stage(spark) as tasks:
+        kept = bag(corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)), "doc_id")
+    assert kept == Counter((n,) for n in range(20))
+    assert max(tasks) <= 2 * parallel_tasks(spark)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import numpy as np
@@ -138,3 +140,17 @@ def shuffled_rows(frame: DataFrame) -> int:
 
     frame.collect()
     return below(frame._jdf.queryExecution().executedPlan())
+
+
+@contextmanager
+def tasks_per_stage(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, once the block has ended, holds the number of tasks in each stage of the block's jobs."""
+    context, group, tasks = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield tasks
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    for job in filter(None, map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))):
+        tasks.extend(stage.numTasks for stage in map(tracker.getStageInfo, job.stageIds) if stage)

@@ -18,7 +18,7 @@ from tilewise.operators.distance_join import points_without_neighbor
 from tilewise.operators.nearest import with_nearest_distance
 from tilewise.operators.range_join import TiledRectangles
 from tilewise.operators.rectangles import rectangle_overlaps, smallest_rectangle
-from tilewise.runtime import small_frame
+from tilewise.runtime import shuffle_partitions, small_frame
 from tilewise.sources.tables import SCHEMAS
 
 
@@ -226,3 +226,17 @@ def test_a_hot_key_is_spread_over_tasks(spark, no_broadcast, many_tasks, hot_key
     per_task = joined.selectExpr("spark_partition_id() AS task").toPandas().task.value_counts()
     assert "SortMergeJoin" in physical_plan(joined)
     assert sum(per_task) == rows and max(per_task) < rows / 4
+
+
+@pytest.mark.parametrize("how, keys", [("inner", range(50, 100)), ("left", range(100)), ("left_anti", range(50))])
+@pytest.mark.parametrize("right_rows, needed", [(100, 2), (1900, 20)])
+def test_a_side_of_unknown_size_gets_the_tasks_that_its_rows_need(
+    spark, no_broadcast, many_tasks, monkeypatch, how, keys, right_rows, needed
+):
+    # A row of two numbers counts as 32 bytes, so a task takes 100 rows.
+    monkeypatch.setattr("tilewise.operators.balanced_join.BYTES_PER_TASK", 3200)
+    left = spark.range(100).selectExpr("id AS key", "id AS a")
+    right = spark.range(right_rows).selectExpr("id + 50 AS key", "id AS b")
+    joined = balanced_join(left, right, ["key"], math.inf, how=how)
+    assert joined.rdd.getNumPartitions() == max(needed, shuffle_partitions(spark))
+    assert bag(joined, "key") == Counter((key,) for key in keys)
