@@ -12,10 +12,10 @@ import pytest
 import xxhash
 
 from tests.llm.support import ODD_TEXTS, assert_clashes_kept, by_id, docs_frame, prose, table_rows, with_clashes
-from tests.support import bag, lowest_connected, physical_plan
+from tests.support import bag, lowest_connected, physical_plan, tasks_per_stage
 from tilewise.llm import queries
 from tilewise.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicates, with_fingerprints
-from tilewise.runtime import small_frame
+from tilewise.runtime import parallel_tasks, small_frame
 
 
 def plain_fingerprint(text: str | None, width: int = 3) -> int:
@@ -66,6 +66,16 @@ def test_components_of_a_corpus(spark, medium_tables, each_strategy):
     assert bag(queries.simhash_near_duplicates(spark, medium_tables)) == Counter(expected)
 
 
+def test_groups_of_copies_and_near_copies_take_few_tasks(spark, no_broadcast, many_tasks):
+    # Made up for the test: copies of one text, another text with many endings, and unrelated texts.
+    texts = [prose(0)] * 100 + [f"{prose(1, 400)} ending {n}" for n in range(100)] + [prose(n) for n in range(2, 50)]
+    with tasks_per_stage(spark) as tasks:
+        found = by_id(near_duplicates(docs_frame(spark, texts)), "component_id")
+    prints = np.array([plain_fingerprint(text) for text in texts], np.uint64)
+    assert found == dict(enumerate(lowest_connected(np.bitwise_count(prints[:, None] ^ prints) <= 2)))
+    assert max(tasks) <= 2 * parallel_tasks(spark)
+
+
 def test_null_and_repeated_ids(spark):
     docs = docs_frame(spark, ["a b c", "A  b\nc", "a b c", "x", None, " ", "y"], [None, 5, 5, None, 9, 8, 5])
     grouped = near_duplicates(with_clashes(docs, "fingerprint"))
