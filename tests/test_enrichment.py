@@ -2,12 +2,28 @@
 
 from __future__ import annotations
 
-from tests.support import bag, shuffled_rows
-from tilewise.jobs.enrichment import enrich_trips
+from datetime import datetime
+from pathlib import Path
+
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
+
+from tests.support import bag, shuffled_rows, trip_fields
+from tilewise.jobs.enrichment import ENRICHED_TRIPS, enrich_trips, publish_trips
 from tilewise.plans import inputs
+from tilewise.runtime import small_frame
+from tilewise.sources.store import Store
 from tilewise.sources.tables import read_table
 
 
+def enriched_frame(spark, months):
+    """Trips made up for the test. Their months alternate, one has no time, and each comes three times."""
+    times = [None, *(datetime(2010 + month // 12, month % 12 + 1, 15) for month in range(months))]
+    rows = [(number, "trips.csv", *trip_fields(None, None), ts, None, None, 1, 0.5) for number, ts in enumerate(times)]
+    return small_frame(spark, rows * 3, ENRICHED_TRIPS.schema)
+
+
 def test_few_zones_and_stands_give_the_same_rows_without_shuffling_trips(spark, odd_tables, request):
     trips = read_table(spark, odd_tables, "trips")
     given = trips, inputs.zones(spark, odd_tables), inputs.stands(spark, odd_tables), inputs.PERIOD_GRID, 0.005
@@ -16,3 +32,36 @@ def test_few_zones_and_stands_give_the_same_rows_without_shuffling_trips(spark,
     request.getfixturevalue("no_broadcast")
     joined = enrich_trips(*given)
     assert looked_up.dtypes == joined.dtypes and bag(looked_up) == bag(joined)
+
+
+def test_publishing_does_not_sort_the_trips(spark, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def explained(writer, path, **options):
+        command = writer._jwrite.saveCommand(spark._jvm.scala.Some(path))
+        without_running = spark._jvm.org.apache.spark.sql.execution.CommandExecutionMode.SKIP()
+        plans.append(spark._jsparkSession.sessionState().executePlan(command, without_running).simpleString())
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    publish_trips(Store(spark, str(tmp_path)), enriched_frame(spark, 3))
+    (plan,) = plans
+    assert "WriteFiles" in plan and "Sort" not in plan
+
+
+@pytest.mark.parametrize("months", [3, 40])
+def test_publishing_again_keeps_each_trip_in_one_file_for_its_month(spark, tmp_path, months):
+    store, trips = Store(spark, str(tmp_path)), enriched_frame(spark, months)
+    for _ in range(2):
+        assert bag(publish_trips(store, trips)) == bag(trips)
+    files = [len([*Path(folder).glob("*.parquet")]) for folder in store.current_folders(ENRICHED_TRIPS)]
+    assert files == [1] * (months + 1)
+    assert bag(store.read(ENRICHED_TRIPS, [0, 201002]), "trip_id") == {(0,): 3, (2,): 3}
+    assert publish_trips(store, trips.limit(0)).isEmpty()
+
+
+def test_a_failed_publication_leaves_the_session_as_it_was(spark, tmp_path):
+    failing, settings = enriched_frame(spark, 3).where("raise_error(source_file) IS NULL"), spark.conf.getAll
+    with pytest.raises(PySparkException):
+        publish_trips(Store(spark, str(tmp_path)), failing)
+    assert spark.conf.getAll == settings

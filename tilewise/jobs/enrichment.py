Publish enrich_trips without sorting the trips

Symptom: enrich_trips spilled to disk while it wrote a large archive by month.
Evidence: Spark sorted all of a writing task's wide rows by month first, although they arrive grouped by month. That sort held 143 MB in a task on 3 million trips, the most of any stage.
Fix: A writing task streams its rows into one open file per month, and sorts only if it meets 16 months. The setting holds for this write alone, and the table's layout is the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 986 -> 1103 s, shuffle 4.62 -> 4.62 GB, spill 0.26 -> 0.00 GB, read 1.59 -> 1.59 GB, longest task 45 -> 50 s, peak JVM execution memory of a task 872 -> 86 MB; at 6 GB of input CPU 6151 -> 5619 s, shuffle 27.15 -> 27.15 GB, spill 3.14 -> 0.00 GB, read 9.59 -> 9.59 GB, longest task 75 -> 67 s, peak JVM execution memory of a task 872 -> 86 MB; with hot keys, at 1 GB of input CPU 1272 -> 1102 s, shuffle 4.63 -> 4.63 GB, spill 0.53 -> 0.00 GB, read 1.59 -> 1.59 GB, longest task 63 -> 52 s, peak JVM execution memory of a task 872 -> 86 MB.

@@ -15,7 +15,7 @@ from tilewise.operators.prepare import with_point
 from tilewise.operators.range_join import TiledRectangles
 from tilewise.operators.rectangles import smallest_rectangle
 from tilewise.operators.tiles import MIN_TILE_EXPONENT, Extent, explode_tiles, tile_key
-from tilewise.runtime import aggregate, checkpoint, checkpoint_measured, fits_broadcast
+from tilewise.runtime import aggregate, checkpoint, checkpoint_measured, fits_broadcast, session_settings
 from tilewise.sources.store import Store, Table, Write
 from tilewise.sources.tables import SCHEMAS
 
@@ -27,6 +27,9 @@ ENRICHED_TRIPS = Table(
     "month",
 )
 
+# Trips reach the writing tasks grouped by month, so each meets few. After so many, it sorts its remaining rows.
+_MOST_OPEN_MONTHS = 16
+
 _STAND = Point.columns("stand_")
 
 
@@ -102,6 +105,10 @@ def _join_findings(timed: DataFrame, zones: DataFrame, places: DataFrame, grid:
 
 
 def publish_trips(store: Store, enriched: DataFrame) -> DataFrame:
-    """Replace the store's table of enriched trips, a folder per pickup month, in one commit, and read it back."""
-    store.commit(Write(ENRICHED_TRIPS, enriched, replacing=store.parts(ENRICHED_TRIPS)))
+    """Replace the store's table of enriched trips, a folder per pickup month, in one commit, and read it back.
+
+    A task streams its rows into one open file for each month. By default Spark would first hold and sort them all.
+    """
+    with session_settings(store.spark, {"spark.sql.maxConcurrentOutputFileWriters": str(_MOST_OPEN_MONTHS)}):
+        store.commit(Write(ENRICHED_TRIPS, enriched, replacing=store.parts(ENRICHED_TRIPS)))
     return store.read(ENRICHED_TRIPS)
