@@ -167,6 +167,43 @@ def test_space_time_neighbors(spark, each_strategy):
     assert bag(counting.space_time_neighbors(events, 0.25, 600, "id")) == Counter(enumerate(close.sum(axis=1) - 1))
 
 
+@pytest.mark.parametrize(("size", "copies"), [(2000, 0), (4000, 0), (4000, 800)])
+def test_no_task_holds_many_more_events_than_its_share(spark, no_broadcast, monkeypatch, size, copies):
+    merged, merge = [], counting.weighted_places
+
+    def recorded(events, *axes):
+        merged.extend(events.rdd.glom().map(len).collect())
+        return merge(events, *axes)
+
+    monkeypatch.setattr(counting, "weighted_places", recorded)
+    monkeypatch.setattr(counting, "EVENTS_PER_TASK", 200)
+    events = spark.range(0, size, 1, 1).selectExpr(
+        "id", "1D AS x", "2D AS y", f"TIMESTAMP_NTZ '2012-01-01' + greatest(id, {copies}) * INTERVAL 1 HOUR AS ts"
+    )
+    settings = spark.conf.getAll
+    counted = counting.space_time_neighbors(events, 0.25, 600, "id")
+    assert spark.conf.getAll == settings
+    assert max(merged) <= 400 and max(counted.rdd.glom().map(len).collect()) <= 400
+    assert bag(counted) == Counter((number, copies if number <= copies else 0) for number in range(size))
+
+
+@pytest.mark.parametrize(("per_task", "copies"), [(1000, 0), (24, 0), (24, 60)], ids=["small", "by_span", "evenly"])
+def test_space_time_neighbors_of_odd_and_repeated_rows(spark, each_join, monkeypatch, per_task, copies):
+    monkeypatch.setattr(counting, "EVENTS_PER_TASK", per_task)
+    usable = [(number % 90 or None, (0.0, -0.0, 0.25, 1e18)[number % 4], 100 * number) for number in range(-100, 100)]
+    usable += usable[::5] + usable[:2] * (copies // 2)
+    start = datetime(1970, 1, 1)
+    rows = [(key, x, 0.0, start + timedelta(seconds=second)) for key, x, second in usable]
+    unusable = [(1, None, 0.0, start), (2, math.nan, 0.0, start), (3, 0.0, math.inf, start), (4, 0.0, 0.0, None)]
+    expected = Counter(
+        (key, sum(abs(x - other_x) <= 0.25 and abs(second - other) <= 600 for _, other_x, other in usable) - 1)
+        for key, x, second in usable
+    )
+    schema = "id bigint, x double, y double, ts timestamp_ntz"
+    assert bag(counting.space_time_neighbors(small_frame(spark, rows + unusable, schema), 0.25, 600, "id")) == expected
+    assert counting.space_time_neighbors(small_frame(spark, unusable, schema), 0.25, 600, "id").isEmpty()
+
+
 @pytest.mark.parametrize("copies", [1, 20])
 def test_a_busy_place_is_joined_by_its_seconds_and_not_by_its_events(spark, each_join, monkeypatch, copies):
     joins, join = [], counting.proximity_join

@@ -8,6 +8,7 @@ Both ways are exact.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,14 @@ from tilewise.operators.box_tree import COORDINATE_UNIT, NODE, BoxTree
 from tilewise.operators.distance_join import Axis, planar_axes, proximity_join, within
 from tilewise.operators.range_join import TiledRectangles
 from tilewise.operators.tiles import MIN_TILE_EXPONENT, tile_key
-from tilewise.runtime import aggregate, checkpoint, checkpoint_measured, total_bytes
+from tilewise.runtime import (
+    aggregate,
+    checkpoint,
+    checkpoint_measured,
+    shuffle_partitions,
+    shuffles_in_at_least,
+    total_bytes,
+)
 
 # A tile with more distinct rows than this is crowded: scanning it costs more than descending a tree.
 CROWDED_TILE_ROWS = 2000
@@ -29,6 +37,14 @@ CROWDED_TILE_ROWS = 2000
 _SPAN_SECONDS = 256
 BUSY_SECONDS = 8
 
+# An event is about five rows in a tile join, so a task with this many sorts about 50 MB of rows.
+EVENTS_PER_TASK = 200_000
+
+# Whole spans fill tasks evenly only if at least so many of them fit in one.
+_SPANS_PER_TASK = 4
+
+_SPAN_START = f"second - pmod(second, {_SPAN_SECONDS}) AS span_start"
+
 CENTER = Point.columns("center_")
 
 
@@ -111,13 +127,32 @@ def space_time_neighbors(events: DataFrame, distance: float, seconds: int, key:
 
     Events at one place and second are merged on both sides of the join. Where a place is busy, its seconds become
     one row of running totals for each span of a few minutes, in which any stretch of time is one subtraction.
+
+    A large input is counted at once, in a number of tasks that grows with it.
     """
+    spark = events.sparkSession
     placed = events.where(f"ts IS NOT NULL AND {is_finite(*POINT)}")
-    timed = checkpoint(placed.selectExpr(key, *POINT, f"{clock.seconds('ts')} AS second"))
+    timed, size = checkpoint_measured(placed.selectExpr(key, *POINT, f"{clock.seconds('ts')} AS second"))
+    tasks = math.ceil(size.rows / EVENTS_PER_TASK)
+    if tasks <= min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism):
+        return _count_neighbors(timed, distance, seconds, key)
+    # A scanned piece may have millions of distinct events, so they are dealt out before they are merged: by span, which
+    # also serves to find the busy places, or evenly if a span is too crowded for that.
+    with shuffles_in_at_least(spark, tasks):
+        spans = timed.selectExpr(_SPAN_START).groupBy("span_start").count()
+        by_span = spans.where(f"count > {EVENTS_PER_TASK // _SPANS_PER_TASK}").isEmpty()
+        if not by_span:
+            timed = checkpoint(timed.repartition(*timed.columns))
+        return checkpoint(_count_neighbors(timed, distance, seconds, key, by_span))
+
+
+def _count_neighbors(timed: DataFrame, distance: float, seconds: int, key: str, by_span: bool = False) -> DataFrame:
+    if by_span:
+        merged = weighted_places(timed.selectExpr("*", _SPAN_START).repartition("span_start"), "second", "span_start")
+    else:
+        merged = weighted_places(timed, "second").selectExpr("*", _SPAN_START)
     moments, found = checkpoint_measured(
-        weighted_places(timed, "second")
-        .selectExpr("*", f"second - pmod(second, {_SPAN_SECONDS}) AS span_start")
-        .selectExpr("*", f"count(*) OVER (PARTITION BY x, y, span_start) > {BUSY_SECONDS} AS is_busy"),
+        merged.selectExpr("*", f"count(*) OVER (PARTITION BY x, y, span_start) > {BUSY_SECONDS} AS is_busy"),
         busy="count_if(is_busy)",
     )
     probes = moments.select(*POINT, "second")
